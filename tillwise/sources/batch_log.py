@@ -1,0 +1,25 @@
+"""Parquet tables that only grow, one numbered batch at a time."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillwise.sources import files
+from tillwise.sources.store import MissingTableError, write_table
+
+
+class BatchLog:
+    """Each batch has a folder that counts once it is complete, so a replay adds nothing."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path)
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        folder = f"{self.path}/batch-{batch_id:09d}"
+        if not files.is_complete(self.spark, folder):
+            write_table(rows, folder)
+
+    def read(self) -> DataFrame:
+        folders = files.complete_children(self.spark, self.path)
+        if not folders:
+            raise MissingTableError(f"No complete batch at {self.path}")
+        return self.spark.read.parquet(*(f"{self.path}/{folder}" for folder in folders))

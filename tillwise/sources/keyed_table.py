@@ -1,0 +1,101 @@
+"""Parquet tables that are updated by key, one named load at a time.
+
+A load writes only its changed rows, into a folder of its own that counts once its write has
+committed. Reading takes the newest version of each key. So the cost of a load follows its own
+size, a load that stops leaves the table as it was, and a repeated load is skipped. Every few
+loads the current rows are saved as a snapshot, and readers start from there. Nothing is deleted:
+folders older than the latest snapshot can be left to the storage's retention rules.
+
+A table takes one writer at a time.
+"""
+
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tillwise.sources import files
+from tillwise.sources.store import MissingTableError, write_table
+
+# The name of a load, or the number of a streaming batch.
+Load = str | int
+
+_SNAPSHOT = "snapshot"
+_LOAD_NAME = re.compile(r"[\w.-]+")
+
+
+class KeyedTable:
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_loads: int = 16):
+        """`max_loads` is how many loads may pile up before a snapshot is taken."""
+        self.spark = spark
+        self.path = str(path)
+        self.keys = list(keys)
+        self.max_loads = max_loads
+
+    def exists(self) -> bool:
+        return bool(self._folders())
+
+    def has_load(self, load: Load) -> bool:
+        return any(_label(folder) == f"load-{load}" for folder in self._folders())
+
+    def read(self) -> DataFrame:
+        """The current rows, as of the last complete load."""
+        folders = _since_snapshot(self._folders())
+        if not folders:
+            raise MissingTableError(f"No complete load at {self.path}")
+        versions = self.spark.read.parquet(*(f"{self.path}/{folder}" for folder in folders))
+        if len(folders) > 1:
+            # A key has at most one version per folder, so these groups are tiny.
+            newest = F.max("_version").over(Window.partitionBy(*self.keys))
+            versions = versions.withColumn("_newest", newest).filter("_version = _newest")
+        return versions.filter(~F.col("_removed")).drop("_version", "_newest", "_removed")
+
+    def upsert(self, changes: DataFrame, load: Load, remove_where: Column | None = None) -> bool:
+        """Insert or replace `changes`, one row per key, and say whether the load was new.
+
+        The keys of rows that meet `remove_where` leave the table instead.
+        """
+        if not _LOAD_NAME.fullmatch(str(load)):
+            raise ValueError(f"A load name takes letters, digits, '_', '.' and '-', not {load!r}")
+        if self.has_load(load):
+            return False
+        self._write(changes, f"load-{load}", remove_where)
+        if len(_since_snapshot(self._folders())) > self.max_loads:
+            self.snapshot()
+        return True
+
+    def accumulate(self, increments: DataFrame, load: Load) -> bool:
+        """Add every non-key column of `increments` to the stored row with the same key."""
+        if not self.exists():
+            return self.upsert(increments, load)
+        figures = [name for name in increments.columns if name not in self.keys]
+        totals = (
+            self.read()
+            .unionByName(increments.withColumn("_touched", F.lit(True)), allowMissingColumns=True)
+            .groupBy(*self.keys)
+            .agg(*(F.sum(name).alias(name) for name in figures), F.max("_touched").alias("_touched"))
+        )
+        return self.upsert(totals.filter("_touched").select(*increments.columns), load)
+
+    def snapshot(self) -> None:
+        self._write(self.read(), _SNAPSHOT)
+
+    def _write(self, rows: DataFrame, label: str, remove_where: Column | None = None) -> None:
+        folders = self._folders()
+        version = int(folders[-1].partition("-")[0]) + 1 if folders else 0
+        removed = F.lit(False) if remove_where is None else F.coalesce(remove_where, F.lit(False))
+        stamped = rows.withColumns({"_version": F.lit(version), "_removed": removed})
+        write_table(stamped, f"{self.path}/{version:09d}-{label}")
+
+    def _folders(self) -> list[str]:
+        return files.complete_children(self.spark, self.path)
+
+
+def _label(folder: str) -> str:
+    return folder.partition("-")[2]
+
+
+def _since_snapshot(folders: list[str]) -> list[str]:
+    snapshots = [index for index, folder in enumerate(folders) if _label(folder) == _SNAPSHOT]
+    return folders[max(snapshots, default=0) :]
