@@ -7,6 +7,7 @@ from tillwise.cleaning.legacy import real_entries
 from tillwise.functions.text import null_if_empty
 from tillwise.operators.components import label_components
 from tillwise.operators.reshape import stack
+from tillwise.operators.skew import lookup
 from tillwise.sources.scratch import materialize
 
 # Entries that agree in all columns of one of these belong to one person.
@@ -29,7 +30,7 @@ def identity_clusters(legacy: DataFrame) -> DataFrame:
             .agg(F.min("row_id").alias("first_id"), F.count("*").alias("entries"))
             .filter(F.col("entries") > 1)
         )
-        return identified.join(shared, identifier).select("row_id", "first_id")
+        return lookup(identified, shared, identifier).select("row_id", "first_id")
 
     links = stack(map(links_by, _IDENTIFIERS))
     return label_components(entries.select("row_id"), links, "cluster_id", "cluster_size")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.money import as_double, ratio, total
 from tillwise.operators.quantiles import SKETCH_ACCURACY
+from tillwise.operators.skew import lookup
 from tillwise.revenue.sales import with_category
 
 
@@ -35,10 +36,10 @@ def charged_price_fences(items: DataFrame, products: DataFrame, k: float = 1.5)
     q1, q3 = F.col("quartiles")[0], F.col("quartiles")[1]
     fences = (
         with_category(priced, products)
-        .groupBy(F.col("category").alias("fenced_category"))
+        .groupBy("category")
         .agg(quartiles.alias("quartiles"))
         .select(
-            "fenced_category",
+            "category",
             q1.alias("q1"),
             q3.alias("q3"),
             (q1 - k * (q3 - q1)).alias("lower_fence"),
@@ -49,7 +50,7 @@ def charged_price_fences(items: DataFrame, products: DataFrame, k: float = 1.5)
     limits = ["q1", "q3", "lower_fence", "upper_fence"]
     return (
         with_category(priced.groupBy("product_id", "unit_price").count(), products)
-        .join(fences, F.col("category").eqNullSafe(F.col("fenced_category")))
+        .transform(lookup, fences, "category")
         .groupBy("category", *limits)
         .agg(F.sum("count").alias("line_count"), total("count", outside).alias("outlier_lines"))
         .select("category", "line_count", *limits, "outlier_lines")

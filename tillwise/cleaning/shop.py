@@ -1,5 +1,7 @@
 """The cleaned views of a shop that most analyses start from."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 
 from tillwise.cleaning.catalog import enrich_with_catalog
@@ -11,7 +13,7 @@ from tillwise.sources.shop import Shop
 class CleanedShop(Shop):
     """The raw tables plus lazy cleaned views, for a job that runs outside a saved refresh."""
 
-    @property
+    @cached_property
     def lines(self) -> DataFrame:
         """Order lines without their repeated postings."""
         return distinct_lines(self.items)

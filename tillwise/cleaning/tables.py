@@ -20,8 +20,8 @@ CUSTOMER_LABELS = {"city": "Unknown", "gender": "Not specified"}
 
 
 def distinct_lines(items: DataFrame) -> DataFrame:
-    """The first posting of every order line."""
-    return dedup_keep_first(items, LINE_IDENTITY, "order_item_id")
+    """The first posting of every order line, laid out to meet its order in the same shuffle."""
+    return dedup_keep_first(items, LINE_IDENTITY, "order_item_id", clustered=True)
 
 
 def enrich_lines(items: DataFrame) -> DataFrame:

@@ -1,24 +1,18 @@
-"""The standard normal distribution as column expressions; Spark has no error function."""
-
-import math
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+"""The standard normal distribution as SQL text for formulas; Spark has no error function."""
 
 # Abramowitz and Stegun (1964), formula 26.2.17: scale and polynomial, lowest power first.
 _TAIL_SCALE = 0.2316419
 _TAIL_COEFFICIENTS = (0.319381530, -0.356563782, 1.781477937, -1.821255978, 1.330274429)
 
 
-def density(z: Column) -> Column:
-    return F.exp(z * z * -0.5) / math.sqrt(2 * math.pi)
+def density(z: str) -> str:
+    return f"(exp(-pow({z}, 2) / 2) / sqrt(2 * pi()))"
 
 
-def upper_tail(z: Column) -> Column:
-    """The chance of a value above `z`, to within 1e-7."""
-    t = 1 / (1 + _TAIL_SCALE * F.abs(z))
-    polynomial = F.lit(0.0)
-    for coefficient in reversed(_TAIL_COEFFICIENTS):
-        polynomial = (polynomial + coefficient) * t
-    beyond = density(z) * polynomial
-    return F.when(z >= 0, beyond).otherwise(1 - beyond)
+def upper_tail(z: str) -> str:
+    """The chance of a value above the double `z`, to within 1e-7."""
+    polynomial = " + ".join(
+        f"{coefficient} / pow(1 + {_TAIL_SCALE} * abs({z}), {power})"
+        for power, coefficient in enumerate(_TAIL_COEFFICIENTS, start=1)
+    )
+    return f"(0.5 + sign({z}) * ({density(z)} * ({polynomial}) - 0.5))"

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillwise.functions import normal
 from tillwise.inventory.demand import LEAD_DAYS, reorder_point
 from tillwise.operators.ranking import top
+from tillwise.operators.skew import shuffle_partitions
 from tillwise.operators.trend import Z_95
 
 TRIALS = 10_000
@@ -37,8 +38,7 @@ def stockout_risk(
     if trials is None and lead_days >= _FORMULA_FROM_DAYS:
         scored = _with_formula_chance(stats, lead_days)
     else:
-        outcome = _trial_outcome(mean, deviation, stock, lead_days, trials or TRIALS, seed)
-        scored = stats.withColumn("chance", outcome["chance"])
+        scored = _with_trials(stats, lead_days, trials or TRIALS, seed)
     chance = (
         F.when(stock < 0, 1.0)
         .when(deviation == 0, (lead_days * mean > stock).cast("double"))
@@ -63,19 +63,20 @@ def stockout_risk_interval(
     level: float = 0.95,
 ) -> DataFrame:
     """The chance from `trials` with its 95% interval, and the stock that covers `level` of them."""
-    mean = F.greatest("mean_daily_demand", F.lit(_MIN_DEMAND))
-    deviation = F.greatest("std_daily_demand", F.lit(_MIN_DEMAND))
-    outcome = _trial_outcome(mean, deviation, F.col("stock_units"), lead_days, trials, seed, level)
-    chance = F.round("outcome.chance", 4)
+    floored = {
+        name: F.greatest(name, F.lit(_MIN_DEMAND))
+        for name in ("mean_daily_demand", "std_daily_demand")
+    }
+    chance = F.round("chance", 4)
     error = Z_95 * F.sqrt(chance * (1 - chance) / trials)
-    return stats.withColumn("outcome", outcome).select(
+    return _with_trials(stats.withColumns(floored), lead_days, trials, seed, level).select(
         "product_id",
-        F.round(mean, 2).alias("daily_mean_demand"),
+        F.round("mean_daily_demand", 2).alias("daily_mean_demand"),
         F.col("stock_units").alias("current_stock"),
         chance.alias("p_stockout"),
         F.round(_as_probability(chance - error), 4).alias("ci_95_low"),
         F.round(_as_probability(chance + error), 4).alias("ci_95_high"),
-        F.round("outcome.cover", 1).alias("recommended_reorder_point"),
+        F.round("cover", 1).alias("recommended_reorder_point"),
     )
 
 
@@ -89,47 +90,37 @@ def _with_formula_chance(stats: DataFrame, lead_days: int) -> DataFrame:
     In units of its deviation, a day's demand is max(Z + r, 0). Its raw moments `m` are known
     exactly, each from the two before it, and its cumulants `k` add up over the days.
     """
-    deviation = F.nullif("std_daily_demand", F.lit(0.0))
-    r, m0, m1, m2, m3, m4, k2, z = map(F.col, ("r", "m0", "m1", "m2", "m3", "m4", "k2", "z"))
-    # Beyond this r no day is ever floored, and large raw moments would only cancel badly.
-    plainly_normal = F.col("mean_daily_demand") / deviation > 8
-    daily_mean = F.when(plainly_normal, F.col("mean_daily_demand") / deviation).otherwise(m1)
-    k3 = m3 - 3 * m1 * m2 + 2 * m1**3
-    k4 = m4 - 4 * m1 * m3 - 3 * m2**2 + 12 * m1**2 * m2 - 6 * m1**4
     steps = {
-        "r": F.when(plainly_normal, 8.0).otherwise(F.col("mean_daily_demand") / deviation),
-        "m0": normal.upper_tail(-r),
-        "m1": r * m0 + normal.density(r),
-        "m2": r * m1 + m0,
-        "m3": r * m2 + 2 * m1,
-        "m4": r * m3 + 3 * m2,
-        "k2": m2 - m1**2,
-        "skew": k3 / k2**1.5 / lead_days**0.5,
-        "kurtosis": k4 / k2**2 / lead_days,
-        "z": (F.col("stock_units") / deviation - lead_days * daily_mean) / F.sqrt(lead_days * k2),
+        "days": f"double({lead_days})",
+        "steadiness": "try_divide(mean_daily_demand, std_daily_demand)",
+        # Beyond 8 no day is ever floored, and larger raw moments would only cancel badly.
+        "r": "if(steadiness > 8, 8, steadiness)",
+        "m0": normal.upper_tail("-r"),
+        "m1": f"r * m0 + {normal.density('r')}",
+        "m2": "r * m1 + m0",
+        "m3": "r * m2 + 2 * m1",
+        "m4": "r * m3 + 3 * m2",
+        "k1": "m1 + (steadiness - r)",
+        "k2": "m2 - m1 * m1",
+        "k3": "m3 - 3 * m1 * m2 + 2 * pow(m1, 3)",
+        "k4": "m4 - 4 * m1 * m3 - 3 * m2 * m2 + 12 * m1 * m1 * m2 - 6 * pow(m1, 4)",
+        "skew": "k3 / sqrt(days * pow(k2, 3))",
+        "excess": "k4 / (days * k2 * k2)",
+        "z": "(try_divide(stock_units, std_daily_demand) - days * k1) / sqrt(days * k2)",
+        "correction": (
+            "skew / 6 * (z * z - 1) + excess / 24 * (pow(z, 3) - 3 * z)"
+            " + skew * skew / 72 * (pow(z, 5) - 10 * pow(z, 3) + 15 * z)"
+        ),
+        "series": f"{normal.upper_tail('z')} + {normal.density('z')} * correction",
     }
-    correction = (
-        F.col("skew") / 6 * (z**2 - 1)
-        + F.col("kurtosis") / 24 * (z**3 - 3 * z)
-        + F.col("skew") ** 2 / 72 * (z**5 - 10 * z**3 + 15 * z)
-    )
-    chance = normal.upper_tail(z) + normal.density(z) * correction
-    worked = stats.select("*", *(step.alias(name) for name, step in steps.items()))
-    return worked.select(*stats.columns, chance.alias("chance")).withColumn(
-        "chance", _as_probability(F.col("chance"))
-    )
+    worked = stats.selectExpr("*", *(f"{step} AS {name}" for name, step in steps.items()))
+    return worked.select(*stats.columns, _as_probability(F.col("series")).alias("chance"))
 
 
-def _trial_outcome(
-    mean: Column,
-    deviation: Column,
-    stock: Column,
-    lead_days: int,
-    trials: int,
-    seed: int,
-    level: float = 0.95,
-) -> Column:
-    """A struct of the `chance` of a stock-out over the trials, and the stock to `cover` them.
+def _with_trials(
+    stats: DataFrame, lead_days: int, trials: int, seed: int, level: float = 0.95
+) -> DataFrame:
+    """Add the `chance` of a stock-out over the trials, and the stock to `cover` `level` of them.
 
     Every task draws the same standard normal days from `seed` and scales them to each of its
     products, so trials never become rows and partitioning cannot change a result.
@@ -139,15 +130,20 @@ def _trial_outcome(
     def outcome(
         batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]],
     ) -> Iterator[pd.DataFrame]:
-        days = np.random.default_rng(seed).standard_normal((lead_days, trials))
+        draws = np.random.default_rng(seed).standard_normal((lead_days, trials))
+        days = np.empty_like(draws)
 
-        def judge(mu: float, sigma: float, units: float) -> tuple[float, float]:
-            if np.isnan(mu + sigma + units):
+        def judge(mean: float, deviation: float, stock: float) -> tuple[float, float]:
+            if np.isnan(mean + deviation + stock):
                 return np.nan, np.nan
-            demand = np.maximum(mu + sigma * days, 0).sum(axis=0)
-            return np.count_nonzero(demand > units) / trials, np.quantile(demand, level)
+            np.add(np.multiply(draws, deviation, out=days), mean, out=days)
+            demand = days.clip(min=0, out=days).sum(axis=0)
+            return np.count_nonzero(demand > stock) / trials, np.quantile(demand, level)
 
         for batch in batches:
             yield pd.DataFrame(map(judge, *batch), columns=["chance", "cover"], dtype=float)
 
-    return outcome(mean, deviation, stock.cast("double"))
+    judged = outcome("mean_daily_demand", "std_daily_demand", F.col("stock_units").cast("double"))
+    # A row is a few bytes but many draws, so its size must not decide the number of tasks.
+    spread = stats.repartition(shuffle_partitions(stats))
+    return spread.withColumn("outcome", judged).select(*stats.columns, "outcome.*")

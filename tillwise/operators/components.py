@@ -8,6 +8,7 @@ and a node only ever needs the minimum of its neighbours, so no neighbourhood is
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.operators.skew import lookup
 from tillwise.sources.scratch import materialize
 
 
@@ -20,7 +21,7 @@ def label_components(nodes: DataFrame, links: DataFrame, label: str, size: str)
     roots = _contract_to_stars(links).select(F.col("high").alias(node), "low")
     labelled = nodes.join(roots, node, "left").select(node, F.coalesce("low", node).alias(label))
     sizes = roots.groupBy(F.col("low").alias(label)).agg((F.count("*") + 1).alias(size))
-    return labelled.join(sizes, label, "left").select(
+    return lookup(labelled, sizes, label, "left").select(
         node, label, F.coalesce(size, F.lit(1)).alias(size)
     )
 
@@ -38,14 +39,15 @@ def _contract_to_stars(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Point the higher neighbours of each node at the lowest node that it can see."""
     lowest = links.groupBy("high").agg(F.min("low").alias("lowest")).toDF("low", "lowest")
-    return links.join(lowest, "low", "left").select("high", F.coalesce("lowest", "low").alias("low"))
+    seen = lookup(links, lowest, "low", "left")
+    return seen.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Point each node and all its lower neighbours at the lowest of them."""
     lowest = links.groupBy("high").agg(F.min("low").alias("lowest"))
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return links.join(lowest, "high").select(moved, "lowest").toDF("high", "low").distinct()
+    return lookup(links, lowest, "high").select(moved, "lowest").toDF("high", "low").distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:

@@ -1,21 +1,32 @@
 """Deduplication with a defined survivor.
 
-Survivors are chosen by aggregation, not by a window, so each task reduces its own copies first
-and a key that holds a third of the table reaches the shuffle as one row per task.
+Survivors are chosen by aggregation, so each task reduces its own copies first and a key that
+holds a third of the table reaches the shuffle as one row per task.
 """
 
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.text import match_key
+from tillwise.operators.skew import has_hot_key, lookup
 
 
-def dedup_keep_first(df: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
-    """Keep the row with the lowest `order_by`, a unique column, per `keys`. Nulls are equal."""
+def dedup_keep_first(
+    df: DataFrame, keys: Sequence[str], order_by: str, clustered: bool = False
+) -> DataFrame:
+    """Keep the row with the lowest `order_by`, a unique id, per `keys`. Nulls are equal.
+
+    `clustered` leaves the rows partitioned and sorted by the first key, so that a join or an
+    aggregation on it needs no shuffle of its own. It is ignored where that key has a hot value.
+    """
+    if clustered and not has_hot_key(df, keys[0]):
+        earlier = F.lag(order_by).over(Window.partitionBy(*keys).orderBy(order_by))
+        marked = df.repartition(keys[0]).withColumn("_earlier", earlier)
+        return marked.filter(F.col("_earlier").isNull()).drop("_earlier")
     others = [name for name in df.columns if name != order_by and name not in keys]
     first = [F.min_by(name, order_by).alias(name) for name in others]
     return df.groupBy(*keys).agg(F.min(order_by).alias(order_by), *first).select(*df.columns)
@@ -31,9 +42,9 @@ def with_best_id(
     df: DataFrame, group: Column, priority: Column, id_col: str, into: str
 ) -> DataFrame:
     """Keep every row and add the id of the row that `keep_best` would keep in its place."""
-    grouped = df.withColumn("_group", F.struct(group.alias("key")))
+    grouped = df.withColumn("_group", group)
     winners = grouped.groupBy("_group").agg(F.max_by(id_col, priority).alias(into))
-    return grouped.join(winners, "_group").drop("_group")
+    return lookup(grouped, winners, "_group").drop("_group")
 
 
 def latest(ts: str, tiebreak: str) -> Column:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.operators.skew import lookup
 from tillwise.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -56,8 +57,7 @@ def with_group_rank(
     """
 
     def add_first_position(rows: DataFrame, cols: Sequence[str], name: str) -> DataFrame:
-        firsts = df.groupBy(F.struct(*cols).alias("_group")).agg(F.min(position).alias(name))
-        return rows.withColumn("_group", F.struct(*cols)).join(firsts, "_group")
+        return lookup(rows, df.groupBy(*cols).agg(F.min(position).alias(name)), cols)
 
     rows = add_first_position(df, [*by, *ties], "_shared") if ties else df
     place = F.col("_shared" if ties else position)

@@ -15,7 +15,8 @@ from tillwise.functions.money import is_sale, line_amount, total
 from tillwise.functions.text import match_key, null_if_empty
 from tillwise.operators.dedup import keep_best
 from tillwise.operators.keys import distinct_keys
-from tillwise.revenue.sales import dated, with_category, with_order
+from tillwise.operators.skew import lookup
+from tillwise.revenue.sales import dated, with_category
 from tillwise.sources.keyed_table import KeyedTable
 
 _FIRST_LOAD = "initial"
@@ -61,18 +62,15 @@ def merge_legacy_customers(table: KeyedTable, people: DataFrame, load: str) -> b
     accounts = table.read().filter(F.col("source") == "shop").withColumn("address", _address())
     people = people.withColumn("address", _address())
     latest = keep_best(people.dropna(subset="address"), F.col("address"), F.col("row_id"))
-    enriched = (
-        accounts.alias("account")
-        .join(latest.alias("person"), "address")
-        .select(
-            "source",
-            "source_id",
-            F.col("row_id").alias("legacy_row_id"),
-            *(F.coalesce(f"account.{c}", f"person.{c}").alias(c) for c in _CONTACT_DETAILS),
-            "person.marketing_segment",
-        )
+    matches = latest.select("address", F.struct("*").alias("person"))
+    enriched = lookup(accounts, matches, "address").select(
+        "source",
+        "source_id",
+        F.col("person.row_id").alias("legacy_row_id"),
+        *(F.coalesce(detail, f"person.{detail}").alias(detail) for detail in _CONTACT_DETAILS),
+        "person.marketing_segment",
     )
-    newcomers = people.join(distinct_keys(accounts, "address"), "address", "left_anti").select(
+    newcomers = lookup(people, distinct_keys(accounts, "address"), "address", "left_anti").select(
         F.lit("legacy").alias("source"),
         F.col("row_id").alias("source_id"),
         F.col("row_id").alias("legacy_row_id"),
@@ -99,7 +97,7 @@ def merge_orders(
     An order arrives in one load with all its lines, so even the distinct order counts add up.
     """
     increments = (
-        with_order(items, dated(orders))
+        lookup(items, dated(orders).select("order_id", "order_date"), "order_id")
         .select(*LINE_IDENTITY, month_start("order_date").alias("month_start"))
         .distinct()
         .transform(with_category, products)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillwise.cleaning.legacy import clean_legacy_customers
 from tillwise.functions.dates import midnight
 from tillwise.operators.arrival import split_at, split_by_id
+from tillwise.operators.skew import lookup
 from tillwise.operators.tidy import cast_to_double
 from tillwise.plans import loads
 from tillwise.plans.insights import INSIGHTS
@@ -79,7 +80,7 @@ def catalog_upsert(
     table = loads.open_catalog(spark, OutputFolder(spark, out_dir).path("catalog"), shop.catalog)
     files = shop.drops.groupBy("file_name").agg(F.min("line_id").alias("first_line"))
     for number, delivered in enumerate(split_by_id(files, "first_line", load_count), start=1):
-        lines = shop.drops.join(delivered, "file_name", "left_semi")
+        lines = lookup(shop.drops, delivered, "file_name", "left_semi")
         loads.merge_deliveries(table, lines, f"backfill-{number}-of-{load_count}")
     return table.read()
 

@@ -10,10 +10,11 @@ An *entry* is a row of `customer_id`, `product_id`, `quantity` and `square`, the
 of the product's whole vector. A *term* is what one customer adds to a pair's cosine.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tillwise.operators.ranking import top_per_group, with_group_rank, with_position
+from tillwise.operators.skew import lookup, shuffle_partitions
 from tillwise.sources.scratch import materialize
 
 BASKET_LIMIT = 500
@@ -31,7 +32,7 @@ def weight() -> Column:
 def vector_entries(interactions: DataFrame) -> DataFrame:
     quantity = F.col("quantity").cast("double")
     squares = interactions.groupBy("product_id").agg(F.sum(quantity * quantity).alias("square"))
-    return interactions.join(squares, "product_id").select(
+    return lookup(interactions, squares, "product_id").select(
         "customer_id", "product_id", quantity, "square"
     )
 
@@ -50,17 +51,23 @@ def split_baskets(interactions: DataFrame, limit: int) -> tuple[DataFrame, DataF
     )
     if bulk_buyers.isEmpty():
         return entries, None
-    tiered = materialize(entries.join(bulk_buyers, "customer_id", "left"), "entries")
+    tiered = materialize(lookup(entries, bulk_buyers, "customer_id", "left"), "entries")
     return tiered.filter("tier IS NULL").drop("tier"), tiered.filter("tier IS NOT NULL")
 
 
+def by_customer(entries: DataFrame) -> GroupedData:
+    """Group baskets of a bounded size for work that is far larger than their bytes.
+
+    A fixed number of partitions keeps adaptive execution from merging them by size.
+    """
+    return entries.repartition(shuffle_partitions(entries), "customer_id").groupBy("customer_id")
+
+
 def pair_up(entries: DataFrame) -> DataFrame:
     """Structs `a` and `b` for every two entries of an ordinary basket, lower product id first."""
     entry = F.struct("product_id", "quantity", "square")
     return (
-        # Gathering saves nothing before a shuffle, so the rows travel as they are.
-        entries.repartition("customer_id")
-        .groupBy("customer_id")
+        by_customer(entries)
         .agg(F.sort_array(F.collect_list(entry)).alias("basket"))
         .select("basket", F.posexplode("basket").alias("before", "b"))
         .select(F.explode(F.slice("basket", 1, F.col("before"))).alias("a"), "b")
@@ -80,20 +87,17 @@ def measured_terms(pairs: DataFrame, entries: DataFrame) -> DataFrame:
     sizes = entries.groupBy("product_id").agg(F.struct(F.count("*"), "product_id").alias("size"))
     ends = (
         pairs.select(*PAIR)
-        .join(sizes, "product_id")
-        .join(sizes.toDF("other_product_id", "other_size"), "other_product_id")
+        .transform(lookup, sizes, "product_id")
+        .transform(lookup, sizes.toDF("other_product_id", "other_size"), "other_product_id")
         .select(
             F.least("size", "other_size")["product_id"].alias("shorter"),
             F.greatest("size", "other_size")["product_id"].alias("longer"),
         )
     )
     entry = F.struct("product_id", "quantity", "square")
-    lookup = entries.select("customer_id", "product_id", entry)
-    return _as_terms(
-        ends.join(lookup.toDF("customer_id", "shorter", "a"), "shorter").join(
-            lookup.toDF("customer_id", "longer", "b"), ["customer_id", "longer"]
-        )
-    )
+    cells = entries.select("customer_id", "product_id", entry)
+    walked = lookup(ends, cells.toDF("customer_id", "shorter", "a"), "shorter")
+    return _as_terms(lookup(walked, cells.toDF("customer_id", "longer", "b"), ["customer_id", "longer"]))
 
 
 def _as_terms(paired: DataFrame) -> DataFrame:
@@ -151,11 +155,11 @@ def bulk_candidates(bulk: DataFrame, min_shared: int = 1, k: int | None = None)
         entries.select(
             "customer_id", "product_id", ((F.col("floor") - _SLACK) / F.col("reach")).alias("needed")
         )
-        .join(ladders, "customer_id")
+        .transform(lookup, ladders, "customer_id")
         .withColumn("depth", depth)
         .filter(F.col("depth") > 0)
         .withColumn("place", F.explode(F.sequence(F.lit(1), "depth")))
-        .join(partners, ["customer_id", "place"])
+        .transform(lookup, partners, ["customer_id", "place"])
         .filter((F.col("reach") >= F.col("needed")) & (F.col("partner") != F.col("product_id")))
         .select(F.least("product_id", "partner"), F.greatest("product_id", "partner"))
         .toDF(*PAIR)
@@ -181,4 +185,4 @@ def _with_reach(bulk: DataFrame) -> DataFrame:
             F.bit_xor("fingerprint").over(from_here_up).alias("direction"),
         )
     )
-    return bulk.join(tails, ["product_id", "tier"])
+    return lookup(bulk, tails, ["product_id", "tier"])

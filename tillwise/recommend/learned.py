@@ -15,6 +15,7 @@ from tillwise.functions.dates import midnight, shift_months
 from tillwise.functions.money import or_zero, total
 from tillwise.operators.learning import fit_probability
 from tillwise.operators.ranking import with_position
+from tillwise.operators.skew import lookup
 from tillwise.recommend.neighbours import best_picks, neighbour_votes
 from tillwise.recommend.similarity import at_nine_decimals, nearest_neighbours
 from tillwise.sources.scratch import materialize
@@ -65,7 +66,7 @@ def _candidates(purchases: DataFrame, k: int, audience: DataFrame | None = None)
     buyers = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
     popularity = with_position(buyers, [F.desc("buyers"), "product_id"], "rank")
     if audience is not None:
-        owned = owned.join(audience.select("customer_id").distinct(), "customer_id")
+        owned = lookup(owned, audience.select("customer_id").distinct(), "customer_id")
     return (
         neighbour_votes(owned, neighbours)
         .unionByName(_popular_products(owned, popularity, k), allowMissingColumns=True)
@@ -78,7 +79,7 @@ def _candidates(purchases: DataFrame, k: int, audience: DataFrame | None = None)
             F.max("owned").alias("owned"),
         )
         .filter(F.col("owned").isNull())
-        .join(buyers, "product_id")
+        .transform(lookup, buyers, "product_id")
         .drop("owned")
     )
 
@@ -93,6 +94,6 @@ def _popular_products(owned: DataFrame, popularity: DataFrame, k: int) -> DataFr
         # Two steps keep the arrays short even for a customer who owns most of the range.
         .withColumn("block", F.explode(F.sequence(F.lit(1), depth, F.lit(block_size))))
         .withColumn("rank", F.explode(F.sequence(block, F.least(block + block_size - 1, depth))))
-        .join(popularity, "rank")
+        .transform(lookup, popularity, "rank")
         .select(*_PURCHASE)
     )

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.ranking import top_per_group
+from tillwise.operators.skew import lookup
 from tillwise.recommend.similarity import at_nine_decimals
 
 
 def neighbour_votes(interactions: DataFrame, neighbours: DataFrame) -> DataFrame:
     """For each owned product and each of its neighbours, a vote for that neighbour."""
-    return interactions.join(neighbours, "product_id").select(
+    return lookup(interactions, neighbours, "product_id").select(
         "customer_id", F.col("other_product_id").alias("product_id"), "similarity", "quantity"
     )
 

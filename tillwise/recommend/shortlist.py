@@ -4,17 +4,20 @@ The length of the list bounds every basket and the whole similarity matrix, what
 of customers. For the whole range, see `tillwise.recommend.neighbours`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import midnight
-from tillwise.functions.money import or_zero, ratio
+from tillwise.functions.lists import is_among
+from tillwise.functions.money import ratio
 from tillwise.operators.reshape import stack
+from tillwise.recommend.baskets import PAIR, by_customer
 from tillwise.recommend.interactions import SHORTLIST_SIZE, best_sellers, identified, purchase_counts
-from tillwise.recommend.similarity import at_nine_decimals
 from tillwise.sources.scratch import materialize
 
 # The matrix of this many products takes 8 MB, and every executor gets a copy.
@@ -44,8 +47,7 @@ def item_cosine_similarity(interactions: DataFrame) -> DataFrame:
 
 def _baskets(interactions: DataFrame) -> DataFrame:
     entry = F.struct("product_id", F.col("quantity").cast("double").alias("quantity"))
-    by_customer = interactions.repartition("customer_id").groupBy("customer_id")
-    return by_customer.agg(F.collect_list(entry).alias("basket"))
+    return by_customer(interactions).agg(F.collect_list(entry).alias("basket"))
 
 
 def recommend_items(
@@ -59,61 +61,45 @@ def recommend_items(
 
     A product scores the sum of its similarity to each owned product times the owned quantity.
     All of `shortlist`, by default the products in `similarity`, are eligible even at a score of 0.
-    Scores are added up as one array per customer, so they never become rows to shuffle.
     """
     if customers is not None:
         interactions = interactions.join(customers, "customer_id", "left_semi")
     if shortlist is None:
         shortlist = _ids(similarity.select("product_id").distinct().limit(MAX_SHORTLIST + 1))
-    listed = _as_array(shortlist)
-    scores = F.aggregate(
-        # In a fixed order, the sums come out the same to the last bit on every run.
-        F.sort_array(F.collect_list(F.struct("product_id", "quantity", "row"))),
-        F.array_repeat(F.lit(0.0), len(shortlist)),
-        lambda sums, owned: F.zip_with(sums, owned.row, lambda s, cell: s + owned.quantity * cell),
-    )
-    best_first = F.zip_with(
-        "scores",
-        listed,
-        lambda score, product: F.struct(
-            -at_nine_decimals(score), product.alias("product_id"), score.alias("score")
-        ),
-    )
-    picks = F.slice(F.sort_array(F.filter(best_first, lambda pick: pick.score.isNotNull())), 1, k)
-    return (
-        interactions.repartition("customer_id")
-        .join(F.broadcast(_matrix_rows(similarity, listed)), "product_id")
-        .groupBy("customer_id")
-        .agg(scores.alias("scores"))
-        .select("customer_id", F.posexplode(picks))
-        .select("customer_id", (F.col("pos") + 1).alias("pick"), "col.product_id", "col.score")
-    )
-
-
-def _matrix_rows(similarity: DataFrame, listed: Column) -> DataFrame:
-    """Each listed product's dense `row`. A null on the diagonal voids an owned product's score."""
-
-    def cell(other: Column) -> Column:
-        return F.when(other != F.col("product_id"), or_zero(F.col("known")[other]))
-
-    known = F.map_from_entries(F.collect_list(F.struct("other_product_id", "similarity")))
-    return (
-        similarity.filter(F.array_contains(listed, F.col("product_id")))
-        .groupBy("product_id")
-        .agg(known.alias("known"))
-        .select("product_id", F.transform(listed, cell).alias("row"))
-    )
+    _check_length(len(shortlist))
+    ids = np.array(sorted(shortlist), dtype=np.int64)
+    is_listed = is_among("product_id", shortlist)
+    cells = similarity.filter(is_listed & is_among("other_product_id", shortlist)).toArrow()
+    matrix = np.zeros((len(ids), len(ids)))
+    matrix[tuple(ids.searchsorted(cells[side]) for side in PAIR)] = cells["similarity"]
+
+    # As a join, every purchase would become a row per listed product, at eight times the cost.
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            entries = batch["basket"].flatten()
+            buyers = batch["basket"].value_parent_indices().to_numpy()
+            units = np.zeros((len(batch), len(ids)))
+            units[buyers, ids.searchsorted(entries.field("product_id"))] = entries.field("quantity")
+            scores = np.where(units > 0, np.nan, np.einsum("cp,pq->cq", units, matrix))
+            best = np.argsort(-scores.round(9), axis=1, kind="stable")[:, :k]
+            buyer, place = np.nonzero(np.take_along_axis(units, best, axis=1) == 0)
+            chosen = best[buyer, place]
+            columns = {
+                "customer_id": batch["customer_id"].take(buyer),
+                "pick": place.astype(np.int32) + 1,
+                "product_id": ids[chosen],
+                "score": scores[buyer, chosen],
+            }
+            yield pa.record_batch(columns)
+
+    baskets = _baskets(interactions.filter(is_listed))
+    return baskets.mapInArrow(pick, "customer_id bigint, pick int, product_id bigint, score double")
 
 
 def _ids(products: DataFrame) -> list[int]:
     return [row.product_id for row in products.collect()]
 
 
-def _as_array(shortlist: Sequence[int]) -> Column:
-    _check_length(len(shortlist))
-    return F.lit(list(shortlist)).cast("array<bigint>")
-
-
 def _check_length(length: int) -> None:
     if length > MAX_SHORTLIST:
         raise ValueError(f"A shortlist holds {MAX_SHORTLIST} products; recommend from neighbours")
@@ -124,7 +110,7 @@ def _shortlisted(sales: DataFrame, top_items: int) -> tuple[list[int], DataFrame
     _check_length(top_items)
     counts = materialize(purchase_counts(sales), "purchases")
     shortlist = _ids(best_sellers(counts, top_items).orderBy("popularity_rank"))
-    return shortlist, identified(counts).filter(F.col("product_id").isin(shortlist))
+    return shortlist, identified(counts).filter(is_among("product_id", shortlist))
 
 
 def recommend_best_sellers(
@@ -147,11 +133,11 @@ def recommendation_backtest(
     roles = {
         "owned": owned,
         "picked": recommend_items(owned, item_cosine_similarity(owned), k, shortlist=shortlist),
-        "later": sales.filter(~is_history & F.col("product_id").isin(shortlist)),
+        "later": sales.filter(~is_history & is_among("product_id", shortlist)),
     }
     picks = {
         "similarity": F.col("picked"),
-        "popular": F.slice(F.array_except(_as_array(shortlist), "owned"), 1, k),
+        "popular": F.slice(F.array_except(F.lit(shortlist).cast("array<bigint>"), "owned"), 1, k),
     }
     results = [
         F.struct(

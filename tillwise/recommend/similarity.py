@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwise.operators.components import label_components
 from tillwise.operators.ranking import top_per_group
+from tillwise.operators.skew import lookup
 from tillwise.recommend import baskets
 from tillwise.recommend.baskets import BASKET_LIMIT, PAIR
 from tillwise.sources.scratch import materialize
@@ -30,7 +31,7 @@ def nearest_neighbours(
     sums = baskets.add_terms(baskets.ordinary_terms(ordinary))
     if bulk is not None:
         sums = materialize(sums, "pairs")
-        floored = bulk.join(_assured_similarity(sums, bulk, k), "product_id", "left")
+        floored = lookup(bulk, _assured_similarity(sums, bulk, k), "product_id", "left")
         candidates = baskets.bulk_candidates(floored.fillna({"floor": 0.0}), k=k)
         sums = _add_bulk_buyers(sums, candidates, bulk)
     return _best_neighbours(sums, k)
@@ -61,7 +62,7 @@ def _assured_similarity(sums: DataFrame, bulk: DataFrame, k: int) -> DataFrame:
         .filter(F.col("place") == k + 1)
         .select("customer_id", F.col("weight").alias("bar"))
     )
-    by_bulk = weights.join(bars, "customer_id").withColumn("similarity", F.expr("weight * bar"))
+    by_bulk = lookup(weights, bars, "customer_id").withColumn("similarity", F.expr("weight * bar"))
     return (
         by_ordinary.unionByName(by_bulk, allowMissingColumns=True)
         .groupBy("product_id")

@@ -9,7 +9,7 @@ MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -18,6 +18,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def version(spark: SparkSession, path: str) -> tuple[int, int] | None:
+    """The modification time and length of `path`; None if it is absent or has neither."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    status = file_system.getFileStatus(location)
+    stamp = (status.getModificationTime(), status.getLen())
+    return stamp if any(stamp) else None
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether the job that wrote this folder got as far as its commit."""
     return exists(spark, f"{path}/{SUCCESS_FILE}")

@@ -1,9 +1,12 @@
 """A shop's raw tables, wherever they are kept."""
 
 from collections.abc import Iterable
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from tillwise.sources import files
 from tillwise.sources.csv_files import read_cells
 from tillwise.sources.schemas import OPERATIONAL_TABLES, SCHEMAS, conform
 
@@ -42,7 +45,9 @@ class Shop:
             return read_cells(self.spark, path)
         if self.fmt == "json":
             return self.spark.read.json(path, primitivesAsString=True)
-        return self.spark.read.format(self.fmt).load(path)
+        version = files.version(self.spark, path)
+        schema = _stored_schema(self.spark, path, self.fmt, version) if version else None
+        return self.spark.read.load(path, self.fmt, schema)
 
     @property
     def customers(self) -> DataFrame:
@@ -81,6 +86,12 @@ class Shop:
         return self.table("catalog_drops")
 
 
+@lru_cache(maxsize=128)
+def _stored_schema(spark: SparkSession, path: str, fmt: str, version: tuple) -> StructType:
+    """Reading a footer takes a Spark job, so it is done once for each version of a table."""
+    return spark.read.load(path, fmt).schema
+
+
 def scan_tables(spark: SparkSession, location: str, fmt: str = "parquet") -> dict[str, DataFrame]:
     """Open the six operational tables and register each as a view for hand-written SQL."""
     tables = Shop(spark, location, fmt).tables(OPERATIONAL_TABLES)

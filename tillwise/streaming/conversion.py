@@ -13,8 +13,10 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.dates import day_of, is_among
+from tillwise.functions.dates import day_of
+from tillwise.functions.lists import is_among
 from tillwise.functions.money import ratio
+from tillwise.operators.skew import lookup
 from tillwise.sources.batch_log import BatchLog
 from tillwise.sources.keyed_table import KeyedTable
 from tillwise.streaming.runtime import StreamJob
@@ -57,7 +59,7 @@ def _conversion_on(events: DataFrame, days: Collection[date]) -> DataFrame:
         events.filter(is_visit & is_among("day", days))
         .distinct()
         .withColumnRenamed("day", "session_day")
-        .join(nearest_orders, ["customer_id", "session_day"], "left")
+        .transform(lookup, nearest_orders, ["customer_id", "session_day"], "left")
         .groupBy("session_day", "device")
         .agg(F.count("*").alias("session_count"), F.count_if(converted).alias("converted_sessions"))
         .withColumn("conversion_rate", ratio("converted_sessions", "session_count"))
