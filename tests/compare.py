@@ -28,13 +28,15 @@ def sql_rows(data_dir: str, text: str) -> list[tuple]:
         return database.sql(plain_sql.with_dependencies(text)).fetchall()
 
 
-def assert_matches_sql(df: DataFrame, data_dir: str, statement: str, ordered: bool = False) -> None:
-    """The names, types and values of `df` are those of the statement."""
+def assert_matches_sql(
+    df: DataFrame, data_dir: str, statement: str, ordered: bool = False, rows: list | None = None
+) -> None:
+    """The names, types and values of `df` are the statement's; `rows` if already collected."""
     with connect(data_dir) as database:
         expected = database.sql(statement)
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
         assert df.dtypes == list(zip(expected.columns, types))
-        assert_rows(df, expected.fetchall(), ordered)
+        assert_rows(df if rows is None else rows, expected.fetchall(), ordered)
 
 
 def assert_rows(

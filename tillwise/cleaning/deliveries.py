@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwise.cleaning.catalog import CATALOG_NAMES
 from tillwise.functions.text import null_if_missing
+from tillwise.sources.csv_files import QUOTING
 from tillwise.sources.schemas import MONEY, ddl
 from tillwise.sources.scratch import materialize
 from tillwise.sources.store import OutputFolder
@@ -32,7 +33,7 @@ def parse_deliveries(drops: DataFrame) -> DataFrame:
     No line can fail the job, and the same code serves a stream.
     """
     text = F.col("line_text")
-    cells = F.when(text.rlike(_WELL_SHAPED), F.from_csv(text, _CELLS_SCHEMA, {"escape": '"'}))
+    cells = F.when(text.rlike(_WELL_SHAPED), F.from_csv(text, _CELLS_SCHEMA, QUOTING))
     cell = {name: null_if_missing(F.col("_cells")[name]) for name in FIELDS}
     values = cell | {name: _number(cell[name], *form) for name, form in _NUMBERS.items()}
     unreadable = [cell[name].isNotNull() & F.col(name).isNull() for name in _NUMBERS]

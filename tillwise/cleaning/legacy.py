@@ -7,17 +7,10 @@ from pyspark.sql import functions as F
 
 from tillwise.operators import dedup, tidy
 from tillwise.sources.csv_files import scan_csv
+from tillwise.sources.schemas import LEGACY_HEADERS, SCHEMAS
 from tillwise.sources.scratch import materialize
 
-# The export's headers, and the table's names for them.
-EXPORT_HEADERS = {
-    "Customer Name": "customer_name",
-    "EMAIL_ADDR": "email_addr",
-    "Signup_Dt": "signup_dt",
-    "Home City": "home_city",
-    "Marketing Segment": "marketing_segment",
-}
-CELLS = tuple(EXPORT_HEADERS.values())
+CELLS = tuple(LEGACY_HEADERS.values())
 
 # The date formats that the old system wrote.
 DATE_FORMATS = ("yyyy-M-d", "d-MMM-yyyy", "MMMM d, yyyy", "M/d/yyyy")
@@ -33,8 +26,7 @@ VALUES = ("name", "email", "signup_date", "city", "marketing_segment")
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
     """The export's CSV files as a `legacy_customers` table; fails if a header is missing."""
-    schema = {"row_id": "bigint"} | dict.fromkeys(EXPORT_HEADERS, "string")
-    return tidy.normalize_headers(scan_csv(spark, path, schema), EXPORT_HEADERS)
+    return scan_csv(spark, path, SCHEMAS["legacy_customers"], headers=LEGACY_HEADERS)
 
 
 def standardize(legacy: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

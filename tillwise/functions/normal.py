@@ -1,5 +1,7 @@
 """The standard normal distribution as SQL text for formulas; Spark has no error function."""
 
+from numpy.polynomial.hermite_e import herme2poly
+
 # Abramowitz and Stegun (1964), formula 26.2.17: scale and polynomial, lowest power first.
 _TAIL_SCALE = 0.2316419
 _TAIL_COEFFICIENTS = (0.319381530, -0.356563782, 1.781477937, -1.821255978, 1.330274429)
@@ -16,3 +18,10 @@ def upper_tail(z: str) -> str:
         for power, coefficient in enumerate(_TAIL_COEFFICIENTS, start=1)
     )
     return f"(0.5 + sign({z}) * ({density(z)} * ({polynomial}) - 0.5))"
+
+
+def hermite(degree: int, z: str) -> str:
+    """The polynomial that, times the density and up to sign, is this derivative of the density."""
+    coefficients = herme2poly([0] * degree + [1])
+    terms = (f"{factor} * pow({z}, {power})" for power, factor in enumerate(coefficients) if factor)
+    return f"({' + '.join(terms)})"

@@ -85,10 +85,11 @@ def _as_probability(value: Column) -> Column:
 
 
 def _with_formula_chance(stats: DataFrame, lead_days: int) -> DataFrame:
-    """Add `chance` by an Edgeworth series: the normal tail, corrected for skew and kurtosis.
+    """Add `chance` by an Edgeworth series: the normal tail, corrected for the demand's shape.
 
     In units of its deviation, a day's demand is max(Z + r, 0). Its raw moments `m` are known
-    exactly, each from the two before it, and its cumulants `k` add up over the days.
+    exactly, each from the two before it. Its cumulants `k` add up over the days, and their
+    standardised sums `g` weigh the Hermite polynomials `h` of the standardised stock `z`.
     """
     steps = {
         "days": f"double({lead_days})",
@@ -97,19 +98,18 @@ def _with_formula_chance(stats: DataFrame, lead_days: int) -> DataFrame:
         "r": "if(steadiness > 8, 8, steadiness)",
         "m0": normal.upper_tail("-r"),
         "m1": f"r * m0 + {normal.density('r')}",
-        "m2": "r * m1 + m0",
-        "m3": "r * m2 + 2 * m1",
-        "m4": "r * m3 + 3 * m2",
+        **{f"m{n}": f"r * m{n - 1} + {n - 1} * m{n - 2}" for n in range(2, 6)},
         "k1": "m1 + (steadiness - r)",
         "k2": "m2 - m1 * m1",
-        "k3": "m3 - 3 * m1 * m2 + 2 * pow(m1, 3)",
-        "k4": "m4 - 4 * m1 * m3 - 3 * m2 * m2 + 12 * m1 * m1 * m2 - 6 * pow(m1, 4)",
-        "skew": "k3 / sqrt(days * pow(k2, 3))",
-        "excess": "k4 / (days * k2 * k2)",
+        "k3": "m3 - m1 * m2 - 2 * k2 * m1",
+        "k4": "m4 - m1 * m3 - 3 * k2 * m2 - 3 * k3 * m1",
+        "k5": "m5 - m1 * m4 - 4 * k2 * m3 - 6 * k3 * m2 - 4 * k4 * m1",
+        **{f"g{n}": f"days * k{n} / pow(days * k2, {n} / 2)" for n in range(3, 6)},
         "z": "(try_divide(stock_units, std_daily_demand) - days * k1) / sqrt(days * k2)",
+        **{f"h{n}": normal.hermite(n, "z") for n in (2, 3, 4, 5, 6, 8)},
         "correction": (
-            "skew / 6 * (z * z - 1) + excess / 24 * (pow(z, 3) - 3 * z)"
-            " + skew * skew / 72 * (pow(z, 5) - 10 * pow(z, 3) + 15 * z)"
+            "g3 * h2 / 6 + g4 * h3 / 24 + g3 * g3 * h5 / 72"
+            " + g5 * h4 / 120 + g3 * g4 * h6 / 144 + pow(g3, 3) * h8 / 1296"
         ),
         "series": f"{normal.upper_tail('z')} + {normal.density('z')} * correction",
     }

@@ -29,7 +29,7 @@ def run_pipeline(
     source: str | None,
     out: str | None,
     stages: Collection[str] = STAGE_NAMES,
-    fmt: str = "parquet",
+    fmt: str | None = None,
     resume: bool = False,
     stop_after: str | None = None,
 ) -> DataFrame:

@@ -1,18 +1,19 @@
 """CSV that other tools can read, and that loses nothing on the way back."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.text import MISSING_WORDS, null_if_missing
+from tillwise.operators.ranking import with_position
 from tillwise.operators.tidy import normalize_headers
-from tillwise.sources.schemas import Schema, quoted, require_columns
+from tillwise.sources.schemas import Schema, conform
 
-# RFC 4180: inner quotes are doubled, backslashes and outer spaces are ordinary characters.
-_DIALECT = {
+# RFC 4180: inner quotes are doubled, and no other character escapes anything.
+QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+_DIALECT = QUOTING | {
     "header": "true",
-    "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -26,29 +27,40 @@ WRITE_OPTIONS = _DIALECT | {
 }
 
 
-def read_cells(spark: SparkSession, path: str) -> DataFrame:
-    """CSV files as text columns named by their header, without its padding.
-
-    A file whose header differs from the others fails the read rather than shifting columns.
-    """
-    return normalize_headers(spark.read.options(**READ_OPTIONS, enforceSchema="false").csv(path))
-
-
 def scan_csv(
-    spark: SparkSession, path: str, schema: Schema, null_tokens: Sequence[str] = MISSING_WORDS
+    spark: SparkSession,
+    path: str,
+    schema: Schema,
+    null_tokens: Sequence[str] = MISSING_WORDS,
+    headers: Mapping[str, str] | None = None,
+    multiline: bool = True,
 ) -> DataFrame:
-    """Read an outside export. Columns are found by header, and extra ones pass through.
+    """Read CSV files from outside, finding the columns of `schema` by their headers.
 
-    A cell that is one of `null_tokens`, or that does not fit its declared type, becomes null.
+    Headers lose their padding and are renamed by `headers`; extra columns pass through. A cell
+    that is one of `null_tokens`, or does not fit its type, becomes null. A declared `row_id` that
+    the files lack is the row's position, taking the files by name. Where no cell holds a line
+    break, `multiline=False` lets several tasks share one large file.
     """
-    cells = read_cells(spark, path)
-    require_columns(cells.columns, schema, path)
-    return cells.withColumns(
-        {
-            name: _lenient_cast(null_if_missing(F.col(quoted(name)), null_tokens), kind)
-            for name, kind in schema.items()
-        }
-    )
+    # Without `enforceSchema`, a file with other headers fails instead of shifting its columns.
+    options = READ_OPTIONS | {"enforceSchema": False, "multiLine": multiline}
+    cells = normalize_headers(spark.read.options(**options).csv(str(path)), headers)
+    if "row_id" in schema and "row_id" not in cells.columns:
+        cells = _numbered(cells)
+    typed = {
+        name: _lenient_cast(null_if_missing(F.col(name), null_tokens), kind)
+        for name, kind in schema.items()
+    }
+    return conform(cells, dict.fromkeys(schema, "string"), str(path)).withColumns(typed)
+
+
+def _numbered(cells: DataFrame) -> DataFrame:
+    place = {
+        "_file": F.col("_metadata.file_path"),
+        "_block": F.col("_metadata.file_block_start"),
+        "_row": F.monotonically_increasing_id(),
+    }
+    return with_position(cells.withColumns(place), list(place), "row_id").drop(*place)
 
 
 def _lenient_cast(cell: Column, kind: str) -> Column:

@@ -19,10 +19,8 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def version(spark: SparkSession, path: str) -> tuple[int, int] | None:
-    """The modification time and length of `path`; None if it is absent or has neither."""
+    """The modification time and length of `path`; None on a store that keeps neither."""
     file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        return None
     status = file_system.getFileStatus(location)
     stamp = (status.getModificationTime(), status.getLen())
     return stamp if any(stamp) else None

@@ -1,6 +1,6 @@
 """The declared shape of every input table."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -85,6 +85,15 @@ SCHEMAS: dict[str, Schema] = {
     },
 }
 
+# The headers of the old customer system's CSV export, and the table's names for them.
+LEGACY_HEADERS = {
+    "Customer Name": "customer_name",
+    "EMAIL_ADDR": "email_addr",
+    "Signup_Dt": "signup_dt",
+    "Home City": "home_city",
+    "Marketing Segment": "marketing_segment",
+}
+
 OPERATIONAL_TABLES = (
     "customers",
     "products",
@@ -109,18 +118,13 @@ def ddl(schema: Schema) -> str:
     return ", ".join(f"{quoted(name)} {kind}" for name, kind in schema.items())
 
 
-def require_columns(present: Iterable[str], required: Iterable[str], source: str) -> None:
-    present = set(present)
-    missing = [name for name in required if name not in present]
-    if missing:
-        raise SchemaError(f"{source} lacks required column(s): {', '.join(missing)}")
-
-
 def conform(df: DataFrame, schema: Schema, source: str) -> DataFrame:
     """Put the declared columns first, in their declared types, and pass extra ones through."""
     if df.dtypes == list(schema.items()):
         return df
-    require_columns((name.lower() for name in df.columns), schema, source)
+    present = {name.lower() for name in df.columns}
+    if missing := [name for name in schema if name not in present]:
+        raise SchemaError(f"{source} lacks required column(s): {', '.join(missing)}")
     declared = [F.col(name).cast(kind).alias(name) for name, kind in schema.items()]
     extra = [quoted(name) for name in df.columns if name.lower() not in schema]
     return df.select(*declared, *extra)

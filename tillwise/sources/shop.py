@@ -7,21 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillwise.sources import files
-from tillwise.sources.csv_files import read_cells
-from tillwise.sources.schemas import OPERATIONAL_TABLES, SCHEMAS, conform
+from tillwise.sources.csv_files import scan_csv
+from tillwise.sources.schemas import LEGACY_HEADERS, OPERATIONAL_TABLES, SCHEMAS, Schema, conform
 
-FORMATS = ("parquet", "orc", "csv", "json", "table")
+FILE_FORMATS = ("parquet", "orc", "csv", "json")
+FORMATS = (*FILE_FORMATS, "table")
 
 
 class Shop:
     """Opens each raw table on first use and checks it against its declared schema.
 
-    A table is the file or folder `<location>/<name>.<fmt>`. With `fmt="table"`, `location` is a
-    database in one of the session's catalogs instead.
+    A table is the file or folder `<location>/<name>.<format>`. Without `fmt`, each table is read
+    in the first format that it is found in. With `fmt="table"`, `location` is a database in one
+    of the session's catalogs instead.
     """
 
-    def __init__(self, spark: SparkSession, location: str, fmt: str = "parquet"):
-        if fmt not in FORMATS:
+    def __init__(self, spark: SparkSession, location: str, fmt: str | None = None):
+        if fmt and fmt not in FORMATS:
             raise ValueError(f"Unknown format {fmt!r}; choose from {', '.join(FORMATS)}")
         self.spark = spark
         self.location = str(location).rstrip("/")
@@ -40,14 +42,11 @@ class Shop:
     def _open(self, name: str) -> DataFrame:
         if self.fmt == "table":
             return self.spark.table(f"{self.location}.{name}")
-        path = f"{self.location}/{name}.{self.fmt}"
-        if self.fmt == "csv":
-            return read_cells(self.spark, path)
-        if self.fmt == "json":
-            return self.spark.read.json(path, primitivesAsString=True)
-        version = files.version(self.spark, path)
-        schema = _stored_schema(self.spark, path, self.fmt, version) if version else None
-        return self.spark.read.load(path, self.fmt, schema)
+        for fmt in [self.fmt] if self.fmt else FILE_FORMATS:
+            path = f"{self.location}/{name}.{fmt}"
+            if files.exists(self.spark, path):
+                return _read_files(self.spark, path, fmt, SCHEMAS[name])
+        raise FileNotFoundError(f"Table {name} is not in {self.location}")
 
     @property
     def customers(self) -> DataFrame:
@@ -86,13 +85,23 @@ class Shop:
         return self.table("catalog_drops")
 
 
+def _read_files(spark: SparkSession, path: str, fmt: str, schema: Schema) -> DataFrame:
+    if fmt == "csv":
+        # Text stays as it is; whether `n/a` means missing is for the cleaning rules to say.
+        return scan_csv(spark, path, schema, null_tokens=(), headers=LEGACY_HEADERS)
+    if fmt == "json":
+        return spark.read.json(path, primitivesAsString=True)
+    version = files.version(spark, path)
+    return spark.read.load(path, fmt, version and _stored_schema(spark, path, fmt, version))
+
+
 @lru_cache(maxsize=128)
 def _stored_schema(spark: SparkSession, path: str, fmt: str, version: tuple) -> StructType:
     """Reading a footer takes a Spark job, so it is done once for each version of a table."""
     return spark.read.load(path, fmt).schema
 
 
-def scan_tables(spark: SparkSession, location: str, fmt: str = "parquet") -> dict[str, DataFrame]:
+def scan_tables(spark: SparkSession, location: str, fmt: str | None = None) -> dict[str, DataFrame]:
     """Open the six operational tables and register each as a view for hand-written SQL."""
     tables = Shop(spark, location, fmt).tables(OPERATIONAL_TABLES)
     for name, table in tables.items():
