@@ -13,12 +13,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
-from tillwise.operators import quantiles, ranking, trend
+from tillwise.operators import asof, quantiles, ranking, trend
 from tillwise.operators.arrival import split_by_id
-from tillwise.operators.asof import asof_join
 from tillwise.operators.components import label_components
 from tillwise.operators.keys import reconcile_keys
-from tillwise.operators.skew import has_hot_key, lookup
+from tillwise.operators.skew import hot_keys, lookup
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 PROBABILITIES = [0, 0.2, 0.5, 0.75, 1]
@@ -90,8 +89,10 @@ def test_parts_by_arrival_hold_every_row_once(frame):
     assert_rows([row for part in parts for row in part.collect()], [(n,) for n in ids])
 
 
-@pytest.mark.parametrize("slice_length", [timedelta(minutes=20), timedelta(days=30)])
-def test_asof_join_equals_brute_force(frame, slice_length):
+@pytest.mark.parametrize(("hot", "slice_minutes"), [([], 60), ([1, 3], 20), ([1], 600)])
+def test_asof_join_equals_brute_force(frame, monkeypatch, hot, slice_minutes):
+    monkeypatch.setattr(asof, "hot_keys", lambda df, key: hot)
+    slice_length = timedelta(minutes=slice_minutes)
     dice, tolerance = random.Random(2), timedelta(hours=2)
 
     def event(number: int) -> tuple:
@@ -105,7 +106,7 @@ def test_asof_join_equals_brute_force(frame, slice_length):
     probes, offers = list(map(event, range(150))), list(map(event, range(120)))
     left = frame("key int, asked timestamp_ntz, probe int", probes)
     right = frame("key int, made timestamp_ntz, offer int", offers + offers[:9])
-    joined = asof_join(left, right, "key", "asked", "made", tolerance, slice_length)
+    joined = asof.asof_join(left, right, "key", "asked", "made", tolerance, slice_length)
     assert_rows(joined, [(*probe, *match(*probe[:2])) for probe in probes])
 
 
@@ -160,10 +161,10 @@ class TestSkew:
         return spark.range(120_000).selectExpr("id", "if(id % 3 = 0, -1, id div 4) AS key")
 
     def test_hot_keys_are_noticed_even_if_null(self, skewed):
-        assert has_hot_key(skewed, "key")
-        assert has_hot_key(skewed.replace(-1, None), "key")
-        assert not has_hot_key(skewed, "id")
-        assert not has_hot_key(skewed.limit(0), "key")
+        assert hot_keys(skewed, "key") == [-1]
+        assert hot_keys(skewed.replace(-1, None), "key") == [None]
+        assert not hot_keys(skewed, "id")
+        assert not hot_keys(skewed.limit(0), "key")
 
     def test_a_lookup_in_an_aggregate_gets_its_hot_partition_split(self, skewed, configured):
         as_if_huge = {

@@ -96,6 +96,14 @@ def test_a_half_written_table_is_not_read(spark, tmp_path):
         read_stage(spark, f"{tmp_path}/t")
 
 
+@pytest.mark.parametrize("target", ["", "notes.txt"])
+def test_nothing_but_a_table_is_ever_replaced(spark, tmp_path, target):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        write_table(spark.range(3), str(tmp_path / target))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 class TestScratch:
     @staticmethod
     def cluster(settings: dict) -> SimpleNamespace:

@@ -43,17 +43,14 @@ def parse_deliveries(drops: DataFrame) -> DataFrame:
         .when(F.col("product_id").isNull(), "no_sku")
         .otherwise("ok")
     )
+    verdict = F.struct("status", *(F.when(is_accepted(), F.col(f)).alias(f) for f in FIELDS))
     return (
         drops.filter((F.col("line_no") != 1) & (F.trim(text) != ""))
-        # A generator parses each line once; a plain column would be copied into later filters.
-        .withColumn("_cells", F.explode(F.array(cells)))
+        .withColumn("_cells", cells)
         .withColumns(values)
         .withColumn("status", status)
-        .select(
-            *drops.columns,
-            "status",
-            *(F.when(is_accepted(), F.col(name)).alias(name) for name in FIELDS),
-        )
+        # A later filter on plain columns would get its own copy of all the parsing above.
+        .select(*drops.columns, F.inline(F.array(verdict)))
     )
 
 

@@ -108,11 +108,11 @@ def return_rate_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures of every cleaning step in one table, without saving the cleaned tables."""
     shop = Shop(spark, data_dir)
-    lines = tables.distinct_lines(shop.items)
     cleaned = {
-        "clean_order_items": lines,
+        "clean_order_items": tables.distinct_lines(shop.items),
         "clean_legacy_customers": legacy.clean_legacy_customers(shop.legacy),
-        "category_month_pivot": category_month_pivot(lines, shop.orders, shop.products),
+        # Only the grid's shape is audited, and repeated lines cannot change that.
+        "category_month_pivot": category_month_pivot(shop.items, shop.orders, shop.products),
         "weekly_active_customers": weekly_active_customers(shop.orders),
     }
     return audit.cleaning_audit(shop.tables(SOURCE_TABLES), cleaned)

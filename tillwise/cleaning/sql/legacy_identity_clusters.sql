@@ -3,13 +3,18 @@ WITH RECURSIVE entries AS (
     SELECT row_id, nullif(lower(COLUMNS(['email', 'name', 'city'])), '')
     FROM standardized_legacy
     WHERE dropped_as IS NULL
-), links AS (
-    SELECT a.row_id AS here, b.row_id AS there FROM entries a JOIN entries b USING (email)
-    UNION
-    SELECT a.row_id, b.row_id FROM entries a JOIN entries b USING (name, city)
-), reachable AS (
-    SELECT row_id, row_id AS here FROM entries
-    UNION
-    SELECT row_id, there FROM reachable JOIN links USING (here)
+), clues AS MATERIALIZED (
+    SELECT row_id, [email] AS clue FROM entries WHERE email IS NOT NULL
+    UNION ALL
+    SELECT row_id, [name, city] FROM entries WHERE name IS NOT NULL AND city IS NOT NULL
+), labels (row_id, label) USING KEY (row_id) AS (
+    SELECT row_id, row_id FROM entries
+    UNION ALL
+    SELECT row_id, min(lowest)
+    FROM (SELECT clue, min(label) AS lowest FROM labels JOIN clues USING (row_id) GROUP BY clue)
+    JOIN clues USING (clue)
+    JOIN recurring.labels held USING (row_id)
+    WHERE lowest < held.label
+    GROUP BY row_id
 )
-SELECT row_id, min(here) AS cluster_id, count(*) AS cluster_size FROM reachable GROUP BY row_id
+SELECT row_id, label AS cluster_id, count(*) OVER (PARTITION BY label) AS cluster_size FROM labels

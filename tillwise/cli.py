@@ -27,7 +27,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     try:
         args.run(build_session(master=args.master, settings=dict(args.conf)), args)
-    except (FileNotFoundError, ValueError) as problem:
+    except (OSError, ValueError) as problem:
         print(f"tillwise: {problem}", file=sys.stderr)
         return 1
     return 0

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 # What outside exports write in a cell that has no value.
 MISSING_WORDS = ("", "n/a", "N/A", "NA", "NULL", "null", "None", "NaN", "nan")
 
-# The look-behind tries each inner run of spaces once, which keeps the scan linear.
-_OUTER_WHITE_SPACE = r"(?U)\A\s+|(?<!\s)\s++\z"
+# The characters with Unicode's White_Space property.
+_WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0            "
+    "    　"
+)
 _LETTER_RUNS_AND_GAPS = r"\p{L}+|\P{L}+"
 
 
@@ -20,7 +23,7 @@ def null_if_missing(cell: Column, words: Sequence[str] = MISSING_WORDS) -> Colum
 
 def strip(text: Column | str) -> Column:
     """Remove outer white space of any kind; `trim` would leave tabs and no-break spaces."""
-    return F.regexp_replace(text, _OUTER_WHITE_SPACE, "")
+    return F.btrim(text, F.lit(_WHITE_SPACE))
 
 
 def match_key(text: Column | str) -> Column:

@@ -7,23 +7,22 @@ earlier periods. A period is one lead time long; period 0 is the one to predict,
 one before it.
 """
 
-from collections.abc import Mapping
+from collections import Counter
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import day_of
-from tillwise.functions.money import or_zero
+from tillwise.functions.money import total
 from tillwise.inventory.demand import LEAD_DAYS
 from tillwise.operators.learning import fit_blend
 from tillwise.revenue.sales import dated
 from tillwise.sources.scratch import materialize
 
 _LOOK_BACKS = (1, 4, 13, 52)
-_TRAINING_PERIODS = 8
-# Older sales only prove that a product exists, so they share one last period.
-_OLDEST_PERIOD = _TRAINING_PERIODS + max(_LOOK_BACKS) + 1
+# The period to predict, and the earlier ones to learn from.
+_TARGETS = range(9)
 # A closure or a one-off event a year ago may move the forecast by at most this factor.
 _MAX_SEASONAL_FACTOR = 2.0
 
@@ -39,65 +38,64 @@ def product_demand_model(
     Only earlier sales inform `predicted_units`. It is the median of a Poisson demand with the
     expected mean, the figure with the least absolute error.
     """
-    history = materialize(_unit_history(sales, products, cutoff, lead_days), "unit-history")
-    totals = history.select(F.posexplode("units")).groupBy("pos").sum("col")
-    volumes = dict(totals.filter(F.col("pos") > 0).collect())
-    volume = F.lit([_next_volume(volumes, lead_days), *map(volumes.get, range(1, _OLDEST_PERIOD))])
-    period = F.col("period")
-    guesses = [_share(period, length, volume) * volume[period] for length in _LOOK_BACKS]
-    examples = history.withColumn(
-        "period", F.explode(F.sequence(F.lit(1), F.lit(_TRAINING_PERIODS)))
-    ).filter(guesses[-1] > 0)
+    period = F.ceil(F.datediff(F.lit(cutoff), day_of("order_date")) / lead_days)
+    sold = materialize(
+        dated(sales)
+        .groupBy("product_id", period.alias("period"))
+        .agg(F.sum("quantity").alias("sold"))
+        .join(products, "product_id", "left_semi"),
+        "period-sales",
+    )
+    volumes = Counter(dict(sold.filter("period > 0").groupBy("period").sum("sold").collect()))
+    volumes[0] = _next_volume(volumes, lead_days)
+    histories = materialize(_histories(sold), "demand-histories")
+    guesses = [_guess(length, volumes) for length in _LOOK_BACKS]
+    steady_guess = guesses[-1]
+    examples = histories.filter((F.col("target") > 0) & (steady_guess > 0))
     # The variance of a count grows with its mean, so best sellers must not decide the weights.
-    expected = fit_blend(examples, guesses, F.col("units")[period], 1 / (1 + guesses[-1]))
+    expected = fit_blend(examples, guesses, F.col("units"), weight=1 / (1 + steady_guess))
     if expected is None:
-        expected = guesses[-1]
-    return history.withColumn("period", F.lit(0)).select(
+        expected = steady_guess
+    return histories.filter(F.col("target") == 0).select(
         "product_id",
-        F.col("units")[1].alias("previous_units"),
-        F.col("units")[0].alias("actual_units"),
+        F.col("last_1").alias("previous_units"),
+        F.col("units").alias("actual_units"),
         F.floor(F.greatest(expected, F.lit(0.0)) + 1 / 3).cast("double").alias("predicted_units"),
     )
 
 
-def _unit_history(sales: DataFrame, products: DataFrame, cutoff: date, lead_days: int) -> DataFrame:
-    """Per known product sold before `cutoff`, the array of its `units` in each period."""
-    period = F.ceil(F.datediff(F.lit(cutoff), day_of("order_date")) / lead_days).cast("int")
-    periods = F.sequence(F.lit(0), F.lit(_OLDEST_PERIOD - 1))
+def _histories(sold: DataFrame) -> DataFrame:
+    """Per target period and product sold before it: its `units`, and those of each look-back."""
+    age = F.col("period") - F.col("target")
     return (
-        dated(sales)
-        .filter(period >= 0)
-        .groupBy("product_id", F.least(period, F.lit(_OLDEST_PERIOD)).alias("period"))
-        .agg(F.sum("quantity").alias("sold"))
-        .groupBy("product_id")
+        # A product has one row per period, so it can be fanned out to the targets after the shuffle.
+        sold.repartition("product_id")
+        .withColumn("target", F.explode(F.lit(list(_TARGETS))))
+        .groupBy("product_id", "target")
         .agg(
-            F.max("period").alias("first_period"),
-            F.map_from_entries(F.collect_list(F.struct("period", "sold"))).alias("sold"),
+            F.bool_or(age > 0).alias("sold_before"),
+            total("sold", age == 0).alias("units"),
+            *(total("sold", age.between(1, n)).alias(f"last_{n}") for n in _LOOK_BACKS),
         )
-        .filter(F.col("first_period") > 0)
-        .join(products, "product_id", "left_semi")
-        .select("product_id", F.transform(periods, lambda p: or_zero(F.col("sold")[p])).alias("units"))
+        .filter("sold_before")
     )
 
 
-def _share(period: Column, length: int, volume: Column) -> Column:
-    """The product's share of the shop's volume over the `length` periods before `period`."""
-
-    def looked_back(series: Column) -> Column:
-        window = F.slice(series, period + 2, length)
-        return F.aggregate(window, F.lit(0.0), lambda so_far, units: so_far + units)
-
-    return or_zero(F.try_divide(looked_back(F.col("units")), looked_back(volume)))
+def _guess(length: int, volumes: Counter) -> Column:
+    """The units of a product that keeps its share of the last `length` periods."""
+    before = [sum(volumes[target + age] for age in range(1, length + 1)) for target in _TARGETS]
+    scales = [volumes[target] / max(before[target], 1) for target in _TARGETS]
+    return F.col(f"last_{length}") * F.lit(scales)[F.col("target")]
 
 
-def _next_volume(volumes: Mapping[int, int], lead_days: int) -> float:
+def _next_volume(volumes: Counter, lead_days: int) -> float:
     """The shop's recent volume, moved as it moved at this time last year."""
 
     def mean_before(period: int) -> float:
-        return (volumes.get(period + 1, 0) + volumes.get(period + 2, 0)) / 2
+        return (volumes[period + 1] + volumes[period + 2]) / 2
 
     year_ago = round(365 / lead_days)
-    if not (volumes.get(year_ago) and volumes.get(year_ago + 2)):
+    if not (volumes[year_ago] and volumes[year_ago + 2]):
         return mean_before(0)
     factor = volumes[year_ago] / mean_before(year_ago)
     return mean_before(0) * min(max(factor, 1 / _MAX_SEASONAL_FACTOR), _MAX_SEASONAL_FACTOR)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillwise.functions import normal
 from tillwise.inventory.demand import LEAD_DAYS, reorder_point
 from tillwise.operators.ranking import top
-from tillwise.operators.skew import shuffle_partitions
+from tillwise.operators.sizing import task_count
 from tillwise.operators.trend import Z_95
 
 TRIALS = 10_000
@@ -145,5 +145,5 @@ def _with_trials(
 
     judged = outcome("mean_daily_demand", "std_daily_demand", F.col("stock_units").cast("double"))
     # A row is a few bytes but many draws, so its size must not decide the number of tasks.
-    spread = stats.repartition(shuffle_partitions(stats))
+    spread = stats.repartition(task_count(stats))
     return spread.withColumn("outcome", judged).select(*stats.columns, "outcome.*")

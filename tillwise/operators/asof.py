@@ -1,11 +1,12 @@
-"""An as-of join that tolerates hot keys."""
+"""An as-of join that forms no pairs of rows and tolerates hot keys."""
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import midnight, whole_seconds
+from tillwise.operators.skew import hot_keys, lookup
 
 _ORIGIN = date(1970, 1, 1)
 
@@ -25,50 +26,56 @@ def asof_join(
     columns, in order, and the highest wins. A null key or time matches nothing, and a left row
     without a match gets nulls. Times are timestamps without a zone.
 
-    No pairs of rows are formed. Each key's timeline is cut into slices that are sorted apart, so
-    a hot key spreads over as many tasks as it has slices. What a slice must know about earlier
-    ones is a single row, worked out from a summary of one row per slice.
+    Left rows (*probes*) and right rows (*offers*) are merged into one timeline per key, which
+    takes a single shuffle. The timeline of a hot key is cut into slices of `slice_length`.
     """
     payload = [right_time, *(name for name in right.columns if name not in (key, right_time))]
-
-    def on_timeline(df: DataFrame, time: str, cols: list[str], side: str) -> DataFrame:
-        elapsed = whole_seconds(midnight(_ORIGIN), F.col(time))
-        return df.dropna(subset=[key, time]).select(
-            key,
-            F.floor(elapsed / slice_length.total_seconds()).alias("slice"),
-            F.col(time).alias("time"),
-            F.struct(*cols).alias(side),
-        )
-
-    events = on_timeline(left, left_time, left.columns, "probe").unionByName(
-        on_timeline(right, right_time, payload, "offer"), allowMissingColumns=True
-    )
-    is_probe = F.col("probe").isNotNull()
-    # Carried-in rows have no time and so sort first; at equal times, offers precede probes.
-    so_far = (
-        Window.partitionBy(key, "slice")
-        .orderBy("time", is_probe)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    in_reach = F.col("time") - F.col("offer")[right_time] <= F.lit(tolerance)
+    probes = left.select(key, F.col(left_time).alias("time"), F.struct("*").alias("probe"))
+    offers = right.select(key, F.col(right_time).alias("time"), F.struct(*payload).alias("offer"))
+    events = probes.unionByName(offers, allowMissingColumns=True).dropna(subset=[key, "time"])
+    hot = hot_keys(events, key)
+    is_hot, is_probe = F.col(key).isin(hot), F.col("probe").isNotNull()
     matched = (
-        events.unionByName(_carried_in(events, key), allowMissingColumns=True)
-        .withColumn("offer", F.max("offer").over(so_far))
+        events.filter(~is_hot)
+        .withColumn("offer", _best_offer([key], order=["time", is_probe]))
         .filter(is_probe)
-        .select("probe", F.when(in_reach, F.col("offer")).alias("offer"))
-        .select("probe.*", "offer.*")
     )
+    if hot:
+        answers = _answers_by_slice(events.filter(is_hot), key, slice_length)
+        matched = matched.unionByName(lookup(probes.filter(is_hot), answers, [key, "time"]))
+    in_reach = F.col("time") - F.col("offer")[right_time] <= F.lit(tolerance)
     unmatchable = left.filter(F.col(key).isNull() | F.col(left_time).isNull())
-    return matched.unionByName(unmatchable, allowMissingColumns=True)
+    return (
+        matched.withColumn("offer", F.when(in_reach, F.col("offer")))
+        .select("probe.*", "offer.*")
+        .unionByName(unmatchable, allowMissingColumns=True)
+    )
+
+
+def _best_offer(by: list[str], order: list[Column | str], until: int = Window.currentRow) -> Column:
+    so_far = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, until)
+    return F.max("offer").over(so_far)
 
 
-def _carried_in(events: DataFrame, key: str) -> DataFrame:
-    """For each slice that holds a probe, the best offer of all earlier slices."""
-    earlier = Window.partitionBy(key).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+def _answers_by_slice(events: DataFrame, key: str, slice_length: timedelta) -> DataFrame:
+    """The best offer as of every distinct time of a key, with each slice sorted on its own.
+
+    All that a slice needs from earlier ones is their best offer, which comes from a summary of
+    one row per slice. It enters the slice as a row without a time, and so sorts first.
+    """
+    elapsed = whole_seconds(midnight(_ORIGIN), F.col("time"))
+    moments = (
+        events.groupBy(key, "time")
+        .agg(F.max("offer").alias("offer"))
+        .withColumn("slice", F.floor(elapsed / slice_length.total_seconds()))
+    )
+    carried_in = (
+        moments.groupBy(key, "slice")
+        .agg(F.max("offer").alias("offer"))
+        .withColumn("offer", _best_offer([key], order=["slice"], until=-1))
+    )
     return (
-        events.groupBy(key, "slice")
-        .agg(F.max("offer").alias("offer"), F.bool_or(F.col("offer").isNull()).alias("probed"))
-        .withColumn("offer", F.max("offer").over(earlier))
-        .filter(F.col("probed") & F.col("offer").isNotNull())
-        .drop("probed")
+        moments.unionByName(carried_in, allowMissingColumns=True)
+        .select(key, "time", _best_offer([key, "slice"], order=["time"]).alias("offer"))
+        .dropna(subset="time")
     )

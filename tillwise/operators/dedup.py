@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.text import match_key
-from tillwise.operators.skew import has_hot_key, lookup
+from tillwise.operators.skew import hot_keys, lookup
 
 
 def dedup_keep_first(
@@ -23,7 +23,7 @@ def dedup_keep_first(
     `clustered` leaves the rows partitioned and sorted by the first key, so that a join or an
     aggregation on it needs no shuffle of its own. It is ignored where that key has a hot value.
     """
-    if clustered and not has_hot_key(df, keys[0]):
+    if clustered and not hot_keys(df, keys[0]):
         earlier = F.lag(order_by).over(Window.partitionBy(*keys).orderBy(order_by))
         marked = df.repartition(keys[0]).withColumn("_earlier", earlier)
         return marked.filter(F.col("_earlier").isNull()).drop("_earlier")

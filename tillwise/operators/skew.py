@@ -5,25 +5,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.operators.sizing import shuffle_partitions
+
 _PROBED_SHARE = 0.002
 # Fewer sightings of a key than this are chance, or a table too small for skew to matter.
 _MIN_SIGHTINGS = 5
 
 
-def shuffle_partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def has_hot_key(df: DataFrame, key: str) -> bool:
-    """Whether one value of `key`, null included, has more rows than a shuffle partition should.
+def hot_keys(df: DataFrame, key: str) -> list:
+    """The values of `key`, null included, that have more rows than a shuffle partition should.
 
-    The answer is an estimate from a scan of that one column. Use it only to choose between plans
-    that give the same result.
+    There can be no more of them than partitions. They are estimated from a scan of that one
+    column, so use them only to choose between plans that give the same result.
     """
-    sightings = df.select(key).sample(_PROBED_SHARE, seed=0).rollup(key).count()
-    largest = [row["count"] for row in sightings.orderBy(F.desc("count")).take(2)]
-    all_rows, hottest = largest or (0, 0)
-    return hottest >= max(all_rows / shuffle_partitions(df), _MIN_SIGHTINGS)
+    partitions = shuffle_partitions(df)
+    sightings = df.select(key).sample(_PROBED_SHARE, seed=0).rollup(key)
+    counts = sightings.agg(F.grouping(key).alias("is_total"), F.count("*").alias("seen"))
+    largest = counts.orderBy(F.desc("is_total"), F.desc("seen")).take(1 + partitions)
+    fair_share = largest[0].seen / partitions if largest else 0
+    return [row[key] for row in largest[1:] if row.seen >= max(fair_share, _MIN_SIGHTINGS)]
 
 
 def lookup(

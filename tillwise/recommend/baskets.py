@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tillwise.operators.ranking import top_per_group, with_group_rank, with_position
-from tillwise.operators.skew import lookup, shuffle_partitions
+from tillwise.operators.sizing import task_count
+from tillwise.operators.skew import lookup
 from tillwise.sources.scratch import materialize
 
 BASKET_LIMIT = 500
@@ -60,7 +61,7 @@ def by_customer(entries: DataFrame) -> GroupedData:
 
     A fixed number of partitions keeps adaptive execution from merging them by size.
     """
-    return entries.repartition(shuffle_partitions(entries), "customer_id").groupBy("customer_id")
+    return entries.repartition(task_count(entries), "customer_id").groupBy("customer_id")
 
 
 def pair_up(entries: DataFrame) -> DataFrame:
@@ -135,7 +136,7 @@ def bulk_candidates(bulk: DataFrame, min_shared: int = 1, k: int | None = None)
     their reaches (Cauchy-Schwarz; see Anastasiu and Karypis, "L2AP", 2014). So an entry only
     needs to meet the head of its basket, sorted by reach.
     """
-    entries = _with_reach(bulk).filter(F.col("buyers_left") >= min_shared)
+    entries = materialize(_with_reach(bulk).filter(F.col("buyers_left") >= min_shared), "reach")
     partners = entries.select("customer_id", "product_id", "reach", "direction")
     if k is not None:
         # Products that are alike over these buyers tie, and a tie goes to the lowest ids.

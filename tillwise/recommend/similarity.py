@@ -32,8 +32,8 @@ def nearest_neighbours(
     if bulk is not None:
         sums = materialize(sums, "pairs")
         floored = lookup(bulk, _assured_similarity(sums, bulk, k), "product_id", "left")
-        candidates = baskets.bulk_candidates(floored.fillna({"floor": 0.0}), k=k)
-        sums = _add_bulk_buyers(sums, candidates, bulk)
+        floored = materialize(floored.fillna({"floor": 0.0}), "floors")
+        sums = _add_bulk_buyers(sums, baskets.bulk_candidates(floored, k=k), bulk)
     return _best_neighbours(sums, k)
 
 
@@ -88,12 +88,11 @@ def similar_pairs(
         sums = materialize(sums, "pairs")
         floored = bulk.withColumn("floor", F.lit(min_similarity))
         sums = _add_bulk_buyers(sums, baskets.bulk_candidates(floored, min_shared), bulk)
-    return _at_least(sums.filter(F.col("shared_customers") >= min_shared), min_similarity)
-
-
-def _at_least(sums: DataFrame, min_similarity: float) -> DataFrame:
-    scored = sums.select(*PAIR, baskets.cosine().alias("similarity"))
-    return scored.filter(at_nine_decimals(F.col("similarity")) >= min_similarity)
+    return (
+        sums.filter(F.col("shared_customers") >= min_shared)
+        .select(*PAIR, baskets.cosine().alias("similarity"))
+        .filter(at_nine_decimals(F.col("similarity")) >= min_similarity)
+    )
 
 
 def sketched_similar_pairs(
@@ -110,27 +109,37 @@ def sketched_similar_pairs(
     the same buyers (Daliri et al., "Sampling Methods for Inner Product Sketching", 2024). Only
     the pairs that look promising are then measured on their whole vectors.
     """
+    ordinary, bulk = baskets.split_baskets(interactions, basket_limit)
+    bar = _SUSPICION * min_similarity
+    candidates = _estimates(ordinary, sketch_size, seed).filter(F.col("estimate") >= bar)
+    if bulk is not None:
+        # What the ordinary baskets do not reveal, the bulk buyers have to make up for.
+        through_bulk = baskets.bulk_candidates(bulk.withColumn("floor", F.lit(bar)))
+        if through_bulk.count() > interactions.count():
+            # They make most of the range look alike, so measuring pair by pair would cost more.
+            return similar_pairs(interactions, min_similarity, basket_limit=basket_limit).filter(
+                F.col("similarity") >= min_similarity
+            )
+        candidates = candidates.select(*PAIR).unionByName(through_bulk).distinct()
+    terms = baskets.measured_terms(candidates, baskets.vector_entries(interactions))
+    measured = baskets.add_terms(terms).select(*PAIR, baskets.cosine().alias("similarity"))
+    return measured.filter(F.col("similarity") >= min_similarity)
 
-    def kept_chance(prefix: str = "") -> Column:
-        mass = F.expr(f"{prefix}quantity * {prefix}quantity / {prefix}square")
+
+def _estimates(entries: DataFrame, sketch_size: int, seed: int) -> DataFrame:
+    """An unbiased `estimate` of the cosine, for the pairs whose sketches share a buyer."""
+
+    def kept_chance(entry: str = "") -> Column:
+        mass = F.expr(f"{entry}quantity * {entry}quantity / {entry}square")
         return F.least(sketch_size * mass, F.lit(1.0))
 
-    ordinary, bulk = baskets.split_baskets(interactions, basket_limit)
     draw = F.shiftrightunsigned(F.xxhash64("customer_id", F.lit(seed)), 11) / 2.0**53
     term = F.expr("a.quantity * b.quantity / sqrt(a.square * b.square)")
-    estimates = (
-        baskets.pair_up(ordinary.filter(draw < kept_chance()))
+    return (
+        baskets.pair_up(entries.filter(draw < kept_chance()))
         .groupBy(F.col("a.product_id"), F.col("b.product_id").alias("other_product_id"))
         .agg(F.sum(term / F.least(kept_chance("a."), kept_chance("b."))).alias("estimate"))
     )
-    bar = _SUSPICION * min_similarity
-    candidates = estimates.filter(F.col("estimate") >= bar).select(*PAIR)
-    if bulk is not None:
-        # What the ordinary baskets do not reveal, the bulk buyers have to make up for.
-        floored = bulk.withColumn("floor", F.lit(bar))
-        candidates = candidates.unionByName(baskets.bulk_candidates(floored)).distinct()
-    terms = baskets.measured_terms(candidates, baskets.vector_entries(interactions))
-    return _at_least(baskets.add_terms(terms), min_similarity)
 
 
 def affinity_groups(

@@ -38,6 +38,15 @@ def complete_children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in markers)
 
 
+def holds_other_files(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is, or holds, anything but the part files and markers of a Spark write."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return False
+    written = file_system.globStatus(location.suffix("/{part-,_,.}*")) or []
+    return len(file_system.listStatus(location)) > len(written)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)

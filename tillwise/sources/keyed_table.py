@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillwise.operators.skew import lookup
 from tillwise.sources import files
 from tillwise.sources.store import MissingTableError, write_table
 
@@ -39,12 +40,14 @@ class KeyedTable:
     def has_load(self, load: Load) -> bool:
         return any(_label(folder) == f"load-{load}" for folder in self._folders())
 
-    def read(self) -> DataFrame:
-        """The current rows, as of the last complete load."""
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current rows as of the last complete load, or `only` those with the given keys."""
         folders = _since_snapshot(self._folders())
         if not folders:
             raise MissingTableError(f"No complete load at {self.path}")
         versions = self.spark.read.parquet(*(f"{self.path}/{folder}" for folder in folders))
+        if only is not None:
+            versions = lookup(versions, only.select(*self.keys), self.keys, "left_semi")
         if len(folders) > 1:
             # A key has at most one version per folder, so these groups are tiny.
             newest = F.max("_version").over(Window.partitionBy(*self.keys))
@@ -65,16 +68,20 @@ class KeyedTable:
             self.snapshot()
         return True
 
-    def accumulate(self, increments: DataFrame, load: Load) -> bool:
-        """Add every non-key column of `increments` to the stored row with the same key."""
+    def accumulate(self, increments: DataFrame, load: Load, keys: DataFrame | None = None) -> bool:
+        """Add every non-key column of `increments` to the stored row with the same key.
+
+        For a large table, pass as `keys` a cheap frame that holds all keys of the increments.
+        The other stored rows are then left out before the shuffle.
+        """
         if not self.exists():
             return self.upsert(increments, load)
-        figures = [name for name in increments.columns if name not in self.keys]
+        sums = [F.sum(name).alias(name) for name in increments.columns if name not in self.keys]
         totals = (
-            self.read()
+            self.read(only=keys)
             .unionByName(increments.withColumn("_touched", F.lit(True)), allowMissingColumns=True)
             .groupBy(*self.keys)
-            .agg(*(F.sum(name).alias(name) for name in figures), F.max("_touched").alias("_touched"))
+            .agg(*sums, F.max("_touched").alias("_touched"))
         )
         return self.upsert(totals.filter("_touched").select(*increments.columns), load)
 

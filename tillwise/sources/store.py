@@ -18,7 +18,12 @@ class MissingTableError(FileNotFoundError):
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Save `df` in place of an earlier table. CSV gets a header, and empty fields for nulls."""
+    """Save `df` in place of an earlier table. CSV gets a header, and empty fields for nulls.
+
+    A path that holds anything other than a table is refused, so a wrong one costs no files.
+    """
+    if files.holds_other_files(df.sparkSession, path):
+        raise FileExistsError(f"{path} is not a saved table, so it will not be replaced")
     options = csv_files.WRITE_OPTIONS if fmt == "csv" else {}
     df.write.mode("overwrite").format(fmt).options(**options, **files.MARK_SUCCESS).save(path)
 

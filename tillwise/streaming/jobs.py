@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from tillwise.cleaning.shop import CleanedShop
 from tillwise.inventory.demand import demand_stats, reorder_point
 from tillwise.operators.arrival import split_by_id
+from tillwise.operators.sizing import task_count
 from tillwise.sources.store import OutputFolder, write_table
 from tillwise.streaming import conversion, products, sales
 from tillwise.streaming.runtime import StreamJob, read_inbox
@@ -32,10 +33,8 @@ class Wiring(NamedTuple):
         each delivery and resumes from its checkpoint, as it does when it runs on a schedule.
         """
         out = OutputFolder(shop.spark, folder)
-        parts = {
-            name: split_by_id(table, table.columns[0], deliveries)
-            for name, table in shop.tables(self.streamed).items()
-        }
+        tables = shop.tables(self.streamed)
+        parts = {name: split_by_id(df, df.columns[0], deliveries) for name, df in tables.items()}
         job = None
         for number in range(deliveries):
             for name in self.streamed:
@@ -43,7 +42,7 @@ class Wiring(NamedTuple):
                 if not out.has(delivery):
                     write_table(parts[name][number], out.path(delivery))
             job = job or self.attach(shop, out.path("inbox"), out.root)
-            job.catch_up()
+            job.catch_up(state_partitions=max(map(task_count, tables.values())))
         return job.read()
 
 

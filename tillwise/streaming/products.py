@@ -33,7 +33,7 @@ def product_ratings_job(reviews: DataFrame, folder: str) -> StreamJob:
                 total("rating", valid).alias("rating_total"),
             )
         )
-        table.accumulate(increments, batch_id)
+        table.accumulate(increments, batch_id, keys=increments)
 
     def read() -> DataFrame:
         return table.read().select(

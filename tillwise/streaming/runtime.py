@@ -8,13 +8,17 @@ have, so a restart neither loses nor doubles rows.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillwise.operators.sizing import SHUFFLE_PARTITIONS
 from tillwise.sources.schemas import SCHEMAS, ddl
 
+_STARTING = Lock()
+
 
 def read_inbox(
     spark: SparkSession, inbox: str, table: str, max_bytes_per_batch: int = 64 * 1024**3
@@ -39,19 +43,30 @@ class StreamJob:
     store: Callable[[DataFrame, int], object]
     read: Callable[[], DataFrame]
 
-    def start(self, **trigger) -> StreamingQuery:
-        """Start or resume with a trigger of Spark's, such as `processingTime="1 minute"`."""
-        return (
+    def start(self, state_partitions: int | None = None, **trigger) -> StreamingQuery:
+        """Start or resume with a trigger of Spark's, such as `processingTime="1 minute"`.
+
+        The first start fixes `state_partitions` for good, by default to the shuffle partitions.
+        """
+        writer = (
             self.changes.writeStream.outputMode("update")
             .foreachBatch(self._store_once)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
-            .start()
         )
+        # A query copies the session's settings as it starts, and has no option for this one.
+        settings = self.changes.sparkSession.conf
+        with _STARTING:
+            usual = settings.get(SHUFFLE_PARTITIONS)
+            settings.set(SHUFFLE_PARTITIONS, state_partitions or usual)
+            try:
+                return writer.start()
+            finally:
+                settings.set(SHUFFLE_PARTITIONS, usual)
 
-    def catch_up(self) -> None:
+    def catch_up(self, state_partitions: int | None = None) -> None:
         """Process all that has arrived since the last run, then stop."""
-        self.start(availableNow=True).awaitTermination()
+        self.start(state_partitions, availableNow=True).awaitTermination()
 
     def _store_once(self, batch: DataFrame, batch_id: int) -> None:
         # State advances only when a batch is read in full, also one that the table already has.
