@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwise.cleaning.catalog import catalog_reconciliation
 from tillwise.cleaning.legacy import screened
-from tillwise.functions.money import is_return, ratio, total
+from tillwise.functions.money import as_double, is_return, is_sale, line_amount, ratio, total
 from tillwise.functions.ratings import has_valid_rating
 from tillwise.operators.keys import count_orphans
 from tillwise.operators.quantiles import iqr_fences
@@ -98,6 +98,21 @@ def return_rate_crosscheck(
     return raw.unionByName(clean, allowMissingColumns=True).agg(*figures("raw"), *figures("clean"))
 
 
+def unmatched_returns(clean_items: DataFrame) -> DataFrame:
+    """The orders and products with more units returned than sold, which understate net revenue."""
+    units = F.col("quantity").cast("bigint")
+    return (
+        clean_items.dropna(subset=["order_id", "product_id"])
+        .groupBy("order_id", "product_id")
+        .agg(
+            total(units, is_sale()).alias("units_sold"),
+            total(-units, is_return()).alias("units_returned"),
+            as_double(total(-line_amount(), is_return())).alias("refunded"),
+        )
+        .filter(F.col("units_returned") > F.col("units_sold"))
+    )
+
+
 def cleaning_audit(raw: Tables, cleaned: Tables) -> DataFrame:
     """What every cleaning step found, as (step, metric, value) rows.
 

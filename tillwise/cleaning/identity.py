@@ -1,10 +1,10 @@
-"""Finding the people behind the legacy export's entries."""
+"""Finding the people behind legacy entries and shop accounts."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.cleaning.legacy import real_entries
-from tillwise.functions.text import null_if_empty
+from tillwise.functions.text import match_key, null_if_empty
 from tillwise.operators.components import label_components
 from tillwise.operators.reshape import stack
 from tillwise.operators.skew import lookup
@@ -22,15 +22,26 @@ def identity_clusters(legacy: DataFrame) -> DataFrame:
     """
     comparable = [null_if_empty(F.lower(name)).alias(name) for name in ("email", "name", "city")]
     entries = materialize(real_entries(legacy).select("row_id", *comparable), "entries")
+    links = stack(
+        _sharing(entries, identifier, "row_id").select("row_id", "first_id")
+        for identifier in _IDENTIFIERS
+    )
+    return label_components(entries.select("row_id"), links, "cluster_id", "cluster_size")
 
-    def links_by(identifier: list[str]) -> DataFrame:
-        identified = entries.select("row_id", *identifier).dropna()
-        shared = (
-            identified.groupBy(*identifier)
-            .agg(F.min("row_id").alias("first_id"), F.count("*").alias("entries"))
-            .filter(F.col("entries") > 1)
-        )
-        return lookup(identified, shared, identifier).select("row_id", "first_id")
 
-    links = stack(map(links_by, _IDENTIFIERS))
-    return label_components(entries.select("row_id"), links, "cluster_id", "cluster_size")
+def duplicate_accounts(customers: DataFrame) -> DataFrame:
+    """The accounts that share an email, case and padding aside, with the first of their group."""
+    emails = customers.select("customer_id", null_if_empty(match_key("email")).alias("email"))
+    renamed = {"first_id": "first_customer_id", "holders": "account_count"}
+    return _sharing(emails, ["email"], "customer_id").withColumnsRenamed(renamed)
+
+
+def _sharing(rows: DataFrame, identifier: list[str], id_col: str) -> DataFrame:
+    """Rows whose `identifier` others have too, with the `first_id` and count of its `holders`."""
+    identified = rows.select(id_col, *identifier).dropna()
+    shared = (
+        identified.groupBy(*identifier)
+        .agg(F.min(id_col).alias("first_id"), F.count("*").alias("holders"))
+        .filter(F.col("holders") > 1)
+    )
+    return lookup(identified, shared, identifier)

@@ -105,6 +105,16 @@ def return_rate_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.return_rate_crosscheck(shop.items, tables.distinct_lines(shop.items), shop.products)
 
 
+def unmatched_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returns that exceed what the same order bought, for the accounts team to look into."""
+    return audit.unmatched_returns(tables.distinct_lines(Shop(spark, data_dir).items))
+
+
+def duplicate_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that share an email, and so split one person's history between them."""
+    return identity.duplicate_accounts(Shop(spark, data_dir).customers)
+
+
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures of every cleaning step in one table, without saving the cleaned tables."""
     shop = Shop(spark, data_dir)

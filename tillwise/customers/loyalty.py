@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.customers.rfm import purchase_history
-from tillwise.functions.money import ratio
+from tillwise.functions.money import ratio, rounded_ratio
 from tillwise.reports.standard import rating_summary
 
 # The absolute correlations from which a relation is called moderate and strong.
@@ -12,6 +12,20 @@ MODERATE_FROM = 0.3
 STRONG_FROM = 0.6
 
 
+def _rating_buyers(order_sales: DataFrame, reviews: DataFrame) -> DataFrame:
+    return purchase_history(order_sales).join(rating_summary(reviews, "customer_id"), "customer_id")
+
+
+def rating_order_grid(order_sales: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Customers counted by mean rating, to one decimal, and orders: a scatter plot of any size."""
+    mean_rating = rounded_ratio("rating_total", "review_count", 1)
+    return (
+        _rating_buyers(order_sales, reviews)
+        .groupBy(mean_rating.alias("mean_rating"), F.col("frequency").alias("order_count"))
+        .agg(F.count("*").alias("customer_count"))
+    )
+
+
 def rating_repeat_correlation(order_sales: DataFrame, reviews: DataFrame) -> DataFrame:
     """One row: how customers' order counts correlate with, and regress on, their mean rating.
 
@@ -29,8 +43,7 @@ def rating_repeat_correlation(order_sales: DataFrame, reviews: DataFrame) -> Dat
         .when(size.isNotNull(), "weak")
     )
     return (
-        purchase_history(order_sales)
-        .join(rating_summary(reviews, "customer_id"), "customer_id")
+        _rating_buyers(order_sales, reviews)
         .agg(
             F.count("*").alias("customer_count"),
             F.when(ratings_vary & orders_vary, correlation).alias("pearson_r"),

@@ -6,8 +6,9 @@ A job that saves tables takes an `out_dir`, and uses a scratch folder without on
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.cleaning.shop import CleanedShop
+from tillwise.cleaning.tables import clean_customers
 from tillwise.customers import activity, clusters, loyalty, profile, repeat_purchase, rfm, visits
-from tillwise.operators.quantiles import quantile_bucket_counts
+from tillwise.operators import quantiles
 from tillwise.operators.tidy import cast_to_double
 from tillwise.revenue.sales import order_sales
 from tillwise.sources.shop import Shop
@@ -61,9 +62,22 @@ def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm.segment_summary(rfm.rfm_segments(_features(shop)), shop.customers)
 
 
+def segment_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who is in each segment: customers, revenue and mean age by gender."""
+    shop = CleanedShop(spark, data_dir)
+    segments = rfm.rfm_segments(_features(shop))
+    return rfm.segment_summary(segments, clean_customers(shop.customers), by=["gender"])
+
+
+def quantile_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's gross spend, scored from 1 to 5 by its quintile."""
+    spend = _features(CleanedShop(spark, data_dir)).select("customer_id", "monetary")
+    return cast_to_double(quantiles.quantile_score(spend, "monetary"), "monetary")
+
+
 def frequency_bucket_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """How uneven the frequency quintiles get because so many customers tie."""
-    counts = quantile_bucket_counts(_features(CleanedShop(spark, data_dir)), "frequency")
+    counts = quantiles.quantile_bucket_counts(_features(CleanedShop(spark, data_dir)), "frequency")
     return counts.withColumnRenamed("count", "customer_count")
 
 
@@ -93,6 +107,12 @@ def rating_repeat_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return loyalty.rating_repeat_correlation(shop.order_sales, shop.reviews)
 
 
+def rating_order_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers have each combination of mean rating and number of orders."""
+    shop = CleanedShop(spark, data_dir)
+    return loyalty.rating_order_grid(shop.order_sales, shop.reviews)
+
+
 def repeat_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each earlier buyer's predicted chance of buying in the last quarter of 2024."""
     shop = CleanedShop(spark, data_dir)
@@ -118,3 +138,8 @@ def order_session_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order and its value, credited to the customer's last visit in the week before it."""
     shop = CleanedShop(spark, data_dir)
     return visits.attribute_orders(shop.orders, shop.sessions, shop.lines)
+
+
+def device_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each device earns, once every order is credited to the last visit before it."""
+    return visits.device_revenue(order_session_attribution(spark, data_dir))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import midnight, whole_days
-from tillwise.functions.money import as_double, or_zero, total
+from tillwise.functions.money import as_double, as_exact, or_zero, total
 from tillwise.operators.quantiles import equal_shares, quantiles, score_by_edges
 from tillwise.sources.scratch import materialize
 
@@ -91,19 +91,17 @@ def _segment(cuts: Sequence[float]) -> Column:
     return F.coalesce(*reached, F.lit(SEGMENTS[-1]))
 
 
-def segment_summary(segments: DataFrame, customers: DataFrame) -> DataFrame:
-    """Size, revenue and the mean of the known ages per segment, richest first."""
-    # A saved table holds doubles; as decimals again they add up the same in any order.
-    revenue = F.sum(F.col("monetary").cast("decimal(28,4)"))
+def segment_summary(segments: DataFrame, customers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Size, revenue and mean known age per segment and customer columns `by`, richest first."""
     return (
-        segments.join(customers.select("customer_id", "age"), "customer_id", "left")
-        .groupBy("segment")
+        segments.join(customers.select("customer_id", "age", *by), "customer_id", "left")
+        .groupBy("segment", *by)
         .agg(
             F.count("*").alias("customer_count"),
-            as_double(revenue).alias("revenue"),
+            as_double(F.sum(as_exact("monetary"))).alias("revenue"),
             F.avg("age").alias("mean_age"),
         )
-        .orderBy(F.desc("revenue"), "segment")
+        .orderBy(F.desc("revenue"), "segment", *by)
     )
 
 

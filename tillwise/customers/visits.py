@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import whole_seconds
-from tillwise.functions.money import as_double, or_zero, ratio, total
+from tillwise.functions.money import as_double, as_exact, or_zero, ratio, total
 from tillwise.operators.asof import asof_join
 from tillwise.operators.keys import distinct_keys, with_membership
 from tillwise.revenue.sales import order_totals
@@ -58,3 +58,15 @@ def attribute_orders(
         whole_seconds(F.col("session_date"), F.col("order_date")).alias("seconds_before"),
         as_double(or_zero("line_amount")).alias("order_gross"),
     )
+
+
+def device_revenue(attributed_orders: DataFrame) -> DataFrame:
+    """`attribute_orders` summed per device; `visited` is false for orders without a visit."""
+    revenue = F.sum(as_exact("order_gross"))
+    visited = F.col("session_id").isNotNull().alias("visited")
+    return attributed_orders.groupBy(visited, "device").agg(
+        F.count("*").alias("order_count"),
+        as_double(revenue).alias("revenue"),
+        ratio(revenue, F.count("*")).alias("avg_order_value"),
+        F.avg("seconds_before").alias("avg_seconds_before"),
+    )

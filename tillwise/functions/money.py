@@ -7,8 +7,6 @@ partitioned, equal totals compare equal, and a figure is rounded only once.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WIDE_DECIMAL = "decimal(28,4)"
-
 
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -16,7 +14,7 @@ def _column(value: Column | str) -> Column:
 
 def line_amount() -> Column:
     """The signed value of an order line after its discount; null if a factor is null."""
-    return F.expr("quantity * unit_price * (1 - discount)")
+    return F.expr("quantity * unit_price * (1.00 - discount)")
 
 
 def is_sale() -> Column:
@@ -41,6 +39,11 @@ def as_double(value: Column | str) -> Column:
     return _column(value).cast("double")
 
 
+def as_exact(value: Column | str) -> Column:
+    """A reported amount as a decimal again, which adds up the same in any order."""
+    return _column(value).cast("decimal(28,4)")
+
+
 def in_cents(value: Column | str) -> Column:
     """An exact amount as a double with two decimals, halves away from zero."""
     return F.round(value, 2).cast("double")
@@ -57,7 +60,7 @@ def rounded_ratio(numerator: Column | str, count: Column | str, digits: int) ->
     Spark's decimal division already rounds to six places, and rounding that again can be off by
     one in the last digit. Whole-number division with a remainder cannot.
     """
-    scaled = _column(numerator).cast(_WIDE_DECIMAL) * 10**digits
+    scaled = as_exact(numerator) * 10**digits
     divisor = F.nullif(_column(count), F.lit(0))
     steps = F.call_function("div", F.abs(scaled) * 2 + divisor, divisor * 2)
     return F.when(scaled < 0, -steps).otherwise(steps) / float(10**digits)

@@ -10,9 +10,13 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get(SHUFFLE_PARTITIONS))
 
 
+def input_bytes(df: DataFrame) -> int:
+    """The size of all sources that `df` reads. Spark takes an unknown size to be enormous."""
+    sources = df._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
+
+
 def task_count(df: DataFrame) -> int:
     """The session's shuffle partitions, or down to one per core if `df` reads little data."""
-    sources = df._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return min(shuffle_partitions(df), max(cores, size // _INPUT_BYTES_PER_TASK))
+    return min(shuffle_partitions(df), max(cores, input_bytes(df) // _INPUT_BYTES_PER_TASK))

@@ -5,12 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.sizing import shuffle_partitions
+from tillwise.operators.sizing import input_bytes, shuffle_partitions
 
 _PROBED_SHARE = 0.002
 # Fewer sightings of a key than this are chance, or a table too small for skew to matter.
 _MIN_SIGHTINGS = 5
 
+# Like table statistics, estimates are kept for as long as a plan and its input size stay the same.
+_estimates: dict[tuple, list] = {}
+
 
 def hot_keys(df: DataFrame, key: str) -> list:
     """The values of `key`, null included, that have more rows than a shuffle partition should.
@@ -18,8 +21,15 @@ def hot_keys(df: DataFrame, key: str) -> list:
     There can be no more of them than partitions. They are estimated from a scan of that one
     column, so use them only to choose between plans that give the same result.
     """
-    partitions = shuffle_partitions(df)
-    sightings = df.select(key).sample(_PROBED_SHARE, seed=0).rollup(key)
+    column, partitions = df.select(key), shuffle_partitions(df)
+    subject = (column.semanticHash(), input_bytes(column), partitions)
+    if subject not in _estimates:
+        _estimates[subject] = _probe(column, key, partitions)
+    return list(_estimates[subject])
+
+
+def _probe(column: DataFrame, key: str, partitions: int) -> list:
+    sightings = column.sample(_PROBED_SHARE, seed=0).rollup(key)
     counts = sightings.agg(F.grouping(key).alias("is_total"), F.count("*").alias("seen"))
     largest = counts.orderBy(F.desc("is_total"), F.desc("seen")).take(1 + partitions)
     fair_share = largest[0].seen / partitions if largest else 0
