@@ -73,7 +73,13 @@ def awkward_shop(seed: int = 7) -> dict[str, list[tuple]]:
     goods = [_HUGE + 1_000 + number for number in range(100)]
     orders = [
         dice.with_nulls(
-            (_HUGE + number, dice.hot(people), dice.moment(), dice.one_of("card", "Card", ""), dice.moment())
+            (
+                _HUGE + number,
+                dice.hot(people),
+                dice.moment(),
+                dice.one_of("card", "Card", ""),
+                dice.moment(),
+            )
         )
         for number in range(1_200)
     ]
@@ -96,7 +102,9 @@ def _customer(dice: _Dice, customer_id: int) -> tuple:
     country = dice.one_of("Aland", "Aland / Isles", "Élan", "Unknown", "")
     name, gender = dice.one_of("Ana", 'Bo, "Jr"'), dice.one_of("F", "M", "")
     age = dice.one_of(0, 31, 58, 999)
-    return dice.with_nulls((customer_id, name, email, city, country, dice.moment().date(), age, gender))
+    return dice.with_nulls(
+        (customer_id, name, email, city, country, dice.moment().date(), age, gender)
+    )
 
 
 def _product(dice: _Dice, product_id: int) -> tuple:
@@ -127,9 +135,8 @@ def _order_items(dice: _Dice, order_ids: list[int], goods: list[int]) -> list[tu
 
 
 def _review(dice: _Dice, number: int, people: list[int], goods: list[int]) -> tuple:
-    text = dice.one_of(
-        "", " ", "n/a", '"', '""', "a,b", "c:\\", 'say \\"hi\\"', "one\r\ntwo\rthree\n", "#1", "\U0001f600" * 5_000
-    )
+    texts = ["", " ", "n/a", '"', '""', "a,b", "c:\\", 'say \\"hi\\"', "one\r\ntwo\rthree\n", "#1"]
+    text = dice.one_of(*texts, "\U0001f600" * 5_000)
     rating = dice.one_of(1, 2, 3, 4, 4, 5, 5, 5, 0, -1, 6)
     row = (_HUGE + number, dice.hot(goods[:20]), dice.hot(people), rating, text, dice.moment())
     return dice.with_nulls(row)
@@ -150,8 +157,16 @@ def _sessions(dice: _Dice, orders: list[tuple]) -> list[tuple]:
 def _legacy(dice: _Dice) -> list[tuple]:
     names = ["{}o'NEIL-smith", "\u2003{}ÉVA  ли ", "{}x2y", "{}éva  ЛИ"] * 4
     names += [" Test Account", "TEST", " n/a", "n/a", "  ", " nan "]
-    emails = ["p{}@shop.example"] * 8 + ["P{}@shop.example\t", " ", " nan", "NULL", "TEST@test.example"]
-    dates = ["2021-3-4", "04-MAR-2021", "march 4, 2021", "\xa003/04/2021", "2020-02-29", "12/31/2019"]
+    emails = ["p{}@shop.example"] * 8
+    emails += ["P{}@shop.example\t", " ", " nan", "NULL", "TEST@test.example"]
+    dates = [
+        "2021-3-4",
+        "04-MAR-2021",
+        "march 4, 2021",
+        "\xa003/04/2021",
+        "2020-02-29",
+        "12/31/2019",
+    ]
     dates += ["2021-02-29", "13/04/2021", "Mar 4, 2021", "2021-03-04 10:00", "21-3-4", " ", "None"]
     cities = ["Oakwick", " OAKWICK", "Elm Quay", "Elm  Quay", "Ashby", " ", "NaN"]
     rows = [
@@ -200,5 +215,7 @@ def _drops(dice: _Dice, goods: list[int]) -> list[tuple]:
         for depot in "ab":
             header = "SKU,item_name,dept,list_price_usd,supplier_cost,in_stock_units"
             for number, text in enumerate([header, *(line() for _ in range(50))], start=1):
-                rows.append((_HUGE + len(rows), f"{depot}{month}.csv", date(2024, month, 28), number, text))
+                rows.append(
+                    (_HUGE + len(rows), f"{depot}{month}.csv", date(2024, month, 28), number, text)
+                )
     return rows

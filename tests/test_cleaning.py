@@ -48,7 +48,9 @@ def test_free_form_dates_are_rescued_but_never_guessed(frame):
     }
     cases |= dict.fromkeys(["02/30/2021", "31-Apr-2020", "3/4/21", "see notes", " "], (None, False))
     texts = [*cases, "2021-03-04", "n/a", None]
-    export = frame("legacy_customers", [(n, "Ana", None, t, None, None) for n, t in enumerate(texts)])
+    export = frame(
+        "legacy_customers", [(n, "Ana", None, t, None, None) for n, t in enumerate(texts)]
+    )
     rescued = rescue_dates(export).collect()
     assert {row.signup_text: (row.signup_date, row.ambiguous) for row in rescued} == cases
 
@@ -69,7 +71,11 @@ class TestLegacyDuplicates:
 
     @pytest.mark.parametrize(("match_null_keys", "kept"), [(False, [1, 3, 5]), (True, [1, 3])])
     def test_entries_without_a_city_meet_only_their_copies(self, frame, match_null_keys, kept):
-        rows = [(1, "ANA ", "rome", self.NEW), (2, "Ana", "Rome", self.OLD), (3, "Bo", None, self.NEW)]
+        rows = [
+            (1, "ANA ", "rome", self.NEW),
+            (2, "Ana", "Rome", self.OLD),
+            (3, "Bo", None, self.NEW),
+        ]
         df = frame(self.SCHEMA, [*rows, (4, "Cy", None, self.OLD), (5, "Cy", None, self.OLD)])
         found = dedup.dedup_normalized_key(df, ["key", "city"], "day", "id", match_null_keys)
         assert self.ids(found) == kept
@@ -160,7 +166,9 @@ def test_sketched_price_quartiles_are_within_a_percent_in_rank(request, spark, s
         )
     )
     fences = queries.approx_price_fences(spark, data_dir).collect()
-    assert {row.category: row.line_count for row in fences} == {c: len(p) for c, p in charged.items()}
+    assert {row.category: row.line_count for row in fences} == {
+        c: len(p) for c, p in charged.items()
+    }
     for row in fences:
         prices = charged[row.category]
         for share, estimate in ((0.25, row.q1), (0.75, row.q3)):

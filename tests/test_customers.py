@@ -26,7 +26,12 @@ def as_pandas(df) -> pd.DataFrame:
 
 
 def test_weeks_end_on_sunday_and_empty_ones_are_zero(frame):
-    moments = [datetime(2022, 1, 1), datetime(2022, 1, 2, 23), datetime(2022, 1, 3), datetime(2022, 1, 17)]
+    moments = [
+        datetime(2022, 1, 1),
+        datetime(2022, 1, 2, 23),
+        datetime(2022, 1, 3),
+        datetime(2022, 1, 17),
+    ]
     orders = frame("shop_orders", [(n, n, moment, None, None) for n, moment in enumerate(moments)])
     expected = [(date(2022, 1, day), count) for day, count in [(2, 2), (9, 1), (16, 0), (23, 1)]]
     assert_rows(weekly_active_customers(orders), expected)
@@ -87,12 +92,17 @@ def test_sketched_scores_cut_within_a_percent_of_the_quintiles(spark, sample_dir
 
 def test_a_constant_rating_gives_no_correlation_and_no_error(frame):
     sales = frame(ORDER_SALES, [(n, None, None) for n in range(30) for _ in range(1 + n % 3)])
-    reviews = frame("customer_id bigint, rating int", [(n, r) for n in range(30) for r in (4, 4, 5)])
+    reviews = frame(
+        "customer_id bigint, rating int", [(n, r) for n in range(30) for r in (4, 4, 5)]
+    )
     assert_rows(rating_repeat_correlation(sales, reviews), [(30, None, None, None, None)])
 
 
 def test_the_conversion_matrix_can_find_its_own_devices(frame):
-    cells = frame("country string, device string, conversion_rate double", [("A", "tv", 0.0), ("B", "pc", 1.0)])
+    cells = frame(
+        "country string, device string, conversion_rate double",
+        [("A", "tv", 0.0), ("B", "pc", 1.0)],
+    )
     assert_rows(conversion_matrix(cells), [("A", None, 0.0), ("B", 1.0, None)])
 
 
@@ -115,7 +125,8 @@ class TestClusters:
     @pytest.mark.parametrize("kinds", [1, 2])
     def test_fewer_distinct_points_than_clusters(self, frame, kinds):
         features = frame(FEATURES, [(n, 3, n % kinds, -1.0) for n in range(8)])
-        assert customer_clusters(features).select("frequency", "cluster_id").distinct().count() == kinds
+        assigned = customer_clusters(features).select("frequency", "cluster_id")
+        assert assigned.distinct().count() == kinds
 
 
 class TestRepeatPurchases:
@@ -128,7 +139,8 @@ class TestRepeatPurchases:
         expected = sql_rows(
             sample_dir,
             """-- uses: dated_sales
-            SELECT customer_id, count(DISTINCT order_id) FILTER (order_date < '2024-10-01') AS prior,
+            SELECT customer_id,
+                   count(DISTINCT order_id) FILTER (order_date < '2024-10-01') AS prior,
                    bool_or(year(order_date) = 2024 AND quarter(order_date) = 4)
             FROM dated_sales SEMI JOIN customers USING (customer_id) GROUP BY 1 HAVING prior > 0""",
         )
@@ -140,7 +152,8 @@ class TestRepeatPurchases:
         last_sale = sql_rows(
             sample_dir,
             """-- uses: sales
-            SELECT customer_id, max(order_date) FROM sales WHERE order_date < '2024-10-01' GROUP BY 1""",
+            SELECT customer_id, max(order_date) FROM sales
+            WHERE order_date < '2024-10-01' GROUP BY 1""",
         )
 
         def area_under_curve(score: pd.Series) -> float:
@@ -148,7 +161,8 @@ class TestRepeatPurchases:
 
         assert people.p_repeat.between(0, 1).all()
         assert ((people.p_repeat - bought) ** 2).mean() < bought.var(ddof=0)
-        assert area_under_curve(people.p_repeat) > area_under_curve(people.customer_id.map(dict(last_sale)))
+        recency = people.customer_id.map(dict(last_sale))
+        assert area_under_curve(people.p_repeat) > area_under_curve(recency)
 
     def test_later_and_undated_events_do_not_inform_it(self, predicted, spark, sample_dir):
         shop, cutoff = CleanedShop(spark, sample_dir), midnight(date(2024, 10, 1))

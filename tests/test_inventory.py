@@ -14,7 +14,7 @@ from tillwise.inventory.demand_model import product_demand_model
 STATS = "product_id bigint, mean_daily_demand double, std_daily_demand double, stock_units bigint"
 
 
-def lead_time_distribution(mean: float, deviation: float, days: int) -> tuple[np.ndarray, np.ndarray]:
+def lead_time_distribution(mean: float, deviation: float, days: int) -> tuple[np.ndarray, ...]:
     """Levels of total demand and the chance of at most each, by numerical convolution."""
     cells = 4_000
     step = (mean + 8 * deviation) / cells
@@ -51,7 +51,8 @@ def test_certain_outcomes_are_exact_and_unknown_ones_null(frame, trials):
 
 
 @pytest.mark.parametrize(
-    ("days", "trials", "tolerance"), [(14, None, 0.001), (7, None, 0.005), (2, None, 0.02), (14, 10_000, 0.02)]
+    ("days", "trials", "tolerance"),
+    [(14, None, 0.001), (7, None, 0.005), (2, None, 0.02), (14, 10_000, 0.02)],
 )
 def test_chances_match_the_convolved_distribution(frame, days, trials, tolerance):
     rows = cases(days)
@@ -69,7 +70,9 @@ def test_intervals_are_accurate_and_do_not_depend_on_the_other_rows(frame):
         assert row.p_stockout == pytest.approx(chance, abs=0.02)
         assert row.ci_95_low == pytest.approx(max(row.p_stockout - error, 0), abs=5.1e-5)
         assert row.ci_95_high == pytest.approx(min(row.p_stockout + error, 1), abs=5.1e-5)
-        assert row.recommended_reorder_point == pytest.approx(np.interp(0.95, at_most, levels), rel=0.02)
+        assert row.recommended_reorder_point == pytest.approx(
+            np.interp(0.95, at_most, levels), rel=0.02
+        )
     some = stats.filter("product_id >= 9").repartition(3)
     assert sorted(risk.stockout_risk_interval(some).collect()) == found[9:]
 
@@ -80,7 +83,9 @@ def test_the_risk_table_has_exact_statistics_and_gives_the_top_five(spark, sampl
     assert_rows(scored.drop("p_stockout"), sql_rows(sample_dir, statement))
     worst = sorted(scored.collect(), key=lambda row: (-row.p_stockout, row.product_id))[:5]
     named = sorted(queries.top_stockout_risks(spark, sample_dir).collect())
-    assert [row[:3] for row in named] == [(n, r.product_id, r.p_stockout) for n, r in enumerate(worst, 1)]
+    assert [row[:3] for row in named] == [
+        (n, r.product_id, r.p_stockout) for n, r in enumerate(worst, 1)
+    ]
 
 
 def test_backtest_windows_span_the_whole_shops_history(frame):

@@ -31,13 +31,17 @@ class TestQuantiles:
         assert found == pytest.approx(list(np.quantile(numbers, PROBABILITIES)), abs=1e-3)
 
     def test_values_that_doubles_cannot_tell_apart_stay_exact(self, spark):
-        df = spark.range(50_001).select((F.col("id") + 2**62).alias("x"), (F.col("id") % 2).alias("y"))
+        df = spark.range(50_001).select(
+            (F.col("id") + 2**62).alias("x"), (F.col("id") % 2).alias("y")
+        )
         found = quantiles.quantiles(df, ["x", "y"], [0.2, 0.75])
         assert found == {"x": [2**62 + 10_000, 2**62 + 37_500], "y": [0, 1]}
 
     @pytest.mark.parametrize("approximate", [False, True])
     def test_only_finite_values_count(self, frame, approximate):
-        df = frame("x double, y int", [(None, None), (math.nan, None), (math.inf, None), (2.0, None)])
+        df = frame(
+            "x double, y int", [(None, None), (math.nan, None), (math.inf, None), (2.0, None)]
+        )
         assert quantiles.quantiles(df, ["x", "y"], [0.9], approximate) == {"x": [2.0], "y": [None]}
 
     def test_equal_values_share_a_score_and_an_edge_takes_the_lower(self, frame):
@@ -79,7 +83,9 @@ def test_distributed_ranks_equal_a_window(frame, configured):
 
 
 def test_keys_are_reconciled_without_repeats_or_nulls(frame):
-    counts = reconcile_keys(frame("k int", [1, 2, 2, None]), frame("k int", [2, 3, 4, 4, None]), "k")
+    counts = reconcile_keys(
+        frame("k int", [1, 2, 2, None]), frame("k int", [2, 3, 4, 4, None]), "k"
+    )
     assert_rows(counts, [(2, 3, 1, 1, 2)])
 
 

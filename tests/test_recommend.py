@@ -37,13 +37,20 @@ class TestShortlist:
 
     def test_owned_products_are_never_picked_but_zero_scores_are(self, owned, frame):
         cosines = shortlist.item_cosine_similarity(owned)
-        picks = shortlist.recommend_items(owned, cosines, customers=frame("customer_id bigint", [1]))
+        picks = shortlist.recommend_items(
+            owned, cosines, customers=frame("customer_id bigint", [1])
+        )
         assert_rows(picks, [(1, 1, 30, math.sqrt(0.5)), (1, 2, 40, 0.0)])
 
     def test_a_list_too_long_to_copy_to_every_task_is_refused(self, owned):
         with pytest.raises(ValueError, match="neighbours"):
             shortlist.recommend_items(owned, owned, shortlist=range(shortlist.MAX_SHORTLIST + 1))
 
+    def test_a_basket_beyond_any_list_is_not_paired_up(self, frame):
+        owned = frame(INTERACTIONS, [(1, n, 1) for n in range(shortlist.MAX_SHORTLIST + 1)])
+        with pytest.raises(Exception, match="neighbours"):
+            shortlist.item_cosine_similarity(owned).collect()
+
 
 class TestBulkBuyers:
     """A low basket limit sends these small baskets down the path that resellers take."""
@@ -55,7 +62,9 @@ class TestBulkBuyers:
         # One customer owns everything, so the products that nobody else buys all tie.
         bought = [(0, product, dice.choice([1, 2, 9])) for product in range(120)]
         for customer, size in enumerate([70, 65, 30, 18, 17, 12, 9, *[4, 3, 2, 1] * 12], start=1):
-            bought += [(customer, p, dice.choice([1, 1, 3])) for p in dice.sample(range(20, 100), size)]
+            bought += [
+                (customer, p, dice.choice([1, 1, 3])) for p in dice.sample(range(20, 100), size)
+            ]
         return bought
 
     @pytest.mark.parametrize("basket_limit", [2, 15, 500])
@@ -68,7 +77,9 @@ class TestBulkBuyers:
             for a in others
             for rank, neighbour in enumerate(sorted(others[a])[:4], start=1)
         ]
-        assert_rows(similarity.nearest_neighbours(frame(INTERACTIONS, rows), 4, basket_limit), expected)
+        assert_rows(
+            similarity.nearest_neighbours(frame(INTERACTIONS, rows), 4, basket_limit), expected
+        )
 
     @pytest.mark.parametrize(("least", "min_shared"), [(0.3, 3), (0.8, 1)])
     def test_similar_pairs_stay_exact(self, frame, rows, least, min_shared):
@@ -77,23 +88,34 @@ class TestBulkBuyers:
             for (a, b), (cosine, shared) in all_cosines(rows).items()
             if a < b and round(cosine, 9) >= least and shared >= min_shared
         ]
-        found = similarity.similar_pairs(frame(INTERACTIONS, rows), least, min_shared, basket_limit=15)
+        found = similarity.similar_pairs(
+            frame(INTERACTIONS, rows), least, min_shared, basket_limit=15
+        )
         assert_rows(found, expected)
 
     def test_sketches_miss_no_pair_that_rests_on_them(self, frame, rows):
         pairs = all_cosines(rows).items()
-        expected = [(a, b, cosine) for (a, b), (cosine, _) in pairs if a < b and round(cosine, 9) >= 0.5]
+        expected = [
+            (a, b, cosine) for (a, b), (cosine, _) in pairs if a < b and round(cosine, 9) >= 0.5
+        ]
         found = similarity.sketched_similar_pairs(frame(INTERACTIONS, rows), basket_limit=15)
         assert_rows(found, expected)
 
-    def test_a_customer_who_owns_the_whole_range_costs_a_few_pairs_per_product(self, spark, monkeypatch):
+    def test_a_customer_who_owns_the_whole_range_costs_a_few_pairs_per_product(
+        self, spark, monkeypatch
+    ):
         products = spark.range(20_000)
-        reseller = products.selectExpr("-1L AS customer_id", "id AS product_id", "5 + id % 7 AS quantity")
+        reseller = products.selectExpr(
+            "-1L AS customer_id", "id AS product_id", "5 + id % 7 AS quantity"
+        )
         others = products.filter("id % 2 = 0").selectExpr("id div 6", "id", "1 + id % 5")
         measure, measured = baskets.measured_terms, []
-        monkeypatch.setattr(
-            baskets, "measured_terms", lambda pairs, bulk: measured.append(pairs) or measure(pairs, bulk)
-        )
+
+        def record(pairs, entries):
+            measured.append(pairs)
+            return measure(pairs, entries)
+
+        monkeypatch.setattr(baskets, "measured_terms", record)
         assert similarity.nearest_neighbours(reseller.union(others)).count() == 10 * 20_000
         assert measured[0].count() < 15 * 20_000
 
@@ -104,7 +126,8 @@ def test_sketches_find_the_strong_pairs_with_exact_values(spark, sample_dir):
         WHERE product_id < other_product_id AND similarity > 0.39"""
     true = {(a, b): cosine for a, b, cosine in sql_rows(sample_dir, statement)}
     owned = interaction_matrix(CleanedShop(spark, sample_dir).sales, top_items=None)
-    found = {(a, b): cosine for a, b, cosine in similarity.sketched_similar_pairs(owned, 0.4).collect()}
+    sketched = similarity.sketched_similar_pairs(owned, 0.4).collect()
+    found = {(a, b): cosine for a, b, cosine in sketched}
     strong = {pair for pair, cosine in true.items() if cosine >= 0.5}
     assert len(strong) >= 10
     assert len(strong & found.keys()) >= 0.97 * len(strong)
@@ -115,7 +138,8 @@ class TestLearnedRecommendations:
     def test_they_are_complete_and_beat_best_sellers_on_later_purchases(self, spark, sample_dir):
         statement = """-- uses: dated_sales
             SELECT customer_id, product_id, min(order_date) < '2024-10-01' FROM dated_sales
-            SEMI JOIN customers USING (customer_id) SEMI JOIN products USING (product_id) GROUP BY 1, 2"""
+            SEMI JOIN customers USING (customer_id) SEMI JOIN products USING (product_id)
+            GROUP BY 1, 2"""
         owned, later, picks = defaultdict(set), defaultdict(set), defaultdict(list)
         for customer, product, is_history in sql_rows(sample_dir, statement):
             (owned if is_history else later)[customer].add(product)
@@ -139,7 +163,17 @@ class TestLearnedRecommendations:
 
     def test_a_short_history_still_gives_every_product_that_is_left(self, frame):
         before, after = datetime(2024, 9, 30), datetime(2024, 10, 1)
-        bought = [(1, 10, before), (1, 20, before), (2, 10, before), (3, 30, before), (3, 40, after)]
+        bought = [
+            (1, 10, before),
+            (1, 20, before),
+            (2, 10, before),
+            (3, 30, before),
+            (3, 40, after),
+        ]
         sales = frame("customer_id bigint, product_id bigint, order_date timestamp_ntz", bought)
-        picks = learned_recommendations(sales, sales.select("customer_id"), sales.select("product_id"))
-        assert_rows(picks.drop("score"), [(1, 1, 30), (2, 1, 20), (2, 2, 30), (3, 1, 10), (3, 2, 20)])
+        picks = learned_recommendations(
+            sales, sales.select("customer_id"), sales.select("product_id")
+        )
+        assert_rows(
+            picks.drop("score"), [(1, 1, 30), (2, 1, 20), (2, 2, 30), (3, 1, 10), (3, 2, 20)]
+        )

@@ -105,7 +105,9 @@ class TestLoads:
         shop = Shop(spark, awkward_dir)
         table = loads.open_catalog(spark, tmp_path, shop.catalog)
         for load, files in enumerate(["4", "[12]", "3|a4"]):
-            loads.merge_deliveries(table, shop.drops.filter(F.col("file_name").rlike(files)), str(load))
+            loads.merge_deliveries(
+                table, shop.drops.filter(F.col("file_name").rlike(files)), str(load)
+            )
         assert_matches_sql(table.read(), awkward_dir, plain_sql.statement("catalog_upsert"))
 
     def test_merging_the_same_export_again_changes_nothing(self, spark, awkward_dir, tmp_path):
@@ -148,7 +150,8 @@ class TestCommandLine:
         assert [int(row["customer_id"]) for row in saved] == [row[0] for row in expected]
 
     def test_a_query_is_saved_under_its_name(self, spark, tiny_dir, tmp_path):
-        assert cli.main(["query", "clean_customers", "--source", tiny_dir, "--out", str(tmp_path)]) == 0
+        places = ["--source", tiny_dir, "--out", str(tmp_path)]
+        assert cli.main(["query", "clean_customers", *places]) == 0
         assert OutputFolder(spark, tmp_path).read("clean_customers").count() == 300
 
     def test_sql_sees_the_operational_tables(self, tiny_dir, capsys):

@@ -17,7 +17,9 @@ NO_DISCOUNT = Decimal(0)
 
 @pytest.fixture
 def products(frame):
-    return frame("products", [(n, f"P{n}", "Toys", None, Decimal(10), Decimal(4)) for n in range(4)])
+    return frame(
+        "products", [(n, f"P{n}", "Toys", None, Decimal(10), Decimal(4)) for n in range(4)]
+    )
 
 
 @pytest.fixture
@@ -25,7 +27,9 @@ def trade(frame):
     """Builds items and orders with one line of its own product per (moment, dollars)."""
 
     def build(*sales):
-        items = [(n, n, n, 1, Decimal(dollars), NO_DISCOUNT) for n, (_, dollars) in enumerate(sales)]
+        items = [
+            (n, n, n, 1, Decimal(dollars), NO_DISCOUNT) for n, (_, dollars) in enumerate(sales)
+        ]
         orders = [(n, 1, moment, "card", None) for n, (moment, _) in enumerate(sales)]
         return frame("order_items", items), frame("shop_orders", orders)
 
@@ -64,7 +68,9 @@ def test_quarters_may_span_years(trade):
 
 
 def test_the_rolling_mean_counts_trading_days(trade):
-    sales = sales_lines(*trade(*((datetime(2024, 1, d), v) for d, v in [(1, 10), (2, 20), (9, 60)])))
+    sales = sales_lines(
+        *trade(*((datetime(2024, 1, d), v) for d, v in [(1, 10), (2, 20), (9, 60)]))
+    )
     rolled = series.rolling_revenue(sales, n=3).orderBy("sale_date").collect()
     assert [row.rolling_mean for row in rolled] == [None, None, 30]
 

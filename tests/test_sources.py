@@ -38,7 +38,9 @@ class TestShop:
         write_table(stored, f"{tmp_path}/shop_orders.parquet")
         with pytest.raises(SchemaError, match="shop_orders.*recorded_at"):
             Shop(spark, tmp_path).table("shop_orders")
-        write_table(stored.withColumn("recorded_at", F.col("order_date")), f"{tmp_path}/shop_orders.parquet")
+        write_table(
+            stored.withColumn("recorded_at", F.col("order_date")), f"{tmp_path}/shop_orders.parquet"
+        )
         placed = datetime(2024, 3, 10, 2, 30)
         assert_rows(Shop(spark, tmp_path).orders, [(1, 2, placed, "card", placed, "gift")])
 
@@ -48,7 +50,8 @@ class TestShop:
 
     def test_scanned_tables_are_open_to_sql(self, spark, tiny_dir):
         tables = scan_tables(spark, tiny_dir)
-        assert spark.sql("SELECT count(*) FROM shop_orders").first()[0] == tables["shop_orders"].count()
+        (counted,) = spark.sql("SELECT count(*) FROM shop_orders").first()
+        assert counted == tables["shop_orders"].count()
 
     def test_a_supplier_export_gets_its_row_ids_from_the_order_of_its_files(self, spark, tmp_path):
         header = " SKU ,item_name,dept,list_price_usd,supplier_cost,in_stock_units\n"
@@ -85,7 +88,9 @@ class TestCsv:
         assert_rows(out.save("texts", df.repartition(2), "csv"), df.collect())
 
     def test_null_and_empty_text_are_written_as_an_empty_field(self, frame, tmp_path):
-        write_table(frame("a int, b string", [(1, None), (2, "")]).coalesce(1), f"{tmp_path}/t", "csv")
+        write_table(
+            frame("a int, b string", [(1, None), (2, "")]).coalesce(1), f"{tmp_path}/t", "csv"
+        )
         assert next(tmp_path.glob("t/*.csv")).read_text() == "a,b\n1,\n2,\n"
 
 
@@ -111,7 +116,8 @@ class TestScratch:
         return SimpleNamespace(conf=settings, sparkContext=context)
 
     def test_the_clusters_own_folder_is_used(self):
-        assert shared_folder(self.cluster({"spark.checkpoint.dir": "hdfs:///work/"})) == "hdfs:///work"
+        cluster = self.cluster({"spark.checkpoint.dir": "hdfs:///work/"})
+        assert shared_folder(cluster) == "hdfs:///work"
 
     def test_a_cluster_never_falls_back_on_a_local_folder(self):
         with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -139,12 +145,15 @@ class TestKeyedTable:
         assert all(table.accumulate(rows((None, 1), (f"k{n}", n)), n) for n in range(4))
         assert not table.accumulate(rows((None, 1)), 1)
         assert_rows(table.read(), [(None, 4), *((f"k{n}", n) for n in range(4))])
-        assert {Path(name).parent.name[10:] for name in table.read().inputFiles()} == {"snapshot", "load-3"}
+        folders = {Path(name).parent.name for name in table.read().inputFiles()}
+        assert {folder.partition("-")[2] for folder in folders} == {"snapshot", "load-3"}
 
     def test_a_load_that_fails_leaves_the_table_as_it_was(self, spark, rows, tmp_path):
         table = KeyedTable(spark, tmp_path, ["key"])
         table.upsert(rows(("a", 1)), "first")
-        failing = spark.range(9).selectExpr("'a' AS key", "if(id = 8, raise_error('lost'), id) AS n")
+        failing = spark.range(9).selectExpr(
+            "'a' AS key", "if(id = 8, raise_error('lost'), id) AS n"
+        )
         with pytest.raises(Exception, match="lost"):
             table.upsert(failing, "second")
         assert_rows(table.read(), [("a", 1)])

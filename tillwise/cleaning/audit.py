@@ -161,7 +161,9 @@ def _line_metrics(posted: DataFrame, kept: DataFrame) -> DataFrame:
 def _review_metrics(reviews: DataFrame) -> DataFrame:
     valid = has_valid_rating()
     totals = _measure(
-        reviews, dropped=F.count_if(~valid), missing_text=F.count_if(valid & F.isnull("review_text"))
+        reviews,
+        dropped=F.count_if(~valid),
+        missing_text=F.count_if(valid & F.isnull("review_text")),
     )
     bad_values = (
         reviews.filter(F.col("rating").isNotNull() & ~valid)

@@ -5,7 +5,16 @@ A job that saves tables takes an `out_dir`, and uses a scratch folder without on
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.cleaning import audit, catalog, date_rescue, deliveries, identity, legacy, prices, tables
+from tillwise.cleaning import (
+    audit,
+    catalog,
+    date_rescue,
+    deliveries,
+    identity,
+    legacy,
+    prices,
+    tables,
+)
 from tillwise.customers.activity import weekly_active_customers
 from tillwise.revenue.series import category_month_pivot
 from tillwise.sources.schemas import OPERATIONAL_TABLES, SOURCE_TABLES
@@ -46,7 +55,8 @@ def clean_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_stage_handover(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the cleaned reviews as CSV and return them as the receiver reads them."""
-    return OutputFolder(spark, out_dir).save("clean_reviews.csv", clean_reviews(spark, data_dir), "csv")
+    reviews = clean_reviews(spark, data_dir)
+    return OutputFolder(spark, out_dir).save("clean_reviews.csv", reviews, "csv")
 
 
 def clean_legacy_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +112,9 @@ def approx_price_fences(spark: SparkSession, data_dir: str) -> DataFrame:
 def return_rate_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
     """The return rate before and after repeated lines are removed; the two should be close."""
     shop = Shop(spark, data_dir)
-    return audit.return_rate_crosscheck(shop.items, tables.distinct_lines(shop.items), shop.products)
+    return audit.return_rate_crosscheck(
+        shop.items, tables.distinct_lines(shop.items), shop.products
+    )
 
 
 def unmatched_returns(spark: SparkSession, data_dir: str) -> DataFrame:

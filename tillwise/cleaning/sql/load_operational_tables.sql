@@ -2,13 +2,17 @@ WITH counts AS (
     SELECT 'customers' AS table_name, to_json(c) AS filled
     FROM (SELECT count(COLUMNS(*)), count(*) AS n FROM customers) c
     UNION ALL
-    SELECT 'products', to_json(c) FROM (SELECT count(COLUMNS(*)), count(*) AS n FROM products) c
+    SELECT 'products', to_json(c)
+    FROM (SELECT count(COLUMNS(*)), count(*) AS n FROM products) c
     UNION ALL
-    SELECT 'shop_orders', to_json(c) FROM (SELECT count(COLUMNS(*)), count(*) AS n FROM shop_orders) c
+    SELECT 'shop_orders', to_json(c)
+    FROM (SELECT count(COLUMNS(*)), count(*) AS n FROM shop_orders) c
     UNION ALL
-    SELECT 'order_items', to_json(c) FROM (SELECT count(COLUMNS(*)), count(*) AS n FROM order_items) c
+    SELECT 'order_items', to_json(c)
+    FROM (SELECT count(COLUMNS(*)), count(*) AS n FROM order_items) c
     UNION ALL
-    SELECT 'reviews', to_json(c) FROM (SELECT count(COLUMNS(*)), count(*) AS n FROM reviews) c
+    SELECT 'reviews', to_json(c)
+    FROM (SELECT count(COLUMNS(*)), count(*) AS n FROM reviews) c
     UNION ALL
     SELECT 'web_sessions', to_json(c)
     FROM (SELECT count(COLUMNS(*)), count(*) AS n FROM web_sessions) c

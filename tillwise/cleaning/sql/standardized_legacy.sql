@@ -1,7 +1,8 @@
 -- uses: trimmed_legacy_cells
 SELECT row_id,
        CASE WHEN customer_name = '' THEN '' ELSE array_to_string(
-           [upper(run[1]) || lower(run[2:]) FOR run IN regexp_extract_all(customer_name, '\pL+|\PL+')],
+           [upper(run[1]) || lower(run[2:])
+            FOR run IN regexp_extract_all(customer_name, '\pL+|\PL+')],
            ''
        ) END AS name,
        nullif(email_addr, 'nan') AS email,

@@ -19,7 +19,8 @@ def customer_clusters(features: DataFrame, k: int = 5, seed: int = 42) -> DataFr
     )
     if point is None:
         return features.withColumn("cluster_id", F.lit(0))
-    model = KMeans(k=k, seed=seed, maxIter=100, tol=5e-3).fit(features.select(feature_vector(point)))
+    learner = KMeans(k=k, seed=seed, maxIter=100, tol=5e-3)
+    model = learner.fit(features.select(feature_vector(point)))
     centres = sorted(model.clusterCenters(), key=lambda centre: -centre[-1])
     distances = [
         F.struct(
@@ -34,7 +35,8 @@ def customer_clusters(features: DataFrame, k: int = 5, seed: int = 42) -> DataFr
 def _standardized(df: DataFrame, axes: list[Column]) -> list[Column] | None:
     """Each axis scaled to mean 0 and deviation 1, or 0 if constant; None if none varies."""
     summaries = [
-        F.struct(F.avg(axis), F.when(F.min(axis) < F.max(axis), F.stddev_pop(axis))) for axis in axes
+        F.struct(F.avg(axis), F.when(F.min(axis) < F.max(axis), F.stddev_pop(axis)))
+        for axis in axes
     ]
     moments = df.agg(*summaries).first()
     if not any(deviation for _, deviation in moments):

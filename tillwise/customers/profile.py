@@ -61,7 +61,9 @@ def _browsing(sessions: DataFrame) -> DataFrame:
         sessions.groupBy("customer_id", "device")
         .agg(F.count_distinct("session_id").alias("visits"))
         .groupBy("customer_id")
-        .agg(F.sum("visits").alias("visits"), _most_frequent("device", "visits").alias("top_device"))
+        .agg(
+            F.sum("visits").alias("visits"), _most_frequent("device", "visits").alias("top_device")
+        )
     )
 
 

@@ -76,7 +76,9 @@ def _customers_as_of(
         ]
     )
     age, kind = F.col("age"), F.col("kind")
-    ordered, reviewed, visited = ((kind == name) & (age > 0) for name in ("order", "review", "visit"))
+    ordered, reviewed, visited = (
+        (kind == name) & (age > 0) for name in ("order", "review", "visit")
+    )
     in_horizon = (age <= 0) & (F.col("day") < F.add_months("as_of", _HORIZON_MONTHS))
     return (
         timeline.withColumn("as_of", F.explode(F.lit(dates)))

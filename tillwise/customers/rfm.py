@@ -85,9 +85,8 @@ def rfm_segments(
 
 
 def _segment(cuts: Sequence[float]) -> Column:
-    reached = (
-        F.when(F.col("rfm_score") >= cut, name) for name, cut in zip(SEGMENTS[:-1], cuts, strict=True)
-    )
+    bands = zip(SEGMENTS[:-1], cuts, strict=True)
+    reached = (F.when(F.col("rfm_score") >= cut, name) for name, cut in bands)
     return F.coalesce(*reached, F.lit(SEGMENTS[-1]))
 
 

@@ -5,8 +5,8 @@ WITH cohorts AS (
     FROM dated_sales SEMI JOIN customers USING (customer_id)
     GROUP BY customer_id
 )
-SELECT cohort_month, date_diff('month', cohort_month, month_start)::INT AS months_since, cohort_size,
-       count(DISTINCT customer_id) AS active_customers,
+SELECT cohort_month, date_diff('month', cohort_month, month_start)::INT AS months_since,
+       cohort_size, count(DISTINCT customer_id) AS active_customers,
        active_customers / cohort_size AS retention, sum(amount)::DOUBLE AS revenue
 FROM dated_sales JOIN cohorts USING (customer_id)
 GROUP BY cohort_month, months_since, cohort_size

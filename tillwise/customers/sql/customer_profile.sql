@@ -22,7 +22,8 @@ WITH spending AS (
 )
 SELECT customer_id, segment, coalesce(gross, 0)::DOUBLE AS gross_spend,
        coalesce(net, 0)::DOUBLE AS net_spend, coalesce(returned, 0) AS return_lines, top_category,
-       coalesce(given, 0) AS review_count, avg_rating, coalesce(made, 0) AS session_count, top_device
+       coalesce(given, 0) AS review_count, avg_rating,
+       coalesce(made, 0) AS session_count, top_device
 FROM rfm_segments
 LEFT JOIN spending USING (customer_id)
 LEFT JOIN categories USING (customer_id)

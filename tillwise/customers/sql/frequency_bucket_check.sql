@@ -4,8 +4,8 @@ WITH sorted AS (
 ), edges AS (
     -- Five times each edge, which keeps the interpolation in whole numbers.
     SELECT DISTINCT
-        ascending[fifths // 5 + 1] * (5 - fifths % 5) + ascending[(fifths + 4) // 5 + 1] * (fifths % 5)
-            AS edge
+        ascending[fifths // 5 + 1] * (5 - fifths % 5)
+            + ascending[(fifths + 4) // 5 + 1] * (fifths % 5) AS edge
     FROM (SELECT ascending, unnest(range(6)) * (len(ascending) - 1) AS fifths FROM sorted)
 ), buckets AS (
     SELECT 'score' AS method, f_score AS bucket FROM rfm_segments

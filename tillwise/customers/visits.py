@@ -18,7 +18,8 @@ DEVICES = ("desktop", "mobile", "tablet", "tv")
 def session_conversion(sessions: DataFrame, customers: DataFrame, sales: DataFrame) -> DataFrame:
     """Per country and device, the share of sessions whose customer bought at any time."""
     located = customers.select("customer_id", "country").dropna()
-    visitors = with_membership(located, distinct_keys(sales, "customer_id"), "customer_id", "bought")
+    buyers = distinct_keys(sales, "customer_id")
+    visitors = with_membership(located, buyers, "customer_id", "bought")
     return (
         sessions.filter(F.col("device").isNotNull())
         .groupBy("customer_id", "device")

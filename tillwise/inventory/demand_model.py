@@ -68,7 +68,7 @@ def _histories(sold: DataFrame) -> DataFrame:
     """Per target period and product sold before it: its `units`, and those of each look-back."""
     age = F.col("period") - F.col("target")
     return (
-        # A product has one row per period, so it can be fanned out to the targets after the shuffle.
+        # A product has one row per period, so the fan-out can wait until after the shuffle.
         sold.repartition("product_id")
         .withColumn("target", F.explode(F.lit(list(_TARGETS))))
         .groupBy("product_id", "target")

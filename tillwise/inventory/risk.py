@@ -44,8 +44,8 @@ def stockout_risk(
         .when(deviation == 0, (lead_days * mean > stock).cast("double"))
         .otherwise(F.round("chance", 4))
     )
-    return scored.select(
-        "product_id", mean, deviation, stock, chance.alias("p_stockout"), "recommended_reorder_point"
+    return scored.withColumn("p_stockout", chance).select(
+        "product_id", mean, deviation, stock, "p_stockout", "recommended_reorder_point"
     )
 
 

@@ -1,8 +1,9 @@
 -- uses: daily_demand, reorder_points
 WITH windows AS (
     SELECT product_id,
-           unnest((SELECT generate_series(min(day), max(day) - 13, INTERVAL 1 DAY) FROM daily_demand))
-               ::DATE AS first_day
+           unnest((
+               SELECT generate_series(min(day), max(day) - 13, INTERVAL 1 DAY) FROM daily_demand
+           ))::DATE AS first_day
     FROM reorder_points
 ), demands AS (
     SELECT product_id, day - days_in::INT AS first_day, sum(units) AS demand

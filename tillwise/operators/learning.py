@@ -16,7 +16,9 @@ def feature_vector(features: Sequence[Column]) -> Column:
     return array_to_vector(F.array(*(f.cast("double") for f in features))).alias("features")
 
 
-def fit_probability(examples: DataFrame, features: Sequence[Column], label: Column) -> Column | None:
+def fit_probability(
+    examples: DataFrame, features: Sequence[Column], label: Column
+) -> Column | None:
     """The logistic-regression chance that `label` is true; None unless both outcomes occur."""
     training = examples.select(feature_vector(features), label.cast("double").alias("label"))
     if training.select("label").distinct().count() < 2:

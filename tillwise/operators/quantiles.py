@@ -120,7 +120,8 @@ def _bucket_number(span: _Span) -> Column:
         value = _finite(span.col)
         return F.floor(F.signum(value) * F.log1p(F.abs(value)) * _LOG_BUCKETS)
     share = (value - F.lit(span.low)).cast("double") / float(span.high - span.low)
-    return F.when(value.between(F.lit(span.low), F.lit(span.high)), F.floor(share * _LINEAR_BUCKETS))
+    inside = value.between(F.lit(span.low), F.lit(span.high))
+    return F.when(inside, F.floor(share * _LINEAR_BUCKETS))
 
 
 def _finite(col: str) -> Column:

@@ -34,7 +34,8 @@ def with_position(df: DataFrame, order: Order, into: str) -> DataFrame:
     ranges = materialize(
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}),
+        .withColumn("_range", F.spark_partition_id())
+        .withColumn("_serial", F.monotonically_increasing_id()),
         "sorted",
     )
     rows_before = F.sum("size").over(Window.orderBy("_range")) - F.col("size")

@@ -9,12 +9,16 @@ from tillwise.functions.money import as_double, total
 from tillwise.operators.reshape import stack
 
 
-def manifest(tables: Mapping[str, DataFrame], controls: Mapping[str, str] | None = None) -> DataFrame:
+def manifest(
+    tables: Mapping[str, DataFrame], controls: Mapping[str, str] | None = None
+) -> DataFrame:
     """The `row_count` of each table and, with `controls`, the `control_total` of one column."""
 
     def rows(name: str, table: DataFrame) -> DataFrame:
         value = as_double(controls[name] if controls else F.lit(0))
-        return table.select(F.lit(name).alias("output"), F.lit(1).alias("row"), value.alias("value"))
+        return table.select(
+            F.lit(name).alias("output"), F.lit(1).alias("row"), value.alias("value")
+        )
 
     spark = next(iter(tables.values())).sparkSession
     # These rows count for nothing, but keep an empty table in the result.

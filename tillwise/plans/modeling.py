@@ -20,7 +20,9 @@ CONTROL_COLUMNS = {
 
 
 def _segments(run: Run) -> DataFrame:
-    features = rfm_features(run.saved("clean_customers"), run.saved("clean_orders"), run.order_sales)
+    features = rfm_features(
+        run.saved("clean_customers"), run.saved("clean_orders"), run.order_sales
+    )
     return cast_to_double(rfm_segments(features), "monetary")
 
 

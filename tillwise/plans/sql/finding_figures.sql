@@ -18,12 +18,14 @@ WITH answers (insight, subject, figures) AS (
     (SELECT 5, country || ' / ' || device AS cell, MAP {'conversion_rate': conversion_rate}
      FROM session_conversion ORDER BY conversion_rate DESC, cell LIMIT 1)
     UNION ALL
-    SELECT 6, month_index::VARCHAR, MAP {'fitted': fitted, 'band_low': band_low, 'band_high': band_high}
+    SELECT 6, month_index::VARCHAR,
+           MAP {'fitted': fitted, 'band_low': band_low, 'band_high': band_high}
     FROM revenue_forecast WHERE actual IS NULL
     UNION ALL
     SELECT 7, 'all', MAP {'product_count': least(count(*), 5)} FROM reorder_points
     UNION ALL
-    SELECT 8, 'all', MAP {'gross': gross, 'net': net, 'overstatement': overstatement} FROM gross_vs_net
+    SELECT 8, 'all', MAP {'gross': gross, 'net': net, 'overstatement': overstatement}
+    FROM gross_vs_net
 )
 SELECT insight, subject, unnest(map_keys(figures)) AS metric, unnest(map_values(figures)) AS value
 FROM answers

@@ -98,7 +98,8 @@ def measured_terms(pairs: DataFrame, entries: DataFrame) -> DataFrame:
     entry = F.struct("product_id", "quantity", "square")
     cells = entries.select("customer_id", "product_id", entry)
     walked = lookup(ends, cells.toDF("customer_id", "shorter", "a"), "shorter")
-    return _as_terms(lookup(walked, cells.toDF("customer_id", "longer", "b"), ["customer_id", "longer"]))
+    shared = lookup(walked, cells.toDF("customer_id", "longer", "b"), ["customer_id", "longer"])
+    return _as_terms(shared)
 
 
 def _as_terms(paired: DataFrame) -> DataFrame:
@@ -140,7 +141,9 @@ def bulk_candidates(bulk: DataFrame, min_shared: int = 1, k: int | None = None)
     partners = entries.select("customer_id", "product_id", "reach", "direction")
     if k is not None:
         # Products that are alike over these buyers tie, and a tie goes to the lowest ids.
-        partners = top_per_group(partners, ["customer_id", "direction"], k + 1, ["product_id"], "twin")
+        partners = top_per_group(
+            partners, ["customer_id", "direction"], k + 1, ["product_id"], "twin"
+        )
     listed = with_position(partners, ["customer_id", F.desc("reach"), "product_id"], "position")
     partners = with_group_rank(listed, ["customer_id"], "position", "place").select(
         "customer_id", "place", F.col("product_id").alias("partner"), "reach"
@@ -148,14 +151,14 @@ def bulk_candidates(bulk: DataFrame, min_shared: int = 1, k: int | None = None)
     # The reaches at places 1, 2, 4, 8... tell how deep to look, to within a factor of two.
     is_rung = F.bit_count("place") == 1
     ladders = partners.groupBy("customer_id").agg(
-        F.collect_list(F.when(is_rung, F.col("reach"))).alias("rungs"), F.max("place").alias("places")
+        F.collect_list(F.when(is_rung, F.col("reach"))).alias("rungs"),
+        F.max("place").alias("places"),
     )
     rungs_passed = F.size(F.filter("rungs", lambda reach: reach >= F.col("needed")))
     depth = F.least(F.pow(2, rungs_passed).cast("bigint") - 1, "places")
+    needed = (F.col("floor") - _SLACK) / F.col("reach")
     return (
-        entries.select(
-            "customer_id", "product_id", ((F.col("floor") - _SLACK) / F.col("reach")).alias("needed")
-        )
+        entries.select("customer_id", "product_id", needed.alias("needed"))
         .transform(lookup, ladders, "customer_id")
         .withColumn("depth", depth)
         .filter(F.col("depth") > 0)

@@ -56,7 +56,13 @@ def learned_recommendations(
 
 
 def _features() -> list[Column]:
-    return [F.col("affinity"), F.sqrt("affinity"), F.col("closest"), F.log1p("votes"), F.log("buyers")]
+    return [
+        F.col("affinity"),
+        F.sqrt("affinity"),
+        F.col("closest"),
+        F.log1p("votes"),
+        F.log("buyers"),
+    ]
 
 
 def _candidates(purchases: DataFrame, k: int, audience: DataFrame | None = None) -> DataFrame:

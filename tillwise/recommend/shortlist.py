@@ -4,7 +4,7 @@ The length of the list bounds every basket and the whole similarity matrix, what
 of customers. For the whole range, see `tillwise.recommend.neighbours`.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from datetime import date
 
 import numpy as np
@@ -17,12 +17,20 @@ from tillwise.functions.lists import is_among
 from tillwise.functions.money import ratio
 from tillwise.operators.reshape import stack
 from tillwise.recommend.baskets import PAIR, by_customer
-from tillwise.recommend.interactions import SHORTLIST_SIZE, best_sellers, identified, purchase_counts
+from tillwise.recommend.interactions import (
+    SHORTLIST_SIZE,
+    best_sellers,
+    identified,
+    purchase_counts,
+)
 from tillwise.sources.scratch import materialize
 
 # The matrix of this many products takes 8 MB, and every executor gets a copy.
 MAX_SHORTLIST = 1_000
 
+_TOO_LONG = f"A shortlist holds at most {MAX_SHORTLIST} products; use nearest neighbours instead"
+_PICKS = "customer_id bigint, pick int, product_id bigint, score double"
+
 
 def item_cosine_similarity(interactions: DataFrame) -> DataFrame:
     """The cosine of all listed products that share a customer: both ways, and each with itself.
@@ -47,7 +55,8 @@ def item_cosine_similarity(interactions: DataFrame) -> DataFrame:
 
 def _baskets(interactions: DataFrame) -> DataFrame:
     entry = F.struct("product_id", F.col("quantity").cast("double").alias("quantity"))
-    return by_customer(interactions).agg(F.collect_list(entry).alias("basket"))
+    basket = F.when(F.count("*") <= MAX_SHORTLIST, F.collect_list(entry))
+    return by_customer(interactions).agg(basket.otherwise(F.raise_error(_TOO_LONG)).alias("basket"))
 
 
 def recommend_items(
@@ -67,13 +76,20 @@ def recommend_items(
     if shortlist is None:
         shortlist = _ids(similarity.select("product_id").distinct().limit(MAX_SHORTLIST + 1))
     _check_length(len(shortlist))
-    ids = np.array(sorted(shortlist), dtype=np.int64)
     is_listed = is_among("product_id", shortlist)
     cells = similarity.filter(is_listed & is_among("other_product_id", shortlist)).toArrow()
+    return _baskets(interactions.filter(is_listed)).mapInArrow(_picker(shortlist, cells, k), _PICKS)
+
+
+def _picker(shortlist: Sequence[int], cells: pa.Table, k: int) -> Callable:
+    """A function from batches of baskets to their picks, which carries the similarity matrix.
+
+    As a join, every purchase would become a row per listed product, at several times the cost.
+    """
+    ids = np.array(sorted(shortlist), dtype=np.int64)
     matrix = np.zeros((len(ids), len(ids)))
     matrix[tuple(ids.searchsorted(cells[side]) for side in PAIR)] = cells["similarity"]
 
-    # As a join, every purchase would become a row per listed product, at eight times the cost.
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             entries = batch["basket"].flatten()
@@ -92,8 +108,7 @@ def recommend_items(
             }
             yield pa.record_batch(columns)
 
-    baskets = _baskets(interactions.filter(is_listed))
-    return baskets.mapInArrow(pick, "customer_id bigint, pick int, product_id bigint, score double")
+    return pick
 
 
 def _ids(products: DataFrame) -> list[int]:
@@ -102,7 +117,7 @@ def _ids(products: DataFrame) -> list[int]:
 
 def _check_length(length: int) -> None:
     if length > MAX_SHORTLIST:
-        raise ValueError(f"A shortlist holds {MAX_SHORTLIST} products; recommend from neighbours")
+        raise ValueError(_TOO_LONG)
 
 
 def _shortlisted(sales: DataFrame, top_items: int) -> tuple[list[int], DataFrame]:
@@ -147,15 +162,22 @@ def recommendation_backtest(
         )
         for method, picked in picks.items()
     ]
-    products_as = [
-        F.collect_set(F.when(F.col("role") == role, F.col("product_id"))).alias(role) for role in roles
-    ]
     return (
-        stack(df.select("customer_id", "product_id", F.lit(r).alias("role")) for r, df in roles.items())
-        .groupBy("customer_id")
-        .agg(*products_as)
+        _product_sets(roles)
         .filter((F.size("picked") > 0) & (F.size(F.array_except("later", "owned")) > 0))
         .agg(F.array(*results).alias("results"))
         .select(F.inline("results"))
         .withColumn("hit_rate", ratio("hit_customers", "evaluated_customers"))
     )
+
+
+def _product_sets(frames: Mapping[str, DataFrame]) -> DataFrame:
+    """Per customer, an array of the listed products that they have in each of the `frames`."""
+    tagged = stack(
+        df.select("customer_id", "product_id", F.lit(name).alias("frame"))
+        for name, df in frames.items()
+    )
+    products = (F.when(F.col("frame") == name, F.col("product_id")) for name in frames)
+    return tagged.groupBy("customer_id").agg(
+        *(F.collect_set(product).alias(name) for name, product in zip(frames, products))
+    )

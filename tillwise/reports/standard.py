@@ -40,7 +40,8 @@ def category_revenue(items: DataFrame, products: DataFrame, orders: DataFrame) -
 
 
 def _customer_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
-    return order_sales(items, orders).groupBy("customer_id").agg(F.sum("line_amount").alias("revenue"))
+    sales = order_sales(items, orders)
+    return sales.groupBy("customer_id").agg(F.sum("line_amount").alias("revenue"))
 
 
 def top_customers(
@@ -50,9 +51,8 @@ def top_customers(
     return (
         _customer_revenue(orders, items)
         .join(customers, "customer_id")
-        .select(
-            "customer_id", "name", "city", "signup_date", in_cents("revenue").alias("lifetime_spend")
-        )
+        .withColumn("lifetime_spend", in_cents("revenue"))
+        .select("customer_id", "name", "city", "signup_date", "lifetime_spend")
         .orderBy(F.desc("lifetime_spend"), "customer_id")
         .limit(k)
     )
@@ -92,7 +92,9 @@ def return_rate(items: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def active_every_quarter(orders: DataFrame, start: date = date(2024, 4, 1), n: int = 3) -> DataFrame:
+def active_every_quarter(
+    orders: DataFrame, start: date = date(2024, 4, 1), n: int = 3
+) -> DataFrame:
     """Customers with an order in each of `n` calendar quarters, from the one holding `start`."""
     first_day = shift_months(start, -((start.month - 1) % 3))
     placed = F.col("order_date")
@@ -161,14 +163,18 @@ def rank_products(items: DataFrame, products: DataFrame, limit: int = 60) -> Dat
     revenue = items.filter(is_sale()).groupBy("product_id").agg(F.sum(line_amount()).alias("gross"))
     named = revenue.join(products.select("product_id", "name", "category"), "product_id")
     listed = with_position(named, ["category", F.desc("gross"), "product_id"], "position")
-    return with_group_rank(listed, ["category"], "position", "revenue_rank", ties=["gross"]).select(
-        "category",
-        "product_id",
-        "name",
-        in_cents("gross").alias("revenue"),
-        "revenue_rank",
-        (F.col("position") <= limit).alias("in_report"),
-    ).orderBy("category", "revenue_rank", "product_id")
+    return (
+        with_group_rank(listed, ["category"], "position", "revenue_rank", ties=["gross"])
+        .orderBy("position")
+        .select(
+            "category",
+            "product_id",
+            "name",
+            in_cents("gross").alias("revenue"),
+            "revenue_rank",
+            (F.col("position") <= limit).alias("in_report"),
+        )
+    )
 
 
 def payment_mix(orders: DataFrame, customers: DataFrame) -> DataFrame:

@@ -4,7 +4,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.cleaning.tables import LINE_IDENTITY
-from tillwise.functions.money import as_double, is_return, is_sale, line_amount, margin, ratio, total
+from tillwise.functions.money import (
+    as_double,
+    is_return,
+    is_sale,
+    line_amount,
+    margin,
+    ratio,
+    total,
+)
 from tillwise.operators.keys import with_membership
 from tillwise.revenue.sales import categorized, dated, with_category, with_order
 

@@ -45,7 +45,8 @@ def sales_lines(items: DataFrame, orders: DataFrame, positive_only: bool = True)
 
 def order_totals(items: DataFrame) -> DataFrame:
     """The summed `line_amount` of each order's positive lines; null if none has an amount."""
-    return items.filter(is_sale()).groupBy("order_id").agg(F.sum(line_amount()).alias("line_amount"))
+    by_order = items.filter(is_sale()).groupBy("order_id")
+    return by_order.agg(F.sum(line_amount()).alias("line_amount"))
 
 
 def order_sales(items: DataFrame, orders: DataFrame) -> DataFrame:

@@ -10,7 +10,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import day_of, month_label, month_start
-from tillwise.functions.money import as_double, in_cents, is_return, line_amount, or_zero, ratio, total
+from tillwise.functions.money import (
+    as_double,
+    in_cents,
+    is_return,
+    line_amount,
+    or_zero,
+    ratio,
+    total,
+)
 from tillwise.operators.reshape import fill_periods
 from tillwise.revenue.sales import categorized, dated, with_category, with_order
 from tillwise.sources.schemas import quoted

@@ -1,7 +1,8 @@
 -- uses: distinct_lines
 WITH postings AS (
     SELECT category, quantity,
-           coalesce(quantity::DECIMAL(20, 0) * order_items.unit_price * (1 - discount), 0) AS amount,
+           coalesce(quantity::DECIMAL(20, 0) * order_items.unit_price * (1 - discount), 0)
+               AS amount,
            (order_id IN (SELECT order_id FROM shop_orders)) IS TRUE AS known,
            order_item_id NOT IN (SELECT order_item_id FROM distinct_lines) AS repeated
     FROM order_items JOIN products USING (product_id)

@@ -29,7 +29,9 @@ def session_conversion_job(sessions: DataFrame, orders: DataFrame, folder: str)
     spark = sessions.sparkSession
     table = KeyedTable(spark, f"{folder}/table", ["session_day", "device"])
     log = BatchLog(spark, f"{folder}/events")
-    visits = sessions.select("customer_id", F.col("session_date").alias("at"), "session_id", "device")
+    visits = sessions.select(
+        "customer_id", F.col("session_date").alias("at"), "session_id", "device"
+    )
     purchases = orders.select("customer_id", F.col("order_date").alias("at")).dropna()
     events = visits.dropna(subset="at").unionByName(purchases, allowMissingColumns=True)
 

@@ -57,5 +57,7 @@ STREAMS = {
     "rfm_features": Wiring(sales.purchase_history_job, ("shop_orders",), lambda shop: [shop.items]),
     "product_ratings": Wiring(products.product_ratings_job, ("reviews",)),
     "low_stock": Wiring(products.low_stock_job, ("catalog_drops",), _reorder_points),
-    "session_conversion": Wiring(conversion.session_conversion_job, ("web_sessions", "shop_orders")),
+    "session_conversion": Wiring(
+        conversion.session_conversion_job, ("web_sessions", "shop_orders")
+    ),
 }
