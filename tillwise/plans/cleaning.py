@@ -8,17 +8,13 @@ from tillwise.cleaning.legacy import clean_legacy_customers
 from tillwise.customers.activity import weekly_active_customers
 from tillwise.plans.report_pack import REPORTS
 from tillwise.plans.stage import Run, Stage
-from tillwise.revenue.series import category_month_pivot
+from tillwise.revenue.series import pivot_of_lines
 from tillwise.sources.schemas import SOURCE_TABLES
 from tillwise.sources.store import OutputFolder, write_table
 
 CLEANING_LOG = "cleaning_log"
 
 
-def _pivot(run: Run) -> DataFrame:
-    return category_month_pivot(run.saved("clean_order_items"), run.raw.orders, run.raw.products)
-
-
 def _audit(run: Run) -> DataFrame:
     cleaned = {name: run.saved(name) for name in audit.AUDITED_TABLES}
     return audit.cleaning_audit(run.raw.tables(SOURCE_TABLES), cleaned)
@@ -47,7 +43,7 @@ CLEANING = Stage(
             "clean_web_sessions": lambda run: run.raw.sessions,
             "supplier_only_skus": lambda run: supplier_only_skus(run.raw.catalog, run.raw.products),
         },
-        {"category_month_pivot": _pivot},
+        {"category_month_pivot": lambda run: pivot_of_lines(run.order_lines, run.raw.products)},
         {"cleaning_audit": _audit},
     ],
     write_text=_write_log,

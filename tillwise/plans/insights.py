@@ -9,7 +9,7 @@ from tillwise.inventory.risk import top_stockout_risks
 from tillwise.plans.findings import as_sentences, headline_findings
 from tillwise.plans.stage import Recipes, Run, Stage
 from tillwise.revenue.forecast import revenue_forecast
-from tillwise.revenue.margins import category_margin, gross_vs_net
+from tillwise.revenue.margins import gross_and_net_of_lines, margin_of_lines
 from tillwise.revenue.series import rolling_revenue, seasonality_profile
 from tillwise.sources.store import OutputFolder
 
@@ -21,9 +21,7 @@ _EVIDENCE: Recipes = {
     ),
     "rolling_daily_revenue": lambda run: rolling_revenue(run.order_sales),
     "seasonality_profile": lambda run: seasonality_profile(run.order_sales),
-    "category_margin": lambda run: category_margin(
-        run.saved("clean_order_items"), run.saved("clean_orders"), run.saved("clean_products")
-    ),
+    "category_margin": lambda run: margin_of_lines(run.order_lines, run.saved("clean_products")),
     "rating_repeat_correlation": lambda run: rating_repeat_correlation(
         run.order_sales, run.saved("clean_reviews")
     ),
@@ -32,9 +30,7 @@ _EVIDENCE: Recipes = {
     ),
     "revenue_forecast": lambda run: revenue_forecast(run.order_sales),
     "top_stockout_risks": lambda run: top_stockout_risks(run.saved("stockout_risk")),
-    "gross_vs_net": lambda run: gross_vs_net(
-        run.saved("clean_order_items"), run.saved("clean_orders")
-    ),
+    "gross_vs_net": lambda run: gross_and_net_of_lines(run.order_lines),
 }
 
 

@@ -7,36 +7,49 @@ from threading import Lock
 
 from pyspark.sql import DataFrame
 
-from tillwise.revenue.sales import order_sales, sales_lines
+from tillwise.cleaning.tables import LINE_IDENTITY
+from tillwise.functions.money import is_sale, line_amount
+from tillwise.revenue.sales import order_sales, with_order
 from tillwise.sources.scratch import materialize
 from tillwise.sources.shop import Shop
 from tillwise.sources.store import OutputFolder
 
 
 class Run:
-    """Where the stages read and write. Only the cleaning stage needs the `raw` tables."""
+    """Where the stages read and write. Only the cleaning stage needs the `raw` tables.
+
+    Most tables start from a join of the saved lines and orders. The first that asks for it
+    computes it for all, so the largest table is not shuffled again for each of them.
+    """
 
     def __init__(self, out: OutputFolder, raw: Shop | None = None):
         self.out = out
         self.raw = raw
-        self._order_sales: DataFrame | None = None
-        self._lock = Lock()
+        self._joins: dict[Callable, DataFrame] = {}
+        self._locks = {with_order: Lock(), order_sales: Lock()}
 
     def saved(self, name: str) -> DataFrame:
         return self.out.read(name)
 
+    @property
+    def order_lines(self) -> DataFrame:
+        return self._joined(with_order)
+
     @property
     def sales(self) -> DataFrame:
-        return sales_lines(self.saved("clean_order_items"), self.saved("clean_orders"))
+        return self.order_lines.filter(is_sale()).withColumn("line_amount", line_amount())
 
     @property
     def order_sales(self) -> DataFrame:
-        """Seven tables start from this join, so the first to ask computes it for all."""
-        with self._lock:
-            if self._order_sales is None:
-                joined = order_sales(self.saved("clean_order_items"), self.saved("clean_orders"))
-                self._order_sales = materialize(joined.drop("order_id"), "order-sales")
-        return self._order_sales
+        return self._joined(order_sales)
+
+    def _joined(self, join: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+        with self._locks[join]:
+            if join not in self._joins:
+                lines = self.saved("clean_order_items").select(*LINE_IDENTITY)
+                joined = join(lines, self.saved("clean_orders")).drop("order_id")
+                self._joins[join] = materialize(joined, join.__name__)
+        return self._joins[join]
 
 
 Recipes = Mapping[str, Callable[[Run], DataFrame]]

@@ -14,6 +14,7 @@ from tillwise.functions.money import (
     total,
 )
 from tillwise.operators.keys import with_membership
+from tillwise.operators.skew import hot_keys
 from tillwise.revenue.sales import categorized, dated, with_category, with_order
 
 UNKNOWN = "Unknown"
@@ -29,10 +30,14 @@ def _net_figures(margin_name: str) -> list[Column]:
 
 
 def category_margin(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """`margin_of_lines` over the lines of known orders."""
+    return margin_of_lines(with_order(items, orders), products)
+
+
+def margin_of_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Net revenue, net cost and the margin as a fraction per category, best first."""
     return (
-        items.join(orders, "order_id", "left_semi")
-        .groupBy("product_id")
+        lines.groupBy("product_id")
         .agg(F.sum(line_amount()).alias("revenue"), F.sum("quantity").alias("units"))
         .join(categorized(products).select("product_id", "category", "cost"), "product_id")
         .withColumn("goods_cost", F.col("units") * F.col("cost"))
@@ -43,16 +48,17 @@ def category_margin(items: DataFrame, orders: DataFrame, products: DataFrame) ->
 
 
 def gross_vs_net(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """`gross_and_net_of_lines` over the lines of known orders."""
+    return gross_and_net_of_lines(with_order(items, orders))
+
+
+def gross_and_net_of_lines(lines: DataFrame) -> DataFrame:
     """One row: gross and net revenue, and the gap between them as a fraction of gross."""
     gross, net = total("amount", is_sale()), total("amount")
-    return (
-        items.join(orders, "order_id", "left_semi")
-        .withColumn("amount", line_amount())
-        .agg(
-            as_double(gross).alias("gross"),
-            as_double(net).alias("net"),
-            ratio(gross - net, gross).alias("overstatement"),
-        )
+    return lines.withColumn("amount", line_amount()).agg(
+        as_double(gross).alias("gross"),
+        as_double(net).alias("net"),
+        ratio(gross - net, gross).alias("overstatement"),
     )
 
 
@@ -61,6 +67,9 @@ def revenue_bridge(raw_items: DataFrame, orders: DataFrame, products: DataFrame)
 
     Lines without a known order come off first, then repeated postings, then returns.
     """
+    if not hot_keys(raw_items, "order_id"):
+        # One shuffle then serves both the search for repeats and the join with the orders.
+        raw_items = raw_items.repartition("order_id")
     lines = raw_items.groupBy(*LINE_IDENTITY).agg(
         F.sum(line_amount()).alias("posted"), line_amount().alias("once")
     )

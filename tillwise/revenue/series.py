@@ -68,34 +68,33 @@ def seasonality_profile(sales: DataFrame) -> DataFrame:
     )
 
 
-def category_month_cells(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
-    """The revenue of all lines but returns, for each category and month that has such a line."""
-    lines = with_order(items.filter(~is_return()), dated(orders))
-    return (
-        with_category(lines, categorized(products))
-        .groupBy("category", month_start("order_date").alias("month"))
-        .agg(in_cents(total(line_amount())).alias("revenue"))
-        .select("category", month_label("month").alias("year_month"), "revenue")
-    )
+def category_month_pivot(
+    items: DataFrame, orders: DataFrame, products: DataFrame, months: Sequence[str] | None = None
+) -> DataFrame:
+    """`pivot_of_lines` over the lines of known orders."""
+    return pivot_of_lines(with_order(items, orders), products, months)
 
 
-def widen_by_month(cells: DataFrame, months: Sequence[str] | None = None) -> DataFrame:
-    """`category_month_cells` as a row per category and a `yyyy-MM` column per month, 0 if empty.
+def pivot_of_lines(
+    lines: DataFrame, products: DataFrame, months: Sequence[str] | None = None
+) -> DataFrame:
+    """The revenue of all dated lines but returns, as a row per category and a column per month.
 
-    Without `months`, the cells are read one more time to find them.
+    The columns are `months`, written `yyyy-MM`, or all months with a line. An empty cell is 0.
     """
-    grid = cells.groupBy("category").pivot("year_month", months and list(months)).sum("revenue")
+    cells = (
+        with_category(dated(lines).filter(~is_return()), categorized(products))
+        .groupBy("category", month_start("order_date").alias("month"))
+        .agg(in_cents(total(line_amount())).alias("revenue"))
+        .withColumn("month", month_label("month"))
+    )
+    if months is None:
+        # Finding the months takes a pass of its own, which should not run over the lines again.
+        cells = materialize(cells, "cells")
+    grid = cells.groupBy("category").pivot("month", months and list(months)).sum("revenue")
     return grid.fillna(0.0)
 
 
-def category_month_pivot(
-    items: DataFrame, orders: DataFrame, products: DataFrame, months: Sequence[str] | None = None
-) -> DataFrame:
-    """The grid of revenue by category and month, for `months` or for all that have lines."""
-    cells = category_month_cells(items, orders, products)
-    return widen_by_month(cells if months else materialize(cells, "cells"), months)
-
-
 def lengthen_by_month(grid: DataFrame) -> DataFrame:
     """A wide grid as one row per category and month, the empty cells included."""
     months = grid.columns[1:]

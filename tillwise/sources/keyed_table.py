@@ -33,6 +33,7 @@ class KeyedTable:
         self.path = str(path)
         self.keys = list(keys)
         self.max_loads = max_loads
+        self._written: list[str] = []
 
     def exists(self) -> bool:
         return bool(self._folders())
@@ -93,10 +94,14 @@ class KeyedTable:
         version = int(folders[-1].partition("-")[0]) + 1 if folders else 0
         removed = F.lit(False) if remove_where is None else F.coalesce(remove_where, F.lit(False))
         stamped = rows.withColumns({"_version": F.lit(version), "_removed": removed})
-        write_table(stamped, f"{self.path}/{version:09d}-{label}")
+        folder = f"{version:09d}-{label}"
+        self._written = []
+        write_table(stamped, f"{self.path}/{folder}")
+        self._written = [*folders, folder]
 
     def _folders(self) -> list[str]:
-        return files.complete_children(self.spark, self.path)
+        """The complete folders. After a successful write, the one writer need not list them."""
+        return self._written or files.complete_children(self.spark, self.path)
 
 
 def _label(folder: str) -> str:

@@ -13,11 +13,10 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.dates import day_of
+from tillwise.functions.dates import day_of, month_start
 from tillwise.functions.lists import is_among
 from tillwise.functions.money import ratio
 from tillwise.operators.skew import lookup
-from tillwise.sources.batch_log import BatchLog
 from tillwise.sources.keyed_table import KeyedTable
 from tillwise.streaming.runtime import StreamJob
 
@@ -28,27 +27,34 @@ def session_conversion_job(sessions: DataFrame, orders: DataFrame, folder: str)
     """Keep, per day and device, the share of visits that an order follows within 24 hours."""
     spark = sessions.sparkSession
     table = KeyedTable(spark, f"{folder}/table", ["session_day", "device"])
-    log = BatchLog(spark, f"{folder}/events")
-    visits = sessions.select(
-        "customer_id", F.col("session_date").alias("at"), "session_id", "device"
+    log = f"{folder}/events"
+    visits = sessions.selectExpr("customer_id", "session_date AS at", "session_id", "device")
+    purchases = orders.selectExpr("customer_id", "order_date AS at").dropna()
+    events = (
+        visits.dropna(subset="at")
+        .unionByName(purchases, allowMissingColumns=True)
+        .withColumns({"day": day_of("at"), "month": month_start("at")})
     )
-    purchases = orders.select("customer_id", F.col("order_date").alias("at")).dropna()
-    events = visits.dropna(subset="at").unionByName(purchases, allowMissingColumns=True)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        # Sorted files let later reads skip the row groups of other days.
-        log.append(batch.sortWithinPartitions("day"), batch_id)
-        days = {row.day for row in batch.select("day").distinct().collect()}
-        table.upsert(_conversion_on(log.read(), days | {day - _DAY for day in days}), batch_id)
+        # A replayed batch is logged twice, which is harmless because copies count once. Month
+        # folders of sorted files let the recount skip all other days.
+        batch.sortWithinPartitions("month", "day").write.parquet(log, "append", partitionBy="month")
+        arrived = {row.day for row in batch.select("day").distinct().collect()}
+        touched = arrived | {day - _DAY for day in arrived}
+        logged = spark.read.schema(events.schema).parquet(log)
+        table.upsert(_conversion_on(logged, touched), batch_id)
 
-    return StreamJob(events.withColumn("day", day_of("at")), folder, store, table.read)
+    return StreamJob(events, folder, store, table.read)
 
 
 def _conversion_on(events: DataFrame, days: Collection[date]) -> DataFrame:
+    order_days = {*days, *(each + _DAY for each in days)}
+    events = events.filter(is_among("month", {each.replace(day=1) for each in order_days}))
     day, at = F.col("day"), F.col("at")
     is_visit = F.col("session_id").isNotNull()
     nearest_orders = (
-        events.filter(~is_visit & is_among("day", {*days, *(day + _DAY for day in days)}))
+        events.filter(~is_visit & is_among("day", order_days))
         .withColumn("session_day", F.explode(F.array(day, F.date_sub(day, 1))))
         .groupBy("customer_id", "session_day")
         .agg(
