@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def split_at(df: DataFrame, arrival: str, bounds: Sequence[Column]) -> list[DataFrame]:
+def split_at(df: DataFrame, arrival: Column, bounds: Sequence[Column]) -> list[DataFrame]:
     """The rows before each of the ascending `bounds`, and then the rest, nulls included."""
     parts = []
     for bound in bounds:
-        parts.append(df.filter(F.col(arrival) < bound))
-        df = df.filter((F.col(arrival) >= bound) | F.col(arrival).isNull())
+        parts.append(df.filter(arrival < bound))
+        df = df.filter((arrival >= bound) | arrival.isNull())
     return [*parts, df]
 
 
@@ -19,4 +19,4 @@ def split_by_id(df: DataFrame, rising_id: str, parts: int) -> list[DataFrame]:
     """All rows, in `parts` equally wide ranges of an id that rises with arrival."""
     first, last = (end or 0 for end in df.agg(F.min(rising_id), F.max(rising_id)).first())
     bounds = [first + (last + 1 - first) * part // parts for part in range(1, parts)]
-    return split_at(df, rising_id, [F.lit(bound) for bound in bounds])
+    return split_at(df, F.col(rising_id), [F.lit(bound) for bound in bounds])

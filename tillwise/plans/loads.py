@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from tillwise.cleaning.catalog import current_listings
 from tillwise.cleaning.deliveries import accepted_rows, parse_deliveries, recency
-from tillwise.cleaning.tables import LINE_IDENTITY
+from tillwise.cleaning.tables import distinct_lines
 from tillwise.functions.dates import month_start
 from tillwise.functions.money import is_sale, line_amount, total
 from tillwise.functions.text import match_key, null_if_empty
 from tillwise.operators.dedup import keep_best
 from tillwise.operators.keys import distinct_keys
 from tillwise.operators.skew import lookup
-from tillwise.revenue.sales import dated, with_category
+from tillwise.revenue.sales import dated, with_category, with_order
 from tillwise.sources.keyed_table import KeyedTable
 
 _FIRST_LOAD = "initial"
@@ -92,14 +92,13 @@ def open_category_revenue(spark: SparkSession, path: str) -> KeyedTable:
 def merge_orders(
     table: KeyedTable, orders: DataFrame, items: DataFrame, products: DataFrame, load: str
 ) -> bool:
-    """Add newly arrived `orders`, whose raw lines are among `items`, to the months they fall in.
+    """Add newly arrived `orders` and their raw `items` to the months that they fall in.
 
     An order arrives in one load with all its lines, so even the distinct order counts add up.
     """
     increments = (
-        lookup(items, dated(orders).select("order_id", "order_date"), "order_id")
-        .select(*LINE_IDENTITY, month_start("order_date").alias("month_start"))
-        .distinct()
+        with_order(distinct_lines(items), dated(orders))
+        .withColumn("month_start", month_start("order_date"))
         .transform(with_category, products)
         .groupBy(*table.keys)
         .agg(

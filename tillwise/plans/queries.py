@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.cleaning.legacy import clean_legacy_customers
+from tillwise.cleaning.tables import distinct_lines
 from tillwise.functions.dates import midnight
-from tillwise.operators.arrival import split_at, split_by_id
-from tillwise.operators.skew import lookup
+from tillwise.operators.arrival import split_at
 from tillwise.operators.tidy import cast_to_double
 from tillwise.plans import loads
 from tillwise.plans.insights import INSIGHTS
@@ -72,16 +72,13 @@ def sql_report_pack(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return save_report_pack(Shop(spark, data_dir), OutputFolder(spark, out_dir))
 
 
-def catalog_upsert(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, load_count: int = 2
-) -> DataFrame:
-    """Store the supplier's catalog, then merge the delivered files into it in order of arrival."""
+def catalog_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the supplier's catalog, then merge all delivered files into it in two loads."""
     shop = Shop(spark, data_dir)
     table = loads.open_catalog(spark, OutputFolder(spark, out_dir).path("catalog"), shop.catalog)
-    files = shop.drops.groupBy("file_name").agg(F.min("line_id").alias("first_line"))
-    for number, delivered in enumerate(split_by_id(files, "first_line", load_count), start=1):
-        lines = lookup(shop.drops, delivered, "file_name", "left_semi")
-        loads.merge_deliveries(table, lines, f"backfill-{number}-of-{load_count}")
+    # The order of loads does not matter, so a hash of its name can assign each whole file to one.
+    for number, files in enumerate(split_at(shop.drops, F.xxhash64("file_name"), [F.lit(0)])):
+        loads.merge_deliveries(table, files, f"backfill-{number}")
     return table.read()
 
 
@@ -106,7 +103,10 @@ def incremental_category_revenue(
     shop = Shop(spark, data_dir)
     path = OutputFolder(spark, out_dir).path("monthly_category_revenue")
     table = loads.open_category_revenue(spark, path)
-    arrivals = split_at(shop.orders, "recorded_at", [midnight(day) for day in load_dates])
-    for name, orders in zip([*map(str, load_dates), "rest"], arrivals):
-        loads.merge_orders(table, orders, shop.items, shop.products, name)
+    arrival_times = shop.orders.select("order_id", "recorded_at")
+    lines = materialize(distinct_lines(shop.items).join(arrival_times, "order_id"), "arrivals")
+    bounds = [midnight(day) for day in load_dates]
+    arrivals = (split_at(df, F.col("recorded_at"), bounds) for df in (shop.orders, lines))
+    for name, orders, items in zip([*map(str, load_dates), "rest"], *arrivals):
+        loads.merge_orders(table, orders, items, shop.products, name)
     return cast_to_double(table.read(), "gross", "net")
