@@ -22,7 +22,9 @@ def test_both_ways_to_keep_the_first_line_agree_and_are_idempotent(spark, tiny_d
     items = Shop(spark, tiny_dir).items.selectExpr("*", "concat('note ', order_item_id) AS note")
     aggregated = dedup.dedup_keep_first(items, tables.LINE_IDENTITY, "order_item_id").collect()
     assert len(aggregated) < items.count()
-    assert_rows(tables.distinct_lines(tables.distinct_lines(items.repartition(5))), aggregated)
+    assert tables.can_cluster_by_order(items)
+    assert_rows(tables.first_postings(tables.first_postings(items.repartition(5))), aggregated)
+    assert_rows(tables.distinct_lines(items), [row[1:-1] for row in aggregated])
 
 
 def test_ratings_off_the_scale_are_dropped_not_clamped(frame):

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from tillwise.cleaning.catalog import enrich_with_catalog
 from tillwise.functions.money import as_double, is_return, line_amount
 from tillwise.functions.ratings import HIGHEST_RATING, LOWEST_RATING
-from tillwise.operators.dedup import dedup_keep_first
+from tillwise.operators.dedup import dedup_keep_first, distinct_rows
 from tillwise.operators.quantiles import flag_iqr_outliers
+from tillwise.operators.skew import hot_keys
 from tillwise.operators.tidy import fill_missing, filter_valid_range, flag_missing
 
 # Lines that agree in these columns are one line, posted more than once.
@@ -19,9 +20,19 @@ LINE_IDENTITY = ("order_id", "product_id", "quantity", "unit_price", "discount")
 CUSTOMER_LABELS = {"city": "Unknown", "gender": "Not specified"}
 
 
+def can_cluster_by_order(items: DataFrame) -> bool:
+    """Whether one shuffle by order may serve both to find repeats and to join the orders."""
+    return not hot_keys(items, "order_id")
+
+
+def first_postings(items: DataFrame) -> DataFrame:
+    """The first posting of every order line, with all its columns."""
+    return dedup_keep_first(items, LINE_IDENTITY, "order_item_id", can_cluster_by_order(items))
+
+
 def distinct_lines(items: DataFrame) -> DataFrame:
-    """The first posting of every order line, laid out to meet its order in the same shuffle."""
-    return dedup_keep_first(items, LINE_IDENTITY, "order_item_id", clustered=True)
+    """Every order line once. No posting is singled out, so no ids are read or shuffled."""
+    return distinct_rows(items, LINE_IDENTITY, can_cluster_by_order(items))
 
 
 def enrich_lines(items: DataFrame) -> DataFrame:
@@ -30,7 +41,7 @@ def enrich_lines(items: DataFrame) -> DataFrame:
 
 
 def clean_order_items(items: DataFrame) -> DataFrame:
-    return enrich_lines(distinct_lines(items))
+    return enrich_lines(first_postings(items))
 
 
 def clean_reviews(reviews: DataFrame) -> DataFrame:

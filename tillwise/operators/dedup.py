@@ -1,7 +1,9 @@
 """Deduplication with a defined survivor.
 
 Survivors are chosen by aggregation, so each task reduces its own copies first and a key that
-holds a third of the table reaches the shuffle as one row per task.
+holds a third of the table reaches the shuffle as one row per task. The exception is a `clustered`
+deduplication. It leaves the rows partitioned and sorted by their first key, so that a join or an
+aggregation on it needs no shuffle of its own, and is only for a key without `hot_keys`.
 """
 
 from collections.abc import Sequence
@@ -12,26 +14,32 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.text import match_key
-from tillwise.operators.skew import hot_keys, lookup
+from tillwise.operators.skew import lookup
+
+
+def distinct_rows(df: DataFrame, keys: Sequence[str], clustered: bool = False) -> DataFrame:
+    """Each combination of `keys` once, without the other columns. Nulls are equal."""
+    df = df.select(*keys)
+    return _first_in_cluster(df, keys, keys[0]) if clustered else df.distinct()
 
 
 def dedup_keep_first(
     df: DataFrame, keys: Sequence[str], order_by: str, clustered: bool = False
 ) -> DataFrame:
-    """Keep the row with the lowest `order_by`, a unique id, per `keys`. Nulls are equal.
-
-    `clustered` leaves the rows partitioned and sorted by the first key, so that a join or an
-    aggregation on it needs no shuffle of its own. It is ignored where that key has a hot value.
-    """
-    if clustered and not hot_keys(df, keys[0]):
-        earlier = F.lag(order_by).over(Window.partitionBy(*keys).orderBy(order_by))
-        marked = df.repartition(keys[0]).withColumn("_earlier", earlier)
-        return marked.filter(F.col("_earlier").isNull()).drop("_earlier")
+    """Keep the row with the lowest `order_by`, a unique id, per `keys`. Nulls are equal."""
+    if clustered:
+        return _first_in_cluster(df, keys, order_by)
     others = [name for name in df.columns if name != order_by and name not in keys]
     first = [F.min_by(name, order_by).alias(name) for name in others]
     return df.groupBy(*keys).agg(F.min(order_by).alias(order_by), *first).select(*df.columns)
 
 
+def _first_in_cluster(df: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
+    follows_another = F.lag(F.lit(True)).over(Window.partitionBy(*keys).orderBy(order_by))
+    marked = df.repartition(keys[0]).withColumn("_repeat", follows_another)
+    return marked.filter(F.col("_repeat").isNull()).drop("_repeat")
+
+
 def keep_best(df: DataFrame, group: Column, priority: Column) -> DataFrame:
     """Keep the whole row with the highest `priority` in each `group`."""
     best = F.max_by(F.struct(*df.columns), priority)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.cleaning.tables import LINE_IDENTITY
+from tillwise.cleaning.tables import LINE_IDENTITY, can_cluster_by_order
 from tillwise.functions.money import (
     as_double,
     is_return,
@@ -13,8 +13,8 @@ from tillwise.functions.money import (
     ratio,
     total,
 )
+from tillwise.operators.dedup import distinct_rows
 from tillwise.operators.keys import with_membership
-from tillwise.operators.skew import hot_keys
 from tillwise.revenue.sales import categorized, dated, with_category, with_order
 
 UNKNOWN = "Unknown"
@@ -67,8 +67,7 @@ def revenue_bridge(raw_items: DataFrame, orders: DataFrame, products: DataFrame)
 
     Lines without a known order come off first, then repeated postings, then returns.
     """
-    if not hot_keys(raw_items, "order_id"):
-        # One shuffle then serves both the search for repeats and the join with the orders.
+    if can_cluster_by_order(raw_items):
         raw_items = raw_items.repartition("order_id")
     lines = raw_items.groupBy(*LINE_IDENTITY).agg(
         F.sum(line_amount()).alias("posted"), line_amount().alias("once")
@@ -102,7 +101,7 @@ def revenue_bridge(raw_items: DataFrame, orders: DataFrame, products: DataFrame)
 
 
 def margin_rollup(
-    items: DataFrame, orders: DataFrame, products: DataFrame, customers: DataFrame
+    raw_items: DataFrame, orders: DataFrame, products: DataFrame, customers: DataFrame
 ) -> DataFrame:
     """Orders and margin by year, country and category, with subtotals down to `depth` 0.
 
@@ -113,8 +112,10 @@ def margin_rollup(
     category = F.coalesce("category", F.lit(UNKNOWN)).alias("category")
     country = F.coalesce("country", F.lit(UNKNOWN)).alias("country")
     is_marked = F.col("category") == F.min("category").over(Window.partitionBy("order_id"))
+    # With the products joined first, all steps from the repeats to the orders share one shuffle.
+    costed = raw_items.join(products.select("product_id", category, "cost"), "product_id")
     order_parts = (
-        items.join(products.select("product_id", category, "cost"), "product_id")
+        distinct_rows(costed, [*LINE_IDENTITY, "category", "cost"], can_cluster_by_order(raw_items))
         .groupBy("order_id", "category")
         .agg(
             F.sum(line_amount()).alias("revenue"),

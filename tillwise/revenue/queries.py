@@ -6,15 +6,18 @@ A job that saves tables takes an `out_dir`, and uses a scratch folder without on
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.cleaning.shop import CleanedShop
+from tillwise.cleaning.tables import first_postings
 from tillwise.operators.tidy import cast_to_double
 from tillwise.revenue import forecast, margins, scorecard, series
+from tillwise.revenue.sales import FACT_COLUMNS, sales_lines
 from tillwise.sources.store import OutputFolder
 
 
 def sales_fact_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save every sale with its customer, date and amount, as a base for further analysis."""
-    sales = cast_to_double(CleanedShop(spark, data_dir).sales, "line_amount")
-    return OutputFolder(spark, out_dir).save("sales", sales)
+    shop = CleanedShop(spark, data_dir)
+    sales = sales_lines(first_postings(shop.items), shop.orders).select(*FACT_COLUMNS)
+    return OutputFolder(spark, out_dir).save("sales", cast_to_double(sales, "line_amount"))
 
 
 def category_month_pivot(
@@ -84,7 +87,7 @@ def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 def margin_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, net revenue and margin by year, country and category, with all subtotals."""
     shop = CleanedShop(spark, data_dir)
-    return margins.margin_rollup(shop.lines, shop.orders, shop.products, shop.customers)
+    return margins.margin_rollup(shop.items, shop.orders, shop.products, shop.customers)
 
 
 def product_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,16 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.money import is_sale, line_amount
 
+FACT_COLUMNS = (
+    "order_item_id",
+    "order_id",
+    "product_id",
+    "customer_id",
+    "order_date",
+    "quantity",
+    "line_amount",
+)
+
 
 def dated(orders: DataFrame) -> DataFrame:
     return orders.filter(F.col("order_date").isNotNull())
@@ -32,15 +42,7 @@ def categorized(products: DataFrame) -> DataFrame:
 def sales_lines(items: DataFrame, orders: DataFrame, positive_only: bool = True) -> DataFrame:
     """Each sale with its customer, date and amount; all lines unless `positive_only`."""
     lines = items.filter(is_sale()) if positive_only else items
-    return with_order(lines, orders).select(
-        "order_item_id",
-        "order_id",
-        "product_id",
-        "customer_id",
-        "order_date",
-        "quantity",
-        line_amount().alias("line_amount"),
-    )
+    return with_order(lines, orders).withColumn("line_amount", line_amount())
 
 
 def order_totals(items: DataFrame) -> DataFrame:
