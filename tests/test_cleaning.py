@@ -11,6 +11,7 @@ from tillwise.cleaning.date_rescue import rescue_dates
 from tillwise.cleaning.deliveries import FIELDS, ingest_deliveries, parse_deliveries
 from tillwise.cleaning.identity import identity_clusters
 from tillwise.operators import dedup, tidy
+from tillwise.revenue.sales import can_cluster_by_order
 from tillwise.sources.schemas import SchemaError
 from tillwise.sources.shop import Shop
 from tillwise.sources.store import OutputFolder
@@ -22,7 +23,7 @@ def test_both_ways_to_keep_the_first_line_agree_and_are_idempotent(spark, tiny_d
     items = Shop(spark, tiny_dir).items.selectExpr("*", "concat('note ', order_item_id) AS note")
     aggregated = dedup.dedup_keep_first(items, tables.LINE_IDENTITY, "order_item_id").collect()
     assert len(aggregated) < items.count()
-    assert tables.can_cluster_by_order(items)
+    assert can_cluster_by_order(items)
     assert_rows(tables.first_postings(tables.first_postings(items.repartition(5))), aggregated)
     assert_rows(tables.distinct_lines(items), [row[1:-1] for row in aggregated])
 

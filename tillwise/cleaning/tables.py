@@ -11,8 +11,8 @@ from tillwise.functions.money import as_double, is_return, line_amount
 from tillwise.functions.ratings import HIGHEST_RATING, LOWEST_RATING
 from tillwise.operators.dedup import dedup_keep_first, distinct_rows
 from tillwise.operators.quantiles import flag_iqr_outliers
-from tillwise.operators.skew import hot_keys
 from tillwise.operators.tidy import fill_missing, filter_valid_range, flag_missing
+from tillwise.revenue.sales import can_cluster_by_order
 
 # Lines that agree in these columns are one line, posted more than once.
 LINE_IDENTITY = ("order_id", "product_id", "quantity", "unit_price", "discount")
@@ -20,11 +20,6 @@ LINE_IDENTITY = ("order_id", "product_id", "quantity", "unit_price", "discount")
 CUSTOMER_LABELS = {"city": "Unknown", "gender": "Not specified"}
 
 
-def can_cluster_by_order(items: DataFrame) -> bool:
-    """Whether one shuffle by order may serve both to find repeats and to join the orders."""
-    return not hot_keys(items, "order_id")
-
-
 def first_postings(items: DataFrame) -> DataFrame:
     """The first posting of every order line, with all its columns."""
     return dedup_keep_first(items, LINE_IDENTITY, "order_item_id", can_cluster_by_order(items))

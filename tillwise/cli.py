@@ -4,6 +4,7 @@ import argparse
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise import registry
@@ -27,7 +28,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     try:
         args.run(build_session(master=args.master, settings=dict(args.conf)), args)
-    except (OSError, ValueError) as problem:
+    except (AnalysisException, OSError, ValueError) as problem:
         print(f"tillwise: {problem}", file=sys.stderr)
         return 1
     return 0

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.cleaning.tables import LINE_IDENTITY, can_cluster_by_order
+from tillwise.cleaning.tables import LINE_IDENTITY
 from tillwise.functions.money import (
     as_double,
     is_return,
@@ -15,7 +15,13 @@ from tillwise.functions.money import (
 )
 from tillwise.operators.dedup import distinct_rows
 from tillwise.operators.keys import with_membership
-from tillwise.revenue.sales import categorized, dated, with_category, with_order
+from tillwise.revenue.sales import (
+    can_cluster_by_order,
+    categorized,
+    dated,
+    with_category,
+    with_order,
+)
 
 UNKNOWN = "Unknown"
 

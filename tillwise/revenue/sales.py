@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.money import is_sale, line_amount
+from tillwise.operators.skew import hot_keys
 
 FACT_COLUMNS = (
     "order_item_id",
@@ -21,6 +22,11 @@ FACT_COLUMNS = (
 )
 
 
+def can_cluster_by_order(items: DataFrame) -> bool:
+    """Whether no order is so large that it rules out doing all per-order work in one shuffle."""
+    return not hot_keys(items, "order_id")
+
+
 def dated(orders: DataFrame) -> DataFrame:
     return orders.filter(F.col("order_date").isNotNull())
 

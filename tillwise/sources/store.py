@@ -48,7 +48,7 @@ class OutputFolder:
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
         self.root = str(path).rstrip("/") if path else scratch_folder(spark, "output")
-        self._schemas: dict[str, StructType] = {}
+        self._opened: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -58,9 +58,10 @@ class OutputFolder:
 
     def save(self, name: str, df: DataFrame, fmt: str = "parquet") -> DataFrame:
         """Replace the table `name` and return it as it reads back."""
+        self._opened.pop(name, None)
         write_table(df, self.path(name), fmt)
-        self._schemas[name] = df.schema
-        return self.read(name, fmt)
+        self._opened[name] = read_stage(self.spark, self.path(name), df.schema, fmt)
+        return self._opened[name]
 
     def save_all(
         self, builders: Mapping[str, Callable[[], DataFrame]], fmt: str = "parquet"
@@ -77,10 +78,11 @@ class OutputFolder:
             }
         return {name: write.result() for name, write in writes.items()}
 
-    def read(self, name: str, fmt: str = "parquet") -> DataFrame:
-        table = read_stage(self.spark, self.path(name), self._schemas.get(name), fmt)
-        self._schemas[name] = table.schema
-        return table
+    def read(self, name: str) -> DataFrame:
+        """A table that was saved here, or a Parquet table of an earlier run."""
+        if name not in self._opened:
+            self._opened[name] = read_stage(self.spark, self.path(name))
+        return self._opened[name]
 
     def save_text(self, name: str, text: str) -> None:
         files.write_text(self.spark, self.path(name), text)

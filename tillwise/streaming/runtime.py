@@ -81,12 +81,14 @@ def first_sightings(stream: DataFrame, keys: Sequence[str], *aggregates: Column)
     """One row per combination of `keys`, in the batch that first brings it. Nulls are equal.
 
     `dropDuplicates` would send every copy of a key to one task. An aggregation reduces the
-    copies where they are read, and the batch's own timestamp tells new keys from known ones.
+    copies where they are read. It emits the keys that a batch touches, and of those, a key is new
+    if all its rows so far carry the same batch timestamp.
     """
+    is_new = F.min("_batch") == F.max("_batch")
     return (
         stream.withColumn("_batch", F.current_timestamp())
         .groupBy(*keys)
-        .agg(F.min("_batch").alias("_first_batch"), *aggregates)
-        .filter(F.col("_first_batch") == F.current_timestamp())
-        .drop("_first_batch")
+        .agg(is_new.alias("_is_new"), *aggregates)
+        .filter("_is_new")
+        .drop("_is_new")
     )
