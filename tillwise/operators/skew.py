@@ -29,11 +29,15 @@ def hot_keys(df: DataFrame, key: str) -> list:
 
 
 def _probe(column: DataFrame, key: str, partitions: int) -> list:
-    sightings = column.sample(_PROBED_SHARE, seed=0).rollup(key)
-    counts = sightings.agg(F.grouping(key).alias("is_total"), F.count("*").alias("seen"))
-    largest = counts.orderBy(F.desc("is_total"), F.desc("seen")).take(1 + partitions)
-    fair_share = largest[0].seen / partitions if largest else 0
-    return [row[key] for row in largest[1:] if row.seen >= max(fair_share, _MIN_SIGHTINGS)]
+    largest = (
+        column.sample(_PROBED_SHARE, seed=0)
+        .rollup(key)
+        .agg(F.grouping(key).alias("is_total"), F.count("*").alias("seen"))
+        .filter(F.col("seen") >= _MIN_SIGHTINGS)
+        .orderBy(F.desc("is_total"), F.desc("seen"))
+        .take(1 + partitions)
+    )
+    return [row[key] for row in largest[1:] if row.seen * partitions >= largest[0].seen]
 
 
 def lookup(

@@ -56,12 +56,17 @@ def learned_recommendations(
 
 
 def _features() -> list[Column]:
+    affinity, popularity = F.col("affinity"), F.log("buyers")
+    is_neighbour = (F.col("votes") > 0).cast("double")
     return [
-        F.col("affinity"),
-        F.sqrt("affinity"),
+        affinity,
+        F.sqrt(affinity),
         F.col("closest"),
         F.log1p("votes"),
-        F.log("buyers"),
+        is_neighbour,
+        popularity,
+        popularity * is_neighbour,
+        popularity * affinity,
     ]
 
 
