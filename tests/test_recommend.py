@@ -117,7 +117,7 @@ class TestBulkBuyers:
 
         monkeypatch.setattr(baskets, "measured_terms", record)
         assert similarity.nearest_neighbours(reseller.union(others)).count() == 10 * 20_000
-        assert measured[0].count() < 15 * 20_000
+        assert sum(pairs.count() for pairs in measured) < 15 * 20_000
 
 
 def test_sketches_find_the_strong_pairs_with_exact_values(spark, sample_dir):

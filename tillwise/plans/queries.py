@@ -1,4 +1,8 @@
-"""Whole jobs, run on a folder of raw tables. They save under `out_dir`, or a scratch folder."""
+"""Whole jobs, run on a folder of raw tables. They save under `out_dir`, or a scratch folder.
+
+The last three backfill a stored table. Running one again into the same folder finishes the loads
+that are missing and skips the others; data that comes later goes through `tillwise.plans.loads`.
+"""
 
 from collections.abc import Sequence
 from datetime import date

@@ -25,11 +25,6 @@ PAIR = ["product_id", "other_product_id"]
 _SLACK = 2e-9
 
 
-def weight() -> Column:
-    """An entry's share of its product's unit vector."""
-    return F.col("quantity") / F.sqrt("square")
-
-
 def vector_entries(interactions: DataFrame) -> DataFrame:
     quantity = F.col("quantity").cast("double")
     squares = interactions.groupBy("product_id").agg(F.sum(quantity * quantity).alias("square"))
@@ -41,7 +36,8 @@ def vector_entries(interactions: DataFrame) -> DataFrame:
 def split_baskets(interactions: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None]:
     """The entries of ordinary baskets, and those of bulk baskets if there are any.
 
-    Bulk entries also have a `tier`, the order of magnitude of their basket's size.
+    Bulk buyers fall into tiers by the order of magnitude of their baskets. A bulk entry also has
+    a `reach`: the length of its product's unit vector over the buyers of its tier and above.
     """
     entries = vector_entries(interactions)
     bulk_buyers = (
@@ -53,7 +49,8 @@ def split_baskets(interactions: DataFrame, limit: int) -> tuple[DataFrame, DataF
     if bulk_buyers.isEmpty():
         return entries, None
     tiered = materialize(lookup(entries, bulk_buyers, "customer_id", "left"), "entries")
-    return tiered.filter("tier IS NULL").drop("tier"), tiered.filter("tier IS NOT NULL")
+    bulk = materialize(_with_reach(tiered.filter("tier IS NOT NULL")), "bulk-entries")
+    return tiered.filter("tier IS NULL").drop("tier"), bulk
 
 
 def by_customer(entries: DataFrame) -> GroupedData:
@@ -126,18 +123,39 @@ def cosine() -> Column:
     return F.least(F.col("dot") / F.sqrt("squares"), F.lit(1.0))
 
 
+def assured_terms(bulk: DataFrame, k: int) -> DataFrame:
+    """For each bulk entry, a `similarity` that its basket alone gives it with `k` other products.
+
+    They are the basket's `k` + 1 heaviest entries, one of which may be the entry itself.
+    """
+    weights = bulk.withColumn("weight", F.col("quantity") / F.sqrt("square"))
+    bars = (
+        top_per_group(weights, ["customer_id"], k + 1, [F.desc("weight")], "place")
+        .filter(F.col("place") == k + 1)
+        .select("customer_id", F.col("weight").alias("bar"))
+    )
+    return lookup(weights, bars, "customer_id").withColumn("similarity", F.expr("weight * bar"))
+
+
+def promising_pairs(bulk: DataFrame, count: int) -> DataFrame:
+    """Entries that span several bulk buyers, each with its basket's `count` longest reaches."""
+    shared = bulk.filter(F.col("buyers_left") > 1)
+    heads = top_per_group(shared, ["customer_id"], count, [F.desc("reach"), "product_id"], "place")
+    partners = heads.select("customer_id", F.col("product_id").alias("partner"))
+    return _as_pairs(lookup(shared, partners, "customer_id")).distinct()
+
+
 def bulk_candidates(bulk: DataFrame, min_shared: int = 1, k: int | None = None) -> DataFrame:
     """A superset of the pairs that share only bulk buyers and reach a product's `floor`.
 
     `bulk` carries that least similarity of interest in its column `floor`. Pairs must be able to
     share `min_shared` customers and, if `k` is given, to be among a product's `k` best.
 
-    An entry's *reach* is the length of its product's unit vector over the buyers of this tier
-    and above. In the lowest tier that two products share, their cosine is at most the product of
-    their reaches (Cauchy-Schwarz; see Anastasiu and Karypis, "L2AP", 2014). So an entry only
-    needs to meet the head of its basket, sorted by reach.
+    In the lowest tier that two products share, their cosine is at most the product of their
+    reaches (Cauchy-Schwarz; see Anastasiu and Karypis, "L2AP", 2014). So an entry only needs to
+    meet the head of its basket, sorted by reach.
     """
-    entries = materialize(_with_reach(bulk).filter(F.col("buyers_left") >= min_shared), "reach")
+    entries = bulk.filter(F.col("buyers_left") >= min_shared)
     partners = entries.select("customer_id", "product_id", "reach", "direction")
     if k is not None:
         # Products that are alike over these buyers tie, and a tie goes to the lowest ids.
@@ -162,14 +180,21 @@ def bulk_candidates(bulk: DataFrame, min_shared: int = 1, k: int | None = None)
         .transform(lookup, ladders, "customer_id")
         .withColumn("depth", depth)
         .filter(F.col("depth") > 0)
+        # The entries of one basket sit together, so spread them before they multiply.
+        .repartition(task_count(bulk), "customer_id", "product_id")
         .withColumn("place", F.explode(F.sequence(F.lit(1), "depth")))
         .transform(lookup, partners, ["customer_id", "place"])
-        .filter((F.col("reach") >= F.col("needed")) & (F.col("partner") != F.col("product_id")))
-        .select(F.least("product_id", "partner"), F.greatest("product_id", "partner"))
-        .toDF(*PAIR)
+        .filter(F.col("reach") >= F.col("needed"))
+        .transform(_as_pairs)
     )
 
 
+def _as_pairs(partnered: DataFrame) -> DataFrame:
+    ends = ("product_id", "partner")
+    ordered = partnered.filter("product_id <> partner").select(F.least(*ends), F.greatest(*ends))
+    return ordered.toDF(*PAIR)
+
+
 def _with_reach(bulk: DataFrame) -> DataFrame:
     """Describe each entry's vector from its tier up: `reach`, `buyers_left` and `direction`."""
     mass = F.col("quantity") * F.col("quantity") / F.col("square")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwise.operators.components import label_components
 from tillwise.operators.ranking import top_per_group
+from tillwise.operators.reshape import stack
 from tillwise.operators.skew import lookup
 from tillwise.recommend import baskets
 from tillwise.recommend.baskets import BASKET_LIMIT, PAIR
@@ -16,6 +17,7 @@ from tillwise.sources.scratch import materialize
 
 # A pair is measured once its sketches suggest this share of the wanted similarity.
 _SUSPICION = 0.4
+_PARTNERS_TRIED_PER_NEIGHBOUR = 4
 
 
 def at_nine_decimals(score: Column) -> Column:
@@ -52,19 +54,21 @@ def _best_neighbours(sums: DataFrame, k: int) -> DataFrame:
 def _assured_similarity(sums: DataFrame, bulk: DataFrame, k: int) -> DataFrame:
     """Per product, a `floor` that `k` neighbours are already known to reach.
 
-    Terms are positive, so the ordinary baskets alone give such a floor, and so does each bulk
-    basket through its `k` + 1 heaviest entries, one of which may be the product itself.
+    Terms are positive, so any part of them gives such a floor: the ordinary baskets, a single bulk
+    basket, or a few promising pairs measured over all bulk buyers. A higher floor only saves work.
     """
-    by_ordinary = _best_neighbours(sums, k).filter(F.col("neighbour_rank") == k)
-    weights = bulk.withColumn("weight", baskets.weight())
-    bars = (
-        top_per_group(weights, ["customer_id"], k + 1, [F.desc("weight")], "place")
-        .filter(F.col("place") == k + 1)
-        .select("customer_id", F.col("weight").alias("bar"))
-    )
-    by_bulk = lookup(weights, bars, "customer_id").withColumn("similarity", F.expr("weight * bar"))
+
+    def last_neighbour(part: DataFrame) -> DataFrame:
+        return _best_neighbours(part, k).filter(F.col("neighbour_rank") == k)
+
+    promising = baskets.promising_pairs(bulk, _PARTNERS_TRIED_PER_NEIGHBOUR * (k + 1))
+    floors = [
+        last_neighbour(sums),
+        baskets.assured_terms(bulk, k),
+        last_neighbour(baskets.add_terms(baskets.measured_terms(promising, bulk))),
+    ]
     return (
-        by_ordinary.unionByName(by_bulk, allowMissingColumns=True)
+        stack(floor.select("product_id", "similarity") for floor in floors)
         .groupBy("product_id")
         .agg(F.max("similarity").alias("floor"))
     )
