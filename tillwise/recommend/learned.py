@@ -15,12 +15,14 @@ from tillwise.functions.dates import midnight, shift_months
 from tillwise.functions.money import or_zero, total
 from tillwise.operators.learning import fit_probability
 from tillwise.operators.ranking import with_position
+from tillwise.operators.sizing import task_count
 from tillwise.operators.skew import lookup
 from tillwise.recommend.neighbours import best_picks, neighbour_votes
 from tillwise.recommend.similarity import at_nine_decimals, nearest_neighbours
 from tillwise.sources.scratch import materialize
 
 _PURCHASE = ["customer_id", "product_id"]
+_BLOCK_SIZE = 1_000
 
 
 def learned_recommendations(
@@ -98,13 +100,13 @@ def _candidates(purchases: DataFrame, k: int, audience: DataFrame | None = None)
 def _popular_products(owned: DataFrame, popularity: DataFrame, k: int) -> DataFrame:
     """For a customer who owns n products, the n + `k` most popular: at least `k` are unowned."""
     block, depth = F.col("block"), F.col("count") + k
-    block_size = 1_000
     return (
         owned.groupBy("customer_id")
         .count()
-        # Two steps keep the arrays short even for a customer who owns most of the range.
-        .withColumn("block", F.explode(F.sequence(F.lit(1), depth, F.lit(block_size))))
-        .withColumn("rank", F.explode(F.sequence(block, F.least(block + block_size - 1, depth))))
+        # Blocks of ranks spread the list of a customer who owns most of the range over all tasks.
+        .withColumn("block", F.explode(F.sequence(F.lit(1), depth, F.lit(_BLOCK_SIZE))))
+        .repartition(task_count(owned), "customer_id", "block")
+        .withColumn("rank", F.explode(F.sequence(block, F.least(block + _BLOCK_SIZE - 1, depth))))
         .transform(lookup, popularity, "rank")
         .select(*_PURCHASE)
     )
