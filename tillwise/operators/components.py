@@ -18,7 +18,7 @@ def label_components(nodes: DataFrame, links: DataFrame, label: str, size: str)
     `nodes` has one column of unique ids. `links` has two columns of ids, in either direction.
     """
     (node,) = nodes.columns
-    roots = _contract_to_stars(links).select(F.col("high").alias(node), "low")
+    roots = lowest_reachable(links).select(F.col("high").alias(node), "low")
     labelled = nodes.join(roots, node, "left").select(node, F.coalesce("low", node).alias(label))
     sizes = roots.groupBy(F.col("low").alias(label)).agg((F.count("*") + 1).alias(size))
     return lookup(labelled, sizes, label, "left").select(
@@ -26,7 +26,7 @@ def label_components(nodes: DataFrame, links: DataFrame, label: str, size: str)
     )
 
 
-def _contract_to_stars(links: DataFrame) -> DataFrame:
+def lowest_reachable(links: DataFrame) -> DataFrame:
     """One (high, low) link from every linked node to the lowest node of its component."""
     ends = links.columns
     links = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))

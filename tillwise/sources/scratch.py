@@ -30,13 +30,14 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return path
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
+def materialize(df: DataFrame, label: str, bulky: bool = False) -> DataFrame:
     """Compute `df` now and return it as a Parquet scan without lineage.
 
     Use it for a result that is read several times. Unlike a cache it survives the loss of an
     executor, and its readers get column pruning and true sizes to choose their joins by.
+    A `bulky` result, such as whole texts, is compressed harder.
     """
     spark = df.sparkSession
     path = f"{scratch_folder(spark, label)}/rows"
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd" if bulky else None)
     return spark.read.schema(df.schema).parquet(path)
