@@ -31,7 +31,7 @@ def signed(value: int) -> int:
     return value - (value >> 63 << 64)
 
 
-@pytest.mark.parametrize(("distance", "bucket_limit"), [(2, 1), (2, 10_000), (3, 100), (0, 256)])
+@pytest.mark.parametrize(("distance", "bucket_limit"), [(2, 1), (2, 10_000), (1, 1), (3, 100), (0, 256)])
 def test_links_equal_all_pairs_also_in_crowded_buckets(frame, distance, bucket_limit):
     rng = random.Random(distance)
     centre, weak_bits = rng.getrandbits(64), [0, 25, 50, 11, 36, 61, 5, 30, 63]

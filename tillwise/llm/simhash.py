@@ -4,6 +4,7 @@ See Charikar, "Similarity Estimation Techniques from Rounding Algorithms" (2002)
 "Detecting Near-Duplicates for Web Crawling" (2007).
 """
 
+import json
 import string
 from collections.abc import Iterator
 from functools import reduce
@@ -101,11 +102,11 @@ def hamming_links(classes: DataFrame, max_distance: int, bucket_limit: int = 256
         raise ValueError("max_distance must lie between 0 and 8")
     # With this few free bits left, a bucket cannot be larger and is not split again.
     bucket_limit = max(bucket_limit, 1 << max_distance + _KEY_BLOCKS)
-    tables, links = [_Table(0, tuple(range(64)), ())], []
+    tables, links = [_Table(tuple(range(64)), ())], []
     crowded = classes.select("node", "fingerprint", F.lit(0).alias("table"))
     while True:
-        tables = [child for n, table in enumerate(tables) for child in table.split(n, max_distance)]
-        entries = _entries(crowded, tables)
+        parents, tables = tables, [part for table in tables for part in table.split(max_distance)]
+        entries = _entries(crowded, tables, len(tables) // len(parents))
         sizes = entries.groupBy("table", "key").count().filter(F.col("count") > 1)
         entries = materialize(lookup(entries, sizes, ["table", "key"]), "buckets")
         links.append(_close_pairs(entries.filter(F.col("count") <= bucket_limit), max_distance))
@@ -121,38 +122,33 @@ class _Table(NamedTuple):
     every mask of `must_differ`.
     """
 
-    parent: int
     free: tuple[int, ...]
     must_differ: tuple[int, ...]
 
-    def split(self, number: int, distance: int) -> Iterator["_Table"]:
+    def split(self, distance: int) -> Iterator["_Table"]:
         count = distance + _KEY_BLOCKS
         blocks = [self.free[first::count] for first in range(count)]
         for chosen in combinations(range(count), distance):
             skipping = [_mask(blocks[n]) for place, n in enumerate(chosen) if n > place]
             free = tuple(bit for n in chosen for bit in blocks[n])
-            yield _Table(number, free, (*self.must_differ, *skipping))
+            yield _Table(free, (*self.must_differ, *skipping))
 
 
 def _mask(bits: tuple[int, ...]) -> int:
     return int(np.uint64(sum(1 << bit for bit in bits)).view(np.int64))
 
 
-def _entries(crowded: DataFrame, tables: list[_Table]) -> DataFrame:
-    """Enter each fingerprint into the tables that split its own. Their number is fixed."""
-    layout = pa.table(
-        {
-            "parent": [table.parent for table in tables],
-            "table": range(len(tables)),
-            "fixed": [~_mask(table.free) for table in tables],
-            "must_differ": pa.array([table.must_differ for table in tables], pa.list_(pa.int64())),
-        }
-    )
-    key = F.col("fingerprint").bitwiseAND(F.col("fixed"))
-    return (
-        crowded.select("node", "fingerprint", F.col("table").alias("parent"))
-        .join(F.broadcast(crowded.sparkSession.createDataFrame(layout)), "parent")
-        .select("node", "fingerprint", "table", key.alias("key"), "must_differ")
+def _entries(crowded: DataFrame, tables: list[_Table], per_parent: int) -> DataFrame:
+    """Enter each fingerprint into those of `tables` that its own was split into."""
+    masks = [
+        {"table": number, "fixed": ~_mask(table.free), "must_differ": table.must_differ}
+        for number, table in enumerate(tables)
+    ]
+    shape = "array<struct<table: int, fixed: long, must_differ: array<long>>>"
+    layout = F.from_json(F.lit(json.dumps(masks)), shape)
+    own = F.inline(F.slice(layout, F.col("table") * per_parent + 1, per_parent))
+    return crowded.select("node", "fingerprint", own).selectExpr(
+        "node", "fingerprint", "table", "fingerprint & fixed AS key", "must_differ"
     )
 
 
