@@ -51,6 +51,14 @@ def test_sketched_activity_is_close_to_the_exact_counts(request, spark, shop):
     assert [row[3] for row in estimated] == pytest.approx([row[3] for row in exact], rel=0.03)
 
 
+def test_totals_a_hundredth_of_a_cent_apart_get_different_scores(frame):
+    day = datetime(2024, 1, 1)
+    sales = frame(ORDER_SALES, [(1, day, Decimal("0.9999")), (2, day, Decimal("1.0000"))])
+    segments = rfm.rfm_segments(rfm.rfm_features(sales.select("customer_id"), sales, sales))
+    found = segments.select("customer_id", "m_score", "segment")
+    assert_rows(found, [(1, 1, "Churned"), (2, 5, "Loyal")])
+
+
 def test_recency_counts_whole_days_and_non_buyers_come_last(frame):
     sales = [(1, datetime(2024, 1, 1, 23), Decimal(5)), (2, datetime(2024, 1, 2, 1), None)]
     sales += [(4, None, Decimal(7)), (99, datetime(2020, 1, 1), Decimal(1))]

@@ -4,6 +4,7 @@ import math
 import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -51,6 +52,20 @@ class TestQuantiles:
         inverted = quantiles.quantile_score(df, "x", higher_is_better=False)
         assert [row.score for row in inverted.collect()] == [6 - score for score in scores]
 
+    @settings(max_examples=12, deadline=None, derandomize=True, database=None)
+    @given(st.sampled_from([-5, 9_995, 10**33]), st.lists(st.integers(0, 9), min_size=2, max_size=9))
+    def test_dense_decimals_score_as_with_fractions(self, frame, base, steps):
+        ticks = sorted(base + step for step in steps)
+        places = [Fraction(n, 5) * (len(ticks) - 1) for n in range(1, 5)]
+        edges = [ticks[int(at)] + (ticks[int(at) + 1] - ticks[int(at)]) * (at % 1) for at in places]
+        df = frame("x decimal(38,4)", [Decimal(f"{tick}e-4") for tick in ticks])
+        scores = [row.score for row in quantiles.quantile_score(df, "x").collect()]
+        assert scores == [1 + sum(edge < tick for edge in edges) for tick in ticks]
+
+    def test_a_value_that_is_no_number_has_no_score(self, frame):
+        scored = quantiles.quantile_score(frame("x double", [1.0, 2.0, math.nan, None]), "x")
+        assert [row.score for row in scored.collect()] == [1, 5, None, None]
+
     def test_both_bucket_methods_agree_when_edges_are_distinct(self, spark):
         expected = [("score", n + 1, 20) for n in range(5)] + [("merged", n, 20) for n in range(5)]
         assert_rows(quantiles.quantile_bucket_counts(spark.range(100), "id"), expected)

@@ -75,9 +75,8 @@ def rfm_segments(
     """
     edges = quantiles(features, FEATURES, equal_shares(5), approximate)
     scores = {
-        "r_score": score_by_edges("recency_days", edges["recency_days"], higher_is_better=False),
-        "f_score": score_by_edges("frequency", edges["frequency"]),
-        "m_score": score_by_edges("monetary", edges["monetary"]),
+        f"{name[0]}_score": score_by_edges(features, name, edges[name], name != "recency_days")
+        for name in FEATURES
     }
     weighted = sum(F.col(name) * weight for name, weight in zip(scores, weights, strict=True))
     scored = features.withColumns(scores).withColumn("rfm_score", weighted)

@@ -9,12 +9,13 @@ per pass, so materialize it first if it is costly to compute.
 
 import math
 from collections.abc import Sequence
-from decimal import Decimal
+from decimal import ROUND_CEILING, ROUND_FLOOR, Context, Decimal, localcontext
 from fractions import Fraction
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 Number = int | float | Decimal
 Quantiles = dict[str, list[Number | None]]
@@ -24,6 +25,8 @@ _LOG_BUCKETS = 64
 _LINEAR_BUCKETS = 1024
 # The rank error of the sketch is at most one part in this many.
 SKETCH_ACCURACY = 2_000
+# Python rounds to 28 digits by default, and a Spark decimal has up to 38.
+_EXACT = Context(prec=80)
 
 
 class _Span(NamedTuple):
@@ -132,7 +135,8 @@ def _finite(col: str) -> Column:
 def _interpolate(low: Number, high: Number, share: Fraction) -> Number:
     if isinstance(low, float):
         return low + (high - low) * float(share)
-    return low + Decimal(high - low) * share.numerator / share.denominator
+    with localcontext(_EXACT):
+        return low + Decimal(high - low) * share.numerator / share.denominator
 
 
 def _sketched_quantiles(
@@ -149,16 +153,29 @@ def equal_shares(buckets: int) -> list[Fraction]:
     return [Fraction(step, buckets) for step in range(1, buckets)]
 
 
-def edges_below(col: str, edges: Sequence[Number | None]) -> Column:
-    """How many of `edges` lie strictly below the value."""
-    return sum(((F.col(col) > F.lit(edge)).cast("int") for edge in edges), F.lit(0))
+def _limit(df: DataFrame, col: str, value: Number | None, rounding: str) -> Column:
+    """`value` at the scale of the column, rounded in the direction that changes no comparison.
+
+    Left to itself, Spark rounds it to the nearest, which can lift an edge onto the next value.
+    """
+    if not isinstance(value, Decimal):
+        return F.lit(value)
+    kind = df.schema[col].dataType
+    step = Decimal(1).scaleb(-kind.scale if isinstance(kind, DecimalType) else 0)
+    return F.lit(value.quantize(step, rounding, _EXACT))
+
+
+def edges_below(df: DataFrame, col: str, edges: Sequence[Number | None]) -> Column:
+    """How many of `edges` lie strictly below the value; null for a null or NaN."""
+    passed = ((F.col(col) > _limit(df, col, edge, ROUND_FLOOR)).cast("int") for edge in edges)
+    return F.when(~F.isnan(col), sum(passed, F.lit(0)))
 
 
 def score_by_edges(
-    col: str, edges: Sequence[Number | None], higher_is_better: bool = True
+    df: DataFrame, col: str, edges: Sequence[Number | None], higher_is_better: bool = True
 ) -> Column:
     """A score from 1. Equal values share it, and a value on an edge takes the lower bucket."""
-    below = edges_below(col, edges)
+    below = edges_below(df, col, edges)
     return below + 1 if higher_is_better else len(edges) + 1 - below
 
 
@@ -172,7 +189,7 @@ def quantile_score(
 ) -> DataFrame:
     """Add a score from 1 to `buckets` by the quantile bucket that `col` falls in."""
     edges = quantiles(df, [col], equal_shares(buckets), approximate)[col]
-    return df.withColumn(into, score_by_edges(col, edges, higher_is_better))
+    return df.withColumn(into, score_by_edges(df, col, edges, higher_is_better))
 
 
 def quantile_bucket_counts(df: DataFrame, col: str, buckets: int = 5) -> DataFrame:
@@ -181,10 +198,10 @@ def quantile_bucket_counts(df: DataFrame, col: str, buckets: int = 5) -> DataFra
     `score` is `quantile_score`. `merged` joins equal edges and numbers what is left from 0.
     """
     edges = quantiles(df, [col], [0, *equal_shares(buckets), 1])[col]
-    merged = F.greatest(edges_below(col, list(dict.fromkeys(edges))) - 1, F.lit(0))
+    merged = F.greatest(edges_below(df, col, list(dict.fromkeys(edges))) - 1, F.lit(0))
     return (
         df.filter(F.col(col).isNotNull())
-        .select(score_by_edges(col, edges[1:-1]).alias("score"), merged.alias("merged"))
+        .select(score_by_edges(df, col, edges[1:-1]).alias("score"), merged.alias("merged"))
         .unpivot([], ["score", "merged"], "method", "bucket")
         .groupBy("method", "bucket")
         .count()
@@ -199,10 +216,11 @@ class Fences(NamedTuple):
     lower_fence: Number | None = None
     upper_fence: Number | None = None
 
-    def exclude(self, col: str) -> Column:
+    def exclude(self, df: DataFrame, col: str) -> Column:
         """True outside the fences, and for a missing value."""
-        inside = F.col(col).between(F.lit(self.lower_fence), F.lit(self.upper_fence))
-        return ~F.coalesce(inside, F.lit(False))
+        lowest = _limit(df, col, self.lower_fence, ROUND_CEILING)
+        highest = _limit(df, col, self.upper_fence, ROUND_FLOOR)
+        return ~F.coalesce(F.col(col).between(lowest, highest), F.lit(False))
 
 
 def iqr_fences(df: DataFrame, col: str, k: float = 1.5, approximate: bool = False) -> Fences:
@@ -217,4 +235,4 @@ def flag_iqr_outliers(
     df: DataFrame, col: str, k: float = 1.5, approximate: bool = False, into: str = "outlier"
 ) -> DataFrame:
     """Flag values more than `k` interquartile ranges outside the quartiles; keep every row."""
-    return df.withColumn(into, iqr_fences(df, col, k, approximate).exclude(col))
+    return df.withColumn(into, iqr_fences(df, col, k, approximate).exclude(df, col))
