@@ -1,4 +1,5 @@
 import math
+import re
 from datetime import date, datetime
 
 import numpy as np
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows, sql_rows
 from tillwise.cleaning.shop import CleanedShop
 from tillwise.functions.dates import midnight
-from tillwise.inventory import demand, queries, risk
+from tillwise.inventory import demand, demand_model, queries, risk
 from tillwise.inventory.demand_model import product_demand_model
 
 STATS = "product_id bigint, mean_daily_demand double, std_daily_demand double, stock_units bigint"
@@ -44,22 +45,25 @@ def test_reorder_point_of_a_worked_example(frame):
     assert demand.reorder_point(stats).first().recommended_reorder_point == 36
 
 
-@pytest.mark.parametrize("trials", [None, 500])
-def test_certain_outcomes_are_exact_and_unknown_ones_null(frame, trials):
+def test_certain_outcomes_are_exact_and_unknown_ones_null(frame):
     rows = [(1, 2.0, 0.0, 27), (2, 2.0, 0.0, 28), (3, 1.0, 50.0, -1), (4, 2.0, None, 5)]
-    assert chances(risk.stockout_risk(frame(STATS, rows), trials=trials)) == [1, 0, 1, None]
+    assert chances(risk.stockout_risk(frame(STATS, rows))) == [1, 0, 1, None]
 
 
 @pytest.mark.parametrize(
-    ("days", "trials", "tolerance"),
-    [(14, None, 0.001), (7, None, 0.005), (2, None, 0.02), (14, 10_000, 0.02)],
+    ("days", "tolerance"), [(90, 0.001), (14, 0.001), (7, 0.005), (2, 0.02), (1, 0.001)]
 )
-def test_chances_match_the_convolved_distribution(frame, days, trials, tolerance):
+def test_chances_match_the_convolved_distribution(frame, days, tolerance):
     rows = cases(days)
-    scored = risk.stockout_risk(frame(STATS, [row[:4] for row in rows]), days, trials)
+    scored = risk.stockout_risk(frame(STATS, [row[:4] for row in rows]), days)
     assert chances(scored) == pytest.approx([row[4] for row in rows], abs=tolerance)
 
 
+def test_intervals_need_no_python_on_the_executors(spark, tiny_dir):
+    plan = queries.stockout_risk_interval(spark, tiny_dir)._jdf.queryExecution().executedPlan()
+    assert not re.findall("Python|Pandas|Arrow", plan.toString())
+
+
 def test_intervals_are_accurate_and_do_not_depend_on_the_other_rows(frame):
     rows = cases(14)
     stats = frame(STATS, [row[:4] for row in rows])
@@ -118,6 +122,17 @@ class TestDemandModel:
         model_error = sum(abs(row.predicted_units - row.actual_units) for row in rows)
         assert model_error < 0.9 * sum(abs(row.previous_units - row.actual_units) for row in rows)
 
+    def test_the_oldest_sales_inform_it_too(self, spark, sample_dir, monkeypatch):
+        fit, targets = demand_model.fit_blend, set()
+
+        def record(examples, *arguments, **options):
+            targets.update(row.target for row in examples.select("target").distinct().collect())
+            return fit(examples, *arguments, **options)
+
+        monkeypatch.setattr(demand_model, "fit_blend", record)
+        queries.product_demand_model(spark, sample_dir)
+        assert min(targets) == 1 and max(targets) == 77
+
     def test_later_sales_do_not_inform_it(self, predicted, spark, sample_dir):
         shop = CleanedShop(spark, sample_dir)
         earlier = shop.sales.filter(F.col("order_date") < midnight(date(2024, 12, 18)))

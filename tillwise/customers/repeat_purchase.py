@@ -1,5 +1,6 @@
 """The chance that a buyer buys again in the coming quarter."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -13,8 +14,6 @@ from tillwise.operators.reshape import stack
 from tillwise.sources.scratch import materialize
 
 _HORIZON_MONTHS = 3
-# Training looks back to the latest finished quarter, and to the same season a year before.
-_TRAINING_MONTHS_BACK = (3, 12)
 _QUARTER_DAYS = 91
 _YEAR_DAYS = 365
 
@@ -25,13 +24,18 @@ def repeat_purchase_model(
     reviews: DataFrame,
     sessions: DataFrame,
     cutoff: date = date(2024, 10, 1),
+    training_months_back: Sequence[int] = (3, 12),
 ) -> DataFrame:
     """`p_repeat` for each known customer with a sale before `cutoff`, beside what happened.
 
-    A logistic regression learns from the same view of the customers at earlier dates, whose
-    outcomes were all known by `cutoff`. Nothing later or undated reaches the model.
+    A logistic regression learns from the same view of all customers at earlier dates, so it has at
+    most one labelled row per customer for each of `training_months_back`. The default looks at the
+    latest finished quarter and at the same season a year before. Outcomes must be known by
+    `cutoff`, so each lies at least a quarter back. Nothing later or undated reaches the model.
     """
-    dates = [cutoff, *(shift_months(cutoff, -months) for months in _TRAINING_MONTHS_BACK)]
+    if any(months < _HORIZON_MONTHS for months in training_months_back):
+        raise ValueError(f"Training dates must lie at least {_HORIZON_MONTHS} months back")
+    dates = [cutoff, *(shift_months(cutoff, -months) for months in set(training_months_back))]
     views = _customers_as_of(dates, order_sales, reviews, sessions)
     views = materialize(views.join(customers, "customer_id", "left_semi"), "customer-views")
     is_past = F.col("as_of") < F.lit(cutoff)

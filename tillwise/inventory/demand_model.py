@@ -3,28 +3,24 @@
 Most products sell too rarely for their own last period to say much. So demand is split into the
 shop's total volume, which carries growth and season, and the product's share of it. The share is
 a blend of its shares over short and long look-backs, with weights that a regression learns from
-earlier periods. A period is one lead time long; period 0 is the one to predict, and period 1 the
-one before it.
+all earlier periods. A period is one lead time long; period 0 is the one to predict, and period 1
+the one before it.
 """
 
 from collections import Counter
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import day_of
-from tillwise.functions.money import total
+from tillwise.functions.money import or_zero
 from tillwise.inventory.demand import LEAD_DAYS
 from tillwise.operators.learning import fit_blend
 from tillwise.revenue.sales import dated
 from tillwise.sources.scratch import materialize
 
 _LOOK_BACKS = (1, 4, 13, 52)
-# The period to predict, and the earlier ones to learn from.
-_TARGETS = range(9)
-# A closure or a one-off event a year ago may move the forecast by at most this factor.
-_MAX_SEASONAL_FACTOR = 2.0
 
 
 def product_demand_model(
@@ -66,26 +62,32 @@ def product_demand_model(
 
 def _histories(sold: DataFrame) -> DataFrame:
     """Per target period and product sold before it: its `units`, and those of each look-back."""
-    age = F.col("period") - F.col("target")
+    sold_in = F.map_from_entries(F.collect_list(F.struct("period", "sold")))
+    into_the_past = Window.partitionBy("product_id").orderBy("target")
+    look_backs = {
+        f"last_{n}": or_zero(F.sum("units").over(into_the_past.rowsBetween(1, n)))
+        for n in _LOOK_BACKS
+    }
     return (
-        # A product has one row per period, so the fan-out can wait until after the shuffle.
-        sold.repartition("product_id")
-        .withColumn("target", F.explode(F.lit(list(_TARGETS))))
-        .groupBy("product_id", "target")
-        .agg(
-            F.bool_or(age > 0).alias("sold_before"),
-            total("sold", age == 0).alias("units"),
-            *(total("sold", age.between(1, n)).alias(f"last_{n}") for n in _LOOK_BACKS),
-        )
-        .filter("sold_before")
+        # A product has at most one row per period, so the calendar bounds each group.
+        sold.groupBy("product_id")
+        .agg(sold_in.alias("sold_in"), F.max("period").alias("first_period"))
+        .filter(F.col("first_period") > 0)
+        .withColumn("target", F.explode(F.sequence(F.lit(0), "first_period")))
+        .withColumn("units", or_zero(F.try_element_at("sold_in", "target")))
+        .withColumns(look_backs)
+        .filter(F.col("target") < F.col("first_period"))
+        .select("product_id", F.col("target").cast("int"), "units", *look_backs)
     )
 
 
 def _guess(length: int, volumes: Counter) -> Column:
     """The units of a product that keeps its share of the last `length` periods."""
-    before = [sum(volumes[target + age] for age in range(1, length + 1)) for target in _TARGETS]
-    scales = [volumes[target] / max(before[target], 1) for target in _TARGETS]
-    return F.col(f"last_{length}") * F.lit(scales)[F.col("target")]
+    scales = (
+        volumes[target] / max(1, sum(volumes[target + age] for age in range(1, length + 1)))
+        for target in range(max(volumes) + 1)
+    )
+    return F.expr(f"last_{length} * array({', '.join(f'{scale}D' for scale in scales)})[target]")
 
 
 def _next_volume(volumes: Counter, lead_days: int) -> float:
@@ -97,5 +99,4 @@ def _next_volume(volumes: Counter, lead_days: int) -> float:
     year_ago = round(365 / lead_days)
     if not (volumes[year_ago] and volumes[year_ago + 2]):
         return mean_before(0)
-    factor = volumes[year_ago] / mean_before(year_ago)
-    return mean_before(0) * min(max(factor, 1 / _MAX_SEASONAL_FACTOR), _MAX_SEASONAL_FACTOR)
+    return mean_before(0) * volumes[year_ago] / mean_before(year_ago)

@@ -1,51 +1,32 @@
 """The chance that a product runs out before a new order arrives.
 
 Lead-time demand is the total of independent normal daily demands, each floored at 0, and a
-stock-out is demand strictly above the stock. The chance comes from a formula, or from trials.
-Either way a product's figure depends on its own statistics alone, so reruns agree exactly.
+stock-out is demand strictly above the stock. Its cumulants are known exactly, so every figure is
+a column expression of the product's own statistics. Nothing is drawn, and reruns agree exactly.
 """
 
-from collections.abc import Iterator
+import math
+from statistics import NormalDist
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions import normal
 from tillwise.inventory.demand import LEAD_DAYS, reorder_point
 from tillwise.operators.ranking import top
-from tillwise.operators.sizing import task_count
 from tillwise.operators.trend import Z_95
 
-TRIALS = 10_000
-SEED = 42
-# From this lead time on, the formula is at least as close as 10,000 trials.
-_FORMULA_FROM_DAYS = 7
 # The least mean and deviation that `stockout_risk_interval` assumes.
 _MIN_DEMAND = 0.01
 
 
-def stockout_risk(
-    stats: DataFrame, lead_days: int = LEAD_DAYS, trials: int | None = None, seed: int = SEED
-) -> DataFrame:
-    """`demand_stats` with `p_stockout`, to four decimals, and the reorder point.
-
-    The formula is used unless `trials` is given or the lead time is too short for it.
-    """
-    stats = reorder_point(stats, lead_days)
+def stockout_risk(stats: DataFrame, lead_days: int = LEAD_DAYS) -> DataFrame:
+    """`demand_stats` with `p_stockout`, to four decimals, and the reorder point."""
     mean, deviation, stock = map(F.col, ("mean_daily_demand", "std_daily_demand", "stock_units"))
-    if trials is None and lead_days >= _FORMULA_FROM_DAYS:
-        scored = _with_formula_chance(stats, lead_days)
-    else:
-        scored = _with_trials(stats, lead_days, trials or TRIALS, seed)
-    chance = (
-        F.when(stock < 0, 1.0)
-        .when(deviation == 0, (lead_days * mean > stock).cast("double"))
-        .otherwise(F.round("chance", 4))
-    )
-    return scored.withColumn("p_stockout", chance).select(
-        "product_id", mean, deviation, stock, "p_stockout", "recommended_reorder_point"
+    certain = (lead_days * mean > stock).cast("double")
+    chance = F.when(deviation == 0, certain).otherwise(_rounded_chance()).alias("p_stockout")
+    return _worked_out(reorder_point(stats, lead_days), _chance_steps(lead_days)).select(
+        "product_id", mean, deviation, stock, chance, "recommended_reorder_point"
     )
 
 
@@ -56,20 +37,17 @@ def top_stockout_risks(risk: DataFrame, k: int = 5) -> DataFrame:
 
 
 def stockout_risk_interval(
-    stats: DataFrame,
-    lead_days: int = LEAD_DAYS,
-    trials: int = TRIALS,
-    seed: int = SEED,
-    level: float = 0.95,
+    stats: DataFrame, lead_days: int = LEAD_DAYS, trials: int = 10_000, level: float = 0.95
 ) -> DataFrame:
-    """The chance from `trials` with its 95% interval, and the stock that covers `level` of them."""
+    """The chance, where 95% of its shares in `trials` lead times fall, and the stock for `level`."""
     floored = {
         name: F.greatest(name, F.lit(_MIN_DEMAND))
         for name in ("mean_daily_demand", "std_daily_demand")
     }
-    chance = F.round("chance", 4)
+    steps = _chance_steps(lead_days) | _cover_steps(lead_days, level)
+    chance = _rounded_chance()
     error = Z_95 * F.sqrt(chance * (1 - chance) / trials)
-    return _with_trials(stats.withColumns(floored), lead_days, trials, seed, level).select(
+    return _worked_out(stats.withColumns(floored), steps).select(
         "product_id",
         F.round("mean_daily_demand", 2).alias("daily_mean_demand"),
         F.col("stock_units").alias("current_stock"),
@@ -80,70 +58,80 @@ def stockout_risk_interval(
     )
 
 
+def _rounded_chance() -> Column:
+    chance = F.round(_as_probability(F.col("chance")), 4)
+    return F.when(F.col("stock_units") < 0, 1.0).otherwise(chance)
+
+
 def _as_probability(value: Column) -> Column:
     return F.when(value < 0, 0.0).when(value > 1, 1.0).otherwise(value)
 
 
-def _with_formula_chance(stats: DataFrame, lead_days: int) -> DataFrame:
-    """Add `chance` by an Edgeworth series: the normal tail, corrected for the demand's shape.
+def _worked_out(stats: DataFrame, steps: dict[str, str]) -> DataFrame:
+    """Add `steps`, each of which may use those before it and the raw moments `m` of a day.
 
-    In units of its deviation, a day's demand is max(Z + r, 0). Its raw moments `m` are known
-    exactly, each from the two before it. Its cumulants `k` add up over the days, and their
-    standardised sums `g` weigh the Hermite polynomials `h` of the standardised stock `z`.
+    In units of its deviation, a day's demand is max(Z + r, 0). Each moment follows from the two
+    before it, and `m0` is the chance of any demand at all.
     """
-    steps = {
-        "days": f"double({lead_days})",
+    moments = {
         "steadiness": "try_divide(mean_daily_demand, std_daily_demand)",
         # Beyond 8 no day is ever floored, and larger raw moments would only cancel badly.
         "r": "if(steadiness > 8, 8, steadiness)",
         "m0": normal.upper_tail("-r"),
         "m1": f"r * m0 + {normal.density('r')}",
         **{f"m{n}": f"r * m{n - 1} + {n - 1} * m{n - 2}" for n in range(2, 6)},
-        "k1": "m1 + (steadiness - r)",
-        "k2": "m2 - m1 * m1",
-        "k3": "m3 - m1 * m2 - 2 * k2 * m1",
-        "k4": "m4 - m1 * m3 - 3 * k2 * m2 - 3 * k3 * m1",
-        "k5": "m5 - m1 * m4 - 4 * k2 * m3 - 6 * k3 * m2 - 4 * k4 * m1",
-        **{f"g{n}": f"days * k{n} / pow(days * k2, {n} / 2)" for n in range(3, 6)},
-        "z": "(try_divide(stock_units, std_daily_demand) - days * k1) / sqrt(days * k2)",
-        **{f"h{n}": normal.hermite(n, "z") for n in (2, 3, 4, 5, 6, 8)},
-        "correction": (
-            "g3 * h2 / 6 + g4 * h3 / 24 + g3 * g3 * h5 / 72"
-            " + g5 * h4 / 120 + g3 * g4 * h6 / 144 + pow(g3, 3) * h8 / 1296"
-        ),
-        "series": f"{normal.upper_tail('z')} + {normal.density('z')} * correction",
     }
-    worked = stats.selectExpr("*", *(f"{step} AS {name}" for name, step in steps.items()))
-    return worked.select(*stats.columns, _as_probability(F.col("series")).alias("chance"))
+    return stats.selectExpr("*", *(f"{sql} AS {name}" for name, sql in (moments | steps).items()))
 
 
-def _with_trials(
-    stats: DataFrame, lead_days: int, trials: int, seed: int, level: float = 0.95
-) -> DataFrame:
-    """Add the `chance` of a stock-out over the trials, and the stock to `cover` `level` of them.
+def _cumulant_steps(k: str, m: str) -> dict[str, str]:
+    """The first five cumulants, under the prefix `k`, of the raw moments under the prefix `m`."""
+    return {
+        f"{k}1": f"{m}1 + (steadiness - r)",
+        f"{k}2": f"{m}2 - {m}1 * {m}1",
+        f"{k}3": f"{m}3 - {m}1 * {m}2 - 2 * {k}2 * {m}1",
+        f"{k}4": f"{m}4 - {m}1 * {m}3 - 3 * {k}2 * {m}2 - 3 * {k}3 * {m}1",
+        f"{k}5": f"{m}5 - {m}1 * {m}4 - 4 * {k}2 * {m}3 - 6 * {k}3 * {m}2 - 4 * {k}4 * {m}1",
+    }
 
-    Every task draws the same standard normal days from `seed` and scales them to each of its
-    products, so trials never become rows and partitioning cannot change a result.
+
+def _chance_steps(days: int) -> dict[str, str]:
+    """The `chance`, summed over the binomial number `n` of days that have any demand.
+
+    One such day is exact. The total of several is smooth, and takes an Edgeworth series: the normal
+    tail at the standardised stock `z`, corrected by the standardised cumulants `g` of such a day.
     """
+    h = {degree: normal.hermite(degree, "z") for degree in (2, 3, 4, 5, 6, 8)}
+    correction = (
+        f"g3 * {h[2]} / 6 / sqrt(n) + (g4 * {h[3]} / 24 + g3 * g3 * {h[5]} / 72) / n"
+        f" + (g5 * {h[4]} / 120 + g3 * g4 * {h[6]} / 144 + pow(g3, 3) * {h[8]} / 1296) / pow(n, 1.5)"
+    )
+    series = f"{normal.upper_tail('z')} + {normal.density('z')} * ({correction})"
+    ways = ", ".join(f"{math.log(math.comb(days, n))}D" for n in range(days + 1))
+    weight = f"exp(array({ways})[n] + n * ln(m0) + ({days} - n) * ln(greatest(1 - m0, 1e-300)))"
+    counts = f"sequence(1, {days})"
+    return {
+        **{f"t{n}": f"m{n} / m0" for n in range(1, 6)},
+        **_cumulant_steps("c", "t"),
+        **{f"g{n}": f"c{n} / pow(c2, {n} / 2)" for n in range(3, 6)},
+        "stock": "try_divide(stock_units, std_daily_demand)",
+        "one_day": f"{normal.upper_tail('stock - steadiness')} / m0",
+        "scores": f"transform({counts}, n -> (stock - n * c1) / sqrt(n * c2))",
+        "terms": f"zip_with({counts}, scores, (n, z) -> {weight} * if(n = 1, one_day, {series}))",
+        "chance": "aggregate(terms, 0D, (total, term) -> total + term)",
+    }
 
-    @F.pandas_udf("chance double, cover double")
-    def outcome(
-        batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]],
-    ) -> Iterator[pd.DataFrame]:
-        draws = np.random.default_rng(seed).standard_normal((lead_days, trials))
-        days = np.empty_like(draws)
-
-        def judge(mean: float, deviation: float, stock: float) -> tuple[float, float]:
-            if np.isnan(mean + deviation + stock):
-                return np.nan, np.nan
-            np.add(np.multiply(draws, deviation, out=days), mean, out=days)
-            demand = days.clip(min=0, out=days).sum(axis=0)
-            return np.count_nonzero(demand > stock) / trials, np.quantile(demand, level)
-
-        for batch in batches:
-            yield pd.DataFrame(map(judge, *batch), columns=["chance", "cover"], dtype=float)
-
-    judged = outcome("mean_daily_demand", "std_daily_demand", F.col("stock_units").cast("double"))
-    # A row is a few bytes but many draws, so its size must not decide the number of tasks.
-    spread = stats.repartition(task_count(stats))
-    return spread.withColumn("outcome", judged).select(*stats.columns, "outcome.*")
+
+def _cover_steps(days: int, level: float) -> dict[str, str]:
+    """The stock to `cover` this share of lead times, by a Cornish-Fisher expansion."""
+    z = NormalDist().inv_cdf(level)
+    quantile = (
+        f"{z} + skew * {(z**2 - 1) / 6} + excess * {(z**3 - 3 * z) / 24}"
+        f" + skew * skew * {(5 * z - 2 * z**3) / 36}"
+    )
+    return {
+        **_cumulant_steps("k", "m"),
+        "skew": f"k3 / pow(k2, 1.5) / sqrt({days})",
+        "excess": f"k4 / pow(k2, 2) / {days}",
+        "cover": f"std_daily_demand * ({days} * k1 + sqrt({days} * k2) * ({quantile}))",
+    }
