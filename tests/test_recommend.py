@@ -3,6 +3,7 @@ import random
 from collections import Counter, defaultdict
 from datetime import datetime
 
+import numpy as np
 import pytest
 
 from tests.compare import assert_rows, sql_rows
@@ -30,6 +31,17 @@ def all_cosines(rows) -> dict[tuple[int, int], tuple[float, int]]:
     }
 
 
+def nearest(rows, k: int) -> list[tuple]:
+    others = defaultdict(list)
+    for (a, b), (cosine, shared) in all_cosines(rows).items():
+        others[a].append((-round(cosine, 9), b, cosine, shared))
+    return [
+        (a, rank, *neighbour[1:])
+        for a in others
+        for rank, neighbour in enumerate(sorted(others[a])[:k], start=1)
+    ]
+
+
 class TestShortlist:
     @pytest.fixture
     def owned(self, frame):
@@ -42,14 +54,23 @@ class TestShortlist:
         )
         assert_rows(picks, [(1, 1, 30, math.sqrt(0.5)), (1, 2, 40, 0.0)])
 
-    def test_a_list_too_long_to_copy_to_every_task_is_refused(self, owned):
-        with pytest.raises(ValueError, match="neighbours"):
-            shortlist.recommend_items(owned, owned, shortlist=range(shortlist.MAX_SHORTLIST + 1))
+    def test_a_list_of_two_thousand_equals_brute_force(self, frame):
+        dice = np.random.default_rng(1)
+        units = dice.integers(1, 5, (300, 2_000)) * (dice.random((300, 2_000)) < 0.01)
+        units[0, :1_100] = units[1, 1_100:] = 1
+        rows = [(*map(int, cell), int(units[cell])) for cell in zip(*units.nonzero())]
+        vectors = units / np.linalg.norm(units, axis=0)
+        scores = np.where(units > 0, -1, units @ (vectors.T @ vectors))
+        expected = [
+            (customer, pick, int(product), float(scores[customer, product]))
+            for customer, best in enumerate(np.argsort(-scores.round(9), kind="stable")[:, :3])
+            for pick, product in enumerate(best, start=1)
+        ]
+        assert_rows(shortlist.recommend_best_sellers(frame(INTERACTIONS, rows), 2_000), expected)
 
-    def test_a_basket_beyond_any_list_is_not_paired_up(self, frame):
-        owned = frame(INTERACTIONS, [(1, n, 1) for n in range(shortlist.MAX_SHORTLIST + 1)])
-        with pytest.raises(Exception, match="neighbours"):
-            shortlist.item_cosine_similarity(owned).collect()
+    def test_a_basket_of_several_blocks_gives_each_pair_once(self, frame):
+        cosines = shortlist.item_cosine_similarity(frame(INTERACTIONS, [(1, n, 1) for n in range(600)]))
+        assert_rows(cosines.groupBy("similarity").count(), [(1.0, 600 * 600)])
 
 
 class TestBulkBuyers:
@@ -69,17 +90,8 @@ class TestBulkBuyers:
 
     @pytest.mark.parametrize("basket_limit", [2, 15, 500])
     def test_nearest_neighbours_stay_exact(self, frame, rows, basket_limit):
-        others = defaultdict(list)
-        for (a, b), (cosine, shared) in all_cosines(rows).items():
-            others[a].append((-round(cosine, 9), b, cosine, shared))
-        expected = [
-            (a, rank, *neighbour[1:])
-            for a in others
-            for rank, neighbour in enumerate(sorted(others[a])[:4], start=1)
-        ]
-        assert_rows(
-            similarity.nearest_neighbours(frame(INTERACTIONS, rows), 4, basket_limit), expected
-        )
+        found = similarity.nearest_neighbours(frame(INTERACTIONS, rows), 4, basket_limit)
+        assert_rows(found, nearest(rows, 4))
 
     @pytest.mark.parametrize(("least", "min_shared"), [(0.3, 3), (0.8, 1)])
     def test_similar_pairs_stay_exact(self, frame, rows, least, min_shared):
@@ -93,13 +105,23 @@ class TestBulkBuyers:
         )
         assert_rows(found, expected)
 
-    def test_sketches_miss_no_pair_that_rests_on_them(self, frame, rows):
-        pairs = all_cosines(rows).items()
-        expected = [
-            (a, b, cosine) for (a, b), (cosine, _) in pairs if a < b and round(cosine, 9) >= 0.5
-        ]
-        found = similarity.sketched_similar_pairs(frame(INTERACTIONS, rows), basket_limit=15)
-        assert_rows(found, expected)
+    @pytest.mark.parametrize("basket_limit", [15, 500])
+    def test_one_pairing_gives_the_neighbours_of_two_dates(self, frame, rows, basket_limit):
+        marked = [(*row, n % 3 > 0) for n, row in enumerate(rows)]
+        owned = frame(f"{INTERACTIONS}, earlier boolean", marked)
+        then, now = similarity.neighbours_then_and_now(owned, 4, basket_limit)
+        assert_rows(then, nearest([row[:3] for row in marked if row[3]], 4))
+        assert_rows(now, nearest(rows, 4))
+
+    def test_sketches_keep_their_recall_and_error(self, frame, rows, monkeypatch):
+        monkeypatch.delattr(baskets, "ordinary_terms")
+        true = {(a, b): cosine for (a, b), (cosine, _) in all_cosines(rows).items() if a < b}
+        sketched = similarity.sketched_similar_pairs(frame(INTERACTIONS, rows)).collect()
+        found = {(a, b): cosine for a, b, cosine in sketched}
+        strong = {pair for pair, cosine in true.items() if cosine >= 0.6}
+        assert len(strong & found.keys()) >= 0.97 * len(strong) > 500
+        assert len(found) == len(sketched) and 0.5 <= min(found.values()) <= max(found.values()) <= 1
+        assert found == pytest.approx({pair: true[pair] for pair in found}, abs=0.0901)
 
     def test_a_customer_who_owns_the_whole_range_costs_a_few_pairs_per_product(
         self, spark, monkeypatch
@@ -120,18 +142,19 @@ class TestBulkBuyers:
         assert sum(pairs.count() for pairs in measured) < 15 * 20_000
 
 
-def test_sketches_find_the_strong_pairs_with_exact_values(spark, sample_dir):
+@pytest.mark.parametrize("max_error", [0, 0.09])
+def test_sketches_find_the_strong_pairs_within_the_error(spark, sample_dir, max_error):
     statement = """-- uses: product_cosines
         SELECT product_id, other_product_id, similarity FROM product_cosines
         WHERE product_id < other_product_id AND similarity > 0.39"""
     true = {(a, b): cosine for a, b, cosine in sql_rows(sample_dir, statement)}
     owned = interaction_matrix(CleanedShop(spark, sample_dir).sales, top_items=None)
-    sketched = similarity.sketched_similar_pairs(owned, 0.4).collect()
+    sketched = similarity.sketched_similar_pairs(owned, 0.4, max_error).collect()
     found = {(a, b): cosine for a, b, cosine in sketched}
     strong = {pair for pair, cosine in true.items() if cosine >= 0.5}
     assert len(strong) >= 10
     assert len(strong & found.keys()) >= 0.97 * len(strong)
-    assert found == pytest.approx({pair: true[pair] for pair in found})
+    assert found == pytest.approx({pair: true[pair] for pair in found}, abs=max_error + 1e-7)
 
 
 class TestLearnedRecommendations:

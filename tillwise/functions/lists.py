@@ -1,4 +1,4 @@
-"""Filters on lists of values."""
+"""Long lists of values as expressions."""
 
 from collections.abc import Collection
 from datetime import date
@@ -11,3 +11,7 @@ def is_among(col: str, values: Collection[int | date]) -> Column:
     """`isin` for a long list of ids or dates, which it would hand to the JVM one at a time."""
     literals = (f"DATE '{v}'" if isinstance(v, date) else f"{v:d}L" for v in sorted(values))
     return F.expr(f"{col} IN ({', '.join(literals)})") if values else F.lit(False)
+
+
+def id_array(ids: Collection[int]) -> Column:
+    return F.expr(f"array({', '.join(f'{each:d}L' for each in ids)})").cast("array<bigint>")

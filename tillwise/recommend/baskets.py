@@ -1,87 +1,77 @@
 """Finding the pairs of products that share a customer, however much one customer buys.
 
 A product is a vector of quantities by customer, and a customer's basket is all they ever bought.
-An ordinary basket holds at most `BASKET_LIMIT` products, so pairing them up costs a bounded
-amount per row. A bulk basket, such as a reseller's, is never gathered or paired up. Instead a
-bound on the cosine picks the pairs in it that can matter, and only those are measured. Nothing
-is sampled or cut off, so results stay exact.
+An ordinary basket holds at most `BASKET_LIMIT` products, and is paired up in blocks at a bounded
+cost per row. Beyond that size it is cheaper not to: in a bulk basket, such as a reseller's, a
+bound on the cosine picks the pairs that can matter, and only those are measured. That concerns
+only the products in such baskets. Nothing is sampled or cut off, so results stay exact.
 
-An *entry* is a row of `customer_id`, `product_id`, `quantity` and `square`, the squared length
-of the product's whole vector. A *term* is what one customer adds to a pair's cosine.
+An *entry* is a row of `customer_id`, `product_id` and `quantity`, with figures of the product's
+whole vector. A *term* is what one customer adds to a pair's cosine.
 """
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.operators.pairing import BLOCK_ROWS, large_groups, pairs_within
 from tillwise.operators.ranking import top_per_group, with_group_rank, with_position
 from tillwise.operators.sizing import task_count
 from tillwise.operators.skew import lookup
 from tillwise.sources.scratch import materialize
 
-BASKET_LIMIT = 500
+BASKET_LIMIT = 4_000
 PAIR = ["product_id", "other_product_id"]
 
 # Similarities are compared at nine decimals, so a bound must leave at least this much room.
 _SLACK = 2e-9
 
 
-def vector_entries(interactions: DataFrame) -> DataFrame:
+def vector_figures(interactions: DataFrame) -> DataFrame:
+    """Per product: its vector's squared length, its `buyers`, all `units` and the `peak` one."""
     quantity = F.col("quantity").cast("double")
-    squares = interactions.groupBy("product_id").agg(F.sum(quantity * quantity).alias("square"))
-    return lookup(interactions, squares, "product_id").select(
-        "customer_id", "product_id", quantity, "square"
+    return interactions.groupBy("product_id").agg(
+        F.sum(quantity * quantity).alias("square"),
+        F.count("*").alias("buyers"),
+        F.sum(quantity).alias("units"),
+        F.max(quantity).alias("peak"),
     )
 
 
-def split_baskets(interactions: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None]:
-    """The entries of ordinary baskets, and those of bulk baskets if there are any.
-
-    Bulk buyers fall into tiers by the order of magnitude of their baskets. A bulk entry also has
-    a `reach`: the length of its product's unit vector over the buyers of its tier and above.
-    """
-    entries = vector_entries(interactions)
-    bulk_buyers = (
-        interactions.groupBy("customer_id")
-        .count()
-        .filter(F.col("count") > limit)
-        .select("customer_id", F.floor(F.log2("count")).alias("tier"))
-    )
-    if bulk_buyers.isEmpty():
-        return entries, None
-    tiered = materialize(lookup(entries, bulk_buyers, "customer_id", "left"), "entries")
-    bulk = materialize(_with_reach(tiered.filter("tier IS NOT NULL")), "bulk-entries")
-    return tiered.filter("tier IS NULL").drop("tier"), bulk
+def vector_entries(interactions: DataFrame) -> DataFrame:
+    figured = lookup(interactions, vector_figures(interactions), "product_id")
+    return figured.withColumn("quantity", F.col("quantity").cast("double"))
 
 
-def by_customer(entries: DataFrame) -> GroupedData:
-    """Group baskets of a bounded size for work that is far larger than their bytes.
+def split_baskets(interactions: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None]:
+    """The entries of ordinary baskets, and those of bulk baskets if there are any."""
+    sizes = large_groups(interactions, "customer_id", "basket_size", min(limit, BLOCK_ROWS))
+    sizes = materialize(sizes, "large-baskets")
+    entries = lookup(vector_entries(interactions), sizes, "customer_id", "left")
+    is_bulk = F.coalesce(F.col("basket_size") > limit, F.lit(False))
+    bulk = None if sizes.filter(is_bulk).isEmpty() else entries.filter(is_bulk)
+    return entries.filter(~is_bulk), bulk
 
-    A fixed number of partitions keeps adaptive execution from merging them by size.
-    """
-    return entries.repartition(task_count(entries), "customer_id").groupBy("customer_id")
 
+def pair_up(entries: DataFrame, *carried: str) -> DataFrame:
+    """Structs `a` and `b` for every two entries of a basket, lower product id first."""
+    fields = ["product_id", "quantity", "square", *carried]
+    return pairs_within(entries, "customer_id", fields, F.col("basket_size"))
 
-def pair_up(entries: DataFrame) -> DataFrame:
-    """Structs `a` and `b` for every two entries of an ordinary basket, lower product id first."""
-    entry = F.struct("product_id", "quantity", "square")
-    return (
-        by_customer(entries)
-        .agg(F.sort_array(F.collect_list(entry)).alias("basket"))
-        .select("basket", F.posexplode("basket").alias("before", "b"))
-        .select(F.explode(F.slice("basket", 1, F.col("before"))).alias("a"), "b")
-    )
 
+def ordinary_terms(entries: DataFrame, min_similarity: float | None = None) -> DataFrame:
+    """All terms, but for pairs that the figures of their two vectors keep below `min_similarity`.
 
-def ordinary_terms(entries: DataFrame) -> DataFrame:
-    return _as_terms(pair_up(entries))
+    No customer adds more to a dot product than their quantity of one product times the other's
+    peak (Bayardo et al., "Scaling Up All Pairs Similarity Search", 2007).
+    """
+    if min_similarity is None:
+        return _as_terms(pair_up(entries))
+    most = F.expr("least(a.units * b.peak, b.units * a.peak) / sqrt(a.square * b.square)")
+    return _as_terms(pair_up(entries, "units", "peak").filter(most >= min_similarity - _SLACK))
 
 
 def measured_terms(pairs: DataFrame, entries: DataFrame) -> DataFrame:
-    """The terms of the given distinct `pairs` over `entries`.
-
-    Each pair walks its shorter vector and looks the customers up in the longer one, so a pair
-    with a best seller costs no more than its other product's buyers.
-    """
+    """The terms of the given distinct `pairs` over `entries`."""
     sizes = entries.groupBy("product_id").agg(F.struct(F.count("*"), "product_id").alias("size"))
     ends = (
         pairs.select(*PAIR)
@@ -92,11 +82,20 @@ def measured_terms(pairs: DataFrame, entries: DataFrame) -> DataFrame:
             F.greatest("size", "other_size")["product_id"].alias("longer"),
         )
     )
-    entry = F.struct("product_id", "quantity", "square")
+    cells = entries.select("customer_id", "product_id", "quantity", "square")
+    return _as_terms(shared_entries(ends, cells))
+
+
+def shared_entries(ends: DataFrame, entries: DataFrame) -> DataFrame:
+    """The entries `a` and `b` of each customer who has both the `shorter` and the `longer` product.
+
+    A pair walks its shorter vector and looks the customers up in the longer one, so a pair with a
+    best seller costs no more than its other product's buyers.
+    """
+    entry = F.struct(*(name for name in entries.columns if name != "customer_id"))
     cells = entries.select("customer_id", "product_id", entry)
     walked = lookup(ends, cells.toDF("customer_id", "shorter", "a"), "shorter")
-    shared = lookup(walked, cells.toDF("customer_id", "longer", "b"), ["customer_id", "longer"])
-    return _as_terms(shared)
+    return lookup(walked, cells.toDF("customer_id", "longer", "b"), ["customer_id", "longer"])
 
 
 def _as_terms(paired: DataFrame) -> DataFrame:
@@ -195,8 +194,14 @@ def _as_pairs(partnered: DataFrame) -> DataFrame:
     return ordered.toDF(*PAIR)
 
 
-def _with_reach(bulk: DataFrame) -> DataFrame:
-    """Describe each entry's vector from its tier up: `reach`, `buyers_left` and `direction`."""
+def with_reach(bulk: DataFrame) -> DataFrame:
+    """Save the bulk entries with the `reach`, `buyers_left` and `direction` of their vectors.
+
+    Bulk buyers fall into tiers by the order of magnitude of their baskets. An entry's reach is the
+    length of its product's unit vector over the buyers of its tier and above.
+    """
+    tier = F.floor(F.log2("basket_size")).alias("tier")
+    bulk = bulk.select("customer_id", "product_id", "quantity", "square", tier)
     mass = F.col("quantity") * F.col("quantity") / F.col("square")
     from_here_up = Window.partitionBy("product_id").orderBy(F.desc("tier"))
     tails = (
@@ -214,4 +219,4 @@ def _with_reach(bulk: DataFrame) -> DataFrame:
             F.bit_xor("fingerprint").over(from_here_up).alias("direction"),
         )
     )
-    return lookup(bulk, tails, ["product_id", "tier"])
+    return materialize(lookup(bulk, tails, ["product_id", "tier"]), "bulk-entries")

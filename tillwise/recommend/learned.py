@@ -18,7 +18,7 @@ from tillwise.operators.ranking import with_position
 from tillwise.operators.sizing import task_count
 from tillwise.operators.skew import lookup
 from tillwise.recommend.neighbours import best_picks, neighbour_votes
-from tillwise.recommend.similarity import at_nine_decimals, nearest_neighbours
+from tillwise.recommend.similarity import at_nine_decimals, neighbours_then_and_now
 from tillwise.sources.scratch import materialize
 
 _PURCHASE = ["customer_id", "product_id"]
@@ -49,12 +49,14 @@ def learned_recommendations(
     )
     is_recent = F.col("first_bought") >= midnight(shift_months(cutoff, -replay_months))
     recent = purchases.filter(is_recent)
-    replay = _candidates(purchases.filter(~is_recent), k, audience=recent)
+    owned = purchases.select(*_PURCHASE, F.lit(1).alias("quantity"), (~is_recent).alias("earlier"))
+    then, now = neighbours_then_and_now(owned, k)
+    replay = _candidates(owned.filter("earlier"), then, k, audience=recent)
     examples = materialize(replay.join(recent, _PURCHASE, "left"), "ranking-examples")
     score = fit_probability(examples, _features(), F.col("first_bought").isNotNull())
     if score is None:
         score = F.col("affinity") + 1e-3 * F.log1p("buyers")
-    return best_picks(_candidates(purchases, k).withColumn("score", at_nine_decimals(score)), k)
+    return best_picks(_candidates(owned, now, k).withColumn("score", at_nine_decimals(score)), k)
 
 
 def _features() -> list[Column]:
@@ -72,10 +74,10 @@ def _features() -> list[Column]:
     ]
 
 
-def _candidates(purchases: DataFrame, k: int, audience: DataFrame | None = None) -> DataFrame:
+def _candidates(
+    owned: DataFrame, neighbours: DataFrame, k: int, audience: DataFrame | None = None
+) -> DataFrame:
     """At least `k` unowned products per buyer, if there are that many, with their evidence."""
-    owned = purchases.select(*_PURCHASE, F.lit(1).alias("quantity"))
-    neighbours = nearest_neighbours(owned, k)
     buyers = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
     popularity = with_position(buyers, [F.desc("buyers"), "product_id"], "rank")
     if audience is not None:

@@ -6,7 +6,7 @@ They use cleaned sales: a repeated line counts once, and a return does not undo
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.cleaning.shop import CleanedShop
-from tillwise.recommend import interactions, learned, neighbours, shortlist, similarity
+from tillwise.recommend import interactions, learned, neighbours, rules, shortlist, similarity
 
 
 def _whole_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,3 +63,9 @@ def learned_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten new products per customer, ranked by a model of the history before October 2024."""
     shop = CleanedShop(spark, data_dir)
     return learned.learned_recommendations(shop.sales, shop.customers, shop.products)
+
+
+def basket_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which product to suggest for a cart that holds one or two others."""
+    shop = CleanedShop(spark, data_dir)
+    return rules.basket_rules(shop.items, shop.orders)

@@ -1,10 +1,10 @@
 """Recommendations among a short list of best sellers.
 
-The length of the list bounds every basket and the whole similarity matrix, whatever the number
-of customers. For the whole range, see `tillwise.recommend.neighbours`.
+Every listed product is scored for every buyer, so the work per customer grows with the length of
+the list. For the whole range, see `tillwise.recommend.neighbours`.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 import numpy as np
@@ -13,52 +13,51 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import midnight
-from tillwise.functions.lists import is_among
+from tillwise.functions.lists import id_array, is_among
 from tillwise.functions.money import ratio
+from tillwise.operators.pairing import large_groups, pairs_within
 from tillwise.operators.reshape import stack
-from tillwise.recommend.baskets import PAIR, by_customer
+from tillwise.operators.sizing import task_count
+from tillwise.operators.skew import lookup
+from tillwise.recommend.baskets import PAIR
 from tillwise.recommend.interactions import (
     SHORTLIST_SIZE,
     best_sellers,
     identified,
     purchase_counts,
 )
+from tillwise.recommend.neighbours import best_picks
 from tillwise.sources.scratch import materialize
 
-# The matrix of this many products takes 8 MB, and every executor gets a copy.
-MAX_SHORTLIST = 1_000
+# A task holds about this many similarities, and as many scores, at a time.
+_TILE_CELLS = 1 << 20
 
-_TOO_LONG = f"A shortlist holds at most {MAX_SHORTLIST} products; use nearest neighbours instead"
-_PICKS = "customer_id bigint, pick int, product_id bigint, score double"
 
-
-def item_cosine_similarity(interactions: DataFrame) -> DataFrame:
+def item_cosine_similarity(interactions: DataFrame, longest_basket: int | None = None) -> DataFrame:
     """The cosine of all listed products that share a customer: both ways, and each with itself.
 
-    Each task adds up its customers' dot products before the shuffle, and the diagonal of those
-    sums holds the squared lengths, so the interactions are read once.
+    Each task adds up its customers' dot products before the shuffle. A caller who knows roughly
+    the `longest_basket` saves the pass that measures the baskets.
     """
+    entries = interactions.withColumn("quantity", F.col("quantity").cast("double"))
+    squares = entries.groupBy("product_id").agg(F.expr("sum(quantity * quantity) AS dot"))
+    size = F.lit(longest_basket)
+    if longest_basket is None:
+        sizes = large_groups(entries, "customer_id", "basket_size")
+        entries, size = lookup(entries, sizes, "customer_id", "left"), F.col("basket_size")
     own_square = F.max(F.when(F.col("product_id") == F.col("other_product_id"), F.col("dot")))
-    square, other_square = (
-        own_square.over(Window.partitionBy(side)) for side in ("product_id", "other_product_id")
-    )
+    square, other_square = (own_square.over(Window.partitionBy(side)) for side in PAIR)
     similarity = F.least(F.col("dot") / F.sqrt(square * other_square), F.lit(1.0))
     return (
-        _baskets(interactions)
-        .withColumn("a", F.explode("basket"))
-        .withColumn("b", F.explode("basket"))
+        pairs_within(entries, "customer_id", ["product_id", "quantity"], size)
         .groupBy(F.col("a.product_id"), F.col("b.product_id").alias("other_product_id"))
-        .agg(F.sum(F.col("a.quantity") * F.col("b.quantity")).alias("dot"))
-        .select("product_id", "other_product_id", similarity.alias("similarity"))
+        .agg(F.expr("sum(a.quantity * b.quantity) AS dot"))
+        .select(F.stack(F.lit(2), *PAIR, *reversed(PAIR)).alias(*PAIR), "dot")
+        .union(squares.select("product_id", "product_id", "dot"))
+        .select(*PAIR, similarity.alias("similarity"))
     )
 
 
-def _baskets(interactions: DataFrame) -> DataFrame:
-    entry = F.struct("product_id", F.col("quantity").cast("double").alias("quantity"))
-    basket = F.when(F.count("*") <= MAX_SHORTLIST, F.collect_list(entry))
-    return by_customer(interactions).agg(basket.otherwise(F.raise_error(_TOO_LONG)).alias("basket"))
-
-
 def recommend_items(
     interactions: DataFrame,
     similarity: DataFrame,
@@ -70,43 +69,66 @@ def recommend_items(
 
     A product scores the sum of its similarity to each owned product times the owned quantity.
     All of `shortlist`, by default the products in `similarity`, are eligible even at a score of 0.
+
+    The similarities stay distributed. The products on offer are dealt into blocks, narrower the
+    longer the list is, and a task multiplies one group of customers by one block.
     """
     if customers is not None:
         interactions = interactions.join(customers, "customer_id", "left_semi")
     if shortlist is None:
-        shortlist = _ids(similarity.select("product_id").distinct().limit(MAX_SHORTLIST + 1))
-    _check_length(len(shortlist))
-    is_listed = is_among("product_id", shortlist)
-    cells = similarity.filter(is_listed & is_among("other_product_id", shortlist)).toArrow()
-    return _baskets(interactions.filter(is_listed)).mapInArrow(_picker(shortlist, cells, k), _PICKS)
+        similarity = materialize(similarity, "similarities")
+        listed = materialize(similarity.select("product_id").distinct(), "shortlist")
+        interactions, length = interactions.join(listed, "product_id", "left_semi"), listed.count()
+    else:
+        one_row = interactions.sparkSession.range(1, numPartitions=1)
+        listed = one_row.select(F.explode(id_array(shortlist)).alias("product_id"))
+        similarity = similarity.filter(is_among("other_product_id", shortlist))
+        interactions, length = interactions.filter(is_among("product_id", shortlist)), len(shortlist)
+
+    def tiles(rows: DataFrame, key: str, own: str, other: str):
+        copies = F.expr(f"explode(sequence(0, {counts[other] - 1})) AS {other}")
+        dealt = rows.select("*", F.expr(f"pmod(hash({key}), {counts[own]}) AS {own}"), copies)
+        return dealt.groupBy("group", "block")
+
+    counts = {"group": task_count(interactions), "block": 1 + length * length // _TILE_CELLS}
+    offers = listed.selectExpr("product_id", "product_id", "0D")
+    cells = similarity.select(*PAIR, "similarity").union(offers)
+    best_of_blocks = (
+        tiles(interactions, "customer_id", "group", "block")
+        .cogroup(tiles(cells, "other_product_id", "block", "group"))
+        .applyInArrow(_picker(k), "customer_id bigint, product_id bigint, score double")
+    )
+    return best_picks(best_of_blocks, k)
 
 
-def _picker(shortlist: Sequence[int], cells: pa.Table, k: int) -> Callable:
-    """A function from batches of baskets to their picks, which carries the similarity matrix.
+def _picker(k: int):
+    """A function from some customers' purchases and a block of similarities to their best offers.
 
     As a join, every purchase would become a row per listed product, at several times the cost.
     """
-    ids = np.array(sorted(shortlist), dtype=np.int64)
-    matrix = np.zeros((len(ids), len(ids)))
-    matrix[tuple(ids.searchsorted(cells[side]) for side in PAIR)] = cells["similarity"]
-
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            entries = batch["basket"].flatten()
-            buyers = batch["basket"].value_parent_indices().to_numpy()
-            units = np.zeros((len(batch), len(ids)))
-            units[buyers, ids.searchsorted(entries.field("product_id"))] = entries.field("quantity")
-            scores = np.where(units > 0, np.nan, np.einsum("cp,pq->cq", units, matrix))
+
+    def pick(owned: pa.Table, cells: pa.Table) -> pa.Table:
+        owned = owned.sort_by("customer_id")
+        customers, buyer = np.unique(owned["customer_id"].to_numpy(), return_inverse=True)
+        offered, column = np.unique(cells["other_product_id"].to_numpy(), return_inverse=True)
+        bought, sources = owned["product_id"].to_numpy(), cells["product_id"].to_numpy()
+        ids = np.unique(np.concatenate([bought, sources, offered]))
+        matrix = np.zeros((len(ids), len(offered)))
+        np.add.at(matrix, (ids.searchsorted(sources), column), cells["similarity"].to_numpy())
+        bought, quantities = ids.searchsorted(bought), owned["quantity"].to_numpy()
+        picks, at_once = [], 1 + _TILE_CELLS // (1 + len(ids))
+        for first in range(0, 1 + len(customers), at_once):
+            rows = slice(*buyer.searchsorted([first, first + at_once]))
+            units = np.zeros((min(at_once, len(customers) - first), len(ids)))
+            units[buyer[rows] - first, bought[rows]] = quantities[rows]
+            is_owned = units[:, ids.searchsorted(offered)] > 0
+            scores = np.where(is_owned, np.nan, np.einsum("cp,pq->cq", units, matrix))
             best = np.argsort(-scores.round(9), axis=1, kind="stable")[:, :k]
-            buyer, place = np.nonzero(np.take_along_axis(units, best, axis=1) == 0)
-            chosen = best[buyer, place]
-            columns = {
-                "customer_id": batch["customer_id"].take(buyer),
-                "pick": place.astype(np.int32) + 1,
-                "product_id": ids[chosen],
-                "score": scores[buyer, chosen],
-            }
-            yield pa.record_batch(columns)
+            who, place = np.nonzero(~np.take_along_axis(is_owned, best, axis=1))
+            chosen = best[who, place]
+            columns = [customers[first + who], offered[chosen], scores[who, chosen]]
+            picks.append(pa.table(columns, ["customer_id", "product_id", "score"]))
+        return pa.concat_tables(picks)
 
     return pick
 
@@ -115,14 +137,8 @@ def _ids(products: DataFrame) -> list[int]:
     return [row.product_id for row in products.collect()]
 
 
-def _check_length(length: int) -> None:
-    if length > MAX_SHORTLIST:
-        raise ValueError(_TOO_LONG)
-
-
 def _shortlisted(sales: DataFrame, top_items: int) -> tuple[list[int], DataFrame]:
     """The ids of the best sellers, most sold first, and the interactions with them."""
-    _check_length(top_items)
     counts = materialize(purchase_counts(sales), "purchases")
     shortlist = _ids(best_sellers(counts, top_items).orderBy("popularity_rank"))
     return shortlist, identified(counts).filter(is_among("product_id", shortlist))
@@ -133,7 +149,12 @@ def recommend_best_sellers(
 ) -> DataFrame:
     """`recommend_items` over the `top_items` products that are on the most `sales` lines."""
     shortlist, owned = _shortlisted(sales, top_items)
-    return recommend_items(owned, item_cosine_similarity(owned), k, shortlist=shortlist)
+    return _picks(owned, shortlist, k)
+
+
+def _picks(owned: DataFrame, shortlist: Sequence[int], k: int) -> DataFrame:
+    similarity = item_cosine_similarity(owned, longest_basket=len(shortlist))
+    return recommend_items(owned, similarity, k, shortlist=shortlist)
 
 
 def recommendation_backtest(
@@ -147,12 +168,12 @@ def recommendation_backtest(
     shortlist, owned = _shortlisted(sales.filter(is_history), top_items)
     roles = {
         "owned": owned,
-        "picked": recommend_items(owned, item_cosine_similarity(owned), k, shortlist=shortlist),
+        "picked": _picks(owned, shortlist, k),
         "later": sales.filter(~is_history & is_among("product_id", shortlist)),
     }
     picks = {
         "similarity": F.col("picked"),
-        "popular": F.slice(F.array_except(F.lit(shortlist).cast("array<bigint>"), "owned"), 1, k),
+        "popular": F.slice(F.array_except(id_array(shortlist), "owned"), 1, k),
     }
     results = [
         F.struct(

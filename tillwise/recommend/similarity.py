@@ -4,10 +4,13 @@
 read several times, so it should be a stored table, as `interaction_matrix` returns it.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.components import label_components
+from tillwise.operators.pairing import large_groups
 from tillwise.operators.ranking import top_per_group
 from tillwise.operators.reshape import stack
 from tillwise.operators.skew import lookup
@@ -15,8 +18,8 @@ from tillwise.recommend import baskets
 from tillwise.recommend.baskets import BASKET_LIMIT, PAIR
 from tillwise.sources.scratch import materialize
 
-# A pair is measured once its sketches suggest this share of the wanted similarity.
-_SUSPICION = 0.4
+# A pair is followed up if its estimate falls at most this many deviations short of the threshold.
+_DEVIATIONS = 1.5
 _PARTNERS_TRIED_PER_NEIGHBOUR = 4
 
 
@@ -30,21 +33,61 @@ def nearest_neighbours(
 ) -> DataFrame:
     """For every product, exactly the `k` most similar others that share a customer with it."""
     ordinary, bulk = baskets.split_baskets(interactions, basket_limit)
-    sums = baskets.add_terms(baskets.ordinary_terms(ordinary))
+    return _neighbours(baskets.add_terms(baskets.ordinary_terms(ordinary)), bulk, k)
+
+
+def neighbours_then_and_now(
+    interactions: DataFrame, k: int = 10, basket_limit: int = BASKET_LIMIT
+) -> tuple[DataFrame, DataFrame]:
+    """`nearest_neighbours` by the interactions marked `earlier`, and by all, from one pairing."""
+    ordinary, bulk = baskets.split_baskets(interactions, basket_limit)
+    squares_then = baskets.vector_figures(interactions.filter("earlier")).select(
+        "product_id", F.col("square").alias("square_then")
+    )
+
+    def figures(square: str, counted: str) -> Column:
+        return F.struct(
+            F.expr(f"max(a.{square} * b.{square}) AS squares"),
+            F.expr(f"sum(a.quantity * b.quantity) FILTER (WHERE {counted}) AS dot"),
+            F.expr(f"count_if({counted}) AS shared_customers"),
+        )
+
+    entries = lookup(ordinary, squares_then, "product_id", "left")
+    sums = materialize(
+        baskets.pair_up(entries, "earlier", "square_then")
+        .groupBy("a.product_id", "b.product_id")
+        .agg(figures("square_then", "a.earlier AND b.earlier"), figures("square", "true"))
+        .toDF(*PAIR, "past", "present"),
+        "pairs",
+    )
+    bulk_then = None
+    if bulk is not None:
+        bulk_then = lookup(bulk.filter("earlier"), squares_then, "product_id")
+        bulk_then = bulk_then.withColumn("square", F.col("square_then"))
+    return (
+        _neighbours(sums.select(*PAIR, "past.*").filter("shared_customers > 0"), bulk_then, k),
+        _neighbours(sums.select(*PAIR, "present.*"), bulk, k),
+    )
+
+
+def _neighbours(sums: DataFrame, bulk: DataFrame | None, k: int) -> DataFrame:
+    """The neighbours, given the summed terms of the ordinary baskets and any bulk entries."""
     if bulk is not None:
-        sums = materialize(sums, "pairs")
+        sums, bulk = materialize(sums, "pairs"), baskets.with_reach(bulk)
         floored = lookup(bulk, _assured_similarity(sums, bulk, k), "product_id", "left")
         floored = materialize(floored.fillna({"floor": 0.0}), "floors")
         sums = _add_bulk_buyers(sums, baskets.bulk_candidates(floored, k=k), bulk)
     return _best_neighbours(sums, k)
 
 
-def _best_neighbours(sums: DataFrame, k: int) -> DataFrame:
+def _best_neighbours(sums: DataFrame, k: int, of: DataFrame | None = None) -> DataFrame:
     both_ways = sums.select(
         F.stack(F.lit(2), *PAIR, *reversed(PAIR)).alias(*PAIR),
         baskets.cosine().alias("similarity"),
         "shared_customers",
     )
+    if of is not None:
+        both_ways = both_ways.join(of, "product_id", "left_semi")
     order = [at_nine_decimals(F.col("similarity")).desc(), "other_product_id"]
     return top_per_group(both_ways, ["product_id"], k, order, "neighbour_rank").select(
         "product_id", "neighbour_rank", "other_product_id", "similarity", "shared_customers"
@@ -59,7 +102,7 @@ def _assured_similarity(sums: DataFrame, bulk: DataFrame, k: int) -> DataFrame:
     """
 
     def last_neighbour(part: DataFrame) -> DataFrame:
-        return _best_neighbours(part, k).filter(F.col("neighbour_rank") == k)
+        return _best_neighbours(part, k, of=bulk).filter(F.col("neighbour_rank") == k)
 
     promising = baskets.promising_pairs(bulk, _PARTNERS_TRIED_PER_NEIGHBOUR * (k + 1))
     floors = [
@@ -75,8 +118,16 @@ def _assured_similarity(sums: DataFrame, bulk: DataFrame, k: int) -> DataFrame:
 
 
 def _add_bulk_buyers(sums: DataFrame, candidates: DataFrame, bulk: DataFrame) -> DataFrame:
-    pairs = sums.select(*PAIR).unionByName(candidates).distinct()
-    return baskets.add_terms(sums.unionByName(baskets.measured_terms(pairs, bulk)))
+    """Add the bulk terms. A pair has some only if bulk buyers hold both of its products."""
+    held = materialize(bulk.select("product_id", F.lit(True).alias("held")).distinct(), "held")
+    marked = sums.join(held, "product_id", "left").join(
+        held.toDF("other_product_id", "other_held"), "other_product_id", "left"
+    )
+    both = F.coalesce(F.col("held") & F.col("other_held"), F.lit(False))
+    touched, untouched = (marked.filter(part).select(*sums.columns) for part in (both, ~both))
+    pairs = touched.select(*PAIR).unionByName(candidates).distinct()
+    completed = baskets.add_terms(touched.unionByName(baskets.measured_terms(pairs, bulk)))
+    return untouched.unionByName(completed)
 
 
 def similar_pairs(
@@ -87,9 +138,10 @@ def similar_pairs(
 ) -> DataFrame:
     """Exactly the pairs with this similarity and number of shared customers, lower id first."""
     ordinary, bulk = baskets.split_baskets(interactions, basket_limit)
-    sums = baskets.add_terms(baskets.ordinary_terms(ordinary))
+    ordinary = ordinary.filter(F.col("buyers") >= min_shared)
+    sums = baskets.add_terms(baskets.ordinary_terms(ordinary, min_similarity))
     if bulk is not None:
-        sums = materialize(sums, "pairs")
+        sums, bulk = materialize(sums, "pairs"), baskets.with_reach(bulk)
         floored = bulk.withColumn("floor", F.lit(min_similarity))
         sums = _add_bulk_buyers(sums, baskets.bulk_candidates(floored, min_shared), bulk)
     return (
@@ -102,47 +154,68 @@ def similar_pairs(
 def sketched_similar_pairs(
     interactions: DataFrame,
     min_similarity: float = 0.5,
-    sketch_size: int = 32,
+    max_error: float = 0.09,
+    sketch_size: int = 12,
     seed: int = 42,
-    basket_limit: int = BASKET_LIMIT,
 ) -> DataFrame:
-    """Nearly all of `similar_pairs`, found by comparing sketches; reported values are exact.
+    """Nearly all of `similar_pairs`, found from sketches. No value is off by over `max_error`.
 
-    A sketch keeps about `sketch_size` of a product's buyers, each with a chance in proportion to
-    its squared weight. A customer's draw is the same for all products, so similar products keep
-    the same buyers (Daliri et al., "Sampling Methods for Inner Product Sketching", 2024). Only
-    the pairs that look promising are then measured on their whole vectors.
+    A sketch keeps at most about `sketch_size` of a product's buyers, each with a chance in
+    proportion to its squared weight. A customer's draw is the same for all products, so similar
+    products keep the same buyers (Daliri et al., "Sampling Methods for Inner Product Sketching",
+    2024). The shared ones give an estimate, which picks the promising pairs, and hard bounds. Only
+    a promising pair whose bounds leave it in doubt is measured on its whole vectors.
     """
-    ordinary, bulk = baskets.split_baskets(interactions, basket_limit)
-    bar = _SUSPICION * min_similarity
-    candidates = _estimates(ordinary, sketch_size, seed).filter(F.col("estimate") >= bar)
-    if bulk is not None:
-        # What the ordinary baskets do not reveal, the bulk buyers have to make up for.
-        through_bulk = baskets.bulk_candidates(bulk.withColumn("floor", F.lit(bar)))
-        if through_bulk.count() > interactions.count():
-            # They make most of the range look alike, so measuring pair by pair would cost more.
-            return similar_pairs(interactions, min_similarity, basket_limit=basket_limit).filter(
-                F.col("similarity") >= min_similarity
-            )
-        candidates = candidates.select(*PAIR).unionByName(through_bulk).distinct()
-    terms = baskets.measured_terms(candidates, baskets.vector_entries(interactions))
-    measured = baskets.add_terms(terms).select(*PAIR, baskets.cosine().alias("similarity"))
-    return measured.filter(F.col("similarity") >= min_similarity)
-
-
-def _estimates(entries: DataFrame, sketch_size: int, seed: int) -> DataFrame:
-    """An unbiased `estimate` of the cosine, for the pairs whose sketches share a buyer."""
-
-    def kept_chance(entry: str = "") -> Column:
-        mass = F.expr(f"{entry}quantity * {entry}quantity / {entry}square")
-        return F.least(sketch_size * mass, F.lit(1.0))
-
-    draw = F.shiftrightunsigned(F.xxhash64("customer_id", F.lit(seed)), 11) / 2.0**53
-    term = F.expr("a.quantity * b.quantity / sqrt(a.square * b.square)")
+    bar = min_similarity - _DEVIATIONS * math.sqrt(min_similarity / sketch_size)
+    promising = materialize(
+        _sketched_bounds(interactions, sketch_size, seed).filter(F.col("estimate") >= bar),
+        "promising-pairs",
+    )
+    settled = F.expr(f"most - least <= {2 * max_error}")
+    allowed = F.expr(f"least(greatest(estimate, most - {max_error}), least + {max_error}, most)")
+    doubtful = promising.filter(~settled & (F.col("most") >= min_similarity))
+    measured = (
+        baskets.shared_entries(doubtful.select("shorter", "longer", "squares"), interactions)
+        .groupBy("shorter", "longer", "squares")
+        .agg(F.expr("sum(double(a.quantity) * b.quantity) AS dot"))
+        .select("shorter", "longer", baskets.cosine().alias("similarity"))
+    )
+    ends = ("shorter", "longer")
+    return (
+        measured.union(promising.filter(settled).select(*ends, allowed))
+        .select(F.least(*ends), F.greatest(*ends), at_nine_decimals(F.col("similarity")))
+        .toDF(*PAIR, "similarity")
+        .filter(F.col("similarity") >= min_similarity)
+    )
+
+
+def _sketched_bounds(interactions: DataFrame, sketch_size: int, seed: int) -> DataFrame:
+    """For pairs whose sketches share a buyer: an unbiased `estimate`, the `least` and the `most`.
+
+    All other buyers add at most the product of the lengths that are left (Cauchy-Schwarz).
+    """
+    draw = f"shiftrightunsigned(xxhash64(customer_id, {seed}), 11) / pow(2, 53)"
+    sizes = large_groups(interactions, "customer_id", "basket_size")
+    sketches = (
+        baskets.vector_entries(interactions)
+        .withColumn("mass", F.expr("quantity * quantity / square"))
+        .filter(f"{draw} < {sketch_size} * mass")
+        .transform(lookup, sizes, "customer_id", "left")
+    )
+    term = "sqrt(a.mass * b.mass)"
+    unseen = "sqrt(greatest(1 - sum(a.mass), 0) * greatest(1 - sum(b.mass), 0))"
     return (
-        baskets.pair_up(entries.filter(draw < kept_chance()))
-        .groupBy(F.col("a.product_id"), F.col("b.product_id").alias("other_product_id"))
-        .agg(F.sum(term / F.least(kept_chance("a."), kept_chance("b."))).alias("estimate"))
+        baskets.pair_up(sketches, "mass", "buyers")
+        .groupBy(
+            F.expr("if(a.buyers <= b.buyers, a.product_id, b.product_id) AS shorter"),
+            F.expr("if(a.buyers <= b.buyers, b.product_id, a.product_id) AS longer"),
+        )
+        .agg(
+            F.expr("max(a.square * b.square) AS squares"),
+            F.expr(f"sum({term} / least({sketch_size} * least(a.mass, b.mass), 1)) AS estimate"),
+            F.expr(f"sum({term}) AS least"),
+            F.expr(f"sum({term}) + {unseen} AS most"),
+        )
     )
 
 
