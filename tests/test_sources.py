@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
+from tillwise.sources import files
 from tillwise.sources.batch_log import BatchLog
 from tillwise.sources.csv_files import scan_csv
 from tillwise.sources.keyed_table import KeyedTable
 from tillwise.sources.schemas import SchemaError
-from tillwise.sources.scratch import materialize, shared_folder
+from tillwise.sources.scratch import materialize, release, shared_folder
 from tillwise.sources.shop import Shop, scan_tables
 from tillwise.sources.store import MissingTableError, OutputFolder, read_stage, write_table
 
@@ -25,6 +26,30 @@ class TestShop:
         assert reread.dtypes == sessions.dtypes
         assert_rows(reread, sessions.collect())
 
+    def test_json_with_a_column_of_nulls_loads(self, spark, tiny_dir, tmp_path):
+        customers = Shop(spark, tiny_dir).customers.withColumn("age", F.lit(None).cast("int"))
+        write_table(customers, f"{tmp_path}/customers.json", "json")
+        assert_rows(Shop(spark, tmp_path).customers, customers.collect())
+
+    @pytest.mark.parametrize(("multiline", "is_split"), [(None, True), (True, False)])
+    def test_a_large_csv_file_is_shared_by_several_tasks(
+        self, spark, configured, tiny_dir, tmp_path, multiline, is_split
+    ):
+        items = Shop(spark, tiny_dir).items
+        write_table(items.coalesce(1), f"{tmp_path}/order_items.csv", "csv")
+        with configured({"spark.sql.files.maxPartitionBytes": "20k"}):
+            reread = Shop(spark, tmp_path, multiline=multiline).items
+            assert (reread.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+            assert_rows(reread, items.collect())
+
+    @pytest.mark.parametrize("fmt", ["orc", "csv", "json"])
+    def test_a_stored_table_can_be_followed_as_a_stream(self, spark, tiny_dir, tmp_path, fmt):
+        orders, seen = Shop(spark, tiny_dir).orders, []
+        write_table(orders, f"{tmp_path}/shop_orders.{fmt}", fmt)
+        writer = Shop(spark, tmp_path).stream("shop_orders").writeStream.trigger(availableNow=True)
+        writer.foreachBatch(lambda rows, _: seen.extend(rows.collect())).start().awaitTermination()
+        assert_rows(seen, orders.collect())
+
     def test_tables_can_come_from_a_catalog(self, spark, tiny_dir):
         products = Shop(spark, tiny_dir).products
         products.createOrReplaceGlobalTempView("products")
@@ -87,6 +112,13 @@ class TestCsv:
         out.save("texts", df.repartition(3), "csv")
         assert_rows(out.save("texts", df.repartition(2), "csv"), df.collect())
 
+    def test_numbers_have_no_exponent_and_read_back_equal(self, spark, frame, tmp_path):
+        numbers = [25025348.97, -1e7, 1.25e-7, -5e-324, 1.7976931348623157e308, 0.1 + 0.2, None]
+        df = frame("x double, tiny decimal(20,12)", [(x, Decimal("1e-9")) for x in numbers])
+        assert OutputFolder(spark, tmp_path).save("t", df.coalesce(1), "csv").collect() == df.collect()
+        text = next(tmp_path.glob("t/*.csv")).read_text()
+        assert text.startswith("x,tiny\n25025348.97,0.000000001") and "E" not in text
+
     def test_null_and_empty_text_are_written_as_an_empty_field(self, frame, tmp_path):
         write_table(
             frame("a int, b string", [(1, None), (2, "")]).coalesce(1), f"{tmp_path}/t", "csv"
@@ -128,6 +160,14 @@ class TestScratch:
         assert stored.count() == 5
         assert all(Path(shared_folder(spark)).name in name for name in stored.inputFiles())
 
+    def test_only_a_materialized_result_can_be_released(self, spark, tiny_dir):
+        stored = materialize(spark.range(5), "numbers")
+        (saved, *_) = stored.inputFiles()
+        release(stored)
+        assert not files.exists(spark, saved)
+        with pytest.raises(KeyError):
+            release(Shop(spark, tiny_dir).orders)
+
 
 class TestKeyedTable:
     @pytest.fixture
@@ -170,3 +210,13 @@ def test_a_batch_is_logged_once(spark, tmp_path):
     for batch_id in (0, 1, 1):
         log.append(spark.range(batch_id, batch_id + 1), batch_id)
     assert_rows(log.read(), [(0,), (1,)])
+
+
+def test_a_long_log_is_read_from_a_few_compacted_folders(spark, tmp_path):
+    log = BatchLog(spark, tmp_path)
+    for batch_id in range(18):
+        log.append(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+    assert_rows(log.read(), [(n,) for n in range(18)])
+    assert {int(Path(name).parent.name[-2:]) for name in log.read().inputFiles()} == {7, 15, 16, 17}
+    with pytest.raises(ValueError, match="cannot follow"):
+        log.append(spark.range(1), 19)

@@ -1,7 +1,8 @@
 """The streams under disorder and crashes. In-order replays are checked with all other queries."""
 
 import random
-from datetime import date
+from datetime import date, datetime, timedelta
+from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,6 +11,7 @@ from tests.compare import assert_matches_sql, assert_rows
 from tests.shops import awkward_shop, write_rows
 from tillwise import cli, plain_sql
 from tillwise.cleaning.shop import CleanedShop
+from tillwise.sources import batch_log
 from tillwise.sources.batch_log import BatchLog
 from tillwise.streaming.jobs import STREAMS
 from tillwise.streaming.products import low_stock_job
@@ -45,6 +47,114 @@ def test_shuffled_arrivals_and_a_crash_change_nothing(spark, awkward_dir, tmp_pa
     assert_matches_sql(job.read().drop("order_item_id"), awkward_dir, statement)
 
 
+def order(order_id: int) -> tuple:
+    return order_id, order_id % 50, datetime(2020, 1, 1) + timedelta(minutes=order_id), None, None
+
+
+def line(order_id: int, product_id: int = 1) -> tuple:
+    return 10 * order_id + product_id, order_id, product_id, 1, Decimal(10), Decimal(0)
+
+
+def visit(order_id: int, minutes_before: int = 1) -> tuple:
+    _, customer_id, placed, *_ = order(order_id)
+    start = placed - timedelta(minutes=minutes_before)
+    return 10 * order_id + minutes_before, customer_id, start, "mobile", None, None
+
+
+@pytest.mark.parametrize("name", ["daily_revenue", "rfm_features"])
+def test_a_stored_table_may_grow_under_a_running_stream(spark, tmp_path, name):
+    arrivals = [
+        ("shop_orders", [order(50)]),
+        ("order_items", [line(50)]),
+        ("shop_orders", [order(100)]),
+        ("order_items", [line(100), line(150)]),
+        ("shop_orders", [order(150), order(50)]),
+        ("order_items", [line(50, product_id=2), line(150), line(200)]),
+    ]
+    expected = {
+        "daily_revenue": (date(2020, 1, 1), 4, 0, 40.0, 40.0),
+        "rfm_features": (0, order(150)[2], 3, 40.0),
+    }
+
+    def arrive(number: int) -> None:
+        table, rows = arrivals[number]
+        folder = f"inbox/{table}" if table in STREAMS[name].streamed else f"{table}.parquet"
+        write_rows(tmp_path / folder / "_landing", table, rows)
+        (tmp_path / folder / "_landing").rename(tmp_path / folder / f"{number}.parquet")
+
+    arrive(0)
+    arrive(1)
+    job = STREAMS[name].attach(CleanedShop(spark, tmp_path), f"{tmp_path}/inbox", f"{tmp_path}/job")
+    running = job.start(state_partitions=2, processingTime="100 milliseconds")
+    try:
+        for number in range(2, len(arrivals)):
+            running.processAllAvailable()
+            arrive(number)
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert_rows(job.read(), [expected[name]])
+
+
+def scanned_rows(df) -> int:
+    """Run `df` and count the rows that came out of Parquet files, before any filter."""
+
+    def count(node) -> int:
+        if node.nodeName().startswith("Scan parquet"):
+            return node.metrics().apply("numOutputRows").value()
+        return sum(count(node.children().apply(n)) for n in range(node.children().size()))
+
+    df.collect()
+    return count(df._jdf.queryExecution().executedPlan())
+
+
+# The late row touches one order, or a customer with 29 visits and thrice 29 filed orders that day.
+@pytest.mark.parametrize(
+    ("name", "touched"), [("daily_revenue", 1), ("rfm_features", 1), ("session_conversion", 116)]
+)
+def test_a_small_late_batch_reads_only_what_it_touches(
+    spark, configured, tmp_path, monkeypatch, name, touched
+):
+    history, look_up, lookups = 150_000, batch_log.rows_with_keys, []
+
+    def measure(table, keys):
+        with configured({"spark.sql.adaptive.enabled": "false"}):
+            found = look_up(table, spark.createDataFrame(keys.toArrow()))
+            lookups.append((table.count(), scanned_rows(found), found.count()))
+        return look_up(table, keys)
+
+    monkeypatch.setattr(batch_log, "rows_with_keys", measure)
+    for number, ids in enumerate([range(history), [7, history + 9_000]], start=1):
+        tables = {
+            "shop_orders": [order(n) for n in ids],
+            "order_items": [line(n, number) for n in ids if name != "session_conversion"],
+            "web_sessions": [visit(n, number) for n in ids if name == "session_conversion"],
+        }
+        for table, rows in tables.items():
+            folder = f"inbox/{table}" if table in STREAMS[name].streamed else f"{table}.parquet"
+            write_rows(tmp_path / folder / f"{number}.parquet", table, rows)
+        shop = CleanedShop(spark, tmp_path)
+        STREAMS[name].attach(shop, f"{tmp_path}/inbox", f"{tmp_path}/job").catch_up()
+    ((logged, scanned, recounted),) = lookups
+    assert logged >= history and 0 < scanned < logged / 5 and recounted == touched
+
+
+def test_the_low_stock_list_follows_changed_reorder_points(spark, frame, tmp_path):
+    def points():
+        return spark.read.parquet(f"{tmp_path}/points")
+
+    (tmp_path / "catalog_drops").mkdir()
+    job = low_stock_job(read_inbox(spark, tmp_path, "catalog_drops"), points, f"{tmp_path}/job")
+    steps = [([(1, 10), (2, 3)], ["1,,,,,4", "2,,,,,5"], (1, 6)), ([(2, 7)], ["3,,,,,0"], (2, 2))]
+    for month, (levels, lines, shortfall) in enumerate(steps, start=1):
+        stored = frame("product_id bigint, recommended_reorder_point bigint", levels)
+        stored.write.parquet(f"{tmp_path}/points", "overwrite")
+        rows = [(n, "a.csv", date(2024, month, 1), n + 2, text) for n, text in enumerate(lines)]
+        write_rows(tmp_path / "catalog_drops" / f"{month}.parquet", "catalog_drops", rows)
+        job.catch_up()
+        assert_rows(job.read().select("product_id", "shortfall"), [shortfall])
+
+
 def test_the_low_stock_list_follows_each_file(spark, frame, tmp_path):
     points = frame("product_id bigint, recommended_reorder_point bigint", [(1, 10), (2, 10)])
     deliveries = [
@@ -55,7 +165,8 @@ def test_the_low_stock_list_follows_each_file(spark, frame, tmp_path):
     for month, lines, shortfalls in deliveries:
         rows = [(n, "a.csv", date(2024, month, 1), n + 2, text) for n, text in enumerate(lines)]
         write_rows(tmp_path / "catalog_drops" / f"{month}.parquet", "catalog_drops", rows)
-        job = low_stock_job(read_inbox(spark, tmp_path, "catalog_drops"), points, f"{tmp_path}/job")
+        drops = read_inbox(spark, tmp_path, "catalog_drops")
+        job = low_stock_job(drops, lambda: points, f"{tmp_path}/job")
         job.catch_up()
         assert_rows(job.read().select("product_id", "shortfall"), shortfalls)
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.skew import lookup
-from tillwise.sources.scratch import materialize
+from tillwise.sources.scratch import materialize, release
 
 
 def label_components(nodes: DataFrame, links: DataFrame, label: str, size: str) -> DataFrame:
@@ -32,7 +32,8 @@ def lowest_reachable(links: DataFrame) -> DataFrame:
     links = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     links = materialize(links.filter(F.col("high") != F.col("low")).distinct(), "links")
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)), "links")
+        before, links = links, materialize(_small_star(_large_star(links)), "links")
+        release(before)
     return links
 
 

@@ -4,6 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.money import total
+from tillwise.operators.skew import lookup
+
+_BLOCK_BITS = 10
+_MAX_RANGES = 32
 
 
 def distinct_keys(df: DataFrame, key: str) -> DataFrame:
@@ -16,6 +20,25 @@ def with_membership(df: DataFrame, keys: DataFrame, key: str, into: str) -> Data
     return df.join(members, key, "left").select(*df.columns, F.col(into).isNotNull().alias(into))
 
 
+def rows_with_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of `table` that match a row of `keys`, whose first column holds integers.
+
+    The span of those integers is cut into about a thousand blocks, and the touched ones reach the
+    scan as ranges. So of a table that is sorted by them only those parts are read, and one stray
+    old key does not bring in all history. `keys` is read three times, and has no nulls.
+    """
+    key = keys.columns[0]
+    lowest, highest = keys.agg(F.min(key), F.max(key)).first()
+    if lowest is None:
+        return table.limit(0)
+    block = F.shiftright(key, max(0, (highest - lowest).bit_length() - _BLOCK_BITS))
+    _, lows, highs = zip(*sorted(keys.groupBy(block).agg(F.min(key), F.max(key)).collect()))
+    widest_gaps = sorted(zip(highs, lows[1:]), key=lambda gap: gap[0] - gap[1])[: _MAX_RANGES - 1]
+    ends = [lowest, *(end for gap in sorted(widest_gaps) for end in gap), highest]
+    ranges = (f"{key} BETWEEN {low} AND {high}" for low, high in zip(ends[::2], ends[1::2]))
+    return lookup(table.filter(" OR ".join(ranges)), keys, keys.columns, "left_semi")
+
+
 def reconcile_keys(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """One row that counts the distinct non-null keys on each side, on both and on one only."""
     sides = left.select(key, F.lit(True).alias("is_left")).unionByName(

@@ -1,25 +1,87 @@
 """Parquet tables that only grow, one numbered batch at a time."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from tillwise.operators.keys import rows_with_keys
 from tillwise.sources import files
 from tillwise.sources.store import MissingTableError, write_table
 
+_FAN_IN = 8
+
 
 class BatchLog:
-    """Each batch has a folder that counts once it is complete, so a replay adds nothing."""
+    """Batches are numbered 0, 1, 2 and so on. Each has a folder that counts once it is complete.
+
+    The log compacts itself: every 8th folder also takes in the 7 batches before it, every 64th the
+    63 before it, and so on. So a reader opens logarithmically many folders, knows them from the
+    last number alone, and lists nothing. The folders that it skips can be left to the storage's
+    retention rules. With `sorted_by`, each file holds a narrow range of that column.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, sorted_by: str | None = None):
         self.spark = spark
         self.path = str(path)
+        self.sorted_by = sorted_by
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        folder = f"{self.path}/batch-{batch_id:09d}"
-        if not files.is_complete(self.spark, folder):
-            write_table(rows, folder)
+        """Add the next batch. One that the log already has is skipped."""
+        if self._has(batch_id):
+            return
+        if batch_id and not self._has(batch_id - 1):
+            raise ValueError(f"Batch {batch_id} cannot follow the last one at {self.path}")
+        if _span(batch_id) > 1:
+            taken_in = self._folders(batch_id + 1 - _span(batch_id), batch_id)
+            rows = rows.unionByName(self._open(taken_in, rows.schema))
+        if self.sorted_by:
+            # The other columns take part so that a hot value is spread over several files.
+            order = [self.sorted_by, *(name for name in rows.columns if name != self.sorted_by)]
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(self.sorted_by)
+        write_table(rows, self._folder(batch_id))
 
     def read(self) -> DataFrame:
-        folders = files.complete_children(self.spark, self.path)
+        folders = self._folders(0, self._batch_count())
         if not folders:
             raise MissingTableError(f"No complete batch at {self.path}")
-        return self.spark.read.parquet(*(f"{self.path}/{folder}" for folder in folders))
+        return self._open(folders)
+
+    def matching(self, keys: DataFrame, before: int, like: DataFrame) -> DataFrame:
+        """The rows with these `keys` in the batches `before` a number; columns are as in `like`.
+
+        The first column of `keys` is the one that the log is sorted by.
+        """
+        if not before:
+            return like.limit(0)
+        return rows_with_keys(self._open(self._folders(0, before), like.schema), keys)
+
+    def _batch_count(self) -> int:
+        """Found digit by digit, asking only for folders that a reader needs."""
+        count = 0
+        for power in reversed(range(10)):
+            while self._has(count + _FAN_IN**power - 1):
+                count += _FAN_IN**power
+        return count
+
+    def _folders(self, start: int, stop: int) -> list[str]:
+        folders = []
+        while stop > start:
+            folders.append(self._folder(stop - 1))
+            stop -= _span(stop - 1)
+        return folders
+
+    def _open(self, folders: list[str], schema: StructType | None = None) -> DataFrame:
+        return self.spark.read.load(folders, "parquet", schema)
+
+    def _has(self, batch_id: int) -> bool:
+        return files.is_complete(self.spark, self._folder(batch_id))
+
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.path}/batch-{batch_id:09d}"
+
+
+def _span(batch_id: int) -> int:
+    """How many batches the folder of this one holds."""
+    span = 1
+    while (batch_id + 1) % (span * _FAN_IN) == 0:
+        span *= _FAN_IN
+    return span

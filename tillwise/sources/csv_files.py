@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tillwise.functions.text import MISSING_WORDS, null_if_missing
 from tillwise.operators.ranking import with_position
 from tillwise.operators.tidy import normalize_headers
-from tillwise.sources.schemas import Schema, conform
+from tillwise.sources import files
+from tillwise.sources.schemas import Schema, conform, quoted
 
 # RFC 4180: inner quotes are doubled, and no other character escapes anything.
 QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -34,17 +35,22 @@ def scan_csv(
     null_tokens: Sequence[str] = MISSING_WORDS,
     headers: Mapping[str, str] | None = None,
     multiline: bool = True,
+    streaming: bool = False,
 ) -> DataFrame:
     """Read CSV files from outside, finding the columns of `schema` by their headers.
 
     Headers lose their padding and are renamed by `headers`; extra columns pass through. A cell
     that is one of `null_tokens`, or does not fit its type, becomes null. A declared `row_id` that
     the files lack is the row's position, taking the files by name. Where no cell holds a line
-    break, `multiline=False` lets several tasks share one large file.
+    break, `multiline=False` lets several tasks share one large file. With `streaming`, files that
+    are added later are read too.
     """
     # Without `enforceSchema`, a file with other headers fails instead of shifting its columns.
     options = READ_OPTIONS | {"enforceSchema": False, "multiLine": multiline}
-    cells = normalize_headers(spark.read.options(**options).csv(str(path)), headers)
+    cells = spark.read.options(**options).csv(str(path))
+    if streaming:
+        cells = files.follow(spark).options(**options).csv(str(path), cells.schema)
+    cells = normalize_headers(cells, headers)
     if "row_id" in schema and "row_id" not in cells.columns:
         cells = _numbered(cells)
     typed = {
@@ -54,6 +60,23 @@ def scan_csv(
     return conform(cells, dict.fromkeys(schema, "string"), str(path)).withColumns(typed)
 
 
+def without_exponents(df: DataFrame) -> DataFrame:
+    """Fractional numbers as plain decimal text, such as `25025348.97`, that reads back equal."""
+    fractional = (name for name, kind in df.dtypes if kind.startswith(("double", "float", "dec")))
+    return df.withColumns({name: _plain_decimal(quoted(name)) for name in fractional})
+
+
+def _plain_decimal(number: str) -> Column:
+    text = f"string({number})"
+    power = f"int(substring_index({text}, 'E', -1))"
+    digits = f"trim(TRAILING '0' FROM translate(substring_index({text}, 'E', 1), '-.', ''))"
+    padded = f"rpad({digits}, greatest(length({digits}), {power} + 2), '0')"
+    large = f"concat(left({padded}, {power} + 1), '.', substr({padded}, {power} + 2))"
+    small = f"concat('0.', repeat('0', -{power} - 1), {digits})"
+    spelled = f"concat(if({number} < 0, '-', ''), if({power} < 0, {small}, {large}))"
+    return F.expr(f"if(contains({text}, 'E'), {spelled}, {text})")
+
+
 def _numbered(cells: DataFrame) -> DataFrame:
     place = {
         "_file": F.col("_metadata.file_path"),

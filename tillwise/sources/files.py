@@ -1,6 +1,7 @@
 """Markers and listings on whatever file system Spark itself would use for a path."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 SUCCESS_FILE = "_SUCCESS"
 
@@ -13,6 +14,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def follow(spark: SparkSession, max_bytes_per_batch: int = 64 * 1024**3) -> DataStreamReader:
+    """A reader that streams every file once, however late it lands."""
+    # By default, a file that is a week older than the newest one is ignored.
+    return spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=max_bytes_per_batch)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
@@ -47,6 +54,15 @@ def holds_other_files(spark: SparkSession, path: str) -> bool:
     return len(file_system.listStatus(location)) > len(written)
 
 
+def hand_over_parts(spark: SparkSession, staged: str, table: str) -> None:
+    """Move the data files of a staged table into `table`. A second call moves what is left."""
+    file_system, pattern = _locate(spark, f"{staged}/part-*")
+    for part in file_system.globStatus(pattern) or []:
+        _, target = _locate(spark, f"{table}/{part.getPath().getName()}")
+        if not file_system.rename(part.getPath(), target):
+            raise OSError(f"Could not add {part.getPath()} to {table}")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
@@ -75,3 +91,10 @@ def make_transient_folder(spark: SparkSession, path: str) -> None:
         raise FileExistsError(path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+
+
+def remove_transient_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder of `make_transient_folder` before its time. Any other path is left alone."""
+    file_system, location = _locate(spark, path)
+    if file_system.cancelDeleteOnExit(location):
+        file_system.delete(location, True)

@@ -3,12 +3,14 @@
 A load writes only its changed rows, into a folder of its own that counts once its write has
 committed. Reading takes the newest version of each key. So the cost of a load follows its own
 size, a load that stops leaves the table as it was, and a repeated load is skipped. Every few
-loads the current rows are saved as a snapshot, and readers start from there. Nothing is deleted:
-folders older than the latest snapshot can be left to the storage's retention rules.
+loads the current rows are saved as a snapshot, which opens a new *epoch* in a folder of its own.
+Readers list only the latest epoch, so they do not slow down as the table ages. Nothing is deleted:
+the Parquet files of earlier epochs can be left to the storage's retention rules.
 
 A table takes one writer at a time.
 """
 
+import posixpath
 import re
 from collections.abc import Sequence
 
@@ -22,7 +24,6 @@ from tillwise.sources.store import MissingTableError, write_table
 # The name of a load, or the number of a streaming batch.
 Load = str | int
 
-_SNAPSHOT = "snapshot"
 _LOAD_NAME = re.compile(r"[\w.-]+")
 
 
@@ -39,11 +40,12 @@ class KeyedTable:
         return bool(self._folders())
 
     def has_load(self, load: Load) -> bool:
-        return any(_label(folder) == f"load-{load}" for folder in self._folders())
+        label, folders = f"load-{load}", self._folders()
+        return label in map(_label, folders) or files.exists(self.spark, self._receipt(label))
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows as of the last complete load, or `only` those with the given keys."""
-        folders = _since_snapshot(self._folders())
+        folders = self._folders()
         if not folders:
             raise MissingTableError(f"No complete load at {self.path}")
         versions = self.spark.read.parquet(*(f"{self.path}/{folder}" for folder in folders))
@@ -65,19 +67,30 @@ class KeyedTable:
         if self.has_load(load):
             return False
         self._write(changes, f"load-{load}", remove_where)
-        if len(_since_snapshot(self._folders())) > self.max_loads:
+        if len(self._folders()) > self.max_loads:
             self.snapshot()
         return True
 
-    def accumulate(self, increments: DataFrame, load: Load, keys: DataFrame | None = None) -> bool:
+    def accumulate(
+        self,
+        increments: DataFrame,
+        load: Load,
+        keys: DataFrame | None = None,
+        highest: Sequence[str] = (),
+    ) -> bool:
         """Add every non-key column of `increments` to the stored row with the same key.
 
-        For a large table, pass as `keys` a cheap frame that holds all keys of the increments.
-        The other stored rows are then left out before the shuffle.
+        The columns in `highest` keep the higher value instead. For a large table, pass as `keys` a
+        cheap frame that holds all keys of the increments. The other stored rows are then left out
+        before the shuffle.
         """
         if not self.exists():
             return self.upsert(increments, load)
-        sums = [F.sum(name).alias(name) for name in increments.columns if name not in self.keys]
+        sums = [
+            (F.max if name in highest else F.sum)(name).alias(name)
+            for name in increments.columns
+            if name not in self.keys
+        ]
         totals = (
             self.read(only=keys)
             .unionByName(increments.withColumn("_touched", F.lit(True)), allowMissingColumns=True)
@@ -87,27 +100,50 @@ class KeyedTable:
         return self.upsert(totals.filter("_touched").select(*increments.columns), load)
 
     def snapshot(self) -> None:
-        self._write(self.read(), _SNAPSHOT)
+        """Open the next epoch. The loads of this one leave receipts, so they are still skipped."""
+        for folder in self._folders():
+            files.write_text(self.spark, self._receipt(_label(folder)), "")
+        rows, folder = self.read(), _snapshot_folder(self._epoch() + 1)
+        self._save(rows, folder, 0, F.lit(False))
 
-    def _write(self, rows: DataFrame, label: str, remove_where: Column | None = None) -> None:
+    def _write(self, rows: DataFrame, label: str, remove_where: Column | None) -> None:
         folders = self._folders()
-        version = int(folders[-1].partition("-")[0]) + 1 if folders else 0
         removed = F.lit(False) if remove_where is None else F.coalesce(remove_where, F.lit(False))
-        stamped = rows.withColumns({"_version": F.lit(version), "_removed": removed})
-        folder = f"{version:09d}-{label}"
+        epoch = posixpath.dirname(folders[0]) if folders else ""
+        folder = posixpath.join(epoch, f"{len(folders):09d}-{label}")
+        self._save(rows, folder, len(folders), removed)
+        self._written = [*folders, folder]
+
+    def _save(self, rows: DataFrame, folder: str, version: int, removed: Column) -> None:
         self._written = []
+        stamped = rows.withColumns({"_version": F.lit(version), "_removed": removed})
         write_table(stamped, f"{self.path}/{folder}")
-        self._written = [*folders, folder]
 
     def _folders(self) -> list[str]:
-        """The complete folders. After a successful write, the one writer need not list them."""
-        return self._written or files.complete_children(self.spark, self.path)
+        """The latest epoch's complete folders. After a write, the one writer need not list them."""
+        if self._written:
+            return self._written
+        number = self._epoch()
+        epoch = posixpath.dirname(_snapshot_folder(number)) if number else ""
+        names = files.complete_children(self.spark, f"{self.path}/{epoch}")
+        return [posixpath.join(epoch, name) for name in names]
+
+    def _epoch(self) -> int:
+        """The number of snapshots so far, by doubling and then halving the step."""
+        found, step, growing = 0, 1, True
+        while step:
+            exists = files.is_complete(self.spark, f"{self.path}/{_snapshot_folder(found + step)}")
+            found, growing = found + step * exists, growing and exists
+            step = step * 2 if growing else step // 2
+        return found
+
+    def _receipt(self, label: str) -> str:
+        return f"{self.path}/_receipts/{label}"
 
 
 def _label(folder: str) -> str:
-    return folder.partition("-")[2]
+    return posixpath.basename(folder).partition("-")[2]
 
 
-def _since_snapshot(folders: list[str]) -> list[str]:
-    snapshots = [index for index, folder in enumerate(folders) if _label(folder) == _SNAPSHOT]
-    return folders[max(snapshots, default=0) :]
+def _snapshot_folder(epoch: int) -> str:
+    return f"epoch-{epoch:09d}/{0:09d}-snapshot"

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +10,9 @@ from tillwise.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The folder that this application made for each materialized result.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
@@ -38,6 +42,13 @@ def materialize(df: DataFrame, label: str, bulky: bool = False) -> DataFrame:
     A `bulky` result, such as whole texts, is compressed harder.
     """
     spark = df.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
-    df.write.parquet(path, compression="zstd" if bulky else None)
-    return spark.read.schema(df.schema).parquet(path)
+    folder = scratch_folder(spark, label)
+    df.write.parquet(f"{folder}/rows", compression="zstd" if bulky else None)
+    stored = spark.read.schema(df.schema).parquet(f"{folder}/rows")
+    _folders[stored] = folder
+    return stored
+
+
+def release(stored: DataFrame) -> None:
+    """Free the space of a result of `materialize` that nothing will read again."""
+    files.remove_transient_folder(stored.sparkSession, _folders.pop(stored))

@@ -1,6 +1,7 @@
 """A shop's raw tables, wherever they are kept."""
 
-from collections.abc import Iterable
+import uuid
+from collections.abc import Hashable, Iterable
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,11 +9,13 @@ from pyspark.sql.types import StructType
 
 from tillwise.sources import files
 from tillwise.sources.csv_files import scan_csv
-from tillwise.sources.schemas import LEGACY_HEADERS, OPERATIONAL_TABLES, SCHEMAS, Schema, conform
+from tillwise.sources.schemas import LEGACY_HEADERS, OPERATIONAL_TABLES, SCHEMAS, conform, ddl
 
 FILE_FORMATS = ("parquet", "orc", "csv", "json")
 FORMATS = (*FILE_FORMATS, "table")
 
+_WITHOUT_FREE_TEXT = ("shop_orders", "order_items", "web_sessions")
+
 
 class Shop:
     """Opens each raw table on first use and checks it against its declared schema.
@@ -20,16 +23,35 @@ class Shop:
     A table is the file or folder `<location>/<name>.<format>`. Without `fmt`, each table is read
     in the first format that it is found in. With `fmt="table"`, `location` is a database in one
     of the session's catalogs instead.
+
+    A CSV file whose cells may hold line breaks has to be read by one task. By default only the
+    tables with free text are read that way; `multiline` decides it for all tables.
     """
 
-    def __init__(self, spark: SparkSession, location: str, fmt: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        fmt: str | None = None,
+        multiline: bool | None = None,
+    ):
         if fmt and fmt not in FORMATS:
             raise ValueError(f"Unknown format {fmt!r}; choose from {', '.join(FORMATS)}")
         self.spark = spark
         self.location = str(location).rstrip("/")
         self.fmt = fmt
+        self.multiline = multiline
         self._opened: dict[str, DataFrame] = {}
 
+    def reopened(self):
+        """The same shop as it is now. An opened table keeps the files that it had at the time."""
+        return type(self)(self.spark, self.location, self.fmt, self.multiline)
+
+    def has(self, name: str) -> bool:
+        if self.fmt == "table":
+            return self.spark.catalog.tableExists(f"{self.location}.{name}")
+        return self._format_of(name) is not None
+
     def table(self, name: str) -> DataFrame:
         if name not in self._opened:
             self._opened[name] = conform(self._open(name), SCHEMAS[name], f"Table {name}")
@@ -39,14 +61,37 @@ class Shop:
         """Open several tables at once, so that a bad one fails a job before it writes."""
         return {name: self.table(name) for name in names}
 
-    def _open(self, name: str) -> DataFrame:
+    def substitute(self, name: str, rows: DataFrame) -> None:
+        """From now on, stand `rows` in for the stored table, such as a part of it."""
+        self._opened[name] = conform(rows, SCHEMAS[name], f"Table {name}")
+
+    def stream(self, name: str) -> DataFrame:
+        """The table's rows as a stream: those that it has now, then those of each added file."""
+        return conform(self._open(name, streaming=True), SCHEMAS[name], f"Table {name}")
+
+    def _open(self, name: str, streaming: bool = False) -> DataFrame:
+        reader = files.follow(self.spark) if streaming else self.spark.read
         if self.fmt == "table":
-            return self.spark.table(f"{self.location}.{name}")
-        for fmt in [self.fmt] if self.fmt else FILE_FORMATS:
-            path = f"{self.location}/{name}.{fmt}"
-            if files.exists(self.spark, path):
-                return _read_files(self.spark, path, fmt, SCHEMAS[name])
-        raise FileNotFoundError(f"Table {name} is not in {self.location}")
+            return reader.table(f"{self.location}.{name}")
+        fmt, schema = self._format_of(name), SCHEMAS[name]
+        if fmt is None:
+            raise FileNotFoundError(f"Table {name} is not in {self.location}")
+        path = f"{self.location}/{name}.{fmt}"
+        # A stream follows a single file only if it is named by a pattern.
+        pattern = f"{self.location}/{{{name}.{fmt}}}" if streaming else path
+        if fmt == "csv":
+            multiline = name not in _WITHOUT_FREE_TEXT if self.multiline is None else self.multiline
+            # Text stays as it is; whether `n/a` means missing is for the cleaning rules to say.
+            return scan_csv(self.spark, pattern, schema, (), LEGACY_HEADERS, multiline, streaming)
+        if fmt == "json":
+            # JSON leaves nulls out, so only the declared schema can say which columns there are.
+            return reader.schema(ddl(dict.fromkeys(schema, "string"))).json(pattern)
+        version = files.version(self.spark, path) or uuid.uuid4()
+        return reader.load(pattern, fmt, _stored_schema(self.spark, path, fmt, version))
+
+    def _format_of(self, name: str) -> str | None:
+        paths = {fmt: f"{self.location}/{name}.{fmt}" for fmt in FILE_FORMATS if self.fmt in (fmt, None)}
+        return next((fmt for fmt, path in paths.items() if files.exists(self.spark, path)), None)
 
     @property
     def customers(self) -> DataFrame:
@@ -85,25 +130,17 @@ class Shop:
         return self.table("catalog_drops")
 
 
-def _read_files(spark: SparkSession, path: str, fmt: str, schema: Schema) -> DataFrame:
-    if fmt == "csv":
-        # Text stays as it is; whether `n/a` means missing is for the cleaning rules to say.
-        return scan_csv(spark, path, schema, null_tokens=(), headers=LEGACY_HEADERS)
-    if fmt == "json":
-        return spark.read.json(path, primitivesAsString=True)
-    version = files.version(spark, path)
-    return spark.read.load(path, fmt, version and _stored_schema(spark, path, fmt, version))
-
-
 @lru_cache(maxsize=128)
-def _stored_schema(spark: SparkSession, path: str, fmt: str, version: tuple) -> StructType:
+def _stored_schema(spark: SparkSession, path: str, fmt: str, version: Hashable) -> StructType:
     """Reading a footer takes a Spark job, so it is done once for each version of a table."""
     return spark.read.load(path, fmt).schema
 
 
-def scan_tables(spark: SparkSession, location: str, fmt: str | None = None) -> dict[str, DataFrame]:
+def scan_tables(
+    spark: SparkSession, location: str, fmt: str | None = None, multiline: bool | None = None
+) -> dict[str, DataFrame]:
     """Open the six operational tables and register each as a view for hand-written SQL."""
-    tables = Shop(spark, location, fmt).tables(OPERATIONAL_TABLES)
+    tables = Shop(spark, location, fmt, multiline).tables(OPERATIONAL_TABLES)
     for name, table in tables.items():
         table.createOrReplaceTempView(name)
     return tables

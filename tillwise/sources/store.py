@@ -24,7 +24,9 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """
     if files.holds_other_files(df.sparkSession, path):
         raise FileExistsError(f"{path} is not a saved table, so it will not be replaced")
-    options = csv_files.WRITE_OPTIONS if fmt == "csv" else {}
+    options = {}
+    if fmt == "csv":
+        df, options = csv_files.without_exponents(df), csv_files.WRITE_OPTIONS
     df.write.mode("overwrite").format(fmt).options(**options, **files.MARK_SUCCESS).save(path)
 
 

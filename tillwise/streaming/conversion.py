@@ -3,72 +3,81 @@
 A stream-to-stream join would pair each of a busy customer's visits with each of their orders.
 But a visit is followed by an order within a day exactly if the customer's last order of that day
 is not before it, or their first order of the next day is at most a day after it. So two times
-per customer and day stand in for all the orders. Events are logged as they come, and each batch
-recounts only the days that it touches, whichever side arrived first.
+per customer and day stand in for all the orders. They are logged with the visits, sorted by day.
+A batch recounts only the customers and days that it touches, whichever side arrived first, and
+adds the differences to the table.
 """
 
-from collections.abc import Collection
-from datetime import date, timedelta
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.dates import day_of, month_start
-from tillwise.functions.lists import is_among
+from tillwise.functions.dates import day_of
 from tillwise.functions.money import ratio
 from tillwise.operators.skew import lookup
+from tillwise.sources.batch_log import BatchLog
 from tillwise.sources.keyed_table import KeyedTable
-from tillwise.streaming.runtime import StreamJob
+from tillwise.streaming.runtime import StreamJob, first_sightings
 
-_DAY = timedelta(days=1)
+_KEY = ["day", "customer_id"]
 
 
 def session_conversion_job(sessions: DataFrame, orders: DataFrame, folder: str) -> StreamJob:
     """Keep, per day and device, the share of visits that an order follows within 24 hours."""
-    spark = sessions.sparkSession
-    table = KeyedTable(spark, f"{folder}/table", ["session_day", "device"])
-    log = f"{folder}/events"
-    visits = sessions.selectExpr("customer_id", "session_date AS at", "session_id", "device")
-    purchases = orders.selectExpr("customer_id", "order_date AS at").dropna()
-    events = (
-        visits.dropna(subset="at")
-        .unionByName(purchases, allowMissingColumns=True)
-        .withColumns({"day": day_of("at"), "month": month_start("at")})
+    table = KeyedTable(sessions.sparkSession, f"{folder}/table", ["session_day", "device"])
+    log = BatchLog(sessions.sparkSession, f"{folder}/events", sorted_by="day")
+    visits = sessions.selectExpr("session_id", "customer_id", "session_date AS at", "device")
+    visits = first_sightings(visits.dropna(subset="at"), visits.columns).drop("session_id")
+    purchases = orders.selectExpr("customer_id", "order_date AS at", "false AS is_visit").dropna()
+    # An order is filed under both days whose visits it can convert.
+    events = visits.withColumns({"is_visit": F.lit(True), "day": _own_day()}).unionByName(
+        purchases.withColumn("day", F.explode(F.array(_own_day(), _own_day() - 1))),
+        allowMissingColumns=True,
     )
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        # A replayed batch is logged twice, which is harmless because copies count once. Month
-        # folders of sorted files let the recount skip all other days.
-        batch.sortWithinPartitions("month", "day").write.parquet(log, "append", partitionBy="month")
-        arrived = {row.day for row in batch.select("day").distinct().collect()}
-        touched = arrived | {day - _DAY for day in arrived}
-        logged = spark.read.schema(events.schema).parquet(log)
-        table.upsert(_conversion_on(logged, touched), batch_id)
-
-    return StreamJob(events, folder, store, table.read)
-
-
-def _conversion_on(events: DataFrame, days: Collection[date]) -> DataFrame:
-    order_days = {*days, *(each + _DAY for each in days)}
-    events = events.filter(is_among("month", {each.replace(day=1) for each in order_days}))
-    day, at = F.col("day"), F.col("at")
-    is_visit = F.col("session_id").isNotNull()
-    nearest_orders = (
-        events.filter(~is_visit & is_among("day", order_days))
-        .withColumn("session_day", F.explode(F.array(day, F.date_sub(day, 1))))
-        .groupBy("customer_id", "session_day")
-        .agg(
-            F.max(F.when(day == F.col("session_day"), at)).alias("last_that_day"),
-            F.min(F.when(day > F.col("session_day"), at)).alias("first_next_day"),
+        identified = batch.dropna(subset="customer_id")
+        log.append(identified, batch_id)
+        earlier = log.matching(identified.select(*_KEY), batch_id, like=batch)
+        table.accumulate(_differences(earlier, batch), batch_id)
+
+    def read() -> DataFrame:
+        rate = ratio("converted_sessions", "session_count")
+        return table.read().withColumn("conversion_rate", rate)
+
+    return StreamJob(events, folder, store, read)
+
+
+def _own_day() -> Column:
+    return F.unix_date(day_of("at"))
+
+
+def _differences(earlier: DataFrame, batch: DataFrame) -> DataFrame:
+    """What `batch` adds to the counts, given the `earlier` events of its customers and days."""
+    at, is_old, is_that_day = F.col("at"), F.col("is_old"), F.col("day") == _own_day()
+    events = batch.withColumn("is_old", F.lit(False)).unionByName(
+        earlier.withColumn("is_old", F.lit(True))
+    )
+
+    def nearest(among: Column) -> Column:
+        return F.struct(
+            F.max(F.when(among & is_that_day, at)).alias("last_that_day"),
+            F.min(F.when(among & ~is_that_day, at)).alias("first_next_day"),
         )
+
+    def converted(orders: str) -> Column:
+        in_time = F.col(f"{orders}.first_next_day") - at <= F.lit(timedelta(days=1))
+        return (F.col(f"{orders}.last_that_day") >= at) | in_time
+
+    nearest_orders = (
+        events.filter(~F.col("is_visit"))
+        .groupBy(*_KEY)
+        .agg(nearest(F.lit(True)).alias("all"), nearest(is_old).alias("old"))
     )
-    converted = (F.col("last_that_day") >= at) | (F.col("first_next_day") - at <= F.lit(_DAY))
+    gained = F.count_if(converted("all")) - F.count_if(is_old & converted("old"))
     return (
-        events.filter(is_visit & is_among("day", days))
-        .distinct()
-        .withColumnRenamed("day", "session_day")
-        .transform(lookup, nearest_orders, ["customer_id", "session_day"], "left")
-        .groupBy("session_day", "device")
-        .agg(F.count("*").alias("session_count"), F.count_if(converted).alias("converted_sessions"))
-        .withColumn("conversion_rate", ratio("converted_sessions", "session_count"))
+        lookup(events.filter("is_visit"), nearest_orders, _KEY, "left")
+        .groupBy(F.date_from_unix_date("day").alias("session_day"), "device")
+        .agg(F.count_if(~is_old).alias("session_count"), gained.alias("converted_sessions"))
     )

@@ -15,11 +15,14 @@ from tillwise.streaming.runtime import StreamJob, read_inbox
 
 
 class Wiring(NamedTuple):
-    """A job, the tables that it reads as streams, and the stored tables that it looks up."""
+    """A job, the tables that reach it through an inbox, and what it takes from the stored ones.
+
+    A stored table may grow while the job runs, so it is followed as a stream or opened again.
+    """
 
     make_job: Callable[..., StreamJob]
     streamed: tuple[str, ...]
-    stored: Callable[[CleanedShop], list[DataFrame]] = lambda shop: []
+    stored: Callable[[CleanedShop], list] = lambda shop: []
 
     def attach(self, shop: CleanedShop, inbox: str, folder: str) -> StreamJob:
         """The job over the files that land in `inbox`, ready to start."""
@@ -46,15 +49,23 @@ class Wiring(NamedTuple):
         return job.read()
 
 
-def _reorder_points(shop: CleanedShop) -> list[DataFrame]:
-    return [reorder_point(demand_stats(shop.sales, shop.stocked_products))]
+def _growing(table: str) -> Callable[[CleanedShop], list[DataFrame]]:
+    return lambda shop: [shop.stream(table)]
+
+
+def _reorder_points(shop: CleanedShop) -> list[Callable[[], DataFrame]]:
+    def current() -> DataFrame:
+        fresh = shop.reopened()
+        return reorder_point(demand_stats(fresh.sales, fresh.stocked_products))
+
+    return [current]
 
 
 STREAMS = {
     "clean_order_items": Wiring(sales.clean_lines_job, ("order_items",)),
-    "daily_revenue": Wiring(sales.daily_revenue_job, ("order_items",), lambda shop: [shop.orders]),
+    "daily_revenue": Wiring(sales.daily_revenue_job, ("order_items",), _growing("shop_orders")),
     "weekly_active_customers": Wiring(sales.weekly_activity_job, ("shop_orders",)),
-    "rfm_features": Wiring(sales.purchase_history_job, ("shop_orders",), lambda shop: [shop.items]),
+    "rfm_features": Wiring(sales.purchase_history_job, ("shop_orders",), _growing("order_items")),
     "product_ratings": Wiring(products.product_ratings_job, ("reviews",)),
     "low_stock": Wiring(products.low_stock_job, ("catalog_drops",), _reorder_points),
     "session_conversion": Wiring(

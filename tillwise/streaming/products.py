@@ -1,15 +1,18 @@
 """Streams about products: their reviews, and the supplier's stock."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.cleaning.deliveries import accepted_rows, parse_deliveries
-from tillwise.functions.money import ratio, total
+from tillwise.functions.money import or_zero, ratio, total
 from tillwise.functions.ratings import has_valid_rating
+from tillwise.operators.sizing import input_bytes
 from tillwise.reports.standard import MIN_REVIEWS_TO_RANK
 from tillwise.sources.batch_log import BatchLog
 from tillwise.sources.keyed_table import KeyedTable
-from tillwise.sources.scratch import materialize
+from tillwise.sources.scratch import materialize, release
 from tillwise.streaming.runtime import StreamJob
 
 
@@ -47,10 +50,19 @@ def product_ratings_job(reviews: DataFrame, folder: str) -> StreamJob:
     return StreamJob(reviews, folder, store, read)
 
 
-def low_stock_job(drops: DataFrame, reorder_points: DataFrame, folder: str) -> StreamJob:
-    """Keep the list of products whose latest delivered stock is below their reorder point."""
-    table = KeyedTable(drops.sparkSession, f"{folder}/table", ["product_id"])
-    points = materialize(reorder_points.select("product_id", "recommended_reorder_point"), "points")
+def low_stock_job(
+    drops: DataFrame, reorder_points: Callable[[], DataFrame], folder: str
+) -> StreamJob:
+    """Keep the list of products whose latest delivered stock is below their reorder point.
+
+    Each batch calls `reorder_points`. They are computed anew only if the files that they rest on
+    have changed, and then every product is judged again instead of just the delivered ones.
+    """
+    table, stock = (
+        KeyedTable(drops.sparkSession, f"{folder}/{name}", ["product_id"])
+        for name in ("table", "stock")
+    )
+    points, sources = None, None
     latest_stock = (
         accepted_rows(parse_deliveries(drops))
         .dropna(subset="stock_units")
@@ -59,9 +71,18 @@ def low_stock_job(drops: DataFrame, reorder_points: DataFrame, folder: str) -> S
         .select("product_id", "latest.file_date", "latest.stock_units")
     )
 
-    def store(stock: DataFrame, batch_id: int) -> None:
+    def store(delivered: DataFrame, batch_id: int) -> None:
+        nonlocal points, sources
+        stock.upsert(delivered, batch_id)
+        current = reorder_points().select("product_id", "recommended_reorder_point")
+        version = (set(current.inputFiles()), input_bytes(current))
+        if version != sources:
+            stale, points = points, materialize(current, "points")
+            sources, delivered = version, stock.read()
+            if stale is not None:
+                release(stale)
         shortfall = F.col("recommended_reorder_point") - F.col("stock_units")
-        changes = stock.join(points, "product_id").withColumn("shortfall", shortfall)
-        table.upsert(changes, batch_id, remove_where=F.col("shortfall") <= 0)
+        changes = delivered.join(points, "product_id", "left").withColumn("shortfall", shortfall)
+        table.upsert(changes, batch_id, remove_where=or_zero("shortfall") <= 0)
 
     return StreamJob(latest_stock, folder, store, table.read)

@@ -6,7 +6,8 @@ Spark replays an unfinished batch under the same number, and the tables skip a n
 have, so a restart neither loses nor doubles rows.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from threading import Lock
 
@@ -15,23 +16,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.operators.sizing import SHUFFLE_PARTITIONS
+from tillwise.sources import files
 from tillwise.sources.schemas import SCHEMAS, ddl
 
 _STARTING = Lock()
 
 
-def read_inbox(
-    spark: SparkSession, inbox: str, table: str, max_bytes_per_batch: int = 64 * 1024**3
-) -> DataFrame:
+def read_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     """The Parquet files that land anywhere under `<inbox>/<table>`, in the table's schema."""
-    return (
-        spark.readStream.schema(ddl(SCHEMAS[table]))
-        .option("recursiveFileLookup", "true")
-        .option("maxBytesPerTrigger", max_bytes_per_batch)
-        # By default, a file that is a week older than the newest one is ignored.
-        .option("maxFileAge", "36500d")
-        .parquet(f"{inbox}/{table}")
-    )
+    reader = files.follow(spark).schema(ddl(SCHEMAS[table]))
+    return reader.parquet(f"{inbox}/{table}", recursiveFileLookup=True)
 
 
 @dataclass(frozen=True)
@@ -70,11 +64,18 @@ class StreamJob:
 
     def _store_once(self, batch: DataFrame, batch_id: int) -> None:
         # State advances only when a batch is read in full, also one that the table already has.
-        batch.persist().count()
-        try:
+        with cached(batch):
+            batch.count()
             self.store(batch, batch_id)
-        finally:
-            batch.unpersist()
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep a frame that one batch reads several times. Lost blocks are computed again."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
 
 
 def first_sightings(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:

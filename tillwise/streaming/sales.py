@@ -1,18 +1,18 @@
 """Streams of orders and order lines."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.cleaning.tables import LINE_IDENTITY, distinct_lines, enrich_lines
-from tillwise.customers.rfm import purchase_history
+from tillwise.cleaning.tables import LINE_IDENTITY, enrich_lines
 from tillwise.functions.dates import day_of, week_end
 from tillwise.functions.money import is_return, is_sale, line_amount, total
 from tillwise.operators.tidy import cast_to_double
-from tillwise.revenue.sales import dated, order_totals, with_order
+from tillwise.revenue.sales import dated, with_order_id
 from tillwise.sources.batch_log import BatchLog
 from tillwise.sources.keyed_table import KeyedTable
-from tillwise.sources.scratch import materialize
-from tillwise.streaming.runtime import StreamJob, first_sightings
+from tillwise.streaming.runtime import StreamJob, cached, first_sightings
 
 
 def _new_lines(items: DataFrame) -> DataFrame:
@@ -27,30 +27,16 @@ def clean_lines_job(items: DataFrame, folder: str) -> StreamJob:
 
 
 def daily_revenue_job(items: DataFrame, orders: DataFrame, folder: str) -> StreamJob:
-    """Add the new lines of the stream `items` to the days of their stored `orders`."""
+    """Add each new line to its order's day. Both inputs are streams, and either may be ahead."""
     table = KeyedTable(items.sparkSession, f"{folder}/table", ["order_day"])
-    figures = {
-        "line_count": F.count("*"),
-        "return_lines": F.count_if(is_return()),
-        "gross": total(line_amount(), is_sale()),
-        "net": total(line_amount()),
-    }
+    sums = [F.sum(name).alias(name) for name in ("line_count", "return_lines", "gross", "net")]
 
-    def store(lines: DataFrame, batch_id: int) -> None:
-        # The range of ids lets the scan skip the files of all the orders before and after it.
-        lowest, highest = lines.agg(F.min("order_id"), F.max("order_id")).first()
-        nearby = dated(orders).filter(F.col("order_id").between(lowest, highest))
-        increments = (
-            lines.groupBy("order_id")
-            .agg(*(figure.alias(name) for name, figure in figures.items()))
-            .transform(with_order, nearby)
-            .groupBy(day_of("order_date").alias("order_day"))
-            .agg(*(F.sum(name).alias(name) for name in figures))
-        )
-        table.accumulate(increments, batch_id)
+    def store(gains: DataFrame, batch_id: int) -> None:
+        by_day = dated(gains).groupBy(day_of("order_date").alias("order_day"))
+        table.accumulate(by_day.agg(*sums), batch_id)
 
-    return StreamJob(
-        _new_lines(items), folder, store, lambda: cast_to_double(table.read(), "gross", "net")
+    return _matching_job(
+        items, orders, folder, store, lambda: cast_to_double(table.read(), "gross", "net")
     )
 
 
@@ -78,11 +64,73 @@ def weekly_activity_job(orders: DataFrame, folder: str) -> StreamJob:
 
 
 def purchase_history_job(orders: DataFrame, items: DataFrame, folder: str) -> StreamJob:
-    """Keep each buyer's last sale, frequency and spend as the stream `orders` grows.
+    """Keep each buyer's last sale, frequency and spend. Either of the two streams may be ahead."""
+    table = KeyedTable(orders.sparkSession, f"{folder}/table", ["customer_id"])
+
+    def store(gains: DataFrame, batch_id: int) -> None:
+        increments = (
+            gains.filter(F.col("customer_id").isNotNull() & (F.col("sale_lines") > 0))
+            .groupBy("customer_id")
+            .agg(
+                F.max("order_date").alias("last_sale"),
+                F.count_if(~F.col("had_sale")).alias("frequency"),
+                F.sum("gross").alias("monetary"),
+            )
+        )
+        with cached(increments):
+            table.accumulate(increments, batch_id, keys=increments, highest=["last_sale"])
 
-    The stored `items` are cleaned and totalled per order once, when the job is set up.
+    return _matching_job(
+        items, orders, folder, store, lambda: cast_to_double(table.read(), "monetary")
+    )
+
+
+def _matching_job(
+    items: DataFrame,
+    orders: DataFrame,
+    folder: str,
+    store_gains: Callable[[DataFrame, int], None],
+    read: Callable[[], DataFrame],
+) -> StreamJob:
+    """Hand `store_gains` what each batch adds to the orders that are known by then.
+
+    A log sorted by order keeps what every batch brought for it: the order itself, sums of new
+    lines, or both. Lines that come first wait there until their order does. A batch reads only the
+    parts of the log that hold its own orders, and an order that is delivered again adds nothing.
     """
-    table = KeyedTable(orders.sparkSession, f"{folder}/table", ["customer_id"])
-    totals = materialize(order_totals(distinct_lines(items)), "order-totals")
-    history = cast_to_double(purchase_history(orders.join(totals, "order_id")), "monetary")
-    return StreamJob(history, folder, table.upsert, table.read)
+    log = BatchLog(items.sparkSession, f"{folder}/orders", sorted_by="order_id")
+    headers = orders.select("order_id", F.struct("customer_id", "order_date").alias("order"))
+    lines = first_sightings(with_order_id(items), LINE_IDENTITY)
+    is_new = F.col("is_new")
+    figures = {
+        "line_count": F.count_if(F.isnull("order")),
+        "sale_lines": F.count_if(is_sale()),
+        "return_lines": F.count_if(is_return()),
+        "gross": total(line_amount(), is_sale()),
+        "net": total(line_amount()),
+    }
+
+    def counted_before(name: str) -> Column:
+        was_known = F.bool_or(~is_new & F.isnotnull("order"))
+        return F.when(was_known, total(name, ~is_new)).otherwise(0)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        sums = (figure.alias(name) for name, figure in figures.items())
+        with cached(batch.groupBy("order_id").agg(F.max("order").alias("order"), *sums)) as news:
+            log.append(news, batch_id)
+            earlier = log.matching(news.select("order_id"), batch_id, like=news)
+            gains = (
+                news.withColumn("is_new", F.lit(True))
+                .unionByName(earlier.withColumn("is_new", F.lit(False)))
+                .groupBy("order_id")
+                .agg(
+                    F.max("order").alias("order"),
+                    (counted_before("sale_lines") > 0).alias("had_sale"),
+                    *((F.sum(name) - counted_before(name)).alias(name) for name in figures),
+                )
+                .filter(F.isnotnull("order") & (F.col("line_count") > 0))
+            )
+            store_gains(gains.select("order.*", "had_sale", *figures), batch_id)
+
+    events = lines.unionByName(with_order_id(headers), allowMissingColumns=True)
+    return StreamJob(events, folder, store, read)
