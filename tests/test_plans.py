@@ -1,9 +1,11 @@
 """Properties of the physical plans that matter once no table is small enough to broadcast."""
 
 import re
+from decimal import Decimal
 
 import pytest
 
+from tests.shops import write_shop
 from tillwise.registry import QUERIES
 
 
@@ -21,6 +23,17 @@ def plan(spark, configured, sample_dir):
     return explain
 
 
+@pytest.fixture
+def skewed_dir(tmp_path):
+    """Makes a shop in which a third of the lines have the given order id."""
+
+    def write(hot: int | None) -> str:
+        lines = [(n, n if n % 3 else hot, 1, 1, Decimal(1), Decimal(0)) for n in range(30_000)]
+        return write_shop(tmp_path, {"order_items": lines})
+
+    return write
+
+
 def shuffle_keys(plan: str) -> list[str]:
     return re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan)
 
@@ -51,16 +64,25 @@ def test_lines_are_counted_per_product_before_they_meet_the_products(plan):
     assert "HashAggregate(keys=[product_id]" in below_the_join
 
 
-def test_a_hot_order_is_reduced_before_any_shuffle(spark, plan, tmp_path):
-    items = spark.range(30_000).selectExpr(
-        "id AS order_item_id",
-        "if(id % 3 = 0, 0, id) AS order_id",
-        "1 AS product_id",
-        "1 AS quantity",
-        "1 AS unit_price",
-        "0 AS discount",
-    )
-    items.write.parquet(f"{tmp_path}/order_items.parquet")
-    text = plan("clean_order_items", str(tmp_path))
+def test_a_hot_order_is_reduced_before_any_shuffle(plan, skewed_dir):
+    text = plan("clean_order_items", skewed_dir(0))
     assert shuffle_keys(text) == ["order_id, product_id, quantity, unit_price, discount"]
     assert "partial_min(order_item_id)" in text
+
+
+@pytest.mark.parametrize("name", ["gross_vs_net", "reorder_points", "margin_rollup", "revenue_bridge"])
+def test_a_hot_null_order_id_costs_no_second_shuffle_on_a_cluster(plan, configured, skewed_dir, name):
+    with configured({"spark.sql.shuffle.partitions": "20000"}):
+        text = plan(name, skewed_dir(None))
+    assert [keys for keys in shuffle_keys(text) if "order_id" in keys] == ["order_id", "order_id"]
+
+
+def test_only_the_lines_of_a_hot_order_go_round_the_single_shuffle(plan, skewed_dir):
+    scans = re.findall(r"PushedFilters: \[(.*?)\]", plan("reorder_points", skewed_dir(0)))
+    assert sum("Not(EqualTo(order_id,0))" in scan for scan in scans) == 2
+    assert sum(bool(re.search(r"(?<!Not\()EqualTo\(order_id,0\)", scan)) for scan in scans) == 2
+
+
+def test_lines_are_summed_per_product_and_month_before_they_meet_the_products(plan):
+    assert "product_id" in shuffle_keys(plan("forecast_backtest"))
+    assert "HashAggregate(keys=[product_id, " in plan("forecast_backtest")

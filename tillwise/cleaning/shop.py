@@ -5,7 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from tillwise.cleaning.catalog import enrich_with_catalog
-from tillwise.cleaning.tables import distinct_lines
+from tillwise.cleaning.tables import per_order
 from tillwise.revenue.sales import order_sales, sales_lines
 from tillwise.sources.shop import Shop
 
@@ -15,16 +15,16 @@ class CleanedShop(Shop):
 
     @cached_property
     def lines(self) -> DataFrame:
-        """Order lines without their repeated postings."""
-        return distinct_lines(self.items)
+        """The lines that name an order, without their repeated postings."""
+        return per_order(self.items, lambda lines: lines)
 
     @property
     def sales(self) -> DataFrame:
-        return sales_lines(self.lines, self.orders)
+        return per_order(self.items, lambda lines: sales_lines(lines, self.orders))
 
     @property
     def order_sales(self) -> DataFrame:
-        return order_sales(self.lines, self.orders)
+        return per_order(self.items, lambda lines: order_sales(lines, self.orders))
 
     @property
     def stocked_products(self) -> DataFrame:

@@ -4,15 +4,19 @@ Only what is certainly wrong is removed. What is missing or doubtful gets a labe
 no value is ever guessed.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from tillwise.cleaning.catalog import enrich_with_catalog
+from tillwise.functions.lists import is_among
 from tillwise.functions.money import as_double, is_return, line_amount
 from tillwise.functions.ratings import HIGHEST_RATING, LOWEST_RATING
 from tillwise.operators.dedup import dedup_keep_first, distinct_rows
 from tillwise.operators.quantiles import flag_iqr_outliers
+from tillwise.operators.skew import hot_keys
 from tillwise.operators.tidy import fill_missing, filter_valid_range, flag_missing
-from tillwise.revenue.sales import can_cluster_by_order
+from tillwise.revenue.sales import hot_orders, with_order_id
 
 # Lines that agree in these columns are one line, posted more than once.
 LINE_IDENTITY = ("order_id", "product_id", "quantity", "unit_price", "discount")
@@ -22,12 +26,27 @@ CUSTOMER_LABELS = {"city": "Unknown", "gender": "Not specified"}
 
 def first_postings(items: DataFrame) -> DataFrame:
     """The first posting of every order line, with all its columns."""
-    return dedup_keep_first(items, LINE_IDENTITY, "order_item_id", can_cluster_by_order(items))
+    clustered = not hot_keys(items, "order_id")
+    return dedup_keep_first(items, LINE_IDENTITY, "order_item_id", clustered)
 
 
 def distinct_lines(items: DataFrame) -> DataFrame:
     """Every order line once. No posting is singled out, so no ids are read or shuffled."""
-    return distinct_rows(items, LINE_IDENTITY, can_cluster_by_order(items))
+    return distinct_rows(items, LINE_IDENTITY, not hot_keys(items, "order_id"))
+
+
+def per_order(items: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a `step` that works order by order to the distinct lines that name an order.
+
+    One shuffle by order removes the repeats and serves the step. Only the lines of hot orders go
+    round it, and they are reduced before any shuffle.
+    """
+    lines, hot = with_order_id(items), hot_orders(items)
+    is_hot = is_among("order_id", hot)
+    result = step(distinct_rows(lines.filter(~is_hot), LINE_IDENTITY, clustered=True))
+    if hot:
+        result = result.unionByName(step(distinct_rows(lines.filter(is_hot), LINE_IDENTITY)))
+    return result
 
 
 def enrich_lines(items: DataFrame) -> DataFrame:

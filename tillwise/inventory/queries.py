@@ -1,12 +1,12 @@
 """Inventory jobs, run on a folder of raw tables, for a lead time of fourteen days.
 
-All but the demand model cover the products with a known stock and at least forty sale days.
+All but the last two cover the products with a known stock and at least forty sale days.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.cleaning.shop import CleanedShop
-from tillwise.inventory import demand, demand_model, risk
+from tillwise.inventory import classes, demand, demand_model, risk
 from tillwise.sources.store import OutputFolder
 
 
@@ -37,7 +37,7 @@ def tightest_stock_cover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stockout_risk_interval(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance of running out in 10,000 trials, its interval, and the stock that covers 95%."""
+    """The chance of running out, its interval for 10,000 trials, and the stock that covers 95%."""
     return risk.stockout_risk_interval(_demand_stats(spark, data_dir))
 
 
@@ -51,3 +51,9 @@ def product_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product's predicted units for the last two weeks of 2024, beside what it sold."""
     shop = CleanedShop(spark, data_dir)
     return demand_model.product_demand_model(shop.sales, shop.products)
+
+
+def inventory_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which stock needs the closest watch: classes by share of revenue and steadiness of demand."""
+    shop = CleanedShop(spark, data_dir)
+    return classes.inventory_classes(shop.sales, shop.products)

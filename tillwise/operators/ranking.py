@@ -49,6 +49,23 @@ def with_position(df: DataFrame, order: Order, into: str) -> DataFrame:
     return shifted.select(*df.columns, (F.col("_serial") + F.col("_shift")).alias(into))
 
 
+def with_total_before(df: DataFrame, order: Order, value: str, into: str, whole: str) -> DataFrame:
+    """Add the sum of `value` over the rows before each in `order`, and over the `whole` table.
+
+    As in `with_position`, each range adds up its own rows and is shifted by the ranges before it.
+    """
+    ranges = df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    ranges, by_range = materialize(ranges, "sorted"), Window.orderBy("_range")
+    everything = by_range.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    shifts = ranges.groupBy("_range").agg(
+        (F.sum(F.sum(value)).over(by_range) - F.sum(value)).alias("_shift"),
+        F.sum(F.sum(value)).over(everything).alias(whole),
+    )
+    in_range = F.sum(value).over(Window.partitionBy("_range").orderBy(*order)) - F.col(value)
+    shifted = ranges.join(F.broadcast(shifts), "_range")
+    return shifted.select(*df.columns, (in_range + F.col("_shift")).alias(into), whole)
+
+
 def with_group_rank(
     df: DataFrame, by: Sequence[str], position: str, into: str, ties: Sequence[str] = ()
 ) -> DataFrame:

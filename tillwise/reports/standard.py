@@ -15,14 +15,20 @@ from tillwise.functions.money import in_cents, is_return, is_sale, line_amount,
 from tillwise.functions.ratings import has_valid_rating
 from tillwise.operators.keys import distinct_keys
 from tillwise.operators.ranking import with_group_rank, with_position
-from tillwise.revenue.sales import can_cluster_by_order, dated, order_sales, with_category
+from tillwise.revenue.sales import (
+    can_cluster_by_order,
+    dated,
+    order_sales,
+    with_category,
+    with_order_id,
+)
 
 MIN_REVIEWS_TO_RANK = 15
 
 
 def category_revenue(items: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
     """Distinct orders, gross revenue and average order value per category, largest first."""
-    sold = with_category(items.filter(is_sale()), products)
+    sold = with_category(with_order_id(items).filter(is_sale()), products)
     if can_cluster_by_order(items):
         sold = sold.repartition("order_id")
     return (

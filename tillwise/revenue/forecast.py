@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.trend import Z_95, line_at, linear_trend, one_step_forecasts, trend_forecast
-from tillwise.revenue.sales import categorized, with_category
-from tillwise.revenue.series import monthly_totals
+from tillwise.revenue.series import category_totals, monthly_totals
 
 # A miss smaller than this many dollars is floating-point noise.
 _NOISE = 0.001
@@ -41,7 +40,7 @@ def product_forecasts(sales: DataFrame, horizon: int = 2, min_months: int = 3) -
 
 def forecast_backtest(sales: DataFrame, products: DataFrame, min_history: int = 12) -> DataFrame:
     """Each category's months beside the forecast that only its earlier months would have given."""
-    series = monthly_totals(with_category(sales, categorized(products)), ["category"])
+    series = category_totals(sales, products)
     held = F.abs(F.col("actual") - F.col("forecast")) <= F.col("band") + _NOISE
     return (
         one_step_forecasts(series, "month_start", "revenue", ["category"])

@@ -21,6 +21,7 @@ from tillwise.revenue.sales import (
     dated,
     with_category,
     with_order,
+    with_order_id,
 )
 
 UNKNOWN = "Unknown"
@@ -73,14 +74,17 @@ def revenue_bridge(raw_items: DataFrame, orders: DataFrame, products: DataFrame)
 
     Lines without a known order come off first, then repeated postings, then returns.
     """
+    named = with_order_id(raw_items)
     if can_cluster_by_order(raw_items):
-        raw_items = raw_items.repartition("order_id")
-    lines = raw_items.groupBy(*LINE_IDENTITY).agg(
+        named = named.repartition("order_id")
+    lines = named.groupBy(*LINE_IDENTITY).agg(
         F.sum(line_amount()).alias("posted"), line_amount().alias("once")
     )
+    unnamed = raw_items.filter(F.isnull("order_id")).withColumn("posted", line_amount())
     known = F.col("order_known")
     per_product = (
         with_membership(lines, orders, "order_id", "order_known")
+        .unionByName(unnamed.select("product_id", "quantity", "posted"), allowMissingColumns=True)
         .groupBy("product_id")
         .agg(
             total("posted", is_sale()).alias("posted"),
@@ -119,7 +123,8 @@ def margin_rollup(
     country = F.coalesce("country", F.lit(UNKNOWN)).alias("country")
     is_marked = F.col("category") == F.min("category").over(Window.partitionBy("order_id"))
     # With the products joined first, all steps from the repeats to the orders share one shuffle.
-    costed = raw_items.join(products.select("product_id", category, "cost"), "product_id")
+    costs = products.select("product_id", category, "cost")
+    costed = with_order_id(raw_items).join(costs, "product_id")
     order_parts = (
         distinct_rows(costed, [*LINE_IDENTITY, "category", "cost"], can_cluster_by_order(raw_items))
         .groupBy("order_id", "category")

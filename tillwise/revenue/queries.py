@@ -5,18 +5,20 @@ A job that saves tables takes an `out_dir`, and uses a scratch folder without on
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwise.cleaning.deliveries import accepted_rows, parse_deliveries
 from tillwise.cleaning.shop import CleanedShop
 from tillwise.cleaning.tables import first_postings
 from tillwise.operators.tidy import cast_to_double
-from tillwise.revenue import forecast, margins, scorecard, series
-from tillwise.revenue.sales import FACT_COLUMNS, sales_lines
+from tillwise.revenue import anomalies, costs, forecast, margins, scorecard, series
+from tillwise.revenue.sales import FACT_COLUMNS, sales_lines, with_order_id
 from tillwise.sources.store import OutputFolder
 
 
 def sales_fact_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save every sale with its customer, date and amount, as a base for further analysis."""
     shop = CleanedShop(spark, data_dir)
-    sales = sales_lines(first_postings(shop.items), shop.orders).select(*FACT_COLUMNS)
+    lines = first_postings(with_order_id(shop.items))
+    sales = sales_lines(lines, shop.orders).select(*FACT_COLUMNS)
     return OutputFolder(spark, out_dir).save("sales", cast_to_double(sales, "line_amount"))
 
 
@@ -94,3 +96,27 @@ def product_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per product with the figures that decide whether it stays in the range."""
     shop = CleanedShop(spark, data_dir)
     return scorecard.product_scorecard(shop.stocked_products, shop.lines, shop.orders, shop.reviews)
+
+
+def unusual_sales_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sale days, outages and lost loads: days on which a category broke from its last month."""
+    shop = CleanedShop(spark, data_dir)
+    return anomalies.unusual_sales_days(shop.sales, shop.products)
+
+
+def _cost_history(shop: CleanedShop) -> DataFrame:
+    return costs.cost_history(accepted_rows(parse_deliveries(shop.drops)))
+
+
+def supplier_cost_history(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Save every SKU's dated cost versions, so that any past day's cost can be looked up."""
+    history = _cost_history(CleanedShop(spark, data_dir))
+    return OutputFolder(spark, out_dir).save("supplier_cost_history", history)
+
+
+def cost_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the supplier's cost changes eat profit, and which goods sold at a loss."""
+    shop = CleanedShop(spark, data_dir)
+    return costs.cost_change_impact(shop.sales, shop.products, _cost_history(shop))

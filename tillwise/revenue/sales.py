@@ -22,9 +22,18 @@ FACT_COLUMNS = (
 )
 
 
+def hot_orders(items: DataFrame) -> list[int]:
+    """The orders with too many lines for one task. Lines without an order id are not an order."""
+    return [order for order in hot_keys(items, "order_id") if order is not None]
+
+
 def can_cluster_by_order(items: DataFrame) -> bool:
-    """Whether no order is so large that it rules out doing all per-order work in one shuffle."""
-    return not hot_keys(items, "order_id")
+    """Whether all per-order work on the lines `with_order_id` can share one shuffle."""
+    return not hot_orders(items)
+
+
+def with_order_id(items: DataFrame) -> DataFrame:
+    return items.filter(F.col("order_id").isNotNull())
 
 
 def dated(orders: DataFrame) -> DataFrame:

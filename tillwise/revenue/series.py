@@ -34,6 +34,15 @@ def monthly_totals(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def category_totals(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """`monthly_totals` per category. A best seller meets its category once a month, not per line."""
+    return (
+        with_category(monthly_totals(sales, ["product_id"]), categorized(products))
+        .groupBy("category", "month_start")
+        .agg(F.sum("revenue").alias("revenue"))
+    )
+
+
 def monthly_revenue(sales: DataFrame, fill_gaps: bool = False) -> DataFrame:
     """Exact revenue per month. `fill_gaps` adds empty months as 0, and the flag `observed`."""
     months = monthly_totals(sales)
@@ -82,11 +91,9 @@ def pivot_of_lines(
 
     The columns are `months`, written `yyyy-MM`, or all months with a line. An empty cell is 0.
     """
-    cells = (
-        with_category(dated(lines).filter(~is_return()), categorized(products))
-        .groupBy("category", month_start("order_date").alias("month"))
-        .agg(in_cents(total(line_amount())).alias("revenue"))
-        .withColumn("month", month_label("month"))
+    sales = lines.filter(~is_return()).withColumn("line_amount", line_amount())
+    cells = category_totals(sales, products).select(
+        "category", month_label("month_start").alias("month"), in_cents("revenue").alias("revenue")
     )
     if months is None:
         # Finding the months takes a pass of its own, which should not run over the lines again.
