@@ -58,6 +58,23 @@ def test_free_form_dates_are_rescued_but_never_guessed(frame):
     assert {row.signup_text: (row.signup_date, row.ambiguous) for row in rescued} == cases
 
 
+def test_a_rescued_date_competes_like_any_other(frame):
+    entries = [
+        (1, "Ana", "ana@shop.example", "Mar 4, 2021", None),
+        (2, "Ana", "ana@shop.example", "2022-01-01", None),
+        (3, "Bo", None, "2021-03-04", None),
+        (4, "Bo", None, "4 March 2021", None),
+        (5, "Cy", None, "see notes", "Rome"),
+        (6, "Cy", None, "Mar 4, 2021", "Rome"),
+    ]
+    export = frame("legacy_customers", [(*entry, None) for entry in entries])
+    assert_rows(legacy.clean_legacy_customers(export).select("row_id"), [(1,), (3,), (4,), (6,)])
+    rescued = legacy.clean_legacy_customers(export, rescue_dates=True)
+    expected = [(2, date(2022, 1, 1), False), (4, MARCH_4, True), (5, None, False)]
+    assert rescued.columns == ["row_id", *legacy.VALUES, "date_rescued"]
+    assert_rows(rescued.select("row_id", "signup_date", "date_rescued"), expected)
+
+
 class TestLegacyDuplicates:
     SCHEMA = "id int, key string, city string, day date"
     OLD, NEW = date(2020, 1, 1), date(2021, 1, 1)

@@ -1,14 +1,17 @@
 """Every query on three shops: sample data, deliberately awkward data, and no data at all."""
 
 import re
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.compare import assert_matches_sql
 from tillwise import plain_sql
 from tillwise.plans.report_pack import REPORTS
 from tillwise.registry import QUERIES
+from tillwise.sources.store import OutputFolder
 
 ORDERED = {*REPORTS, "category_margin", "segment_summary"}
 STATED = [name for name in QUERIES if plain_sql.has_statement(name)]
@@ -20,15 +23,36 @@ def data_dir(request) -> str:
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, data_dir):
+def slow_steps():
+    """By query, the steps that do not scale in any plan that it has written or returned."""
+    found, start_writer = defaultdict(list), DataFrameWriter.__init__
+
+    def inspect(writer: DataFrameWriter, df) -> None:
+        found[df.sparkSession.sparkContext.getLocalProperty("query")] += slow_steps_of(df)
+        start_writer(writer, df)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", inspect)
+        yield found
+
+
+def slow_steps_of(df) -> list[str]:
+    plan = df._jdf.queryExecution().sparkPlan().toString()
+    return re.findall("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir, slow_steps):
     """The selected queries, started side by side because each alone leaves most cores idle."""
 
     def run(name: str):
+        spark.sparkContext.setLocalProperty("query", name)
         df = QUERIES[name](spark, data_dir)
+        slow_steps[name] += slow_steps_of(df)
         return df, df.collect()
 
     tests = [item for item in request.session.items if item.module is request.module]
-    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests if hasattr(test, "callspec"))
     pool = ThreadPoolExecutor(6)
     yield {name: pool.submit(run, name) for name in names}
     pool.shutdown(cancel_futures=True)
@@ -47,7 +71,13 @@ def test_findings_hold_the_figures_of_the_insight_tables(results, data_dir, name
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_plan_has_no_cross_join_and_no_row_by_row_python(results, name):
-    df, _ = results[name].result()
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert not re.findall("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+def test_no_plan_has_a_cross_join_or_row_by_row_python(results, slow_steps, name):
+    results[name].result()
+    assert not slow_steps[name]
+
+
+def test_a_cross_join_before_a_save_is_noticed(spark, slow_steps):
+    spark.sparkContext.setLocalProperty("query", "planted")
+    OutputFolder(spark).save_all({"pairs": lambda: spark.range(2).crossJoin(spark.range(3).toDF("n"))})
+    spark.sparkContext.setLocalProperty("query", None)
+    assert slow_steps["planted"]

@@ -1,23 +1,27 @@
 """Stages, restarts, incremental loads and the command line."""
 
 import csv
+import re
 import shutil
+from collections import Counter
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_rows, sql_rows
-from tests.shops import write_shop
+from tests.shops import awkward_shop, write_shop
 from tillwise import cli, plain_sql
 from tillwise.cleaning.legacy import clean_legacy_customers
-from tillwise.plans import loads, modeling, queries
+from tillwise.plans import export, loads, modeling, queries, update
 from tillwise.plans.cleaning import CLEANING
 from tillwise.plans.findings import as_sentences
-from tillwise.plans.refresh import run_pipeline
+from tillwise.plans.refresh import STAGES, run_pipeline
+from tillwise.plans.release import CHECKS, FailedChecksError, Releases
+from tillwise.sources import files
 from tillwise.sources.schemas import SchemaError
 from tillwise.sources.shop import Shop
-from tillwise.sources.store import MissingTableError, OutputFolder
+from tillwise.sources.store import MissingTableError, OutputFolder, read_stage
 
 
 def actions(manifest) -> dict[str, str]:
@@ -46,6 +50,10 @@ def out(finished_run, tmp_path) -> Path:
 
 def test_a_run_leaves_its_log_and_eight_sentences(spark, out):
     assert "[load] customers: 300" in text_of(out, "cleaning_log/part-*")
+    log = "\n".join(text_of(out, "cleaning_log/part-*"))
+    with_share = re.findall(r"(\w+): \d+ \(\d+\.\d\d?% of \d+\)", log)
+    assert with_share == ["duplicates_removed", "returns", "missing_text", "outliers"]
+    assert not (out / export.EXPORT_FOLDER).exists()
     sentences = text_of(out, "findings.txt")
     risks = sorted(OutputFolder(spark, out).read("top_stockout_risks").collect())
     assert [sentence[0] for sentence in sentences] == list("12345678")
@@ -100,6 +108,70 @@ def test_a_missing_column_fails_the_run_before_it_writes(spark, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
+def test_a_repeated_export_leaves_one_copy_that_reads_back_equal(spark, out):
+    for _ in range(2):
+        assert cli.main(["refresh", "--out", str(out), "--resume", "--export-csv"]) == 0
+    for name in export.EXPORTS:
+        saved = OutputFolder(spark, out).read(name)
+        copy = read_stage(spark, f"{out}/{export.EXPORT_FOLDER}/{name}", saved.schema, "csv")
+        assert Counter(copy.collect()) == Counter(saved.replace("", None).collect())
+
+
+def test_the_whole_job_can_rescue_dates(spark, awkward_dir, tmp_path):
+    options = ["--rescue-dates", "--stop-after", "clean_legacy_customers"]
+    assert cli.main(["refresh", "--source", awkward_dir, "--out", str(tmp_path), *options]) == 0
+    assert OutputFolder(spark, tmp_path).read("clean_legacy_customers").filter("date_rescued").count()
+
+
+def test_only_a_run_whose_figures_agree_is_released(spark, tiny_dir, finished_run, tmp_path):
+    releases, shop = Releases(spark, tmp_path), Shop(spark, tiny_dir)
+    good, damaged = releases.new_run(), releases.new_run()
+    for run in (good, damaged):
+        shutil.copytree(finished_run[0], run.root)
+    with pytest.raises(MissingTableError, match="Nothing has been released"):
+        releases.current()
+    releases.publish(shop, good)
+    damaged.save("rfm_segments", good.read("rfm_segments").limit(299))
+    damaged.save("gross_vs_net", good.read("gross_vs_net").withColumn("net", F.col("net") + 0.02))
+    with pytest.raises(FailedChecksError, match="failed: customers, net_revenue$"):
+        releases.publish(shop, damaged)
+    with pytest.raises(MissingTableError, match="unfinished"):
+        releases.publish(shop, releases.new_run())
+    assert damaged.read(CHECKS).filter("passed").count() == 4
+    assert releases.current().root == good.root
+
+
+def test_stopped_and_repeated_updates_give_the_tables_of_a_full_run(
+    spark, frame, awkward_dir, tmp_path, monkeypatch
+):
+    whole, folder, hand_over = awkward_shop(), str(tmp_path / "run"), files.hand_over_parts
+
+    def part(start: float, stop: float) -> dict[str, list[tuple]]:
+        tables = {name: sorted(whole[name], key=lambda row: row[0]) for name in update.ARRIVING_TABLES}
+        return {n: rows[int(start * len(rows)) : int(stop * len(rows))] for n, rows in tables.items()}
+
+    def stop_halfway(session, staged: str, table: str) -> None:
+        if table.endswith("clean_reviews"):
+            raise RuntimeError("cluster lost")
+        hand_over(session, staged, table)
+
+    run_pipeline(spark, write_shop(tmp_path / "raw", whole | part(0, 0.5)), folder, ["cleaning"])
+    write_shop(tmp_path / "raw", part(0.8, 1))
+    history = files_of(Path(folder), ["clean_orders", "clean_order_items", "clean_reviews"])
+    middle = {name: frame(name, rows) for name, rows in part(0.5, 0.8).items()}
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="cluster lost"):
+        patch.setattr(files, "hand_over_parts", stop_halfway)
+        update.update_run(spark, folder, middle)
+    assert cli.main(["update", "--source", str(tmp_path / "raw"), "--out", folder]) == 0
+    update.update_run(spark, folder, middle)
+
+    run_pipeline(spark, awkward_dir, tmp_path / "full")
+    updated, full = OutputFolder(spark, folder), OutputFolder(spark, tmp_path / "full")
+    for name in (name for stage in STAGES for name in stage.outputs):
+        assert_rows(updated.read(name), full.read(name).collect())
+    assert history.items() <= files_of(Path(folder), CLEANING.outputs).items()
+
+
 class TestLoads:
     def test_deliveries_merge_in_any_order_and_twice(self, spark, awkward_dir, tmp_path):
         shop = Shop(spark, awkward_dir)

@@ -1,19 +1,28 @@
 """Evidence of the state of the data, and of what cleaning did to it."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.cleaning.catalog import catalog_reconciliation
 from tillwise.cleaning.legacy import screened
-from tillwise.functions.money import as_double, is_return, is_sale, line_amount, ratio, total
+from tillwise.functions.money import (
+    as_double,
+    is_return,
+    is_sale,
+    line_amount,
+    ratio,
+    rounded_ratio,
+    total,
+)
 from tillwise.functions.ratings import has_valid_rating
 from tillwise.operators.keys import count_orphans
 from tillwise.operators.quantiles import iqr_fences
 from tillwise.operators.reshape import as_metrics, stack
 from tillwise.reports.standard import return_rate
 from tillwise.sources.schemas import OPERATIONAL_TABLES, quoted
+from tillwise.sources.store import OutputFolder, write_table
 
 Tables = Mapping[str, DataFrame]
 
@@ -113,39 +122,53 @@ def unmatched_returns(clean_items: DataFrame) -> DataFrame:
     )
 
 
-def cleaning_audit(raw: Tables, cleaned: Tables) -> DataFrame:
+def cleaning_audit(raw: Tables, cleaned: Tables, steps: Iterable[str] = STEP_POLICIES) -> DataFrame:
     """What every cleaning step found, as (step, metric, value) rows.
 
-    `raw` holds the source tables by name, and `cleaned` the `AUDITED_TABLES`.
+    `raw` holds the source tables by name, and `cleaned` the `AUDITED_TABLES`. Only the tables that
+    the chosen `steps` look at need to be there.
     """
-    lines, grid = cleaned["clean_order_items"], cleaned["category_month_pivot"]
-    fences = iqr_fences(raw["products"], "unit_price")
-    crosscheck = return_rate_crosscheck(raw["order_items"], lines, raw["products"])
-    steps = {
-        "load": stack(_measure(raw[name], **{name: F.count("*")}) for name in OPERATIONAL_TABLES),
-        "order_items": _line_metrics(raw["order_items"], lines),
-        "crosscheck": as_metrics(crosscheck.select("raw_return_rate", "clean_return_rate")),
-        "reviews": _review_metrics(raw["reviews"]),
-        "products": _measure(
-            raw["products"],
-            **{name: F.lit(limit) for name, limit in fences._asdict().items()},
-            outliers=F.count_if(fences.exclude("unit_price")),
+    lines = cleaned.get("clean_order_items")
+    measures = {
+        "load": lambda: stack(
+            _measure(raw[name], **{name: F.count("*")}) for name in raw if name in OPERATIONAL_TABLES
         ),
-        "customers": _measure(
+        "order_items": lambda: _line_metrics(raw["order_items"], lines),
+        "crosscheck": lambda: _crosscheck_metrics(raw["order_items"], lines, raw["products"]),
+        "reviews": lambda: _review_metrics(raw["reviews"]),
+        "products": lambda: _price_metrics(raw["products"]),
+        "customers": lambda: _measure(
             raw["customers"],
             **{f"{name}_missing": F.count_if(F.isnull(name)) for name in ("city", "age", "gender")},
         ),
-        "legacy": _legacy_metrics(raw["legacy_customers"], cleaned["clean_legacy_customers"]),
-        "catalog": as_metrics(catalog_reconciliation(raw["products"], raw["supplier_catalog"])),
-        "pivot": _measure(grid, categories=F.count("*"), months=F.lit(len(grid.columns) - 1)),
-        "weekly": _measure(
+        "legacy": lambda: _legacy_metrics(raw["legacy_customers"], cleaned["clean_legacy_customers"]),
+        "catalog": lambda: as_metrics(
+            catalog_reconciliation(raw["products"], raw["supplier_catalog"])
+        ),
+        "pivot": lambda: _grid_metrics(cleaned["category_month_pivot"]),
+        "weekly": lambda: _measure(
             cleaned["weekly_active_customers"],
             weeks=F.count("*"),
             min_active=F.min("active_customers"),
             max_active=F.max("active_customers"),
         ),
     }
-    return stack(rows.select(F.lit(step).alias("step"), "*") for step, rows in steps.items())
+    return stack(measures[step]().select(F.lit(step).alias("step"), "*") for step in steps)
+
+
+def _crosscheck_metrics(posted: DataFrame, kept: DataFrame, products: DataFrame) -> DataFrame:
+    crosscheck = return_rate_crosscheck(posted, kept, products)
+    return as_metrics(crosscheck.select("raw_return_rate", "clean_return_rate"))
+
+
+def _price_metrics(products: DataFrame) -> DataFrame:
+    fences = iqr_fences(products, "unit_price")
+    limits = {name: F.lit(limit) for name, limit in fences._asdict().items()}
+    return _measure(products, **limits, outliers=F.count_if(fences.exclude(products, "unit_price")))
+
+
+def _grid_metrics(grid: DataFrame) -> DataFrame:
+    return _measure(grid, categories=F.count("*"), months=F.lit(len(grid.columns) - 1))
 
 
 def _measure(df: DataFrame, **metrics: Column) -> DataFrame:
@@ -176,7 +199,7 @@ def _review_metrics(reviews: DataFrame) -> DataFrame:
 def _legacy_metrics(legacy: DataFrame, survivors: DataFrame) -> DataFrame:
     real = F.col("outcome").isNull()
     email = F.when(real, F.col("email"))
-    counts = screened(legacy).agg(
+    counts = screened(legacy, rescue_dates="date_rescued" in survivors.columns).agg(
         *(F.count_if(F.col("outcome") == name).alias(name) for name in ("blank", "junk")),
         F.count_if(real).alias("real"),
         (F.count(email) - F.count_distinct(email)).alias("email_duplicate"),
@@ -190,6 +213,35 @@ def _legacy_metrics(legacy: DataFrame, survivors: DataFrame) -> DataFrame:
     )
 
 
+def log_shares(audit: DataFrame) -> DataFrame:
+    """Four counts of the audit, each as a `share` of the rows that it is out of and as a percentage."""
+
+    def figure(step: str, metric: str) -> Column:
+        named = (F.col("step") == step) & (F.col("metric") == metric)
+        return F.max(F.when(named, F.col("value"))).cast("bigint")
+
+    def share(step: str, metric: str, base: Column, digits: int = 2) -> Column:
+        affected = figure(step, metric)
+        percent = rounded_ratio(100 * affected, base, digits).cast(f"decimal(5,{digits})")
+        return F.struct(
+            F.lit(step).alias("step"),
+            F.lit(metric).alias("metric"),
+            affected.alias("affected_rows"),
+            base.alias("base_rows"),
+            ratio(affected, base).alias("share"),
+            F.concat(percent, F.lit("%")).alias("share_text"),
+        )
+
+    posted, reviews = figure("load", "order_items"), figure("load", "reviews")
+    shares = F.array(
+        share("order_items", "duplicates_removed", posted),
+        share("order_items", "returns", posted - figure("order_items", "duplicates_removed")),
+        share("reviews", "missing_text", reviews - figure("reviews", "dropped"), digits=1),
+        share("products", "outliers", figure("load", "products")),
+    )
+    return audit.agg(shares.alias("shares")).select(F.inline("shares"))
+
+
 def cleaning_log(audit: DataFrame) -> DataFrame:
     """The audit as ordered lines of text: each step's policy, then its figures."""
     step = F.col("step")
@@ -197,9 +249,16 @@ def cleaning_log(audit: DataFrame) -> DataFrame:
     policy = F.element_at(F.lit(list(STEP_POLICIES.values())), number)
     value = F.coalesce(F.expr("format_number(value, '0.####')"), F.lit("undefined"))
     headings = audit.select("step").distinct().withColumn("text", policy)
-    figures = audit.select("step", "metric", F.concat("metric", F.lit(": "), value).alias("text"))
+    share = F.concat(F.lit(" ("), "share_text", F.lit(" of "), "base_rows", F.lit(")"))
+    figures = audit.join(log_shares(audit), ["step", "metric"], "left").select(
+        "step", "metric", F.concat_ws("", "metric", F.lit(": "), value, share).alias("text")
+    )
     return (
         headings.unionByName(figures, allowMissingColumns=True)
         .orderBy(number, "metric")
         .select(F.format_string("[%s] %s", step, "text").alias("value"))
     )
+
+
+def write_log(audit: DataFrame, out: OutputFolder, name: str = "cleaning_log") -> None:
+    write_table(cleaning_log(audit), out.path(name), "text")

@@ -1,33 +1,10 @@
 """A last resort for legacy signup dates in none of the old system's own formats."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.cleaning import loose_dates
 from tillwise.cleaning.legacy import standardize
-from tillwise.functions.dates import parse_date
-
-# Field orders to try once all separators are single spaces. The old system writes the month
-# before the day, so day-first applies only where month-first is impossible.
-FIELD_ORDERS = (
-    "yyyy M d",
-    "M d yyyy",
-    "d M yyyy",
-    "MMM d yyyy",
-    "MMMM d yyyy",
-    "d MMM yyyy",
-    "d MMMM yyyy",
-    "yyyy MMM d",
-    "yyyy MMMM d",
-)
-
-# Rewrites that reduce a written date to its three fields, in the order they apply.
-_REWRITES = (
-    (r"(?i)(?:T|\s(?:at\s)?)\d\d?:\d\d.*", ""),
-    (r"(?i)\b(?:mon|tue|wed|thu|fri|sat|sun)[a-z]*|\b(?:of|the)\b|(?<=\d)(?:st|nd|rd|th)\b", " "),
-    (r"(?U)[\s,./_-]+|(?<=\d)(?=[A-Za-z])|(?<=[A-Za-z])(?=\d)", " "),
-    (r"\b(\d{4})(\d\d)(\d\d)\b", "$1 $2 $3"),
-    (r"(?i)\bsept\b", "Sep"),
-)
 
 
 def rescue_dates(legacy: DataFrame) -> DataFrame:
@@ -37,14 +14,13 @@ def rescue_dates(legacy: DataFrame) -> DataFrame:
     digits and an impossible date stays null, since a wrong date is worse than none. `ambiguous`
     marks text that would give another date if the day came first.
     """
-    fields = F.col("fields")
-    readings = {order: parse_date(fields, order) for order in FIELD_ORDERS}
+    readings = loose_dates.readings(F.col("fields"))
     matched = [F.when(reading.isNotNull(), order) for order, reading in readings.items()]
     ambiguous = readings["M d yyyy"] != readings["d M yyyy"]
     return (
         standardize(legacy, keep=["signup_dt"])
         .filter("date_unreadable")
-        .withColumn("fields", _bare_fields(F.col("signup_dt")))
+        .withColumn("fields", loose_dates.bare_fields(F.col("signup_dt")))
         .select(
             "row_id",
             F.col("signup_dt").alias("signup_text"),
@@ -53,9 +29,3 @@ def rescue_dates(legacy: DataFrame) -> DataFrame:
             F.coalesce(ambiguous, F.lit(False)).alias("ambiguous"),
         )
     )
-
-
-def _bare_fields(text: Column) -> Column:
-    for pattern, replacement in _REWRITES:
-        text = F.regexp_replace(text, pattern, replacement)
-    return F.trim(text)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.cleaning import loose_dates
 from tillwise.operators import dedup, tidy
 from tillwise.sources.csv_files import scan_csv
 from tillwise.sources.schemas import LEGACY_HEADERS, SCHEMAS
@@ -29,46 +30,67 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     return scan_csv(spark, path, SCHEMAS["legacy_customers"], headers=LEGACY_HEADERS)
 
 
-def standardize(legacy: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def standardize(
+    legacy: DataFrame, keep: Sequence[str] = (), rescue_dates: bool = False
+) -> DataFrame:
     """Every row with trimmed text, a capitalised name and a real date, plus the `keep` columns.
 
-    `date_unreadable` tells a date that could not be read from one that was never given.
+    `date_unreadable` tells a date that no known format reads from one that was never given. With
+    `rescue_dates`, looser rules are tried on those, and `date_rescued` says where they succeeded.
     """
     unreadable = F.col("signup_dt").isNotNull() & F.col("signup_date").isNull()
-    return (
+    rows = (
         tidy.clear_missing_words(legacy, CELLS)
         .withColumnsRenamed({"customer_name": "name", "email_addr": "email", "home_city": "city"})
         .transform(tidy.normalize_text, ["email", "city", "marketing_segment"], ["name"])
         .transform(tidy.standardize_dates, "signup_dt", DATE_FORMATS, into="signup_date")
-        .select("row_id", *VALUES, unreadable.alias("date_unreadable"), *keep)
+        .withColumn("date_unreadable", unreadable)
     )
+    if rescue_dates:
+        rows, keep = _with_rescued_dates(rows), ["date_rescued", *keep]
+    return rows.select("row_id", *VALUES, "date_unreadable", *keep)
+
 
+def _with_rescued_dates(rows: DataFrame) -> DataFrame:
+    unreadable = F.col("date_unreadable")
+    rescued = F.when(unreadable, F.coalesce(*loose_dates.readings(F.col("_fields")).values()))
+    return (
+        rows.withColumn("_fields", loose_dates.bare_fields(F.when(unreadable, F.col("signup_dt"))))
+        .withColumn("signup_date", F.coalesce("signup_date", rescued))
+        .withColumn("date_rescued", unreadable & F.isnotnull("signup_date"))
+    )
 
-def real_entries(legacy: DataFrame) -> DataFrame:
+
+def real_entries(legacy: DataFrame, rescue_dates: bool = False) -> DataFrame:
     """The standardised rows that are neither blank nor a test account."""
     return (
         tidy.clear_missing_words(legacy, CELLS)
         .transform(tidy.drop_blank_rows, CELLS)
         .transform(tidy.drop_junk_rows, JUNK)
-        .transform(standardize)
-        .select("row_id", *VALUES)
+        .transform(standardize, rescue_dates=rescue_dates)
+        .drop("date_unreadable")
     )
 
 
-def clean_legacy_customers(legacy: DataFrame) -> DataFrame:
-    """The latest entry per email and then, among those, per name and city."""
+def clean_legacy_customers(legacy: DataFrame, rescue_dates: bool = False) -> DataFrame:
+    """The latest entry per email and then, among those, per name and city.
+
+    With `rescue_dates`, a date that only looser rules can read competes like any other, and the
+    added column `date_rescued` marks it.
+    """
+    same_person = dedup.same_normalized_key(["name", "city"], VALUES)
     return (
-        real_entries(legacy)
+        real_entries(legacy, rescue_dates)
         .transform(dedup.dedup_keep_latest, "email", "signup_date", "row_id")
-        .transform(dedup.dedup_normalized_key, ["name", "city"], "signup_date", "row_id")
+        .transform(dedup.keep_best, same_person, dedup.latest("signup_date", "row_id"))
     )
 
 
-def screened(legacy: DataFrame) -> DataFrame:
+def screened(legacy: DataFrame, rescue_dates: bool = False) -> DataFrame:
     """Every standardised row, with an `outcome` of `blank`, `junk` or, for a real entry, null."""
     outcome = F.when(F.coalesce(*CELLS).isNull(), "blank").when(tidy.is_denied(JUNK), "junk")
     judged = tidy.clear_missing_words(legacy, CELLS).withColumn("outcome", outcome)
-    return standardize(judged, keep=["outcome"]).select("row_id", *VALUES, "outcome")
+    return standardize(judged, ["outcome"], rescue_dates).select("row_id", *VALUES, "outcome")
 
 
 def row_outcomes(legacy: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from tillwise.cleaning import (
 from tillwise.customers.activity import weekly_active_customers
 from tillwise.revenue.series import category_month_pivot
 from tillwise.sources.schemas import OPERATIONAL_TABLES, SOURCE_TABLES
+from tillwise.sources.scratch import materialize
 from tillwise.sources.shop import Shop, scan_tables
 from tillwise.sources.store import OutputFolder
 
@@ -74,6 +75,11 @@ def legacy_free_form_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return date_rescue.rescue_dates(Shop(spark, data_dir).legacy)
 
 
+def legacy_rescued_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned legacy customers when rescued signup dates also decide which entry is kept."""
+    return legacy.clean_legacy_customers(Shop(spark, data_dir).legacy, rescue_dates=True)
+
+
 def legacy_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which legacy rows are the same person, following shared details through any chain."""
     return identity.identity_clusters(Shop(spark, data_dir).legacy)
@@ -138,3 +144,12 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         "weekly_active_customers": weekly_active_customers(shop.orders),
     }
     return audit.cleaning_audit(shop.tables(SOURCE_TABLES), cleaned)
+
+
+def cleaning_log_shares(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Log what share of rows were repeats, returns, reviews without text and price outliers."""
+    raw = Shop(spark, data_dir).tables(["order_items", "reviews", "products"])
+    cleaned = {"clean_order_items": tables.distinct_lines(raw["order_items"])}
+    figures = materialize(audit.cleaning_audit(raw, cleaned, ["load", *raw]), "audit")
+    audit.write_log(figures, OutputFolder(spark, out_dir), "cleaning_log_shares")
+    return audit.log_shares(figures)

@@ -11,9 +11,11 @@ from tillwise import registry
 from tillwise.cleaning.shop import CleanedShop
 from tillwise.plans.insights import FINDINGS_TEXT, INSIGHTS
 from tillwise.plans.refresh import STAGE_NAMES, is_finished, run_pipeline
+from tillwise.plans.release import Releases
 from tillwise.plans.report_pack import save_report_pack
+from tillwise.plans.update import ARRIVING_TABLES, update_run
 from tillwise.session import build_session
-from tillwise.sources.shop import FILE_FORMATS, FORMATS, Shop, scan_tables
+from tillwise.sources.shop import FILE_FORMATS, FORMATS, scan_tables
 from tillwise.sources.store import OutputFolder
 from tillwise.streaming.jobs import STREAMS
 
@@ -36,18 +38,43 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean the raw tables, build the models and answer the business questions."""
-    saved = run_pipeline(
-        spark, args.source, args.out, args.stages, args.format, args.resume, args.stop_after
-    )
+    options = _options(args, "resume", "stop_after")
+    saved = run_pipeline(spark, args.source, args.out, args.stages, args.format, **options)
     _show(saved.orderBy("stage", "output"))
     out = OutputFolder(spark, args.out)
     if is_finished(out, INSIGHTS):
         print(out.read_text(FINDINGS_TEXT), end="")
 
 
+def _update(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add the new orders, lines, reviews and visits in the source to a saved run."""
+    shop = _shop(spark, args)
+    arrivals = shop.tables(filter(shop.has, ARRIVING_TABLES))
+    if not arrivals:
+        raise FileNotFoundError(f"None of {', '.join(ARRIVING_TABLES)} is in {args.source}")
+    _show(update_run(spark, args.out, arrivals).orderBy("stage", "output"))
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Refresh out of the readers' sight, and release the run only if its figures agree."""
+    releases = Releases(spark, args.out)
+    run = releases.new_run()
+    run_pipeline(spark, args.source, run.root, fmt=args.format, **_options(args))
+    _show(releases.publish(_shop(spark, args), run))
+    print(f"Released {run.root}")
+
+
+def _shop(spark: SparkSession, args: argparse.Namespace) -> CleanedShop:
+    return CleanedShop(spark, args.source, args.format, args.multiline)
+
+
+def _options(args: argparse.Namespace, *more: str) -> dict:
+    return {name: vars(args)[name] for name in ("rescue_dates", "export_csv", "multiline", *more)}
+
+
 def _reports(spark: SparkSession, args: argparse.Namespace) -> None:
     """Save the ten standard reports as CSV."""
-    _show(save_report_pack(Shop(spark, args.source, args.format), OutputFolder(spark, args.out)))
+    _show(save_report_pack(_shop(spark, args), OutputFolder(spark, args.out)))
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -57,14 +84,13 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run your own Spark SQL on the six operational tables."""
-    scan_tables(spark, args.source, args.format)
+    scan_tables(spark, args.source, args.format, args.multiline)
     _deliver(spark.sql(args.statement), "result", args)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring a stored table up to date with the files that have landed in an inbox."""
-    shop = CleanedShop(spark, args.source, args.format)
-    job = STREAMS[args.name].attach(shop, args.inbox, f"{args.out}/{args.name}")
+    job = STREAMS[args.name].attach(_shop(spark, args), args.inbox, f"{args.out}/{args.name}")
     if args.every:
         job.start(processingTime=args.every).awaitTermination()
     else:
@@ -98,6 +124,14 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--source", required=run is not _refresh, help="where the raw tables are")
         if run is not _query:
             sub.add_argument("--format", choices=FORMATS, help="their format; found if not given")
+            sub.add_argument(
+                "--multiline",
+                action=argparse.BooleanOptionalAction,
+                help="whether CSV cells may hold line breaks; by default only free text may",
+            )
+        if run in (_refresh, _publish):
+            sub.add_argument("--rescue-dates", action="store_true", help="read odd legacy dates too")
+            sub.add_argument("--export-csv", action="store_true", help="also save CSV copies")
         sub.add_argument("--out", required=saves_always, help="folder to save the results under")
         if not saves_always:
             sub.add_argument("--out-format", choices=FILE_FORMATS, default="parquet")
@@ -109,6 +143,8 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--stages", nargs="+", choices=STAGE_NAMES, default=STAGE_NAMES)
     refresh.add_argument("--resume", action="store_true", help="keep the stages that had finished")
     refresh.add_argument("--stop-after", metavar="TABLE", help="end once this table is saved")
+    command("update", _update, saves_always=True)
+    command("publish", _publish, saves_always=True)
     command("reports", _reports, saves_always=True)
     query = command("query", _query, saves_always=False)
     query.add_argument("name", choices=registry.QUERIES, metavar="NAME", help="see `tillwise list`")

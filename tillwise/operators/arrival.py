@@ -20,3 +20,9 @@ def split_by_id(df: DataFrame, rising_id: str, parts: int) -> list[DataFrame]:
     first, last = (end or 0 for end in df.agg(F.min(rising_id), F.max(rising_id)).first())
     bounds = [first + (last + 1 - first) * part // parts for part in range(1, parts)]
     return split_at(df, F.col(rising_id), [F.lit(bound) for bound in bounds])
+
+
+def split_at_share(df: DataFrame, rising_id: str, share: float) -> list[DataFrame]:
+    """About `share` of the rows, those with the lowest ids, and then the rest."""
+    (bound,) = df.agg(F.percentile_approx(rising_id, share, 100)).first()
+    return split_at(df, F.col(rising_id), [F.lit(bound or 0)])

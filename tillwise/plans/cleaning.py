@@ -1,18 +1,38 @@
 """The cleaning stage: from the raw tables and outside exports to tables fit for analysis."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillwise.cleaning import audit, tables
 from tillwise.cleaning.catalog import supplier_only_skus
 from tillwise.cleaning.legacy import clean_legacy_customers
 from tillwise.customers.activity import weekly_active_customers
+from tillwise.functions.ratings import has_valid_rating
 from tillwise.plans.report_pack import REPORTS
-from tillwise.plans.stage import Run, Stage
+from tillwise.plans.stage import STATE, Run, Stage
 from tillwise.revenue.series import pivot_of_lines
 from tillwise.sources.schemas import SOURCE_TABLES
-from tillwise.sources.store import OutputFolder, write_table
 
-CLEANING_LOG = "cleaning_log"
+# With the cleaned tables, these give back the operational tables as they were posted.
+REPEATED_LINES = f"{STATE}repeated_lines"
+REJECTED_REVIEWS = f"{STATE}rejected_reviews"
+UNLABELLED_CUSTOMERS = f"{STATE}unlabelled_customers"
+
+
+def repeated_lines(posted: DataFrame, kept: DataFrame) -> DataFrame:
+    return posted.join(kept, "order_item_id", "left_anti")
+
+
+def rejected_reviews(reviews: DataFrame) -> DataFrame:
+    return reviews.filter(~has_valid_rating())
+
+
+def _unlabelled_customers(run: Run) -> DataFrame:
+    return run.raw.customers.filter(F.greatest(*map(F.isnull, tables.CUSTOMER_LABELS)))
+
+
+def _legacy_customers(run: Run) -> DataFrame:
+    return clean_legacy_customers(run.raw.legacy, run.rescue_dates)
 
 
 def _audit(run: Run) -> DataFrame:
@@ -20,10 +40,6 @@ def _audit(run: Run) -> DataFrame:
     return audit.cleaning_audit(run.raw.tables(SOURCE_TABLES), cleaned)
 
 
-def _write_log(out: OutputFolder) -> None:
-    write_table(audit.cleaning_log(out.read("cleaning_audit")), out.path(CLEANING_LOG), "text")
-
-
 CLEANING = Stage(
     name="cleaning",
     raw_inputs=SOURCE_TABLES,
@@ -31,7 +47,7 @@ CLEANING = Stage(
         {
             "clean_order_items": lambda run: tables.clean_order_items(run.raw.items),
             "clean_products": lambda run: tables.clean_products(run.raw.products, run.raw.catalog),
-            "clean_legacy_customers": lambda run: clean_legacy_customers(run.raw.legacy),
+            "clean_legacy_customers": _legacy_customers,
             "category_revenue": lambda run: REPORTS["category_revenue"].build(run.raw),
             "top_customers": lambda run: REPORTS["top_customers"].build(run.raw),
             "category_return_rate": lambda run: REPORTS["category_return_rate"].build(run.raw),
@@ -43,8 +59,13 @@ CLEANING = Stage(
             "clean_web_sessions": lambda run: run.raw.sessions,
             "supplier_only_skus": lambda run: supplier_only_skus(run.raw.catalog, run.raw.products),
         },
-        {"category_month_pivot": lambda run: pivot_of_lines(run.order_lines, run.raw.products)},
+        {
+            "category_month_pivot": lambda run: pivot_of_lines(run.order_lines, run.raw.products),
+            REPEATED_LINES: lambda run: repeated_lines(run.raw.items, run.saved("clean_order_items")),
+            REJECTED_REVIEWS: lambda run: rejected_reviews(run.raw.reviews),
+            UNLABELLED_CUSTOMERS: _unlabelled_customers,
+        },
         {"cleaning_audit": _audit},
     ],
-    write_text=_write_log,
+    write_text=lambda out: audit.write_log(out.read("cleaning_audit"), out),
 )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwise.cleaning.catalog import current_listings
 from tillwise.cleaning.deliveries import accepted_rows, parse_deliveries, recency
-from tillwise.cleaning.tables import distinct_lines
+from tillwise.cleaning.tables import per_order
 from tillwise.functions.dates import month_start
 from tillwise.functions.money import is_sale, line_amount, total
 from tillwise.functions.text import match_key, null_if_empty
@@ -18,6 +18,7 @@ from tillwise.operators.keys import distinct_keys
 from tillwise.operators.skew import lookup
 from tillwise.revenue.sales import dated, with_category, with_order
 from tillwise.sources.keyed_table import KeyedTable
+from tillwise.sources.scratch import materialize
 
 _FIRST_LOAD = "initial"
 _CONTACT_DETAILS = ("name", "email", "city", "signup_date")
@@ -33,8 +34,9 @@ def open_catalog(spark: SparkSession, path: str, catalog: DataFrame) -> KeyedTab
 
 def merge_deliveries(table: KeyedTable, drops: DataFrame, load: str) -> bool:
     """Merge raw delivery lines. Only a line newer than the stored one counts, in any order."""
-    delivered = accepted_rows(parse_deliveries(drops)).withColumn("stored", F.lit(False))
-    rivals = delivered.unionByName(table.read().withColumn("stored", F.lit(True)))
+    delivered = materialize(accepted_rows(parse_deliveries(drops)), "delivered")
+    rivals = table.read(only=delivered).withColumn("stored", F.lit(True))
+    rivals = rivals.unionByName(delivered.withColumn("stored", F.lit(False)))
     winners = keep_best(rivals, F.col("product_id"), F.struct(recency(), "stored"))
     return table.upsert(winners.filter(~F.col("stored")).drop("stored"), load)
 
@@ -97,7 +99,7 @@ def merge_orders(
     An order arrives in one load with all its lines, so even the distinct order counts add up.
     """
     increments = (
-        with_order(distinct_lines(items), dated(orders))
+        per_order(items, lambda lines: with_order(lines, dated(orders)))
         .withColumn("month_start", month_start("order_date"))
         .transform(with_category, products)
         .groupBy(*table.keys)

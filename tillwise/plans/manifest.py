@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.money import as_double, total
@@ -10,12 +10,12 @@ from tillwise.operators.reshape import stack
 
 
 def manifest(
-    tables: Mapping[str, DataFrame], controls: Mapping[str, str] | None = None
+    tables: Mapping[str, DataFrame], controls: Mapping[str, Column | str] | None = None
 ) -> DataFrame:
-    """The `row_count` of each table and, with `controls`, the `control_total` of one column."""
+    """The `row_count` of each table and, with `controls`, the `control_total` of a column, or 0."""
 
     def rows(name: str, table: DataFrame) -> DataFrame:
-        value = as_double(controls[name] if controls else F.lit(0))
+        value = as_double((controls or {}).get(name, F.lit(0)))
         return table.select(
             F.lit(name).alias("output"), F.lit(1).alias("row"), value.alias("value")
         )

@@ -11,17 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.cleaning.legacy import clean_legacy_customers
-from tillwise.cleaning.tables import distinct_lines
+from tillwise.cleaning.tables import LINE_IDENTITY
 from tillwise.functions.dates import midnight
-from tillwise.operators.arrival import split_at
+from tillwise.operators.arrival import split_at, split_at_share
 from tillwise.operators.tidy import cast_to_double
 from tillwise.plans import loads
+from tillwise.plans.export import export_manifest
 from tillwise.plans.insights import INSIGHTS
 from tillwise.plans.manifest import manifest
 from tillwise.plans.modeling import CONTROL_COLUMNS, MODELING
-from tillwise.plans.refresh import run_pipeline, run_stage, save_missing_inputs
+from tillwise.plans.refresh import STAGES, run_pipeline, run_stage, save_missing_inputs
+from tillwise.plans.release import Releases
 from tillwise.plans.report_pack import save_report_pack
 from tillwise.plans.stage import Run, Stage
+from tillwise.plans.update import ARRIVING_TABLES, update_run
 from tillwise.sources.scratch import materialize
 from tillwise.sources.shop import Shop
 from tillwise.sources.store import OutputFolder
@@ -71,6 +74,35 @@ def resume_after_stop(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
+def incremental_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Refresh from the first nine tenths of the arriving tables, then update the run with the rest."""
+    out, history, arrivals = OutputFolder(spark, out_dir), Shop(spark, data_dir), {}
+    for name, table in history.tables(ARRIVING_TABLES).items():
+        earlier, arrivals[name] = split_at_share(table, table.columns[0], 0.9)
+        history.substitute(name, earlier)
+    run = Run(out, history)
+    for stage in STAGES:
+        run_stage(run, stage)
+    return update_run(spark, out.root, arrivals)
+
+
+def export_processed_csv(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Run the whole job, hand sixteen tables over as CSV, and list what reads back from them."""
+    out = OutputFolder(spark, out_dir)
+    run_pipeline(spark, data_dir, out.root, export_csv=True)
+    return export_manifest(out)
+
+
+def publish_checked_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the whole job out of sight, reconcile it, and release it if every check passes."""
+    releases = Releases(spark, out_dir)
+    run = releases.new_run()
+    run_pipeline(spark, data_dir, run.root)
+    return releases.publish(Shop(spark, data_dir), run)
+
+
 def sql_report_pack(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the ten standard reports as CSV, and list their row counts and control totals."""
     return save_report_pack(Shop(spark, data_dir), OutputFolder(spark, out_dir))
@@ -108,7 +140,8 @@ def incremental_category_revenue(
     path = OutputFolder(spark, out_dir).path("monthly_category_revenue")
     table = loads.open_category_revenue(spark, path)
     arrival_times = shop.orders.select("order_id", "recorded_at")
-    lines = materialize(distinct_lines(shop.items).join(arrival_times, "order_id"), "arrivals")
+    posted = shop.items.select(*LINE_IDENTITY)
+    lines = materialize(posted.join(arrival_times, "order_id"), "arrivals")
     bounds = [midnight(day) for day in load_dates]
     arrivals = (split_at(df, F.col("recorded_at"), bounds) for df in (shop.orders, lines))
     for name, orders, items in zip([*map(str, load_dates), "rest"], *arrivals):

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.plans.cleaning import CLEANING
+from tillwise.plans.export import export_tables
 from tillwise.plans.insights import INSIGHTS
 from tillwise.plans.manifest import manifest
 from tillwise.plans.modeling import MODELING
@@ -32,18 +33,23 @@ def run_pipeline(
     fmt: str | None = None,
     resume: bool = False,
     stop_after: str | None = None,
+    rescue_dates: bool = False,
+    export_csv: bool = False,
+    multiline: bool | None = None,
 ) -> DataFrame:
     """Run `stages` in their order, from the raw tables at `source` into the folder `out`.
 
     With `resume`, a stage that had finished is kept as it is. With `stop_after`, the run ends
-    once that table is saved. Returns the `stage`, `action`, `output` and `row_count` of each
-    table, counted from its files.
+    once that table is saved. `rescue_dates` reads legacy signup dates by looser rules too, and
+    `export_csv` also hands the main tables over as CSV. `fmt` and `multiline` are as for `Shop`.
+    Returns the `stage`, `action`, `output` and `row_count` of each table, counted from its files.
     """
     _check_choice("stage", stages, STAGE_NAMES)
     chosen = [stage for stage in STAGES if stage.name in stages]
     if stop_after:
         _check_choice("table", [stop_after], [name for stage in chosen for name in stage.outputs])
-    run = Run(OutputFolder(spark, out), Shop(spark, source, fmt) if source else None)
+    raw = Shop(spark, source, fmt, multiline) if source else None
+    run = Run(OutputFolder(spark, out), raw, rescue_dates)
     done = {}
     for stage in chosen:
         tables, action = stage.outputs, "ran"
@@ -57,6 +63,8 @@ def run_pipeline(
         done |= dict.fromkeys(tables, [stage.name, action])
         if stop_after in tables:
             break
+    if export_csv:
+        export_tables(run.out, done)
     labels = F.map_from_arrays(F.lit(list(done)), F.lit(list(done.values())))[F.col("output")]
     return manifest({name: run.saved(name) for name in done}).select(
         labels[0].alias("stage"), labels[1].alias("action"), "output", "row_count"
@@ -66,7 +74,7 @@ def run_pipeline(
 def run_stage(run: Run, stage: Stage, only: Collection[str] | None = None) -> None:
     """Check the stage's inputs and save its tables. It counts as finished unless `only` some."""
     stage.check_inputs(run)
-    _mark_unfinished(run.out, stage)
+    mark_unfinished(run.out, stage)
     stage.save(run, only)
     if only is None:
         run.out.save_text(_marker(stage), _FINISHED)
@@ -77,7 +85,7 @@ def save_missing_inputs(run: Run, stage: Stage) -> None:
     for earlier in STAGES[: STAGES.index(stage)]:
         missing = [n for n in stage.saved_inputs if n in earlier.outputs and not run.out.has(n)]
         if missing:
-            _mark_unfinished(run.out, earlier)
+            mark_unfinished(run.out, earlier)
             earlier.save(run, only=missing)
 
 
@@ -85,9 +93,9 @@ def is_finished(out: OutputFolder, stage: Stage) -> bool:
     return out.read_text(_marker(stage)) == _FINISHED and all(map(out.has, stage.outputs))
 
 
-def _mark_unfinished(out: OutputFolder, stage: Stage) -> None:
+def mark_unfinished(out: OutputFolder, stage: Stage) -> None:
     # Later stages go first: whatever was built on this stage's old tables is stale from now on.
-    for affected in reversed(STAGES[STAGES.index(stage) :]):
+    for affected in reversed(STAGES[STAGE_NAMES.index(stage.name) :]):
         out.save_text(_marker(affected), _UNFINISHED)
 
 

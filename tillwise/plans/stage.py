@@ -6,10 +6,11 @@ from functools import partial
 from threading import Lock
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillwise.cleaning.tables import LINE_IDENTITY
 from tillwise.functions.money import is_sale, line_amount
-from tillwise.revenue.sales import order_sales, with_order
+from tillwise.revenue.sales import with_order
 from tillwise.sources.scratch import materialize
 from tillwise.sources.shop import Shop
 from tillwise.sources.store import OutputFolder
@@ -22,18 +23,23 @@ class Run:
     computes it for all, so the largest table is not shuffled again for each of them.
     """
 
-    def __init__(self, out: OutputFolder, raw: Shop | None = None):
+    def __init__(self, out: OutputFolder, raw: Shop | None = None, rescue_dates: bool = False):
         self.out = out
         self.raw = raw
-        self._joins: dict[Callable, DataFrame] = {}
-        self._locks = {with_order: Lock(), order_sales: Lock()}
+        self.rescue_dates = rescue_dates
+        self._shared: dict[str, DataFrame] = {}
+        self._locks = {"order-lines": Lock(), "order-sales": Lock()}
 
     def saved(self, name: str) -> DataFrame:
         return self.out.read(name)
 
     @property
     def order_lines(self) -> DataFrame:
-        return self._joined(with_order)
+        def join() -> DataFrame:
+            lines = self.saved("clean_order_items").select(*LINE_IDENTITY)
+            return with_order(lines, self.saved("clean_orders"))
+
+        return self._once("order-lines", join)
 
     @property
     def sales(self) -> DataFrame:
@@ -41,19 +47,25 @@ class Run:
 
     @property
     def order_sales(self) -> DataFrame:
-        return self._joined(order_sales)
+        # An order's lines were saved next to each other, so they are summed before the shuffle.
+        def roll_up() -> DataFrame:
+            by_order = self.sales.groupBy("order_id", "customer_id", "order_date")
+            return by_order.agg(F.sum("line_amount").alias("line_amount")).drop("order_id")
+
+        return self._once("order-sales", roll_up)
 
-    def _joined(self, join: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
-        with self._locks[join]:
-            if join not in self._joins:
-                lines = self.saved("clean_order_items").select(*LINE_IDENTITY)
-                joined = join(lines, self.saved("clean_orders")).drop("order_id")
-                self._joins[join] = materialize(joined, join.__name__)
-        return self._joins[join]
+    def _once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        with self._locks[name]:
+            if name not in self._shared:
+                self._shared[name] = materialize(build(), name)
+        return self._shared[name]
 
 
 Recipes = Mapping[str, Callable[[Run], DataFrame]]
 
+# Tables under this folder are no results. They are kept so that a run can be updated later.
+STATE = "state/"
+
 
 @dataclass(frozen=True)
 class Stage:
@@ -67,7 +79,7 @@ class Stage:
 
     @property
     def outputs(self) -> list[str]:
-        return [name for step in self.steps for name in step]
+        return [name for step in self.steps for name in step if not name.startswith(STATE)]
 
     def check_inputs(self, run: Run) -> None:
         """Fail, naming the table, if an input is missing or lacks a column."""
