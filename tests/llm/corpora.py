@@ -14,8 +14,8 @@ ODD_TEXTS = [
     "a",
     "two words",
     "It's  CAFÉ time,\r\n\r\n  'twas 1234 o'clock ",
-    "ΟΔΟΣ İstanbul é ́x ﻿mark",
-    "漢字だけの文章。　次の文  nbsp   em \x85 next \x1c sep",
+    "ΟΔΟΣ İstanbul e\u0301 \u0301x \ufeffmark",
+    "漢字だけの文章。\u3000次の文\u00a0 nbsp \u2003 em \x85 next \x1c sep",
     "🙂🙂 emoji \x00 nul",
     "a <|endoftext|>b  <|endoftext|> c <|startoftext|>",
     "x" * 5000,

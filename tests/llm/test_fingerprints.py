@@ -38,7 +38,8 @@ def likenesses(frame, pairs: list[tuple[str, str]], **options) -> list[float]:
 def test_signatures_equal_a_separate_sort_for_each_slot(frame, k, tuple_size, slots):
     texts = [*ODD_TEXTS, prose(random.Random(1), 200), ODD_TEXTS[5]]
     docs = frame(DOCS, [(None, text) for text in texts]).coalesce(2)
-    for text, signature in docs.select("text", order_minhash(docs.text, k, tuple_size, slots)).collect():
+    signed = docs.select("text", order_minhash(docs.text, k, tuple_size, slots))
+    for text, signature in signed.collect():
         assert signature == slot_by_slot(text, k, tuple_size, slots)
 
 
@@ -52,7 +53,8 @@ def test_likeness_falls_as_edits_pile_up(frame):
     rng = random.Random(2)
     text = prose(rng, 800)
     edits = ["".join("#" if rng.random() < rate else c for c in text) for rate in (0, 0.005, 0.03)]
-    same, light, heavy, unrelated = likenesses(frame, [(text, e) for e in [*edits, prose(rng, 800)]])
+    pairs = [(text, other) for other in [*edits, prose(rng, 800)]]
+    same, light, heavy, unrelated = likenesses(frame, pairs)
     assert 1 == same > light > heavy > 0.1 > unrelated
 
 

@@ -18,7 +18,7 @@ def plain_targets(sizes: dict, weights: dict, share: float = 1.0) -> dict:
         rest = share * sum(sizes.values()) - sum(full.values())
         weight = sum(weights[source] for source in sizes if source not in full)
         targets = {s: rest * weights[s] / (weight or 1) for s in sizes if s not in full}
-        over = {source: 3 * sizes[source] for source in targets if targets[source] > 3 * sizes[source]}
+        over = {s: 3 * sizes[s] for s in targets if targets[s] > 3 * sizes[s]}
         if not over:
             return targets | full
         full |= over
@@ -33,7 +33,8 @@ def assert_meets_targets(rows: list, weights: dict, share: float = 1.0) -> None:
         largest[row.source] = max(largest[row.source], size)
     targets = plain_targets(sizes, weights, share)
     for row in rows:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert 0 <= row.copies <= 3
     assert all(abs(taken[s] - targets[s]) <= largest[s] / 2 + 0.5 for s in sizes)
 
@@ -67,8 +68,8 @@ def test_an_empty_table_gives_an_empty_mix(frame):
     assert mix_sources(docs, cycling_weights(docs, [1]), F.col("size")).collect() == []
 
 
-def test_weights_go_round_by_code_point_with_null_last(frame):
-    sources = ["B", "a", "￿", "🙂", None]
+def test_weights_repeat_by_code_point_with_null_last(frame):
+    sources = ["B", "a", "\uffff", "🙂", None]
     weights = dict(cycling_weights(frame("source string", sources * 2), [1, 2, 3]).collect())
     assert weights == dict(zip(sources, [1, 2, 3, 1, 2]))
 

@@ -59,7 +59,8 @@ def test_merging_runs_sorts_them(sorted_runs):
 
 
 @pytest.mark.parametrize(
-    ("window", "chunk_bytes", "shard_bytes"), [(50, 1 << 20, 1 << 19), (50, 8000, 3000), (7, 30000, 9000)]
+    ("window", "chunk_bytes", "shard_bytes"),
+    [(50, 1 << 20, 1 << 19), (50, 8000, 3000), (7, 30000, 9000)],
 )
 def test_equals_brute_force_however_the_text_is_sharded(frame, window, chunk_bytes, shard_bytes):
     rng = random.Random(1)
@@ -78,7 +79,8 @@ def test_equals_brute_force_however_the_text_is_sharded(frame, window, chunk_byt
 def test_a_match_needs_the_full_length_inside_one_document(frame):
     text = "".join(map(chr, range(33, 127)))
     rows = [(1, text[:49]), (2, text[49:]), (3, text), (4, text[1:51]), (5, text[:49])]
-    removed = {id: spans for id, _, spans, _ in results(remove_repeated_passages(frame(DOCS, rows)))}
+    cut = remove_repeated_passages(frame(DOCS, rows))
+    removed = {id: spans for id, _, spans, _ in results(cut)}
     assert removed == {1: [], 2: [], 3: [], 4: [(0, 50)], 5: []}
 
 

@@ -43,7 +43,8 @@ def test_entities_equal_the_plain_patterns_on_hostile_text(frame):
     rng = random.Random(1)
     bits = [*"@@..  -+_(é🙂\n", "a@b.cd", "1.2.3.4", "0255", "256", "+1 555", "4111 1111 1111 1111"]
     texts = ["".join(rng.choices(bits, k=rng.randrange(25))) for _ in range(3000)]
-    for text, spans in frame("text string", texts).select("text", find_entities(F.col("text"))).collect():
+    found = frame("text string", texts).select("text", find_entities(F.col("text")))
+    for text, spans in found.collect():
         assert sorted((s.kind, s.start, s.end) for s in spans) == sorted(plain_spans(text))
 
 
@@ -58,8 +59,9 @@ def test_very_long_runs_and_very_many_matches_are_handled(frame):
 def letters(frame):
     """Two rare words keep the company of one address. "Quintero" starts like a common word."""
     rng = random.Random(2)
-    texts = [f"{prose(rng, 8, 20)} write to Quintero of Zyxwood at q@example.org now" for _ in range(6)]
-    texts += ["ask 🙂 QUINTERO", "﻿call +1 192.168.10.1﻿ now", *ODD_TEXTS]
+    request = "write to Quintero of Zyxwood at q@example.org now"
+    texts = [f"{prose(rng, 8, 20)} {request}" for _ in range(6)]
+    texts += ["ask 🙂 QUINTERO", "\ufeffcall +1 192.168.10.1\ufeff now", *ODD_TEXTS]
     texts += [f"write to a quieter {prose(rng, 8, 20)} of mine at home now" for _ in range(200)]
     rows = [*enumerate(texts), (None, "mail z@example.org"), (8, texts[8])]
     return frame(f"{DOCS}, base int, pii_spans int", [(*row, 1, 2) for row in rows])
@@ -74,7 +76,7 @@ def test_disclosing_terms_are_generalised_or_removed_and_clean_texts_stay(letter
         assert cleaned[id].text == f"{opening}qui* of [TERM] at [EMAIL] now"
         found = [texts[id][span.start : span.end] for span in cleaned[id].pii_spans]
         assert found == ["Quintero", "Zyxwood", "q@example.org"]
-    assert cleaned[7].text == "﻿call [PHONE][IP]﻿ now"
+    assert cleaned[7].text == "\ufeffcall [PHONE][IP]\ufeff now"
     assert cleaned[None].text == "mail [EMAIL]"
     for id in texts.keys() - {*range(6), 7, None}:
         assert (cleaned[id].text, cleaned[id].pii_spans) == (texts[id], [])
@@ -85,8 +87,10 @@ def test_risky_terms_can_be_hidden_where_no_entity_is(letters):
 
 
 def test_disclosure_is_mutual_information_over_information_content(frame):
-    mentions = frame("entity string, terms array<string>", [("c", ["t", "once"]), ("c", ["t"]), ("c", [])])
-    ((entity, term, share),) = disclosures(mentions, frame("term string", ["t"] * 5), 100, 2).collect()
+    nearby = [("c", ["t", "once"]), ("c", ["t"]), ("c", [])]
+    mentions = frame("entity string, terms array<string>", nearby)
+    scored = disclosures(mentions, frame("term string", ["t"] * 5), documents=100, min_support=2)
+    ((entity, term, share),) = scored.collect()
     pmi = math.log((2 / 100) / (3 / 100 * 5 / 100))
     assert (entity, term, share) == ("c", "t", pytest.approx(pmi / -math.log(3 / 100)))
 

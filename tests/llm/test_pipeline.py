@@ -29,7 +29,8 @@ def test_each_stage_acts_on_all_that_the_one_before_kept(spark, tiny_dir):
     raw, polite, distinct, private, mixed, packed = stage_results(spark, docs, tiny_dir)
 
     dropped = {row.doc_id for row in raw} - {row.doc_id for row in polite}
-    labels = Counter((row["toxic"], row["doc_id"] in dropped) for row in table_rows(tiny_dir, "labels"))
+    labelled = table_rows(tiny_dir, "labels")
+    labels = Counter((row["toxic"], row["doc_id"] in dropped) for row in labelled)
     assert labels[1, True] > labels[1, False] and labels[0, True] <= 1
 
     components = plain_components({row.doc_id: plain_simhash(row.text) for row in polite})

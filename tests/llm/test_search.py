@@ -48,7 +48,8 @@ def test_shards_and_blocks_equal_brute_force_with_ties_and_odd_rows(frame):
     rows += [(300, [0] * 8), (310, []), (320, [500, -500]), (330, [1] * 12)]
     unusable = [(None, [99] * 8), (340, None), (350, [99, None]), (360, [2**62] * 8), rows[0]]
     table = frame(f"{VECTORS}, score string", [(*row, "clash") for row in rows + unusable])
-    found = top_k_inner_products(table.filter("vec_id % 10 = 0"), table, 4, shard_rows=90, block_rows=15)
+    asked = table.filter("vec_id % 10 = 0")
+    found = top_k_inner_products(asked, table, 4, shard_rows=90, block_rows=15)
     assert_rows(found, brute_force([row for row in rows if row[0] % 10 == 0], rows, 4))
 
 

@@ -31,7 +31,9 @@ def signed(value: int) -> int:
     return value - (value >> 63 << 64)
 
 
-@pytest.mark.parametrize(("distance", "bucket_limit"), [(2, 1), (2, 10_000), (1, 1), (3, 100), (0, 256)])
+@pytest.mark.parametrize(
+    ("distance", "bucket_limit"), [(2, 1), (2, 10_000), (1, 1), (3, 100), (0, 256)]
+)
 def test_links_equal_all_pairs_also_in_crowded_buckets(frame, distance, bucket_limit):
     rng = random.Random(distance)
     centre, weak_bits = rng.getrandbits(64), [0, 25, 50, 11, 36, 61, 5, 30, 63]
@@ -39,7 +41,8 @@ def test_links_equal_all_pairs_also_in_crowded_buckets(frame, distance, bucket_l
     prints |= {centre ^ sum(1 << bit for bit in rng.sample(range(64), 2)) for _ in range(300)}
     prints = list(prints | {rng.getrandbits(64) for _ in range(100)})
     classes = frame("node long, fingerprint long", list(enumerate(map(signed, prints))))
-    found = sorted(tuple(sorted(link)) for link in hamming_links(classes, distance, bucket_limit).collect())
+    links = hamming_links(classes, distance, bucket_limit).collect()
+    found = sorted(tuple(sorted(link)) for link in links)
     pairs = combinations(range(len(prints)), 2)
     assert found == [(a, b) for a, b in pairs if (prints[a] ^ prints[b]).bit_count() <= distance]
 

@@ -13,7 +13,7 @@ from tillwise.llm.pretokens import Encoder, tokenizer_file
 from tillwise.llm.token_counts import count_tokens
 
 NAMES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
-FRAGMENTS = [*"  \n\t\r\x0b\x1f\x85\xa0 　́'sAΣİé1!<«…", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*"  \n\t\r\x0b\x1f\x85\xa0\u2003\u3000\u0301'sAΣİé1!<«…", "'ll", "<|endoftext|>"]
 
 
 @cache
@@ -39,7 +39,8 @@ def test_cutting_a_text_into_parts_never_changes_its_ids(name, text):
 
 @pytest.mark.parametrize(("name", "table_size"), [(NAMES[0], 1000), (NAMES[0], 0), (NAMES[1], 5)])
 def test_counts_equal_the_library_whichever_tier_answers(frame, name, table_size):
-    lookalikes = " ".join("abcdefghijklmnopqrs"[:n] + end for n in range(19) for end in ("", "\0", "q"))
+    stems = ["abcdefghijklmnopqrs"[:length] for length in range(19)]
+    lookalikes = " ".join(stem + end for stem in stems for end in ("", "\0", "q"))
     rows = [(None, text, "stale") for text in [*ODD_TEXTS, lookalikes] * 2]
     docs = frame(f"{DOCS}, n_tokens string", rows)
     counted = count_tokens(docs, tokenizer_file(name), table_size=table_size)

@@ -37,7 +37,8 @@ def model(training):
 def test_a_stem_is_caught_under_new_endings_and_clean_texts_pass(frame, model):
     rng = random.Random(2)
     clean = [prose(rng, words) for words in (1, 20, 200, 20_000)] + ODD_TEXTS
-    toxic = [f"{prose(rng, 40)} GRACKLY, grackish grackful!", f"{prose(rng, 9000)} {'gracks ' * 60}"]
+    toxic = [f"{prose(rng, 40)} GRACKLY, grackish grackful!"]
+    toxic += [f"{prose(rng, 9000)} {'gracks ' * 60}"]
     assert max(scores(frame, model, clean)) < 0.5 < min(scores(frame, model, toxic))
 
 

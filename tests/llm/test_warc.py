@@ -1,12 +1,13 @@
 """All archive records in these tests are made up."""
 
+import gzip
 import random
 from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
-from tillwise.llm.warc import canonical_url, parse_records, resolve_revisits
+from tillwise.llm.warc import canonical_url, parse_records, read_archives, resolve_revisits
 
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/server-not-modified"
 URL = "http://example.org/page"
@@ -48,7 +49,8 @@ def test_the_payload_is_kept_exactly_and_only_permitted_headers_are_merged(frame
     body = bytes(range(256)) * 4000 + b"\r\n\r\nmore"
     stored = ['ETag: "a"', "Vary: A", "vary: B", "Content-Type: text/html;", " charset=utf-8"]
     fresh = ['ETag: W/"a"', "Vary: C", "Content-Type: evil", "Content-Length: 0", "Age: 1:2"]
-    (found,) = resolve(frame, [record("r", 0, 200, *stored, body=body), record("v", 1, 304, *fresh)]).collect()
+    records = [record("r", 0, 200, *stored, body=body), record("v", 1, 304, *fresh)]
+    (found,) = resolve(frame, records).collect()
     assert (found.outcome, found.original_id, bytes(found.payload)) == ("resolved", "r", body)
     assert list(map(tuple, found.headers)) == [
         ("content-type", "text/html; charset=utf-8"),
@@ -64,6 +66,8 @@ def test_validators_and_odd_records_decide_the_outcome(frame):
         record("old", 1, 200, 'ETag: "1"'),
         record("new", 5, 200, tag, stamp, fields=[f"{digest}AA"]),
         record("error", 6, 500, tag),
+        record("truncated", 6, 200, tag, fields=["WARC-Truncated: length"]),
+        record("short", 6, 200, tag, body=b"lost on the way")[:-9],
         record("too early", 1, 304, 'ETag: "1"'),
         record("stale", 7, 304, 'ETag: "1"', stamp),
         *[record("by date", 7, 304, stamp)] * 2,
@@ -94,8 +98,8 @@ def test_validators_and_odd_records_decide_the_outcome(frame):
 def test_a_hot_url_spread_over_many_ranges_equals_brute_force(frame, configured):
     rng = random.Random(1)
     visits = [
-        (rng.randrange(300), f"{id:04}", f"{URL}{rng.choice([0] * 30 + [*range(20)])}", id % 40 == 0)
-        for id in range(2000)
+        (rng.randrange(300), f"{n:04}", f"{URL}{rng.choice([0] * 30 + [*range(20)])}", n % 40 == 0)
+        for n in range(2000)
     ]
     records = [record(id, at, 200 if full else 304, url=url) for at, id, url, full in visits]
     responses = sorted(visit for visit in visits if visit[3])
@@ -109,5 +113,15 @@ def test_a_hot_url_spread_over_many_ranges_equals_brute_force(frame, configured)
         assert_rows(resolve(frame, records).select("record_id", "original_id"), expected)
 
 
+def test_plain_and_compressed_files_resolve_against_each_other(spark, tmp_path):
+    bodies = [bytes(range(256)) + b"\r\n" * n for n in range(4)]
+    first = [record(n, 0, 200, "ETag: 1", url=f"{URL}{n}", body=bodies[n]) for n in range(4)]
+    again = [record(n, 1, 304, "ETag: 1", url=f"{URL}{n}") for n in range(4)]
+    (tmp_path / "first.warc.gz").write_bytes(b"".join(map(gzip.compress, first)))
+    (tmp_path / "again.warc").write_bytes(b"".join(again))
+    found = resolve_revisits(read_archives(spark, str(tmp_path))).orderBy("record_id").collect()
+    assert [bytes(row.payload) for row in found] == bodies
+
+
 def test_an_empty_archive_has_no_revisits(frame):
     assert resolve(frame, []).collect() == []

@@ -21,7 +21,7 @@ _BUCKET_BITS = 9
 def cycling_weights(
     docs: DataFrame, cycle: Sequence[float], source_col: str = "source"
 ) -> DataFrame:
-    """A `weight` for each source, going round `cycle` in code point order with null last."""
+    """A `weight` for each source, repeating `cycle` in code point order with null last."""
     sources = materialize(docs.select(F.col(source_col).alias("source")).distinct(), "sources")
     numbered = with_position(sources, [F.asc_nulls_last("source")], "place")
     weight = F.lit(list(map(float, cycle)))[((F.col("place") - 1) % len(cycle)).cast("int")]

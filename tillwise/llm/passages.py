@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.anchors import BLOCK_WINDOWS, LAST_ID, LOW_HALF, Chunk, shared_passages
-from tillwise.llm.batches import blobs, flatten, gram_hashes, ranges, runs, slabs
+from tillwise.llm.batches import blobs, flatten, gram_hashes, runs, slabs
 from tillwise.llm.columns import text_or_empty
 from tillwise.llm.suffix_arrays import (
     MAX_SHARD_BYTES,

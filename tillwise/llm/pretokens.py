@@ -28,7 +28,7 @@ _ENCODED_AT_ONCE = 4096
 _ASCII_SPACES = b" \t\n\v\f\r"
 # The first bytes of the white space characters outside ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
-_PROBE = "It's  a\ttest of the parts,\n\n 12 of them: été  x ́ 'll end.\n"
+_PROBE = "It's  a\ttest of the parts,\n\n 12 of them: été \u00a0x \u0301 'll end.\n"
 
 
 class Pretokens(NamedTuple):

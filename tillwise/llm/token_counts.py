@@ -23,7 +23,7 @@ def count_tokens(
     text_col: str = "text",
     into: str = "n_tokens",
     table_size: int = 1 << 17,
-    survey_docs: int = 8192,
+    preview_docs: int = 8192,
 ) -> DataFrame:
     """Add each text's number of tokens as `into`, which replaces a column of that name.
 
@@ -31,12 +31,12 @@ def count_tokens(
     tokens, and repeated rows are each counted.
 
     A pre-token's length comes from a broadcast hash table of the `table_size` most frequent ones
-    (68 bytes each), or else from the worker's cache and tokenizer. About `survey_docs` documents
+    (68 bytes each), or else from the worker's cache and tokenizer. About `preview_docs` documents
     show which are frequent. Those two sizes affect speed only: every count is exact.
     """
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
     texts = docs.select(F.col(text_col).cast("string").alias("text"))
-    frequent = _frequent_parts(texts, tokenizer, table_size, survey_docs)
+    frequent = _frequent_parts(texts, tokenizer, table_size, preview_docs)
     lengths = np.diff(worker_encoder(tokenizer).encode_parts(frequent)[1])
     table = docs.sparkSession.sparkContext.broadcast(_hash_table(frequent, lengths))
 
@@ -55,7 +55,7 @@ def count_tokens(
     return docs.withColumn(into, counts(F.col(text_col).cast("string")))
 
 
-def _frequent_parts(texts: DataFrame, tokenizer: Broadcast, size: int, surveyed: int) -> pa.Array:
+def _frequent_parts(texts: DataFrame, tokenizer: Broadcast, size: int, wanted: int) -> pa.Array:
     """Up to `size` short parts, the most frequent first. A fixed number of tasks report theirs."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,8 +69,8 @@ def _frequent_parts(texts: DataFrame, tokenizer: Broadcast, size: int, surveyed:
         for table in tallies:
             yield from table.to_batches()
 
-    survey = texts.sample(min(1.0, surveyed / max(1, texts.count())), seed=0)
-    tallies = survey.repartition(_COUNTING_TASKS).mapInArrow(tally, "part binary, seen long")
+    preview = texts.sample(min(1.0, wanted / max(1, texts.count())), seed=0)
+    tallies = preview.repartition(_COUNTING_TASKS).mapInArrow(tally, "part binary, seen long")
     return _most_seen(tallies.toArrow(), size)["part"].combine_chunks()
 
 

@@ -6,7 +6,7 @@ of an earlier *response* record, with the headers that the 304 brought up to dat
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.llm.columns import all_matches, bind
@@ -49,12 +49,22 @@ def canonical_url(url: Column) -> Column:
     return bind(F.btrim(url, F.lit(" <>")), spelled)
 
 
+def read_archives(spark: SparkSession, path: str) -> DataFrame:
+    """`parse_records` over `.warc` and `.warc.gz` files, which are streamed record by record.
+
+    Records are told apart by their opening line. One whose payload itself holds such an opening, as
+    an archived archive does, comes out as not `complete`.
+    """
+    records = spark.read.text(path, lineSep=f"{_BLANK_LINE}WARC/1.")
+    return parse_records(records, "value")
+
+
 def parse_records(raw: DataFrame, record_col: str = "record") -> DataFrame:
     """Read whole, uncompressed WARC records from a binary column. Other columns are dropped.
 
     Returns `record_id`, `type`, `url`, `date`, `profile`, `payload_digest`, the HTTP `status`, the
-    HTTP `headers` as (name, value) pairs with lower-case names, and the `payload`. Every row gives
-    one row, in which whatever is missing or malformed is null.
+    HTTP `headers` as (name, value) pairs with lower-case names, the `payload`, and whether that is
+    `complete`. Every row gives one row, in which whatever is missing or malformed is null.
     """
     record, fields = F.col("record"), F.col("fields")
 
@@ -70,6 +80,7 @@ def parse_records(raw: DataFrame, record_col: str = "record") -> DataFrame:
 
     block, declared = F.col("block"), header(fields, "content-length").try_cast("int")
     is_http = F.substring(block, 1, 5) == F.lit(b"HTTP/")
+    truncated = F.isnotnull(header(fields, "warc-truncated")) | (F.length(block) < declared)
     status = F.regexp_extract("http", r"^HTTP/\S+ ([0-9]{3})", 1).try_cast("int")
     return (
         raw.select(F.col(record_col).cast("binary").alias("record"))
@@ -88,6 +99,7 @@ def parse_records(raw: DataFrame, record_col: str = "record") -> DataFrame:
             status.alias("status"),
             _header_pairs(F.col("http")).alias("headers"),
             F.coalesce(after_head(block, "http_end", F.length(block)), block).alias("payload"),
+            F.coalesce(~truncated, F.isnotnull(block)).alias("complete"),
         )
     )
 
@@ -98,11 +110,11 @@ def header(headers: Column, name: str) -> Column:
 
 
 def resolve_revisits(records: DataFrame, refreshed: Sequence[str] = REFRESHED_HEADERS) -> DataFrame:
-    """Give each not-modified revisit the content of the latest earlier 200 response for its URL.
+    """Give each not-modified revisit the content of the latest earlier full response for its URL.
 
-    `records` has the columns of `parse_records`; others are ignored. Returns a row for each such
-    revisit, repeated ones too: `record_id`, the canonical `url`, `date`, `original_id`,
-    `original_date`, and an `outcome`:
+    `records` has the columns of `parse_records`; others are ignored. A response is full if it is
+    complete and has the status 200. Returns a row for each such revisit, repeated ones too:
+    `record_id`, the canonical `url`, `date`, `original_id`, `original_date`, and an `outcome`:
 
     - `no_earlier_response`, also where the URL or the date is missing;
     - `validator_mismatch` if the two disagree on the payload digest, on the ETag (compared
@@ -116,7 +128,7 @@ def resolve_revisits(records: DataFrame, refreshed: Sequence[str] = REFRESHED_HE
     is_revisit = (F.col("type") == "revisit") & F.coalesce(
         F.col("profile").contains(NOT_MODIFIED_PROFILE), F.col("status") == 304
     )
-    is_full = (F.col("type") == "response") & (F.col("status") == 200)
+    is_full = (F.col("type") == "response") & (F.col("status") == 200) & F.col("complete")
     # Numbering comes first, because it also keeps Spark from parsing records again for the filter.
     numbered = records.withColumn("serial", F.monotonically_increasing_id())
     saved = materialize(
