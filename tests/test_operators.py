@@ -53,7 +53,7 @@ class TestQuantiles:
         assert [row.score for row in inverted.collect()] == [6 - score for score in scores]
 
     @settings(max_examples=12, deadline=None, derandomize=True, database=None)
-    @given(st.sampled_from([-5, 9_995, 10**33]), st.lists(st.integers(0, 9), min_size=2, max_size=9))
+    @given(st.sampled_from([-5, 9_995, 10**33]), st.lists(st.integers(0, 9), min_size=2))
     def test_dense_decimals_score_as_with_fractions(self, frame, base, steps):
         ticks = sorted(base + step for step in steps)
         places = [Fraction(n, 5) * (len(ticks) - 1) for n in range(1, 5)]

@@ -70,14 +70,16 @@ def test_a_hot_order_is_reduced_before_any_shuffle(plan, skewed_dir):
     assert "partial_min(order_item_id)" in text
 
 
-@pytest.mark.parametrize("name", ["gross_vs_net", "reorder_points", "margin_rollup", "revenue_bridge"])
-def test_a_hot_null_order_id_costs_no_second_shuffle_on_a_cluster(plan, configured, skewed_dir, name):
+@pytest.mark.parametrize(
+    "name", ["gross_vs_net", "reorder_points", "margin_rollup", "revenue_bridge"]
+)
+def test_a_hot_null_order_id_costs_no_second_shuffle(plan, configured, skewed_dir, name):
     with configured({"spark.sql.shuffle.partitions": "20000"}):
         text = plan(name, skewed_dir(None))
     assert [keys for keys in shuffle_keys(text) if "order_id" in keys] == ["order_id", "order_id"]
 
 
-def test_only_the_lines_of_a_hot_order_go_round_the_single_shuffle(plan, skewed_dir):
+def test_only_the_lines_of_a_hot_order_bypass_the_single_shuffle(plan, skewed_dir):
     scans = re.findall(r"PushedFilters: \[(.*?)\]", plan("reorder_points", skewed_dir(0)))
     assert sum("Not(EqualTo(order_id,0))" in scan for scan in scans) == 2
     assert sum(bool(re.search(r"(?<!Not\()EqualTo\(order_id,0\)", scan)) for scan in scans) == 2

@@ -52,7 +52,7 @@ def results(request, spark, data_dir, slow_steps):
         return df, df.collect()
 
     tests = [item for item in request.session.items if item.module is request.module]
-    names = dict.fromkeys(test.callspec.params["name"] for test in tests if hasattr(test, "callspec"))
+    names = dict.fromkeys(t.callspec.params["name"] for t in tests if hasattr(t, "callspec"))
     pool = ThreadPoolExecutor(6)
     yield {name: pool.submit(run, name) for name in names}
     pool.shutdown(cancel_futures=True)
@@ -78,6 +78,7 @@ def test_no_plan_has_a_cross_join_or_row_by_row_python(results, slow_steps, name
 
 def test_a_cross_join_before_a_save_is_noticed(spark, slow_steps):
     spark.sparkContext.setLocalProperty("query", "planted")
-    OutputFolder(spark).save_all({"pairs": lambda: spark.range(2).crossJoin(spark.range(3).toDF("n"))})
+    pairs = spark.range(2).crossJoin(spark.range(3).toDF("n"))
+    OutputFolder(spark).save_all({"pairs": lambda: pairs})
     spark.sparkContext.setLocalProperty("query", None)
     assert slow_steps["planted"]

@@ -69,7 +69,8 @@ class TestShortlist:
         assert_rows(shortlist.recommend_best_sellers(frame(INTERACTIONS, rows), 2_000), expected)
 
     def test_a_basket_of_several_blocks_gives_each_pair_once(self, frame):
-        cosines = shortlist.item_cosine_similarity(frame(INTERACTIONS, [(1, n, 1) for n in range(600)]))
+        owned = frame(INTERACTIONS, [(1, n, 1) for n in range(600)])
+        cosines = shortlist.item_cosine_similarity(owned)
         assert_rows(cosines.groupBy("similarity").count(), [(1.0, 600 * 600)])
 
 
@@ -120,7 +121,7 @@ class TestBulkBuyers:
         found = {(a, b): cosine for a, b, cosine in sketched}
         strong = {pair for pair, cosine in true.items() if cosine >= 0.6}
         assert len(strong & found.keys()) >= 0.97 * len(strong) > 500
-        assert len(found) == len(sketched) and 0.5 <= min(found.values()) <= max(found.values()) <= 1
+        assert len(found) == len(sketched) and all(0.5 <= value <= 1 for value in found.values())
         assert found == pytest.approx({pair: true[pair] for pair in found}, abs=0.0901)
 
     def test_a_customer_who_owns_the_whole_range_costs_a_few_pairs_per_product(

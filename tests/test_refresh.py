@@ -120,7 +120,8 @@ def test_a_repeated_export_leaves_one_copy_that_reads_back_equal(spark, out):
 def test_the_whole_job_can_rescue_dates(spark, awkward_dir, tmp_path):
     options = ["--rescue-dates", "--stop-after", "clean_legacy_customers"]
     assert cli.main(["refresh", "--source", awkward_dir, "--out", str(tmp_path), *options]) == 0
-    assert OutputFolder(spark, tmp_path).read("clean_legacy_customers").filter("date_rescued").count()
+    people = OutputFolder(spark, tmp_path).read("clean_legacy_customers")
+    assert people.filter("date_rescued").count() > 0
 
 
 def test_only_a_run_whose_figures_agree_is_released(spark, tiny_dir, finished_run, tmp_path):
@@ -147,8 +148,8 @@ def test_stopped_and_repeated_updates_give_the_tables_of_a_full_run(
     whole, folder, hand_over = awkward_shop(), str(tmp_path / "run"), files.hand_over_parts
 
     def part(start: float, stop: float) -> dict[str, list[tuple]]:
-        tables = {name: sorted(whole[name], key=lambda row: row[0]) for name in update.ARRIVING_TABLES}
-        return {n: rows[int(start * len(rows)) : int(stop * len(rows))] for n, rows in tables.items()}
+        tables = {n: sorted(whole[n], key=lambda row: row[0]) for n in update.ARRIVING_TABLES}
+        return {n: t[int(start * len(t)) : int(stop * len(t))] for n, t in tables.items()}
 
     def stop_halfway(session, staged: str, table: str) -> None:
         if table.endswith("clean_reviews"):

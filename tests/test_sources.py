@@ -115,7 +115,8 @@ class TestCsv:
     def test_numbers_have_no_exponent_and_read_back_equal(self, spark, frame, tmp_path):
         numbers = [25025348.97, -1e7, 1.25e-7, -5e-324, 1.7976931348623157e308, 0.1 + 0.2, None]
         df = frame("x double, tiny decimal(20,12)", [(x, Decimal("1e-9")) for x in numbers])
-        assert OutputFolder(spark, tmp_path).save("t", df.coalesce(1), "csv").collect() == df.collect()
+        reread = OutputFolder(spark, tmp_path).save("t", df.coalesce(1), "csv")
+        assert reread.collect() == df.collect()
         text = next(tmp_path.glob("t/*.csv")).read_text()
         assert text.startswith("x,tiny\n25025348.97,0.000000001") and "E" not in text
 

@@ -131,7 +131,7 @@ def cleaning_audit(raw: Tables, cleaned: Tables, steps: Iterable[str] = STEP_POL
     lines = cleaned.get("clean_order_items")
     measures = {
         "load": lambda: stack(
-            _measure(raw[name], **{name: F.count("*")}) for name in raw if name in OPERATIONAL_TABLES
+            _measure(raw[n], **{n: F.count("*")}) for n in OPERATIONAL_TABLES if n in raw
         ),
         "order_items": lambda: _line_metrics(raw["order_items"], lines),
         "crosscheck": lambda: _crosscheck_metrics(raw["order_items"], lines, raw["products"]),
@@ -141,7 +141,9 @@ def cleaning_audit(raw: Tables, cleaned: Tables, steps: Iterable[str] = STEP_POL
             raw["customers"],
             **{f"{name}_missing": F.count_if(F.isnull(name)) for name in ("city", "age", "gender")},
         ),
-        "legacy": lambda: _legacy_metrics(raw["legacy_customers"], cleaned["clean_legacy_customers"]),
+        "legacy": lambda: _legacy_metrics(
+            raw["legacy_customers"], cleaned["clean_legacy_customers"]
+        ),
         "catalog": lambda: as_metrics(
             catalog_reconciliation(raw["products"], raw["supplier_catalog"])
         ),
@@ -214,7 +216,7 @@ def _legacy_metrics(legacy: DataFrame, survivors: DataFrame) -> DataFrame:
 
 
 def log_shares(audit: DataFrame) -> DataFrame:
-    """Four counts of the audit, each as a `share` of the rows that it is out of and as a percentage."""
+    """Four counts of the audit, each as a `share` of its `base_rows` and as a percentage."""
 
     def figure(step: str, metric: str) -> Column:
         named = (F.col("step") == step) & (F.col("metric") == metric)

@@ -146,7 +146,9 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.cleaning_audit(shop.tables(SOURCE_TABLES), cleaned)
 
 
-def cleaning_log_shares(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def cleaning_log_shares(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Log what share of rows were repeats, returns, reviews without text and price outliers."""
     raw = Shop(spark, data_dir).tables(["order_items", "reviews", "products"])
     cleaned = {"clean_order_items": tables.distinct_lines(raw["order_items"])}

@@ -38,8 +38,8 @@ def distinct_lines(items: DataFrame) -> DataFrame:
 def per_order(items: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply a `step` that works order by order to the distinct lines that name an order.
 
-    One shuffle by order removes the repeats and serves the step. Only the lines of hot orders go
-    round it, and they are reduced before any shuffle.
+    One shuffle by order removes the repeats and serves the step. Only the lines of hot orders
+    bypass it, and they are reduced before any shuffle.
     """
     lines, hot = with_order_id(items), hot_orders(items)
     is_hot = is_among("order_id", hot)

@@ -130,7 +130,7 @@ def _parser() -> argparse.ArgumentParser:
                 help="whether CSV cells may hold line breaks; by default only free text may",
             )
         if run in (_refresh, _publish):
-            sub.add_argument("--rescue-dates", action="store_true", help="read odd legacy dates too")
+            sub.add_argument("--rescue-dates", action="store_true", help="read odd legacy dates")
             sub.add_argument("--export-csv", action="store_true", help="also save CSV copies")
         sub.add_argument("--out", required=saves_always, help="folder to save the results under")
         if not saves_always:

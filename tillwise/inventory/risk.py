@@ -39,7 +39,7 @@ def top_stockout_risks(risk: DataFrame, k: int = 5) -> DataFrame:
 def stockout_risk_interval(
     stats: DataFrame, lead_days: int = LEAD_DAYS, trials: int = 10_000, level: float = 0.95
 ) -> DataFrame:
-    """The chance, where 95% of its shares in `trials` lead times fall, and the stock for `level`."""
+    """The chance with its 95% interval over `trials` lead times, and the stock to cover `level`."""
     floored = {
         name: F.greatest(name, F.lit(_MIN_DEMAND))
         for name in ("mean_daily_demand", "std_daily_demand")
@@ -104,7 +104,8 @@ def _chance_steps(days: int) -> dict[str, str]:
     h = {degree: normal.hermite(degree, "z") for degree in (2, 3, 4, 5, 6, 8)}
     correction = (
         f"g3 * {h[2]} / 6 / sqrt(n) + (g4 * {h[3]} / 24 + g3 * g3 * {h[5]} / 72) / n"
-        f" + (g5 * {h[4]} / 120 + g3 * g4 * {h[6]} / 144 + pow(g3, 3) * {h[8]} / 1296) / pow(n, 1.5)"
+        f" + (g5 * {h[4]} / 120 + g3 * g4 * {h[6]} / 144 + pow(g3, 3) * {h[8]} / 1296)"
+        " / pow(n, 1.5)"
     )
     series = f"{normal.upper_tail('z')} + {normal.density('z')} * ({correction})"
     ways = ", ".join(f"{math.log(math.comb(days, n))}D" for n in range(days + 1))

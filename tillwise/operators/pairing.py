@@ -24,10 +24,10 @@ def pairs_within(rows: DataFrame, by: str, fields: Sequence[str], size: Column)
     """
     blocks = F.greatest(F.ceil(size / BLOCK_ROWS).cast("int"), F.lit(1))
     own, other = F.pmod(F.hash(fields[0]), blocks), F.col("_other")
-    tile = [by, "_low", "_high"]
+    tile, row = [by, "_low", "_high"], F.struct(*fields, own.alias("_own"))
     return (
         rows.withColumn("_other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .select(by, F.least(own, other), F.greatest(own, other), F.struct(*fields, own.alias("_own")))
+        .select(by, F.least(own, other), F.greatest(own, other), row)
         .toDF(*tile, "row")
         # The work is far larger than the bytes, so adaptive execution must not merge by size.
         .repartition(task_count(rows), *tile)

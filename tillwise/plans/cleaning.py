@@ -61,7 +61,9 @@ CLEANING = Stage(
         },
         {
             "category_month_pivot": lambda run: pivot_of_lines(run.order_lines, run.raw.products),
-            REPEATED_LINES: lambda run: repeated_lines(run.raw.items, run.saved("clean_order_items")),
+            REPEATED_LINES: lambda run: repeated_lines(
+                run.raw.items, run.saved("clean_order_items")
+            ),
             REJECTED_REVIEWS: lambda run: rejected_reviews(run.raw.reviews),
             UNLABELLED_CUSTOMERS: _unlabelled_customers,
         },

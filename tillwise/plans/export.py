@@ -34,15 +34,16 @@ EXPORTS = {
 
 
 def export_tables(out: OutputFolder, names: Collection[str] = EXPORTS) -> None:
-    """Copy those of `names` that are meant for export to `processed/`, in place of earlier copies."""
+    """Copy those of `names` that are meant for export to `processed/`, replacing earlier copies."""
     copies = {name: partial(out.read, name) for name in EXPORTS if name in names}
     OutputFolder(out.spark, out.path(EXPORT_FOLDER)).save_all(copies, "csv")
 
 
 def export_manifest(out: OutputFolder) -> DataFrame:
     """Each export's rows and control total, read back from its files. The grid adds all months."""
+    folder = out.path(EXPORT_FOLDER)
     copies = {
-        name: read_stage(out.spark, out.path(f"{EXPORT_FOLDER}/{name}"), out.read(name).schema, "csv")
+        name: read_stage(out.spark, f"{folder}/{name}", out.read(name).schema, "csv")
         for name in EXPORTS
     }
     months = copies["category_month_pivot"].columns[1:]

@@ -74,8 +74,10 @@ def resume_after_stop(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
-def incremental_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Refresh from the first nine tenths of the arriving tables, then update the run with the rest."""
+def incremental_refresh(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Refresh from nine tenths of the arriving tables, then update that run with the rest."""
     out, history, arrivals = OutputFolder(spark, out_dir), Shop(spark, data_dir), {}
     for name, table in history.tables(ARRIVING_TABLES).items():
         earlier, arrivals[name] = split_at_share(table, table.columns[0], 0.9)
@@ -95,7 +97,9 @@ def export_processed_csv(
     return export_manifest(out)
 
 
-def publish_checked_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def publish_checked_run(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Run the whole job out of sight, reconcile it, and release it if every check passes."""
     releases = Releases(spark, out_dir)
     run = releases.new_run()

@@ -2,7 +2,7 @@
 
 Every run gets a folder of its own under `runs/`, which readers do not know about. A release is a
 numbered note under `releases/` that names one, and counts once it is complete. Readers follow the
-latest note, so they see all tables of one run, and a failed or stopped run changes nothing for them.
+latest note, so they see all tables of one run and nothing of a run that failed or stopped.
 """
 
 import uuid
@@ -30,7 +30,7 @@ class FailedChecksError(ValueError):
 
 
 def reconcile(raw: Shop, run: OutputFolder) -> DataFrame:
-    """Hold a saved run against its sources and itself: `expected`, `actual` and `passed` per check."""
+    """Hold a saved run against its sources and itself: what is `expected`, and what `actual`."""
 
     def figures(table: DataFrame, **sums: Column) -> DataFrame:
         return as_metrics(table.agg(*(value.alias(name) for name, value in sums.items())))
@@ -49,7 +49,9 @@ def reconcile(raw: Shop, run: OutputFolder) -> DataFrame:
         )
     )
     expected = [
-        *(figures(raw.table(name), **{name: rows}) for name in ("customers", "order_items", "reviews")),
+        figures(raw.customers, customers=rows),
+        figures(raw.items, order_items=rows),
+        figures(raw.reviews, reviews=rows),
         figures(
             with_membership(per_customer, run.read("clean_customers"), "customer_id", "known"),
             net_revenue=total("net"),
@@ -83,7 +85,7 @@ def reconcile(raw: Shop, run: OutputFolder) -> DataFrame:
 
 
 class Releases:
-    """The runs and releases under one folder, or a scratch folder. It takes one publisher at a time."""
+    """The runs and releases under a folder, or a scratch folder, for one publisher at a time."""
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark

@@ -106,8 +106,8 @@ class _SavedShop(Shop):
 
 def _digest(rows: Mapping[str, DataFrame]) -> str:
     """A name for these rows that does not depend on their order."""
-    row_hash = F.xxhash64(F.struct("*").cast("string")).cast("decimal(38,0)")
-    sums = stack(df.agg(F.lit(name), F.sum(row_hash)).toDF("name", "sum") for name, df in rows.items())
+    summed = F.sum(F.xxhash64(F.struct("*").cast("string")).cast("decimal(38,0)")).alias("sum")
+    sums = stack(df.agg(F.lit(name).alias("name"), summed) for name, df in rows.items())
     return hashlib.sha256(repr(sorted(map(tuple, sums.collect()))).encode()).hexdigest()[:32]
 
 

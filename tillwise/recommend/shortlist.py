@@ -83,7 +83,8 @@ def recommend_items(
         one_row = interactions.sparkSession.range(1, numPartitions=1)
         listed = one_row.select(F.explode(id_array(shortlist)).alias("product_id"))
         similarity = similarity.filter(is_among("other_product_id", shortlist))
-        interactions, length = interactions.filter(is_among("product_id", shortlist)), len(shortlist)
+        interactions = interactions.filter(is_among("product_id", shortlist))
+        length = len(shortlist)
 
     def tiles(rows: DataFrame, key: str, own: str, other: str):
         copies = F.expr(f"explode(sequence(0, {counts[other] - 1})) AS {other}")

@@ -9,7 +9,8 @@ WITH held AS (
     WHERE x.id <> y.id
     QUALIFY n >= 10
 ), rules (given_product_id, also_given_id, suggested_product_id, basket_count, given) AS (
-    SELECT DISTINCT a, NULL::BIGINT, b, held_pairs.n, singles.n FROM held_pairs JOIN singles ON id = a
+    SELECT DISTINCT a, NULL::BIGINT, b, held_pairs.n, singles.n
+    FROM held_pairs JOIN singles ON id = a
     UNION ALL
     SELECT a, b, id, count(*), n FROM held_pairs JOIN held USING (order_id)
     WHERE a < b AND id NOT IN (a, b) GROUP BY a, b, id, n

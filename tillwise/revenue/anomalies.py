@@ -14,7 +14,7 @@ def unusual_sales_days(
 ) -> DataFrame:
     """The days whose revenue lies over `k` interquartile ranges outside the preceding quartiles.
 
-    A category's series runs from its own first sale to the shop's last, and an empty day is 0. A day
+    A category's series runs from its own first sale to the shop's last; an empty day is 0. A day
     needs `look_back` days before it to be judged. The comparison is on exact decimals.
     """
     daily = materialize(

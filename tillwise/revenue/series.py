@@ -35,7 +35,7 @@ def monthly_totals(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def category_totals(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """`monthly_totals` per category. A best seller meets its category once a month, not per line."""
+    """`monthly_totals` per category. A product meets its category once a month, not per line."""
     return (
         with_category(monthly_totals(sales, ["product_id"]), categorized(products))
         .groupBy("category", "month_start")

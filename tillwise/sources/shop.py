@@ -90,7 +90,8 @@ class Shop:
         return reader.load(pattern, fmt, _stored_schema(self.spark, path, fmt, version))
 
     def _format_of(self, name: str) -> str | None:
-        paths = {fmt: f"{self.location}/{name}.{fmt}" for fmt in FILE_FORMATS if self.fmt in (fmt, None)}
+        formats = [self.fmt] if self.fmt else FILE_FORMATS
+        paths = {fmt: f"{self.location}/{name}.{fmt}" for fmt in formats}
         return next((fmt for fmt, path in paths.items() if files.exists(self.spark, path)), None)
 
     @property
