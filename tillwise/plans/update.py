@@ -20,6 +20,7 @@ from tillwise.operators.reshape import stack
 from tillwise.operators.skew import lookup
 from tillwise.plans import cleaning
 from tillwise.plans.cleaning import CLEANING, REJECTED_REVIEWS, REPEATED_LINES, UNLABELLED_CUSTOMERS
+from tillwise.plans.export import EXPORT_FOLDER, export_tables
 from tillwise.plans.manifest import manifest
 from tillwise.plans.refresh import STAGES, is_finished, mark_unfinished, run_stage
 from tillwise.plans.stage import STATE, Run, Stage
@@ -153,6 +154,7 @@ def _finish_pending(out: OutputFolder) -> None:
     run = Run(grown, _SavedShop(grown))
     for stage in (_derived_part_of_cleaning(staging.read("cleaning_audit")), *STAGES[1:]):
         run_stage(run, stage)
+    export_tables(grown, files.complete_children(out.spark, out.path(EXPORT_FOLDER)))
     out.save_text(f"{_NOTES}/{update.partition('-')[0]}", "applied\n")
     out.save_text(f"{_NOTES}/pending", "")
 

@@ -76,7 +76,7 @@ class BatchLog:
         return files.is_complete(self.spark, self._folder(batch_id))
 
     def _folder(self, batch_id: int) -> str:
-        return f"{self.path}/batch-{batch_id:09d}"
+        return f"{self.path}/batches-{batch_id + 1 - _span(batch_id):09d}-{batch_id:09d}"
 
 
 def _span(batch_id: int) -> int:

@@ -73,6 +73,8 @@ def low_stock_job(
 
     def store(delivered: DataFrame, batch_id: int) -> None:
         nonlocal points, sources
+        if table.has_load(batch_id):
+            return
         stock.upsert(delivered, batch_id)
         current = reorder_points().select("product_id", "recommended_reorder_point")
         version = (set(current.inputFiles()), input_bytes(current))
