@@ -5,11 +5,23 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 # The multipliers of the SplitMix64 finaliser.
 _ODD_A, _ODD_B = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
+def keep_batches_small(spark: SparkSession) -> None:
+    """Hand texts to Python a few megabytes at a time, unless the session has a size of its own.
+
+    Spark's default suits short rows. With whole documents, both sides would hold several copies of
+    a large batch outside the heap. The setting stays, because plans are run after this call.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def slabs(values: pa.Array, slab_bytes: int) -> Iterator[slice]:
     """Consecutive runs of rows with at most `slab_bytes` between them. A longer row is alone."""
     ends = np.cumsum(pc.binary_length(values).fill_null(0).to_numpy(), dtype=np.int64)

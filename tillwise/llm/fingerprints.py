@@ -5,10 +5,18 @@ See Marçais et al., "Locality-sensitive hashing for the edit distance" (2019).
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.llm.batches import flatten, gram_hashes, ranges, runs, scramble, slabs
+from tillwise.llm.batches import (
+    flatten,
+    gram_hashes,
+    keep_batches_small,
+    ranges,
+    runs,
+    scramble,
+    slabs,
+)
 
 _SLAB_BYTES = 1 << 18
 _LOW_HALF = (1 << 32) - 1
@@ -36,6 +44,7 @@ def order_minhash(text: Column, k: int = 8, tuple_size: int = 2, slots: int = 12
         offsets = np.arange(len(texts) + 1, dtype=np.int32) * slots
         return pa.ListArray.from_arrays(offsets, values.ravel())
 
+    keep_batches_small(SparkSession.active())
     return signatures(text.cast("string"))
 
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.batches import blobs, offsets_of, ranges, slabs
+from tillwise.llm.batches import blobs, keep_batches_small, offsets_of, ranges, slabs
 from tillwise.llm.pretokens import ID_TYPE, SLAB_BYTES, share_tokenizer, worker_encoder
 from tillwise.operators.ranking import with_position
 from tillwise.sources.scratch import materialize
@@ -34,6 +34,7 @@ def cut_documents(
     and `ids`, as little-endian unsigned 32-bit integers. A null or empty text is `end_id` alone.
     Every row is a document of its own, also if its id is null or repeated.
     """
+    keep_batches_small(docs.sparkSession)
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

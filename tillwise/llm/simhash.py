@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.batches import runs
+from tillwise.llm.batches import keep_batches_small, runs
 from tillwise.llm.columns import WORD, all_matches
 from tillwise.operators.components import lowest_reachable
 from tillwise.operators.skew import lookup
@@ -42,6 +42,7 @@ def simhash_fingerprints(
         words = (F.get("words", first + n) for n in range(shingle_words))
         return F.xxhash64(F.concat_ws(" ", *words))
 
+    keep_batches_small(docs.sparkSession)
     folded = F.translate(text_col, string.ascii_uppercase, string.ascii_lowercase)
     firsts = F.sequence(F.lit(0), F.greatest(F.size("words") - shingle_words, F.lit(0)))
     hashes = F.when(F.size("words") > 0, F.transform(firsts, shingle_hash))

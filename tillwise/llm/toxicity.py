@@ -11,10 +11,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.llm.batches import flatten, runs, slabs
+from tillwise.llm.batches import flatten, keep_batches_small, runs, slabs
 from tillwise.llm.columns import text_or_empty
 from tillwise.sources.scratch import materialize
 
@@ -57,6 +57,7 @@ class ToxicityModel:
                     margins[rows] = _margins(batch[rows], weights)
                 yield pa.array(_logistic(margins + self.intercept))
 
+        keep_batches_small(SparkSession.active())
         return chances(F.coalesce(text, F.lit("")))
 
 
