@@ -7,7 +7,7 @@ parts as for the whole text. Most parts recur, so few of them ever reach the tok
 
 import json
 import os
-from array import array
+from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
 
@@ -17,14 +17,15 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tillwise.llm.batches import blobs, flatten, offsets_of, ranges
+from tillwise.llm import part_tables
+from tillwise.llm.batches import blobs, flatten, offsets_of, ranges, slabs
 
-SLAB_BYTES = 2 << 20
+SLAB_BYTES = 1 << 20
 ID_TYPE = np.dtype("<u4")
 
-_CACHE_ENTRIES = 600_000
-_LONGEST_CACHED = 48
-_ENCODED_AT_ONCE = 4096
+# A cached value is the number of a part's ids and up to nine of them, so the cache takes 48 MB.
+_CACHE_SLOTS, _CACHED_IDS = 750_000, 9
+_ENCODED_BYTES_AT_ONCE = 1 << 14
 _ASCII_SPACES = b" \t\n\v\f\r"
 # The first bytes of the white space characters outside ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
@@ -48,7 +49,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache: dict[bytes, bytes] = {}
+        self._cache = part_tables.new_table(_CACHE_SLOTS, (ID_TYPE, 1 + _CACHED_IDS))
         added = self._tokenizer.get_added_tokens_decoder().values()
         self._opens_word = np.arange(256) > ord(" ")
         self._opens_word[[*_WIDE_SPACE_LEADS, *(token.content.encode()[0] for token in added)]] = 0
@@ -64,30 +65,35 @@ class Encoder:
         coded = blobs(data, cuts).dictionary_encode()
         return Pretokens(coded.dictionary, coded.indices.to_numpy(), np.searchsorted(cuts, offsets))
 
-    def encode_parts(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all `parts` end to end, and their offsets."""
-        keys = parts.to_numpy(zero_copy_only=False).tolist()
-        encoded = list(map(self._cache.get, keys))
-        misses = [index for index, ids in enumerate(encoded) if ids is None]
-        for start in range(0, len(misses), _ENCODED_AT_ONCE):
-            if len(self._cache) > _CACHE_ENTRIES:
-                self._cache.clear()
-            some = misses[start : start + _ENCODED_AT_ONCE]
-            texts = [keys[index].decode(errors="replace") for index in some]
-            results = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for index, result in zip(some, results):
-                encoded[index] = array("I", result.ids).tobytes()
-                if len(keys[index]) <= _LONGEST_CACHED:
-                    self._cache[keys[index]] = encoded[index]
-        ids, offsets = flatten(pa.array(encoded, pa.large_binary()), np.uint32)
-        return ids.astype(ID_TYPE, copy=False), offsets
+    def encode_parts(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A pool of ids, and for each of the `parts` the start and number of its ids in there."""
+        cached, missed = part_tables.look_up(self._cache, parts)
+        starts, lengths = _CACHED_IDS * np.arange(len(parts)), cached[:, 0].astype(np.int64)
+        fresh, lengths[missed] = self._tokenize(parts.take(missed))
+        starts[missed] = _CACHED_IDS * len(parts) + offsets_of(lengths[missed])[:-1]
+        pool = np.concatenate([cached[:, 1:].ravel(), fresh])
+        fitting = missed[lengths[missed] <= _CACHED_IDS]
+        ids = pool.take(starts[fitting, None] + np.arange(_CACHED_IDS), mode="clip")
+        values = np.column_stack([lengths[fitting], ids])
+        part_tables.store(self._cache, parts.take(fitting), values)
+        return pool, starts, lengths
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all `texts` end to end, and their offsets. A null text has none."""
         split = self.split(texts)
-        ids, offsets = self.encode_parts(split.distinct)
-        lengths = np.diff(offsets)[split.parts]
-        return ids[ranges(offsets[split.parts], lengths)], offsets_of(lengths)[split.offsets]
+        pool, starts, lengths = self.encode_parts(split.distinct)
+        lengths = lengths[split.parts]
+        return pool[ranges(starts[split.parts], lengths)], offsets_of(lengths)[split.offsets]
+
+    def _tokenize(self, parts: pa.Array) -> tuple[np.ndarray, list[int]]:
+        ids, lengths = [np.empty(0, ID_TYPE)], []
+        for some in slabs(parts, _ENCODED_BYTES_AT_ONCE):
+            texts = [part.decode(errors="replace") for part in parts[some].to_numpy(False)]
+            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+            lists = [encoding.ids for encoding in encodings]
+            ids.append(np.fromiter(chain.from_iterable(lists), ID_TYPE))
+            lengths += map(len, lists)
+        return np.concatenate(ids), lengths
 
     def agrees_with_tokenizer(self, text: str) -> bool:
         whole = self._tokenizer.encode(text, add_special_tokens=False).ids

@@ -8,13 +8,12 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.batches import eight_bytes, flatten, offsets_of, scramble, slabs
+from tillwise.llm import part_tables
+from tillwise.llm.batches import flatten, keep_batches_small, offsets_of, slabs
 from tillwise.llm.pretokens import SLAB_BYTES, share_tokenizer, worker_encoder
 
-# A key is a part of up to 15 bytes and its length, so a hit in the table is never a collision.
-_KEY_BYTES = 15
 _COUNTING_TASKS = 8
-_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+_SLOTS_PER_PART = 3
 
 
 def count_tokens(
@@ -31,14 +30,16 @@ def count_tokens(
     tokens, and repeated rows are each counted.
 
     A pre-token's length comes from a broadcast hash table of the `table_size` most frequent ones
-    (68 bytes each), or else from the worker's cache and tokenizer. About `preview_docs` documents
+    (78 bytes each), or else from the worker's cache and tokenizer. About `preview_docs` documents
     show which are frequent. Those two sizes affect speed only: every count is exact.
     """
+    keep_batches_small(docs.sparkSession)
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
     texts = docs.select(F.col(text_col).cast("string").alias("text"))
     frequent = _frequent_parts(texts, tokenizer, table_size, preview_docs)
-    lengths = np.diff(worker_encoder(tokenizer).encode_parts(frequent)[1])
-    table = docs.sparkSession.sparkContext.broadcast(_hash_table(frequent, lengths))
+    lengths = part_tables.new_table(1 + _SLOTS_PER_PART * len(frequent), np.uint16)
+    part_tables.store(lengths, frequent, worker_encoder(tokenizer).encode_parts(frequent)[2])
+    table = docs.sparkSession.sparkContext.broadcast(lengths)
 
     @F.arrow_udf("long")
     def counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -46,9 +47,9 @@ def count_tokens(
             encoder, totals = worker_encoder(tokenizer), np.empty(len(batch), np.int64)
             for rows in slabs(batch, SLAB_BYTES):
                 split = encoder.split(batch[rows])
-                known = _look_up(table.value, split.distinct)
-                missed = np.flatnonzero(known < 0)
-                known[missed] = np.diff(encoder.encode_parts(split.distinct.take(missed))[1])
+                known, missed = part_tables.look_up(table.value, split.distinct)
+                known = known.astype(np.int64)
+                known[missed] = encoder.encode_parts(split.distinct.take(missed))[2]
                 totals[rows] = np.diff(offsets_of(known[split.parts])[split.offsets])
             yield pa.array(totals)
 
@@ -64,7 +65,7 @@ def _frequent_parts(texts: DataFrame, tokenizer: Broadcast, size: int, wanted: i
             for rows in slabs(batch["text"], SLAB_BYTES):
                 split = worker_encoder(tokenizer).split(batch["text"][rows])
                 seen = pa.table({"part": split.distinct, "seen": np.bincount(split.parts)})
-                short = np.diff(flatten(split.distinct)[1]) <= _KEY_BYTES
+                short = np.diff(flatten(split.distinct)[1]) <= part_tables.LONGEST_KEY
                 tallies = [_most_seen(pa.concat_tables([*tallies, seen.filter(short)]), size)]
         for table in tallies:
             yield from table.to_batches()
@@ -77,29 +78,3 @@ def _frequent_parts(texts: DataFrame, tokenizer: Broadcast, size: int, wanted: i
 def _most_seen(tallies: pa.Table, size: int) -> pa.Table:
     totals = tallies.group_by("part", use_threads=False).aggregate([("seen", "sum")])
     return totals.rename_columns({"seen_sum": "seen"}).sort_by([("seen", "descending")])[:size]
-
-
-def _hash_table(parts: pa.Array, tokens: np.ndarray) -> np.ndarray:
-    """Four slots per part. Where parts collide, the earlier one stays and the other will miss."""
-    table = np.zeros(4 * len(parts) + 1, [("head", "u8"), ("tail", "u8"), ("tokens", "u1")])
-    head, tail, slot = _keys(parts, len(table))
-    slots, first = np.unique(slot, return_index=True)
-    table[slots] = np.rec.fromarrays([head[first], tail[first], tokens[first]], dtype=table.dtype)
-    return table
-
-
-def _look_up(table: np.ndarray, parts: pa.Array) -> np.ndarray:
-    """The number of tokens of each part, or -1 if the table does not hold it."""
-    head, tail, slot = _keys(parts, len(table))
-    held = table[slot]
-    return np.where((held["head"] == head) & (held["tail"] == tail), held["tokens"], np.int64(-1))
-
-
-def _keys(parts: pa.Array, slots: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    data, offsets = flatten(parts)
-    words, starts = eight_bytes(data), offsets[:-1]
-    lengths = np.minimum(np.diff(offsets), _KEY_BYTES + 1)
-    head = words[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
-    tail = words[np.minimum(starts + 8, len(data))] & _LOW_BYTES[np.clip(lengths - 8, 0, 7)]
-    tail |= lengths.astype(np.uint64) << 56
-    return head, tail, scramble(scramble(head) + tail) % slots
