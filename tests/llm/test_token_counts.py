@@ -13,7 +13,7 @@ from tillwise.llm.pretokens import Encoder, tokenizer_file
 from tillwise.llm.token_counts import count_tokens
 
 NAMES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
-FRAGMENTS = [*"  \n\t\r\x0b\x1f\x85\xa0\u2003\u3000\u0301'sAΣİé1!<«…", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*"  \n\t\r\x0b\x1f\x85\xa0\u2003\u3000\u0301'sAΣİé1!.,)<«…", "'ll", "<|endoftext|>"]
 
 
 @cache

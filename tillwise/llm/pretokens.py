@@ -1,14 +1,16 @@
 """Tokenising by pre-tokens: a text is cut where no token can cross, and each part is looked up.
 
-The cuts lie before the last white space character ahead of a word. A tokenizer that splits at
-white space before it merges, as byte-level and word-level BPE do, gives the same ids for the
-parts as for the whole text. Most parts recur, so few of them ever reach the tokenizer.
+The cuts lie before the last white space character ahead of a word, and between a word and the
+punctuation after it. A tokenizer that splits there before it merges, as byte-level and word-level
+BPE do, gives the same ids for the parts as for the whole text. Most parts recur, so few of them
+ever reach the tokenizer.
 """
 
 import json
 import os
 from itertools import chain
 from pathlib import Path
+from string import ascii_letters
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +29,7 @@ ID_TYPE = np.dtype("<u4")
 _CACHE_SLOTS, _CACHED_IDS = 750_000, 9
 _ENCODED_BYTES_AT_ONCE = 1 << 14
 _ASCII_SPACES = b" \t\n\v\f\r"
+_MARKS = ".,;:!?)"
 # The first bytes of the white space characters outside ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 _PROBE = "It's  a\ttest of the parts,\n\n 12 of them: été \u00a0x \u0301 'll end.\n"
@@ -50,16 +53,21 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._cache = part_tables.new_table(_CACHE_SLOTS, (ID_TYPE, 1 + _CACHED_IDS))
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        self._opens_word = np.arange(256) > ord(" ")
-        self._opens_word[[*_WIDE_SPACE_LEADS, *(token.content.encode()[0] for token in added)]] = 0
+        added = [each.content for each in self._tokenizer.get_added_tokens_decoder().values()]
+        pieces = self._tokenizer.pre_tokenizer.pre_tokenize_str
+        marks = [m for m in _MARKS if len(pieces(f"a{m}")) == 2 and m not in "".join(added)]
+        openers = set(range(ord("!"), 256)) - {*_WIDE_SPACE_LEADS, *(a.encode()[0] for a in added)}
+        # For every two bytes in a row: whether to cut before them, and whether between them.
+        self._cut_before, self._cut_between = np.zeros((2, 256, 256), bool)
+        self._cut_before[np.ix_(list(_ASCII_SPACES), list(openers))] = True
+        self._cut_between[np.ix_(list(ascii_letters.encode()), list(map(ord, marks)))] = True
 
     def split(self, texts: pa.Array) -> Pretokens:
         data, offsets = flatten(texts)
-        spaces = np.flatnonzero(data[:-1] <= ord(" "))
-        spaces = spaces[np.isin(data[spaces], list(_ASCII_SPACES))]
+        pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[spaces[self._opens_word[data[spaces + 1]]]] = True
+        is_cut[: len(pairs)] = self._cut_before.ravel()[pairs]
+        is_cut[1:-1] |= self._cut_between.ravel()[pairs]
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         coded = blobs(data, cuts).dictionary_encode()
