@@ -13,6 +13,7 @@ from tillwise import cli, plain_sql
 from tillwise.cleaning.shop import CleanedShop
 from tillwise.sources import batch_log
 from tillwise.sources.batch_log import BatchLog
+from tillwise.sources.keyed_table import KeyedTable
 from tillwise.streaming.jobs import STREAMS
 from tillwise.streaming.products import low_stock_job
 from tillwise.streaming.runtime import StreamJob, read_inbox
@@ -139,6 +140,14 @@ def test_a_small_late_batch_reads_only_what_it_touches(
     assert logged >= history and 0 < scanned < logged / 5 and recounted == touched
 
 
+def test_a_few_stored_customers_are_found_without_reading_them_all(spark, configured, tmp_path):
+    table = KeyedTable(spark, tmp_path, ["id"], sorted_by_id=True)
+    table.upsert(spark.range(400_000).repartition(2), "history")
+    with configured({"spark.sql.adaptive.enabled": "false"}):
+        found = table.read(only=spark.range(7, 9))
+        assert found.count() == 2 and scanned_rows(found) <= 40_000
+
+
 def test_the_low_stock_list_follows_changed_reorder_points(spark, frame, tmp_path):
     def points():
         return spark.read.parquet(f"{tmp_path}/points")

@@ -36,7 +36,7 @@ def rows_with_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
     widest_gaps = sorted(zip(highs, lows[1:]), key=lambda gap: gap[0] - gap[1])[: _MAX_RANGES - 1]
     ends = [lowest, *(end for gap in sorted(widest_gaps) for end in gap), highest]
     ranges = (f"{key} BETWEEN {low} AND {high}" for low, high in zip(ends[::2], ends[1::2]))
-    return lookup(table.filter(" OR ".join(ranges)), keys, keys.columns, "left_semi")
+    return lookup(table.filter(" OR ".join(ranges)), keys.distinct(), keys.columns, "left_semi")
 
 
 def reconcile_keys(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

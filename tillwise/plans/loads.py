@@ -26,7 +26,7 @@ _CONTACT_DETAILS = ("name", "email", "city", "signup_date")
 
 def open_catalog(spark: SparkSession, path: str, catalog: DataFrame) -> KeyedTable:
     """The stored supplier catalog, which starts from the full `catalog` if it is new."""
-    table = KeyedTable(spark, path, ["product_id"])
+    table = KeyedTable(spark, path, ["product_id"], sorted_by_id=True)
     undelivered = {"file_date": F.lit(None).cast("date"), "line_id": F.lit(None).cast("bigint")}
     table.upsert(current_listings(catalog).withColumns(undelivered), _FIRST_LOAD)
     return table

@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillwise.operators.keys import rows_with_keys
 from tillwise.operators.skew import lookup
 from tillwise.sources import files
 from tillwise.sources.store import MissingTableError, write_table
@@ -28,12 +29,24 @@ _LOAD_NAME = re.compile(r"[\w.-]+")
 
 
 class KeyedTable:
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_loads: int = 16):
-        """`max_loads` is how many loads may pile up before a snapshot is taken."""
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        max_loads: int = 16,
+        sorted_by_id: bool = False,
+    ):
+        """`max_loads` is how many loads may pile up before a snapshot is taken.
+
+        A large table whose key is an integer id, never null, should be `sorted_by_id`. Looking up a
+        few keys then reads only the parts of its files that hold them.
+        """
         self.spark = spark
         self.path = str(path)
         self.keys = list(keys)
         self.max_loads = max_loads
+        self.sorted_by_id = sorted_by_id
         self._written: list[str] = []
 
     def exists(self) -> bool:
@@ -49,7 +62,9 @@ class KeyedTable:
         if not folders:
             raise MissingTableError(f"No complete load at {self.path}")
         versions = self.spark.read.parquet(*(f"{self.path}/{folder}" for folder in folders))
-        if only is not None:
+        if only is not None and self.sorted_by_id:
+            versions = rows_with_keys(versions, only.select(*self.keys))
+        elif only is not None:
             versions = lookup(versions, only.select(*self.keys), self.keys, "left_semi")
         if len(folders) > 1:
             # A key has at most one version per folder, so these groups are tiny.
@@ -104,6 +119,8 @@ class KeyedTable:
         for folder in self._folders():
             files.write_text(self.spark, self._receipt(_label(folder)), "")
         rows, folder = self.read(), _snapshot_folder(self._epoch() + 1)
+        if self.sorted_by_id:
+            rows = rows.repartitionByRange(*self.keys)
         self._save(rows, folder, 0, F.lit(False))
 
     def _write(self, rows: DataFrame, label: str, remove_where: Column | None) -> None:
@@ -116,6 +133,8 @@ class KeyedTable:
 
     def _save(self, rows: DataFrame, folder: str, version: int, removed: Column) -> None:
         self._written = []
+        if self.sorted_by_id:
+            rows = rows.sortWithinPartitions(*self.keys)
         stamped = rows.withColumns({"_version": F.lit(version), "_removed": removed})
         write_table(stamped, f"{self.path}/{folder}")
 

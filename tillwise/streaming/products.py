@@ -21,7 +21,7 @@ def product_ratings_job(reviews: DataFrame, folder: str) -> StreamJob:
 
     The stored counts and sums are the only state, so one query can feed both tables.
     """
-    table = KeyedTable(reviews.sparkSession, f"{folder}/table", ["product_id"])
+    table = KeyedTable(reviews.sparkSession, f"{folder}/table", ["product_id"], sorted_by_id=True)
     quarantine = BatchLog(reviews.sparkSession, f"{folder}/quarantine")
 
     def store(batch: DataFrame, batch_id: int) -> None:
@@ -36,7 +36,7 @@ def product_ratings_job(reviews: DataFrame, folder: str) -> StreamJob:
                 total("rating", valid).alias("rating_total"),
             )
         )
-        table.accumulate(increments, batch_id, keys=increments)
+        table.accumulate(increments, batch_id, keys=batch.dropna(subset="product_id"))
 
     def read() -> DataFrame:
         return table.read().select(

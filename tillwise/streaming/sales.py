@@ -65,7 +65,7 @@ def weekly_activity_job(orders: DataFrame, folder: str) -> StreamJob:
 
 def purchase_history_job(orders: DataFrame, items: DataFrame, folder: str) -> StreamJob:
     """Keep each buyer's last sale, frequency and spend. Either of the two streams may be ahead."""
-    table = KeyedTable(orders.sparkSession, f"{folder}/table", ["customer_id"])
+    table = KeyedTable(orders.sparkSession, f"{folder}/table", ["customer_id"], sorted_by_id=True)
 
     def store(gains: DataFrame, batch_id: int) -> None:
         increments = (
