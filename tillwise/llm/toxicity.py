@@ -29,8 +29,10 @@ _IN_WORD = np.array([chr(point).isalnum() for point in range(128)] + [True])
 _GRAM_SLAB_BYTES = 1 << 16
 _WORD_SLAB_BYTES = 2 << 20
 _BYTES_PER_FIT = 8 << 20
-# The G statistic that chance exceeds once in a thousand times.
-_MIN_EVIDENCE = 10.83
+# A text counts an n-gram this often at most: a repeat is evidence, but one long text is not.
+_MOST_PER_TEXT = 2
+# About the G statistic that chance exceeds once in a thousand times, if all counts come in pairs.
+_MIN_EVIDENCE = 20
 # Added to a text's number of n-grams, so that a few words do not weigh like a whole page.
 _GRAMS_ASSUMED = 1000
 _STEPS, _STEP_SIZE, _INTERCEPT_PACE = 200, 0.08, 5
@@ -101,7 +103,7 @@ def fit_toxicity(
 
     fits = 1 + size // _BYTES_PER_FIT
     groups = examples.withColumn("fit", F.pmod(F.xxhash64("id"), F.lit(fits))).groupBy("fit")
-    seen = groups.applyInArrow(_document_counts, "bucket long, toxic long, clean long")
+    seen = groups.applyInArrow(_class_counts, "bucket long, toxic long, clean long")
     buckets, ratios = _strongest_ratios(materialize(seen, "gram-counts"), max_features)
     fitted = groups.applyInArrow(
         lambda group: _fit_group(group, buckets, ratios, ridge), "feature long, vote decimal(38,12)"
@@ -141,11 +143,12 @@ def _strongest_ratios(seen: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarr
     return strongest["bucket"].to_numpy(), strongest["ratio"].to_numpy()
 
 
-def _document_counts(group: pa.Table) -> pa.Table:
-    """In how many toxic and clean texts of a group each bucket occurs."""
+def _class_counts(group: pa.Table) -> pa.Table:
+    """How often each bucket occurs in the toxic and in the clean texts of a group."""
     counts, labels = np.zeros((2, _BUCKETS), np.int32), group["label"].to_numpy()
-    for rows, buckets, _ in _gram_counts(group["text"].combine_chunks()):
-        np.add.at(counts.ravel(), labels[rows] << _HASH_BITS | buckets, np.int32(1))
+    for rows, buckets, times in _gram_counts(group["text"].combine_chunks()):
+        times = np.minimum(times, _MOST_PER_TEXT).astype(np.int32)
+        np.add.at(counts.ravel(), labels[rows] << _HASH_BITS | buckets, times)
     buckets = np.flatnonzero(counts.any(axis=0))
     clean, toxic = counts[:, buckets].astype(np.int64)
     return pa.table({"bucket": buckets, "toxic": toxic, "clean": clean})
