@@ -4,8 +4,6 @@
 read several times, so it should be a stored table, as `interaction_matrix` returns it.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +18,7 @@ from tillwise.sources.scratch import materialize
 
 # A pair is followed up if its estimate falls at most this many deviations short of the threshold.
 _DEVIATIONS = 1.5
+_MOST_UNEVEN = 3
 _PARTNERS_TRIED_PER_NEIGHBOUR = 4
 
 
@@ -155,7 +154,7 @@ def sketched_similar_pairs(
     interactions: DataFrame,
     min_similarity: float = 0.5,
     max_error: float = 0.09,
-    sketch_size: int = 12,
+    sketch_size: int = 20,
     seed: int = 42,
 ) -> DataFrame:
     """Nearly all of `similar_pairs`, found from sketches. No value is off by over `max_error`.
@@ -166,33 +165,35 @@ def sketched_similar_pairs(
     2024). The shared ones give an estimate, which picks the promising pairs, and hard bounds. Only
     a promising pair whose bounds leave it in doubt is measured on its whole vectors.
     """
-    bar = min_similarity - _DEVIATIONS * math.sqrt(min_similarity / sketch_size)
-    promising = materialize(
-        _sketched_bounds(interactions, sketch_size, seed).filter(F.col("estimate") >= bar),
-        "promising-pairs",
-    )
-    settled = F.expr(f"most - least <= {2 * max_error}")
-    allowed = F.expr(f"least(greatest(estimate, most - {max_error}), least + {max_error}, most)")
-    doubtful = promising.filter(~settled & (F.col("most") >= min_similarity))
-    measured = (
-        baskets.shared_entries(doubtful.select("shorter", "longer", "squares"), interactions)
-        .groupBy("shorter", "longer", "squares")
-        .agg(F.expr("sum(double(a.quantity) * b.quantity) AS dot"))
-        .select("shorter", "longer", baskets.cosine().alias("similarity"))
+    # Only the part of the similarity that the shared buyers do not already prove is uncertain.
+    deviation = f"sqrt(greatest({min_similarity} - least, 0) / {sketch_size})"
+    bar = f"{min_similarity} - {_DEVIATIONS} * {deviation}"
+    allowed = f"least(greatest(estimate, most - {max_error}), least + {max_error}, most)"
+    promising = (
+        _sketched_bounds(interactions, sketch_size, seed)
+        .filter(f"estimate >= {bar} AND most >= {min_similarity}")
+        .selectExpr("*", f"if(most - least <= {2 * max_error}, {allowed}, NULL) AS settled")
     )
-    ends = ("shorter", "longer")
+    # A doubtful pair walks its shorter vector and looks the customers up in the longer one.
+    cells = interactions.select("product_id", "customer_id", "quantity").hint("merge")
     return (
-        measured.union(promising.filter(settled).select(*ends, allowed))
-        .select(F.least(*ends), F.greatest(*ends), at_nine_decimals(F.col("similarity")))
+        promising.withColumn("walked", F.when(F.isnull("settled"), F.col("shorter")))
+        .join(cells.toDF("walked", "customer_id", "a"), "walked", "left")
+        .join(cells.toDF("longer", "customer_id", "b"), ["longer", "customer_id"], "left")
+        .filter("settled IS NOT NULL OR b IS NOT NULL")
+        .groupBy(F.least("shorter", "longer"), F.greatest("shorter", "longer"))
+        .agg(F.expr("least(coalesce(max(settled), sum(double(a) * b) / sqrt(max(squares))), 1)"))
         .toDF(*PAIR, "similarity")
         .filter(F.col("similarity") >= min_similarity)
     )
 
 
 def _sketched_bounds(interactions: DataFrame, sketch_size: int, seed: int) -> DataFrame:
-    """For pairs whose sketches share a buyer: an unbiased `estimate`, the `least` and the `most`.
+    """For pairs whose sketches share a buyer: an `estimate`, the `least` and the `most`.
 
-    All other buyers add at most the product of the lengths that are left (Cauchy-Schwarz).
+    All other buyers add at most the product of the lengths that are left (Cauchy-Schwarz). A buyer
+    who weighs far more in one product than in the other is rarely kept, and would then stand for a
+    whole similarity. Such buyers cannot make a pair similar, so they are scaled up only so far.
     """
     draw = f"shiftrightunsigned(xxhash64(customer_id, {seed}), 11) / pow(2, 53)"
     sizes = large_groups(interactions, "customer_id", "basket_size")
@@ -203,6 +204,7 @@ def _sketched_bounds(interactions: DataFrame, sketch_size: int, seed: int) -> Da
         .transform(lookup, sizes, "customer_id", "left")
     )
     term = "sqrt(a.mass * b.mass)"
+    scaled_up = f"least({term} / least(a.mass, b.mass), {_MOST_UNEVEN}) / {sketch_size}"
     unseen = "sqrt(greatest(1 - sum(a.mass), 0) * greatest(1 - sum(b.mass), 0))"
     return (
         baskets.pair_up(sketches, "mass", "buyers")
@@ -212,7 +214,7 @@ def _sketched_bounds(interactions: DataFrame, sketch_size: int, seed: int) -> Da
         )
         .agg(
             F.expr("max(a.square * b.square) AS squares"),
-            F.expr(f"sum({term} / least({sketch_size} * least(a.mass, b.mass), 1)) AS estimate"),
+            F.expr(f"sum(greatest({term}, {scaled_up})) AS estimate"),
             F.expr(f"sum({term}) AS least"),
             F.expr(f"sum({term}) + {unseen} AS most"),
         )
