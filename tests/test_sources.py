@@ -12,7 +12,7 @@ from tillwise.sources.batch_log import BatchLog
 from tillwise.sources.csv_files import scan_csv
 from tillwise.sources.keyed_table import KeyedTable
 from tillwise.sources.schemas import SchemaError
-from tillwise.sources.scratch import materialize, release, shared_folder
+from tillwise.sources.scratch import materialize, release, scratch_scope, shared_folder
 from tillwise.sources.shop import Shop, scan_tables
 from tillwise.sources.store import MissingTableError, OutputFolder, read_stage, write_table
 
@@ -169,6 +169,16 @@ class TestScratch:
         with pytest.raises(KeyError):
             release(Shop(spark, tiny_dir).orders)
 
+    def test_a_scope_frees_only_what_was_made_in_it_and_not_kept(self, spark):
+        stored = [materialize(spark.range(5), "earlier")]
+        with pytest.raises(OSError), scratch_scope() as keep:
+            stored += [materialize(spark.range(5), name) for name in ("kept", "freed", "left")]
+            saved = [result.inputFiles()[0] for result in stored]
+            keep(stored[1])
+            release(stored[2])
+            raise OSError
+        assert [files.exists(spark, path) for path in saved] == [True, True, False, False]
+
 
 class TestKeyedTable:
     @pytest.fixture

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +15,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # The folder that this application made for each materialized result.
 _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+# The results that the innermost `scratch_scope` of this thread will release.
+_scoped: ContextVar[set[DataFrame]] = ContextVar("scoped")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,9 +51,27 @@ def materialize(df: DataFrame, label: str, bulky: bool = False) -> DataFrame:
     df.write.parquet(f"{folder}/rows", compression="zstd" if bulky else None)
     stored = spark.read.schema(df.schema).parquet(f"{folder}/rows")
     _folders[stored] = folder
+    _scoped.get(set()).add(stored)
     return stored
 
 
 def release(stored: DataFrame) -> None:
     """Free the space of a result of `materialize` that nothing will read again."""
     files.remove_transient_folder(stored.sparkSession, _folders.pop(stored))
+
+
+@contextmanager
+def scratch_scope() -> Iterator[Callable[[DataFrame], None]]:
+    """Release, when the block ends or fails, whatever this thread has materialized inside it.
+
+    Yields a function that exempts one such result, which then lasts like any other.
+    """
+    made: set[DataFrame] = set()
+    outer = _scoped.set(made)
+    try:
+        yield made.remove
+    finally:
+        _scoped.reset(outer)
+        for stored in made:
+            if stored in _folders:
+                release(stored)
