@@ -43,6 +43,13 @@ def test_signatures_equal_a_separate_sort_for_each_slot(frame, k, tuple_size, sl
         assert signature == slot_by_slot(text, k, tuple_size, slots)
 
 
+def test_a_text_that_is_read_in_stretches_gets_the_signature_of_the_whole(frame):
+    texts = [prose(random.Random(4), 80_000, vocabulary=300), "ab" * 140_000]
+    docs = frame("text string", texts)
+    for text, signature in docs.select("text", order_minhash(docs.text, 8, 3, 2)).collect():
+        assert signature == slot_by_slot(text, 8, 3, 2)
+
+
 def test_repeats_of_a_kmer_are_numbered_apart_within_each_text():
     rows, _, hashes = numbered_kmers(pa.array(["aaaaa", "aaa"]), 2)
     longer, shorter = set(hashes[rows == 0]), set(hashes[rows == 1])

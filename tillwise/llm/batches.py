@@ -74,6 +74,26 @@ def runs(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(edges)
 
 
+class Tally:
+    """How often each key has occurred so far, for a text that is read one stretch at a time."""
+
+    def __init__(self):
+        self.keys, self.counts = np.empty(0, np.int64), np.empty(0, np.int32)
+
+    def add(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Count the sorted, distinct `keys`, and return how often each had occurred before."""
+        if not len(self.keys):
+            self.keys, self.counts = keys, counts.astype(np.int32)
+            return np.zeros(len(keys), np.int32)
+        places = np.searchsorted(self.keys, keys)
+        new = self.keys.take(places, mode="clip") != keys
+        before = np.where(new, 0, self.counts.take(places, mode="clip"))
+        self.counts[places[~new]] += counts[~new]
+        self.keys = np.insert(self.keys, places[new], keys[new])
+        self.counts = np.insert(self.counts, places[new], counts[new])
+        return before
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one hash of 64-bit integers."""
     mixed = values.astype(np.uint64)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.llm.batches import (
+    Tally,
     flatten,
     gram_hashes,
     keep_batches_small,
@@ -31,7 +32,8 @@ def order_minhash(text: Column, k: int = 8, tuple_size: int = 2, slots: int = 12
     Each k-mer of UTF-8 bytes is numbered by its occurrence, so that repeats count. Each slot has
     its own random order of these, selects the `tuple_size` first, puts them back in text order
     and hashes the tuple. A text shorter than `k` is its own only k-mer, and a null text is empty.
-    The signature depends on nothing but the text.
+    The signature depends on nothing but the text. A long one is read in stretches, and needs only
+    a count for each of its distinct k-mers.
     """
     if k < 1 or tuple_size < 1 or slots.bit_count() != 1 or not 0 < slots <= 1 << 16:
         raise ValueError("k and tuple_size must be positive, and slots a power of two up to 65536")
@@ -69,23 +71,68 @@ def numbered_kmers(texts: pa.Array, k: int) -> tuple[np.ndarray, np.ndarray, np.
     counts = np.maximum(np.diff(offsets) - k + 1, 1)
     padded = np.insert(data, np.repeat(offsets[1:], k), _FILLER)
     hashes = gram_hashes(padded, k)[ranges(offsets[:-1] + k * np.arange(len(counts)), counts)]
-    index = np.arange(len(hashes))
-    keys = np.sort(hashes >> 32 << 32 | index.view(np.uint64))
-    kmer, position = keys >> 32, (keys & _LOW_HALF).view(np.int64)
+    kmer, position = _by_kmer(hashes)
     row = np.repeat(np.arange(len(counts), dtype=np.int32), counts)[position]
-    repeats = runs(kmer, row)
-    occurrence = index - np.repeat(repeats[:-1], np.diff(repeats))
-    return row, position, scramble(occurrence.view(np.uint64) << 32 | kmer)
+    return row, position, _numbered(kmer, ranges(0, np.diff(runs(kmer, row))))
+
+
+def _by_kmer(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The k-mers as 32-bit hashes and their positions, sorted by both."""
+    keys = np.sort(hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64))
+    return keys >> 32, (keys & _LOW_HALF).view(np.int64)
+
+
+def _numbered(kmer: np.ndarray, occurrence: np.ndarray) -> np.ndarray:
+    return scramble(occurrence.view(np.uint64) << 32 | kmer)
 
 
 def _signatures(texts: pa.Array, k: int, tuple_size: int, slots: int) -> np.ndarray:
-    """Fill all slots at about the cost of one, as in Dahlgaard et al.'s fast similarity sketch.
+    data = flatten(texts)[0]
+    is_long = len(data) >= _SLAB_BYTES + k
+    kmers = _finalists(data, k, tuple_size, slots) if is_long else numbered_kmers(texts, k)
+    places, members = _select(*kmers, len(texts), tuple_size, slots)
+    digest = np.zeros(len(places), np.uint64)
+    for member in np.take_along_axis(members, np.argsort(places, axis=1), axis=1).T:
+        digest = scramble(digest ^ member)
+    return digest.astype(np.int32).reshape(-1, slots)
 
+
+def _finalists(
+    data: np.ndarray, k: int, tuple_size: int, slots: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Those `numbered_kmers` of one long text that a slot selects within their own stretch.
+
+    A k-mer that is among the first of the whole text is also among the first of its stretch.
+    """
+    seen, positions, hashes = Tally(), [], []
+    for at in range(0, len(data) - k + 1, _SLAB_BYTES):
+        kmer, position = _by_kmer(gram_hashes(data[at : at + _SLAB_BYTES + k - 1], k))
+        repeats = runs(kmer)
+        earlier = seen.add(kmer[repeats[:-1]].astype(np.uint32), np.diff(repeats))
+        numbered = _numbered(kmer, ranges(earlier, np.diff(repeats)))
+        places, members = _select(np.zeros_like(position), position, numbered, 1, tuple_size, slots)
+        chosen, firsts = np.unique(places[places > 0], return_index=True)
+        positions.append(at + chosen - 1)
+        hashes.append(members[places > 0][firsts])
+    position = np.concatenate(positions)
+    return np.zeros_like(position), position, np.concatenate(hashes)
+
+
+def _select(
+    row: np.ndarray,
+    position: np.ndarray,
+    hashes: np.ndarray,
+    texts: int,
+    tuple_size: int,
+    slots: int,
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each text and slot, the places (from 1; 0 for none) and hashes of its first k-mers.
+
+    All slots are filled at about the cost of one, as in Dahlgaard et al.'s fast similarity sketch.
     A k-mer visits one slot per turn, from a random first one and in random odd strides. A slot's
     order is by turn of arrival and then by hash, so a long text fills every slot in its first turn.
     """
-    row, position, hashes = numbered_kmers(texts, k)
-    cells = len(texts) * slots
+    cells = texts * slots
     places = np.zeros((cells, tuple_size), np.int64)
     members = np.zeros((cells, tuple_size), np.uint64)
     filled = np.zeros(cells, np.int64)
@@ -106,8 +153,4 @@ def _signatures(texts: pa.Array, k: int, tuple_size: int, slots: int) -> np.ndar
         if not len(unfinished):
             break
         row, position, hashes = row[unfinished], position[unfinished], hashes[unfinished]
-
-    digest = np.zeros(cells, np.uint64)
-    for member in np.take_along_axis(members, np.argsort(places, axis=1), axis=1).T:
-        digest = scramble(digest ^ member)
-    return digest.astype(np.int32).reshape(-1, slots)
+    return places, members
