@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import DOCS, ODD_TEXTS, prose, table_rows
 from tillwise.llm import queries
-from tillwise.llm.toxicity import drop_toxic, fit_toxicity
+from tillwise.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity
 
 LABELS = "doc_id long, toxic int"
 
@@ -47,6 +47,24 @@ def test_a_score_depends_on_the_text_alone(frame, model):
     assert found[0] == found[1] and found[2] == found[4] and all(0 <= s <= 1 for s in found)
 
 
+def test_every_gram_of_a_very_long_word_counts_once(frame):
+    even = ToxicityModel(np.arange(1 << 22), np.full(1 << 22, 2.0**-16, np.float32), 0.0)
+    lengths = [9, 131_070, 131_071, 131_072, 400_000]
+    grams = np.array([sum(length + 3 - n for n in range(3, 10)) for length in lengths])
+    expected = 1 / (1 + np.exp(-grams * 2.0**-16 * np.sqrt(1000 / (grams + 1000))))
+    texts = frame("text string", ["é" * length for length in lengths]).coalesce(1)
+    found = [score for (score,) in texts.select(even.score(F.col("text"))).collect()]
+    assert found == pytest.approx(expected, abs=1e-12)
+
+
+def test_training_reads_very_long_texts_to_their_end(frame):
+    filler = prose(random.Random(3), 50_000, vocabulary=50)
+    rows = [(id, filler + " gracks gracker gracking" * 30 * (id % 2)) for id in range(12)]
+    labels = frame(LABELS, [(id, id % 2) for id in range(12)])
+    clean, toxic = scores(frame, fit_toxicity(frame(DOCS, rows), labels), [filler, rows[1][1]])
+    assert clean < 0.5 < toxic
+
+
 def test_training_again_on_other_partitions_gives_the_same_model(training, model):
     again = fit_toxicity(*(table.repartition(3) for table in training))
     assert np.array_equal(again.weights, model.weights) and again.intercept == model.intercept

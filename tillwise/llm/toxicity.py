@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.llm.batches import flatten, keep_batches_small, runs, slabs
+from tillwise.llm.batches import Tally, flatten, keep_batches_small, runs, slabs
 from tillwise.llm.columns import text_or_empty
 from tillwise.sources.scratch import materialize
 
@@ -27,12 +27,15 @@ _SPACE = np.uint32(ord(" "))
 _IN_WORD = np.array([chr(point).isalnum() for point in range(128)] + [True])
 
 _GRAM_SLAB_BYTES = 1 << 16
+_STARTS_AT_ONCE = 1 << 17
 _WORD_SLAB_BYTES = 2 << 20
 _BYTES_PER_FIT = 8 << 20
 # A text counts an n-gram this often at most: a repeat is evidence, but one long text is not.
-_MOST_PER_TEXT = 2
-# About the G statistic that chance exceeds once in a thousand times, if all counts come in pairs.
-_MIN_EVIDENCE = 20
+_MOST_PER_TEXT = 3
+# The G statistic that chance exceeds once in ten thousand times, if counts are independent.
+_MIN_EVIDENCE = 15
+# Only n-grams that clearly speak for toxicity count, so that polite words cannot cancel abuse.
+_MIN_RATIO = 1.0
 # Added to a text's number of n-grams, so that a few words do not weigh like a whole page.
 _GRAMS_ASSUMED = 1000
 _STEPS, _STEP_SIZE, _INTERCEPT_PACE = 200, 0.08, 5
@@ -71,11 +74,11 @@ def fit_toxicity(
     label_col: str = "toxic",
     max_examples: int = 20_000,
     max_features: int = 4096,
-    ridge: float = 3.0,
+    ridge: float = 0.5,
 ) -> ToxicityModel:
     """Learn from the texts of at most `max_examples` labels, chosen by a hash of the id.
 
-    The features are the `max_features` n-grams that tell the classes apart best. Logistic
+    The features are the `max_features` n-grams that mark toxic texts most surely. Logistic
     regressions are fitted side by side on groups of a few megabytes, and averaged. `ridge` pulls
     each weight towards a common one, and so the model towards plain naive Bayes.
 
@@ -135,7 +138,7 @@ def _strongest_ratios(seen: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarr
             (surprise(toxic, share) + surprise(clean, 1 - share)).alias("evidence"),
             (F.log1p(toxic / share) - F.log1p(clean / (1 - share))).alias("ratio"),
         )
-        .filter(F.col("evidence") >= _MIN_EVIDENCE)
+        .filter((F.col("evidence") >= _MIN_EVIDENCE) & (F.col("ratio") > _MIN_RATIO))
         .orderBy(F.desc("evidence"), "bucket")
         .limit(limit)
         .toArrow()
@@ -203,9 +206,9 @@ def _margins(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
     words = split.flatten().dictionary_encode()
     sums, sizes = np.zeros((2, len(words.dictionary)))
     for some in slabs(words.dictionary, _GRAM_SLAB_BYTES):
-        word, buckets = _grams(words.dictionary[some])
-        sums[some] = np.bincount(word, weights[buckets], some.stop - some.start)
-        sizes[some] = np.bincount(word, minlength=some.stop - some.start)
+        for word, buckets in _grams(words.dictionary[some]):
+            sums[some] += np.bincount(word, weights[buckets], some.stop - some.start)
+            sizes[some] += np.bincount(word, minlength=some.stop - some.start)
     row, word = pc.list_parent_indices(split).to_numpy(), words.indices.to_numpy()
     sums, sizes = (np.bincount(row, figures[word], len(texts)) for figures in (sums, sizes))
     return sums * _length_scale(sizes)
@@ -214,32 +217,42 @@ def _margins(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
 def _gram_counts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Slab by slab, each distinct pair of a row and a bucket, and how often it occurs."""
     for some in slabs(texts, _GRAM_SLAB_BYTES):
-        rows, buckets = _grams(texts[some])
-        pairs = np.sort((rows + some.start) << _HASH_BITS | buckets)
-        equal = runs(pairs)
-        pairs = pairs[equal[:-1]]
-        yield pairs >> _HASH_BITS, pairs & (_BUCKETS - 1), np.diff(equal)
+        seen = Tally()
+        for rows, buckets in _grams(texts[some]):
+            pairs = np.sort((rows + some.start) << _HASH_BITS | buckets)
+            equal = runs(pairs)
+            seen.add(pairs[equal[:-1]], np.diff(equal))
+        yield seen.keys >> _HASH_BITS, seen.keys & (_BUCKETS - 1), seen.counts
 
 
-def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The row and hash bucket of every n-gram."""
+def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The row and hash bucket of every n-gram, a bounded number at a time."""
     data, offsets = flatten(texts)
-    framed = np.insert(np.maximum(data, 1), offsets, 0).tobytes().decode(errors="replace")
-    points = np.frombuffer(framed.lower().encode("utf-32-le"), "<u4")
-    row = np.cumsum(points == 0) - 1
-    in_word = _IN_WORD[np.minimum(points, 128)]
-    points = np.where(in_word, points, _SPACE)
-    starts = np.flatnonzero(in_word[1:])
+    framed = np.insert(np.maximum(data, 1), offsets, 0).tobytes().decode(errors="replace").lower()
+    rows_before = 0
+    for at in range(0, len(framed), _STARTS_AT_ONCE):
+        stretch = framed[at : at + _STARTS_AT_ONCE + max(_GRAM_LENGTHS)]
+        points = np.frombuffer(stretch.encode("utf-32-le"), "<u4")
+        row = np.cumsum(points == 0) + (rows_before - 1)
+        rows_before += np.count_nonzero(points[:_STARTS_AT_ONCE] == 0)
+        in_word = _IN_WORD[np.minimum(points, 128)]
+        starts = np.flatnonzero(in_word[1 : 1 + _STARTS_AT_ONCE])
+        starts, buckets = _hashed(np.where(in_word, points, _SPACE), starts)
+        yield row[starts], buckets
+
+
+def _hashed(points: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start and bucket of the n-grams from `starts` on, each of which ends with its word."""
     hashes = (points[starts] * _MULTIPLIER + points[starts + 1]) * _MULTIPLIER
-    rows, buckets = [], []
+    found, buckets = [], []
     for length in _GRAM_LENGTHS:
         last = points[length - 1 :][starts]
         hashes = (hashes ^ hashes >> 15 ^ last) * _MULTIPLIER
-        rows.append(row[starts])
+        found.append(starts)
         buckets.append(hashes >> (32 - _HASH_BITS))
         goes_on = np.flatnonzero(last != _SPACE)
         starts, hashes = starts[goes_on], hashes[goes_on]
-    return np.concatenate(rows), np.concatenate(buckets)
+    return np.concatenate(found), np.concatenate(buckets)
 
 
 def _length_scale(grams: np.ndarray) -> np.ndarray:
