@@ -82,6 +82,14 @@ def test_disclosing_terms_are_generalised_or_removed_and_clean_texts_stay(letter
         assert (cleaned[id].text, cleaned[id].pii_spans) == (texts[id], [])
 
 
+def test_a_long_text_full_of_disclosing_terms_is_sanitised_throughout(frame):
+    people = range(20_000)
+    directory = " ".join(f"Name{n:05} İzmir{n:05} p{n}@example.org;" for n in people)
+    docs = frame(DOCS, [(1, directory), (2, directory), *((n, "namely") for n in range(3, 50))])
+    cleaned = sanitise(docs, context_words=2).filter("doc_id = 1").first().text
+    assert cleaned == " ".join("nam* [TERM] [EMAIL];" for _ in people)
+
+
 def test_risky_terms_can_be_hidden_where_no_entity_is(letters):
     assert sanitise(letters, everywhere=True).filter("doc_id = 6").first().text == "ask 🙂 qui*"
 

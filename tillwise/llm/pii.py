@@ -116,12 +116,12 @@ def sanitise(
     corpus_terms = docs.select(F.explode(_with_prefixes(_terms(text))).alias("term"))
     scored = disclosures(_mentions(targets, context_words), corpus_terms, docs.count(), min_support)
     risky = scored.filter(F.col("disclosure") > max_disclosure).select("term").distinct()
-    held = _with_prefixes(_terms(F.array_join("gaps", " ")))
+    words = F.posexplode(all_matches(F.array_join("gaps", " "), _TERM)).alias("index", "word")
+    held = targets.select("serial", words).select("serial", "index", F.lower("word").alias("term"))
     risky_of_row = (
-        targets.select("serial", F.explode(held).alias("term"))
-        .join(materialize(risky, "risky-terms"), "term", "left_semi")
+        held.join(_replacements(risky), "term")
         .groupBy("serial")
-        .agg(F.collect_list("term").alias("risky"))
+        .agg(F.collect_list(F.struct("index", "replacement")).alias("risky"))
     )
 
     def masked(span: Column) -> Column:
@@ -181,17 +181,27 @@ def _mentions(targets: DataFrame, context_words: int) -> DataFrame:
     )
 
 
+def _replacements(risky: DataFrame) -> DataFrame:
+    """Each risky `term` with its `replacement`. It is saved, so that Spark knows its size."""
+    risky = materialize(risky, "risky-terms")
+    also_risky = risky.select(F.col("term").alias("prefix"), _label(F.lit(TERM_KIND)).alias("mask"))
+    terms = lookup(risky.withColumn("prefix", _prefix(F.col("term"))), also_risky, "prefix", "left")
+    replacement = F.coalesce("mask", "prefix").alias("replacement")
+    return materialize(terms.select("term", replacement), "replacements")
+
+
 def _term_spans(risky: Column) -> Column:
-    def replaced(match: Column) -> Column:
-        prefix, kind = _prefix(F.lower(match["value"])), F.lit(TERM_KIND)
-        safe = F.when(F.array_contains(risky, prefix), _label(kind)).otherwise(prefix)
-        return match.dropFields("value").withField("kind", kind).withField("replacement", safe)
+    """The spans of the `risky` words, each of which is given by its `index` among a text's."""
+
+    def spans(words: Column) -> Column:
+        def replaced(word: Column) -> Column:
+            span = words[word["index"]].dropFields("value").withField("kind", F.lit(TERM_KIND))
+            return span.withField("replacement", word["replacement"])
+
+        return F.transform(F.coalesce(risky, F.array()), replaced)
 
     searched = F.when(risky.isNotNull(), blanked(F.col("gaps"), F.col("base"))).otherwise("")
-    terms = bind(searched, lambda text: locate(text, _TERM))
-    return F.transform(
-        F.filter(terms, lambda term: F.array_contains(risky, F.lower(term["value"]))), replaced
-    )
+    return bind(bind(searched, lambda text: locate(text, _TERM)), spans)
 
 
 def _terms(text: Column) -> Column:
