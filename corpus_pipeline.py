@@ -3,19 +3,29 @@
 A stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the corpus's
 tables. Its result is saved as Parquet and read back for the next, so a lost executor never costs
 more than part of one stage. All stages but the last return the columns that they were given.
+
+`python corpus_pipeline.py --help` shows how to save a run that can be stopped and continued.
 """
 
+import argparse
+import sys
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.llm import queries
 from tillwise.llm.columns import word_count
 from tillwise.llm.mixing import cycling_weights, mix_sources, repeat_copies
-from tillwise.llm.packing import pack_pieces
+from tillwise.llm.packing import assemble_sequences, pack_pieces
 from tillwise.llm.pii import sanitise
+from tillwise.llm.saved_runs import SavedRun
 from tillwise.llm.simhash import drop_near_duplicates
 from tillwise.llm.toxicity import drop_toxic
-from tillwise.sources.scratch import materialize
+from tillwise.session import build_session
+from tillwise.sources.scratch import materialize, release, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,13 +73,61 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table `documents`, each to all that the one before it kept."""
-    docs = queries.read_table(spark, sf_dir, "documents")
+    """Apply all stages to the table `documents`, each to all that the one before it kept.
+
+    Once a stage is saved, its input and its working tables are freed.
+    """
+    docs = source = queries.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name, bulky=True)
+        with scratch_scope() as keep:
+            before, docs = docs, materialize(stage(spark, docs, sf_dir), name, bulky=True)
+            keep(docs)
+        if before is not source:
+            release(before)
     return docs
 
 
+def save_run(
+    spark: SparkSession, sf_dir: str, out_dir: str, pad_id: int = 0
+) -> list[tuple[str, int, str]]:
+    """Save every stage, and the padded `sequences`, under `out_dir`. Saved ones are not redone.
+
+    Returns the name, the number of rows and the path of each.
+    """
+    sf_dir = str(sf_dir).rstrip("/")
+    inputs = [f"{sf_dir}/{table}.parquet" for table in ("documents", "labels")]
+    saved, rows = SavedRun(spark, out_dir, inputs), {}
+    docs = queries.read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        docs = saved.result(name, partial(stage, spark, docs, sf_dir))
+        rows[name] = docs.count()
+    name = f"sequences_pad_{pad_id}"
+    padded = partial(assemble_sequences, docs, pad_id, queries.SEQUENCE_TOKENS)
+    rows[name] = saved.result(name, padded).count()
+    return [(name, count, saved.path(name)) for name, count in rows.items()]
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    parser = argparse.ArgumentParser(description="Turn documents into training sequences.")
+    parser.add_argument("--source", required=True, help="folder of the documents and labels")
+    parser.add_argument("--out", required=True, help="folder for the run; give it again to go on")
+    parser.add_argument("--pad-id", type=int, default=0, help="token id that fills up a sequence")
+    parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    args = parser.parse_args(argv)
+    try:
+        report = save_run(build_session("corpus", args.master), args.source, args.out, args.pad_id)
+    except (AnalysisException, OSError, ValueError) as problem:
+        print(f"corpus_pipeline: {problem}", file=sys.stderr)
+        return 1
+    for name, rows, path in report:
+        print(f"{name:20}{rows:>16,} rows  {path}")
+    return 0
+
+
 def _carrying(docs: DataFrame, *columns: str) -> DataFrame:
     """The `columns` that an operator reads, beside the whole `row`, where no name can clash."""
     return docs.select(F.struct("*").alias("row"), *columns)
+
+
+if __name__ == "__main__":
+    sys.exit(main())

@@ -8,6 +8,7 @@ from tests.llm.corpora import ODD_TEXTS, table_rows
 from tests.llm.test_pii import plain_spans
 from tests.llm.test_simhash import plain_components, plain_simhash
 from tillwise.llm import queries
+from tillwise.sources import scratch
 from tillwise.sources.scratch import materialize
 
 CLASHING = ("row", "score", "fingerprint", "pii_spans", "copies", "target", "length", "offset")
@@ -53,6 +54,35 @@ def test_empty_and_wholly_null_tables_pass_all_stages(spark, tiny_dir, rows):
     assert list(map(len, stage_results(spark, docs, tiny_dir))) == [len(rows)] * 4 + [0, 0]
 
 
-def test_a_run_gives_nearly_full_sequences(spark, tiny_dir):
+def test_a_run_gives_nearly_full_sequences_and_frees_its_working_tables(
+    spark, tiny_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
     loads = corpus_pipeline.run(spark, tiny_dir).groupBy("sequence_id").sum("length").collect()
     assert sum(load for _, load in loads) > 0.95 * queries.SEQUENCE_TOKENS * len(loads)
+    assert [folder.name.split("-")[1] for folder in tmp_path.iterdir()] == ["packing"]
+
+
+def test_a_stopped_run_goes_on_after_its_last_saved_stage(
+    spark, tiny_dir, sample_dir, tmp_path, monkeypatch, capsys
+):
+    def failing(*_):
+        raise OSError("the store went away")
+
+    stages, command = corpus_pipeline.STAGES, ["--out", str(tmp_path), "--source"]
+    broken = [(name, failing) for name, _ in stages]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:2] + broken[2:])
+    assert corpus_pipeline.main([*command, tiny_dir]) == 1
+    # A made-up remnant of a write that never finished.
+    (tmp_path / "pii" / "attempt-1").mkdir(parents=True)
+    (tmp_path / "pii" / "attempt-1" / "part-0.parquet").write_text("torn")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", broken[:2] + stages[2:])
+    assert corpus_pipeline.main([*command, tiny_dir]) == 0
+    paths = [line.split()[-1] for line in capsys.readouterr().out.splitlines()]
+    assert [path[-1] for path in paths] == list("112111")
+    pieces, sequences = (spark.read.parquet(path).agg(F.sum("length")) for path in paths[-2:])
+    assert pieces.first()[0] == sequences.first()[0] > 0
+
+    assert corpus_pipeline.main([*command, sample_dir]) == 1
+    assert "other inputs" in capsys.readouterr().err
