@@ -6,7 +6,7 @@ import pytest
 import xxhash
 
 from tests.compare import assert_rows
-from tests.llm.corpora import DOCS, ODD_TEXTS, prose, texts_by_id
+from tests.llm.corpora import DOCS, ODD_TEXTS, plan_of, prose, texts_by_id
 from tillwise.llm import queries
 from tillwise.llm.simhash import drop_near_duplicates, hamming_links, simhash_components
 
@@ -70,6 +70,18 @@ def test_one_row_of_each_group_stays(frame):
     assert_rows(kept, [rows[-5], rows[-4], rows[-2], rows[-1]])
 
 
+@pytest.mark.parametrize("step", [1, -1])
+def test_of_rows_with_one_id_the_same_stays_in_any_order(frame, step):
+    rows = [(1, "b b", "x"), (1, "a a", "z"), (1, "a a", "y"), (2, "b b", "x"), (3, "c c", "x")]
+    kept = drop_near_duplicates(frame(f"{DOCS}, row string", rows[::step]).coalesce(1))
+    assert_rows(kept, [rows[2], rows[4]])
+
+
+def test_a_short_list_of_duplicates_costs_no_shuffle_of_the_texts(spark, tiny_dir):
+    kept = drop_near_duplicates(queries.read_table(spark, tiny_dir, "documents"))
+    assert "Exchange hashpartitioning" not in plan_of(kept)
+
+
 def test_an_empty_table_has_no_components(frame):
     assert simhash_components(frame(DOCS, [])).collect() == []
 

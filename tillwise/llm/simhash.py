@@ -82,11 +82,31 @@ def drop_near_duplicates(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Keep one row of each component, unchanged: that with the smallest id. Null ids all stay."""
+    """Keep one row of each component, unchanged: that with the smallest id. Null ids all stay.
+
+    Rows with the same id are one document. Of those, the row with the lowest text stays, and among
+    equal texts the one whose other values come first as text.
+    """
     components = simhash_components(docs, shingle_words, max_distance, id_col, text_col)
-    firsts = components.filter(F.col(id_col) == F.col("component_id")).select(id_col)
-    kept = docs.join(firsts, id_col, "left_semi").dropDuplicates([id_col])
-    return docs.filter(F.col(id_col).isNull()).unionByName(kept)
+    # Only the ids that lose a row are listed. The list is saved, so Spark broadcasts it if its
+    # measured size allows, and the texts are then filtered where they lie.
+    losers = materialize(
+        components.toDF("id", "fingerprint", "component")
+        .dropna(subset="id")
+        .groupBy("id", (F.col("id") == F.col("component")).alias("is_first"))
+        .count()
+        .filter(~F.col("is_first") | (F.col("count") > 1))
+        .drop("count"),
+        "duplicates",
+    )
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"))
+    kept = rows.join(losers, "id", "left_anti")
+    repeated = losers.filter("is_first")
+    if not repeated.isEmpty():
+        first = F.min_by("row", F.struct(F.col("row")[text_col], F.col("row").cast("string")))
+        chosen = rows.join(repeated, "id", "left_semi").groupBy("id").agg(first.alias("row"))
+        kept = kept.unionByName(chosen)
+    return kept.select("row.*")
 
 
 def hamming_links(classes: DataFrame, max_distance: int, bucket_limit: int = 256) -> DataFrame:
