@@ -52,7 +52,7 @@ def test_very_long_runs_and_very_many_matches_are_handled(frame):
     texts = ["a" * 300_000 + "@", "1 " * 200_000, "7" * 300_000, "a@b" + ".c" * 100_000]
     docs = frame(DOCS, list(enumerate([*texts, "é 10.0.0.1 " * 20_000])))
     cleaned = [row.text for row in sanitise(docs).orderBy("doc_id").collect()]
-    assert cleaned == [*texts[:3], "[EMAIL]", "é [IP] " * 20_000]
+    assert cleaned == [*texts[:3], "[EMAIL]", "* [IP] " * 20_000]
 
 
 @pytest.fixture(scope="module")
@@ -76,8 +76,9 @@ def test_disclosing_terms_are_generalised_or_removed_and_clean_texts_stay(letter
         assert cleaned[id].text == f"{opening}qui* of [TERM] at [EMAIL] now"
         found = [texts[id][span.start : span.end] for span in cleaned[id].pii_spans]
         assert found == ["Quintero", "Zyxwood", "q@example.org"]
-    assert cleaned[7].text == "\ufeffcall [PHONE][IP]\ufeff now"
-    assert cleaned[None].text == "mail [EMAIL]"
+    # "call" and "mail" occur nowhere else, so each leads back to its entity.
+    assert cleaned[7].text == "\ufeffca* [PHONE][IP]\ufeff now"
+    assert cleaned[None].text == "ma* [EMAIL]"
     for id in texts.keys() - {*range(6), 7, None}:
         assert (cleaned[id].text, cleaned[id].pii_spans) == (texts[id], [])
 

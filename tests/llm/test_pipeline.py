@@ -1,10 +1,11 @@
+import random
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.corpora import ODD_TEXTS, table_rows
+from tests.llm.corpora import DOCS, ODD_TEXTS, prose, table_rows
 from tests.llm.test_pii import plain_spans
 from tests.llm.test_simhash import plain_components, plain_simhash
 from tillwise.llm import queries
@@ -48,6 +49,19 @@ def test_each_stage_acts_on_all_that_the_one_before_kept(spark, tiny_dir):
     assert Counter(piece.doc_id for piece in packed if piece.start == 0) == copies
 
 
+def test_a_unique_name_beside_a_unique_email_is_hidden_after_deduplication(spark, frame, tiny_dir):
+    # The name and the address are made up for this test.
+    rng = random.Random(3)
+    texts = ["write to Zyxwood at z@example.org"] * 2
+    texts += [f"write to {prose(rng, 20)} at home" for _ in range(30)]
+    docs = frame(f"{DOCS}, n_chars long", [(n, text, len(text)) for n, text in enumerate(texts)])
+    distinct = corpus_pipeline.remove_near_duplicates(spark, docs, tiny_dir)
+    private = corpus_pipeline.remove_personal_data(spark, distinct, tiny_dir)
+    first, *others = sorted(private.collect())
+    assert first == (0, "write to [TERM] at [EMAIL]", 26)
+    assert [row.text for row in others] == texts[2:]
+
+
 @pytest.mark.parametrize("rows", [[], [(None, None, None, None, None)]])
 def test_empty_and_wholly_null_tables_pass_all_stages(spark, tiny_dir, rows):
     docs = spark.createDataFrame(rows, queries.read_table(spark, tiny_dir, "documents").schema)

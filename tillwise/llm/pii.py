@@ -84,7 +84,7 @@ def find_entities(text: Column, detectors: Sequence[Detector] = DETECTORS) -> Co
 def sanitise(
     docs: DataFrame,
     max_disclosure: float = 0.9,
-    min_support: int = 2,
+    min_support: int = 1,
     context_words: int = 10,
     everywhere: bool = False,
     detectors: Sequence[Detector] = DETECTORS,
