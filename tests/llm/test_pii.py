@@ -76,10 +76,11 @@ def test_disclosing_terms_are_generalised_or_removed_and_clean_texts_stay(letter
         assert cleaned[id].text == f"{opening}qui* of [TERM] at [EMAIL] now"
         found = [texts[id][span.start : span.end] for span in cleaned[id].pii_spans]
         assert found == ["Quintero", "Zyxwood", "q@example.org"]
+    assert cleaned[6].text == "ask 🙂 qui*"
     # "call" and "mail" occur nowhere else, so each leads back to its entity.
     assert cleaned[7].text == "\ufeffca* [PHONE][IP]\ufeff now"
     assert cleaned[None].text == "ma* [EMAIL]"
-    for id in texts.keys() - {*range(6), 7, None}:
+    for id in texts.keys() - {*range(8), None}:
         assert (cleaned[id].text, cleaned[id].pii_spans) == (texts[id], [])
 
 
@@ -95,6 +96,17 @@ def test_risky_terms_can_be_hidden_where_no_entity_is(letters):
     assert sanitise(letters, everywhere=True).filter("doc_id = 6").first().text == "ask 🙂 qui*"
 
 
+def test_hiding_can_be_kept_to_texts_with_an_entity(letters):
+    cleaned = {row.doc_id: row.text for row in sanitise(letters, everywhere=False).collect()}
+    assert cleaned[0].endswith("qui* of [TERM] at [EMAIL] now") and cleaned[6] == "ask 🙂 QUINTERO"
+
+
+def test_the_query_hides_a_risky_term_away_from_its_entity(spark, letters, tmp_path):
+    letters.write.parquet(str(tmp_path / "documents.parquet"))
+    row = queries.personal_data_spans(spark, str(tmp_path)).filter("doc_id = 6").first()
+    assert (row.spans, row.sanitised_text) == ("term:6:14", "ask 🙂 qui*")
+
+
 def test_disclosure_is_mutual_information_over_information_content(frame):
     nearby = [("c", ["t", "once"]), ("c", ["t"]), ("c", [])]
     mentions = frame("entity string, terms array<string>", nearby)

@@ -86,7 +86,7 @@ def sanitise(
     max_disclosure: float = 0.9,
     min_support: int = 1,
     context_words: int = 10,
-    everywhere: bool = False,
+    everywhere: bool = True,
     detectors: Sequence[Detector] = DETECTORS,
     text_col: str = "text",
     into: str = "pii_spans",
@@ -97,25 +97,29 @@ def sanitise(
     chances are shares of the rows of `docs`. A term is risky if it co-occurs with some entity in at
     least `min_support` rows and discloses more than `max_disclosure` of it. It is cut to its first
     letters and a star, or becomes `[TERM]` if even those are risky. An entity becomes its kind,
-    such as `[EMAIL]`. Texts without an entity stay as they are, unless `everywhere` is set.
+    such as `[EMAIL]`. Risky terms are hidden in all texts, or only in those with an entity if
+    `everywhere` is turned off. A text with nothing to hide stays as it is.
 
     Adds `into`, replacing a column of that name: the spans of the original text with their `kind`
     and `replacement`, sorted by start. A null text stays null and has no spans. Rows need no id;
     repeated rows all count and are all returned.
     """
     text = text_or_empty(text_col)
-    # Exploding keeps Spark from searching once for a filter and again for its rows.
-    base = F.explode(F.array(find_entities(text, detectors)))
-    found = docs.select(F.struct("*").alias("row"), base.alias("base"))
-    in_scope = F.lit(everywhere) | (F.size("base") > 0)
-    targets = found.filter(in_scope).withColumn("serial", F.monotonically_increasing_id())
-    targets = materialize(targets, "personal", bulky=True)
-    original = F.coalesce(F.col("row")[text_col], F.lit(""))
-    targets = targets.withColumn("gaps", gaps_between(original, F.col("base")))
+    found = docs.select(
+        F.struct("*").alias("row"),
+        find_entities(text, detectors).alias("base"),
+        F.monotonically_increasing_id().alias("serial"),
+    )
+    given, has_entity = F.col("row")[text_col], F.size("base") > 0
+    original = F.coalesce(given, F.lit(""))
+    gaps = F.when(has_entity, gaps_between(original, F.col("base"))).otherwise(F.array(original))
+    texts = materialize(found, "personal", bulky=True).withColumn("gaps", gaps)
 
+    mentions = _mentions(texts.filter(has_entity), context_words)
     corpus_terms = docs.select(F.explode(_with_prefixes(_terms(text))).alias("term"))
-    scored = disclosures(_mentions(targets, context_words), corpus_terms, docs.count(), min_support)
+    scored = disclosures(mentions, corpus_terms, texts.count(), min_support)
     risky = scored.filter(F.col("disclosure") > max_disclosure).select("term").distinct()
+    targets = texts if everywhere else texts.filter(has_entity)
     words = F.posexplode(all_matches(F.array_join("gaps", " "), _TERM)).alias("index", "word")
     held = targets.select("serial", words).select("serial", "index", F.lower("word").alias("term"))
     risky_of_row = (
@@ -123,20 +127,20 @@ def sanitise(
         .groupBy("serial")
         .agg(F.collect_list(F.struct("index", "replacement")).alias("risky"))
     )
+    # Once Spark knows its size, it need not shuffle all texts to meet a few risky words.
+    risky_of_row = materialize(risky_of_row, "risky-words")
 
     def masked(span: Column) -> Column:
         return span.dropFields("entity").withField("replacement", _label(span["kind"]))
 
     spans = F.sort_array(F.concat(F.transform("base", masked), _term_spans(F.col("risky"))))
     rewritten = interleave(gaps_between(original, F.col("spans")), F.col("spans.replacement"))
-    row = F.col("row").withField(text_col, F.when(F.col("row")[text_col].isNotNull(), rewritten))
-    changed = (
-        targets.join(risky_of_row, "serial", "left")
+    row = F.col("row").withField(text_col, F.when(F.size("spans") > 0, rewritten).otherwise(given))
+    return (
+        texts.join(risky_of_row, "serial", "left")
         .select("row", spans.alias("spans"))
         .select(F.inline(F.array(row.withField(into, F.col("spans")))))
     )
-    no_spans = F.array().cast(changed.schema[into].dataType)
-    return changed.unionByName(found.filter(~in_scope).select("row.*").withColumn(into, no_spans))
 
 
 def disclosures(
