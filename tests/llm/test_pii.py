@@ -107,6 +107,21 @@ def test_the_query_hides_a_risky_term_away_from_its_entity(spark, letters, tmp_p
     assert (row.spans, row.sanitised_text) == ("term:6:14", "ask 🙂 qui*")
 
 
+@pytest.mark.parametrize("order", [1, -1])
+def test_the_context_reaches_ten_words_past_neighbouring_entities(frame, order):
+    lines = [["Beyond", "Quintero", f"10.0.0.{n}", *["and"] * 9, "q@example.org"] for n in range(6)]
+    texts = [" ".join(line[::order]) for line in lines] + ["this and that"] * 50
+    cleaned = sanitise(frame(DOCS, list(enumerate(texts)))).filter("doc_id < 6").collect()
+    expected = ["Beyond", "[TERM]", "[IP]", *["and"] * 9, "[EMAIL]"]
+    assert [row.text for row in cleaned] == [" ".join(expected[::order])] * 6
+
+
+def test_a_word_that_touches_an_entity_is_part_of_its_context(frame):
+    texts = ["Quintero10.0.1.1", *(f"host10.0.0.{n}" for n in range(20))]
+    cleaned = sanitise(frame(DOCS, list(enumerate(texts)))).orderBy("doc_id").collect()
+    assert [row.text for row in cleaned] == ["[TERM][IP]", *["host[IP]"] * 20]
+
+
 def test_disclosure_is_mutual_information_over_information_content(frame):
     nearby = [("c", ["t", "once"]), ("c", ["t"]), ("c", [])]
     mentions = frame("entity string, terms array<string>", nearby)

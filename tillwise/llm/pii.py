@@ -9,13 +9,14 @@ hardly anywhere else: a search for them leads back to it. Following Sánchez and
 It is 0 if the two are independent, and 1 if the term never occurs away from the entity.
 """
 
+import operator
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.columns import all_matches, bind, text_or_empty
+from tillwise.llm.columns import all_matches, bind, running, text_or_empty
 from tillwise.llm.spans import blanked, gaps_between, interleave, locate
 from tillwise.operators.skew import lookup
 from tillwise.sources.scratch import materialize
@@ -116,7 +117,9 @@ def sanitise(
     texts = materialize(found, "personal", bulky=True).withColumn("gaps", gaps)
 
     mentions = _mentions(texts.filter(has_entity), context_words)
-    corpus_terms = docs.select(F.explode(_with_prefixes(_terms(text))).alias("term"))
+    # A word that touches an entity is a term of its own only in the gaps, so they count too.
+    counted = F.concat_ws(" ", original, F.when(has_entity, F.col("gaps")))
+    corpus_terms = texts.select(F.explode(_with_prefixes(_terms(counted))).alias("term"))
     scored = disclosures(mentions, corpus_terms, texts.count(), min_support)
     risky = scored.filter(F.col("disclosure") > max_disclosure).select("term").distinct()
     targets = texts if everywhere else texts.filter(has_entity)
@@ -167,15 +170,23 @@ def disclosures(
 
 
 def _mentions(targets: DataFrame, context_words: int) -> DataFrame:
-    """A row for each text and entity, with the terms of the gaps on either side of it."""
+    """A row for each text and entity, with the terms on either side of it, past other entities."""
 
-    def contexts(words: Column) -> Column:
-        def around(span: Column, index: Column) -> Column:
-            before = F.slice(F.reverse(words[index]), 1, context_words)
-            nearby = F.concat(before, F.slice(words[index + 1], 1, context_words))
-            return F.struct(span["entity"].alias("entity"), nearby.alias("terms"))
+    def contexts(words_by_gap: Column) -> Column:
+        words_before = running(F.transform(words_by_gap, lambda gap: F.size(gap)), operator.add)
+        places = F.slice(words_before, 1, F.size("base"))
 
-        return F.transform("base", around)
+        def among(words: Column) -> Column:
+            def around(span: Column, place: Column) -> Column:
+                # Words are fetched by index, because a slice would copy them all for each entity.
+                window = F.array_repeat(place - context_words, 2 * context_words)
+                nearby = F.transform(window, lambda first, step: F.get(words, first + step))
+                terms = F.filter(nearby, lambda term: term.isNotNull())
+                return F.struct(span["entity"].alias("entity"), terms.alias("terms"))
+
+            return F.zip_with("base", places, around)
+
+        return bind(F.flatten(words_by_gap), among)
 
     return (
         targets.select("serial", F.inline(bind(F.transform("gaps", _terms), contexts)))
