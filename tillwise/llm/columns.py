@@ -1,8 +1,9 @@
 """Column expressions that the corpus operators share."""
 
-from collections.abc import Callable
+import struct
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # A word is a run of anything but ASCII white space.
@@ -21,6 +22,15 @@ def all_matches(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
+def number_table(numbers: Sequence[float]) -> Column:
+    """Many numbers as one array of doubles, where `lit` would hand them over one at a time."""
+    gateway = SparkSession.active().sparkContext._gateway
+    doubles = gateway.new_array(gateway.jvm.double, len(numbers))
+    packed = struct.pack(f">{len(numbers)}d", *numbers)
+    gateway.jvm.java.nio.ByteBuffer.wrap(packed).asDoubleBuffer().get(doubles)
+    return F.lit(doubles)
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with `value` computed once even if `body` uses it inside an array function."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -7,12 +7,15 @@ from tillwise.llm.columns import text_or_empty, word_count
 from tillwise.llm.mixing import cycling_weights, mix_sources
 from tillwise.llm.packing import cut_documents, pack_pieces
 from tillwise.llm.passages import remove_repeated_passages
+from tillwise.llm.periodic_runs import collapse_runs
 from tillwise.llm.pii import DETECTORS, TERM_KIND, sanitise
 from tillwise.llm.pretokens import tokenizer_file
+from tillwise.llm.resampling import HashedGrams, draw, importance_weights
 from tillwise.llm.search import quantise, top_k_inner_products
 from tillwise.llm.simhash import simhash_components
 from tillwise.llm.token_counts import count_tokens
 from tillwise.llm.toxicity import ToxicityModel, fit_toxicity
+from tillwise.llm.url_filter import ALLOW, BLOCK, Rule, fit_url_model, judge_urls
 from tillwise.sources.scratch import materialize
 
 TOKENIZER = "word_bpe_49k.json"
@@ -25,6 +28,13 @@ SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 2
 TOXIC_FROM = 0.5
 PIECE_COLUMNS = ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+URL_RULES = (
+    Rule("com", "/", ALLOW),
+    Rule("example.com", "/en/", BLOCK),
+    Rule("www.example.com", "/en/", ALLOW),
+    Rule("net", "/es/", BLOCK),
+    Rule("net", "/fr/", BLOCK),
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -131,3 +141,34 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4096 tokens."""
     pieces = document_pieces(read_table(spark, data_dir, "documents")).drop("ids")
     return pack_pieces(pieces, SEQUENCE_TOKENS).select(*PIECE_COLUMNS)
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """How often each document loops, its longest loop, and digests of all loops and of the rest."""
+    longest = F.col("longest_run")
+    exponent = F.call_function("div", 1000 * longest["length"], longest["period"])
+    lines = F.transform(
+        "runs", lambda run: F.format_string("%d,%d,%d\n", run.start, run.length, run.period)
+    )
+    return collapse_runs(docs.select("doc_id", "text")).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest_run.*",
+        exponent.alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def url_verdicts(pages: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Whether each page is allowed: by the standing rules, or else as `labelled` ones are."""
+    judged = judge_urls(pages.select("page_id", "url"), fit_url_model(labelled), URL_RULES)
+    return judged.drop("url")
+
+
+def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeness to the benchmark, and its rank in a draw of one in ten."""
+    docs, target = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    weights = importance_weights(docs, target, HashedGrams(shortest=1, longest=1, buckets=10_000))
+    drawn = draw(weights, share=0.1, min_words=20, seed=2024)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
