@@ -4,10 +4,12 @@ from collections import Counter, defaultdict
 from datetime import datetime
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.compare import assert_rows, sql_rows
 from tillwise.cleaning.shop import CleanedShop
+from tillwise.operators.sizing import SHUFFLE_PARTITIONS
 from tillwise.recommend import baskets, queries, shortlist, similarity
 from tillwise.recommend.interactions import interaction_matrix
 from tillwise.recommend.learned import learned_recommendations
@@ -54,10 +56,19 @@ class TestShortlist:
         )
         assert_rows(picks, [(1, 1, 30, math.sqrt(0.5)), (1, 2, 40, 0.0)])
 
-    def test_a_list_of_two_thousand_equals_brute_force(self, frame):
-        dice = np.random.default_rng(1)
-        units = dice.integers(1, 5, (300, 2_000)) * (dice.random((300, 2_000)) < 0.01)
-        units[0, :1_100] = units[1, 1_100:] = 1
+    @pytest.mark.parametrize(
+        ("length", "settings"),
+        [
+            (2_000, {}),
+            (40, {SHUFFLE_PARTITIONS: "1", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}),
+        ],
+    )
+    def test_long_lists_and_short_batches_equal_brute_force(
+        self, frame, configured, length, settings
+    ):
+        dice, half = np.random.default_rng(1), length * 11 // 20
+        units = dice.integers(1, 5, (300, length)) * (dice.random((300, length)) < 20 / length)
+        units[0, :half] = units[1, half:] = 1
         rows = [(*map(int, cell), int(units[cell])) for cell in zip(*units.nonzero())]
         vectors = units / np.linalg.norm(units, axis=0)
         scores = np.where(units > 0, -1, units @ (vectors.T @ vectors))
@@ -66,7 +77,27 @@ class TestShortlist:
             for customer, best in enumerate(np.argsort(-scores.round(9), kind="stable")[:, :3])
             for pick, product in enumerate(best, start=1)
         ]
-        assert_rows(shortlist.recommend_best_sellers(frame(INTERACTIONS, rows), 2_000), expected)
+        with configured(settings):
+            picks = shortlist.recommend_best_sellers(frame(INTERACTIONS, rows), length)
+            assert_rows(picks, expected)
+
+    def test_a_worker_is_never_more_than_two_batches_ahead_of_its_picks(self):
+        names = ["tile", "customer_id", "product_id", "other_product_id"]
+        schema = pa.schema([*((name, pa.int64()) for name in names), ("weight", pa.float64())])
+        read = answered = 0
+
+        def one_large_group():
+            nonlocal read
+            yield pa.record_batch([[0, 0], [None, None], [1, 2], [1, 2], [1.0, 1.0]], schema)
+            while read < 50_000:
+                read += 100
+                buyers = [[0] * 100, range(read, read + 100), [1] * 100, [None] * 100, [1.0] * 100]
+                yield pa.record_batch(buyers, schema)
+
+        for picks in shortlist._picker(3)(one_large_group()):
+            assert read - answered <= 2 * 100 + 1
+            answered += len(picks)
+        assert answered == 50_000
 
     def test_a_basket_of_several_blocks_gives_each_pair_once(self, frame):
         owned = frame(INTERACTIONS, [(1, n, 1) for n in range(600)])

@@ -4,8 +4,9 @@ Every listed product is scored for every buyer, so the work per customer grows w
 the list. For the whole range, see `tillwise.recommend.neighbours`.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import date
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -71,7 +72,8 @@ def recommend_items(
     All of `shortlist`, by default the products in `similarity`, are eligible even at a score of 0.
 
     The similarities stay distributed. The products on offer are dealt into blocks, narrower the
-    longer the list is, and a task multiplies one group of customers by one block.
+    longer the list is, and each block is sorted in front of each group of customers. So a worker
+    holds one block and one batch of purchases, however many customers its group has.
     """
     if customers is not None:
         interactions = interactions.join(customers, "customer_id", "left_semi")
@@ -86,39 +88,64 @@ def recommend_items(
         interactions = interactions.filter(is_among("product_id", shortlist))
         length = len(shortlist)
 
-    def tiles(rows: DataFrame, key: str, own: str, other: str):
+    def tiled(rows: DataFrame, key: str, own: str, other: str) -> DataFrame:
         copies = F.expr(f"explode(sequence(0, {counts[other] - 1})) AS {other}")
-        dealt = rows.select("*", F.expr(f"pmod(hash({key}), {counts[own]}) AS {own}"), copies)
-        return dealt.groupBy("group", "block")
+        return rows.select("*", F.expr(f"pmod(hash({key}), {counts[own]}) AS {own}"), copies)
 
     counts = {"group": task_count(interactions), "block": 1 + length * length // _TILE_CELLS}
     offers = listed.selectExpr("product_id", "product_id", "0D")
-    cells = similarity.select(*PAIR, "similarity").union(offers)
+    cells = similarity.selectExpr(*PAIR, "similarity AS weight").union(offers)
+    purchases = interactions.selectExpr("customer_id", "product_id", "double(quantity) AS weight")
+    tile = (F.col("block") * counts["group"] + F.col("group")).alias("tile")
     best_of_blocks = (
-        tiles(interactions, "customer_id", "group", "block")
-        .cogroup(tiles(cells, "other_product_id", "block", "group"))
-        .applyInArrow(_picker(k), "customer_id bigint, product_id bigint, score double")
+        tiled(purchases.dropna(), "customer_id", "group", "block")
+        .unionByName(tiled(cells, "other_product_id", "block", "group"), allowMissingColumns=True)
+        .select(tile, "customer_id", *PAIR, "weight")
+        .repartitionById(counts["group"], "tile")
+        .sortWithinPartitions("tile", F.asc_nulls_first("customer_id"))
+        .mapInArrow(_picker(k), "customer_id bigint, pick int, product_id bigint, score double")
     )
-    return best_picks(best_of_blocks, k)
+    return best_of_blocks if counts["block"] == 1 else best_picks(best_of_blocks.drop("pick"), k)
 
 
 def _picker(k: int):
-    """A function from some customers' purchases and a block of similarities to their best offers.
+    """A function from sorted tiles, each similarities and then purchases, to the best offers.
 
     As a join, every purchase would become a row per listed product, at several times the cost.
+    The function is self-contained, so that executors do not need this package.
     """
 
-    def pick(owned: pa.Table, cells: pa.Table) -> pa.Table:
-        owned = owned.sort_by("customer_id")
-        customers, buyer = np.unique(owned["customer_id"].to_numpy(), return_inverse=True)
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The rows again, cut where a tile's similarities or its purchases end."""
+        for batch in batches:
+            is_purchase = batch["customer_id"].is_valid().to_numpy(zero_copy_only=False)
+            starts = np.flatnonzero(np.diff(2 * batch["tile"].to_numpy() + is_purchase, prepend=-1))
+            yield from (batch[start:end] for start, end in zip(starts, [*starts[1:], len(batch)]))
+
+    def whole_baskets(purchases: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A batch's last customer may go on in the next, and so is held back for it."""
+        held = next(purchases)
+        for batch in purchases:
+            customers = held["customer_id"].to_numpy()
+            last = customers.searchsorted(customers[-1])
+            yield held[:last]
+            held = pa.concat_batches([held[last:], batch])
+        yield held
+
+    def as_matrix(cells: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        ids, row = np.unique(cells["product_id"].to_numpy(), return_inverse=True)
         offered, column = np.unique(cells["other_product_id"].to_numpy(), return_inverse=True)
-        bought, sources = owned["product_id"].to_numpy(), cells["product_id"].to_numpy()
-        ids = np.unique(np.concatenate([bought, sources, offered]))
         matrix = np.zeros((len(ids), len(offered)))
-        np.add.at(matrix, (ids.searchsorted(sources), column), cells["similarity"].to_numpy())
-        bought, quantities = ids.searchsorted(bought), owned["quantity"].to_numpy()
-        picks, at_once = [], 1 + _TILE_CELLS // (1 + len(ids))
-        for first in range(0, 1 + len(customers), at_once):
+        np.add.at(matrix, (row, column), cells["weight"].to_numpy())
+        return ids, offered, matrix
+
+    def best_offers(owned: pa.RecordBatch, ids, offered, matrix) -> Iterator[pa.RecordBatch]:
+        customers, buyer = np.unique(owned["customer_id"].to_numpy(), return_inverse=True)
+        bought = owned["product_id"].to_numpy()
+        in_block = np.isin(bought, ids)
+        buyer, bought = buyer[in_block], ids.searchsorted(bought[in_block])
+        quantities, at_once = owned["weight"].to_numpy()[in_block], 1 + _TILE_CELLS // len(ids)
+        for first in range(0, len(customers), at_once):
             rows = slice(*buyer.searchsorted([first, first + at_once]))
             units = np.zeros((min(at_once, len(customers) - first), len(ids)))
             units[buyer[rows] - first, bought[rows]] = quantities[rows]
@@ -126,10 +153,21 @@ def _picker(k: int):
             scores = np.where(is_owned, np.nan, np.einsum("cp,pq->cq", units, matrix))
             best = np.argsort(-scores.round(9), axis=1, kind="stable")[:, :k]
             who, place = np.nonzero(~np.take_along_axis(is_owned, best, axis=1))
-            chosen = best[who, place]
-            columns = [customers[first + who], offered[chosen], scores[who, chosen]]
-            picks.append(pa.table(columns, ["customer_id", "product_id", "score"]))
-        return pa.concat_tables(picks)
+            chosen, number = best[who, place], (place + 1).astype(np.int32)
+            columns = [customers[first + who], number, offered[chosen], scores[who, chosen]]
+            yield pa.record_batch(columns, ["customer_id", "pick", "product_id", "score"])
+
+    def part(piece: pa.RecordBatch) -> tuple[int, bool]:
+        return piece["tile"][0].as_py(), piece["customer_id"][0].is_valid
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block_tile, block = None, None
+        for (tile, is_purchase), rows in groupby(pieces(batches), part):
+            if not is_purchase:
+                block_tile, block = tile, as_matrix(pa.concat_batches(list(rows)))
+            elif tile == block_tile:
+                for owned in whole_baskets(rows):
+                    yield from best_offers(owned, *block)
 
     return pick
 
@@ -153,6 +191,19 @@ def recommend_best_sellers(
     return _picks(owned, shortlist, k)
 
 
+def recommend_from_counts(
+    counts: DataFrame, top_items: int = SHORTLIST_SIZE, k: int = 3
+) -> DataFrame:
+    """`recommend_best_sellers` from stored `purchase_counts`, which may be partial sums.
+
+    Only the counts of the best sellers are added up per customer.
+    """
+    shortlist = _ids(best_sellers(counts, top_items).orderBy("popularity_rank"))
+    listed = identified(counts).filter(is_among("product_id", shortlist))
+    owned = listed.groupBy("customer_id", "product_id").agg(F.sum("quantity").alias("quantity"))
+    return _picks(materialize(owned, "owned"), shortlist, k)
+
+
 def _picks(owned: DataFrame, shortlist: Sequence[int], k: int) -> DataFrame:
     similarity = item_cosine_similarity(owned, longest_basket=len(shortlist))
     return recommend_items(owned, similarity, k, shortlist=shortlist)
