@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tests.shops import awkward_shop, write_shop
+from tillwise.plans.refresh import run_pipeline
 from tillwise.session import build_session
 from tillwise.sources.schemas import SCHEMAS, ddl
 
@@ -54,6 +55,14 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_shop(tmp_path_factory.mktemp("awkward"), awkward_shop())
 
 
+@pytest.fixture(scope="session")
+def awkward_run(spark, awkward_dir, tmp_path_factory) -> Path:
+    """A finished run on the awkward shop. Copy it before changing it."""
+    folder = tmp_path_factory.mktemp("awkward-run")
+    run_pipeline(spark, awkward_dir, folder)
+    return folder
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_shop(tmp_path_factory.mktemp("empty"), {})

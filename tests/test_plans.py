@@ -4,21 +4,32 @@ import re
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from tests.compare import assert_rows
 from tests.shops import write_shop
+from tillwise.cleaning.tables import all_postings
+from tillwise.plans.refresh import run_pipeline
+from tillwise.plans.stage import REPEATED_LINES
 from tillwise.registry import QUERIES
+from tillwise.sources.shop import Shop
+from tillwise.sources.store import OutputFolder
+
+NO_BROADCASTS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.maxMetadataStringLength": "1000",
+}
+
+
+def plan_of(df) -> str:
+    return re.sub(r"#\d+L?", "", df._jdf.queryExecution().executedPlan().toString())
 
 
 @pytest.fixture
 def plan(spark, configured, sample_dir):
     def explain(name: str, data_dir: str = sample_dir) -> str:
-        settings = {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.maxMetadataStringLength": "1000",
-        }
-        with configured(settings):
-            text = QUERIES[name](spark, data_dir)._jdf.queryExecution().executedPlan().toString()
-        return re.sub(r"#\d+L?", "", text)
+        with configured(NO_BROADCASTS):
+            return plan_of(QUERIES[name](spark, data_dir))
 
     return explain
 
@@ -88,3 +99,31 @@ def test_only_the_lines_of_a_hot_order_bypass_the_single_shuffle(plan, skewed_di
 def test_lines_are_summed_per_product_and_month_before_they_meet_the_products(plan):
     assert "product_id" in shuffle_keys(plan("forecast_backtest"))
     assert "HashAggregate(keys=[product_id, " in plan("forecast_backtest")
+
+
+def test_kept_and_repeated_lines_come_from_one_shuffle(
+    spark, configured, sample_dir, tmp_path, monkeypatch
+):
+    plans, start_writer = [], DataFrameWriter.__init__
+
+    def inspect(writer: DataFrameWriter, df) -> None:
+        plans.append(plan_of(df))
+        start_writer(writer, df)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", inspect)
+    with configured(NO_BROADCASTS):
+        run_pipeline(spark, sample_dir, tmp_path, stop_after="clean_order_items")
+    (only_write,) = plans
+    assert shuffle_keys(only_write) == ["order_id"] and only_write.count("FileScan") == 1
+    kept, repeated = map(OutputFolder(spark, tmp_path).read, ["clean_order_items", REPEATED_LINES])
+    posted = Shop(spark, sample_dir).items
+    assert_rows(kept.union(repeated).select(*posted.columns), posted.collect())
+    assert_rows(kept, QUERIES["clean_order_items"](spark, sample_dir).collect())
+
+
+@pytest.mark.parametrize("hot", [0, None])
+def test_the_repeats_of_a_hot_order_are_found_outside_the_window(spark, skewed_dir, hot):
+    flagged = all_postings(Shop(spark, skewed_dir(hot)).items, "again")
+    assert "partial_min(order_item_id)" in plan_of(flagged)
+    expected = [(n, n > 0 and n % 3 == 0) for n in range(30_000)]
+    assert_rows(flagged.select("order_item_id", "again"), expected)

@@ -18,6 +18,7 @@ from tillwise.plans.cleaning import CLEANING
 from tillwise.plans.findings import as_sentences
 from tillwise.plans.refresh import STAGES, run_pipeline
 from tillwise.plans.release import CHECKS, FailedChecksError, Releases
+from tillwise.revenue.series import lengthen_by_month
 from tillwise.sources import files
 from tillwise.sources.schemas import SchemaError
 from tillwise.sources.shop import Shop
@@ -80,7 +81,7 @@ def test_a_crash_in_a_rerun_is_not_hidden_by_the_old_tables(spark, out, finished
     cleaned = files_of(out, CLEANING.outputs)
     findings = OutputFolder(spark, out).read("findings").collect()
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="cluster lost"):
-        patch.setattr(modeling, "recommend_best_sellers", crash)
+        patch.setattr(modeling, "recommend_from_counts", crash)
         run_pipeline(spark, None, out, ["modeling", "insights"])
     resumed = run_pipeline(spark, None, out, resume=True)
     assert actions(resumed) == {"cleaning": "kept", "modeling": "ran", "insights": "ran"}
@@ -142,21 +143,35 @@ def test_only_a_run_whose_figures_agree_is_released(spark, tiny_dir, finished_ru
     assert releases.current().root == good.root
 
 
+def part(start: float, stop: float, backwards: str = "") -> dict[str, list[tuple]]:
+    """A stretch of each arriving table by id, one of them from its end. Copies stay together."""
+    parts = {}
+    for name, rows in awkward_shop().items():
+        ids = sorted({row[0] for row in rows}, reverse=name == backwards)
+        chosen = set(ids[int(start * len(ids)) : int(stop * len(ids))])
+        parts[name] = [row for row in rows if row[0] in chosen]
+    return {name: parts[name] for name in update.ARRIVING_TABLES}
+
+
+def assert_same_tables(spark, folder, other) -> None:
+    for name in (name for stage in STAGES for name in stage.outputs):
+        found, expected = (OutputFolder(spark, run).read(name) for run in (folder, other))
+        assert found.dtypes == expected.dtypes
+        assert_rows(found, expected.collect())
+
+
 def test_stopped_and_repeated_updates_give_the_tables_of_a_full_run(
-    spark, frame, awkward_dir, tmp_path, monkeypatch
+    spark, frame, awkward_run, tmp_path, monkeypatch
 ):
-    whole, folder, hand_over = awkward_shop(), str(tmp_path / "run"), files.hand_over_parts
-
-    def part(start: float, stop: float) -> dict[str, list[tuple]]:
-        tables = {n: sorted(whole[n], key=lambda row: row[0]) for n in update.ARRIVING_TABLES}
-        return {n: t[int(start * len(t)) : int(stop * len(t))] for n, t in tables.items()}
+    folder, hand_over = str(tmp_path / "run"), files.hand_over_parts
 
     def stop_halfway(session, staged: str, table: str) -> None:
         if table.endswith("clean_reviews"):
             raise RuntimeError("cluster lost")
         hand_over(session, staged, table)
 
-    run_pipeline(spark, write_shop(tmp_path / "raw", whole | part(0, 0.5)), folder, ["cleaning"])
+    earlier = write_shop(tmp_path / "raw", awkward_shop() | part(0, 0.5))
+    run_pipeline(spark, earlier, folder, ["cleaning"])
     write_shop(tmp_path / "raw", part(0.8, 1))
     history = files_of(Path(folder), ["clean_orders", "clean_order_items", "clean_reviews"])
     middle = {name: frame(name, rows) for name, rows in part(0.5, 0.8).items()}
@@ -166,13 +181,29 @@ def test_stopped_and_repeated_updates_give_the_tables_of_a_full_run(
     assert cli.main(["update", "--source", str(tmp_path / "raw"), "--out", folder]) == 0
     update.update_run(spark, folder, middle)
 
-    run_pipeline(spark, awkward_dir, tmp_path / "full")
-    updated, full = OutputFolder(spark, folder), OutputFolder(spark, tmp_path / "full")
-    for name in (name for stage in STAGES for name in stage.outputs):
-        assert_rows(updated.read(name), full.read(name).collect())
+    assert_same_tables(spark, folder, awkward_run)
     assert history.items() <= files_of(Path(folder), CLEANING.outputs).items()
 
 
+def test_overlapping_updates_with_lines_before_their_orders_count_once(
+    spark, frame, awkward_run, tmp_path
+):
+    earlier = write_shop(tmp_path / "raw", awkward_shop() | part(0, 0.4, "shop_orders"))
+    run_pipeline(spark, earlier, tmp_path / "run", ["cleaning"])
+    for start, stop in [(0.4, 0.7), (0.2, 1)]:
+        arrived = part(start, stop, "shop_orders")
+        update.update_run(spark, tmp_path / "run", {n: frame(n, arrived[n]) for n in arrived})
+    assert_same_tables(spark, tmp_path / "run", awkward_run)
+
+
+def test_every_saved_table_equals_the_plain_sql_of_its_name(spark, awkward_dir, awkward_run):
+    run = OutputFolder(spark, awkward_run)
+    for name in filter(plain_sql.has_statement, (n for stage in STAGES for n in stage.outputs)):
+        saved = run.read(name)
+        saved = lengthen_by_month(saved) if name == "category_month_pivot" else saved
+        assert_matches_sql(saved, awkward_dir, plain_sql.statement(name))
+
+
 class TestLoads:
     def test_deliveries_merge_in_any_order_and_twice(self, spark, awkward_dir, tmp_path):
         shop = Shop(spark, awkward_dir)

@@ -39,6 +39,7 @@ FOREIGN_KEYS = (
 AUDITED_TABLES = (
     "clean_order_items",
     "clean_legacy_customers",
+    "category_return_rate",
     "category_month_pivot",
     "weekly_active_customers",
 )
@@ -91,7 +92,11 @@ def return_rate_crosscheck(
     raw_items: DataFrame, clean_items: DataFrame, products: DataFrame
 ) -> DataFrame:
     """One row: the overall return rate of the raw report beside that of the cleaned lines."""
-    raw = return_rate(raw_items, products).select(
+    return _crosscheck(return_rate(raw_items, products), clean_items)
+
+
+def _crosscheck(report: DataFrame, clean_items: DataFrame) -> DataFrame:
+    raw = report.select(
         F.col("total_line_items").alias("raw_lines"),
         F.col("return_line_items").alias("raw_returns"),
     )
@@ -134,7 +139,7 @@ def cleaning_audit(raw: Tables, cleaned: Tables, steps: Iterable[str] = STEP_POL
             _measure(raw[n], **{n: F.count("*")}) for n in OPERATIONAL_TABLES if n in raw
         ),
         "order_items": lambda: _line_metrics(raw["order_items"], lines),
-        "crosscheck": lambda: _crosscheck_metrics(raw["order_items"], lines, raw["products"]),
+        "crosscheck": lambda: _crosscheck_metrics(cleaned["category_return_rate"], lines),
         "reviews": lambda: _review_metrics(raw["reviews"]),
         "products": lambda: _price_metrics(raw["products"]),
         "customers": lambda: _measure(
@@ -158,9 +163,8 @@ def cleaning_audit(raw: Tables, cleaned: Tables, steps: Iterable[str] = STEP_POL
     return stack(measures[step]().select(F.lit(step).alias("step"), "*") for step in steps)
 
 
-def _crosscheck_metrics(posted: DataFrame, kept: DataFrame, products: DataFrame) -> DataFrame:
-    crosscheck = return_rate_crosscheck(posted, kept, products)
-    return as_metrics(crosscheck.select("raw_return_rate", "clean_return_rate"))
+def _crosscheck_metrics(report: DataFrame, kept: DataFrame) -> DataFrame:
+    return as_metrics(_crosscheck(report, kept).select("raw_return_rate", "clean_return_rate"))
 
 
 def _price_metrics(products: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from tillwise.cleaning import (
     tables,
 )
 from tillwise.customers.activity import weekly_active_customers
+from tillwise.reports.standard import return_rate
 from tillwise.revenue.series import category_month_pivot
 from tillwise.sources.schemas import OPERATIONAL_TABLES, SOURCE_TABLES
 from tillwise.sources.scratch import materialize
@@ -140,6 +141,7 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = {
         "clean_order_items": lines,
         "clean_legacy_customers": legacy.clean_legacy_customers(shop.legacy),
+        "category_return_rate": return_rate(shop.items, shop.products),
         "category_month_pivot": category_month_pivot(lines, shop.orders, shop.products),
         "weekly_active_customers": weekly_active_customers(shop.orders),
     }

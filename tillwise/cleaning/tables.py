@@ -5,14 +5,16 @@ no value is ever guessed.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillwise.cleaning.catalog import enrich_with_catalog
 from tillwise.functions.lists import is_among
 from tillwise.functions.money import as_double, is_return, line_amount
 from tillwise.functions.ratings import HIGHEST_RATING, LOWEST_RATING
-from tillwise.operators.dedup import dedup_keep_first, distinct_rows
+from tillwise.operators.dedup import dedup_keep_first, distinct_rows, flag_repeats
 from tillwise.operators.quantiles import flag_iqr_outliers
 from tillwise.operators.skew import hot_keys
 from tillwise.operators.tidy import fill_missing, filter_valid_range, flag_missing
@@ -30,6 +32,20 @@ def first_postings(items: DataFrame) -> DataFrame:
     return dedup_keep_first(items, LINE_IDENTITY, "order_item_id", clustered)
 
 
+def all_postings(items: DataFrame, into: str) -> DataFrame:
+    """Every posting, and whether it repeats an earlier one, from one shuffle by order.
+
+    Only the lines of a hot order id bypass it. They meet their first postings in a splittable join.
+    """
+    hot = hot_keys(items, "order_id")
+    is_hot = is_among("order_id", [order for order in hot if order is not None])
+    is_hot = F.when(F.isnull("order_id"), None in hot).otherwise(is_hot)
+    flag = partial(flag_repeats, keys=LINE_IDENTITY, order_by="order_item_id", into=into)
+    if not hot:
+        return flag(items, clustered=True)
+    return flag(items.filter(~is_hot), clustered=True).unionByName(flag(items.filter(is_hot)))
+
+
 def distinct_lines(items: DataFrame) -> DataFrame:
     """Every order line once. No posting is singled out, so no ids are read or shuffled."""
     return distinct_rows(items, LINE_IDENTITY, not hot_keys(items, "order_id"))

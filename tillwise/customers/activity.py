@@ -1,9 +1,11 @@
 """How many customers order, and how many come back."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.dates import day_of, month_number, week_end
+from tillwise.functions.dates import day_of, midnight, month_number, week_end
 from tillwise.functions.money import as_double, or_zero, ratio
 from tillwise.operators.reshape import fill_periods
 from tillwise.revenue.sales import dated
@@ -16,13 +18,31 @@ _SKETCH_BITS = 14
 
 def weekly_active_customers(orders: DataFrame) -> DataFrame:
     """The exact number of distinct ordering customers per week, with empty weeks as 0."""
-    weeks = (
-        dated(orders)
-        .groupBy(week_end("order_date").alias("week_end"))
-        .agg(F.count_distinct("customer_id").alias("customers"))
+    return _every_week(
+        _customer_weeks(orders).groupBy("week_end").agg(F.count_distinct("customer_id"))
     )
-    every_week = fill_periods(weeks, "week_end", "7 days")
-    return every_week.select("week_end", or_zero("customers").alias("active_customers"))
+
+
+def add_to_weekly_counts(weekly: DataFrame, counted: DataFrame, orders: DataFrame) -> DataFrame:
+    """Bring the `weekly_active_customers` of the `counted` orders up to date with further ones.
+
+    Of the counted orders, only those from the earliest touched week on are read.
+    """
+    arrived = _customer_weeks(orders)
+    (earliest,) = arrived.agg(F.date_sub(F.min("week_end"), 6)).first()
+    recent = counted.filter(F.col("order_date") >= midnight(earliest or date.max))
+    first_seen = arrived.distinct().subtract(_customer_weeks(recent).distinct())
+    gains = first_seen.select("week_end", F.isnotnull("customer_id").cast("long"))
+    return _every_week(weekly.union(gains).groupBy("week_end").sum("active_customers"))
+
+
+def _customer_weeks(orders: DataFrame) -> DataFrame:
+    return dated(orders).select(week_end("order_date").alias("week_end"), "customer_id")
+
+
+def _every_week(counts: DataFrame) -> DataFrame:
+    filled = fill_periods(counts.toDF("week_end", "customers"), "week_end", "7 days")
+    return filled.select("week_end", or_zero("customers").alias("active_customers"))
 
 
 def daily_customer_sketches(orders: DataFrame) -> DataFrame:

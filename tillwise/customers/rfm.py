@@ -24,7 +24,7 @@ CUTS = (4.2, 3.4, 2.6, 1.8)
 
 
 def purchase_history(order_sales: DataFrame) -> DataFrame:
-    """Each buyer's `last_sale`, number of orders and gross spend. Also works on a stream."""
+    """Each buyer's `last_sale`, number of orders and gross spend."""
     return (
         order_sales.filter(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
@@ -42,9 +42,13 @@ def rfm_features(customers: DataFrame, orders: DataFrame, order_sales: DataFrame
     A customer without a dated sale is one day less recent than the least recent buyer. The
     result is a plain scan of a materialized table, so it is cheap to read again.
     """
+    return features_of_buyers(customers, orders, purchase_history(order_sales))
+
+
+def features_of_buyers(customers: DataFrame, orders: DataFrame, buyers: DataFrame) -> DataFrame:
+    """`rfm_features` from the `purchase_history` of the buyers."""
     history = materialize(
-        customers.select("customer_id").join(purchase_history(order_sales), "customer_id", "left"),
-        "purchase-history",
+        customers.select("customer_id").join(buyers, "customer_id", "left"), "purchase-history"
     )
     snapshot = orders.agg(F.max("order_date")).scalar()
     longest_idle = history.agg(F.min("last_sale").alias("since"))

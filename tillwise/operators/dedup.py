@@ -34,10 +34,20 @@ def dedup_keep_first(
     return df.groupBy(*keys).agg(F.min(order_by).alias(order_by), *first).select(*df.columns)
 
 
+def flag_repeats(
+    df: DataFrame, keys: Sequence[str], order_by: str, into: str, clustered: bool = False
+) -> DataFrame:
+    """Keep every row, and add whether `dedup_keep_first` would drop it."""
+    if clustered:
+        follows_another = F.lag(F.lit(True)).over(Window.partitionBy(*keys).orderBy(order_by))
+        return df.repartition(keys[0]).withColumn(into, follows_another.isNotNull())
+    firsts = df.groupBy(*keys).agg(F.min(order_by).alias(into))
+    return lookup(df, firsts, keys).withColumn(into, F.col(into) != F.col(order_by))
+
+
 def _first_in_cluster(df: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
-    follows_another = F.lag(F.lit(True)).over(Window.partitionBy(*keys).orderBy(order_by))
-    marked = df.repartition(keys[0]).withColumn("_repeat", follows_another)
-    return marked.filter(F.col("_repeat").isNull()).drop("_repeat")
+    marked = flag_repeats(df, keys, order_by, "_repeat", clustered=True)
+    return marked.filter(~F.col("_repeat")).drop("_repeat")
 
 
 def keep_best(df: DataFrame, group: Column, priority: Column) -> DataFrame:

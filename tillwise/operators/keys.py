@@ -1,5 +1,7 @@
 """Comparing the keys of two tables."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,22 +23,27 @@ def with_membership(df: DataFrame, keys: DataFrame, key: str, into: str) -> Data
 
 
 def rows_with_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of `table` that match a row of `keys`, whose first column holds integers.
+    """The rows of `table` that pass the `key_filter` of `keys`."""
+    return key_filter(keys)(table)
+
+
+def key_filter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function from a table to its rows that match a row of `keys`, one column of integers.
 
     The span of those integers is cut into about a thousand blocks, and the touched ones reach the
     scan as ranges. So of a table that is sorted by them only those parts are read, and one stray
     old key does not bring in all history. `keys` is read three times, and has no nulls.
     """
-    key = keys.columns[0]
+    (key,) = keys.columns
     lowest, highest = keys.agg(F.min(key), F.max(key)).first()
     if lowest is None:
-        return table.limit(0)
+        return lambda table: table.limit(0)
     block = F.shiftright(key, max(0, (highest - lowest).bit_length() - _BLOCK_BITS))
     _, lows, highs = zip(*sorted(keys.groupBy(block).agg(F.min(key), F.max(key)).collect()))
     widest_gaps = sorted(zip(highs, lows[1:]), key=lambda gap: gap[0] - gap[1])[: _MAX_RANGES - 1]
     ends = [lowest, *(end for gap in sorted(widest_gaps) for end in gap), highest]
-    ranges = (f"{key} BETWEEN {low} AND {high}" for low, high in zip(ends[::2], ends[1::2]))
-    return lookup(table.filter(" OR ".join(ranges)), keys.distinct(), keys.columns, "left_semi")
+    ranges = [f"{key} BETWEEN {low} AND {high}" for low, high in zip(ends[::2], ends[1::2])]
+    return lambda table: lookup(table.filter(" OR ".join(ranges)), keys.distinct(), key, "semi")
 
 
 def reconcile_keys(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

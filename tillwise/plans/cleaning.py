@@ -1,5 +1,8 @@
 """The cleaning stage: from the raw tables and outside exports to tables fit for analysis."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,34 +10,48 @@ from tillwise.cleaning import audit, tables
 from tillwise.cleaning.catalog import supplier_only_skus
 from tillwise.cleaning.legacy import clean_legacy_customers
 from tillwise.customers.activity import weekly_active_customers
+from tillwise.functions.money import is_return
 from tillwise.functions.ratings import has_valid_rating
-from tillwise.plans.report_pack import REPORTS
-from tillwise.plans.stage import STATE, Run, Stage
-from tillwise.revenue.series import pivot_of_lines
+from tillwise.plans.stage import REPEATED_LINES, STATE, Run, Stage, sums_table
+from tillwise.plans.sums import SUMS
+from tillwise.reports.standard import category_report, payment_mix, return_rate, top_spenders
+from tillwise.revenue.sales import categorized
+from tillwise.revenue.series import month_grid, monthly_totals
 from tillwise.sources.schemas import SOURCE_TABLES
+from tillwise.sources.store import Sifted
 
-# With the cleaned tables, these give back the operational tables as they were posted.
-REPEATED_LINES = f"{STATE}repeated_lines"
+# The ids of the rows that cleaning dropped or labelled.
 REJECTED_REVIEWS = f"{STATE}rejected_reviews"
-UNLABELLED_CUSTOMERS = f"{STATE}unlabelled_customers"
+CUSTOMERS_WITHOUT_CITY = f"{STATE}customers_without_city"
 
 
-def repeated_lines(posted: DataFrame, kept: DataFrame) -> DataFrame:
-    return posted.join(kept, "order_item_id", "left_anti")
+def sifted_lines(items: DataFrame) -> Sifted:
+    """The cleaned lines and the repeats that were removed from them, as one computation."""
+    postings = tables.enrich_lines(tables.all_postings(items, "posted_before"))
+    return Sifted(postings, "posted_before", REPEATED_LINES)
 
 
 def rejected_reviews(reviews: DataFrame) -> DataFrame:
-    return reviews.filter(~has_valid_rating())
+    return reviews.filter(~has_valid_rating()).select("review_id")
+
+
+def _without_city(run: Run) -> DataFrame:
+    return run.raw.customers.filter(F.isnull("city")).select("customer_id")
 
 
-def _unlabelled_customers(run: Run) -> DataFrame:
-    return run.raw.customers.filter(F.greatest(*map(F.isnull, tables.CUSTOMER_LABELS)))
+def _summed(add_up: Callable[[DataFrame], DataFrame], run: Run) -> DataFrame:
+    return add_up(run.lines(with_repeats=True))
 
 
 def _legacy_customers(run: Run) -> DataFrame:
     return clean_legacy_customers(run.raw.legacy, run.rescue_dates)
 
 
+def _pivot(run: Run) -> DataFrame:
+    sales = categorized(run.sums("by_day")).filter(~is_return())
+    return month_grid(monthly_totals(sales, ["category"]))
+
+
 def _audit(run: Run) -> DataFrame:
     cleaned = {name: run.saved(name) for name in audit.AUDITED_TABLES}
     return audit.cleaning_audit(run.raw.tables(SOURCE_TABLES), cleaned)
@@ -43,31 +60,25 @@ def _audit(run: Run) -> DataFrame:
 CLEANING = Stage(
     name="cleaning",
     raw_inputs=SOURCE_TABLES,
-    steps=[
-        {
-            "clean_order_items": lambda run: tables.clean_order_items(run.raw.items),
-            "clean_products": lambda run: tables.clean_products(run.raw.products, run.raw.catalog),
-            "clean_legacy_customers": _legacy_customers,
-            "category_revenue": lambda run: REPORTS["category_revenue"].build(run.raw),
-            "top_customers": lambda run: REPORTS["top_customers"].build(run.raw),
-            "category_return_rate": lambda run: REPORTS["category_return_rate"].build(run.raw),
-            "payment_mix_by_country": lambda run: REPORTS["payment_mix_by_country"].build(run.raw),
-            "weekly_active_customers": lambda run: weekly_active_customers(run.raw.orders),
-            "clean_customers": lambda run: tables.clean_customers(run.raw.customers),
-            "clean_orders": lambda run: run.raw.orders,
-            "clean_reviews": lambda run: tables.clean_reviews(run.raw.reviews),
-            "clean_web_sessions": lambda run: run.raw.sessions,
-            "supplier_only_skus": lambda run: supplier_only_skus(run.raw.catalog, run.raw.products),
-        },
-        {
-            "category_month_pivot": lambda run: pivot_of_lines(run.order_lines, run.raw.products),
-            REPEATED_LINES: lambda run: repeated_lines(
-                run.raw.items, run.saved("clean_order_items")
-            ),
-            REJECTED_REVIEWS: lambda run: rejected_reviews(run.raw.reviews),
-            UNLABELLED_CUSTOMERS: _unlabelled_customers,
-        },
-        {"cleaning_audit": _audit},
-    ],
+    recipes={
+        "clean_order_items": lambda run: sifted_lines(run.raw.items),
+        "clean_orders": lambda run: run.raw.orders,
+        "clean_products": lambda run: tables.clean_products(run.raw.products, run.raw.catalog),
+        "clean_legacy_customers": _legacy_customers,
+        "clean_customers": lambda run: tables.clean_customers(run.raw.customers),
+        "clean_reviews": lambda run: tables.clean_reviews(run.raw.reviews),
+        "clean_web_sessions": lambda run: run.raw.sessions,
+        "supplier_only_skus": lambda run: supplier_only_skus(run.raw.catalog, run.raw.products),
+        "category_return_rate": lambda run: return_rate(run.raw.items, run.raw.products),
+        "payment_mix_by_country": lambda run: payment_mix(run.raw.orders, run.raw.customers),
+        "weekly_active_customers": lambda run: weekly_active_customers(run.raw.orders),
+        REJECTED_REVIEWS: lambda run: rejected_reviews(run.raw.reviews),
+        CUSTOMERS_WITHOUT_CITY: _without_city,
+        **{sums_table(name): partial(_summed, add_up) for name, add_up in SUMS.items()},
+        "category_revenue": lambda run: category_report(run.sums("by_category")),
+        "top_customers": lambda run: top_spenders(run.raw.customers, run.buyers),
+        "category_month_pivot": _pivot,
+        "cleaning_audit": _audit,
+    },
     write_text=lambda out: audit.write_log(out.read("cleaning_audit"), out),
 )

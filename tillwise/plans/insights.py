@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame
 
-from tillwise.customers.loyalty import rating_repeat_correlation
+from tillwise.customers.loyalty import correlation_of_buyers
 from tillwise.customers.rfm import segment_summary
 from tillwise.customers.visits import session_conversion
 from tillwise.inventory.risk import top_stockout_risks
 from tillwise.plans.findings import as_sentences, headline_findings
 from tillwise.plans.stage import Recipes, Run, Stage
 from tillwise.revenue.forecast import revenue_forecast
-from tillwise.revenue.margins import gross_and_net_of_lines, margin_of_lines
+from tillwise.revenue.margins import gross_and_net_of, margin_of_amounts
 from tillwise.revenue.series import rolling_revenue, seasonality_profile
 from tillwise.sources.store import OutputFolder
 
@@ -19,18 +19,20 @@ _EVIDENCE: Recipes = {
     "segment_summary": lambda run: segment_summary(
         run.saved("rfm_segments"), run.saved("clean_customers")
     ),
-    "rolling_daily_revenue": lambda run: rolling_revenue(run.order_sales),
-    "seasonality_profile": lambda run: seasonality_profile(run.order_sales),
-    "category_margin": lambda run: margin_of_lines(run.order_lines, run.saved("clean_products")),
-    "rating_repeat_correlation": lambda run: rating_repeat_correlation(
-        run.order_sales, run.saved("clean_reviews")
+    "rolling_daily_revenue": lambda run: rolling_revenue(run.daily_sales),
+    "seasonality_profile": lambda run: seasonality_profile(run.daily_sales),
+    "category_margin": lambda run: margin_of_amounts(
+        run.sums("by_day").withColumnRenamed("line_amount", "revenue")
+    ),
+    "rating_repeat_correlation": lambda run: correlation_of_buyers(
+        run.buyers, run.saved("clean_reviews")
     ),
     "session_conversion": lambda run: session_conversion(
-        run.saved("clean_web_sessions"), run.saved("clean_customers"), run.order_sales
+        run.saved("clean_web_sessions"), run.saved("clean_customers"), run.sums("by_customer")
     ),
-    "revenue_forecast": lambda run: revenue_forecast(run.order_sales),
+    "revenue_forecast": lambda run: revenue_forecast(run.daily_sales),
     "top_stockout_risks": lambda run: top_stockout_risks(run.saved("stockout_risk")),
-    "gross_vs_net": lambda run: gross_and_net_of_lines(run.order_lines),
+    "gross_vs_net": lambda run: gross_and_net_of(run.sums("by_day")),
 }
 
 
@@ -54,6 +56,6 @@ INSIGHTS = Stage(
         "rfm_segments",
         "stockout_risk",
     ),
-    steps=[_EVIDENCE, {"findings": _findings}],
+    recipes={**_EVIDENCE, "findings": _findings},
     write_text=_write_sentences,
 )

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame
 
-from tillwise.customers.rfm import rfm_features, rfm_segments
+from tillwise.customers.rfm import features_of_buyers, rfm_segments
 from tillwise.inventory.demand import demand_stats
 from tillwise.inventory.risk import stockout_risk
 from tillwise.operators.tidy import cast_to_double
 from tillwise.plans.stage import Run, Stage
-from tillwise.recommend.shortlist import recommend_best_sellers
+from tillwise.recommend.shortlist import recommend_from_counts
 from tillwise.revenue.forecast import revenue_trend
 
 # The column of each model table whose sum vouches for it.
@@ -20,25 +20,22 @@ CONTROL_COLUMNS = {
 
 
 def _segments(run: Run) -> DataFrame:
-    features = rfm_features(
-        run.saved("clean_customers"), run.saved("clean_orders"), run.order_sales
-    )
+    customers, orders = run.saved("clean_customers"), run.saved("clean_orders")
+    features = features_of_buyers(customers, orders, run.buyers.drop("revenue"))
     return cast_to_double(rfm_segments(features), "monetary")
 
 
 def _risk(run: Run) -> DataFrame:
-    return stockout_risk(demand_stats(run.sales, run.saved("clean_products")))
+    return stockout_risk(demand_stats(run.sums("by_product_and_day"), run.saved("clean_products")))
 
 
 MODELING = Stage(
     name="modeling",
     saved_inputs=("clean_customers", "clean_products", "clean_orders", "clean_order_items"),
-    steps=[
-        {
-            "rfm_segments": _segments,
-            "recommend_items": lambda run: recommend_best_sellers(run.sales),
-            "revenue_trend_fit": lambda run: revenue_trend(run.order_sales),
-            "stockout_risk": _risk,
-        }
-    ],
+    recipes={
+        "rfm_segments": _segments,
+        "recommend_items": lambda run: recommend_from_counts(run.sums("by_customer_and_product")),
+        "revenue_trend_fit": lambda run: revenue_trend(run.daily_sales),
+        "stockout_risk": _risk,
+    },
 )

@@ -16,7 +16,7 @@ from tillwise.plans.manifest import manifest
 from tillwise.plans.modeling import MODELING
 from tillwise.plans.stage import Run, Stage
 from tillwise.sources.shop import Shop
-from tillwise.sources.store import OutputFolder
+from tillwise.sources.store import MissingTableError, OutputFolder
 
 STAGES = (CLEANING, MODELING, INSIGHTS)
 STAGE_NAMES = tuple(stage.name for stage in STAGES)
@@ -56,8 +56,8 @@ def run_pipeline(
         if resume and is_finished(run.out, stage):
             action = "kept"
         elif stop_after in tables[:-1]:
-            tables = tables[: tables.index(stop_after) + 1]
-            run_stage(run, stage, only=tables)
+            tables = _up_to(stop_after, tables)
+            run_stage(run, stage, only=_up_to(stop_after, list(stage.recipes)))
         else:
             run_stage(run, stage)
         done |= dict.fromkeys(tables, [stage.name, action])
@@ -99,6 +99,16 @@ def mark_unfinished(out: OutputFolder, stage: Stage) -> None:
         out.save_text(_marker(affected), _UNFINISHED)
 
 
+def check_finished(out: OutputFolder) -> None:
+    if unfinished := [stage.name for stage in STAGES if not is_finished(out, stage)]:
+        stages = ", ".join(unfinished)
+        raise MissingTableError(f"The run in {out.root} has unfinished stages: {stages}")
+
+
+def _up_to(last: str, names: list[str]) -> list[str]:
+    return names[: names.index(last) + 1]
+
+
 def _marker(stage: Stage) -> str:
     return f"_stages/{stage.name}"
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.money import as_double, is_sale, total
 from tillwise.operators.keys import with_membership
 from tillwise.operators.reshape import as_metrics, stack
-from tillwise.plans.refresh import STAGES, is_finished
+from tillwise.plans.refresh import check_finished
 from tillwise.revenue.sales import with_order
 from tillwise.sources import files
 from tillwise.sources.shop import Shop
@@ -96,8 +96,7 @@ class Releases:
 
     def publish(self, raw: Shop, run: OutputFolder) -> DataFrame:
         """Save the checks of a `new_run` with it and release it, or name the failed ones."""
-        if unfinished := [stage.name for stage in STAGES if not is_finished(run, stage)]:
-            raise MissingTableError(f"The run has unfinished stages: {', '.join(unfinished)}")
+        check_finished(run)
         checks = run.save(CHECKS, reconcile(raw, OutputFolder(self.spark, run.root)))
         if failed := sorted(check.check_name for check in checks.filter("NOT passed").collect()):
             raise FailedChecksError(f"The run in {run.root} failed: {', '.join(failed)}")

@@ -6,53 +6,68 @@ from functools import partial
 from threading import Lock
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillwise.cleaning.tables import LINE_IDENTITY
-from tillwise.functions.money import is_sale, line_amount
-from tillwise.revenue.sales import with_order
+from tillwise.functions.money import is_sale
+from tillwise.plans.sums import SUMS, marked, matched_lines, per_buyer
 from tillwise.sources.scratch import materialize
 from tillwise.sources.shop import Shop
-from tillwise.sources.store import OutputFolder
+from tillwise.sources.store import OutputFolder, Sifted
+
+# Tables under this folder are no results. They are kept so that a run can be updated later, and
+# hold no names, addresses or texts.
+STATE = "state/"
+REPEATED_LINES = f"{STATE}repeated_lines"
+# Notes on unfinished work lie inside a table, so that a new full run clears them with it.
+NOTES = f"{REPEATED_LINES}/_notes"
+
+
+def sums_table(name: str) -> str:
+    return f"{STATE}sums_{name}"
 
 
 class Run:
     """Where the stages read and write. Only the cleaning stage needs the `raw` tables.
 
-    Most tables start from a join of the saved lines and orders. The first that asks for it
-    computes it for all, so the largest table is not shuffled again for each of them.
+    Most tables start from the `SUMS`, which the cleaning stage saves. A later stage that runs alone
+    computes them from the cleaned tables instead, so those are all that it depends on.
     """
 
     def __init__(self, out: OutputFolder, raw: Shop | None = None, rescue_dates: bool = False):
         self.out = out
         self.raw = raw
         self.rescue_dates = rescue_dates
+        # The tables that this run itself saves or brings up to date.
+        self.fresh: set[str] = set()
         self._shared: dict[str, DataFrame] = {}
-        self._locks = {"order-lines": Lock(), "order-sales": Lock()}
+        self._locks = {name: Lock() for name in ("lines", *SUMS)}
 
     def saved(self, name: str) -> DataFrame:
         return self.out.read(name)
 
-    @property
-    def order_lines(self) -> DataFrame:
+    def lines(self, with_repeats: bool = False) -> DataFrame:
+        """The `matched_lines` of the saved tables. The first that asks computes them for all."""
+
         def join() -> DataFrame:
-            lines = self.saved("clean_order_items").select(*LINE_IDENTITY)
-            return with_order(lines, self.saved("clean_orders"))
+            kept, orders = (marked(self.saved(n)) for n in ("clean_order_items", "clean_orders"))
+            if with_repeats:
+                repeated = marked(self.saved(REPEATED_LINES))
+                return matched_lines(kept, repeated, orders, self.raw.products)
+            return matched_lines(kept, None, orders, self.saved("clean_products"))
 
-        return self._once("order-lines", join)
+        return self._once("lines", join)
 
-    @property
-    def sales(self) -> DataFrame:
-        return self.order_lines.filter(is_sale()).withColumn("line_amount", line_amount())
+    def sums(self, name: str) -> DataFrame:
+        if sums_table(name) in self.fresh:
+            return self.saved(sums_table(name))
+        return self._once(name, lambda: SUMS[name](self.lines()))
 
     @property
-    def order_sales(self) -> DataFrame:
-        # An order's lines were saved next to each other, so they are summed before the shuffle.
-        def roll_up() -> DataFrame:
-            by_order = self.sales.groupBy("order_id", "customer_id", "order_date")
-            return by_order.agg(F.sum("line_amount").alias("line_amount")).drop("order_id")
+    def daily_sales(self) -> DataFrame:
+        return self.sums("by_day").filter(is_sale())
 
-        return self._once("order-sales", roll_up)
+    @property
+    def buyers(self) -> DataFrame:
+        return per_buyer(self.sums("by_customer"))
 
     def _once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         with self._locks[name]:
@@ -61,25 +76,22 @@ class Run:
         return self._shared[name]
 
 
-Recipes = Mapping[str, Callable[[Run], DataFrame]]
-
-# Tables under this folder are no results. They are kept so that a run can be updated later.
-STATE = "state/"
+Recipes = Mapping[str, Callable[[Run], DataFrame | Sifted]]
 
 
 @dataclass(frozen=True)
 class Stage:
-    """The tables of one step are built side by side, and may read those of earlier steps."""
+    """The tables are built side by side, and each may read those that are listed before it."""
 
     name: str
-    steps: Sequence[Recipes]
+    recipes: Recipes
     raw_inputs: Sequence[str] = ()
     saved_inputs: Sequence[str] = ()
     write_text: Callable[[OutputFolder], None] | None = None
 
     @property
     def outputs(self) -> list[str]:
-        return [name for step in self.steps for name in step if not name.startswith(STATE)]
+        return [name for name in self.recipes if not name.startswith(STATE)]
 
     def check_inputs(self, run: Run) -> None:
         """Fail, naming the table, if an input is missing or lacks a column."""
@@ -92,8 +104,8 @@ class Stage:
 
     def save(self, run: Run, only: Collection[str] | None = None) -> None:
         """Save all tables and the stage's text in place of earlier ones, or `only` some tables."""
-        for step in self.steps:
-            wanted = [name for name in step if only is None or name in only]
-            run.out.save_all({name: partial(step[name], run) for name in wanted})
+        wanted = [name for name in self.recipes if only is None or name in only]
+        run.fresh.update(wanted)
+        run.out.save_all({name: partial(self.recipes[name], run) for name in wanted})
         if only is None and self.write_text:
             self.write_text(run.out)

@@ -1,36 +1,48 @@
 """Bringing a saved run up to date from newly arrived rows, without the raw history.
 
-An update first stages what it adds to the cleaned tables and is noted as pending. Then its files
-join those tables, whose earlier files stay as they are, and everything that is derived from them
-is built again from the saved tables. Each step can be repeated, so after a stop the next update,
-be it the same or another, first finishes the pending one.
+An update first stages what it adds: rows for the cleaned tables, the sums of its own lines, and
+the small reports with its counts added. Of the saved rows it reads only those of the ids, orders
+and weeks that it touches. It is then noted as pending, its files join the saved tables, whose
+earlier files stay as they are, and the models and findings are built again from the sums. Each
+step can be repeated, so after a stop the next update first finishes the pending one.
 """
 
-import hashlib
-import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.cleaning import audit, tables
-from tillwise.operators.keys import rows_with_keys
+from tillwise.customers.activity import add_to_weekly_counts
+from tillwise.operators.keys import key_filter, rows_with_keys, with_membership
 from tillwise.operators.reshape import stack
 from tillwise.operators.skew import lookup
 from tillwise.plans import cleaning
-from tillwise.plans.cleaning import CLEANING, REJECTED_REVIEWS, REPEATED_LINES, UNLABELLED_CUSTOMERS
+from tillwise.plans.cleaning import CLEANING, CUSTOMERS_WITHOUT_CITY, REJECTED_REVIEWS
 from tillwise.plans.export import EXPORT_FOLDER, export_tables
 from tillwise.plans.manifest import manifest
 from tillwise.plans.refresh import STAGES, is_finished, mark_unfinished, run_stage
-from tillwise.plans.stage import STATE, Run, Stage
+from tillwise.plans.stage import NOTES, REPEATED_LINES, STATE, Run, Stage, sums_table
+from tillwise.plans.sums import SUMS, marked, matched_lines
+from tillwise.reports.standard import payment_mix, payment_report, return_rate, return_report
 from tillwise.revenue.sales import with_order_id
 from tillwise.sources import files
-from tillwise.sources.schemas import OPERATIONAL_TABLES, SCHEMAS, conform
+from tillwise.sources.schemas import SCHEMAS, conform
+from tillwise.sources.scratch import materialize
 from tillwise.sources.shop import Shop
-from tillwise.sources.store import MissingTableError, OutputFolder
-
-ARRIVING_TABLES = ("shop_orders", "order_items", "reviews", "web_sessions")
+from tillwise.sources.store import MissingTableError, OutputFolder, Sifted
+
+# The cleaned table of each arriving one, and where the rows that cleaning drops are noted.
+_SAVED_AS = {
+    "shop_orders": ("clean_orders",),
+    "order_items": ("clean_order_items", REPEATED_LINES),
+    "reviews": ("clean_reviews", REJECTED_REVIEWS),
+    "web_sessions": ("clean_web_sessions",),
+}
+ARRIVING_TABLES = tuple(_SAVED_AS)
+STAGING = f"{STATE}update"
 
 # The column of a table whose sum vouches for an update.
 CONTROL_COLUMNS = {
@@ -43,132 +55,147 @@ CONTROL_COLUMNS = {
     "gross_vs_net": "net",
 }
 
-_DERIVED_TABLES = (
-    "category_revenue",
-    "top_customers",
-    "category_return_rate",
-    "payment_mix_by_country",
-    "weekly_active_customers",
-    "category_month_pivot",
-)
-_UNCHANGED_AUDIT_STEPS = ("products", "customers", "legacy", "catalog")
-# Notes on updates lie inside a table, so that a new full run clears them as it replaces that.
-_NOTES = f"{REPEATED_LINES}/_updates"
+_GROWING = (*(name for names in _SAVED_AS.values() for name in names), *map(sums_table, SUMS))
+_COUNTED_REPORTS = ("category_return_rate", "payment_mix_by_country", "weekly_active_customers")
+_SUMMED_REPORTS = ("category_revenue", "top_customers", "category_month_pivot")
+_COUNTED_AUDIT_STEPS = ("load", "order_items", "reviews")
+_DERIVED_AUDIT_STEPS = ("crosscheck", "pivot", "weekly")
+_PENDING = f"{NOTES}/update"
 
 
 def update_run(spark: SparkSession, out: str, arrivals: Mapping[str, DataFrame]) -> DataFrame:
     """Add `arrivals`, new raw rows of any of the `ARRIVING_TABLES`, to the run saved in `out`.
 
-    Arrivals that were applied before are recognised by their content and change nothing. Returns
-    the `stage`, `output`, `row_count` and `control_total` of all tables.
+    Rows that the run already has are recognised by their ids and change nothing, so arrivals may
+    overlap. A visit is kept as often as one arrival has held it. Returns the `stage`, `output`,
+    `row_count` and `control_total` of all tables.
     """
     if unknown := arrivals.keys() - set(ARRIVING_TABLES):
         raise ValueError(f"Only a full run can take in {', '.join(sorted(unknown))}")
-    folder = OutputFolder(spark, out)
-    _finish_pending(folder)
-    if not is_finished(folder, CLEANING):
+    finish_pending_update(OutputFolder(spark, out))
+    saved = OutputFolder(spark, out)
+    if not is_finished(saved, CLEANING):
         raise MissingTableError(f"There is no finished run to update in {out}")
-    history = _SavedShop(folder)
-    rows = {name: history.table(name).limit(0) for name in ARRIVING_TABLES}
-    rows |= {name: conform(df, SCHEMAS[name], f"Table {name}") for name, df in arrivals.items()}
-    digest = _digest(rows)
-    if folder.read_text(f"{_NOTES}/{digest}") is None:
-        update = f"{digest}-{uuid.uuid4().hex}"
-        _stage(rows, history, _staging(folder, update))
-        folder.save_text(f"{_NOTES}/pending", update)
-        _finish_pending(folder)
-    return _listing(OutputFolder(spark, out))
-
-
-class _SavedShop(Shop):
-    """The operational tables as they were posted, put together from a run's tables and state."""
-
-    def __init__(self, out: OutputFolder):
-        super().__init__(out.spark, out.root)
-        self.out = out
-
-    def table(self, name: str) -> DataFrame:
-        cleaned, set_aside = {
-            "customers": ("clean_customers", UNLABELLED_CUSTOMERS),
-            "products": ("clean_products", None),
-            "shop_orders": ("clean_orders", None),
-            "order_items": ("clean_order_items", REPEATED_LINES),
-            "reviews": ("clean_reviews", REJECTED_REVIEWS),
-            "web_sessions": ("clean_web_sessions", None),
-        }[name]
-        rows = self.out.read(cleaned)
-        if set_aside is None:
-            return rows
-        originals = self.out.read(set_aside)
-        if name == "customers":
-            rows = rows.join(originals, "customer_id", "left_anti")
-        return originals.unionByName(rows.to(originals.schema))
-
-
-def _digest(rows: Mapping[str, DataFrame]) -> str:
-    """A name for these rows that does not depend on their order."""
-    summed = F.sum(F.xxhash64(F.struct("*").cast("string")).cast("decimal(38,0)")).alias("sum")
-    sums = stack(df.agg(F.lit(name).alias("name"), summed) for name, df in rows.items())
-    return hashlib.sha256(repr(sorted(map(tuple, sums.collect()))).encode()).hexdigest()[:32]
-
-
-def _staging(out: OutputFolder, update: str) -> OutputFolder:
-    return OutputFolder(out.spark, out.path(f"{STATE}updates/{update}"))
-
-
-def _stage(rows: Mapping[str, DataFrame], history: _SavedShop, staging: OutputFolder) -> None:
-    """Save what the rows add to each table. Only the saved rows that they touch are read."""
-
-    def unseen(name: str) -> DataFrame:
-        ids = rows[name].select(rows[name].columns[0])
-        return rows[name].join(rows_with_keys(history.table(name), ids), ids.columns, "left_anti")
-
-    items, reviews = unseen("order_items"), unseen("reviews")
-    saved = history.out.read("clean_order_items").select(*tables.LINE_IDENTITY)
-    rivals = rows_with_keys(saved, with_order_id(rows["order_items"]).select("order_id"))
-    rivals = rivals.unionByName(saved.filter(F.isnull("order_id")))
-    firsts = lookup(tables.clean_order_items(items), rivals, tables.LINE_IDENTITY, "left_anti")
-    kept = staging.save("clean_order_items", firsts)
-    is_unchanged = F.col("step").isin(*_UNCHANGED_AUDIT_STEPS)
+    new = OutputFolder(spark).save_all(
+        {name: partial(_unseen, saved, name, arrivals.get(name)) for name in ARRIVING_TABLES}
+    )
+    is_whole = all(is_finished(saved, stage) for stage in STAGES)
+    if not (is_whole and all(rows.isEmpty() for rows in new.values())):
+        _stage(new, saved)
+        saved.save_text(_PENDING, "pending\n")
+        saved = finish_pending_update(saved)
+    return _listing(saved)
+
+
+def finish_pending_update(out: OutputFolder) -> OutputFolder:
+    """Apply the staged update, if there is one, and return the run as it then is."""
+    if not out.read_text(_PENDING):
+        return out
+    staging, grown = OutputFolder(out.spark, out.path(STAGING)), OutputFolder(out.spark, out.root)
+    mark_unfinished(out, CLEANING)
+    for name in _GROWING:
+        files.hand_over_parts(out.spark, staging.path(name), out.path(name))
+    run = Run(grown, Shop(out.spark, out.root))
+    run.raw.substitute("customers", _posted_customers(grown))
+    run.fresh.update(_GROWING)
+    for stage in (_derived_part_of_cleaning(staging), *STAGES[1:]):
+        run_stage(run, stage)
+    export_tables(grown, files.children(out.spark, out.path(EXPORT_FOLDER)))
+    out.save_text(_PENDING, "")
+    return grown
+
+
+def _unseen(saved: OutputFolder, name: str, arrived: DataFrame | None) -> DataFrame:
+    earlier = [saved.read(table) for table in _SAVED_AS[name]]
+    if arrived is None:
+        return earlier[0].limit(0)
+    arrived = conform(arrived, SCHEMAS[name], f"Table {name}")
+    ids = arrived.select(arrived.columns[0])
+    if name == "web_sessions":
+        # A visit may be reported twice, id included, and both copies are kept.
+        return arrived.exceptAll(rows_with_keys(earlier[0], ids).to(arrived.schema))
+    seen = rows_with_keys(stack(table.select(*ids.columns) for table in earlier), ids)
+    return arrived.join(seen, ids.columns, "left_anti")
+
+
+def _stage(new: Mapping[str, DataFrame], saved: OutputFolder) -> None:
+    staging = OutputFolder(saved.spark, saved.path(STAGING))
+    orders, items, reviews = new["shop_orders"], new["order_items"], new["reviews"]
+    touched = with_order_id(items).select("order_id").union(orders.select("order_id"))
+    of_touched = key_filter(touched)
+    customers, products = saved.read("clean_customers"), saved.read("clean_products")
+
+    def old_and_new(name: str) -> DataFrame:
+        old, added = marked(of_touched(saved.read(name)), False), marked(staging.read(name))
+        return added.unionByName(old, allowMissingColumns=True)
+
+    def with_saved(name: str, counts: DataFrame) -> DataFrame:
+        return saved.read(name).unionByName(counts)
+
+    def audited() -> DataFrame:
+        cleaned = {"clean_order_items": staging.read("clean_order_items")}
+        return (
+            with_saved("cleaning_audit", audit.cleaning_audit(new, cleaned, _COUNTED_AUDIT_STEPS))
+            .filter(~F.col("step").isin(*_DERIVED_AUDIT_STEPS))
+            .groupBy("step", "metric")
+            .agg(F.sum("value").alias("value"))
+        )
+
     staging.save_all(
         {
-            "clean_orders": lambda: unseen("shop_orders"),
+            "clean_order_items": lambda: _new_lines(items, saved, of_touched),
+            "clean_orders": lambda: orders,
             "clean_reviews": lambda: tables.clean_reviews(reviews),
-            "clean_web_sessions": lambda: rows["web_sessions"],
-            REPEATED_LINES: lambda: cleaning.repeated_lines(items, kept),
+            "clean_web_sessions": lambda: new["web_sessions"],
             REJECTED_REVIEWS: lambda: cleaning.rejected_reviews(reviews),
-            "cleaning_audit": lambda: history.out.read("cleaning_audit").filter(is_unchanged),
+            "category_return_rate": lambda: return_report(
+                with_saved("category_return_rate", return_rate(items, products))
+            ),
+            "payment_mix_by_country": lambda: payment_report(
+                with_saved("payment_mix_by_country", payment_mix(orders, customers))
+            ),
+            "weekly_active_customers": lambda: add_to_weekly_counts(
+                saved.read("weekly_active_customers"), saved.read("clean_orders"), orders
+            ),
+            "cleaning_audit": audited,
         }
     )
+    sides = map(old_and_new, ("clean_order_items", REPEATED_LINES, "clean_orders"))
+    lines = materialize(matched_lines(*sides, products), "touched-lines")
+    staging.save_all({sums_table(name): partial(add_up, lines) for name, add_up in SUMS.items()})
 
 
-def _finish_pending(out: OutputFolder) -> None:
-    update = out.read_text(f"{_NOTES}/pending")
-    if not update:
-        return
-    staging, grown = _staging(out, update), OutputFolder(out.spark, out.root)
-    mark_unfinished(out, CLEANING)
-    cleaned = ("clean_orders", "clean_order_items", "clean_reviews", "clean_web_sessions")
-    for name in (*cleaned, REPEATED_LINES, REJECTED_REVIEWS):
-        files.hand_over_parts(out.spark, staging.path(name), out.path(name))
-    run = Run(grown, _SavedShop(grown))
-    for stage in (_derived_part_of_cleaning(staging.read("cleaning_audit")), *STAGES[1:]):
-        run_stage(run, stage)
-    export_tables(grown, files.complete_children(out.spark, out.path(EXPORT_FOLDER)))
-    out.save_text(f"{_NOTES}/{update.partition('-')[0]}", "applied\n")
-    out.save_text(f"{_NOTES}/pending", "")
+def _new_lines(
+    items: DataFrame, saved: OutputFolder, of_touched: Callable[[DataFrame], DataFrame]
+) -> Sifted:
+    """A new posting is a repeat if it equals an earlier new one, or a saved line."""
+    kept, sifted = saved.read("clean_order_items"), cleaning.sifted_lines(items)
+    rivals = of_touched(kept).unionByName(kept.filter(F.isnull("order_id")))
+    rivals = rivals.select(*tables.LINE_IDENTITY, F.lit(True).alias("_saved"))
+    postings = lookup(sifted.rows, rivals, tables.LINE_IDENTITY, "left")
+    is_repeat = F.col(sifted.flag) | F.isnotnull("_saved")
+    return sifted._replace(rows=postings.withColumn(sifted.flag, is_repeat).drop("_saved"))
 
 
-def _derived_part_of_cleaning(unchanged_audit: DataFrame) -> Stage:
+def _posted_customers(saved: OutputFolder) -> DataFrame:
+    """The customers with their cities as the standard reports show them: missing, not labelled."""
+    customers, labelled = saved.read("clean_customers"), saved.read(CUSTOMERS_WITHOUT_CITY)
+    found = with_membership(customers, labelled, "customer_id", "_labelled")
+    return found.withColumn("city", F.when(~F.col("_labelled"), F.col("city")))
+
+
+def _derived_part_of_cleaning(staging: OutputFolder) -> Stage:
     def updated_audit(run: Run) -> DataFrame:
         cleaned = {name: run.saved(name) for name in audit.AUDITED_TABLES}
-        steps = [step for step in audit.STEP_POLICIES if step not in _UNCHANGED_AUDIT_STEPS]
-        measured = audit.cleaning_audit(run.raw.tables(OPERATIONAL_TABLES), cleaned, steps)
-        return measured.unionByName(unchanged_audit)
-
-    recipes = {name: recipe for step in CLEANING.steps for name, recipe in step.items()}
-    steps = [{name: recipes[name] for name in _DERIVED_TABLES}, {"cleaning_audit": updated_audit}]
-    return replace(CLEANING, raw_inputs=(), steps=steps)
+        derived = audit.cleaning_audit({}, cleaned, _DERIVED_AUDIT_STEPS)
+        return derived.unionByName(staging.read("cleaning_audit"))
+
+    recipes = {
+        **{name: lambda _, name=name: staging.read(name) for name in _COUNTED_REPORTS},
+        **{name: CLEANING.recipes[name] for name in _SUMMED_REPORTS},
+        "cleaning_audit": updated_audit,
+    }
+    return replace(CLEANING, raw_inputs=(), recipes=recipes)
 
 
 def _listing(out: OutputFolder) -> DataFrame:

@@ -31,17 +31,23 @@ def category_revenue(items: DataFrame, products: DataFrame, orders: DataFrame) -
     sold = with_category(with_order_id(items).filter(is_sale()), products)
     if can_cluster_by_order(items):
         sold = sold.repartition("order_id")
-    return (
+    return category_report(
         sold.groupBy("order_id", "category")
         .agg(F.sum(line_amount()).alias("revenue"))
         .join(orders, "order_id", "left_semi")
-        .groupBy("category")
-        .agg(F.count("*").alias("order_count"), F.sum("revenue").alias("revenue"))
-        .select(
-            "category",
-            "order_count",
-            in_cents("revenue").alias("total_revenue"),
-            rounded_ratio("revenue", "order_count", 2).alias("avg_order_value"),
+        .withColumn("order_count", F.lit(1))
+    )
+
+
+def category_report(sums: DataFrame) -> DataFrame:
+    """`category_revenue` from partial sums of `order_count` and exact `revenue`."""
+    orders, revenue = F.sum("order_count"), F.sum("revenue")
+    return (
+        sums.groupBy("category")
+        .agg(
+            orders.alias("order_count"),
+            in_cents(revenue).alias("total_revenue"),
+            rounded_ratio(revenue, orders, 2).alias("avg_order_value"),
         )
         .orderBy(F.desc("total_revenue"), "category")
     )
@@ -56,9 +62,13 @@ def top_customers(
     customers: DataFrame, orders: DataFrame, items: DataFrame, k: int = 20
 ) -> DataFrame:
     """The `k` customers with the highest lifetime gross spend."""
+    return top_spenders(customers, _customer_revenue(orders, items), k)
+
+
+def top_spenders(customers: DataFrame, spend: DataFrame, k: int = 20) -> DataFrame:
+    """`top_customers` from each buyer's exact `revenue`."""
     return (
-        _customer_revenue(orders, items)
-        .join(customers, "customer_id")
+        spend.join(customers, "customer_id")
         .withColumn("lifetime_spend", in_cents("revenue"))
         .select("customer_id", "name", "city", "signup_date", "lifetime_spend")
         .orderBy(F.desc("lifetime_spend"), "customer_id")
@@ -89,12 +99,16 @@ def monthly_revenue_trend(items: DataFrame, orders: DataFrame, last_n: int = 24)
 def return_rate(items: DataFrame, products: DataFrame) -> DataFrame:
     """The share of each category's lines, not units, that are returns; highest first."""
     per_product = items.groupBy("product_id").agg(
-        F.count("*").alias("lines"), F.count_if(is_return()).alias("returns")
+        F.count("*").alias("total_line_items"), F.count_if(is_return()).alias("return_line_items")
     )
+    return return_report(with_category(per_product, products))
+
+
+def return_report(counts: DataFrame) -> DataFrame:
+    """`return_rate` from partial counts, such as the rows of several such reports."""
     return (
-        with_category(per_product, products)
-        .groupBy("category")
-        .agg(F.sum("lines").alias("total_line_items"), F.sum("returns").alias("return_line_items"))
+        counts.groupBy("category")
+        .agg(*(F.sum(name).alias(name) for name in ("total_line_items", "return_line_items")))
         .withColumn("return_rate", rounded_ratio("return_line_items", "total_line_items", 4))
         .orderBy(F.desc("return_rate"), "category")
     )
@@ -187,13 +201,19 @@ def rank_products(items: DataFrame, products: DataFrame, limit: int = 60) -> Dat
 
 def payment_mix(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Each payment method's share of the orders in each country."""
-    country_orders = F.sum("order_count").over(Window.partitionBy("country"))
-    return (
+    return payment_report(
         orders.groupBy("customer_id", "payment_method")
-        .count()
+        .agg(F.count("*").alias("order_count"))
         .join(customers.select("customer_id", "country").dropna(), "customer_id")
-        .groupBy("country", "payment_method")
-        .agg(F.sum("count").alias("order_count"))
+    )
+
+
+def payment_report(counts: DataFrame) -> DataFrame:
+    """`payment_mix` from partial counts, such as the rows of several such reports."""
+    country_orders = F.sum("order_count").over(Window.partitionBy("country"))
+    return (
+        counts.groupBy("country", "payment_method")
+        .agg(F.sum("order_count").alias("order_count"))
         .withColumn("share_of_country_orders", rounded_ratio("order_count", country_orders, 4))
         .orderBy("country", F.desc("share_of_country_orders"), "payment_method")
     )

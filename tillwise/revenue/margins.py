@@ -37,17 +37,20 @@ def _net_figures(margin_name: str) -> list[Column]:
 
 
 def category_margin(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
-    """`margin_of_lines` over the lines of known orders."""
-    return margin_of_lines(with_order(items, orders), products)
-
-
-def margin_of_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Net revenue, net cost and the margin as a fraction per category, best first."""
-    return (
-        lines.groupBy("product_id")
+    return margin_of_amounts(
+        with_order(items, orders)
+        .groupBy("product_id")
         .agg(F.sum(line_amount()).alias("revenue"), F.sum("quantity").alias("units"))
-        .join(categorized(products).select("product_id", "category", "cost"), "product_id")
+        .join(products.select("product_id", "category", "cost"), "product_id")
         .withColumn("goods_cost", F.col("units") * F.col("cost"))
+    )
+
+
+def margin_of_amounts(amounts: DataFrame) -> DataFrame:
+    """`category_margin` from partial sums of `revenue` and `goods_cost`."""
+    return (
+        categorized(amounts)
         .groupBy("category")
         .agg(*_net_figures("effective_margin_pct"))
         .orderBy(F.desc("effective_margin_pct"), "category")
@@ -55,14 +58,14 @@ def margin_of_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def gross_vs_net(items: DataFrame, orders: DataFrame) -> DataFrame:
-    """`gross_and_net_of_lines` over the lines of known orders."""
-    return gross_and_net_of_lines(with_order(items, orders))
+    """One row: gross and net revenue, and the gap between them as a fraction of gross."""
+    return gross_and_net_of(with_order(items, orders).withColumn("line_amount", line_amount()))
 
 
-def gross_and_net_of_lines(lines: DataFrame) -> DataFrame:
-    """One row: gross and net revenue, and the gap between them as a fraction of gross."""
-    gross, net = total("amount", is_sale()), total("amount")
-    return lines.withColumn("amount", line_amount()).agg(
+def gross_and_net_of(amounts: DataFrame) -> DataFrame:
+    """`gross_vs_net` from the `quantity` and `line_amount` of lines, or their sums by sign."""
+    gross, net = total("line_amount", is_sale()), total("line_amount")
+    return amounts.agg(
         as_double(gross).alias("gross"),
         as_double(net).alias("net"),
         ratio(gross - net, gross).alias("overstatement"),

@@ -79,20 +79,18 @@ def seasonality_profile(sales: DataFrame) -> DataFrame:
 
 def category_month_pivot(
     items: DataFrame, orders: DataFrame, products: DataFrame, months: Sequence[str] | None = None
-) -> DataFrame:
-    """`pivot_of_lines` over the lines of known orders."""
-    return pivot_of_lines(with_order(items, orders), products, months)
-
-
-def pivot_of_lines(
-    lines: DataFrame, products: DataFrame, months: Sequence[str] | None = None
 ) -> DataFrame:
     """The revenue of all dated lines but returns, as a row per category and a column per month.
 
     The columns are `months`, written `yyyy-MM`, or all months with a line. An empty cell is 0.
     """
-    sales = lines.filter(~is_return()).withColumn("line_amount", line_amount())
-    cells = category_totals(sales, products).select(
+    sales = with_order(items, orders).filter(~is_return()).withColumn("line_amount", line_amount())
+    return month_grid(category_totals(sales, products), months)
+
+
+def month_grid(totals: DataFrame, months: Sequence[str] | None = None) -> DataFrame:
+    """`category_month_pivot` from the `monthly_totals` of each category."""
+    cells = totals.select(
         "category", month_label("month_start").alias("month"), in_cents("revenue").alias("revenue")
     )
     if months is None:

@@ -7,6 +7,7 @@ SUCCESS_FILE = "_SUCCESS"
 
 # Write option that asks for the success file even where a cluster has switched it off.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+LEAVE_UNMARKED = dict.fromkeys(MARK_SUCCESS, "false")
 
 
 def _locate(spark: SparkSession, path: str):
@@ -38,6 +39,12 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/{SUCCESS_FILE}")
 
 
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of what lies directly inside `folder`, if there is such a folder."""
+    file_system, pattern = _locate(spark, f"{folder}/*")
+    return sorted(child.getPath().getName() for child in file_system.globStatus(pattern) or [])
+
+
 def complete_children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the completely written folders directly inside `folder`."""
     file_system, pattern = _locate(spark, f"{folder}/*/{SUCCESS_FILE}")
@@ -56,6 +63,7 @@ def holds_other_files(spark: SparkSession, path: str) -> bool:
 
 def hand_over_parts(spark: SparkSession, staged: str, table: str) -> None:
     """Move the data files of a staged table into `table`. A second call moves what is left."""
+    make_folder(spark, table)
     file_system, pattern = _locate(spark, f"{staged}/part-*")
     for part in file_system.globStatus(pattern) or []:
         _, target = _locate(spark, f"{table}/{part.getPath().getName()}")
@@ -63,6 +71,11 @@ def hand_over_parts(spark: SparkSession, staged: str, table: str) -> None:
             raise OSError(f"Could not add {part.getPath()} to {table}")
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)

@@ -1,7 +1,9 @@
 """Saved results: named tables in an output folder."""
 
+import uuid
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
+from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -10,26 +12,60 @@ from pyspark.sql.types import StructType
 from tillwise.sources import csv_files, files
 from tillwise.sources.scratch import scratch_folder
 
-_CONCURRENT_WRITES = 8
+_CONCURRENT_WRITES = 32
 
 
 class MissingTableError(FileNotFoundError):
     """A saved table is absent, or the job that was writing it did not finish."""
 
 
+class Sifted(NamedTuple):
+    """The rows of two tables: those whose column `flag` is true go to the one named `aside`."""
+
+    rows: DataFrame
+    flag: str
+    aside: str
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Save `df` in place of an earlier table. CSV gets a header, and empty fields for nulls.
 
     A path that holds anything other than a table is refused, so a wrong one costs no files.
     """
-    if files.holds_other_files(df.sparkSession, path):
-        raise FileExistsError(f"{path} is not a saved table, so it will not be replaced")
+    _check_replaceable(df.sparkSession, path)
     options = {}
     if fmt == "csv":
         df, options = csv_files.without_exponents(df), csv_files.WRITE_OPTIONS
     df.write.mode("overwrite").format(fmt).options(**options, **files.MARK_SUCCESS).save(path)
 
 
+def write_two_tables(df: DataFrame, flag: str, path: str, flagged_path: str) -> None:
+    """Compute `df` once, and save its rows in one of two Parquet tables by a never-null `flag`.
+
+    One partitioned write sorts them into files, which then move into place.
+    """
+    spark, paths = df.sparkSession, {"true": flagged_path, "false": path}
+    for target in paths.values():
+        _check_replaceable(spark, target)
+    staged = f"{path}.{uuid.uuid4().hex}"
+    files.make_transient_folder(spark, staged)
+    df.write.partitionBy(flag).parquet(f"{staged}/rows")
+    parts = {target: f"{staged}/rows/{flag}={value}" for value, target in paths.items()}
+    for target, part in parts.items():
+        if files.exists(spark, target) or not files.exists(spark, part):
+            nothing = df.drop(flag).limit(0).write.options(**files.LEAVE_UNMARKED)
+            nothing.parquet(target, "overwrite")
+    for target, part in parts.items():
+        files.hand_over_parts(spark, part, target)
+        files.write_text(spark, f"{target}/{files.SUCCESS_FILE}", "")
+    files.remove_transient_folder(spark, staged)
+
+
+def _check_replaceable(spark: SparkSession, path: str) -> None:
+    if files.holds_other_files(spark, path):
+        raise FileExistsError(f"{path} is not a saved table, so it will not be replaced")
+
+
 def read_stage(
     spark: SparkSession, path: str, schema: StructType | str | None = None, fmt: str = "parquet"
 ) -> DataFrame:
@@ -51,6 +87,7 @@ class OutputFolder:
         self.spark = spark
         self.root = str(path).rstrip("/") if path else scratch_folder(spark, "output")
         self._opened: dict[str, DataFrame] = {}
+        self._writing: dict[str, Future] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -58,30 +95,42 @@ class OutputFolder:
     def has(self, name: str) -> bool:
         return files.is_complete(self.spark, self.path(name))
 
-    def save(self, name: str, df: DataFrame, fmt: str = "parquet") -> DataFrame:
+    def save(self, name: str, df: DataFrame | Sifted, fmt: str = "parquet") -> DataFrame:
         """Replace the table `name` and return it as it reads back."""
-        self._opened.pop(name, None)
-        write_table(df, self.path(name), fmt)
-        self._opened[name] = read_stage(self.spark, self.path(name), df.schema, fmt)
+        names = [name, df.aside] if isinstance(df, Sifted) else [name]
+        for each in names:
+            self._opened.pop(each, None)
+        if isinstance(df, Sifted):
+            write_two_tables(df.rows, df.flag, *map(self.path, names))
+            df = df.rows.drop(df.flag)
+        else:
+            write_table(df, self.path(name), fmt)
+        for each in names:
+            self._opened[each] = read_stage(self.spark, self.path(each), df.schema, fmt)
         return self._opened[name]
 
     def save_all(
-        self, builders: Mapping[str, Callable[[], DataFrame]], fmt: str = "parquet"
+        self, builders: Mapping[str, Callable[[], DataFrame | Sifted]], fmt: str = "parquet"
     ) -> dict[str, DataFrame]:
-        """Build and save independent tables side by side, so that none leaves the cluster idle."""
+        """Build and save tables side by side, so that none leaves the cluster idle.
+
+        A builder may `read` the tables that are listed before its own, and then waits for them.
+        """
 
         def build_and_save(name: str) -> DataFrame:
             return self.save(name, builders[name](), fmt)
 
         with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
-            writes = {
-                name: pool.submit(inheritable_thread_target(self.spark)(build_and_save), name)
-                for name in builders
-            }
+            for name in builders:
+                in_thread = inheritable_thread_target(self.spark)(build_and_save)
+                self._writing[name] = pool.submit(in_thread, name)
+        writes = {name: self._writing.pop(name) for name in builders}
         return {name: write.result() for name, write in writes.items()}
 
     def read(self, name: str) -> DataFrame:
         """A table that was saved here, or a Parquet table of an earlier run."""
+        if write := self._writing.get(name):
+            return write.result()
         if name not in self._opened:
             self._opened[name] = read_stage(self.spark, self.path(name))
         return self._opened[name]
