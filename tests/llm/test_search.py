@@ -46,7 +46,8 @@ def test_shards_and_blocks_equal_brute_force_with_ties_and_odd_rows(frame):
     rows = [(id, [rng.randint(-99, 99) for _ in range(8)]) for id in range(-20, 200)]
     rows += [(id, [60] * 8) for id in range(200, 300)]
     rows += [(300, [0] * 8), (310, []), (320, [500, -500]), (330, [1] * 12)]
-    unusable = [(None, [99] * 8), (340, None), (350, [99, None]), (360, [2**62] * 8), rows[0]]
+    rows += [(360, [2**53 + 1] * 8), (361, [-(2**40), 2**40])]
+    unusable = [(None, [99] * 8), (340, None), (350, [99, None]), rows[0]]
     table = frame(f"{VECTORS}, score string", [(*row, "clash") for row in rows + unusable])
     asked = table.filter("vec_id % 10 = 0")
     found = top_k_inner_products(asked, table, 4, shard_rows=90, block_rows=15)
@@ -66,6 +67,30 @@ def test_vectors_that_are_not_finite_are_not_quantised(frame):
     assert [vector for (vector,) in found] == [[128, -1], None, None, None, None]
 
 
+def nearest(frame, vectors: dict[int, list[float]], k: int = 5):
+    embeddings = frame("vec_id long, v array<float>", list(vectors.items()))
+    table = embeddings.select("vec_id", quantise(F.col("v"), 256).alias("vector"))
+    return top_k_inner_products(table.filter("vec_id % 50 = 0"), table, k)
+
+
+@pytest.mark.parametrize(
+    ("vectors", "k"),
+    [
+        ({0: [1, 0], 1: [2e7, 0], 2: [0.5, 0], 50: [0, 2e7]}, 5),
+        ({0: [2.0**120, 2.0**120, 1], 1: [2.0**99, -(2.0**99), 3], 2: [0, 0, 2], 3: [-1]}, 2),
+    ],
+)
+def test_finite_vectors_of_any_size_are_scored_exactly(frame, vectors, k):
+    rows = [(id, [int(256 * x) for x in vector]) for id, vector in vectors.items()]
+    expected = brute_force([row for row in rows if row[0] % 50 == 0], rows, k)
+    assert_rows(nearest(frame, vectors, k), expected)
+
+
+def test_a_best_score_beyond_a_long_is_an_error(frame):
+    with pytest.raises(Exception, match="query 0 overflows"):
+        nearest(frame, {0: [2e7], 1: [2e7], 2: [1]}).collect()
+
+
 def test_the_query_equals_its_sql(spark, sample_dir):
     with duckdb.connect() as database:
         database.read_parquet(f"{sample_dir}/embeddings.parquet").create_view("embeddings")

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tillwise.llm.batches import ranges, runs
 from tillwise.operators.ranking import top_per_group
@@ -20,13 +21,18 @@ _ACCUMULATORS = 1 << 20
 _RESCORED_AT_ONCE = 1 << 14
 # By Cauchy-Schwarz, the score of two vectors with smaller squared lengths fits 64 bits.
 _LONGEST_SQUARED = 9e18
+_FOUND = "query_id long, id long, score long, overflow long"
+_LONG = np.iinfo(np.int64)
 
 
 def quantise(vector: Column, scale: float) -> Column:
-    """`floor(scale * x)` for each component; null if one is null, not finite or beyond 64 bits."""
-    scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    fitting = F.forall(scaled, lambda x: F.abs(x) < 2.0**63)
-    return F.when(fitting, F.transform(scaled, lambda x: F.floor(x)))
+    """`floor(scale * x)` for each component, as doubles; null if one is null or not finite."""
+
+    def floored(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        return F.when(F.abs(scaled) < 2.0**53, F.floor(scaled).cast("double")).otherwise(scaled)
+
+    return F.when(F.forall(vector, lambda x: F.abs(x) < np.inf), F.transform(vector, floored))
 
 
 def top_k_inner_products(
@@ -40,10 +46,11 @@ def top_k_inner_products(
 ) -> DataFrame:
     """Each query's `k` best candidates, as rows of `query_id`, `rank`, the id and `score`.
 
-    Vectors are arrays of integers, and a shorter one counts as padded with zeros. Ties go to the
-    smaller id, and a query never finds its own id. A row takes no part if its id, its vector or a
-    component is null, or if its scores could overflow 64 bits. Of rows with the same id, the one
-    with the lowest vector counts.
+    Vectors are arrays of whole numbers of any size, as integers or doubles, and a shorter one
+    counts as padded with zeros. Scores are exact, and the job fails if one that it has to return
+    does not fit a long. Ties go to the smaller id, and a query never finds its own id. A row takes
+    no part if its id, its vector or a component is null. Of rows with the same id, the one with the
+    lowest vector counts. Other columns are ignored, and an empty side gives no rows.
 
     Candidates are dealt into shards of about `shard_rows` and queries into blocks of about
     `block_rows`. A task searches one shard's index for one block, so neither side is broadcast.
@@ -60,22 +67,28 @@ def top_k_inner_products(
     best_of_shards = (
         tiles(queries, "shard", shards)
         .cogroup(tiles(candidates, "block", blocks))
-        .applyInArrow(
-            lambda block, shard: _search_tile(block, shard, k), "query_id long, id long, score long"
-        )
+        .applyInArrow(lambda block, shard: _search_tile(block, shard, k), _FOUND)
+    )
+    order = [F.desc("overflow"), F.desc("score"), "id"]
+    too_large = F.raise_error(F.format_string("A best score of query %d overflows", "query_id"))
+    score = F.when(F.col("overflow") == 0, F.col("score")).otherwise(too_large)
+    return top_per_group(best_of_shards, ["query_id"], k, order, "rank").select(
+        "query_id", "rank", F.col("id").alias(id_col), score.alias("score")
     )
-    best = top_per_group(best_of_shards, ["query_id"], k, [F.desc("score"), "id"], "rank")
-    return best.select("query_id", "rank", F.col("id").alias(id_col), "score")
 
 
 class ImpactIndex:
     """One shard's postings in segments of one dimension and impact, the highest impacts first.
 
     A component's impact is its value in whole steps of a 64th of the largest one, with its sign.
+    A *giant*, whose scores may pass 64 bits, has no bounds. All its pairs are therefore possible
+    members, and are rescored in integers of any size.
     """
 
     def __init__(self, vectors: np.ndarray):
-        self._vectors = vectors
+        self._given = vectors
+        self._vectors, self._is_giant = _without_giants(vectors)
+        vectors = self._vectors
         self._step = int(np.abs(vectors).max(initial=0)) // _IMPACT_LEVELS + 1
         impacts = np.rint(vectors / self._step).astype(np.int64)
         rows, dimensions = np.nonzero(impacts)
@@ -98,11 +111,17 @@ class ImpactIndex:
 
     def search(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The query, row and score of each query's `k` best rows; ties go to the earlier row."""
-        query, row = self._possible_members(queries.astype(float), min(k, len(self._vectors)))
+        ordinary, is_giant = _without_giants(queries)
+        query, row = self._possible_members(ordinary.astype(float), min(k, len(self._vectors)))
         score = np.empty(len(row), np.int64)
         for at in range(0, len(row), _RESCORED_AT_ONCE):
             some = slice(at, at + _RESCORED_AT_ONCE)
-            score[some] = np.einsum("ij,ij->i", queries[query[some]], self._vectors[row[some]])
+            score[some] = np.einsum("ij,ij->i", ordinary[query[some]], self._vectors[row[some]])
+        if len(large := np.flatnonzero(is_giant[query] | self._is_giant[row])):
+            score = score.astype(object)
+            for at in large:
+                factors = zip(queries[query[at]].tolist(), self._given[row[at]].tolist())
+                score[at] = sum(int(one) * int(other) for one, other in factors)
         order = np.lexsort((row, -score, query))
         best = order[ranges(0, np.diff(runs(query[order]))) < k]
         return query[best], row[best], score[best]
@@ -123,6 +142,7 @@ class ImpactIndex:
             if not exhausted and unread.mean() > last_tried * 2 / 3:
                 continue
             last_tried, doubt = unread.mean(), np.outer(lengths[running], unread + rounding)
+            doubt[:, self._is_giant] = np.inf
             bar = np.partition(sums.T - doubt, -k, axis=1)[:, [-k]]
             possible = sums.T + doubt >= bar
             proven = exhausted | (possible.sum(axis=1) <= _RESCORED_PER_RESULT * k)
@@ -139,11 +159,11 @@ def _dealt(
     rows: DataFrame, id_col: str, vector_col: str, per_part: int, into: str
 ) -> tuple[DataFrame, int]:
     """The usable vectors, numbered into parts of about `per_part`, and the number of parts."""
-    squared = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
+    is_integral = isinstance(rows.schema[vector_col].dataType.elementType, IntegralType)
+    vector = F.col(vector_col).cast("array<long>" if is_integral else "array<double>")
     usable = materialize(
-        rows.select(F.col(id_col).cast("long"), F.col(vector_col).cast("array<long>"))
-        .toDF("id", "vector")
-        .filter(F.col("id").isNotNull() & (squared < _LONGEST_SQUARED))
+        rows.select(F.col(id_col).cast("long").alias("id"), vector.alias("vector"))
+        .filter(F.col("id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
         .groupBy("id")
         .agg(F.min("vector").alias("vector")),
         "vectors",
@@ -155,21 +175,30 @@ def _dealt(
 def _search_tile(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
     shard = shard.sort_by("id")
     query_ids, ids = block["id"].to_numpy(), shard["id"].to_numpy()
-    matrix = _matrix(pa.concat_arrays([*block["vector"].chunks, *shard["vector"].chunks]))
-    found = [np.empty((3, 0), np.int64)]
+    found = [np.empty((4, 0), np.int64)]
     if len(block) and len(shard):
-        queries, index = matrix[: len(block)], ImpactIndex(matrix[len(block) :])
+        sides = [side["vector"].combine_chunks() for side in (block, shard)]
+        width = max(side.value_lengths().to_numpy().max() for side in sides)
+        queries, index = _matrix(sides[0], width), ImpactIndex(_matrix(sides[1], width))
         at_once = 1 + _ACCUMULATORS // len(shard)
         for at in range(0, len(block), at_once):
             # One more than asked for, because the query's own row may be among them.
-            query, row, score = index.search(queries[at : at + at_once], k + 1)
-            found.append(np.stack([query_ids[at + query], ids[row], score]))
+            query, row, exact = index.search(queries[at : at + at_once], k + 1)
+            score = exact.clip(_LONG.min, _LONG.max)
+            columns = [query_ids[at + query], ids[row], score, np.sign(exact - score)]
+            found.append(np.stack(columns).astype(np.int64))
     found = np.concatenate(found, axis=1)
-    return pa.table(list(found[:, found[0] != found[1]]), ["query_id", "id", "score"])
+    return pa.table(list(found[:, found[0] != found[1]]), ["query_id", "id", "score", "overflow"])
 
 
-def _matrix(vectors: pa.Array) -> np.ndarray:
-    lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(lengths), lengths.max(initial=0)), np.int64)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
+def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
+    lengths, values = vectors.value_lengths().to_numpy(), vectors.flatten().to_numpy()
+    matrix = np.zeros((len(lengths), width), values.dtype)
+    matrix[np.arange(width) < lengths[:, None]] = values
     return matrix
+
+
+def _without_giants(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors as 64-bit integers with the giants set to zero, and which ones those are."""
+    is_giant = np.square(vectors.clip(-(2.0**32), 2.0**32)).sum(axis=1) >= _LONGEST_SQUARED
+    return np.where(is_giant[:, None], 0, vectors).astype(np.int64), is_giant
