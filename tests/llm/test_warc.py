@@ -2,8 +2,10 @@
 
 import gzip
 import random
+import re
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
@@ -123,5 +125,35 @@ def test_plain_and_compressed_files_resolve_against_each_other(spark, tmp_path):
     assert [bytes(row.payload) for row in found] == bodies
 
 
+@pytest.mark.parametrize(("name", "pack"), [("a.warc", bytes), ("a.warc.gz", gzip.compress)])
+def test_a_quoted_record_stays_inside_its_payload(spark, configured, tmp_path, name, pack):
+    forged = record("forged", 0, 200, "ETag: 1", url=f"{URL}/victim", body=b"planted")
+    noise = random.Random(1).randbytes(3_000_000)
+    bodies = [forged, b"see\r\n\r\n" + forged * 3, b"\r\n\r\nWARC/1.", b""]
+    bodies.append(noise + forged * 2 + noise)
+    records = [record("victim", 1, 304, "ETag: 1", url=f"{URL}/victim")]
+    for n, body in enumerate(bodies):
+        records.append(record("page", 0, 200, "ETag: 1", url=f"{URL}{n}", body=body))
+        records.append(record(n, 1, 304, "ETag: 1", url=f"{URL}{n}"))
+    (tmp_path / name).write_bytes(b"".join(map(pack, records)))
+    small = {"files.maxPartitionBytes": "500k", "execution.arrow.maxRecordsPerBatch": "2"}
+    with configured({f"spark.sql.{setting}": size for setting, size in small.items()}):
+        found = resolve_revisits(read_archives(spark, str(tmp_path))).orderBy("record_id").collect()
+    assert [row.outcome for row in found] == [*["resolved"] * len(bodies), "no_earlier_response"]
+    assert all(row.payload == body for row, body in zip(found, bodies))
+
+
+def test_a_record_with_a_missing_or_wrong_length_is_not_complete(spark, tmp_path):
+    def declaring(id: str, field: bytes) -> bytes:
+        return re.sub(rb"Content-Length: \d+\r\n", field, record(id, 0, 200, body=b"text" * 9))
+
+    records = [declaring("none", b""), declaring("short", b"Content-Length: 25\r\n")]
+    records += [record("whole", 0, 200), record("cut off", 0, 200, body=b"text" * 99)[:-300]]
+    for name in ("a.warc", "b.warc"):
+        (tmp_path / name).write_bytes(b"".join(records))
+    expected = [("none", False), ("short", False), ("whole", True), ("cut off", False)]
+    assert_rows(read_archives(spark, str(tmp_path)).select("record_id", "complete"), expected * 2)
+
+
 def test_an_empty_archive_has_no_revisits(frame):
     assert resolve(frame, []).collect() == []

@@ -4,11 +4,14 @@ When a server answers 304, a crawler stores a *revisit* record without a body. T
 of an earlier *response* record, with the headers that the 304 brought up to date.
 """
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillwise.llm.batches import keep_batches_small
 from tillwise.llm.columns import all_matches, bind
 from tillwise.operators.skew import lookup
 from tillwise.sources.scratch import materialize
@@ -29,6 +32,8 @@ NOT_MODIFIED_PROFILE = "/revisit/server-not-modified"
 _URL = r"(?s)^([A-Za-z][A-Za-z0-9+.-]*+)://(?:[^/?#]*@)?([^/?#]*+)([^?#]*+)\??([^#]*+)"
 _TRACKING_PARAMETER = r"^(?i:utm_[a-z]+|gclid|fbclid)(=|$)"
 _BLANK_LINE = "\r\n\r\n"
+_OPENING = f"{_BLANK_LINE}WARC/1."
+_DECLARED_LENGTH = rb"(?i)\ncontent-length *:\s*([0-9]{1,18})\b"
 
 
 def canonical_url(url: Column) -> Column:
@@ -52,11 +57,52 @@ def canonical_url(url: Column) -> Column:
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """`parse_records` over `.warc` and `.warc.gz` files, which are streamed record by record.
 
-    Records are told apart by their opening line. One whose payload itself holds such an opening, as
-    an archived archive does, comes out as not `complete`.
+    A record is as long as its Content-Length says, so a record that a page quotes stays inside that
+    page's payload. One without a length ends at the next opening line, and is not `complete`.
+
+    Spark cuts the files at everything that looks like an opening, and a task joins the fragments of
+    a file again. A compressed file is read by one task anyway; a plain one is read by many, so its
+    fragments are brought together first.
     """
-    records = spark.read.text(path, lineSep=f"{_BLANK_LINE}WARC/1.")
-    return parse_records(records, "value")
+    keep_batches_small(spark)
+    fragments = spark.read.text(path, lineSep=_OPENING)
+    is_compressed = F.col("_metadata.file_name").endswith(".gz")
+    compressed, plain = (
+        fragments.filter(kind).select(
+            F.col("_metadata.file_path").alias("file"),
+            F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+            F.col("value").cast("binary"),
+        )
+        for kind in (is_compressed, ~is_compressed)
+    )
+    in_order = compressed.union(plain.repartition("file").sortWithinPartitions("file", "place"))
+    return parse_records(in_order.mapInArrow(_whole_records, "record binary"))
+
+
+def _whole_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join each fragment to the record before it if that record's length covers its opening."""
+    opening, schema = _OPENING.encode(), pa.schema({"record": pa.binary()})
+    parts, missing, open_file = [], 0, None
+    for batch in batches:
+        records = []
+        for file, fragment in zip(batch["file"].to_pylist(), batch["value"].to_pylist()):
+            if file == open_file and missing > len(_BLANK_LINE):
+                parts.append(fragment)
+                missing -= len(opening) + len(fragment)
+                continue
+            if parts:
+                records.append(opening.join(parts))
+            parts, missing, open_file = [fragment], _declared_size(fragment) - len(fragment), file
+        yield pa.record_batch([records], schema)
+    if parts:
+        yield pa.record_batch([[opening.join(parts)]], schema)
+
+
+def _declared_size(fragment: bytes) -> int:
+    """The bytes of the head and the block of the record that starts so; 0 if it does not say."""
+    head = fragment.partition(_BLANK_LINE.encode())[0]
+    declared = re.search(_DECLARED_LENGTH, head)
+    return len(head) + len(_BLANK_LINE) + int(declared[1]) if declared else 0
 
 
 def parse_records(raw: DataFrame, record_col: str = "record") -> DataFrame:
@@ -64,7 +110,8 @@ def parse_records(raw: DataFrame, record_col: str = "record") -> DataFrame:
 
     Returns `record_id`, `type`, `url`, `date`, `profile`, `payload_digest`, the HTTP `status`, the
     HTTP `headers` as (name, value) pairs with lower-case names, the `payload`, and whether that is
-    `complete`. Every row gives one row, in which whatever is missing or malformed is null.
+    `complete`: not marked as truncated, and ending where its Content-Length says. A payload of any
+    size is kept whole. Every row gives one row, in which whatever is missing or malformed is null.
     """
     record, fields = F.col("record"), F.col("fields")
 
@@ -80,7 +127,10 @@ def parse_records(raw: DataFrame, record_col: str = "record") -> DataFrame:
 
     block, declared = F.col("block"), header(fields, "content-length").try_cast("int")
     is_http = F.substring(block, 1, 5) == F.lit(b"HTTP/")
-    truncated = F.isnotnull(header(fields, "warc-truncated")) | (F.length(block) < declared)
+    after_block = F.col("warc_end") + len(_BLANK_LINE) + F.length(block) + 1
+    trailer = F.substring(record, after_block, len(_BLANK_LINE))
+    is_framed = (F.length(block) == declared) & F.startswith(F.lit(_BLANK_LINE.encode()), trailer)
+    complete = is_framed & F.isnull(header(fields, "warc-truncated"))
     status = F.regexp_extract("http", r"^HTTP/\S+ ([0-9]{3})", 1).try_cast("int")
     return (
         raw.select(F.col(record_col).cast("binary").alias("record"))
@@ -99,7 +149,7 @@ def parse_records(raw: DataFrame, record_col: str = "record") -> DataFrame:
             status.alias("status"),
             _header_pairs(F.col("http")).alias("headers"),
             F.coalesce(after_head(block, "http_end", F.length(block)), block).alias("payload"),
-            F.coalesce(~truncated, F.isnotnull(block)).alias("complete"),
+            F.coalesce(complete, F.lit(False)).alias("complete"),
         )
     )
 
@@ -123,7 +173,8 @@ def resolve_revisits(records: DataFrame, refreshed: Sequence[str] = REFRESHED_HE
     - `resolved`. Only then are `headers` and `payload` filled in. The revisit's `refreshed`
       headers replace those of the same name, and all others are the response's.
 
-    Among responses of the same instant, the one with the highest record id is the latest.
+    Among responses of the same instant, the one with the highest record id is the latest. An empty
+    table gives no rows.
     """
     is_revisit = (F.col("type") == "revisit") & F.coalesce(
         F.col("profile").contains(NOT_MODIFIED_PROFILE), F.col("status") == 304
