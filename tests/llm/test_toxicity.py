@@ -1,11 +1,15 @@
 import random
+import re
+from collections import Counter
+from functools import cache
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import DOCS, ODD_TEXTS, prose, table_rows
-from tillwise.llm import queries
+from tests.llm.corpora import DOCS, ODD_TEXTS, prose, table_rows, texts_by_id
+from tillwise.llm import queries, toxicity
 from tillwise.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity
 
 LABELS = "doc_id long, toxic int"
@@ -15,6 +19,41 @@ def scores(frame, model, texts: list[str | None]) -> list[float]:
     return [s for (s,) in frame("text string", texts).select(model.score(F.col("text"))).collect()]
 
 
+@cache
+def bucket_of(gram: str) -> int:
+    state = (ord(gram[0]) * 0x9E3779B1 + ord(gram[1])) * 0x9E3779B1 % 2**32
+    for character in gram[2:]:
+        state = (state ^ state >> 15 ^ ord(character)) * 0x9E3779B1 % 2**32
+    return state >> 10
+
+
+def plain_counts(text: str | None) -> dict[int, int]:
+    words = [f" {word} " for word in re.findall("[a-z0-9\x80-\U0010ffff]+", (text or "").lower())]
+    grams = (w[at : at + n] for w in words for n in range(3, 10) for at in range(len(w) - n + 1))
+    return {bucket: min(count, 3) for bucket, count in Counter(map(bucket_of, grams)).items()}
+
+
+def plain_fit(texts: list[str], labels: list[int]) -> tuple[dict[int, float], float]:
+    """Ratios from plain counts, then one dense regression by projected gradient steps."""
+    vectors, counts, ratios = list(map(plain_counts, texts)), [Counter(), Counter()], {}
+    for vector, label in zip(vectors, labels):
+        counts[label].update(vector)
+    share = (counts[1].total() + 1) / (counts[0].total() + counts[1].total() + 2)
+    for bucket in sorted(counts[1]):
+        seen, shares = np.array([side[bucket] for side in counts]), np.array([1 - share, share])
+        evidence = 2 * seen @ np.log(np.maximum(seen, 1) / (seen.sum() * shares))
+        (ratio,) = np.diff(np.log1p(seen / shares))
+        if evidence >= 15 and ratio > 2.5:
+            ratios[bucket] = ratio
+    scaled = np.array([[vector.get(b, 0) * r for b, r in ratios.items()] for vector in vectors])
+    weights, intercept, pace = np.zeros(len(ratios)), 0.0, 2 / np.linalg.norm(scaled, 2) ** 2
+    for _ in range(100_000):
+        errors = 1 / (1 + np.exp(-scaled @ weights - intercept)) - labels
+        weights = np.maximum(weights - pace * (errors @ scaled + 5 * weights), 0)
+        intercept -= 2 * errors.mean()
+    return {b: r * weight for (b, r), weight in zip(ratios.items(), weights)}, intercept
+
+
 @pytest.fixture(scope="module")
 def training(frame):
     """One text in five has words on the made-up stem "grack", which stands for abuse."""
@@ -47,14 +86,30 @@ def test_a_score_depends_on_the_text_alone(frame, model):
     assert found[0] == found[1] and found[2] == found[4] and all(0 <= s <= 1 for s in found)
 
 
-def test_every_gram_of_a_very_long_word_counts_once(frame):
-    even = ToxicityModel(np.arange(1 << 22), np.full(1 << 22, 2.0**-16, np.float32), 0.0)
-    lengths = [9, 131_070, 131_071, 131_072, 400_000]
-    grams = np.array([sum(length + 3 - n for n in range(3, 10)) for length in lengths])
-    expected = 1 / (1 + np.exp(-grams * 2.0**-16 * np.sqrt(1000 / (grams + 1000))))
-    texts = frame("text string", ["é" * length for length in lengths]).coalesce(1)
-    found = [score for (score,) in texts.select(even.score(F.col("text"))).collect()]
-    assert found == pytest.approx(expected, abs=1e-12)
+def test_clean_text_cancels_no_abuse(frame, model):
+    abuse, padding = "gracks and gracking", prose(random.Random(4), 30_000)
+    alone, padded, clean = scores(frame, model, [abuse, f"{padding} {abuse} {padding}", padding])
+    assert clean < 0.5 < alone <= padded
+
+
+def test_every_gram_counts_up_to_three_times_also_in_a_very_long_word(frame):
+    even = ToxicityModel(np.arange(1 << 22), np.full(1 << 22, 2.0**-20, np.float32), 0.0)
+    word = "".join(random.Random(5).choices("abcdé", k=270_000))
+    texts = [*ODD_TEXTS, *(word[:length] for length in (9, 131_070, 131_071, 131_072, 270_000))]
+    margins = np.array([sum(plain_counts(text).values()) for text in texts]) * 2.0**-20
+    scored = frame("text string", texts).coalesce(1).select(even.score(F.col("text")))
+    assert [s for (s,) in scored.collect()] == pytest.approx(1 / (1 + np.exp(-margins)), abs=1e-12)
+
+
+def test_ratios_and_fit_equal_a_plain_implementation(frame):
+    rng = random.Random(6)
+    labels = [int(id % 4 == 0) for id in range(160)]
+    abuse = [rng.choices(["gracks", "zonker"], k=rng.randrange(5) * label) for label in labels]
+    texts = [" ".join([prose(rng, 30), *words]) for words in abuse]
+    fitted = fit_toxicity(frame(DOCS, [*enumerate(texts)]), frame(LABELS, [*enumerate(labels)]))
+    weights, intercept = plain_fit(texts, labels)
+    assert dict(zip(fitted.buckets, fitted.weights)) == pytest.approx(weights, abs=0.005)
+    assert weights and fitted.intercept == pytest.approx(intercept, abs=0.02)
 
 
 def test_training_reads_very_long_texts_to_their_end(frame):
@@ -65,8 +120,13 @@ def test_training_reads_very_long_texts_to_their_end(frame):
     assert clean < 0.5 < toxic
 
 
-def test_training_again_on_other_partitions_gives_the_same_model(training, model):
-    again = fit_toxicity(*(table.repartition(3) for table in training))
+def test_the_model_is_the_same_however_its_examples_are_grouped(
+    training, model, configured, monkeypatch
+):
+    monkeypatch.setattr(toxicity, "_BYTES_PER_TASK", 50_000)
+    monkeypatch.setattr(toxicity, "_ENTRIES_PER_TASK", 100)
+    with configured({"spark.sql.execution.arrow.maxRecordsPerBatch": "26"}):
+        again = fit_toxicity(*(table.repartition(3) for table in training))
     assert np.array_equal(again.weights, model.weights) and again.intercept == model.intercept
 
 
@@ -94,5 +154,21 @@ def test_the_query_is_accurate_on_labels_that_it_never_saw(spark, sample_dir):
     scored = queries.toxicity_scores(spark, sample_dir).collect()
     judged = [(r.predicted, truth[r.doc_id]) for r in scored if r.held_out and r.doc_id in truth]
     assert len(scored) == len(table_rows(sample_dir, "documents"))
-    assert np.mean([said for said, toxic in judged if toxic]) >= 0.6
+    assert np.mean([said for said, toxic in judged if toxic]) >= 0.8
     assert np.mean([said for said, toxic in judged if not toxic]) <= 0.03
+
+
+def test_held_out_abuse_is_caught_in_long_texts_and_long_clean_ones_stay(spark, frame, sample_dir):
+    data_dir = str(Path(sample_dir).with_name("sf0.1"))
+    model, texts = queries.toxicity_model(spark, data_dir), texts_by_id(data_dir)
+    held_out = queries.read_table(spark, data_dir, "labels").filter(queries.is_held_out()).collect()
+    clean, toxic = ([texts[r.doc_id] for r in held_out if r.toxic == label] for label in (0, 1))
+    joined = " ".join(clean)
+    long_texts = [joined[at : at + 50_000] for at in range(0, len(joined), 50_000)]
+    padded = [f"{text} {long_texts[n % len(long_texts)]}" for n, text in enumerate(toxic)]
+
+    def flagged(some: list[str]) -> float:
+        return np.mean(np.array(scores(frame, model, some)) >= 0.5)
+
+    assert min(flagged(toxic), flagged(padded)) >= 0.9
+    assert flagged(clean) <= 0.005 and flagged(long_texts) <= 0.06

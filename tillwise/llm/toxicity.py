@@ -3,6 +3,10 @@
 The scaling is that of Wang and Manning, "Baselines and Bigrams" (2012). The n-grams have 3 to 9
 characters and lie within lower-cased words, their two ends included, so a stem is recognised under
 endings that training never saw.
+
+In the ratios, the fit and the scores alike, a text counts an n-gram up to three times: a repeat is
+evidence, but length alone is not. No weight is negative and nothing is divided by length, so no
+amount of polite text can cancel abuse.
 """
 
 from collections.abc import Iterator
@@ -14,9 +18,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.llm.batches import Tally, flatten, keep_batches_small, runs, slabs
+from tillwise.llm.batches import Tally, flatten, keep_batches_small, ranges, runs, slabs
 from tillwise.llm.columns import text_or_empty
-from tillwise.sources.scratch import materialize
+from tillwise.llm.descent import minimise
+from tillwise.sources.scratch import materialize, scratch_scope
 
 _GRAM_LENGTHS = range(3, 10)
 _HASH_BITS = 22
@@ -29,16 +34,15 @@ _IN_WORD = np.array([chr(point).isalnum() for point in range(128)] + [True])
 _GRAM_SLAB_BYTES = 1 << 16
 _STARTS_AT_ONCE = 1 << 17
 _WORD_SLAB_BYTES = 2 << 20
-_BYTES_PER_FIT = 8 << 20
-# A text counts an n-gram this often at most: a repeat is evidence, but one long text is not.
-_MOST_PER_TEXT = 3
+_BYTES_PER_TASK = 8 << 20
+_ENTRIES_PER_TASK = 1 << 20
+_SATURATION = 3
 # The G statistic that chance exceeds once in ten thousand times, if counts are independent.
 _MIN_EVIDENCE = 15
-# Only n-grams that clearly speak for toxicity count, so that polite words cannot cancel abuse.
-_MIN_RATIO = 1.0
-# Added to a text's number of n-grams, so that a few words do not weigh like a whole page.
-_GRAMS_ASSUMED = 1000
-_STEPS, _STEP_SIZE, _INTERCEPT_PACE = 200, 0.08, 5
+# A feature is at least twelve times as frequent in toxic texts, so long clean ones gather few.
+_MIN_RATIO = 2.5
+# Sums are kept in whole multiples of this, which add up the same in any order and grouping.
+_QUANTUM = 2.0**-28
 
 
 @dataclass(frozen=True)
@@ -56,11 +60,12 @@ class ToxicityModel:
         def chances(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             weights = np.zeros(_BUCKETS, np.float32)
             weights[self.buckets] = self.weights
+            is_feature = weights != 0
             for batch in batches:
-                margins = np.empty(len(batch))
-                for rows in slabs(batch, _WORD_SLAB_BYTES):
-                    margins[rows] = _margins(batch[rows], weights)
-                yield pa.array(_logistic(margins + self.intercept))
+                margins = np.full(len(batch), self.intercept)
+                for rows, buckets, counts in _feature_counts(batch, is_feature):
+                    margins += np.bincount(rows, counts * weights[buckets], len(batch))
+                yield pa.array(_logistic(margins))
 
         keep_batches_small(SparkSession.active())
         return chances(F.coalesce(text, F.lit("")))
@@ -73,14 +78,13 @@ def fit_toxicity(
     text_col: str = "text",
     label_col: str = "toxic",
     max_examples: int = 20_000,
-    max_features: int = 4096,
-    ridge: float = 0.5,
+    ridge: float = 5.0,
 ) -> ToxicityModel:
-    """Learn from the texts of at most `max_examples` labels, chosen by a hash of the id.
+    """Learn from the whole texts of at most `max_examples` labels, chosen by a hash of the id.
 
-    The features are the `max_features` n-grams that mark toxic texts most surely. Logistic
-    regressions are fitted side by side on groups of a few megabytes, and averaged. `ridge` pulls
-    each weight towards a common one, and so the model towards plain naive Bayes.
+    The features are all n-grams that surely mark toxic texts; only the hash table bounds their
+    number. One logistic regression is fitted to all examples, with `ridge` on the squared weights.
+    Tasks add up its gradient exactly, so the model does not depend on how rows are partitioned.
 
     Labels other than 0 and 1 and labels without a document are ignored. If an id has several, the
     highest counts. Without both classes every text gets the smoothed share of toxic examples,
@@ -96,24 +100,20 @@ def fit_toxicity(
         .limit(max_examples)
     )
     texts = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
-    examples = materialize(texts.join(F.broadcast(chosen), "id"), "examples", bulky=True)
-    count, toxic, size = examples.agg(
-        F.count("*"), F.count_if(F.col("label") == 1), F.sum(F.octet_length("text"))
-    ).first()
-    if toxic in (0, count):
-        odds = (toxic + 0.25) / (count - toxic + 0.75)
-        return ToxicityModel(np.empty(0, np.int64), np.empty(0), float(np.log(odds)))
-
-    fits = 1 + size // _BYTES_PER_FIT
-    groups = examples.withColumn("fit", F.pmod(F.xxhash64("id"), F.lit(fits))).groupBy("fit")
-    seen = groups.applyInArrow(_class_counts, "bucket long, toxic long, clean long")
-    buckets, ratios = _strongest_ratios(materialize(seen, "gram-counts"), max_features)
-    fitted = groups.applyInArrow(
-        lambda group: _fit_group(group, buckets, ratios, ridge), "feature long, vote decimal(38,12)"
-    )
-    votes = fitted.groupBy("feature").agg(F.sum("vote").cast("double").alias("votes")).toArrow()
-    mean = votes.sort_by("feature")["votes"].to_numpy() / count
-    return ToxicityModel(buckets, mean[:-1] * ratios, float(mean[-1]))
+    keep_batches_small(docs.sparkSession)
+    with scratch_scope():
+        examples = materialize(texts.join(F.broadcast(chosen), "id"), "examples", bulky=True)
+        count, toxic, size = examples.agg(
+            F.count("*"), F.count_if(F.col("label") == 1), F.sum(F.octet_length("text"))
+        ).first()
+        prior = float(np.log((toxic + 0.25) / (count - toxic + 0.75)))
+        if toxic in (0, count):
+            return ToxicityModel(np.empty(0, np.int64), np.empty(0), prior)
+        dealt = examples.repartition(1 + size // _BYTES_PER_TASK)
+        seen = dealt.mapInArrow(_class_counts, "bucket long, toxic long, clean long")
+        buckets, ratios = _telling_ratios(materialize(seen, "gram-counts"))
+        *weights, intercept = _fit(_vectors(examples, buckets), ratios, ridge, prior)
+    return ToxicityModel(buckets, np.array(weights) * ratios, float(intercept))
 
 
 def drop_toxic(
@@ -123,8 +123,8 @@ def drop_toxic(
     return docs.filter(model.score(F.col(text_col)) < threshold)
 
 
-def _strongest_ratios(seen: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets with the highest G statistic, and their smoothed log-count ratios."""
+def _telling_ratios(seen: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted buckets that speak for toxicity, and their smoothed log-count ratios."""
     all_toxic, all_clean = seen.groupBy().sum("toxic", "clean").fillna(0).first()
     share = (all_toxic + 1) / (all_toxic + all_clean + 2)
     toxic, clean = F.sum("toxic"), F.sum("clean")
@@ -132,97 +132,117 @@ def _strongest_ratios(seen: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarr
     def surprise(count: Column, expected_share: float) -> Column:
         return 2 * count * F.log(F.greatest(count, F.lit(1)) / ((toxic + clean) * expected_share))
 
-    strongest = (
+    telling = (
         seen.groupBy("bucket")
         .agg(
             (surprise(toxic, share) + surprise(clean, 1 - share)).alias("evidence"),
             (F.log1p(toxic / share) - F.log1p(clean / (1 - share))).alias("ratio"),
         )
         .filter((F.col("evidence") >= _MIN_EVIDENCE) & (F.col("ratio") > _MIN_RATIO))
-        .orderBy(F.desc("evidence"), "bucket")
-        .limit(limit)
         .toArrow()
+        .sort_by("bucket")
     )
-    return strongest["bucket"].to_numpy(), strongest["ratio"].to_numpy()
+    return telling["bucket"].to_numpy(), telling["ratio"].to_numpy()
 
 
-def _class_counts(group: pa.Table) -> pa.Table:
-    """How often each bucket occurs in the toxic and in the clean texts of a group."""
-    counts, labels = np.zeros((2, _BUCKETS), np.int32), group["label"].to_numpy()
-    for rows, buckets, times in _gram_counts(group["text"].combine_chunks()):
-        times = np.minimum(times, _MOST_PER_TEXT).astype(np.int32)
-        np.add.at(counts.ravel(), labels[rows] << _HASH_BITS | buckets, times)
+def _class_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each bucket counts in a task's toxic and in its clean texts."""
+    counts = np.zeros((2, _BUCKETS), np.int32)
+    for batch in batches:
+        labels = batch["label"].to_numpy()
+        for rows, buckets, times in _gram_counts(batch["text"]):
+            np.add.at(counts.ravel(), labels[rows] << _HASH_BITS | buckets, times)
     buckets = np.flatnonzero(counts.any(axis=0))
     clean, toxic = counts[:, buckets].astype(np.int64)
-    return pa.table({"bucket": buckets, "toxic": toxic, "clean": clean})
-
-
-def _fit_group(group: pa.Table, buckets: np.ndarray, ratios: np.ndarray, ridge: float) -> pa.Table:
-    """A group's weights and, last, its intercept, each times its number of examples."""
-    group = group.sort_by([("id", "ascending"), ("text", "ascending")])
-    feature_of = np.full(_BUCKETS, -1, np.int32)
-    feature_of[buckets] = np.arange(len(buckets))
-    sizes, entries = np.zeros(len(group)), []
-    for rows, found, counts in _gram_counts(group["text"].combine_chunks()):
-        sizes += np.bincount(rows, counts, len(group))
-        features = feature_of[found]
-        used = np.flatnonzero(features >= 0)
-        entries.append(np.stack([rows[used], features[used], counts[used]]))
-    rows, features, counts = np.concatenate(entries, axis=1)
-    values = counts * ratios[features] * _length_scale(sizes)[rows]
-    weights = _logistic_fit(rows, features, values, len(buckets), group["label"].to_numpy(), ridge)
-    # Decimals add up to the same sum in any order, so reruns give the same model.
-    votes = pa.array(weights * len(group)).cast(pa.decimal128(38, 12), safe=False)
-    return pa.table({"feature": np.arange(len(weights)), "vote": votes})
-
-
-def _logistic_fit(
-    rows: np.ndarray,
-    features: np.ndarray,
-    values: np.ndarray,
-    width: int,
-    labels: np.ndarray,
-    ridge: float,
-) -> np.ndarray:
-    """Adam on a sparse matrix. A weight is a free common part plus a penalised part of its own."""
-    naive = np.bincount(rows, values, len(labels))
-    parameters, drift, spread = np.zeros((3, width + 2))
-    own = parameters[:width]
-    for step in range(1, _STEPS + 1):
-        common, intercept = parameters[width:] * (1, _INTERCEPT_PACE)
-        margins = np.bincount(rows, values * own[features], len(labels)) + common * naive
-        errors = _logistic(margins + intercept) - labels
-        slopes = np.bincount(features, values * errors[rows], width) + ridge * own
-        slopes = np.append(slopes, [errors @ naive, errors.sum() * _INTERCEPT_PACE])
-        drift, spread = 0.9 * drift + 0.1 * slopes, 0.99 * spread + 0.01 * slopes**2
-        pace = _STEP_SIZE * (1 - step / (_STEPS + 1))
-        parameters -= pace * drift / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
-    return np.append(own + parameters[-2], parameters[-1] * _INTERCEPT_PACE)
-
-
-def _margins(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
-    """No n-gram crosses white space, so each distinct word is weighed only once."""
-    split = pc.ascii_split_whitespace(texts)
-    words = split.flatten().dictionary_encode()
-    sums, sizes = np.zeros((2, len(words.dictionary)))
-    for some in slabs(words.dictionary, _GRAM_SLAB_BYTES):
-        for word, buckets in _grams(words.dictionary[some]):
-            sums[some] += np.bincount(word, weights[buckets], some.stop - some.start)
-            sizes[some] += np.bincount(word, minlength=some.stop - some.start)
-    row, word = pc.list_parent_indices(split).to_numpy(), words.indices.to_numpy()
-    sums, sizes = (np.bincount(row, figures[word], len(texts)) for figures in (sums, sizes))
-    return sums * _length_scale(sizes)
-
-
-def _gram_counts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Slab by slab, each distinct pair of a row and a bucket, and how often it occurs."""
+    yield pa.record_batch({"bucket": buckets, "toxic": toxic, "clean": clean})
+
+
+def _vectors(examples: DataFrame, buckets: np.ndarray) -> DataFrame:
+    """Each example's `label`, its `features` as places among the `buckets`, and their `counts`."""
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        is_feature = np.zeros(_BUCKETS, bool)
+        is_feature[buckets] = True
+        for batch in batches:
+            entries = zip(*_feature_counts(batch["text"], is_feature))
+            rows, found, counts = map(np.concatenate, entries)
+            offsets = rows.searchsorted(np.arange(len(batch) + 1)).astype(np.int32)
+            features = pa.ListArray.from_arrays(offsets, buckets.searchsorted(found))
+            counts = pa.ListArray.from_arrays(offsets, counts)
+            yield pa.record_batch({"label": batch["label"], "features": features, "counts": counts})
+
+    schema = "label int, features array<long>, counts array<long>"
+    vectors = materialize(examples.mapInArrow(convert, schema), "features")
+    (entries,) = vectors.agg(F.sum(F.size("features") + 1)).first()
+    return vectors.coalesce(1 + entries // _ENTRIES_PER_TASK)
+
+
+def _fit(vectors: DataFrame, ratios: np.ndarray, ridge: float, prior: float) -> np.ndarray:
+    """The non-negative weights and, last, the intercept with the least penalised log loss."""
+
+    def loss_and_slopes(point: np.ndarray) -> tuple[float, np.ndarray]:
+        weights, intercept = point[:-1], point[-1]
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros(len(point) + 1, np.int64)
+            for batch in batches:
+                sums += _loss_and_errors(batch, weights * ratios, intercept)
+            yield pa.record_batch({"sums": [sums.tobytes()]})
+
+        by_task = vectors.mapInArrow(add_up, "sums binary").collect()
+        loss, *errors = _QUANTUM * sum(np.frombuffer(row.sums, np.int64) for row in by_task)
+        slopes = np.append(ratios, 1) * errors + ridge * np.append(weights, 0)
+        return loss + ridge / 2 * weights @ weights, slopes
+
+    zeros = np.zeros(len(ratios))
+    return minimise(loss_and_slopes, np.append(zeros, prior), np.append(zeros, -np.inf))
+
+
+def _loss_and_errors(batch: pa.RecordBatch, weights: np.ndarray, intercept: float) -> np.ndarray:
+    """In quanta: the log loss, the summed errors times each feature, and the summed errors."""
+    labels, rows = batch["label"].to_numpy(), pc.list_parent_indices(batch["counts"]).to_numpy()
+    features, counts = (batch[name].flatten().to_numpy() for name in ("features", "counts"))
+    margins = intercept + np.bincount(rows, counts * weights[features], len(labels))
+    losses, errors = (
+        np.rint(figures / _QUANTUM).astype(np.int64)
+        for figures in (np.logaddexp(0, margins) - labels * margins, _logistic(margins) - labels)
+    )
+    by_feature = np.zeros(len(weights), np.int64)
+    np.add.at(by_feature, features, counts * errors[rows])
+    return np.concatenate([[losses.sum()], by_feature, [errors.sum()]])
+
+
+def _feature_counts(texts: pa.Array, is_feature: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """`_gram_counts` for a few features. No n-gram crosses white space, so words are read once."""
+    for some in slabs(texts, _WORD_SLAB_BYTES):
+        split = pc.ascii_split_whitespace(texts[some])
+        words = split.flatten().dictionary_encode()
+        entries = zip(*_gram_counts(words.dictionary, is_feature))
+        holders, buckets, counts = map(np.concatenate, entries)
+        firsts = holders.searchsorted(np.arange(len(words.dictionary) + 1))
+        held, word = np.diff(firsts), words.indices.to_numpy()
+        uses = (pc.list_parent_indices(split).to_numpy() + some.start) << 32 | word
+        uses, times = np.unique(uses[held[word] > 0], return_counts=True)
+        row, word = np.divmod(uses, 1 << 32)
+        entry = ranges(firsts[word], held[word])
+        pairs = np.repeat(row, held[word]) << _HASH_BITS | buckets[entry]
+        pairs, pair = np.unique(pairs, return_inverse=True)
+        totals = np.bincount(pair, np.repeat(times, held[word]) * counts[entry]).astype(np.int64)
+        yield *np.divmod(pairs, _BUCKETS), np.minimum(totals, _SATURATION)
+
+
+def _gram_counts(
+    texts: pa.Array, is_feature: np.ndarray | None = None
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """Slab by slab, each distinct pair of a row and a bucket, and how often it counts."""
     for some in slabs(texts, _GRAM_SLAB_BYTES):
         seen = Tally()
         for rows, buckets in _grams(texts[some]):
-            pairs = np.sort((rows + some.start) << _HASH_BITS | buckets)
+            wanted = slice(None) if is_feature is None else np.flatnonzero(is_feature[buckets])
+            pairs = np.sort((rows[wanted] + some.start) << _HASH_BITS | buckets[wanted])
             equal = runs(pairs)
             seen.add(pairs[equal[:-1]], np.diff(equal))
-        yield seen.keys >> _HASH_BITS, seen.keys & (_BUCKETS - 1), seen.counts
+        yield *np.divmod(seen.keys, _BUCKETS), np.minimum(seen.counts, _SATURATION)
 
 
 def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -255,9 +275,5 @@ def _hashed(points: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndar
     return np.concatenate(found), np.concatenate(buckets)
 
 
-def _length_scale(grams: np.ndarray) -> np.ndarray:
-    return np.sqrt(_GRAMS_ASSUMED / (grams + _GRAMS_ASSUMED))
-
-
 def _logistic(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
