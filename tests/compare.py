@@ -28,6 +28,12 @@ def sql_rows(data_dir: str, text: str) -> list[tuple]:
         return database.sql(plain_sql.with_dependencies(text)).fetchall()
 
 
+def stored_rows(folder: str | Path) -> list[tuple]:
+    """What another tool finds that reads every Parquet file under `folder`, at any depth."""
+    with duckdb.connect() as database:
+        return database.read_parquet(f"{folder}/**/*.parquet", hive_partitioning=False).fetchall()
+
+
 def assert_matches_sql(
     df: DataFrame, data_dir: str, statement: str, ordered: bool = False, rows: list | None = None
 ) -> None:

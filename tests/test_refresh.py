@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_matches_sql, assert_rows, sql_rows
+from tests.compare import assert_matches_sql, assert_rows, sql_rows, stored_rows
 from tests.shops import awkward_shop, write_shop
 from tillwise import cli, plain_sql
 from tillwise.cleaning.legacy import clean_legacy_customers
@@ -20,6 +20,7 @@ from tillwise.plans.refresh import STAGES, run_pipeline
 from tillwise.plans.release import CHECKS, FailedChecksError, Releases
 from tillwise.revenue.series import lengthen_by_month
 from tillwise.sources import files
+from tillwise.sources.partitions import read_rows
 from tillwise.sources.schemas import SchemaError
 from tillwise.sources.shop import Shop
 from tillwise.sources.store import MissingTableError, OutputFolder, read_stage
@@ -205,32 +206,47 @@ def test_every_saved_table_equals_the_plain_sql_of_its_name(spark, awkward_dir,
 
 
 class TestLoads:
-    def test_deliveries_merge_in_any_order_and_twice(self, spark, awkward_dir, tmp_path):
-        shop = Shop(spark, awkward_dir)
-        table = loads.open_catalog(spark, tmp_path, shop.catalog)
-        for load, files in enumerate(["4", "[12]", "3|a4"]):
-            loads.merge_deliveries(
-                table, shop.drops.filter(F.col("file_name").rlike(files)), str(load)
-            )
-        assert_matches_sql(table.read(), awkward_dir, plain_sql.statement("catalog_upsert"))
-
-    def test_merging_the_same_export_again_changes_nothing(self, spark, awkward_dir, tmp_path):
+    @pytest.fixture
+    def path(self, tmp_path) -> str:
+        return f"{tmp_path}/table"
+
+    @pytest.fixture
+    def assert_holds(self, spark, path):
+        def compare(data_dir: str, name: str) -> None:
+            assert_matches_sql(read_rows(spark, path), data_dir, plain_sql.statement(name))
+            assert_rows(read_rows(spark, path), stored_rows(path))
+
+        return compare
+
+    def test_deliveries_merge_in_any_order_and_twice(self, spark, awkward_dir, path, assert_holds):
         shop = Shop(spark, awkward_dir)
-        table = loads.open_customers(spark, tmp_path, shop.customers)
-        for load in ("first", "again"):
-            assert loads.merge_legacy_customers(table, clean_legacy_customers(shop.legacy), load)
-        assert_matches_sql(table.read(), awkward_dir, plain_sql.statement("legacy_customer_merge"))
+        for names in ["4", "[12]", "3|a4"]:
+            loads.start_catalog(shop.catalog, path)
+            loads.merge_deliveries(shop.drops.filter(F.col("file_name").rlike(names)), path)
+        assert_holds(awkward_dir, "catalog_upsert")
 
-    def test_late_orders_rewrite_only_their_month_and_count_once(self, spark, tiny_dir, tmp_path):
-        shop = Shop(spark, tiny_dir)
-        table = loads.open_category_revenue(spark, tmp_path)
+    def test_the_same_export_again_changes_nothing(self, spark, awkward_dir, path, assert_holds):
+        shop = Shop(spark, awkward_dir)
+        loads.start_people(shop.customers, path)
+        for _ in range(2):
+            loads.merge_legacy_customers(clean_legacy_customers(shop.legacy), path)
+        assert_holds(awkward_dir, "legacy_customer_merge")
+
+    def test_late_orders_rewrite_only_their_month_and_count_once(
+        self, spark, tiny_dir, path, assert_holds
+    ):
+        shop, listings = Shop(spark, tiny_dir), []
         is_late = F.expr("date(order_date) BETWEEN DATE '2023-05-01' AND DATE '2023-05-15'")
         for load, arrived in [("first", ~is_late), ("late", is_late), ("late", is_late)]:
-            loads.merge_orders(table, shop.orders.filter(arrived), shop.items, shop.products, load)
-        rewritten = spark.read.parquet(str(next(tmp_path.glob("*-late"))))
-        assert {str(row.month_start) for row in rewritten.collect()} == {"2023-05-01"}
-        stored = table.read().withColumns({c: F.col(c).cast("double") for c in ("gross", "net")})
-        assert_matches_sql(stored, tiny_dir, plain_sql.statement("incremental_category_revenue"))
+            loads.merge_orders(shop.orders.filter(arrived), shop.items, shop.products, path, load)
+            listings.append(set(Path(path).glob("*/*.parquet")))
+        assert {file.parent.name for file in listings[0] ^ listings[-1]} == {"block=202305"}
+        assert_holds(tiny_dir, "incremental_category_revenue")
+
+    def test_a_load_name_cannot_leave_the_folder(self, spark, tiny_dir, path):
+        shop = Shop(spark, tiny_dir)
+        with pytest.raises(ValueError, match="load name"):
+            loads.merge_orders(shop.orders, shop.items, shop.products, path, "../other")
 
 
 @pytest.mark.usefixtures("spark")

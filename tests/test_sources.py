@@ -6,15 +6,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_rows
-from tillwise.sources import files
-from tillwise.sources.batch_log import BatchLog
+from tests.compare import assert_rows, stored_rows
+from tillwise.sources import files, partitions
 from tillwise.sources.csv_files import scan_csv
-from tillwise.sources.keyed_table import KeyedTable
 from tillwise.sources.schemas import SchemaError
 from tillwise.sources.scratch import materialize, release, scratch_scope, shared_folder
 from tillwise.sources.shop import Shop, scan_tables
-from tillwise.sources.store import MissingTableError, OutputFolder, read_stage, write_table
+from tillwise.sources.store import MissingTableError, OutputFolder, Sifted, read_stage, write_table
 
 
 class TestShop:
@@ -180,54 +178,59 @@ class TestScratch:
         assert [files.exists(spark, path) for path in saved] == [True, True, False, False]
 
 
-class TestKeyedTable:
+class TestPartitions:
     @pytest.fixture
-    def rows(self, frame):
-        return lambda *pairs: frame("key string, n bigint", pairs)
-
-    def test_loads_insert_replace_and_remove(self, spark, rows, tmp_path):
-        table = KeyedTable(spark, tmp_path, ["key"])
-        table.upsert(rows(("a", 1), ("b", 1), (None, 1)), "first")
-        table.upsert(rows(("a", 0), (None, 2), ("c", None)), "second", remove_where=F.col("n") == 0)
-        assert_rows(table.read(), [("b", 1), (None, 2), ("c", None)])
-
-    def test_a_repeated_load_is_skipped_even_after_a_snapshot(self, spark, rows, tmp_path):
-        table = KeyedTable(spark, tmp_path, ["key"], max_loads=2)
-        assert all(table.accumulate(rows((None, 1), (f"k{n}", n)), n) for n in range(4))
-        assert not table.accumulate(rows((None, 1)), 1)
-        assert_rows(table.read(), [(None, 4), *((f"k{n}", n) for n in range(4))])
-        folders = {Path(name).parent.name for name in table.read().inputFiles()}
-        assert {folder.partition("-")[2] for folder in folders} == {"snapshot", "load-3"}
-
-    def test_a_load_that_fails_leaves_the_table_as_it_was(self, spark, rows, tmp_path):
-        table = KeyedTable(spark, tmp_path, ["key"])
-        table.upsert(rows(("a", 1)), "first")
+    def path(self, tmp_path) -> str:
+        return f"{tmp_path}/table"
+
+    @pytest.fixture
+    def upsert(self, frame, path):
+        schema = "key string, n bigint, block int"
+        return lambda *rows: partitions.upsert(frame(schema, rows), path, ["key"])
+
+    def test_a_load_rewrites_only_the_partitions_that_it_touches(self, spark, path, upsert):
+        upsert(("a", 1, 1), ("b", 1, 2), (None, 1, 1))
+        untouched = set(Path(path, "block=2").iterdir())
+        for _ in range(2):
+            upsert((None, 2, 1), ("c", None, 3))
+        assert_rows(stored_rows(path), [("a", 1), ("b", 1), (None, 2), ("c", None)])
+        assert_rows(partitions.read_rows(spark, path), stored_rows(path))
+        assert set(Path(path, "block=2").iterdir()) == untouched
+
+    def test_a_table_without_rows_still_has_its_columns(self, spark, path, upsert):
+        upsert()
+        assert partitions.read_rows(spark, path).columns == ["key", "n"] and not stored_rows(path)
+        upsert(("a", 1, 0))
+        assert stored_rows(path) == [("a", 1)]
+
+    def test_a_load_that_fails_leaves_the_table_as_it_was(self, spark, path, upsert):
+        upsert(("a", 1, 1))
         failing = spark.range(9).selectExpr(
-            "'a' AS key", "if(id = 8, raise_error('lost'), id) AS n"
+            "'a' AS key", "if(id = 8, raise_error('lost'), id) AS n", "1 AS block"
         )
         with pytest.raises(Exception, match="lost"):
-            table.upsert(failing, "second")
-        assert_rows(table.read(), [("a", 1)])
-        assert table.upsert(rows(("a", 2)), "second")
-        assert_rows(table.read(), [("a", 2)])
-
-    def test_a_load_name_cannot_leave_the_folder(self, spark, rows, tmp_path):
-        with pytest.raises(ValueError):
-            KeyedTable(spark, tmp_path, ["key"]).upsert(rows(), "../other")
-
-
-def test_a_batch_is_logged_once(spark, tmp_path):
-    log = BatchLog(spark, tmp_path)
-    for batch_id in (0, 1, 1):
-        log.append(spark.range(batch_id, batch_id + 1), batch_id)
-    assert_rows(log.read(), [(0,), (1,)])
-
-
-def test_a_long_log_is_read_from_a_few_compacted_folders(spark, tmp_path):
-    log = BatchLog(spark, tmp_path)
-    for batch_id in range(18):
-        log.append(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
-    assert_rows(log.read(), [(n,) for n in range(18)])
-    assert {int(Path(name).parent.name[-2:]) for name in log.read().inputFiles()} == {7, 15, 16, 17}
-    with pytest.raises(ValueError, match="cannot follow"):
-        log.append(spark.range(1), 19)
+            partitions.upsert(failing, path, ["key"])
+        assert stored_rows(path) == [("a", 1)]
+        upsert(("a", 2, 1))
+        assert stored_rows(path) == [("a", 2)]
+
+    def test_a_stop_while_partitions_are_swapped_loses_no_rows(self, path, upsert, monkeypatch):
+        def empty_the_partition_and_stop(rows, table):
+            write_table(rows.drop("block").limit(0), f"{table}/block=1")
+            raise RuntimeError("cluster lost")
+
+        upsert(("a", 1, 1), ("b", 1, 1))
+        with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="cluster lost"):
+            patch.setattr(partitions, "overwrite_blocks", empty_the_partition_and_stop)
+            upsert(("a", 2, 1))
+        upsert(("c", 3, 2))
+        assert_rows(stored_rows(path), [("a", 2), ("b", 1), ("c", 3)])
+
+
+def test_one_write_replaces_two_tables_even_if_one_gets_no_rows(spark, tmp_path):
+    out = OutputFolder(spark, tmp_path)
+    for bound, low, high in [(2, [0, 1], [2]), (9, [0, 1, 2], [])]:
+        out.save("low", Sifted(spark.range(3).withColumn("up", F.col("id") >= bound), "up", "high"))
+        for name, ids in {"low": low, "high": high}.items():
+            assert_rows(OutputFolder(spark, tmp_path).read(name), [(id,) for id in ids])
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["high", "low"]

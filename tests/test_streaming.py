@@ -3,28 +3,25 @@
 import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.compare import assert_matches_sql, assert_rows
+from tests.compare import assert_matches_sql, assert_rows, stored_rows
 from tests.shops import awkward_shop, write_rows
 from tillwise import cli, plain_sql
 from tillwise.cleaning.shop import CleanedShop
-from tillwise.sources import batch_log
-from tillwise.sources.batch_log import BatchLog
-from tillwise.sources.keyed_table import KeyedTable
+from tillwise.sources import files
 from tillwise.streaming.jobs import STREAMS
 from tillwise.streaming.products import low_stock_job
 from tillwise.streaming.runtime import StreamJob, read_inbox
 
 
-def crashing_after_its_write(job: StreamJob) -> StreamJob:
-    def store(batch, batch_id):
-        job.store(batch, batch_id)
-        raise RuntimeError("stopped before the batch was acknowledged")
-
-    return StreamJob(job.changes, job.folder, store, job.read)
+def forget_acknowledgements(job: StreamJob) -> None:
+    """Leave every query as if it had stopped just after writing its first batch."""
+    for commit in Path(job.folder).glob("checkpoint/*/commits/*"):
+        commit.unlink()
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -38,10 +35,12 @@ def test_shuffled_arrivals_and_a_crash_change_nothing(spark, awkward_dir, tmp_pa
             write_rows(inbox / table / f"{half}.parquet", table, tables[table][half::2])
         return wiring.attach(CleanedShop(spark, awkward_dir), str(inbox), str(tmp_path / "job"))
 
-    with pytest.raises(StreamingQueryException, match="acknowledged"):
-        crashing_after_its_write(deliver(0)).catch_up()
+    job = deliver(0)
+    job.catch_up(state_partitions=2)
+    forget_acknowledgements(job)
     job = deliver(1)
     job.catch_up()
+    assert_rows(job.read(), stored_rows(tmp_path / "job" / "table"))
     # Which of a line's postings comes first depends on the order of arrival.
     columns = "COLUMNS(lambda name: name <> 'order_item_id')"
     statement = f"SELECT {columns} FROM ({plain_sql.statement(f'stream_{name}')})"
@@ -86,66 +85,55 @@ def test_a_stored_table_may_grow_under_a_running_stream(spark, tmp_path, name):
     arrive(0)
     arrive(1)
     job = STREAMS[name].attach(CleanedShop(spark, tmp_path), f"{tmp_path}/inbox", f"{tmp_path}/job")
-    running = job.start(state_partitions=2, processingTime="100 milliseconds")
+    job.catch_up(state_partitions=2)
+    running = job.start(processingTime="100 milliseconds")
     try:
         for number in range(2, len(arrivals)):
-            running.processAllAvailable()
             arrive(number)
-        running.processAllAvailable()
+            for query in running:
+                query.processAllAvailable()
     finally:
-        running.stop()
+        for query in running:
+            query.stop()
     assert_rows(job.read(), [expected[name]])
 
 
-def scanned_rows(df) -> int:
-    """Run `df` and count the rows that came out of Parquet files, before any filter."""
-
-    def count(node) -> int:
-        if node.nodeName().startswith("Scan parquet"):
-            return node.metrics().apply("numOutputRows").value()
-        return sum(count(node.children().apply(n)) for n in range(node.children().size()))
-
-    df.collect()
-    return count(df._jdf.queryExecution().executedPlan())
+def test_a_stop_between_two_files_of_a_batch_doubles_nothing(spark, tmp_path, monkeypatch):
+    def move_one_file_and_stop(_, staged: str, table: str) -> None:
+        first, _ = Path(staged).glob("part-*")
+        Path(table).mkdir()
+        first.rename(Path(table, first.name))
+        raise RuntimeError("cluster lost")
 
+    write_rows(tmp_path / "order_items" / "0.parquet", "order_items", [*map(line, range(50))])
+    job = STREAMS["clean_order_items"].attach(CleanedShop(spark, ""), tmp_path, f"{tmp_path}/job")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost"):
+        patch.setattr(files, "hand_over_parts", move_one_file_and_stop)
+        job.catch_up(state_partitions=2)
+    job.catch_up()
+    assert_rows(stored_rows(tmp_path / "job" / "table"), [(*line(n), False, 10) for n in range(50)])
 
-# The late row touches one order, or a customer with 29 visits and thrice 29 filed orders that day.
-@pytest.mark.parametrize(
-    ("name", "touched"), [("daily_revenue", 1), ("rfm_features", 1), ("session_conversion", 116)]
-)
-def test_a_small_late_batch_reads_only_what_it_touches(
-    spark, configured, tmp_path, monkeypatch, name, touched
-):
-    history, look_up, lookups = 150_000, batch_log.rows_with_keys, []
-
-    def measure(table, keys):
-        with configured({"spark.sql.adaptive.enabled": "false"}):
-            found = look_up(table, spark.createDataFrame(keys.toArrow()))
-            lookups.append((table.count(), scanned_rows(found), found.count()))
-        return look_up(table, keys)
 
-    monkeypatch.setattr(batch_log, "rows_with_keys", measure)
-    for number, ids in enumerate([range(history), [7, history + 9_000]], start=1):
+@pytest.mark.parametrize("name", ["daily_revenue", "rfm_features", "session_conversion"])
+def test_a_small_late_batch_reads_and_rewrites_only_what_it_touches(spark, tmp_path, name):
+    def deliver(number: int, ids) -> StreamJob:
         tables = {
             "shop_orders": [order(n) for n in ids],
-            "order_items": [line(n, number) for n in ids if name != "session_conversion"],
-            "web_sessions": [visit(n, number) for n in ids if name == "session_conversion"],
+            "order_items": [line(n, number) for n in ids],
+            "web_sessions": [visit(n, number) for n in ids],
         }
         for table, rows in tables.items():
             folder = f"inbox/{table}" if table in STREAMS[name].streamed else f"{table}.parquet"
             write_rows(tmp_path / folder / f"{number}.parquet", table, rows)
         shop = CleanedShop(spark, tmp_path)
-        STREAMS[name].attach(shop, f"{tmp_path}/inbox", f"{tmp_path}/job").catch_up()
-    ((logged, scanned, recounted),) = lookups
-    assert logged >= history and 0 < scanned < logged / 5 and recounted == touched
-
+        return STREAMS[name].attach(shop, f"{tmp_path}/inbox", f"{tmp_path}/job")
 
-def test_a_few_stored_customers_are_found_without_reading_them_all(spark, configured, tmp_path):
-    table = KeyedTable(spark, tmp_path, ["id"], sorted_by_id=True)
-    table.upsert(spark.range(400_000).repartition(2), "history")
-    with configured({"spark.sql.adaptive.enabled": "false"}):
-        found = table.read(only=spark.range(7, 9))
-        assert found.count() == 2 and scanned_rows(found) <= 40_000
+    deliver(1, range(0, 150_000, 7)).catch_up(state_partitions=2)
+    history = set(tmp_path.glob("job/**/*.parquet"))
+    finished = deliver(2, [7]).catch_up()
+    assert all(0 < query.lastProgress.numInputRows < 100 for query in finished)
+    (rewritten,) = {file.parent for file in history if not file.exists()}
+    assert rewritten.parent.name == "table" and len([*rewritten.parent.glob("block=*")]) > 3
 
 
 def test_the_low_stock_list_follows_changed_reorder_points(spark, frame, tmp_path):
@@ -186,5 +174,4 @@ def test_the_stream_command_quarantines_invalid_reviews(spark, empty_dir, tmp_pa
     write_rows(tmp_path / "reviews" / "today.parquet", "reviews", rows)
     places = ["--source", empty_dir, "--inbox", str(tmp_path), "--out", f"{tmp_path}/out"]
     assert cli.main(["stream", "product_ratings", *places]) == 0
-    quarantine = BatchLog(spark, f"{tmp_path}/out/product_ratings/quarantine").read()
-    assert_rows(quarantine.select("review_id"), [(2,), (3,)])
+    assert_rows(stored_rows(f"{tmp_path}/out/product_ratings/quarantine"), rows[1:])

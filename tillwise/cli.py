@@ -92,7 +92,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring a stored table up to date with the files that have landed in an inbox."""
     job = STREAMS[args.name].attach(_shop(spark, args), args.inbox, f"{args.out}/{args.name}")
     if args.every:
-        job.start(processingTime=args.every).awaitTermination()
+        job.start(processingTime=args.every)
+        spark.streams.awaitAnyTermination()
     else:
         job.catch_up()
         _show(job.read())

@@ -1,9 +1,11 @@
 """Stored tables that are kept current load by load instead of being rebuilt.
 
-Every merge takes the name of its load. A name that the table has seen is skipped, so a job that
-stopped can simply be run again.
+Each is a folder of partitioned Parquet, of which a load rewrites only the partitions that it
+changes. Applying a load twice changes nothing, so a job that stopped can simply be run again.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,39 +13,55 @@ from tillwise.cleaning.catalog import current_listings
 from tillwise.cleaning.deliveries import accepted_rows, parse_deliveries, recency
 from tillwise.cleaning.tables import per_order
 from tillwise.functions.dates import month_start
-from tillwise.functions.money import is_sale, line_amount, total
+from tillwise.functions.money import as_double, is_sale, line_amount, total
 from tillwise.functions.text import match_key, null_if_empty
 from tillwise.operators.dedup import keep_best
 from tillwise.operators.keys import distinct_keys
 from tillwise.operators.skew import lookup
 from tillwise.revenue.sales import dated, with_category, with_order
-from tillwise.sources.keyed_table import KeyedTable
-from tillwise.sources.scratch import materialize
+from tillwise.sources import files, partitions
+from tillwise.sources.scratch import materialize, scratch_scope
+from tillwise.sources.store import OutputFolder
 
-_FIRST_LOAD = "initial"
+_CATALOG_KEY = ("product_id",)
+_PEOPLE_KEY = ("source", "source_id")
 _CONTACT_DETAILS = ("name", "email", "city", "signup_date")
+_LOAD_NAME = re.compile(r"[\w.-]+")
+
+
+def _start(rows: DataFrame, path: str, key: tuple[str, ...]) -> None:
+    if not files.is_complete(rows.sparkSession, path):
+        partitions.overwrite_blocks(rows.select("*", partitions.key_block(*key)), path)
+
+
+def _stored(spark: SparkSession, path: str) -> DataFrame:
+    partitions.finish_upsert(spark, path)
+    return partitions.read_rows(spark, path)
+
+
+def _merge(changes: DataFrame, path: str, key: tuple[str, ...]) -> None:
+    with scratch_scope():
+        changes = materialize(changes.select("*", partitions.key_block(*key)), "changes")
+        partitions.upsert(changes, path, key)
 
 
-def open_catalog(spark: SparkSession, path: str, catalog: DataFrame) -> KeyedTable:
-    """The stored supplier catalog, which starts from the full `catalog` if it is new."""
-    table = KeyedTable(spark, path, ["product_id"], sorted_by_id=True)
+def start_catalog(catalog: DataFrame, path: str) -> None:
+    """Store the supplier's full `catalog` as the table at `path`, unless there already is one."""
     undelivered = {"file_date": F.lit(None).cast("date"), "line_id": F.lit(None).cast("bigint")}
-    table.upsert(current_listings(catalog).withColumns(undelivered), _FIRST_LOAD)
-    return table
+    _start(current_listings(catalog).withColumns(undelivered), path, _CATALOG_KEY)
 
 
-def merge_deliveries(table: KeyedTable, drops: DataFrame, load: str) -> bool:
+def merge_deliveries(drops: DataFrame, path: str) -> None:
     """Merge raw delivery lines. Only a line newer than the stored one counts, in any order."""
-    delivered = materialize(accepted_rows(parse_deliveries(drops)), "delivered")
-    rivals = table.read(only=delivered).withColumn("stored", F.lit(True))
-    rivals = rivals.unionByName(delivered.withColumn("stored", F.lit(False)))
-    winners = keep_best(rivals, F.col("product_id"), F.struct(recency(), "stored"))
-    return table.upsert(winners.filter(~F.col("stored")).drop("stored"), load)
+    delivered = accepted_rows(parse_deliveries(drops)).withColumn("stored", F.lit(False))
+    stored = _stored(drops.sparkSession, path).withColumn("stored", F.lit(True))
+    priority = F.struct(recency(), "stored")
+    winners = keep_best(stored.unionByName(delivered), F.col("product_id"), priority)
+    _merge(winners.filter(~F.col("stored")).drop("stored"), path, _CATALOG_KEY)
 
 
-def open_customers(spark: SparkSession, path: str, customers: DataFrame) -> KeyedTable:
-    """The stored table of people from all systems, which starts from the shop's `customers`."""
-    table = KeyedTable(spark, path, ["source", "source_id"])
+def start_people(customers: DataFrame, path: str) -> None:
+    """Store the shop's `customers` as the table of people from all systems, unless there is one."""
     accounts = customers.select(
         F.lit("shop").alias("source"),
         F.col("customer_id").alias("source_id"),
@@ -51,18 +69,17 @@ def open_customers(spark: SparkSession, path: str, customers: DataFrame) -> Keye
         *_CONTACT_DETAILS,
         F.lit(None).cast("string").alias("marketing_segment"),
     )
-    table.upsert(accounts, _FIRST_LOAD)
-    return table
+    _start(accounts, path, _PEOPLE_KEY)
 
 
-def merge_legacy_customers(table: KeyedTable, people: DataFrame, load: str) -> bool:
+def merge_legacy_customers(people: DataFrame, path: str) -> None:
     """Merge the cleaned legacy `people` by email, case and padding aside.
 
     A matching account has its gaps filled and keeps every value that it had. People without an
     account are inserted.
     """
-    accounts = table.read().filter(F.col("source") == "shop").withColumn("address", _address())
-    people = people.withColumn("address", _address())
+    accounts = _stored(people.sparkSession, path).filter(F.col("source") == "shop")
+    accounts, people = (rows.withColumn("address", _address()) for rows in (accounts, people))
     latest = keep_best(people.dropna(subset="address"), F.col("address"), F.col("row_id"))
     matches = latest.select("address", F.struct("*").alias("person"))
     enriched = lookup(accounts, matches, "address").select(
@@ -79,34 +96,49 @@ def merge_legacy_customers(table: KeyedTable, people: DataFrame, load: str) -> b
         *_CONTACT_DETAILS,
         "marketing_segment",
     )
-    return table.upsert(enriched.unionByName(newcomers), load)
+    _merge(enriched.unionByName(newcomers), path, _PEOPLE_KEY)
 
 
 def _address() -> Column:
     return null_if_empty(match_key("email"))
 
 
-def open_category_revenue(spark: SparkSession, path: str) -> KeyedTable:
-    """The stored order count and exact gross and net revenue per month and category."""
-    return KeyedTable(spark, path, ["month_start", "category"])
-
-
 def merge_orders(
-    table: KeyedTable, orders: DataFrame, items: DataFrame, products: DataFrame, load: str
-) -> bool:
-    """Add newly arrived `orders` and their raw `items` to the months that they fall in.
+    orders: DataFrame, items: DataFrame, products: DataFrame, path: str, load: str
+) -> None:
+    """Add new `orders` and their raw `items` to the table of revenue per month and category.
 
-    An order arrives in one load with all its lines, so even the distinct order counts add up.
+    An order arrives in one load with all its lines, so even the distinct order counts add up. The
+    exact sums of each load are kept under its name in `<path>.loads`, and the months that it
+    touches are added up from there. A name that is already there counts once.
     """
-    increments = (
+    if not _LOAD_NAME.fullmatch(load):
+        raise ValueError(f"A load name takes letters, digits, '_', '.' and '-', not {load!r}")
+    spark, loads = orders.sparkSession, OutputFolder(orders.sparkSession, f"{path}.loads")
+    if not loads.has(f"load={load}"):
+        loads.save(f"load={load}", _monthly_sums(orders, items, products))
+    complete = map(loads.path, files.complete_children(spark, loads.root))
+    months = (
+        spark.read.parquet(*complete)
+        .filter(partitions.in_blocks_of(loads.read(f"load={load}")))
+        .groupBy("month_start", "category", partitions.BLOCK)
+        .agg(
+            F.sum("order_count").alias("order_count"),
+            *(as_double(F.sum(name)).alias(name) for name in ("gross", "net")),
+        )
+    )
+    partitions.overwrite_blocks(months, path)
+
+
+def _monthly_sums(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    return (
         per_order(items, lambda lines: with_order(lines, dated(orders)))
-        .withColumn("month_start", month_start("order_date"))
         .transform(with_category, products)
-        .groupBy(*table.keys)
+        .groupBy(month_start("order_date").alias("month_start"), "category")
         .agg(
             F.count_distinct("order_id").alias("order_count"),
             total(line_amount(), is_sale()).alias("gross"),
             total(line_amount()).alias("net"),
         )
+        .select("*", partitions.month_block("month_start"))
     )
-    return table.accumulate(increments, load)

@@ -1,7 +1,7 @@
 """Whole jobs, run on a folder of raw tables. They save under `out_dir`, or a scratch folder.
 
 The last three backfill a stored table. Running one again into the same folder finishes the loads
-that are missing and skips the others; data that comes later goes through `tillwise.plans.loads`.
+that are missing and doubles none; data that comes later goes through `tillwise.plans.loads`.
 """
 
 from collections.abc import Sequence
@@ -14,7 +14,6 @@ from tillwise.cleaning.legacy import clean_legacy_customers
 from tillwise.cleaning.tables import LINE_IDENTITY
 from tillwise.functions.dates import midnight
 from tillwise.operators.arrival import split_at, split_at_share
-from tillwise.operators.tidy import cast_to_double
 from tillwise.plans import loads
 from tillwise.plans.export import export_manifest
 from tillwise.plans.insights import INSIGHTS
@@ -25,6 +24,7 @@ from tillwise.plans.release import Releases
 from tillwise.plans.report_pack import save_report_pack
 from tillwise.plans.stage import Run, Stage
 from tillwise.plans.update import ARRIVING_TABLES, update_run
+from tillwise.sources.partitions import read_rows
 from tillwise.sources.scratch import materialize
 from tillwise.sources.shop import Shop
 from tillwise.sources.store import OutputFolder
@@ -114,23 +114,22 @@ def sql_report_pack(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def catalog_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the supplier's catalog, then merge all delivered files into it in two loads."""
-    shop = Shop(spark, data_dir)
-    table = loads.open_catalog(spark, OutputFolder(spark, out_dir).path("catalog"), shop.catalog)
+    shop, path = Shop(spark, data_dir), OutputFolder(spark, out_dir).path("catalog")
+    loads.start_catalog(shop.catalog, path)
     # The order of loads does not matter, so a hash of its name can assign each whole file to one.
-    for number, files in enumerate(split_at(shop.drops, F.xxhash64("file_name"), [F.lit(0)])):
-        loads.merge_deliveries(table, files, f"backfill-{number}")
-    return table.read()
+    for files in split_at(shop.drops, F.xxhash64("file_name"), [F.lit(0)]):
+        loads.merge_deliveries(files, path)
+    return read_rows(spark, path)
 
 
 def legacy_customer_merge(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Store the shop's customers, then merge the people of the old system into that table."""
-    shop = Shop(spark, data_dir)
-    table = loads.open_customers(spark, OutputFolder(spark, out_dir).path("people"), shop.customers)
-    people = materialize(clean_legacy_customers(shop.legacy), "legacy")
-    loads.merge_legacy_customers(table, people, "legacy-export")
-    return table.read()
+    shop, path = Shop(spark, data_dir), OutputFolder(spark, out_dir).path("people")
+    loads.start_people(shop.customers, path)
+    loads.merge_legacy_customers(materialize(clean_legacy_customers(shop.legacy), "legacy"), path)
+    return read_rows(spark, path)
 
 
 def incremental_category_revenue(
@@ -142,12 +141,11 @@ def incremental_category_revenue(
     """Build up monthly category revenue from the orders recorded by each date, then the rest."""
     shop = Shop(spark, data_dir)
     path = OutputFolder(spark, out_dir).path("monthly_category_revenue")
-    table = loads.open_category_revenue(spark, path)
     arrival_times = shop.orders.select("order_id", "recorded_at")
     posted = shop.items.select(*LINE_IDENTITY)
     lines = materialize(posted.join(arrival_times, "order_id"), "arrivals")
     bounds = [midnight(day) for day in load_dates]
     arrivals = (split_at(df, F.col("recorded_at"), bounds) for df in (shop.orders, lines))
     for name, orders, items in zip([*map(str, load_dates), "rest"], *arrivals):
-        loads.merge_orders(table, orders, items, shop.products, name)
-    return cast_to_double(table.read(), "gross", "net")
+        loads.merge_orders(orders, items, shop.products, path, name)
+    return read_rows(spark, path)

@@ -39,9 +39,9 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/{SUCCESS_FILE}")
 
 
-def children(spark: SparkSession, folder: str) -> list[str]:
+def children(spark: SparkSession, folder: str, like: str = "*") -> list[str]:
     """The sorted names of what lies directly inside `folder`, if there is such a folder."""
-    file_system, pattern = _locate(spark, f"{folder}/*")
+    file_system, pattern = _locate(spark, f"{folder}/{like}")
     return sorted(child.getPath().getName() for child in file_system.globStatus(pattern) or [])
 
 

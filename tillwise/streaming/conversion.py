@@ -1,83 +1,70 @@
 """Live visits matched with live orders.
 
-A stream-to-stream join would pair each of a busy customer's visits with each of their orders.
+Joining the two as they are would pair each of a busy customer's visits with each of their orders.
 But a visit is followed by an order within a day exactly if the customer's last order of that day
-is not before it, or their first order of the next day is at most a day after it. So two times
-per customer and day stand in for all the orders. They are logged with the visits, sorted by day.
-A batch recounts only the customers and days that it touches, whichever side arrived first, and
-adds the differences to the table.
+is not before it, or their first order of the next day is at most a day after it. So each batch of
+orders is reduced to those two times per customer and day, and the join is on both. That also
+spreads a busy customer over as many keys as there are days.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import day_of
 from tillwise.functions.money import ratio
-from tillwise.operators.skew import lookup
-from tillwise.sources.batch_log import BatchLog
-from tillwise.sources.keyed_table import KeyedTable
+from tillwise.sources.partitions import month_block
 from tillwise.streaming.runtime import StreamJob, first_sightings
 
-_KEY = ["day", "customer_id"]
+_VISIT = ["session_id", "customer_id", "session_date", "device"]
+_MEETING = ["customer_id", "session_day"]
+_CELL = ["session_day", "device"]
 
 
 def session_conversion_job(sessions: DataFrame, orders: DataFrame, folder: str) -> StreamJob:
     """Keep, per day and device, the share of visits that an order follows within 24 hours."""
-    table = KeyedTable(sessions.sparkSession, f"{folder}/table", ["session_day", "device"])
-    log = BatchLog(sessions.sparkSession, f"{folder}/events", sorted_by="day")
-    visits = sessions.selectExpr("session_id", "customer_id", "session_date AS at", "device")
-    visits = first_sightings(visits.dropna(subset="at"), visits.columns).drop("session_id")
-    purchases = orders.selectExpr("customer_id", "order_date AS at", "false AS is_visit").dropna()
-    # An order is filed under both days whose visits it can convert.
-    events = visits.withColumns({"is_visit": F.lit(True), "day": _own_day()}).unionByName(
-        purchases.withColumn("day", F.explode(F.array(_own_day(), _own_day() - 1))),
-        allowMissingColumns=True,
+    job = StreamJob(sessions.sparkSession, folder)
+    arrivals = first_sightings(sessions.dropna(subset="session_date"), _VISIT).unionByName(
+        orders.select("customer_id", "order_date").dropna(), allowMissingColumns=True
     )
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        identified = batch.dropna(subset="customer_id")
-        log.append(identified, batch_id)
-        earlier = log.matching(identified.select(*_KEY), batch_id, like=batch)
-        table.accumulate(_differences(earlier, batch), batch_id)
-
-    def read() -> DataFrame:
-        rate = ratio("converted_sessions", "session_count")
-        return table.read().withColumn("conversion_rate", rate)
-
-    return StreamJob(events, folder, store, read)
-
-
-def _own_day() -> Column:
-    return F.unix_date(day_of("at"))
-
-
-def _differences(earlier: DataFrame, batch: DataFrame) -> DataFrame:
-    """What `batch` adds to the counts, given the `earlier` events of its customers and days."""
-    at, is_old, is_that_day = F.col("at"), F.col("is_old"), F.col("day") == _own_day()
-    events = batch.withColumn("is_old", F.lit(False)).unionByName(
-        earlier.withColumn("is_old", F.lit(True))
-    )
-
-    def nearest(among: Column) -> Column:
-        return F.struct(
-            F.max(F.when(among & is_that_day, at)).alias("last_that_day"),
-            F.min(F.when(among & ~is_that_day, at)).alias("first_next_day"),
+    events = job.append_updates("events", arrivals, _visits_and_nearest_orders)
+    visits = events.filter(F.isnotnull("session_id")).select(*_VISIT, "session_day")
+    nearest = events.filter(F.isnull("session_id")).select(*_MEETING, "that_day", "next_day")
+
+    start = F.col("session_date")
+    converts = (F.col("that_day") >= start) | (F.col("next_day") - start <= timedelta(days=1))
+    matches = visits.dropna(subset="customer_id").join(nearest, _MEETING).filter(converts)
+    converted = job.append("converted", matches.select("session_id", *_CELL).dropDuplicates())
+
+    is_visit = F.col("is_visit")
+    totals = (
+        visits.select(*_CELL, F.lit(True).alias("is_visit"))
+        .union(converted.select(*_CELL, F.lit(False)))
+        .groupBy(*_CELL)
+        .agg(
+            F.count_if(is_visit).alias("session_count"),
+            F.count_if(~is_visit).alias("converted_sessions"),
         )
-
-    def converted(orders: str) -> Column:
-        in_time = F.col(f"{orders}.first_next_day") - at <= F.lit(timedelta(days=1))
-        return (F.col(f"{orders}.last_that_day") >= at) | in_time
-
-    nearest_orders = (
-        events.filter(~F.col("is_visit"))
-        .groupBy(*_KEY)
-        .agg(nearest(F.lit(True)).alias("all"), nearest(is_old).alias("old"))
+        .withColumn("conversion_rate", ratio("converted_sessions", "session_count"))
     )
-    gained = F.count_if(converted("all")) - F.count_if(is_old & converted("old"))
-    return (
-        lookup(events.filter("is_visit"), nearest_orders, _KEY, "left")
-        .groupBy(F.date_from_unix_date("day").alias("session_day"), "device")
-        .agg(F.count_if(~is_old).alias("session_count"), gained.alias("converted_sessions"))
+    job.upsert(totals, _CELL, month_block("session_day"))
+    return job
+
+
+def _visits_and_nearest_orders(arrivals: DataFrame) -> DataFrame:
+    """An order is filed under both days whose visits it can convert."""
+    placed, day = F.col("order_date"), day_of("order_date")
+    is_that_day = F.col("session_day") == day
+    nearest = (
+        arrivals.filter(placed.isNotNull())
+        .withColumn("session_day", F.explode(F.array(day, F.date_sub(day, 1))))
+        .groupBy(*_MEETING)
+        .agg(
+            F.max(F.when(is_that_day, placed)).alias("that_day"),
+            F.min(F.when(~is_that_day, placed)).alias("next_day"),
+        )
     )
+    visits = arrivals.filter(placed.isNull()).select(*_VISIT)
+    visits = visits.withColumn("session_day", day_of("session_date"))
+    return visits.unionByName(nearest, allowMissingColumns=True)

@@ -6,48 +6,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.cleaning.deliveries import accepted_rows, parse_deliveries
-from tillwise.functions.money import or_zero, ratio, total
+from tillwise.functions.money import ratio, total
 from tillwise.functions.ratings import has_valid_rating
 from tillwise.operators.sizing import input_bytes
 from tillwise.reports.standard import MIN_REVIEWS_TO_RANK
-from tillwise.sources.batch_log import BatchLog
-from tillwise.sources.keyed_table import KeyedTable
+from tillwise.sources.partitions import key_block
 from tillwise.sources.scratch import materialize, release
 from tillwise.streaming.runtime import StreamJob
 
+_LOW_STOCK = (
+    "product_id bigint, file_date date, stock_units bigint, "
+    "recommended_reorder_point bigint, shortfall bigint"
+)
 
-def product_ratings_job(reviews: DataFrame, folder: str) -> StreamJob:
-    """Keep each product's rating current, and put invalid reviews in `<folder>/quarantine`.
-
-    The stored counts and sums are the only state, so one query can feed both tables.
-    """
-    table = KeyedTable(reviews.sparkSession, f"{folder}/table", ["product_id"], sorted_by_id=True)
-    quarantine = BatchLog(reviews.sparkSession, f"{folder}/quarantine")
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        valid = has_valid_rating()
-        quarantine.append(batch.filter(~valid), batch_id)
-        increments = (
-            batch.dropna(subset="product_id")
-            .groupBy("product_id")
-            .agg(
-                F.count_if(valid).alias("review_count"),
-                F.count_if(~valid).alias("rejected_count"),
-                total("rating", valid).alias("rating_total"),
-            )
-        )
-        table.accumulate(increments, batch_id, keys=batch.dropna(subset="product_id"))
 
-    def read() -> DataFrame:
-        return table.read().select(
-            "product_id",
-            "review_count",
-            "rejected_count",
-            ratio("rating_total", "review_count").alias("avg_rating"),
-            (F.col("review_count") >= MIN_REVIEWS_TO_RANK).alias("rankable"),
+def product_ratings_job(reviews: DataFrame, folder: str) -> StreamJob:
+    """Keep each product's rating current, and put invalid reviews in `<folder>/quarantine`."""
+    job, valid = StreamJob(reviews.sparkSession, folder), has_valid_rating()
+    job.append("quarantine", reviews.filter(~valid))
+    totals = (
+        reviews.dropna(subset="product_id")
+        .groupBy("product_id")
+        .agg(
+            F.count_if(valid).alias("review_count"),
+            F.count_if(~valid).alias("rejected_count"),
+            ratio(total("rating", valid), F.count_if(valid)).alias("avg_rating"),
+            (F.count_if(valid) >= MIN_REVIEWS_TO_RANK).alias("rankable"),
         )
-
-    return StreamJob(reviews, folder, store, read)
+    )
+    job.upsert(totals, ["product_id"], key_block("product_id"))
+    return job
 
 
 def low_stock_job(
@@ -55,14 +43,10 @@ def low_stock_job(
 ) -> StreamJob:
     """Keep the list of products whose latest delivered stock is below their reorder point.
 
-    Each batch calls `reorder_points`. They are computed anew only if the files that they rest on
-    have changed, and then every product is judged again instead of just the delivered ones.
+    Each batch calls `reorder_points` and judges every product again. The points are computed anew
+    only if the files that they rest on have changed.
     """
-    table, stock = (
-        KeyedTable(drops.sparkSession, f"{folder}/{name}", ["product_id"])
-        for name in ("table", "stock")
-    )
-    points, sources = None, None
+    job, points, sources = StreamJob(drops.sparkSession, folder), None, None
     latest_stock = (
         accepted_rows(parse_deliveries(drops))
         .dropna(subset="stock_units")
@@ -71,20 +55,17 @@ def low_stock_job(
         .select("product_id", "latest.file_date", "latest.stock_units")
     )
 
-    def store(delivered: DataFrame, batch_id: int) -> None:
+    def running_low(stock: DataFrame) -> DataFrame:
         nonlocal points, sources
-        if table.has_load(batch_id):
-            return
-        stock.upsert(delivered, batch_id)
         current = reorder_points().select("product_id", "recommended_reorder_point")
         version = (set(current.inputFiles()), input_bytes(current))
         if version != sources:
-            stale, points = points, materialize(current, "points")
-            sources, delivered = version, stock.read()
+            stale, points, sources = points, materialize(current, "points"), version
             if stale is not None:
                 release(stale)
         shortfall = F.col("recommended_reorder_point") - F.col("stock_units")
-        changes = delivered.join(points, "product_id", "left").withColumn("shortfall", shortfall)
-        table.upsert(changes, batch_id, remove_where=or_zero("shortfall") <= 0)
+        judged = stock.join(points, "product_id").withColumn("shortfall", shortfall)
+        return judged.filter(F.col("shortfall") > 0)
 
-    return StreamJob(latest_stock, folder, store, table.read)
+    job.rebuild(latest_stock, running_low, _LOW_STOCK)
+    return job

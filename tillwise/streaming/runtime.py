@@ -1,23 +1,30 @@
-"""What the streaming jobs share: their source, their sink and their way to spot new keys.
+"""What the streaming jobs share: their source, their sinks and their way to spot new keys.
 
-No job uses a watermark, because orders, returns and repeats arrive weeks or months late and must
-still count. A job keeps its progress in `<folder>/checkpoint` and its result in `<folder>/table`.
-Spark replays an unfinished batch under the same number, and the tables skip a number that they
-have, so a restart neither loses nor doubles rows.
+All that a job remembers is in Spark's state store, in keyed aggregations and stream-to-stream
+joins. No job uses a watermark, because orders, returns and repeats arrive weeks or months late and
+must still count. Without one, Spark allows a query only one such step, so a job is a short chain
+of queries, each of which follows the Parquet files of the one before.
+
+Spark replays an unfinished batch under the same number, and every sink then leaves the same files
+or rows, so a restart neither loses nor doubles anything.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
 from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from tillwise.operators.sizing import SHUFFLE_PARTITIONS
-from tillwise.sources import files
+from tillwise.sources import files, partitions
 from tillwise.sources.schemas import SCHEMAS, ddl
+from tillwise.sources.store import write_table
+
+RESULT = "table"
+
+Step = Callable[[DataFrame], DataFrame]
 
 _STARTING = Lock()
 
@@ -28,54 +35,116 @@ def read_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     return reader.parquet(f"{inbox}/{table}", recursiveFileLookup=True)
 
 
-@dataclass(frozen=True)
 class StreamJob:
-    """A stream, what to do with each of its batches, and how to read the stored result."""
+    """A chain of streaming queries, each of which keeps a Parquet table under `folder` current.
+
+    The job's result is `<folder>/table`, and its progress is in `<folder>/checkpoint`.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+        self._writers: dict[str, DataStreamWriter] = {}
+        self._schemas: dict[str, StructType] = {}
+
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add the stream `rows` to a table with Spark's file sink, and return that as a stream."""
+        writer = rows.writeStream.format("parquet").option("path", self._path(name))
+        self._add(name, rows.schema, writer)
+        return self._follow(name)
+
+    def append_updates(self, name: str, rows: DataFrame, step: Step) -> DataFrame:
+        """Like `append` for the rows that an aggregation updates, which that sink does not take.
+
+        Each batch passes through `step` and becomes a partition of the table.
+        """
+
+        def store(batch: DataFrame, number: int) -> None:
+            # The next query must see no file that a replay would write again under another name.
+            staged = self._path(f"staged/{name}/{number}")
+            if files.is_complete(self.spark, staged):
+                # State advances only when a batch is read in full.
+                batch.count()
+            else:
+                write_table(step(batch), staged)
+            files.hand_over_parts(self.spark, staged, self._path(f"{name}/batch={number}"))
+
+        self._add(name, step(rows).schema, _each_batch(rows, "update", store))
+        return self._follow(name)
 
-    changes: DataFrame
-    folder: str
-    store: Callable[[DataFrame, int], object]
-    read: Callable[[], DataFrame]
+    def upsert(self, totals: DataFrame, keys: Sequence[str], block: Column) -> None:
+        """Keep an aggregation by `keys` as the result, rewriting the partitions that change."""
 
-    def start(self, state_partitions: int | None = None, **trigger) -> StreamingQuery:
+        def store(batch: DataFrame, _: int) -> None:
+            partitions.upsert(batch.select("*", block), self._path(RESULT), keys)
+
+        self._add(RESULT, totals.schema, _each_batch(totals, "update", store))
+
+    def rebuild(self, totals: DataFrame, step: Step, schema: str) -> None:
+        """Keep as the result what `step` makes of a whole aggregation, after each batch."""
+
+        def store(batch: DataFrame, _: int) -> None:
+            # Read in full first, so that state advances even if `step` needs no rows.
+            batch.count()
+            write_table(step(batch), self._path(RESULT))
+
+        self._add(RESULT, StructType.fromDDL(schema), _each_batch(totals, "complete", store))
+
+    def read(self, name: str = RESULT) -> DataFrame:
+        """A table as it stands, without its partition column."""
+        schema = self._schemas[name]
+        return self.spark.read.schema(schema).parquet(self._path(name)).select(*schema.names)
+
+    def start(self, state_partitions: int | None = None, **trigger) -> list[StreamingQuery]:
         """Start or resume with a trigger of Spark's, such as `processingTime="1 minute"`.
 
         The first start fixes `state_partitions` for good, by default to the shuffle partitions.
         """
-        writer = (
-            self.changes.writeStream.outputMode("update")
-            .foreachBatch(self._store_once)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .trigger(**trigger)
-        )
+        return [self._start(name, state_partitions, trigger) for name in self._writers]
+
+    def catch_up(self, state_partitions: int | None = None) -> list[StreamingQuery]:
+        """Process all that has arrived since the last run, and return the finished queries."""
+        queries = []
+        for name in self._writers:
+            queries.append(self._start(name, state_partitions, {"availableNow": True}))
+            queries[-1].awaitTermination()
+        return queries
+
+    def _start(self, name: str, state_partitions: int | None, trigger: dict) -> StreamingQuery:
         # A query copies the session's settings as it starts, and has no option for this one.
-        settings = self.changes.sparkSession.conf
+        settings = self.spark.conf
         with _STARTING:
             usual = settings.get(SHUFFLE_PARTITIONS)
             settings.set(SHUFFLE_PARTITIONS, state_partitions or usual)
             try:
-                return writer.start()
+                return self._writers[name].trigger(**trigger).start()
             finally:
                 settings.set(SHUFFLE_PARTITIONS, usual)
 
-    def catch_up(self, state_partitions: int | None = None) -> None:
-        """Process all that has arrived since the last run, then stop."""
-        self.start(state_partitions, availableNow=True).awaitTermination()
+    def _add(self, name: str, schema: StructType, writer: DataStreamWriter) -> None:
+        files.make_folder(self.spark, self._path(name))
+        self._schemas[name] = schema
+        self._writers[name] = writer.option("checkpointLocation", self._path(f"checkpoint/{name}"))
+
+    def _follow(self, name: str) -> DataFrame:
+        reader = files.follow(self.spark).schema(self._schemas[name])
+        return reader.parquet(self._path(name), recursiveFileLookup=True)
+
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}"
 
-    def _store_once(self, batch: DataFrame, batch_id: int) -> None:
-        # State advances only when a batch is read in full, also one that the table already has.
-        with cached(batch):
-            batch.count()
-            self.store(batch, batch_id)
 
+def _each_batch(
+    stream: DataFrame, mode: str, store: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
+    def store_cached(batch: DataFrame, number: int) -> None:
+        """`store` may read the batch several times. Lost blocks are computed again."""
+        try:
+            store(batch.persist(), number)
+        finally:
+            batch.unpersist()
 
-@contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep a frame that one batch reads several times. Lost blocks are computed again."""
-    try:
-        yield df.persist()
-    finally:
-        df.unpersist()
+    return stream.writeStream.outputMode(mode).foreachBatch(store_cached)
 
 
 def first_sightings(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:

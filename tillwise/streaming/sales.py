@@ -1,136 +1,97 @@
 """Streams of orders and order lines."""
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.cleaning.tables import LINE_IDENTITY, enrich_lines
 from tillwise.functions.dates import day_of, week_end
-from tillwise.functions.money import is_return, is_sale, line_amount, total
-from tillwise.operators.tidy import cast_to_double
+from tillwise.functions.money import as_double, is_return, is_sale, line_amount, total
 from tillwise.revenue.sales import dated, with_order_id
-from tillwise.sources.batch_log import BatchLog
-from tillwise.sources.keyed_table import KeyedTable
-from tillwise.streaming.runtime import StreamJob, cached, first_sightings
-
-
-def _new_lines(items: DataFrame) -> DataFrame:
-    first_id = F.min("order_item_id").alias("order_item_id")
-    return first_sightings(items, LINE_IDENTITY, first_id).select("order_item_id", *LINE_IDENTITY)
+from tillwise.sources.partitions import key_block, month_block
+from tillwise.streaming.runtime import RESULT, StreamJob, first_sightings
 
 
 def clean_lines_job(items: DataFrame, folder: str) -> StreamJob:
     """Append each line of the stream `items` once, with its return flag and amount."""
-    log = BatchLog(items.sparkSession, f"{folder}/table")
-    return StreamJob(enrich_lines(_new_lines(items)), folder, log.append, log.read)
+    job = StreamJob(items.sparkSession, folder)
+    lines = first_sightings(items, LINE_IDENTITY, F.min("order_item_id").alias("order_item_id"))
+    job.append_updates(RESULT, lines.select("order_item_id", *LINE_IDENTITY), enrich_lines)
+    return job
 
 
 def daily_revenue_job(items: DataFrame, orders: DataFrame, folder: str) -> StreamJob:
     """Add each new line to its order's day. Both inputs are streams, and either may be ahead."""
-    table = KeyedTable(items.sparkSession, f"{folder}/table", ["order_day"])
-    sums = [F.sum(name).alias(name) for name in ("line_count", "return_lines", "gross", "net")]
-
-    def store(gains: DataFrame, batch_id: int) -> None:
-        by_day = dated(gains).groupBy(day_of("order_date").alias("order_day"))
-        table.accumulate(by_day.agg(*sums), batch_id)
-
-    return _matching_job(
-        items, orders, folder, store, lambda: cast_to_double(table.read(), "gross", "net")
+    job = StreamJob(items.sparkSession, folder)
+    days = dated(orders).select("order_id", day_of("order_date").alias("order_day"))
+    totals = (
+        _matched_sums(job, items, days)
+        .groupBy("order_day")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("line_count", "return_lines")),
+            *(as_double(F.sum(name)).alias(name) for name in ("gross", "net")),
+        )
     )
+    job.upsert(totals, ["order_day"], month_block("order_day"))
+    return job
 
 
 def weekly_activity_job(orders: DataFrame, folder: str) -> StreamJob:
     """Keep the order count and the exact number of distinct customers of each week."""
-    table = KeyedTable(orders.sparkSession, f"{folder}/table", ["week_end"])
-    # Every order is tallied twice. The tally under its customer is new once per week. The tally
-    # under its batch is always new, and carries the orders that this batch adds to the week.
-    tallies = F.stack(F.lit(2), "customer_id", F.lit(None), F.lit(None), "arrived")
-    news = first_sightings(
-        dated(orders)
-        .withColumn("arrived", F.current_timestamp())
-        .select(week_end("order_date").alias("week_end"), tallies.alias("customer", "batch")),
-        ["week_end", "customer", "batch"],
-        F.count("batch").alias("orders"),
+    job = StreamJob(orders.sparkSession, folder)
+    placed = dated(orders).select(week_end("order_date").alias("week_end"), "customer_id")
+    newcomers = job.append_updates(
+        "newcomers",
+        first_sightings(placed.dropna(), placed.columns),
+        lambda batch: batch.groupBy("week_end").agg(F.count("*").alias("customers")),
     )
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        increments = batch.groupBy("week_end").agg(
-            F.sum("orders").alias("order_count"), F.count("customer").alias("active_customers")
+    totals = (
+        placed.unionByName(newcomers, allowMissingColumns=True)
+        .groupBy("week_end")
+        .agg(
+            F.count_if(F.isnull("customers")).alias("order_count"),
+            total("customers").alias("active_customers"),
         )
-        table.accumulate(increments, batch_id)
-
-    return StreamJob(news, folder, store, table.read)
+    )
+    job.upsert(totals, ["week_end"], month_block("week_end"))
+    return job
 
 
 def purchase_history_job(orders: DataFrame, items: DataFrame, folder: str) -> StreamJob:
     """Keep each buyer's last sale, frequency and spend. Either of the two streams may be ahead."""
-    table = KeyedTable(orders.sparkSession, f"{folder}/table", ["customer_id"], sorted_by_id=True)
-
-    def store(gains: DataFrame, batch_id: int) -> None:
-        increments = (
-            gains.filter(F.col("customer_id").isNotNull() & (F.col("sale_lines") > 0))
-            .groupBy("customer_id")
-            .agg(
-                F.max("order_date").alias("last_sale"),
-                F.count_if(~F.col("had_sale")).alias("frequency"),
-                F.sum("gross").alias("monetary"),
-            )
+    job = StreamJob(orders.sparkSession, folder)
+    headers = orders.select("order_id", "customer_id", "order_date").dropna(subset="customer_id")
+    sales = _matched_sums(job, items.filter(is_sale()), headers)
+    # An order whose lines came in several batches is on several rows, and counts for one of them.
+    counted = sales.select("order_id", "customer_id").dropDuplicates(["order_id"])
+    totals = (
+        sales.select("customer_id", "order_date", "gross")
+        .unionByName(counted, allowMissingColumns=True)
+        .groupBy("customer_id")
+        .agg(
+            F.max("order_date").alias("last_sale"),
+            F.count("order_id").alias("frequency"),
+            as_double(F.sum("gross")).alias("monetary"),
         )
-        with cached(increments):
-            table.accumulate(increments, batch_id, keys=increments, highest=["last_sale"])
-
-    return _matching_job(
-        items, orders, folder, store, lambda: cast_to_double(table.read(), "monetary")
     )
+    job.upsert(totals, ["customer_id"], key_block("customer_id"))
+    return job
 
 
-def _matching_job(
-    items: DataFrame,
-    orders: DataFrame,
-    folder: str,
-    store_gains: Callable[[DataFrame, int], None],
-    read: Callable[[], DataFrame],
-) -> StreamJob:
-    """Hand `store_gains` what each batch adds to the orders that are known by then.
+def _matched_sums(job: StreamJob, items: DataFrame, orders: DataFrame) -> DataFrame:
+    """A stream of what each batch of new lines adds to an order, once that order is known.
 
-    A log sorted by order keeps what every batch brought for it: the order itself, sums of new
-    lines, or both. Lines that come first wait there until their order does. A batch reads only the
-    parts of the log that hold its own orders, and an order that is delivered again adds nothing.
+    The lines are summed before the join, so an order of any size is one row a batch in its state.
+    An order that is delivered again adds nothing.
     """
-    log = BatchLog(items.sparkSession, f"{folder}/orders", sorted_by="order_id")
-    headers = orders.select("order_id", F.struct("customer_id", "order_date").alias("order"))
     lines = first_sightings(with_order_id(items), LINE_IDENTITY)
-    is_new = F.col("is_new")
-    figures = {
-        "line_count": F.count_if(F.isnull("order")),
-        "sale_lines": F.count_if(is_sale()),
-        "return_lines": F.count_if(is_return()),
-        "gross": total(line_amount(), is_sale()),
-        "net": total(line_amount()),
-    }
-
-    def counted_before(name: str) -> Column:
-        was_known = F.bool_or(~is_new & F.isnotnull("order"))
-        return F.when(was_known, total(name, ~is_new)).otherwise(0)
+    sums = job.append_updates("order_sums", lines, _sum_by_order)
+    return job.append("matched", sums.join(orders.dropDuplicates(["order_id"]), "order_id"))
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        sums = (figure.alias(name) for name, figure in figures.items())
-        with cached(batch.groupBy("order_id").agg(F.max("order").alias("order"), *sums)) as news:
-            log.append(news, batch_id)
-            earlier = log.matching(news.select("order_id"), batch_id, like=news)
-            gains = (
-                news.withColumn("is_new", F.lit(True))
-                .unionByName(earlier.withColumn("is_new", F.lit(False)))
-                .groupBy("order_id")
-                .agg(
-                    F.max("order").alias("order"),
-                    (counted_before("sale_lines") > 0).alias("had_sale"),
-                    *((F.sum(name) - counted_before(name)).alias(name) for name in figures),
-                )
-                .filter(F.isnotnull("order") & (F.col("line_count") > 0))
-            )
-            store_gains(gains.select("order.*", "had_sale", *figures), batch_id)
 
-    events = lines.unionByName(with_order_id(headers), allowMissingColumns=True)
-    return StreamJob(events, folder, store, read)
+def _sum_by_order(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("order_id").agg(
+        F.count("*").alias("line_count"),
+        F.count_if(is_return()).alias("return_lines"),
+        total(line_amount(), is_sale()).alias("gross"),
+        total(line_amount()).alias("net"),
+    )
