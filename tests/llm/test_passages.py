@@ -9,7 +9,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import DOCS, ODD_TEXTS, plan_of, prose, texts_by_id
-from tillwise.llm import queries
+from tillwise.llm import parcels, queries
+from tillwise.llm.anchors import shared_passages
 from tillwise.llm.passages import remove_repeated_passages
 from tillwise.llm.suffix_arrays import common_prefixes, merged_order, suffix_array
 
@@ -59,21 +60,47 @@ def test_merging_runs_sorts_them(sorted_runs):
 
 
 @pytest.mark.parametrize(
-    ("window", "chunk_bytes", "shard_bytes"),
-    [(50, 1 << 20, 1 << 19), (50, 8000, 3000), (7, 30000, 9000)],
+    ("window", "sizes"),
+    [
+        (50, {"chunk_bytes": 1 << 20}),
+        (50, {"chunk_bytes": 8000, "shard_bytes": 3000}),
+        (7, {"chunk_bytes": 30000, "shard_bytes": 9000}),
+        (50, {"chunk_bytes": 5000, "fan_out": 3, "lane_copies": 20}),
+        (7, {"chunk_bytes": 30000, "shard_bytes": 9000, "fan_out": 2, "lane_copies": 1}),
+    ],
 )
-def test_equals_brute_force_however_the_text_is_sharded(frame, window, chunk_bytes, shard_bytes):
+def test_equals_brute_force_however_the_text_is_sharded(frame, window, sizes):
     rng = random.Random(1)
     notice, long_text = prose(rng, 9), prose(rng, 2000)
     texts = [*ODD_TEXTS, *ODD_TEXTS, long_text, long_text[5000:] + long_text[:4000]]
     texts += [f"{prose(rng, 3, 2)} {notice} {prose(rng, 30, 40)}" for _ in range(300)]
     rows = list(zip(rng.sample(range(-(10**15), 10**15), len(texts)), texts))
     rows += [rows[24], (None, long_text[:200]), (None, "only here " * 9), (rows[0][0], notice)]
-    cut = remove_repeated_passages(
-        frame(DOCS, rows), window, chunk_bytes=chunk_bytes, shard_bytes=shard_bytes
-    )
+    cut = remove_repeated_passages(frame(DOCS, rows), window, **sizes)
     assert results(cut) == brute_force(rows, window)
-    assert "ReusedExchange" in plan_of(cut)
+    assert "ReusedExchange" in plan_of(cut) and "rangepartitioning" not in plan_of(cut)
+
+
+@pytest.mark.parametrize("groups", [30, 300])
+def test_mail_from_all_to_all_takes_rows_in_proportion_to_the_groups(spark, groups):
+    record = np.dtype([("sender", "<u4"), ("to", "<u4")])
+
+    def to_everyone(rows) -> np.ndarray:
+        return np.array([(rows["id"][0].as_py(), to) for to in range(groups)], record)
+
+    sent = parcels.send(spark.range(groups).groupBy("id"), to_everyone, record, "to", groups, 7)
+    sent = sent.toArrow()
+    records = parcels.unpack(sent, record)
+    assert len(sent) <= 7 * groups and len(np.unique(records)) == len(records) == groups**2
+    sizes = [len(field) // 4 for field in sent["to"].to_pylist()]
+    assert np.array_equal(np.repeat(sent["stop"].to_numpy(), sizes), records["to"])
+
+
+def test_a_very_common_passage_is_dealt_into_lanes(frame):
+    passage = prose(random.Random(2), 30).encode()
+    chunked = frame("chunk long, doc long, body binary", [(n % 8, n, passage) for n in range(400)])
+    homes = shared_passages(chunked, 50, 8, fan_out=8, lane_copies=100).groupBy("home").count()
+    assert [(home < 0, copies) for home, copies in homes.collect()] == [(True, 100)] * 4
 
 
 def test_a_match_needs_the_full_length_inside_one_document(frame):

@@ -4,12 +4,14 @@ A *window* is a string of the minimum match length. Its *anchor* is the lowest h
 substrings of about two thirds that length, so equal windows have equal anchors, and neighbouring
 windows mostly share one. A window whose anchor is in no other document cannot be a repeat. Every
 other window is sent to its anchor's *home*, the lowest-numbered block of text that holds the
-anchor. All copies of a passage therefore travel to the same place, and in one piece.
+anchor. All copies of a passage therefore travel to the same place, and in one piece. Only an
+anchor with very many copies has several homes, or *lanes*, among which the chunks are dealt.
 
 Hashes only steer: a collision sends some text to a shard in vain, and changes no result.
 """
 
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -17,11 +19,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillwise.llm.batches import blobs, flatten, gram_hashes, offsets_of, ranges, runs, scramble
+from tillwise.llm.parcels import send, unpack
 
 BLOCK_WINDOWS = 4096
 LAST_ID = np.iinfo(np.int64).max
 LOW_HALF = (1 << 32) - 1
 _CACHED_WINDOWS = 1 << 15
+_CHUNKS_PER_MEETING = 2
+
+# An anchor has its tag in the high half and a block in the low half. On the way to a meeting,
+# `count` is the number of its copies in the chunk, and on the way back the number of its lanes.
+_NOTE = np.dtype([("chunk", "<u4"), ("meeting", "<u4"), ("anchor", "<u8"), ("count", "<u4")])
 
 
 @dataclass
@@ -51,68 +59,69 @@ class _Stretches(NamedTuple):
     block: np.ndarray
 
 
-def shared_passages(chunked: DataFrame, window: int, meetings: int) -> DataFrame:
+def shared_passages(
+    chunked: DataFrame, window: int, chunks: int, fan_out: int, lane_copies: int
+) -> DataFrame:
     """The text that may also be in another document, as rows of (home, doc, address, body).
 
-    `chunked` has the columns chunk, doc and body. Anchors are compared in `meetings` groups,
-    at eight bytes each. However common an anchor is, a chunk reports it at most twice.
+    `chunked` has the columns chunk, doc and body. Anchors are compared in *meetings* of about the
+    size of a chunk. However common an anchor is, a chunk reports it at most twice. It gets a lane
+    for about every `lane_copies`, and if that makes several, their homes are negative.
     """
-
-    def report(rows: pa.Table) -> pa.Table:
-        return _report_anchors(rows, window, meetings)
+    meetings = 1 + chunks // _CHUNKS_PER_MEETING
 
     def cut(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        return _cut_passages(rows, answers, window, meetings)
+        return _cut_passages(rows, unpack(answers, _NOTE), window, meetings)
 
-    mail = "chunk long, meeting long, anchors binary"
-    reports = chunked.groupBy("chunk").applyInArrow(report, mail)
-    answers = reports.groupBy("meeting").applyInArrow(_choose_homes, mail)
+    report = partial(_report_anchors, window=window, meetings=meetings)
+    reports = send(chunked.groupBy("chunk"), report, _NOTE, "meeting", meetings, fan_out)
+    answer = partial(_choose_homes, lane_copies=lane_copies)
+    answers = send(reports.groupBy("stop"), answer, _NOTE, "chunk", chunks, fan_out)
     return (
         chunked.groupBy("chunk")
-        .cogroup(answers.groupBy("chunk"))
+        .cogroup(answers.groupBy("stop"))
         .applyInArrow(cut, "home long, doc long, address long, body binary")
     )
 
 
-def _report_anchors(rows: pa.Table, window: int, meetings: int) -> pa.Table:
+def _report_anchors(rows: pa.Table, window: int, meetings: int) -> np.ndarray:
     """Each anchor's tag and lowest block; twice if several of the chunk's documents hold it."""
     found = _stretches(Chunk.of(rows), window, meetings)
     order = np.argsort(found.key)
     keys, docs = found.key[order], found.doc[order]
-    firsts = runs(keys)[:-1]
+    edges = runs(keys)
+    firsts = edges[:-1]
+    notes = np.empty(len(firsts), _NOTE)
+    notes["chunk"], notes["meeting"] = rows["chunk"][0].as_py(), keys[firsts] >> 32
+    notes["anchor"] = keys[firsts] << 32 | np.minimum.reduceat(found.block[order], firsts)
     times = 1 + (np.minimum.reduceat(docs, firsts) != np.maximum.reduceat(docs, firsts))
-    blocks = np.repeat(np.minimum.reduceat(found.block[order], firsts), times)
-    keys = np.repeat(keys[firsts], times)
-    parcels = runs(keys >> 32)
-    return pa.table(
-        {
-            "chunk": pa.repeat(rows["chunk"][0], len(parcels) - 1),
-            "meeting": (keys[parcels[:-1]] >> 32).view(np.int64),
-            "anchors": blobs(keys << 32 | blocks, parcels),
-        }
-    )
+    notes["count"] = np.diff(edges) // times
+    return np.repeat(notes, times)
 
 
-def _choose_homes(reports: pa.Table) -> pa.Table:
+def _choose_homes(reports: pa.Table, lane_copies: int) -> np.ndarray:
     """Tell each chunk the home of those of its anchors that were reported more than once."""
-    anchors, offsets = flatten(reports["anchors"], np.uint64)
-    ordered = np.sort(anchors)
+    notes = unpack(reports, _NOTE)
+    ordered = np.sort(notes["anchor"])
     groups = runs(ordered >> 32)
     homes = ordered[groups[:-1][np.diff(groups) > 1]]
-    asked, answer = _find(homes >> 32, anchors >> 32)
-    answers = blobs(homes[answer], np.searchsorted(asked, offsets))
-    filled = np.diff(np.searchsorted(asked, offsets)) > 0
-    return reports.select(["chunk", "meeting"]).append_column("anchors", answers).filter(filled)
+    asked, answer = _find(homes >> 32, notes["anchor"] >> 32)
+    answers = notes[asked]
+    # In powers of two, the anchors of one passage mostly agree on their lanes and stay together.
+    lanes = 2 ** np.ceil(np.log2(np.ceil(np.bincount(answer, answers["count"]) / lane_copies)))
+    answers["anchor"], answers["count"] = homes[answer], lanes[answer]
+    return answers
 
 
-def _cut_passages(rows: pa.Table, answers: pa.Table, window: int, meetings: int) -> pa.Table:
-    chunk = Chunk.of(rows)
+def _cut_passages(rows: pa.Table, answers: np.ndarray, window: int, meetings: int) -> pa.Table:
+    chunk, number = Chunk.of(rows), rows["chunk"][0].as_py()
     found = _stretches(chunk, window, meetings)
-    answers = answers.sort_by("meeting")
-    anchors, offsets = flatten(answers["anchors"], np.uint64)
-    meeting = np.repeat(answers["meeting"].to_numpy().astype(np.uint64), np.diff(offsets))
-    shared, answer = _find(meeting << 32 | anchors >> 32, found.key)
-    homes = (anchors[answer] & LOW_HALF).view(np.int64)
+    keys = answers["meeting"].astype(np.uint64) << 32 | answers["anchor"] >> 32
+    by_key = np.argsort(keys, kind="stable")
+    shared, answer = _find(keys[by_key], found.key)
+    answers = answers[by_key[answer]]
+    homes, lanes = (answers["anchor"] & LOW_HALF).view(np.int64), answers["count"].astype(np.int64)
+    homes = np.where(lanes > 1, ~(number % lanes << 32 | homes), homes)
     starts, before = found.start[shared], offsets_of(found.windows[shared])
     adjoining = runs(homes, found.doc[shared], found.block[shared], starts - before[:-1])
     firsts, lengths = adjoining[:-1], np.diff(before[adjoining]) + window - 1
@@ -120,7 +129,7 @@ def _cut_passages(rows: pa.Table, answers: pa.Table, window: int, meetings: int)
         {
             "home": homes[firsts],
             "doc": found.doc[shared[firsts]],
-            "address": rows["chunk"][0].as_py() << 32 | starts[firsts],
+            "address": number << 32 | starts[firsts],
             "body": blobs(chunk.data[ranges(starts[firsts], lengths)], offsets_of(lengths)),
         }
     )

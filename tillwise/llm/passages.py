@@ -18,7 +18,6 @@ from tillwise.llm.suffix_arrays import (
 )
 
 _ROW_BYTES = 32
-_CHUNKS_PER_MEETING = 2
 _CHUNKS_PER_MERGE = 4
 
 # A finding is either `repeats` windows in a row from `address` on, or a sorted run of `undecided`
@@ -34,25 +33,31 @@ def remove_repeated_passages(
     text_col: str = "text",
     chunk_bytes: int = 4 << 20,
     shard_bytes: int = 1 << 19,
+    fan_out: int = 1024,
+    lane_copies: int = 2048,
 ) -> DataFrame:
     """Remove every byte in a string of `min_bytes` that a document with a smaller id also holds.
 
     Returns a row per input row: the id, `n_bytes` of UTF-8, the maximal `removed` spans (byte
     offsets, end exclusive) and the `kept` bytes, which may begin or end inside a character.
     Strings are judged on the input, and never cross documents. A null text is empty. Rows with
-    the same id take nothing from each other, and a null id is later than any other.
+    the same id take nothing from each other, and a null id is later than any other. Other columns
+    are ignored, and an empty table stays empty.
 
     1. Documents are dealt into chunks of about `chunk_bytes`, and the text that may be shared is
        sorted by its home (see `anchors`), then cut into shards of at most `shard_bytes`.
     2. In each shard, a suffix array and its common prefixes group the equal strings. All but
        those of the group's earliest document are repeats.
-    3. A shard's first and last home may go on in other shards; a very common passage fills many.
+    3. A shard's first and last home may go on in other shards, and so does every lane.
        Their remaining strings leave the shard in suffix order and are merged by binary search.
 
-    The two sizes bound a task's memory and have no effect on the result.
+    The two sizes bound a task's memory, `fan_out` the rows that a chunk sends in one step of the
+    routing, and `lane_copies` a task's share of a very common passage. None affects the result.
     """
     if not 0 < min_bytes <= MAX_SHARD_BYTES - BLOCK_WINDOWS or shard_bytes > MAX_SHARD_BYTES:
         raise ValueError(f"min_bytes and shard_bytes must fit a shard of {MAX_SHARD_BYTES} bytes")
+    if fan_out < 2 or lane_copies < 1:
+        raise ValueError("fan_out must be at least 2, and lane_copies at least 1")
     rows = docs.select(
         F.col(id_col).cast("long").alias("doc"),
         text_or_empty(text_col).cast("binary").alias("body"),
@@ -71,8 +76,8 @@ def remove_repeated_passages(
         return _merge_shards(batches, min_bytes)
 
     repeats = (
-        shared_passages(chunked, min_bytes, 1 + chunks // _CHUNKS_PER_MEETING)
-        .repartitionByRange("home", "address")
+        shared_passages(chunked, min_bytes, chunks, fan_out, lane_copies)
+        .repartition("home")
         .sortWithinPartitions("home", "address")
         .mapInArrow(search, _FINDINGS)
         .groupBy("merge")
@@ -106,7 +111,7 @@ def _search_shard(passages: pa.RecordBatch, window: int, merges: int) -> Iterato
     dealt = pa.array((found["address"].to_numpy() >> 32) % merges)
     yield _findings(dealt, found["address"], found["repeats"], pa.nulls(len(found), pa.binary()))
 
-    at_edge = (homes == homes[0]) | (homes == homes[-1])
+    at_edge = (homes == homes[0]) | (homes == homes[-1]) | (homes < 0)
     undecided = np.flatnonzero(whole & ~later & at_edge[passage])
     strings = np.lib.stride_tricks.sliding_window_view(data, window)[order[undecided]]
     records = np.empty(len(undecided), _window_record(window))
