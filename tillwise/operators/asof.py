@@ -17,10 +17,10 @@ def asof_join(
     key: str,
     left_time: str,
     right_time: str,
-    tolerance: timedelta,
+    tolerance: timedelta | None = None,
     slice_length: timedelta = timedelta(hours=1),
 ) -> DataFrame:
-    """Give each left row the latest right row of its key, at most `tolerance` before it.
+    """Give each left row the latest right row of its key, up to any `tolerance` before it.
 
     Both ends of the range count. Right rows with equal times are compared by their other
     columns, in order, and the highest wins. A null key or time matches nothing, and a left row
@@ -43,13 +43,11 @@ def asof_join(
     if hot:
         answers = _answers_by_slice(events.filter(is_hot), key, slice_length)
         matched = matched.unionByName(lookup(probes.filter(is_hot), answers, [key, "time"]))
-    in_reach = F.col("time") - F.col("offer")[right_time] <= F.lit(tolerance)
+    if tolerance is not None:
+        in_reach = F.col("time") - F.col("offer")[right_time] <= F.lit(tolerance)
+        matched = matched.withColumn("offer", F.when(in_reach, F.col("offer")))
     unmatchable = left.filter(F.col(key).isNull() | F.col(left_time).isNull())
-    return (
-        matched.withColumn("offer", F.when(in_reach, F.col("offer")))
-        .select("probe.*", "offer.*")
-        .unionByName(unmatchable, allowMissingColumns=True)
-    )
+    return matched.select("probe.*", "offer.*").unionByName(unmatchable, allowMissingColumns=True)
 
 
 def _best_offer(by: list[str], order: list[Column | str], until: int = Window.currentRow) -> Column:

@@ -13,9 +13,11 @@ from tillwise.plans import queries as plans
 from tillwise.recommend import queries as recommend
 from tillwise.reports import queries as reports
 from tillwise.revenue import queries as revenue
+from tillwise.reviews import queries as reviews
 from tillwise.streaming import queries as streaming
 
-_MODULES = (reports, cleaning, steps, revenue, customers, recommend, inventory, plans, streaming)
+_ANALYSES = (revenue, customers, reviews, recommend, inventory)
+_MODULES = (reports, cleaning, steps, *_ANALYSES, plans, streaming)
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: member
