@@ -14,6 +14,7 @@ from tillwise.customers.activity import weekly_active_customers
 from tillwise.customers.clusters import customer_clusters
 from tillwise.customers.loyalty import rating_repeat_correlation
 from tillwise.customers.repeat_purchase import repeat_purchase_model
+from tillwise.customers.repurchase import repurchase_curve, repurchase_waits
 from tillwise.customers.visits import conversion_matrix
 from tillwise.functions.dates import midnight
 
@@ -181,3 +182,15 @@ class TestRepeatPurchases:
             shop.sessions.filter(F.col("session_date") < cutoff),
         )
         assert_rows(blind.drop("bought_again"), predicted.drop("bought_again").collect())
+
+
+def test_a_buyer_who_has_not_had_time_to_return_does_not_lower_the_curve(frame):
+    visits = [(1, 1), (1, 1), (1, 3), (1, 9), (2, 1), (2, 9), (3, 1), (4, 5), (5, 10), (None, 1)]
+    rows = [(customer, 1, datetime(2024, 1, day)) for customer, day in visits]
+    sales = frame("customer_id bigint, product_id bigint, order_date timestamp_ntz", rows)
+    waits = repurchase_waits(sales, sales, frame("product_id bigint, category string", [(1, "a")]))
+    assert_rows(
+        repurchase_curve(waits).drop("category"),
+        [(0, 5, 0, 1, 0.0), (2, 4, 1, 0, 0.25), (5, 3, 0, 1, 0.25)]
+        + [(8, 2, 1, 0, 0.625), (9, 1, 0, 1, 0.625)],
+    )

@@ -10,6 +10,7 @@ from tillwise.cleaning.audit import return_rate_crosscheck
 from tillwise.cleaning.tables import distinct_lines
 from tillwise.reports import standard
 from tillwise.revenue import margins, series
+from tillwise.revenue.discounts import discount_effect
 from tillwise.revenue.sales import sales_lines
 
 NO_DISCOUNT = Decimal(0)
@@ -85,3 +86,18 @@ def test_an_empty_month_is_filled_only_where_the_calendar_matters(trade, product
     assert grid.columns == ["category", "2024-01", "2024-03"]
     chosen = series.category_month_pivot(items, orders, products, months=["2024-02", "2024-03"])
     assert_rows(chosen, [("Toys", 0, 5)])
+
+
+def test_the_discount_slope_compares_only_lines_of_one_product_and_month(frame):
+    may, june = datetime(2024, 5, 1), datetime(2024, 6, 1)
+    lines = [(1, may, 10**9, "0"), (1, may, 10**9 + 300, "0.1"), (1, may, 10**9 + 900, "0.3")]
+    lines += [(1, june, 1, "0.5"), (1, june, 211, "0.57"), (2, may, 1, "0.1"), (2, june, 9, "0.3")]
+    lines += [(3, may, 1, "0"), (3, may, 2, "0.5")]
+    schema = "product_id bigint, order_date timestamp_ntz, quantity int, discount decimal(4,2)"
+    sales = frame(schema, [(*line[:3], Decimal(line[3])) for line in lines])
+    products = frame("product_id bigint, category string", [(1, "exact"), (2, "flat"), (3, "two")])
+    found = discount_effect(sales.selectExpr("*", "1.00 AS unit_price"), products)
+    assert_rows(
+        found.select("category", "group_count", "slope", "slope_error"),
+        [("exact", 2, 3000.0, 0.0), ("flat", 2, None, None), ("two", 1, 2.0, None)],
+    )

@@ -7,7 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.cleaning.shop import CleanedShop
 from tillwise.cleaning.tables import clean_customers
-from tillwise.customers import activity, clusters, loyalty, profile, repeat_purchase, rfm, visits
+from tillwise.customers import (
+    activity,
+    clusters,
+    loyalty,
+    profile,
+    repeat_purchase,
+    repurchase,
+    rfm,
+    visits,
+)
 from tillwise.operators import quantiles
 from tillwise.operators.tidy import cast_to_double
 from tillwise.revenue.sales import order_sales
@@ -143,3 +152,10 @@ def order_session_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def device_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each device earns, once every order is credited to the last visit before it."""
     return visits.device_revenue(order_session_attribution(spark, data_dir))
+
+
+def repurchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each category's first-time buyers who buy there again within so many days."""
+    shop = CleanedShop(spark, data_dir)
+    waits = repurchase.repurchase_waits(shop.sales, shop.orders, shop.products)
+    return repurchase.repurchase_curve(waits)

@@ -9,7 +9,7 @@ from tillwise.cleaning.deliveries import accepted_rows, parse_deliveries
 from tillwise.cleaning.shop import CleanedShop
 from tillwise.cleaning.tables import first_postings
 from tillwise.operators.tidy import cast_to_double
-from tillwise.revenue import anomalies, costs, forecast, margins, scorecard, series
+from tillwise.revenue import anomalies, costs, discounts, forecast, margins, scorecard, series
 from tillwise.revenue.sales import FACT_COLUMNS, sales_lines, with_order_id
 from tillwise.sources.store import OutputFolder
 
@@ -120,3 +120,9 @@ def cost_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the supplier's cost changes eat profit, and which goods sold at a loss."""
     shop = CleanedShop(spark, data_dir)
     return costs.cost_change_impact(shop.sales, shop.products, _cost_history(shop))
+
+
+def discount_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What discounts cost each category, and how many more units of a product they sell."""
+    shop = CleanedShop(spark, data_dir)
+    return discounts.discount_effect(shop.sales, shop.products)
