@@ -3,12 +3,15 @@
 import argparse
 import sys
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise import registry
 from tillwise.cleaning.shop import CleanedShop
+from tillwise.plans.comparison import UNMATCHED_COLUMNS, compare_saved_runs
+from tillwise.plans.erasure import erase_dormant
 from tillwise.plans.insights import FINDINGS_TEXT, INSIGHTS
 from tillwise.plans.refresh import STAGE_NAMES, is_finished, run_pipeline
 from tillwise.plans.release import Releases
@@ -64,6 +67,19 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"Released {run.root}")
 
 
+def _compare(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Save the rows that were added, removed or changed between two saved runs."""
+    *runs, out = (OutputFolder(spark, path) for path in (args.earlier, args.later, args.out))
+    _show(compare_saved_runs(*runs, out).orderBy("output"))
+    _show(out.read(UNMATCHED_COLUMNS))
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Erase the names, emails and review texts of long-inactive customers from a saved run."""
+    log = erase_dormant(OutputFolder(spark, args.out), args.inactive_since)
+    _show(log.groupBy("output", "action").count().orderBy("output"))
+
+
 def _shop(spark: SparkSession, args: argparse.Namespace) -> CleanedShop:
     return CleanedShop(spark, args.source, args.format, args.multiline)
 
@@ -122,8 +138,9 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, run: Callable, saves_always: bool) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         sub.set_defaults(run=run)
-        sub.add_argument("--source", required=run is not _refresh, help="where the raw tables are")
-        if run is not _query:
+        if run not in (_compare, _erase):
+            sub.add_argument("--source", required=run is not _refresh, help="the raw tables")
+        if run not in (_compare, _erase, _query):
             sub.add_argument("--format", choices=FORMATS, help="their format; found if not given")
             sub.add_argument(
                 "--multiline",
@@ -146,6 +163,11 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--stop-after", metavar="TABLE", help="end once this table is saved")
     command("update", _update, saves_always=True)
     command("publish", _publish, saves_always=True)
+    compare = command("compare", _compare, saves_always=True)
+    compare.add_argument("earlier", help="folder of a finished run")
+    compare.add_argument("later", help="folder of the run to hold against it")
+    erase = command("erase", _erase, saves_always=True)
+    erase.add_argument("--inactive-since", required=True, type=date.fromisoformat, metavar="DAY")
     command("reports", _reports, saves_always=True)
     query = command("query", _query, saves_always=False)
     query.add_argument("name", choices=registry.QUERIES, metavar="NAME", help="see `tillwise list`")

@@ -15,6 +15,8 @@ from tillwise.cleaning.tables import LINE_IDENTITY
 from tillwise.functions.dates import midnight
 from tillwise.operators.arrival import split_at, split_at_share
 from tillwise.plans import loads
+from tillwise.plans.comparison import compare_saved_runs
+from tillwise.plans.erasure import erase_dormant
 from tillwise.plans.export import export_manifest
 from tillwise.plans.insights import INSIGHTS
 from tillwise.plans.manifest import manifest
@@ -30,6 +32,7 @@ from tillwise.sources.shop import Shop
 from tillwise.sources.store import OutputFolder
 
 LOAD_DATES = (date(2024, 1, 1), date(2024, 7, 1), date(2024, 12, 1))
+DORMANT_SINCE = date(2023, 1, 1)
 
 
 def full_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -78,14 +81,39 @@ def incremental_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Refresh from nine tenths of the arriving tables, then update that run with the rest."""
-    out, history, arrivals = OutputFolder(spark, out_dir), Shop(spark, data_dir), {}
+    history, arrivals = Shop(spark, data_dir), {}
     for name, table in history.tables(ARRIVING_TABLES).items():
         earlier, arrivals[name] = split_at_share(table, table.columns[0], 0.9)
         history.substitute(name, earlier)
-    run = Run(out, history)
+    return update_run(spark, _refreshed(history, out_dir).root, arrivals)
+
+
+def compare_runs(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, since: date = LOAD_DATES[-1]
+) -> DataFrame:
+    """Refresh without and with the orders recorded `since` a day, and count what differs."""
+    out, before = OutputFolder(spark, out_dir), Shop(spark, data_dir)
+    is_recent = (F.col("recorded_at") >= midnight(since)).eqNullSafe(True)
+    recent = before.orders.filter(is_recent)
+    before.substitute("order_items", before.items.join(recent, "order_id", "left_anti"))
+    before.substitute("shop_orders", before.orders.filter(~is_recent))
+    earlier = _refreshed(before, out.path("earlier"))
+    later = _refreshed(Shop(spark, data_dir), out.path("later"))
+    return compare_saved_runs(earlier, later, OutputFolder(spark, out.path("comparison")))
+
+
+def erase_dormant_customers(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: date = DORMANT_SINCE
+) -> DataFrame:
+    """Refresh, then erase the personal data of long-inactive customers and list what changed."""
+    return erase_dormant(_refreshed(Shop(spark, data_dir), out_dir), cutoff)
+
+
+def _refreshed(shop: Shop, out_dir: str | None) -> OutputFolder:
+    run = Run(OutputFolder(shop.spark, out_dir), shop)
     for stage in STAGES:
         run_stage(run, stage)
-    return update_run(spark, out.root, arrivals)
+    return run.out
 
 
 def export_processed_csv(

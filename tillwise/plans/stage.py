@@ -18,7 +18,8 @@ from tillwise.sources.store import OutputFolder, Sifted
 STATE = "state/"
 REPEATED_LINES = f"{STATE}repeated_lines"
 # Notes on unfinished work lie inside a table, so that a new full run clears them with it.
-NOTES = f"{REPEATED_LINES}/_notes"
+PENDING_UPDATE = f"{REPEATED_LINES}/_notes/update"
+PENDING_ERASURE = f"{REPEATED_LINES}/_notes/erasure"
 
 
 def sums_table(name: str) -> str:

@@ -24,7 +24,15 @@ from tillwise.plans.cleaning import CLEANING, CUSTOMERS_WITHOUT_CITY, REJECTED_R
 from tillwise.plans.export import EXPORT_FOLDER, export_tables
 from tillwise.plans.manifest import manifest
 from tillwise.plans.refresh import STAGES, is_finished, mark_unfinished, run_stage
-from tillwise.plans.stage import NOTES, REPEATED_LINES, STATE, Run, Stage, sums_table
+from tillwise.plans.stage import (
+    PENDING_ERASURE,
+    PENDING_UPDATE,
+    REPEATED_LINES,
+    STATE,
+    Run,
+    Stage,
+    sums_table,
+)
 from tillwise.plans.sums import SUMS, marked, matched_lines
 from tillwise.reports.standard import payment_mix, payment_report, return_rate, return_report
 from tillwise.revenue.sales import with_order_id
@@ -60,7 +68,6 @@ _COUNTED_REPORTS = ("category_return_rate", "payment_mix_by_country", "weekly_ac
 _SUMMED_REPORTS = ("category_revenue", "top_customers", "category_month_pivot")
 _COUNTED_AUDIT_STEPS = ("load", "order_items", "reviews")
 _DERIVED_AUDIT_STEPS = ("crosscheck", "pivot", "weekly")
-_PENDING = f"{NOTES}/update"
 
 
 def update_run(spark: SparkSession, out: str, arrivals: Mapping[str, DataFrame]) -> DataFrame:
@@ -72,8 +79,9 @@ def update_run(spark: SparkSession, out: str, arrivals: Mapping[str, DataFrame])
     """
     if unknown := arrivals.keys() - set(ARRIVING_TABLES):
         raise ValueError(f"Only a full run can take in {', '.join(sorted(unknown))}")
-    finish_pending_update(OutputFolder(spark, out))
-    saved = OutputFolder(spark, out)
+    saved = finish_pending_update(OutputFolder(spark, out))
+    if saved.read_text(PENDING_ERASURE):
+        raise ValueError(f"An erasure in {out} has stopped; run it again before any update")
     if not is_finished(saved, CLEANING):
         raise MissingTableError(f"There is no finished run to update in {out}")
     new = OutputFolder(spark).save_all(
@@ -82,14 +90,14 @@ def update_run(spark: SparkSession, out: str, arrivals: Mapping[str, DataFrame])
     is_whole = all(is_finished(saved, stage) for stage in STAGES)
     if not (is_whole and all(rows.isEmpty() for rows in new.values())):
         _stage(new, saved)
-        saved.save_text(_PENDING, "pending\n")
+        saved.save_text(PENDING_UPDATE, "pending\n")
         saved = finish_pending_update(saved)
     return _listing(saved)
 
 
 def finish_pending_update(out: OutputFolder) -> OutputFolder:
     """Apply the staged update, if there is one, and return the run as it then is."""
-    if not out.read_text(_PENDING):
+    if not out.read_text(PENDING_UPDATE):
         return out
     staging, grown = OutputFolder(out.spark, out.path(STAGING)), OutputFolder(out.spark, out.root)
     mark_unfinished(out, CLEANING)
@@ -101,7 +109,7 @@ def finish_pending_update(out: OutputFolder) -> OutputFolder:
     for stage in (_derived_part_of_cleaning(staging), *STAGES[1:]):
         run_stage(run, stage)
     export_tables(grown, files.children(out.spark, out.path(EXPORT_FOLDER)))
-    out.save_text(_PENDING, "")
+    out.save_text(PENDING_UPDATE, "")
     return grown
 
 
