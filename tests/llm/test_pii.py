@@ -4,12 +4,19 @@ import hashlib
 import math
 import random
 import re
+import subprocess
+import sys
+from collections import Counter
+from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import DOCS, ODD_TEXTS, prose, texts_by_id
-from tillwise.llm import queries
+from tillwise.llm import bit_filter, pii, queries
 from tillwise.llm.pii import disclosures, find_entities, sanitise
 
 
@@ -39,6 +46,103 @@ def plain_spans(text: str) -> list[tuple[str, int, int]]:
     ]
 
 
+def plain_sanitise(texts: list[str], reach: int) -> list[list[tuple]]:
+    """Each text's (start, end, kind, replacement), from counting every term and pair by hand."""
+
+    def words(text: str) -> list[tuple[int, int, str]]:
+        found = regex.finditer(r"[\p{L}\p{N}\p{M}]+", text)
+        return [(*match.span(), match[0].lower().replace("ς", "σ")) for match in found]
+
+    def prefix(term: str) -> str:
+        return f"{term[: min(len(term) // 2, 3)]}*"
+
+    def terms(some: list[tuple]) -> set[str]:
+        return {form for *_, term in some for form in (term, prefix(term))}
+
+    with_term, with_entity, together, outside = Counter(), Counter(), Counter(), []
+    for text in texts:
+        blanked, near = list(text), {}
+        for _, start, end in plain_spans(text):
+            blanked[start:end] = " " * (end - start)
+        outside.append(own := words("".join(blanked)))
+        for kind, start, end in plain_spans(text):
+            match, place = text[start:end].lower(), sum(word[0] < start for word in own)
+            entity = kind, match if kind in ("email", "ip") else str(digits(match))
+            near.setdefault(entity, set()).update(terms(own[max(place - reach, 0) : place + reach]))
+        with_term.update(terms(own + words(text)))
+        with_entity.update(near.keys())
+        together.update((entity, term) for entity in near for term in near[entity])
+    risky = {
+        term
+        for (entity, term), count in together.items()
+        if 1 - math.log(with_term[term] / count) / math.log(len(texts) / with_entity[entity]) > 0.9
+    }
+    hidden = {term: "[TERM]" if prefix(term) in risky else prefix(term) for term in risky}
+    return [
+        sorted(
+            [(start, end, kind, f"[{kind.upper()}]") for kind, start, end in plain_spans(text)]
+            + [(start, end, "term", hidden[term]) for start, end, term in own if term in hidden]
+        )
+        for text, own in zip(texts, outside)
+    ]
+
+
+def rewritten(text: str, spans: list[tuple]) -> str:
+    parts, reached = [], 0
+    for start, end, _, replacement in spans:
+        parts, reached = [*parts, text[reached:start], replacement], max(reached, end)
+    return "".join([*parts, text[reached:]])
+
+
+@pytest.mark.parametrize(("stretch_length", "common_share"), [(1 << 17, 0), (60, 0.002), (1, 1)])
+def test_all_spans_equal_brute_force_however_texts_are_cut(
+    frame, monkeypatch, stretch_length, common_share
+):
+    monkeypatch.setattr(pii, "_COMMON_SHARE", common_share)
+    rng = random.Random(3)
+    entities = ["q@example.org", "10.0.0.7", "+1 (555) 010-0199", "4111 1111 1111 1111"]
+    signs = [*"    ,.\n-", "; ;;, , ,,", " ΟΔΟΣ.Α ", " 𐐷𐐷🙂İz ", " +1 192.168.10.1,"]
+
+    def text() -> str:
+        own = [*entities, f"p{rng.randrange(30)}@example.org"]
+        bits = [prose(rng, 1, rng.choice([20, 5000])) for _ in range(30)] + rng.choices(own, k=4)
+        return "".join(bit + rng.choice(signs) for bit in rng.sample(bits, rng.randrange(34)))
+
+    texts = [text() for _ in range(150)]
+    texts += [*texts[:20], *filter(None, ODD_TEXTS[:11])]
+    docs = frame(DOCS, list(enumerate(texts)))
+    found = sorted(sanitise(docs, context_words=3, stretch_length=stretch_length).collect())
+    expected = plain_sanitise(texts, 3)
+    assert [list(map(tuple, row.pii_spans)) for row in found] == expected
+    assert [row.text for row in found] == list(map(rewritten, texts, expected))
+    assert sum(span[2] == "term" for spans in expected for span in spans) > 50
+
+
+def shuffled_so_far(spark) -> tuple[int, int]:
+    """The records and bytes that the stages of this test's job group have written to shuffles."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    jobs = tracker.getJobIdsForGroup(spark.sparkContext.getLocalProperty("spark.jobGroup.id"))
+    ids = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    stages = [context.statusStore().lastStageAttempt(stage) for stage in ids]
+    return sum(s.shuffleWriteRecords() for s in stages), sum(s.shuffleWriteBytes() for s in stages)
+
+
+@pytest.mark.parametrize("filter_words", [1 << 20, 1])
+def test_most_words_and_texts_reach_no_shuffle(spark, frame, configured, monkeypatch, filter_words):
+    monkeypatch.setattr(bit_filter, "_MOST_WORDS", filter_words)
+    rng = random.Random(4)
+    texts = [prose(rng, 500, 300) for _ in range(1000)]
+    texts[0] += "".join(f" Quintero{n} q{n}@example.org" for n in range(100))
+    docs = frame(DOCS, list(enumerate(texts)))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", f"sanitise-{filter_words}")
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert sum(len(row.pii_spans) for row in sanitise(docs).collect()) == 200
+    records, size = shuffled_so_far(spark)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < records < 500_000 / 20 and size < sum(map(len, texts)) / 8
+
+
 def test_entities_equal_the_plain_patterns_on_hostile_text(frame):
     rng = random.Random(1)
     bits = [*"@@..  -+_(é🙂\n", "a@b.cd", "1.2.3.4", "0255", "256", "+1 555", "4111 1111 1111 1111"]
@@ -123,14 +227,34 @@ def test_a_word_that_touches_an_entity_is_part_of_its_context(frame):
 
 
 def test_disclosure_is_mutual_information_over_information_content(frame):
-    nearby = [("c", ["t", "once"]), ("c", ["t"]), ("c", [])]
-    mentions = frame("entity string, terms array<string>", nearby)
-    scored = disclosures(mentions, frame("term string", ["t"] * 5), documents=100, min_support=2)
+    counts = [("c", None, 3), ("c", "t", 2), ("c", "once", 1)]
+    mentions = frame("entity string, term string, together long", counts)
+    terms = frame("term string, with_term long", [("t", 5), ("once", 1)])
+    scored = disclosures(mentions, terms, documents=100, min_support=2)
     ((entity, term, share),) = scored.collect()
     pmi = math.log((2 / 100) / (3 / 100 * 5 / 100))
     assert (entity, term, share) == ("c", "t", pytest.approx(pmi / -math.log(3 / 100)))
 
 
+def test_a_text_of_25_megabytes_fits_a_small_heap(tmp_path):
+    rng = random.Random(5)
+    page = f"{prose(rng, 20_000)}. Write to Quintero at q@example.org or 10.0.0.7,\n"
+    texts = [page * (25_000_000 // len(page)), *(prose(rng, 20_000) for _ in range(5))]
+    pq.write_table(pa.table({"doc_id": range(6), "text": texts}), tmp_path / "documents.parquet")
+    script = f"""
+from tillwise.llm.queries import personal_data_spans
+from tillwise.session import build_session
+settings = {{"spark.driver.memory": "1800m", "spark.sql.shuffle.partitions": "4"}}
+found = personal_data_spans(build_session("long", "local[4]", settings), {str(tmp_path)!r})
+found.write.parquet({str(tmp_path / "found")!r})
+"""
+    subprocess.run([sys.executable, "-c", script], check=True, cwd=Path(__file__).parents[2])
+    longest = pq.read_table(tmp_path / "found").sort_by("doc_id").to_pylist()[0]
+    assert longest["n_email"] == longest["n_ip"] == texts[0].count("Quintero")
+    assert "Quintero" not in longest["sanitised_text"]
+    assert f"ip:{len(texts[0]) - 10}:{len(texts[0]) - 2}" in longest["spans"]
+
+
 def test_an_empty_table_stays_empty(frame):
     assert sanitise(frame(DOCS, [])).collect() == []
 

@@ -16,14 +16,21 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.llm.bit_filter import might_be_among
 from tillwise.llm.columns import all_matches, bind, running, text_or_empty
 from tillwise.llm.spans import blanked, gaps_between, interleave, locate
+from tillwise.llm.stretches import cut_into_stretches, join_stretches, once_per_text, with_margins
 from tillwise.operators.skew import lookup
-from tillwise.sources.scratch import materialize
+from tillwise.sources.scratch import materialize, scratch_scope
 
 TERM_KIND = "term"
 _TERM = r"[\p{L}\p{N}\p{M}]++"
 _PREFIX_LENGTH = 3
+# No term or entity goes on past a sign that none of them holds, or a space that follows no number.
+_BOUNDARY = r"[^\p{L}\p{N}\p{M}@._%+()\x20-]|[^0-9\x20().-]\x20"
+# A term is common from this share of all terms on, so there can be no more than 2^18 common ones.
+_COMMON_SHARE = 2.0**-18
+_LONGEST_COMMON = 32
 
 
 class Detector(NamedTuple):
@@ -91,6 +98,8 @@ def sanitise(
     detectors: Sequence[Detector] = DETECTORS,
     text_col: str = "text",
     into: str = "pii_spans",
+    stretch_length: int = 1 << 17,
+    boundary: str = _BOUNDARY,
 ) -> DataFrame:
     """Mask the entities in each text, and generalise or remove the terms that disclose one.
 
@@ -103,74 +112,66 @@ def sanitise(
 
     Adds `into`, replacing a column of that name: the spans of the original text with their `kind`
     and `replacement`, sorted by start. A null text stays null and has no spans. Rows need no id;
-    repeated rows all count and are all returned.
+    repeated rows all count and are all returned, and an empty table stays empty.
+
+    A long text is worked on in stretches of about `stretch_length` characters, which bounds memory
+    and has no effect on the result. They end at a `boundary`, which no entity may reach across.
     """
-    text = text_or_empty(text_col)
-    found = docs.select(
-        F.struct("*").alias("row"),
-        find_entities(text, detectors).alias("base"),
-        F.monotonically_increasing_id().alias("serial"),
-    )
-    given, has_entity = F.col("row")[text_col], F.size("base") > 0
-    original = F.coalesce(given, F.lit(""))
-    gaps = F.when(has_entity, gaps_between(original, F.col("base"))).otherwise(F.array(original))
+    text, has_entity = text_or_empty("text"), F.size("base") > 0
+    stretches = cut_into_stretches(docs, text_col, stretch_length, boundary)
+    found = stretches.withColumn("base", find_entities(text, detectors))
+    gaps = F.when(has_entity, gaps_between(text, F.col("base"))).otherwise(F.array(text))
     texts = materialize(found, "personal", bulky=True).withColumn("gaps", gaps)
 
-    mentions = _mentions(texts.filter(has_entity), context_words)
-    # A word that touches an entity is a term of its own only in the gaps, so they count too.
-    counted = F.concat_ws(" ", original, F.when(has_entity, F.col("gaps")))
-    corpus_terms = texts.select(F.explode(_with_prefixes(_terms(counted))).alias("term"))
-    scored = disclosures(mentions, corpus_terms, texts.count(), min_support)
-    risky = scored.filter(F.col("disclosure") > max_disclosure).select("term").distinct()
-    targets = texts if everywhere else texts.filter(has_entity)
-    words = F.posexplode(all_matches(F.array_join("gaps", " "), _TERM)).alias("index", "word")
-    held = targets.select("serial", words).select("serial", "index", F.lower("word").alias("term"))
-    risky_of_row = (
-        held.join(_replacements(risky), "term")
-        .groupBy("serial")
-        .agg(F.collect_list(F.struct("index", "replacement")).alias("risky"))
-    )
-    # Once Spark knows its size, it need not shuffle all texts to meet a few risky words.
-    risky_of_row = materialize(risky_of_row, "risky-words")
+    with scratch_scope() as keep:
+        # A word that touches an entity is a term of its own only in the gaps, so they count too.
+        counted = _with_prefixes(_terms(F.concat_ws(" ", text, F.when(has_entity, F.col("gaps")))))
+        terms = once_per_text(texts, counted, "term").groupBy("term")
+        terms = materialize(terms.agg(F.count("*").alias("with_term")), "terms")
+        documents = texts.filter(F.col("part") == 0).count()
+        scored = disclosures(_mentions(texts, context_words), terms, documents, min_support)
+        risky = scored.filter(F.col("disclosure") > max_disclosure).select("term").distinct()
+        targets = texts if everywhere else texts.filter(has_entity)
+        hits = materialize(_risky_words(targets, _replacements(risky), terms), "risky-words")
+        keep(hits)
 
     def masked(span: Column) -> Column:
         return span.dropFields("entity").withField("replacement", _label(span["kind"]))
 
+    # Only the few texts that may have a risky word are shuffled to meet theirs.
+    is_suspect = might_be_among(hits.select("serial", "part"))
     spans = F.sort_array(F.concat(F.transform("base", masked), _term_spans(F.col("risky"))))
-    rewritten = interleave(gaps_between(original, F.col("spans")), F.col("spans.replacement"))
-    row = F.col("row").withField(text_col, F.when(F.size("spans") > 0, rewritten).otherwise(given))
-    return (
-        texts.join(risky_of_row, "serial", "left")
-        .select("row", spans.alias("spans"))
-        .select(F.inline(F.array(row.withField(into, F.col("spans")))))
+    marked = (
+        texts.filter(is_suspect)
+        .join(hits, ["serial", "part"], "left")
+        .unionByName(texts.filter(~is_suspect), allowMissingColumns=True)
+        .withColumn("spans", spans)
     )
+    rewritten = interleave(gaps_between(text, F.col("spans")), F.col("spans.replacement"))
+    rewritten = F.when(F.size("spans") > 0, rewritten).otherwise(F.col("text"))
+    row = F.col("row").withField(text_col, F.col("text")).withField(into, F.col("spans"))
+    return join_stretches(marked, rewritten, F.col("spans")).select(F.inline(F.array(row)))
 
 
 def disclosures(
-    mentions: DataFrame, corpus_terms: DataFrame, documents: int, min_support: int
+    mentions: DataFrame, terms: DataFrame, documents: int, min_support: int
 ) -> DataFrame:
     """The `disclosure` of each `entity` by each `term` that is near it in `min_support` documents.
 
-    `mentions` has the nearby `terms` for each document and `entity`, and `corpus_terms` a row for
-    each document and `term`. Everything is counted before it is joined.
+    `mentions` counts the documents that have the two `together`, and under a null term those that
+    have the entity at all. `terms` counts the documents `with_term`.
     """
-    together = (
-        mentions.select("entity", F.explode("terms").alias("term"))
-        .groupBy("entity", "term")
-        .agg(F.count("*").alias("together"))
-        .filter(F.col("together") >= min_support)
-    )
-    entities = mentions.groupBy("entity").agg(F.count("*").alias("with_entity"))
-    terms = corpus_terms.groupBy("term").agg(F.count("*").alias("with_term"))
+    entities = mentions.filter(F.isnull("term")).selectExpr("entity", "together AS with_entity")
+    pairs = mentions.filter(F.isnotnull("term") & (F.col("together") >= min_support))
     information = F.log(documents / F.col("with_entity"))
     left_unknown = F.log(F.greatest(F.col("with_term") / F.col("together"), F.lit(1.0)))
-    return lookup(lookup(together, entities, "entity"), terms, "term").select(
+    return lookup(lookup(pairs, entities, "entity"), terms, "term").select(
         "entity", "term", (1 - F.try_divide(left_unknown, information)).alias("disclosure")
     )
 
 
-def _mentions(targets: DataFrame, context_words: int) -> DataFrame:
-    """A row for each text and entity, with the terms on either side of it, past other entities."""
+def _mentions(texts: DataFrame, context_words: int) -> DataFrame:
+    """The counts for `disclosures`. The words on either side of an entity reach past other ones."""
 
     def contexts(words_by_gap: Column) -> Column:
         words_before = running(F.transform(words_by_gap, lambda gap: F.size(gap)), operator.add)
@@ -179,20 +180,51 @@ def _mentions(targets: DataFrame, context_words: int) -> DataFrame:
         def among(words: Column) -> Column:
             def around(span: Column, place: Column) -> Column:
                 # Words are fetched by index, because a slice would copy them all for each entity.
-                window = F.array_repeat(place - context_words, 2 * context_words)
+                window = F.array_repeat(F.size("before") + place - context_words, 2 * context_words)
                 nearby = F.transform(window, lambda first, step: F.get(words, first + step))
-                terms = F.filter(nearby, lambda term: term.isNotNull())
-                return F.struct(span["entity"].alias("entity"), terms.alias("terms"))
+                return F.struct(span["entity"].alias("entity"), nearby.alias("nearby"))
 
             return F.zip_with("base", places, around)
 
-        return bind(F.flatten(words_by_gap), among)
+        return bind(F.concat("before", F.flatten(words_by_gap), "after"), among)
+
+    terms = _with_prefixes(F.array_append("nearby", F.lit(None).cast("string")))
+    mentions = (
+        with_margins(texts, _words(), context_words)
+        .filter(F.size("base") > 0)
+        .select("serial", F.inline(bind(F.transform("gaps", _terms), contexts)))
+        .select("serial", "entity", F.explode(terms).alias("term"))
+        .distinct()
+        .groupBy("entity", "term")
+        .agg(F.count("*").alias("together"))
+    )
+    return materialize(mentions, "mentions")
+
 
+def _risky_words(texts: DataFrame, replacements: DataFrame, terms: DataFrame) -> DataFrame:
+    """For each stretch that has any, the `index` and `replacement` of its `risky` words.
+
+    A bit filter clears nearly all other words where they are read. Common terms are decided there
+    too, so the exact join meets no hot key, and only rare words even if the filter is full.
+    """
+    enough = _COMMON_SHARE * terms.agg(F.sum("with_term")).scalar()
+    common = (
+        terms.filter((F.col("with_term") >= enough) & (F.length("term") <= _LONGEST_COMMON))
+        .select("term", F.lit(True).alias("is_common"))
+        .join(replacements, "term", "left")
+    )
+    suspects = materialize(
+        texts.select("serial", "part", F.posexplode(_words()).alias("index", "term"))
+        .filter(might_be_among(replacements.select("term")))
+        .join(F.broadcast(common), "term", "left")
+        .filter(F.isnull("is_common") | F.isnotnull("replacement")),
+        "suspect-words",
+    )
+    rare = suspects.filter(F.isnull("is_common")).drop("replacement").join(replacements, "term")
     return (
-        targets.select("serial", F.inline(bind(F.transform("gaps", _terms), contexts)))
-        .groupBy("serial", "entity")
-        .agg(F.flatten(F.collect_list("terms")).alias("terms"))
-        .select("entity", _with_prefixes(F.col("terms")).alias("terms"))
+        rare.unionByName(suspects.filter("is_common"))
+        .groupBy("serial", "part")
+        .agg(F.collect_list(F.struct("index", "replacement")).alias("risky"))
     )
 
 
@@ -219,8 +251,14 @@ def _term_spans(risky: Column) -> Column:
     return bind(bind(searched, lambda text: locate(text, _TERM)), spans)
 
 
+def _words() -> Column:
+    """The terms of a stretch outside its entities."""
+    return _terms(F.array_join("gaps", " "))
+
+
 def _terms(text: Column) -> Column:
-    return all_matches(F.lower(text), _TERM)
+    # The one letter whose lower case depends on what follows it.
+    return all_matches(F.replace(F.lower(text), F.lit("ς"), F.lit("σ")), _TERM)
 
 
 def _prefix(term: Column) -> Column:
