@@ -177,6 +177,13 @@ class TestScratch:
             raise OSError
         assert [files.exists(spark, path) for path in saved] == [True, True, False, False]
 
+    def test_what_an_inner_scope_keeps_is_freed_by_the_outer_one(self, spark):
+        with scratch_scope():
+            with scratch_scope() as keep:
+                keep(stored := materialize(spark.range(5), "kept"))
+            assert files.exists(spark, saved := stored.inputFiles()[0])
+        assert not files.exists(spark, saved)
+
 
 class TestPartitions:
     @pytest.fixture

@@ -64,12 +64,17 @@ def release(stored: DataFrame) -> None:
 def scratch_scope() -> Iterator[Callable[[DataFrame], None]]:
     """Release, when the block ends or fails, whatever this thread has materialized inside it.
 
-    Yields a function that exempts one such result, which then lasts like any other.
+    Yields a function that exempts one such result, which then counts as made outside the block.
     """
-    made: set[DataFrame] = set()
+    made, made_outside = set(), _scoped.get(set())
+
+    def keep(stored: DataFrame) -> None:
+        made.remove(stored)
+        made_outside.add(stored)
+
     outer = _scoped.set(made)
     try:
-        yield made.remove
+        yield keep
     finally:
         _scoped.reset(outer)
         for stored in made:
