@@ -82,7 +82,7 @@ def update_run(spark: SparkSession, out: str, arrivals: Mapping[str, DataFrame])
     saved = finish_pending_update(OutputFolder(spark, out))
     if saved.read_text(PENDING_ERASURE):
         raise ValueError(f"An erasure in {out} has stopped; run it again before any update")
-    if not is_finished(saved, CLEANING):
+    if not (is_finished(saved, CLEANING) and all(map(saved.has, _GROWING))):
         raise MissingTableError(f"There is no finished run to update in {out}")
     new = OutputFolder(spark).save_all(
         {name: partial(_unseen, saved, name, arrivals.get(name)) for name in ARRIVING_TABLES}
@@ -121,7 +121,7 @@ def _unseen(saved: OutputFolder, name: str, arrived: DataFrame | None) -> DataFr
     ids = arrived.select(arrived.columns[0])
     if name == "web_sessions":
         # A visit may be reported twice, id included, and both copies are kept.
-        return arrived.exceptAll(rows_with_keys(earlier[0], ids).to(arrived.schema))
+        return arrived.to(earlier[0].schema).exceptAll(rows_with_keys(earlier[0], ids))
     seen = rows_with_keys(stack(table.select(*ids.columns) for table in earlier), ids)
     return arrived.join(seen, ids.columns, "left_anti")
 
