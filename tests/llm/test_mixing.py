@@ -1,7 +1,9 @@
 import random
+import struct
 from collections import Counter
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import table_rows
@@ -57,6 +59,24 @@ def test_mixes_meet_capped_targets_and_nest(frame):
     assert {row.doc_id: row.copies for row in again} == copies[1]
 
 
+@pytest.mark.parametrize("share", [0.4, 1.7])
+def test_the_chosen_rows_are_those_of_a_plain_sort_by_hash(frame, share):
+    rng, weights = random.Random(2), {"hot": 1.0, "mid": 2.0, None: 3.0}
+    sources = rng.choices(list(weights), [20, 8, 1], k=6000)
+    rows = [(id, source, rng.randrange(1, 60)) for id, source in enumerate(sources)]
+    seeded = xxhash.xxh64_intdigest(struct.pack("<i", 7), 42)
+    rows.sort(key=lambda row: xxhash.xxh64_intdigest(struct.pack("<q", row[0]), seeded))
+    sizes = {source: sum(size for _, own, size in rows if own == source) for source in weights}
+    expected = {}
+    for source, target in plain_targets(sizes, weights, share).items():
+        passes, missing = divmod(int(target + 0.5), sizes[source])
+        for id, _, size in (row for row in rows if row[1] == source):
+            expected[id], missing = passes + (2 * missing >= size), missing - size
+    docs, table = frame(SIZED, sorted(rows)), frame(WEIGHTS, list(weights.items()))
+    mixed = mix_sources(docs, table, F.col("size"), share, seed=7)
+    assert {row.doc_id: row.copies for row in mixed.collect()} == expected
+
+
 def test_repeated_rows_and_clashing_columns_pass_through(frame):
     docs = frame(f"{SIZED}, hash string, copies string", [(1, "a", 4, "kept", "stale")] * 2)
     mixed = mix_sources(docs, frame(WEIGHTS, [("a", 1.0)]), F.col("size"), share=9)

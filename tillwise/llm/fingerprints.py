@@ -32,8 +32,8 @@ def order_minhash(text: Column, k: int = 8, tuple_size: int = 2, slots: int = 12
     Each k-mer of UTF-8 bytes is numbered by its occurrence, so that repeats count. Each slot has
     its own random order of these, selects the `tuple_size` first, puts them back in text order
     and hashes the tuple. A text shorter than `k` is its own only k-mer, and a null text is empty.
-    The signature depends on nothing but the text. A long one is read in stretches, and needs only
-    a count for each of its distinct k-mers.
+    The signature depends on nothing but the text, so repeated rows agree and an empty table stays
+    empty. A long text is read in stretches, and needs only a count for each distinct k-mer.
     """
     if k < 1 or tuple_size < 1 or slots.bit_count() != 1 or not 0 < slots <= 1 << 16:
         raise ValueError("k and tuple_size must be positive, and slots a power of two up to 65536")

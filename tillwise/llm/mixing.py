@@ -48,6 +48,7 @@ def mix_sources(
     A null source is a source. One without a positive weight gets nothing, and one with several
     their highest. A null or negative size counts as 0. Rows with the same id and size are taken
     equally often, so they count as one large document. Columns with the added names are replaced.
+    An empty table stays empty.
     """
     size = F.greatest(size.cast("long"), F.lit(0))
     named = F.xxhash64(F.lit(seed), id_col, F.when(F.col(id_col).isNull(), size))

@@ -64,7 +64,8 @@ def simhash_components(
 
     Fingerprints link at `max_distance` differing bits or fewer, directly or in a chain. Copies
     enter the search as one fingerprint, so all texts without words are one group. Repeated rows
-    are each returned. A row with a null id links to nothing and has a null component.
+    are each returned. A row with a null id links to nothing and has a null component. An empty
+    table stays empty.
     """
     hashed = simhash_fingerprints(docs, shingle_words, id_col, text_col)
     prints = materialize(hashed.toDF("id", "fingerprint"), "fingerprints")

@@ -27,7 +27,7 @@ def count_tokens(
     """Add each text's number of tokens as `into`, which replaces a column of that name.
 
     No special tokens are added; those spelled out in a text count as one. A null text has 0
-    tokens, and repeated rows are each counted.
+    tokens, repeated rows are each counted, and an empty table stays empty.
 
     A pre-token's length comes from a broadcast hash table of the `table_size` most frequent ones
     (78 bytes each), or else from the worker's cache and tokenizer. About `preview_docs` documents
