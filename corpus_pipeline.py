@@ -2,7 +2,8 @@
 
 A stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the corpus's
 tables. Its result is saved as Parquet and read back for the next, so a lost executor never costs
-more than part of one stage. All stages but the last return the columns that they were given.
+more than part of one stage. All stages but the last return the columns that they were given,
+whatever their names. Every stage reads texts of any length whole, and leaves an empty table empty.
 
 `python corpus_pipeline.py --help` shows how to save a run that can be stopped and continued.
 """
@@ -29,17 +30,28 @@ from tillwise.sources.scratch import materialize, release, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, trained on the corpus's labels, finds toxic."""
+    """Drop the documents that a classifier, trained on the corpus's labels, finds toxic.
+
+    A row is judged by its text alone, so repeated rows share their fate. A null text is empty, and
+    clean text around abuse does not save a document.
+    """
     return drop_toxic(docs, queries.toxicity_model(spark, sf_dir), queries.TOXIC_FROM)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id from each group of near duplicates."""
+    """Keep the document with the smallest id from each group of near duplicates.
+
+    Null, empty and blank texts are one group. Of rows with the same id one stays, and rows without
+    an id all stay.
+    """
     return drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask personal data and the terms that disclose it. `n_chars` follows a changed text."""
+    """Mask personal data and the terms that disclose it. `n_chars` follows a changed text.
+
+    Every row stays and counts, also a repeated one or one without an id. A null text stays null.
+    """
     row, changed = F.col("row"), F.size("pii_spans") > 0
     length = F.when(changed, F.length("text")).otherwise(row["n_chars"])
     updated = row.withField("text", F.col("text")).withField("n_chars", length)
@@ -47,7 +59,10 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave documents out or repeat them, under the same id, until each source has its weight."""
+    """Leave documents out or repeat them, under the same id, until each source has its weight.
+
+    A null source is a source and a null text has no words. Repeated rows are taken equally often.
+    """
     mixed = mix_sources(
         _carrying(docs, "doc_id", "source"),
         cycling_weights(docs, queries.SOURCE_WEIGHTS),
@@ -58,7 +73,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each piece of each document, with its token `ids` and its place in a training sequence."""
+    """Each piece of each document, with its token `ids` and its place in a training sequence.
+
+    A null or empty text is one end-of-document token. Repeated rows are each packed, and equally
+    long pieces are placed in the order of their ids.
+    """
     packed = pack_pieces(queries.document_pieces(docs), queries.SEQUENCE_TOKENS)
     return packed.select(*queries.PIECE_COLUMNS, "ids")
 
