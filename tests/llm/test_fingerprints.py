@@ -1,30 +1,48 @@
+import hashlib
 import random
+from collections import Counter
 
-import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import DOCS, ODD_TEXTS, prose
-from tillwise.llm.batches import scramble
+from tillwise.llm import queries
 from tillwise.llm.fingerprints import likeness, numbered_kmers, order_minhash, signature_text
 
 
+def split_mix(value: int) -> int:
+    value = (value ^ value >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+    value = (value ^ value >> 27) * 0x94D049BB133111EB % 2**64
+    return value ^ value >> 31
+
+
+def plain_kmers(text: str | None, k: int) -> list[int]:
+    """A hash of each k-mer and the number of its earlier occurrences, in text order."""
+    body, seen, hashes = (text or "").encode().ljust(k, b"\xff"), Counter(), []
+    for at in range(len(body) - k + 1):
+        state = 0
+        for skip in range(0, k, 8):
+            state ^= int.from_bytes(body[at : at + k][skip : skip + 8].rjust(8, b"\0"), "little")
+            state = (state ^ state >> 32) * 0xBF58476D1CE4E5B9 % 2**64
+        hashes.append(split_mix(seen[state >> 32] << 32 | state >> 32))
+        seen[state >> 32] += 1
+    return hashes
+
+
 def slot_by_slot(text: str | None, k: int, tuple_size: int, slots: int) -> list[int]:
     """Sort all k-mers for each slot on its own, take the first few, and hash them in text order."""
-    _, positions, hashes = numbered_kmers(pa.array([text], pa.string()), k)
-    kmers = hashes[np.argsort(positions)].tolist()
-    signature = []
+    kmers, signature = plain_kmers(text, k), []
     for slot in range(slots):
 
         def arrival(at: int) -> tuple[int, int]:
             stride = (kmers[at] & 0xFFFFFFFF) >> 16 | 1
             return (slot - kmers[at]) * pow(stride, -1, slots) % slots, kmers[at]
 
-        digest = np.zeros(1, np.uint64)
+        digest = 0
         for at in sorted(sorted(range(len(kmers)), key=arrival)[:tuple_size]):
-            digest = scramble(digest ^ np.uint64(kmers[at]))
-        signature.append(int(digest.astype(np.int32)[0]))
+            digest = split_mix(digest ^ kmers[at])
+        signature.append((digest + 2**31) % 2**32 - 2**31)
     return signature
 
 
@@ -80,3 +98,13 @@ def test_null_is_like_empty_and_no_rows_give_none(frame):
 
 def test_a_signature_is_written_as_fixed_width_hex(spark):
     assert spark.range(1).select(signature_text(F.lit([10, -1]))).first()[0] == "0000000affffffff"
+
+
+def test_the_query_finds_an_edit_nearer_than_another_text(frame):
+    text, other = (prose(random.Random(seed), 400) for seed in (5, 6))
+    rows = [(1, text, text[:1500] + other[:1500], other), (None, None, None, "")]
+    versions = frame(f"{DOCS}, edited string, next string", rows)
+    edited, empty = queries.edit_likeness(versions).collect()
+    assert edited.n_chars == len(text) and 1 > edited.near_edited > edited.near_next
+    assert edited.edited_sha256 == hashlib.sha256(rows[0][2].encode()).hexdigest()
+    assert empty.fingerprint == empty.edited_fingerprint and empty.near_next == 1

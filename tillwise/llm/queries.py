@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.llm.columns import text_or_empty, word_count
+from tillwise.llm.fingerprints import likeness, order_minhash, signature_text
 from tillwise.llm.mixing import cycling_weights, mix_sources
 from tillwise.llm.packing import cut_documents, pack_pieces
 from tillwise.llm.passages import remove_repeated_passages
@@ -103,6 +104,25 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def edit_likeness(versions: DataFrame) -> DataFrame:
+    """How near each `text`'s fingerprint is to those of its `edited` version and the `next` text.
+
+    Null texts are empty, and every row is compared on its own.
+    """
+    texts = {name: text_or_empty(name) for name in ("text", "edited", "next")}
+    signatures = {f"of_{name}": order_minhash(text) for name, text in texts.items()}
+    own, of_edited, of_next = map(F.col, signatures)
+    return versions.withColumns(signatures).select(
+        "doc_id",
+        F.length(texts["text"]).cast("long").alias("n_chars"),
+        F.sha2(texts["edited"], 256).alias("edited_sha256"),
+        signature_text(own).alias("fingerprint"),
+        signature_text(of_edited).alias("edited_fingerprint"),
+        likeness(own, of_edited).alias("near_edited"),
+        likeness(own, of_next).alias("near_next"),
+    )
+
+
 def is_held_out() -> Column:
     """Whether a row is in the fifth of all ids whose labels are kept back from training."""
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
