@@ -19,6 +19,8 @@ from tillwise.llm.pretokens import ID_TYPE, SLAB_BYTES, share_tokenizer, worker_
 from tillwise.operators.ranking import with_position
 from tillwise.sources.scratch import materialize
 
+_RANK_SPANS = 1 << 14
+
 
 def cut_documents(
     docs: DataFrame,
@@ -70,7 +72,8 @@ def pack_pieces(
 
     The result is that of one best-fit decreasing pass over all pieces, whatever their number and
     partitioning. Every `length` must lie between 1 and `capacity`. Pieces of equal length are
-    placed in `order`, and repeated rows each get a place. Other columns pass through.
+    placed in `order`, and repeated rows each get a place. Other columns pass through, and an empty
+    table stays empty.
     """
     numbered = pieces.select(F.struct("*").alias("piece"), F.monotonically_increasing_id())
     saved = materialize(numbered.toDF("piece", "serial"), "pieces", bulky=True)
@@ -88,8 +91,14 @@ def pack_pieces(
 
     ranked = with_position(keys, [F.desc("length"), "order", "serial"], "rank")
     nth = F.col("rank") - F.col("first_rank")
+    # A placement is filed under each span of ranks that it reaches, so a piece meets about one.
+    width = 1 + sum(histogram.values()) // _RANK_SPANS
+    last_rank = F.col("first_rank") + F.col("sequences") * F.col("each") - 1
+    own, first, last = (F.floor(r / width) for r in (F.col("rank"), F.col("first_rank"), last_rank))
+    filed = plan.withColumn("span", F.explode(F.sequence(first, last)))
     places = (
-        ranked.join(F.broadcast(plan), "length")
+        ranked.withColumn("span", own)
+        .join(F.broadcast(filed), ["length", "span"])
         .filter((nth >= 0) & (nth < F.col("sequences") * F.col("each")))
         .select(
             "serial",
