@@ -100,7 +100,7 @@ def test_a_very_common_passage_is_dealt_into_lanes(frame):
     passage = prose(random.Random(2), 30).encode()
     chunked = frame("chunk long, doc long, body binary", [(n % 8, n, passage) for n in range(400)])
     homes = shared_passages(chunked, 50, 8, fan_out=8, lane_copies=100).groupBy("home").count()
-    assert [(home < 0, copies) for home, copies in homes.collect()] == [(True, 100)] * 4
+    assert [home < 0 and 70 < copies < 130 for home, copies in homes.collect()] == [True] * 4
 
 
 def test_a_match_needs_the_full_length_inside_one_document(frame):

@@ -5,7 +5,7 @@ substrings of about two thirds that length, so equal windows have equal anchors,
 windows mostly share one. A window whose anchor is in no other document cannot be a repeat. Every
 other window is sent to its anchor's *home*, the lowest-numbered block of text that holds the
 anchor. All copies of a passage therefore travel to the same place, and in one piece. Only an
-anchor with very many copies has several homes, or *lanes*, among which the chunks are dealt.
+anchor with very many copies has several homes, or *lanes*, among which the copies are dealt.
 
 Hashes only steer: a collision sends some text to a shard in vain, and changes no result.
 """
@@ -121,7 +121,8 @@ def _cut_passages(rows: pa.Table, answers: np.ndarray, window: int, meetings: in
     shared, answer = _find(keys[by_key], found.key)
     answers = answers[by_key[answer]]
     homes, lanes = (answers["anchor"] & LOW_HALF).view(np.int64), answers["count"].astype(np.int64)
-    homes = np.where(lanes > 1, ~(number % lanes << 32 | homes), homes)
+    lane = found.block[shared].view(np.int64) % lanes
+    homes = np.where(lanes > 1, ~(lane << 32 | homes), homes)
     starts, before = found.start[shared], offsets_of(found.windows[shared])
     adjoining = runs(homes, found.doc[shared], found.block[shared], starts - before[:-1])
     firsts, lengths = adjoining[:-1], np.diff(before[adjoining]) + window - 1

@@ -34,7 +34,7 @@ def remove_repeated_passages(
     chunk_bytes: int = 4 << 20,
     shard_bytes: int = 1 << 19,
     fan_out: int = 1024,
-    lane_copies: int = 2048,
+    lane_copies: int = 1024,
 ) -> DataFrame:
     """Remove every byte in a string of `min_bytes` that a document with a smaller id also holds.
 
