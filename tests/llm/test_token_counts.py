@@ -1,6 +1,7 @@
 from functools import cache
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,6 +15,7 @@ from tillwise.llm.token_counts import count_tokens
 
 NAMES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 FRAGMENTS = [*"  \n\t\r\x0b\x1f\x85\xa0\u2003\u3000\u0301'sAΣİé1!.,)<«…", "'ll", "<|endoftext|>"]
+FRAGMENTS += [" J\u030c", "\nJam", " Éclair", " 漢字", " İzmir", " ΟΔΟΣ", " 𐐷a", "<|ENDOFTEXT|>"]
 
 
 @cache
@@ -37,6 +39,13 @@ def test_cutting_a_text_into_parts_never_changes_its_ids(name, text):
     assert encoder(name).agrees_with_tokenizer(text)
 
 
+@pytest.mark.parametrize("name", NAMES)
+def test_a_text_is_cut_without_regard_to_the_next_one(name):
+    texts = ["end\n\n", "Next", " ", "word"]
+    expected = library(name).encode_batch(texts, add_special_tokens=False)
+    assert encoder(name).encode(pa.array(texts))[0].tolist() == [i for e in expected for i in e.ids]
+
+
 @pytest.mark.parametrize(("name", "table_size"), [(NAMES[0], 1000), (NAMES[0], 0), (NAMES[1], 5)])
 def test_counts_equal_the_library_whichever_tier_answers(frame, name, table_size):
     stems = ["abcdefghijklmnopqrs"[:length] for length in range(19)]

@@ -3,12 +3,14 @@
 The cuts lie before the last white space character ahead of a word, and between a word and the
 punctuation after it. A tokenizer that splits there before it merges, as byte-level and word-level
 BPE do, gives the same ids for the parts as for the whole text. Most parts recur, so few of them
-ever reach the tokenizer.
+ever reach the tokenizer, and the words among those reach it as one text.
 """
 
 import json
 import os
-from itertools import chain
+from collections.abc import Iterator
+from itertools import chain, compress
+from operator import itemgetter
 from pathlib import Path
 from string import ascii_letters
 from typing import NamedTuple
@@ -20,14 +22,14 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tillwise.llm import part_tables
-from tillwise.llm.batches import blobs, flatten, offsets_of, ranges, slabs
+from tillwise.llm.batches import blobs, flatten, offsets_of, ranges
 
 SLAB_BYTES = 1 << 20
 ID_TYPE = np.dtype("<u4")
 
 # A cached value is the number of a part's ids and up to nine of them, so the cache takes 48 MB.
 _CACHE_SLOTS, _CACHED_IDS = 750_000, 9
-_ENCODED_BYTES_AT_ONCE = 1 << 14
+_ENCODED_AT_ONCE = 1 << 14
 _ASCII_SPACES = b" \t\n\v\f\r"
 _MARKS = ".,;:!?)"
 # The first bytes of the white space characters outside ASCII.
@@ -61,12 +63,26 @@ class Encoder:
         self._cut_before, self._cut_between = np.zeros((2, 256, 256), bool)
         self._cut_before[np.ix_(list(_ASCII_SPACES), list(openers))] = True
         self._cut_between[np.ix_(list(ascii_letters.encode()), list(map(ord, marks)))] = True
+        # What the tokenizer would make of a part's first space and letter anyway, such as " a".
+        self._normal = np.arange(256, dtype=np.uint8)
+        spaces, letters = set(_ASCII_SPACES), openers & set(ascii_letters.encode())
+        for kind in (spaces, letters) if self._tokenizer.normalizer else ():
+            for byte in kind:
+                normal = self._tokenizer.normalizer.normalize_str(f"0{byte:c}0").encode()
+                if len(normal) == 3 and normal[1] in kind:
+                    self._normal[byte] = normal[1]
 
     def split(self, texts: pa.Array) -> Pretokens:
         data, offsets = flatten(texts)
         pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[: len(pairs)] = self._cut_before.ravel()[pairs]
+        # The last byte of one text and the first of the next are no pair.
+        is_cut[offsets - 1] = False
+        heads, data = np.flatnonzero(is_cut), data.copy()
+        # An accent that follows may combine with only one case of a letter.
+        heads = np.append(heads, heads[data.take(heads + 2, mode="clip") < 128] + 1)
+        data[heads] = self._normal[data[heads]]
         is_cut[1:-1] |= self._cut_between.ravel()[pairs]
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
@@ -77,7 +93,15 @@ class Encoder:
         """A pool of ids, and for each of the `parts` the start and number of its ids in there."""
         cached, missed = part_tables.look_up(self._cache, parts)
         starts, lengths = _CACHED_IDS * np.arange(len(parts)), cached[:, 0].astype(np.int64)
-        fresh, lengths[missed] = self._tokenize(parts.take(missed))
+        texts = [part.decode(errors="replace") for part in parts.take(missed).to_numpy(False)]
+        is_word = np.array([text[:1] == " " and text[1:].isalpha() for text in texts], bool)
+        words, others = (list(compress(texts, chosen)) for chosen in (is_word, ~is_word))
+        missed = np.append(missed[is_word], missed[~is_word])
+        found = [
+            *map(self._tokenize_words, _bounded(words)),
+            *map(self._tokenize_each, _bounded(others)),
+        ]
+        fresh, lengths[missed] = map(np.concatenate, zip(*found))
         starts[missed] = _CACHED_IDS * len(parts) + offsets_of(lengths[missed])[:-1]
         pool = np.concatenate([cached[:, 1:].ravel(), fresh])
         fitting = missed[lengths[missed] <= _CACHED_IDS]
@@ -93,21 +117,30 @@ class Encoder:
         lengths = lengths[split.parts]
         return pool[ranges(starts[split.parts], lengths)], offsets_of(lengths)[split.offsets]
 
-    def _tokenize(self, parts: pa.Array) -> tuple[np.ndarray, list[int]]:
-        ids, lengths = [np.empty(0, ID_TYPE)], []
-        for some in slabs(parts, _ENCODED_BYTES_AT_ONCE):
-            texts = [part.decode(errors="replace") for part in parts[some].to_numpy(False)]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            lists = [encoding.ids for encoding in encodings]
-            ids.append(np.fromiter(chain.from_iterable(lists), ID_TYPE))
-            lengths += map(len, lists)
-        return np.concatenate(ids), lengths
+    def _tokenize_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Parts that are a space and letters, as one text, which costs far less than many."""
+        encoding = self._tokenizer.encode("".join(words), add_special_tokens=False)
+        starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
+        firsts = starts.searchsorted(offsets_of(list(map(len, words))))
+        return np.array(encoding.ids, ID_TYPE), np.diff(firsts)
+
+    def _tokenize_each(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        encodings = self._tokenizer.encode_batch_fast(parts, add_special_tokens=False)
+        lists = [encoding.ids for encoding in encodings]
+        return np.fromiter(chain(*lists), ID_TYPE), np.fromiter(map(len, lists), np.int64)
 
     def agrees_with_tokenizer(self, text: str) -> bool:
         whole = self._tokenizer.encode(text, add_special_tokens=False).ids
         return self.encode(pa.array([text]))[0].tolist() == whole
 
 
+def _bounded(parts: list[str]) -> Iterator[list[str]]:
+    """The parts in at least one lot, each small enough to keep the tokenizer's memory low."""
+    lot = offsets_of(list(map(len, parts)))[:-1] // _ENCODED_AT_ONCE
+    starts = [0, *np.flatnonzero(np.diff(lot)) + 1]
+    return (parts[start:stop] for start, stop in zip(starts, [*starts[1:], len(parts)]))
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer in `folder`, by default the one that TOKENIZER_DIR names."""
     return str(Path(folder or os.environ["TOKENIZER_DIR"]) / name)
