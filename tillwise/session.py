@@ -4,6 +4,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_JOIN_STATE = "spark.sql.streaming.join.stateFormatVersion"
+
 RECOMMENDED_SQL_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -11,9 +15,7 @@ RECOMMENDED_SQL_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     # The streams drop nothing as late, so their state has to be able to outgrow the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _STATE_STORE: _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -34,4 +36,7 @@ def build_session(
     for key, value in RECOMMENDED_SQL_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
+    if spark.conf.get(_STATE_STORE) == _ROCKSDB and spark.conf.get(_JOIN_STATE, None) is None:
+        # One database per partition of a stream-to-stream join, instead of four.
+        spark.conf.set(_JOIN_STATE, "3")
     return spark
