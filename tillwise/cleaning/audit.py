@@ -223,8 +223,7 @@ def log_shares(audit: DataFrame) -> DataFrame:
     """Four counts of the audit, each as a `share` of its `base_rows` and as a percentage."""
 
     def figure(step: str, metric: str) -> Column:
-        named = (F.col("step") == step) & (F.col("metric") == metric)
-        return F.max(F.when(named, F.col("value"))).cast("bigint")
+        return F.expr(f"bigint(max(if(step = '{step}' AND metric = '{metric}', value, NULL)))")
 
     def share(step: str, metric: str, base: Column, digits: int = 2) -> Column:
         affected = figure(step, metric)
@@ -267,4 +266,5 @@ def cleaning_log(audit: DataFrame) -> DataFrame:
 
 
 def write_log(audit: DataFrame, out: OutputFolder, name: str = "cleaning_log") -> None:
-    write_table(cleaning_log(audit), out.path(name), "text")
+    # The audit is a few dozen figures, and in one partition its log needs no shuffle.
+    write_table(cleaning_log(audit.coalesce(1)), out.path(name), "text")

@@ -31,19 +31,31 @@ def demand_stats(sales: DataFrame, products: DataFrame, min_days: int = MIN_SALE
     return _summarize(daily_demand(sales), products, min_days)
 
 
-def _summarize(daily: DataFrame, products: DataFrame, min_days: int) -> DataFrame:
-    # Exact sums make the statistics, and the ceiling taken of them, the same on every run.
+def demand_moments(daily: DataFrame) -> DataFrame:
+    """Each product's `sale_days`, and the sums of their units and of the `squares` of those.
+
+    Exact sums make the statistics, and the ceiling taken of them, the same on every run.
+    """
     units = F.col("units").cast("decimal(18,0)")
+    return daily.groupBy("product_id").agg(
+        F.count("*").alias("sale_days"),
+        F.sum(units).alias("sold"),
+        F.sum(units * units).alias("squares"),
+    )
+
+
+def _summarize(daily: DataFrame, products: DataFrame, min_days: int) -> DataFrame:
+    return stats_of_moments(demand_moments(daily), products, min_days)
+
+
+def stats_of_moments(
+    moments: DataFrame, products: DataFrame, min_days: int = MIN_SALE_DAYS
+) -> DataFrame:
+    """`demand_stats` from `demand_moments`."""
     days, sold, squares = F.col("sale_days"), F.col("sold"), F.col("squares")
     variance = ratio(days * squares - sold * sold, days * (days - 1))
     return (
-        daily.groupBy("product_id")
-        .agg(
-            F.count("*").alias("sale_days"),
-            F.sum(units).alias("sold"),
-            F.sum(units * units).alias("squares"),
-        )
-        .filter(days >= min_days)
+        moments.filter(days >= min_days)
         .join(products.select("product_id", "stock_units").dropna(), "product_id")
         .select(
             "product_id",

@@ -1,15 +1,17 @@
 """Changing the layout of small, already aggregated results."""
 
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of several frames with the same columns."""
-    return reduce(lambda upper, lower: upper.unionByName(lower), frames)
+    """All rows of several frames with the same columns. Halving keeps the planning short."""
+    frames = list(frames)
+    if len(frames) < 2:
+        return frames[0]
+    return stack(frames[: len(frames) // 2]).unionByName(stack(frames[len(frames) // 2 :]))
 
 
 def fill_periods(series: DataFrame, period: str, step: str) -> DataFrame:

@@ -12,12 +12,15 @@ from tillwise.cleaning.legacy import clean_legacy_customers
 from tillwise.customers.activity import weekly_active_customers
 from tillwise.functions.money import is_return
 from tillwise.functions.ratings import has_valid_rating
+from tillwise.inventory.demand import demand_moments
+from tillwise.operators.reshape import stack
 from tillwise.plans.stage import REPEATED_LINES, STATE, Run, Stage, sums_table
-from tillwise.plans.sums import SUMS
+from tillwise.plans.sums import DEMAND, SUMS
 from tillwise.reports.standard import category_report, payment_mix, return_rate, top_spenders
 from tillwise.revenue.sales import categorized
 from tillwise.revenue.series import month_grid, monthly_totals
 from tillwise.sources.schemas import SOURCE_TABLES
+from tillwise.sources.scratch import materialize
 from tillwise.sources.store import Sifted
 
 # The ids of the rows that cleaning dropped or labelled.
@@ -48,13 +51,23 @@ def _legacy_customers(run: Run) -> DataFrame:
 
 
 def _pivot(run: Run) -> DataFrame:
-    sales = categorized(run.sums("by_day")).filter(~is_return())
+    sales = categorized(run.daily_amounts).filter(~is_return())
     return month_grid(monthly_totals(sales, ["category"]))
 
 
 def _audit(run: Run) -> DataFrame:
-    cleaned = {name: run.saved(name) for name in audit.AUDITED_TABLES}
-    return audit.cleaning_audit(run.raw.tables(SOURCE_TABLES), cleaned)
+    """Most figures are taken while the lines are still being summed. Only the pivot's wait."""
+    raw = run.raw.tables(SOURCE_TABLES)
+
+    def measured(steps: list[str], *names: str) -> DataFrame:
+        return audit.cleaning_audit(raw, {name: run.saved(name) for name in names}, steps)
+
+    of_sources = measured(["load", "reviews", "products", "customers", "catalog"])
+    of_sources = materialize(of_sources, "audit")
+    early = (name for name in audit.AUDITED_TABLES if name != "category_month_pivot")
+    of_cleaned = measured(["order_items", "crosscheck", "legacy", "weekly"], *early)
+    of_cleaned = materialize(of_cleaned, "audit")
+    return stack([of_sources, of_cleaned, measured(["pivot"], "category_month_pivot")]).coalesce(1)
 
 
 CLEANING = Stage(
@@ -75,6 +88,7 @@ CLEANING = Stage(
         REJECTED_REVIEWS: lambda run: rejected_reviews(run.raw.reviews),
         CUSTOMERS_WITHOUT_CITY: _without_city,
         **{sums_table(name): partial(_summed, add_up) for name, add_up in SUMS.items()},
+        sums_table(DEMAND): lambda run: demand_moments(run.sums("by_product_and_day")),
         "category_revenue": lambda run: category_report(run.sums("by_category")),
         "top_customers": lambda run: top_spenders(run.raw.customers, run.buyers),
         "category_month_pivot": _pivot,

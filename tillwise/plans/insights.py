@@ -22,7 +22,7 @@ _EVIDENCE: Recipes = {
     "rolling_daily_revenue": lambda run: rolling_revenue(run.daily_sales),
     "seasonality_profile": lambda run: seasonality_profile(run.daily_sales),
     "category_margin": lambda run: margin_of_amounts(
-        run.sums("by_day").withColumnRenamed("line_amount", "revenue")
+        run.daily_amounts.withColumnRenamed("line_amount", "revenue")
     ),
     "rating_repeat_correlation": lambda run: correlation_of_buyers(
         run.buyers, run.saved("clean_reviews")
@@ -32,7 +32,7 @@ _EVIDENCE: Recipes = {
     ),
     "revenue_forecast": lambda run: revenue_forecast(run.daily_sales),
     "top_stockout_risks": lambda run: top_stockout_risks(run.saved("stockout_risk")),
-    "gross_vs_net": lambda run: gross_and_net_of(run.sums("by_day")),
+    "gross_vs_net": lambda run: gross_and_net_of(run.daily_amounts),
 }
 
 

@@ -1,12 +1,14 @@
 """Proof of what a job saved, taken from the saved files themselves."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillwise.functions.money import as_double, total
 from tillwise.operators.reshape import stack
+from tillwise.sources.store import OutputFolder
 
 
 def manifest(
@@ -15,18 +17,26 @@ def manifest(
     """The `row_count` of each table and, with `controls`, the `control_total` of a column, or 0."""
 
     def rows(name: str, table: DataFrame) -> DataFrame:
-        value = as_double((controls or {}).get(name, F.lit(0)))
-        return table.select(
-            F.lit(name).alias("output"), F.lit(1).alias("row"), value.alias("value")
-        )
+        counted = F.expr(f"'{name}' AS output"), F.expr("1 AS rows")
+        if controls:
+            return table.select(*counted, as_double(controls.get(name, F.lit(0))).alias("value"))
+        return table.select(*counted)
 
-    spark = next(iter(tables.values())).sparkSession
+    figures = [total("value").alias("control_total")] if controls else []
+    counted = stack(rows(name, table) for name, table in tables.items())
+    return _by_table(counted, tables).agg(total("rows").alias("row_count"), *figures)
+
+
+def row_counts(out: OutputFolder, names: Collection[str]) -> DataFrame:
+    """The `manifest` of saved Parquet tables without controls, from one scan of all their files."""
+    files = out.spark.read.schema(StructType()).parquet(*map(out.path, names))
+    by_file = files.groupBy("_metadata.file_path").agg(F.count("*").alias("rows"))
+    counted = by_file.withColumn("output", F.split_part("file_path", F.lit("/"), F.lit(-2)))
+    return _by_table(counted, names).agg(total("rows").alias("row_count"))
+
+
+def _by_table(counted: DataFrame, names: Collection[str]) -> GroupedData:
     # These rows count for nothing, but keep an empty table in the result.
-    names = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(tables))).alias("output"))
-    counted = (
-        stack(rows(name, table) for name, table in tables.items())
-        .unionByName(names, allowMissingColumns=True)
-        .groupBy("output")
-        .agg(F.count("row").alias("row_count"), total("value").alias("control_total"))
-    )
-    return counted if controls else counted.drop("control_total")
+    listed = F.explode(F.split(F.lit(",".join(names)), ",")).alias("output")
+    nothing = counted.sparkSession.range(1, numPartitions=1).select(listed)
+    return counted.unionByName(nothing, allowMissingColumns=True).groupBy("output")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tillwise.customers.rfm import features_of_buyers, rfm_segments
-from tillwise.inventory.demand import demand_stats
+from tillwise.inventory.demand import stats_of_moments
 from tillwise.inventory.risk import stockout_risk
 from tillwise.operators.tidy import cast_to_double
 from tillwise.plans.stage import Run, Stage
@@ -26,7 +26,7 @@ def _segments(run: Run) -> DataFrame:
 
 
 def _risk(run: Run) -> DataFrame:
-    return stockout_risk(demand_stats(run.sums("by_product_and_day"), run.saved("clean_products")))
+    return stockout_risk(stats_of_moments(run.demand, run.saved("clean_products")))
 
 
 MODELING = Stage(

@@ -4,6 +4,7 @@ Stages hand over through saved tables only, and each leaves a marker in the outp
 stage can run again alone, and a run that stopped can be resumed from the folder as it stands.
 """
 
+import json
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tillwise.plans.cleaning import CLEANING
 from tillwise.plans.export import export_tables
 from tillwise.plans.insights import INSIGHTS
-from tillwise.plans.manifest import manifest
+from tillwise.plans.manifest import row_counts
 from tillwise.plans.modeling import MODELING
 from tillwise.plans.stage import Run, Stage
 from tillwise.sources.shop import Shop
@@ -65,8 +66,8 @@ def run_pipeline(
             break
     if export_csv:
         export_tables(run.out, done)
-    labels = F.map_from_arrays(F.lit(list(done)), F.lit(list(done.values())))[F.col("output")]
-    return manifest({name: run.saved(name) for name in done}).select(
+    labels = F.from_json(F.lit(json.dumps(done)), "map<string, array<string>>")[F.col("output")]
+    return row_counts(run.out, done).select(
         labels[0].alias("stage"), labels[1].alias("action"), "output", "row_count"
     )
 

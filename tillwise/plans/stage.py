@@ -8,7 +8,8 @@ from threading import Lock
 from pyspark.sql import DataFrame
 
 from tillwise.functions.money import is_sale
-from tillwise.plans.sums import SUMS, marked, matched_lines, per_buyer
+from tillwise.inventory.demand import demand_moments
+from tillwise.plans.sums import DEMAND, SUMS, marked, matched_lines, per_buyer, per_product
 from tillwise.sources.scratch import materialize
 from tillwise.sources.shop import Shop
 from tillwise.sources.store import OutputFolder, Sifted
@@ -62,9 +63,20 @@ class Run:
             return self.saved(sums_table(name))
         return self._once(name, lambda: SUMS[name](self.lines()))
 
+    @property
+    def daily_amounts(self) -> DataFrame:
+        """A few rows per day and category, which as one partition need no shuffle."""
+        return self.sums("by_day").coalesce(1)
+
     @property
     def daily_sales(self) -> DataFrame:
-        return self.sums("by_day").filter(is_sale())
+        return self.daily_amounts.filter(is_sale())
+
+    @property
+    def demand(self) -> DataFrame:
+        if sums_table(DEMAND) in self.fresh:
+            return per_product(self.saved(sums_table(DEMAND)))
+        return demand_moments(self.sums("by_product_and_day"))
 
     @property
     def buyers(self) -> DataFrame:

@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.dates import day_of
 from tillwise.functions.money import is_sale, line_amount, total
+from tillwise.inventory.demand import daily_demand, demand_moments
 from tillwise.recommend.interactions import purchase_counts
-from tillwise.revenue.sales import dated
+from tillwise.sources.scratch import materialize
+
+_MOMENTS = ("sale_days", "sold", "squares")
 
 
 def matched_lines(
@@ -84,20 +87,35 @@ def _by_customer(lines: DataFrame) -> DataFrame:
     )
 
 
-def _by_product_and_day(lines: DataFrame) -> DataFrame:
-    sales = dated(_counted(lines)).filter(is_sale())
-    groups = sales.groupBy("product_id", day_of("order_date").alias("order_date"))
-    return groups.agg(*_sums("quantity"))
-
-
 # `revenue` counts repeated postings, as the standard reports do. No other figure does.
 SUMS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "by_day": _by_day,
     "by_category": _by_category,
     "by_customer": _by_customer,
-    "by_product_and_day": _by_product_and_day,
+    "by_product_and_day": lambda lines: daily_demand(_counted(lines).filter(is_sale())),
     "by_customer_and_product": lambda lines: purchase_counts(_counted(lines).filter(is_sale())),
 }
+# One more table of partial sums, which holds the `demand_moments` of those by product and day.
+DEMAND = "by_product"
+
+
+def demand_gains(added: DataFrame, earlier: DataFrame) -> DataFrame:
+    """What sums by product and day that are `added` to the `earlier` ones add to the moments.
+
+    Squares do not add up, so each touched day is taken out as it was and put back as it now is.
+    """
+    cell = ["product_id", "day"]
+    before = materialize(earlier.join(added, cell, "left_semi"), "touched-days")
+
+    def moments(parts: DataFrame) -> DataFrame:
+        return demand_moments(parts.groupBy(*cell).agg(*_sums("units")))
+
+    taken_out = moments(before).withColumns({name: -F.col(name) for name in _MOMENTS})
+    return moments(before.unionByName(added)).unionByName(taken_out)
+
+
+def per_product(demand: DataFrame) -> DataFrame:
+    return demand.groupBy("product_id").agg(*_sums(*_MOMENTS))
 
 
 def per_buyer(by_customer: DataFrame) -> DataFrame:

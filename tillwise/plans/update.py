@@ -10,6 +10,7 @@ step can be repeated, so after a stop the next update first finishes the pending
 from collections.abc import Callable, Mapping
 from dataclasses import replace
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ from tillwise.plans.stage import (
     Stage,
     sums_table,
 )
-from tillwise.plans.sums import SUMS, marked, matched_lines
+from tillwise.plans.sums import DEMAND, SUMS, demand_gains, marked, matched_lines
 from tillwise.reports.standard import payment_mix, payment_report, return_rate, return_report
 from tillwise.revenue.sales import with_order_id
 from tillwise.sources import files
@@ -63,7 +64,7 @@ CONTROL_COLUMNS = {
     "gross_vs_net": "net",
 }
 
-_GROWING = (*(name for names in _SAVED_AS.values() for name in names), *map(sums_table, SUMS))
+_GROWING = (*chain(*_SAVED_AS.values()), *map(sums_table, [*SUMS, DEMAND]))
 _COUNTED_REPORTS = ("category_return_rate", "payment_mix_by_country", "weekly_active_customers")
 _SUMMED_REPORTS = ("category_revenue", "top_customers", "category_month_pivot")
 _COUNTED_AUDIT_STEPS = ("load", "order_items", "reviews")
@@ -171,6 +172,8 @@ def _stage(new: Mapping[str, DataFrame], saved: OutputFolder) -> None:
     sides = map(old_and_new, ("clean_order_items", REPEATED_LINES, "clean_orders"))
     lines = materialize(matched_lines(*sides, products), "touched-lines")
     staging.save_all({sums_table(name): partial(add_up, lines) for name, add_up in SUMS.items()})
+    days = sums_table("by_product_and_day")
+    staging.save(sums_table(DEMAND), demand_gains(staging.read(days), saved.read(days)))
 
 
 def _new_lines(

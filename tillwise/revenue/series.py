@@ -85,7 +85,9 @@ def category_month_pivot(
     The columns are `months`, written `yyyy-MM`, or all months with a line. An empty cell is 0.
     """
     sales = with_order(items, orders).filter(~is_return()).withColumn("line_amount", line_amount())
-    return month_grid(category_totals(sales, products), months)
+    totals = category_totals(sales, products)
+    # Finding the months takes a pass of its own, which should not run over the lines again.
+    return month_grid(materialize(totals, "cells") if months is None else totals, months)
 
 
 def month_grid(totals: DataFrame, months: Sequence[str] | None = None) -> DataFrame:
@@ -93,9 +95,6 @@ def month_grid(totals: DataFrame, months: Sequence[str] | None = None) -> DataFr
     cells = totals.select(
         "category", month_label("month_start").alias("month"), in_cents("revenue").alias("revenue")
     )
-    if months is None:
-        # Finding the months takes a pass of its own, which should not run over the lines again.
-        cells = materialize(cells, "cells")
     grid = cells.groupBy("category").pivot("month", months and list(months)).sum("revenue")
     return grid.fillna(0.0)
 

@@ -118,6 +118,7 @@ class OutputFolder:
         """
 
         def build_and_save(name: str) -> DataFrame:
+            self.spark.sparkContext.setJobDescription(name)
             return self.save(name, builders[name](), fmt)
 
         with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
