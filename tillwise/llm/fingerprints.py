@@ -3,6 +3,8 @@
 See Marçais et al., "Locality-sensitive hashing for the edit distance" (2019).
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
@@ -35,19 +37,28 @@ def order_minhash(text: Column, k: int = 8, tuple_size: int = 2, slots: int = 12
     The signature depends on nothing but the text, so repeated rows agree and an empty table stays
     empty. A long text is read in stretches, and needs only a count for each distinct k-mer.
     """
+    return order_minhashes([text], k, tuple_size, slots)[0]
+
+
+def order_minhashes(
+    texts: Sequence[Column], k: int = 8, tuple_size: int = 2, slots: int = 128
+) -> Column:
+    """The `order_minhash` of each of a row's `texts`. A batch signs a recurring text once."""
     if k < 1 or tuple_size < 1 or slots.bit_count() != 1 or not 0 < slots <= 1 << 16:
         raise ValueError("k and tuple_size must be positive, and slots a power of two up to 65536")
 
-    @F.arrow_udf("array<int>")
-    def signatures(texts: pa.Array) -> pa.Array:
-        values = np.empty((len(texts), slots), np.int32)
-        for rows in slabs(texts, _SLAB_BYTES):
-            values[rows] = _signatures(texts[rows], k, tuple_size, slots)
-        offsets = np.arange(len(texts) + 1, dtype=np.int32) * slots
-        return pa.ListArray.from_arrays(offsets, values.ravel())
+    @F.arrow_udf("array<array<int>>")
+    def signatures(listed: pa.Array) -> pa.Array:
+        coded = listed.flatten().fill_null("").dictionary_encode()
+        values = np.empty((len(coded.dictionary), slots), np.int32)
+        for rows in slabs(coded.dictionary, _SLAB_BYTES):
+            values[rows] = _signatures(coded.dictionary[rows], k, tuple_size, slots)
+        offsets = np.arange(len(coded) + 1, dtype=np.int32)
+        each = pa.ListArray.from_arrays(offsets * slots, values[coded.indices.to_numpy()].ravel())
+        return pa.ListArray.from_arrays(offsets[:: len(coded) // len(listed)], each)
 
     keep_batches_small(SparkSession.active())
-    return signatures(text.cast("string"))
+    return signatures(F.array(*(text.cast("string") for text in texts)))
 
 
 def likeness(one: Column, other: Column) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.llm.columns import text_or_empty, word_count
-from tillwise.llm.fingerprints import likeness, order_minhash, signature_text
+from tillwise.llm.fingerprints import likeness, order_minhashes, signature_text
 from tillwise.llm.mixing import cycling_weights, mix_sources
 from tillwise.llm.packing import cut_documents, pack_pieces
 from tillwise.llm.passages import remove_repeated_passages
@@ -110,9 +110,8 @@ def edit_likeness(versions: DataFrame) -> DataFrame:
     Null texts are empty, and every row is compared on its own.
     """
     texts = {name: text_or_empty(name) for name in ("text", "edited", "next")}
-    signatures = {f"of_{name}": order_minhash(text) for name, text in texts.items()}
-    own, of_edited, of_next = map(F.col, signatures)
-    return versions.withColumns(signatures).select(
+    own, of_edited, of_next = (F.col("signatures")[place] for place in range(3))
+    return versions.withColumn("signatures", order_minhashes([*texts.values()])).select(
         "doc_id",
         F.length(texts["text"]).cast("long").alias("n_chars"),
         F.sha2(texts["edited"], 256).alias("edited_sha256"),
