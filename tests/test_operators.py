@@ -18,7 +18,7 @@ from tillwise.operators import asof, quantiles, ranking, trend
 from tillwise.operators.arrival import split_by_id
 from tillwise.operators.components import label_components
 from tillwise.operators.keys import reconcile_keys
-from tillwise.operators.skew import hot_keys, lookup
+from tillwise.operators.skew import hot_keys, lookup, salted_join
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 PROBABILITIES = [0, 0.2, 0.5, 0.75, 1]
@@ -200,3 +200,46 @@ class TestSkew:
         with configured(as_if_huge):
             assert len(totals.collect()) == 30_001
         assert "skew=true" in totals._jdf.queryExecution().executedPlan().toString()
+
+
+class TestSaltedJoin:
+    @pytest.fixture(autouse=True)
+    def without_help_from_spark(self, configured):
+        settings = {
+            "spark.sql.adaptive.enabled": "false",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.shuffle.partitions": "16",
+        }
+        with configured(settings):
+            yield
+
+    @pytest.fixture
+    def rows(self, spark):
+        """A third have the key 7, and a third have none."""
+        key = F.expr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 1000 END AS key")
+        return spark.range(60_000, numPartitions=24).select(key, "id")
+
+    @pytest.mark.parametrize("how", ["inner", "left"])
+    def test_it_gives_the_rows_of_a_plain_join(self, frame, rows, how):
+        table = frame("key long, value string", [(7, "a"), (7, "b"), (8, None), (None, "c")])
+        expected = rows.join(table, "key", how)
+        assert salted_join(rows, table, "key", how).columns == expected.columns
+        for like in (None, rows.limit(0), rows.withColumn("key", F.lit(8))):
+            assert_rows(salted_join(rows, table, "key", how, like), expected.collect())
+
+    def test_neither_a_hot_key_nor_null_fills_one_task(self, spark, rows):
+        def fullest_task(joined) -> int:
+            return max(n for _, n in joined.groupBy(F.spark_partition_id()).count().collect())
+
+        table = spark.range(1000).select(F.col("id").alias("key"), F.lit("a").alias("value"))
+        assert fullest_task(rows.join(table, "key", "left")) > 20_000
+        assert fullest_task(salted_join(rows, table, "key", "left")) < 10_000
+
+    def test_a_small_table_needs_no_salt(self, spark, configured, rows):
+        with configured({"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+            joined = salted_join(rows, spark.range(1000).toDF("key"), "key")
+            assert "_salt" not in joined._jdf.queryExecution().executedPlan().toString()
+
+    def test_a_join_that_would_return_the_copies_is_refused(self, rows):
+        with pytest.raises(ValueError, match="not full"):
+            salted_join(rows, rows, "key", "full")

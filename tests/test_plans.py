@@ -6,8 +6,9 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.compare import assert_rows
+from tests.compare import assert_matches_sql, assert_rows
 from tests.shops import write_shop
+from tillwise import plain_sql
 from tillwise.cleaning.tables import all_postings
 from tillwise.plans.refresh import run_pipeline
 from tillwise.plans.stage import REPEATED_LINES
@@ -19,6 +20,7 @@ NO_BROADCASTS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.maxMetadataStringLength": "1000",
 }
+SALTED = ["category_revenue", "cost_change_impact", "customer_profile", "margin_rollup"]
 
 
 def plan_of(df) -> str:
@@ -75,6 +77,20 @@ def test_lines_are_counted_per_product_before_they_meet_the_products(plan):
     assert "HashAggregate(keys=[product_id]" in below_the_join
 
 
+@pytest.mark.parametrize("name", SALTED)
+def test_single_lines_meet_the_products_under_a_salt(plan, name):
+    text = plan(name)
+    assert shuffle_keys(text).count("product_id, _salt") == 2
+    assert not re.search(r"FileScan parquet \[[^]]*\bname\b", text)
+
+
+@pytest.mark.parametrize("name", [*SALTED, "incremental_category_revenue"])
+def test_a_salted_best_seller_changes_no_figure(spark, configured, sample_dir, name, monkeypatch):
+    monkeypatch.setattr("tillwise.operators.skew._PROBED_SHARE", 0.5)
+    with configured(NO_BROADCASTS):
+        assert_matches_sql(QUERIES[name](spark, sample_dir), sample_dir, plain_sql.statement(name))
+
+
 def test_a_hot_order_is_reduced_before_any_shuffle(plan, skewed_dir):
     text = plan("clean_order_items", skewed_dir(0))
     assert shuffle_keys(text) == ["order_id, product_id, quantity, unit_price, discount"]

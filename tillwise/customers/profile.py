@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.money import as_double, is_return, is_sale, or_zero, ratio, total
+from tillwise.operators.skew import salted_join
 from tillwise.reports.standard import rating_summary
 from tillwise.revenue.sales import sales_lines
 
@@ -38,9 +39,9 @@ def customer_profile(
 
 
 def _spending(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    lines = sales_lines(items, orders, positive_only=False)
     return (
-        sales_lines(items, orders, positive_only=False)
-        .join(products.select("product_id", "category"), "product_id", "left")
+        salted_join(lines, products.select("product_id", "category"), "product_id", "left", items)
         .groupBy("customer_id", "category")
         .agg(
             total("line_amount", is_sale()).alias("gross"),

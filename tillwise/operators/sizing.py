@@ -16,6 +16,12 @@ def input_bytes(df: DataFrame) -> int:
     return sum(sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
 
 
+def is_small(df: DataFrame) -> bool:
+    """Whether all that `df` reads is within the size up to which the session broadcasts."""
+    settings = df.sparkSession._jsparkSession.sessionState().conf()
+    return input_bytes(df) <= settings.autoBroadcastJoinThreshold()
+
+
 def task_count(df: DataFrame) -> int:
     """The session's shuffle partitions, or down to one per core if `df` reads little data."""
     cores = df.sparkSession.sparkContext.defaultParallelism

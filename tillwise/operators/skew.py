@@ -5,11 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.sizing import input_bytes, shuffle_partitions
+from tillwise.operators.sizing import input_bytes, is_small, shuffle_partitions
+from tillwise.sources.scratch import materialize
 
 _PROBED_SHARE = 0.002
 # Fewer sightings of a key than this are chance, or a table too small for skew to matter.
 _MIN_SIGHTINGS = 5
+# Salts are hashed to partitions, so each must be light enough for several to share one.
+_SALTS_PER_PARTITION = 4
 
 # Like table statistics, estimates are kept for as long as a plan and its input size stay the same.
 _estimates: dict[tuple, list] = {}
@@ -53,3 +56,45 @@ def lookup(
     keys = {key: f"_lookup_{key}" for key in ([on] if isinstance(on, str) else on)}
     same = [F.col(key).eqNullSafe(F.col(other)) for key, other in keys.items()]
     return rows.join(table.withColumnsRenamed(keys), same, how).drop(*keys.values())
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    like: DataFrame | None = None,
+) -> DataFrame:
+    """An inner or left `rows.join(table, on)` in which no task gets all rows of a hot key.
+
+    A small `table` is left for Spark to broadcast. Beyond that, a hot key gets salts in proportion
+    to its share of a sample, and its rows of `table` are copied to each. Unlike `lookup`, this does
+    not depend on adaptive execution. If `rows` are costly to compute, name a scan with keys `like`
+    theirs to be sampled instead. The sample never affects the result.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError(f"A salted join is inner or left, not {how}")
+    keys = [on] if isinstance(on, str) else list(on)
+    if is_small(table):
+        return rows.join(table, keys, how)
+    counts = F.broadcast(_salt_counts((rows if like is None else like).select(*keys)))
+    # A task that is run again must deal its rows as before, which a random salt would not.
+    source, salts = F.spark_partition_id(), F.coalesce("_salts", F.lit(1))
+    matches_nothing = F.greatest(F.lit(False), *map(F.isnull, keys))
+    dealt = rows.join(counts, keys, "left").withColumn(
+        "_salt", F.when(matches_nothing, source).otherwise(source % salts)
+    )
+    copied = table.join(counts, keys, "left").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
+    )
+    return dealt.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _salt_counts(keys: DataFrame) -> DataFrame:
+    """The keys that need several `_salts`. There are at most a few per shuffle partition."""
+    all_salts = _SALTS_PER_PARTITION * shuffle_partitions(keys)
+    sampled = keys.sample(_PROBED_SHARE, seed=0).groupBy(*keys.columns)
+    sampled = materialize(sampled.agg(F.count("*").alias("_seen")), "sampled-keys")
+    salts = F.ceil(all_salts * F.col("_seen") / sampled.agg(F.sum("_seen")).scalar()).cast("int")
+    hot = sampled.filter(F.col("_seen") >= _MIN_SIGHTINGS).withColumn("_salts", salts)
+    return materialize(hot.filter("_salts > 1").drop("_seen"), "salts")

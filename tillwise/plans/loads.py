@@ -18,7 +18,7 @@ from tillwise.functions.text import match_key, null_if_empty
 from tillwise.operators.dedup import keep_best
 from tillwise.operators.keys import distinct_keys
 from tillwise.operators.skew import lookup
-from tillwise.revenue.sales import dated, with_category, with_order
+from tillwise.revenue.sales import dated, lines_with_category, with_order
 from tillwise.sources import files, partitions
 from tillwise.sources.scratch import materialize, scratch_scope
 from tillwise.sources.store import OutputFolder
@@ -133,7 +133,7 @@ def merge_orders(
 def _monthly_sums(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     return (
         per_order(items, lambda lines: with_order(lines, dated(orders)))
-        .transform(with_category, products)
+        .transform(lines_with_category, products, items)
         .groupBy(month_start("order_date").alias("month_start"), "category")
         .agg(
             F.count_distinct("order_id").alias("order_count"),

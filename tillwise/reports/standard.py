@@ -18,6 +18,7 @@ from tillwise.operators.ranking import with_group_rank, with_position
 from tillwise.revenue.sales import (
     can_cluster_by_order,
     dated,
+    lines_with_category,
     order_sales,
     with_category,
     with_order_id,
@@ -28,7 +29,7 @@ MIN_REVIEWS_TO_RANK = 15
 
 def category_revenue(items: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
     """Distinct orders, gross revenue and average order value per category, largest first."""
-    sold = with_category(with_order_id(items).filter(is_sale()), products)
+    sold = lines_with_category(with_order_id(items).filter(is_sale()), products)
     if can_cluster_by_order(items):
         sold = sold.repartition("order_id")
     return category_report(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.dates import day_of, month_start
 from tillwise.functions.money import as_double, total
-from tillwise.operators.skew import lookup
+from tillwise.operators.skew import salted_join
 from tillwise.revenue.sales import dated
 
 
@@ -32,11 +32,14 @@ def cost_history(delivered: DataFrame) -> DataFrame:
     )
 
 
-def cost_change_impact(sales: DataFrame, products: DataFrame, history: DataFrame) -> DataFrame:
+def cost_change_impact(
+    sales: DataFrame, products: DataFrame, history: DataFrame, posted: DataFrame | None = None
+) -> DataFrame:
     """Per product and month: revenue beside its cost by the books and by the cost of each day.
 
     A sale before the first version of `history` takes the product's own cost. The calendar bounds
-    a product's versions, so they travel as one array and the join multiplies no sales.
+    a product's versions, so they travel as one array and the join multiplies no sales. Best sellers
+    are salted, by a sample of the `posted` lines if given, and else of the `sales`.
     """
     versions = history.groupBy("product_id").agg(
         F.collect_list(F.struct("valid_from", "catalog_cost")).alias("versions")
@@ -45,7 +48,7 @@ def cost_change_impact(sales: DataFrame, products: DataFrame, history: DataFrame
     begun = F.filter("versions", lambda version: version["valid_from"] <= day_of("order_date"))
     dated_cost = F.col("quantity") * F.coalesce("day_cost", "cost")
     return (
-        lookup(dated(sales), costs, "product_id")
+        salted_join(dated(sales), costs, "product_id", like=posted)
         .withColumn("day_cost", F.array_max(begun)["catalog_cost"])
         .groupBy("product_id", month_start("order_date").alias("month_start"))
         .agg(

@@ -15,6 +15,7 @@ from tillwise.functions.money import (
 )
 from tillwise.operators.dedup import distinct_rows
 from tillwise.operators.keys import with_membership
+from tillwise.operators.skew import salted_join
 from tillwise.revenue.sales import (
     can_cluster_by_order,
     categorized,
@@ -127,7 +128,7 @@ def margin_rollup(
     is_marked = F.col("category") == F.min("category").over(Window.partitionBy("order_id"))
     # With the products joined first, all steps from the repeats to the orders share one shuffle.
     costs = products.select("product_id", category, "cost")
-    costed = with_order_id(raw_items).join(costs, "product_id")
+    costed = salted_join(with_order_id(raw_items), costs, "product_id")
     order_parts = (
         distinct_rows(costed, [*LINE_IDENTITY, "category", "cost"], can_cluster_by_order(raw_items))
         .groupBy("order_id", "category")

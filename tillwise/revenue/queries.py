@@ -119,7 +119,7 @@ def supplier_cost_history(
 def cost_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the supplier's cost changes eat profit, and which goods sold at a loss."""
     shop = CleanedShop(spark, data_dir)
-    return costs.cost_change_impact(shop.sales, shop.products, _cost_history(shop))
+    return costs.cost_change_impact(shop.sales, shop.products, _cost_history(shop), shop.items)
 
 
 def discount_effect(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.money import is_sale, line_amount
-from tillwise.operators.skew import hot_keys
+from tillwise.operators.skew import hot_keys, salted_join
 
 FACT_COLUMNS = (
     "order_item_id",
@@ -50,6 +50,16 @@ def with_category(df: DataFrame, products: DataFrame) -> DataFrame:
     return df.join(products.select("product_id", "category"), "product_id")
 
 
+def lines_with_category(
+    lines: DataFrame, products: DataFrame, posted: DataFrame | None = None
+) -> DataFrame:
+    """`with_category` for single lines, of which a best seller may have any share.
+
+    Best sellers are estimated from the `posted` lines, if `lines` are computed from those.
+    """
+    return salted_join(lines, products.select("product_id", "category"), "product_id", like=posted)
+
+
 def categorized(products: DataFrame) -> DataFrame:
     return products.filter(F.col("category").isNotNull())
 
