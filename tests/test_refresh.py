@@ -197,6 +197,29 @@ def test_overlapping_updates_with_lines_before_their_orders_count_once(
     assert_same_tables(spark, tmp_path / "run", awkward_run)
 
 
+def test_an_update_without_broadcasts_counts_only_its_own_visits_and_ratings(
+    spark, configured, frame, awkward_run, tmp_path, monkeypatch
+):
+    folder, save, read_from = tmp_path / "run", OutputFolder.save, {}
+
+    def inspect(out: OutputFolder, name: str, df, fmt: str = "parquet"):
+        if name in ("session_conversion", "rating_repeat_correlation"):
+            read_from[name] = {Path(file).parent.name for file in df.inputFiles()}
+        return save(out, name, df, fmt)
+
+    earlier = write_shop(tmp_path / "raw", awkward_shop() | part(0, 0.7))
+    monkeypatch.setattr(OutputFolder, "save", inspect)
+    monkeypatch.setattr("tillwise.operators.skew._PROBED_SHARE", 0.5)
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        run_pipeline(spark, earlier, folder, ["cleaning"])
+        update.update_run(spark, folder, {n: frame(n, rows) for n, rows in part(0.7, 1).items()})
+    assert read_from == {
+        "session_conversion": {"sums_of_visits", "sums_by_customer", "clean_customers"},
+        "rating_repeat_correlation": {"sums_of_ratings", "sums_by_customer"},
+    }
+    assert_same_tables(spark, folder, awkward_run)
+
+
 def test_every_saved_table_equals_the_plain_sql_of_its_name(spark, awkward_dir, awkward_run):
     run = OutputFolder(spark, awkward_run)
     for name in filter(plain_sql.has_statement, (n for stage in STAGES for n in stage.outputs)):

@@ -12,15 +12,16 @@ MODERATE_FROM = 0.3
 STRONG_FROM = 0.6
 
 
-def _rating_buyers(buyers: DataFrame, reviews: DataFrame) -> DataFrame:
-    return buyers.join(rating_summary(reviews, "customer_id"), "customer_id")
+def customer_ratings(reviews: DataFrame) -> DataFrame:
+    return rating_summary(reviews, "customer_id")
 
 
 def rating_order_grid(order_sales: DataFrame, reviews: DataFrame) -> DataFrame:
     """Customers counted by mean rating, to one decimal, and orders: a scatter plot of any size."""
     mean_rating = rounded_ratio("rating_total", "review_count", 1)
     return (
-        _rating_buyers(purchase_history(order_sales), reviews)
+        purchase_history(order_sales)
+        .join(customer_ratings(reviews), "customer_id")
         .groupBy(mean_rating.alias("mean_rating"), F.col("frequency").alias("order_count"))
         .agg(F.count("*").alias("customer_count"))
     )
@@ -32,11 +33,11 @@ def rating_repeat_correlation(order_sales: DataFrame, reviews: DataFrame) -> Dat
     Figures that a constant column leaves undefined are null. Constancy is read from the range,
     because a variance merged across partitions can come out as rounding noise instead of 0.
     """
-    return correlation_of_buyers(purchase_history(order_sales), reviews)
+    return correlation_of_buyers(purchase_history(order_sales), customer_ratings(reviews))
 
 
-def correlation_of_buyers(buyers: DataFrame, reviews: DataFrame) -> DataFrame:
-    """`rating_repeat_correlation` from the `purchase_history` of the buyers."""
+def correlation_of_buyers(buyers: DataFrame, ratings: DataFrame) -> DataFrame:
+    """`rating_repeat_correlation` from the `purchase_history` and the `customer_ratings`."""
     rating, orders = ratio("rating_total", "review_count"), F.col("frequency")
     ratings_vary, orders_vary = (F.min(value) < F.max(value) for value in (rating, orders))
     deviations = F.stddev_pop(rating) * F.stddev_pop(orders)
@@ -48,7 +49,7 @@ def correlation_of_buyers(buyers: DataFrame, reviews: DataFrame) -> DataFrame:
         .when(size.isNotNull(), "weak")
     )
     return (
-        _rating_buyers(buyers, reviews)
+        buyers.join(ratings, "customer_id")
         .agg(
             F.count("*").alias("customer_count"),
             F.when(ratings_vary & orders_vary, correlation).alias("pearson_r"),

@@ -17,14 +17,22 @@ DEVICES = ("desktop", "mobile", "tablet", "tv")
 
 def session_conversion(sessions: DataFrame, customers: DataFrame, sales: DataFrame) -> DataFrame:
     """Per country and device, the share of sessions whose customer bought at any time."""
+    return conversion_of_visits(visit_counts(sessions), customers, sales)
+
+
+def visit_counts(sessions: DataFrame) -> DataFrame:
+    """The `count` of sessions per customer and device, where both are known."""
+    known = sessions.filter(F.isnotnull("customer_id") & F.isnotnull("device"))
+    return known.groupBy("customer_id", "device").count()
+
+
+def conversion_of_visits(visits: DataFrame, customers: DataFrame, sales: DataFrame) -> DataFrame:
+    """`session_conversion` from `visit_counts`, which may be partial sums."""
     located = customers.select("customer_id", "country").dropna()
     buyers = distinct_keys(sales, "customer_id")
     visitors = with_membership(located, buyers, "customer_id", "bought")
     return (
-        sessions.filter(F.col("device").isNotNull())
-        .groupBy("customer_id", "device")
-        .count()
-        .join(visitors, "customer_id")
+        visits.join(visitors, "customer_id")
         .groupBy("country", "device")
         .agg(
             F.sum("count").alias("session_count"),

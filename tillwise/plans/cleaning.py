@@ -15,7 +15,7 @@ from tillwise.functions.ratings import has_valid_rating
 from tillwise.inventory.demand import demand_moments
 from tillwise.operators.reshape import stack
 from tillwise.plans.stage import REPEATED_LINES, STATE, Run, Stage, sums_table
-from tillwise.plans.sums import DEMAND, SUMS
+from tillwise.plans.sums import DEMAND, SUMS, TALLIES, tally
 from tillwise.reports.standard import category_report, payment_mix, return_rate, top_spenders
 from tillwise.revenue.sales import categorized
 from tillwise.revenue.series import month_grid, monthly_totals
@@ -46,6 +46,10 @@ def _summed(add_up: Callable[[DataFrame], DataFrame], run: Run) -> DataFrame:
     return add_up(run.lines(with_repeats=True))
 
 
+def _tallied(name: str, run: Run) -> DataFrame:
+    return tally(name, run.saved)
+
+
 def _legacy_customers(run: Run) -> DataFrame:
     return clean_legacy_customers(run.raw.legacy, run.rescue_dates)
 
@@ -87,6 +91,7 @@ CLEANING = Stage(
         "weekly_active_customers": lambda run: weekly_active_customers(run.raw.orders),
         REJECTED_REVIEWS: lambda run: rejected_reviews(run.raw.reviews),
         CUSTOMERS_WITHOUT_CITY: _without_city,
+        **{sums_table(name): partial(_tallied, name) for name in TALLIES},
         **{sums_table(name): partial(_summed, add_up) for name, add_up in SUMS.items()},
         sums_table(DEMAND): lambda run: demand_moments(run.sums("by_product_and_day")),
         "category_revenue": lambda run: category_report(run.sums("by_category")),

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 
 from tillwise.customers.loyalty import correlation_of_buyers
 from tillwise.customers.rfm import segment_summary
-from tillwise.customers.visits import session_conversion
+from tillwise.customers.visits import conversion_of_visits
 from tillwise.inventory.risk import top_stockout_risks
 from tillwise.plans.findings import as_sentences, headline_findings
 from tillwise.plans.stage import Recipes, Run, Stage
+from tillwise.plans.sums import per_reviewer
 from tillwise.revenue.forecast import revenue_forecast
 from tillwise.revenue.margins import gross_and_net_of, margin_of_amounts
 from tillwise.revenue.series import rolling_revenue, seasonality_profile
@@ -25,10 +26,10 @@ _EVIDENCE: Recipes = {
         run.daily_amounts.withColumnRenamed("line_amount", "revenue")
     ),
     "rating_repeat_correlation": lambda run: correlation_of_buyers(
-        run.buyers, run.saved("clean_reviews")
+        run.buyers, per_reviewer(run.sums("of_ratings"))
     ),
-    "session_conversion": lambda run: session_conversion(
-        run.saved("clean_web_sessions"), run.saved("clean_customers"), run.sums("by_customer")
+    "session_conversion": lambda run: conversion_of_visits(
+        run.sums("of_visits"), run.saved("clean_customers"), run.sums("by_customer")
     ),
     "revenue_forecast": lambda run: revenue_forecast(run.daily_sales),
     "top_stockout_risks": lambda run: top_stockout_risks(run.saved("stockout_risk")),

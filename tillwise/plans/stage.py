@@ -9,7 +9,16 @@ from pyspark.sql import DataFrame
 
 from tillwise.functions.money import is_sale
 from tillwise.inventory.demand import demand_moments
-from tillwise.plans.sums import DEMAND, SUMS, marked, matched_lines, per_buyer, per_product
+from tillwise.plans.sums import (
+    DEMAND,
+    SUMS,
+    TALLIES,
+    marked,
+    matched_lines,
+    per_buyer,
+    per_product,
+    tally,
+)
 from tillwise.sources.scratch import materialize
 from tillwise.sources.shop import Shop
 from tillwise.sources.store import OutputFolder, Sifted
@@ -61,6 +70,8 @@ class Run:
     def sums(self, name: str) -> DataFrame:
         if sums_table(name) in self.fresh:
             return self.saved(sums_table(name))
+        if name in TALLIES:
+            return tally(name, self.saved)
         return self._once(name, lambda: SUMS[name](self.lines()))
 
     @property

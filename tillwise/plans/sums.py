@@ -1,8 +1,8 @@
-"""The sums of order lines that a run's reports, models and findings are built from.
+"""The sums of lines, visits and ratings that a run's reports, models and findings are built from.
 
-They all come from one join of the lines to their products and orders. Each is a table of partial
+Those of the lines all come from one join to their products and orders. Each is a table of partial
 sums, in which a key may be on several rows and readers add those up. So an update only has to
-append the sums of its own lines, and never joins the history again.
+append the sums of its own rows, and never joins the history again.
 """
 
 from collections.abc import Callable
@@ -10,9 +10,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.customers.loyalty import customer_ratings
+from tillwise.customers.visits import visit_counts
 from tillwise.functions.dates import day_of
 from tillwise.functions.money import is_sale, line_amount, total
 from tillwise.inventory.demand import daily_demand, demand_moments
+from tillwise.operators.skew import salted_join
 from tillwise.recommend.interactions import purchase_counts
 from tillwise.sources.scratch import materialize
 
@@ -34,7 +37,7 @@ def matched_lines(
     goods = products.selectExpr("product_id", "category", "cost", "true AS is_known_product")
     headers = orders.selectExpr("order_id", "customer_id", "order_date", "is_new AS is_new_order")
     return (
-        lines.join(goods, "product_id", "left")
+        salted_join(lines, goods, "product_id", "left")
         .join(headers, "order_id")
         .withColumn("is_new", F.col("is_new") | F.col("is_new_order"))
         .drop("is_new_order")
@@ -97,6 +100,17 @@ SUMS: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 # One more table of partial sums, which holds the `demand_moments` of those by product and day.
 DEMAND = "by_product"
+# The partial sums that need no join: the cleaned table that each is taken from, and how.
+TALLIES: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {
+    "of_visits": ("clean_web_sessions", visit_counts),
+    "of_ratings": ("clean_reviews", customer_ratings),
+}
+
+
+def tally(name: str, read: Callable[[str], DataFrame]) -> DataFrame:
+    """One of the `TALLIES`, over the cleaned rows that `read` opens."""
+    table, add_up = TALLIES[name]
+    return add_up(read(table))
 
 
 def demand_gains(added: DataFrame, earlier: DataFrame) -> DataFrame:
@@ -118,6 +132,10 @@ def per_product(demand: DataFrame) -> DataFrame:
     return demand.groupBy("product_id").agg(*_sums(*_MOMENTS))
 
 
+def per_reviewer(of_ratings: DataFrame) -> DataFrame:
+    return of_ratings.groupBy("customer_id").agg(*_sums("review_count", "rating_total"))
+
+
 def per_buyer(by_customer: DataFrame) -> DataFrame:
     """Each buyer's purchase history and posted `revenue`, on one row."""
     return by_customer.groupBy("customer_id").agg(

@@ -1,6 +1,6 @@
 """Bringing a saved run up to date from newly arrived rows, without the raw history.
 
-An update first stages what it adds: rows for the cleaned tables, the sums of its own lines, and
+An update first stages what it adds: rows for the cleaned tables, the sums of its own rows, and
 the small reports with its counts added. Of the saved rows it reads only those of the ids, orders
 and weeks that it touches. It is then noted as pending, its files join the saved tables, whose
 earlier files stay as they are, and the models and findings are built again from the sums. Each
@@ -34,12 +34,11 @@ from tillwise.plans.stage import (
     Stage,
     sums_table,
 )
-from tillwise.plans.sums import DEMAND, SUMS, demand_gains, marked, matched_lines
+from tillwise.plans.sums import DEMAND, SUMS, TALLIES, demand_gains, marked, matched_lines, tally
 from tillwise.reports.standard import payment_mix, payment_report, return_rate, return_report
 from tillwise.revenue.sales import with_order_id
 from tillwise.sources import files
 from tillwise.sources.schemas import SCHEMAS, conform
-from tillwise.sources.scratch import materialize
 from tillwise.sources.shop import Shop
 from tillwise.sources.store import MissingTableError, OutputFolder, Sifted
 
@@ -64,7 +63,8 @@ CONTROL_COLUMNS = {
     "gross_vs_net": "net",
 }
 
-_GROWING = (*chain(*_SAVED_AS.values()), *map(sums_table, [*SUMS, DEMAND]))
+_GROWING = (*chain(*_SAVED_AS.values()), *map(sums_table, [*SUMS, DEMAND, *TALLIES]))
+_TOUCHED_LINES = "touched_lines"
 _COUNTED_REPORTS = ("category_return_rate", "payment_mix_by_country", "weekly_active_customers")
 _SUMMED_REPORTS = ("category_revenue", "top_customers", "category_month_pivot")
 _COUNTED_AUDIT_STEPS = ("load", "order_items", "reviews")
@@ -150,6 +150,14 @@ def _stage(new: Mapping[str, DataFrame], saved: OutputFolder) -> None:
             .agg(F.sum("value").alias("value"))
         )
 
+    def touched_lines() -> DataFrame:
+        sides = map(old_and_new, ("clean_order_items", REPEATED_LINES, "clean_orders"))
+        return matched_lines(*sides, products)
+
+    def summed(name: str) -> DataFrame:
+        return SUMS[name](staging.read(_TOUCHED_LINES))
+
+    days = sums_table("by_product_and_day")
     staging.save_all(
         {
             "clean_order_items": lambda: _new_lines(items, saved, of_touched),
@@ -167,13 +175,12 @@ def _stage(new: Mapping[str, DataFrame], saved: OutputFolder) -> None:
                 saved.read("weekly_active_customers"), saved.read("clean_orders"), orders
             ),
             "cleaning_audit": audited,
+            **{sums_table(name): partial(tally, name, staging.read) for name in TALLIES},
+            _TOUCHED_LINES: touched_lines,
+            **{sums_table(name): partial(summed, name) for name in SUMS},
+            sums_table(DEMAND): lambda: demand_gains(staging.read(days), saved.read(days)),
         }
     )
-    sides = map(old_and_new, ("clean_order_items", REPEATED_LINES, "clean_orders"))
-    lines = materialize(matched_lines(*sides, products), "touched-lines")
-    staging.save_all({sums_table(name): partial(add_up, lines) for name, add_up in SUMS.items()})
-    days = sums_table("by_product_and_day")
-    staging.save(sums_table(DEMAND), demand_gains(staging.read(days), saved.read(days)))
 
 
 def _new_lines(
