@@ -23,6 +23,8 @@ from tillwise.llm.url_filter import (
 )
 
 LABELLED = "url string, blocked int"
+RULES = "host string, path string, verdict string"
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 ALLOWS_ALL, BLOCKS_ALL = UrlModel([0.0], -9.0), UrlModel([0.0], 9.0)
 
 
@@ -81,6 +83,59 @@ def test_equally_long_rules_go_by_host_and_then_block(frame):
         judge_urls(pages, ALLOWS_ALL, [Rule("test", "/", "deny")])
 
 
+def plain_rule(host: str, path: str, rules: list[Rule]) -> tuple:
+    fitting = [
+        (len(site + start), len(site), verdict, site + start)
+        for site, start, verdict in ((r.host.encode().lower().decode(), *r[1:]) for r in rules)
+        if f".{host}".endswith(f".{site}") and path.startswith(start)
+    ]
+    *_, verdict, rule = max(fitting, default=("allow", None))
+    return rule, verdict
+
+
+@pytest.mark.parametrize("form", ["list", "small table", "large table"])
+def test_rules_in_any_form_decide_like_trying_each(frame, configured, form):
+    rng = random.Random(3)
+
+    def place(labels: int, characters: int) -> tuple[str, str]:
+        host = ".".join(rng.choices(["a", "A", "ba", "É", "é", "🙂", ""], k=rng.randint(1, labels)))
+        return host, "".join(["/", *rng.choices("/aB🙂\n", k=9)][: rng.randint(0, characters)])
+
+    rules = [Rule(*place(3, 4), rng.choice(["allow", "block"])) for _ in range(150)]
+    rules += [rule._replace(verdict="block") for rule in rules[:20]]
+    urls = ["http://{}{}".format(*place(4, 6)) for _ in range(3000)]
+    urls += [None, "", *[urls[0]] * 6000, f"http://{'a.' * 100_000}ba/{'a' * 100_000}"]
+    pages = frame("url string, rule int, lengths int", [(url, 1, 2) for url in urls])
+    with configured(NO_BROADCASTS if form == "large table" else {}):
+        given = rules if form == "list" else frame(RULES, rules)
+        judged = judge_urls(pages, ALLOWS_ALL, given).collect()
+    assert_rows([(row.url, row.lengths) for row in judged], [(url, 2) for url in urls])
+    for host, path, *decided in {(row.host, row.path, row.rule, row.verdict) for row in judged}:
+        assert tuple(decided) == plain_rule(host, path, rules)
+    assert len({row.rule for row in judged}) > 50
+
+
+def test_a_site_with_many_pages_and_many_rules_is_not_paired_up(spark, configured):
+    pages = spark.range(200_000).select(F.format_string("http://big.test/%d/a", "id").alias("url"))
+    rules = spark.range(0, 200_000, 2).select(
+        F.lit("big.test"), F.format_string("/%d/", "id"), F.lit("block")
+    )
+    with configured(NO_BROADCASTS):
+        kept = drop_blocked(pages, ALLOWS_ALL, rules.toDF(*Rule._fields))
+        is_odd = F.col("url").rlike("[13579]/a$")
+        assert_rows(kept.groupBy(is_odd).count(), [(True, 100_000)])
+
+
+def test_a_table_of_rules_may_be_empty_or_have_nulls(frame):
+    pages = frame("url string", ["http://a.test", "http://b.test/", None])
+    rules = frame(RULES, [("a.test", None, "block"), (None, "/", "block")])
+    assert_rows(drop_blocked(pages, ALLOWS_ALL, rules), [("http://b.test/",), (None,)])
+    assert_rows(drop_blocked(pages, ALLOWS_ALL, rules.limit(0)), pages.collect())
+    assert judge_urls(pages.limit(0), ALLOWS_ALL, rules).collect() == []
+    with pytest.raises(ValueError, match="not None"):
+        judge_urls(pages, ALLOWS_ALL, frame(RULES, [("a.test", "/", None)]))
+
+
 def test_grams_equal_plain_slicing(frame):
     parts = [("www.a-b.test", "/Café/12/x.html"), ("", ""), ("𐐷𐐷.test", "/\n🙂/漢字")]
     found = frame("host string, path string", parts).select(url_grams(F.col("host"), F.col("path")))

@@ -3,7 +3,8 @@
 Rules state a policy, and always have the last word. An address that no rule fits is judged by a
 logistic regression on the hashed character n-grams of its host and path, which Spark ML fits to a
 small table of labelled addresses. Judging is one projection: no join, no shuffle and no Python, so
-a host that has a third of all pages costs nothing extra.
+a host that has a third of all pages costs nothing extra. Only rules that come as a table, such as a
+block list of millions of sites, are joined.
 """
 
 import json
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.columns import bind, number_table, text_or_empty
+from tillwise.llm.rule_tables import with_longest_rule
 from tillwise.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -27,6 +29,7 @@ _HOST_AND_PATH = r"://([^/?#]*+)([^?#]*+)"
 _GRAM_LENGTHS = (3, 4, 5)
 _RULES = "array<struct<host: string, path: string, verdict: string>>"
 _MAX_STEPS = 50
+_LOWER_CASE = str.maketrans(ascii_uppercase, ascii_lowercase)
 
 
 class Rule(NamedTuple):
@@ -122,7 +125,7 @@ def fit_url_model(
 def judge_urls(
     pages: DataFrame,
     model: UrlModel,
-    rules: Sequence[Rule] = (),
+    rules: Sequence[Rule] | DataFrame = (),
     threshold: float = 0.5,
     url_col: str = "url",
 ) -> DataFrame:
@@ -133,9 +136,10 @@ def judge_urls(
     chance of `threshold` on. A null address, or one without `://`, has an empty host and path and
     goes to the model. Addresses of any length are read whole. Every row comes back, repeated ones
     too; columns with the added names are replaced, and an empty table stays empty.
+
+    A list of `rules` is tried one by one, which suits a few dozen. Give more as a table with the
+    columns of a `Rule`. There, a row without a host is ignored, and a null path is the empty one.
     """
-    if unknown := {rule.verdict for rule in rules} - {ALLOW, BLOCK}:
-        raise ValueError(f"A rule can {ALLOW} or {BLOCK}, not {', '.join(map(repr, unknown))}")
     url, host, path, rule = text_or_empty(url_col), F.col("host"), F.col("path"), F.col("rule")
     by_model = F.when(F.col("chance") >= threshold, BLOCK).otherwise(ALLOW)
     row = (
@@ -146,20 +150,19 @@ def judge_urls(
         .withField("verdict", F.coalesce(rule["verdict"], by_model))
         .withField("block_chance", F.col("chance"))
     )
-    decided = {"rule": _deciding_rule(host, path, rules), "chance": model.block_chance(host, path)}
-    return (
-        pages.select(F.struct("*"), host_of(url), path_of(url))
-        .toDF("row", "host", "path")
-        .withColumns(decided)
-        .select(row.alias("row"))
-        .select("row.*")
-    )
+    parsed = pages.select(F.struct("*"), host_of(url), path_of(url)).toDF("row", "host", "path")
+    if isinstance(rules, DataFrame):
+        ruled = with_longest_rule(parsed, _distinct_rules(rules))
+    else:
+        ruled = parsed.withColumn("rule", _deciding_rule(host, path, rules))
+    scored = ruled.withColumn("chance", model.block_chance(host, path))
+    return scored.select(row.alias("row")).select("row.*")
 
 
 def drop_blocked(
     pages: DataFrame,
     model: UrlModel,
-    rules: Sequence[Rule] = (),
+    rules: Sequence[Rule] | DataFrame = (),
     threshold: float = 0.5,
     url_col: str = "url",
 ) -> DataFrame:
@@ -169,6 +172,21 @@ def drop_blocked(
     return judged.filter(F.col("verdict") == ALLOW).select("page.*")
 
 
+def _check_verdicts(verdicts: set[str | None]) -> None:
+    if unknown := verdicts - {ALLOW, BLOCK}:
+        raise ValueError(f"A rule can {ALLOW} or {BLOCK}, not {', '.join(map(repr, unknown))}")
+
+
+def _distinct_rules(rules: DataFrame) -> DataFrame:
+    verdict = F.col("verdict")
+    unknown = rules.filter(verdict.isNull() | ~verdict.isin(ALLOW, BLOCK))
+    _check_verdicts({rule.verdict for rule in unknown.take(1)})
+    host = F.translate("host", ascii_uppercase, ascii_lowercase).alias("host")
+    alike = rules.dropna(subset="host").groupBy(host, text_or_empty("path").alias("path"))
+    strictest = F.when(F.bool_or(verdict == BLOCK), BLOCK).otherwise(ALLOW)
+    return materialize(alike.agg(strictest.alias("verdict")), "rules")
+
+
 def _deciding_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     def precedence(rule: Rule) -> tuple:
         return len(rule.host + rule.path), len(rule.host), rule.verdict == BLOCK
@@ -177,6 +195,8 @@ def _deciding_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
         on_host = (host == rule["host"]) | host.endswith(F.concat(F.lit("."), rule["host"]))
         return on_host & path.startswith(rule["path"])
 
-    ordered = sorted((r._replace(host=r.host.lower()) for r in rules), key=precedence, reverse=True)
+    _check_verdicts({rule.verdict for rule in rules})
+    folded = (rule._replace(host=rule.host.translate(_LOWER_CASE)) for rule in rules)
+    ordered = sorted(folded, key=precedence, reverse=True)
     listed = F.from_json(F.lit(json.dumps([rule._asdict() for rule in ordered])), _RULES)
     return F.get(F.filter(listed, fits), 0)
