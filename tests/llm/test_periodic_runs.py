@@ -1,5 +1,6 @@
 import hashlib
 import random
+import re
 
 import pyarrow as pa
 import pytest
@@ -40,6 +41,32 @@ def test_runs_equal_trying_every_period(documents, min_words):
     assert search(texts, min_words) == [plain_runs(words_of(text), min_words) for text in texts]
 
 
+def cut_in_place(text: str) -> str:
+    found, _ = plain_runs(words_of(text))
+    dropped = {at for start, size, period in found for at in range(start + period, start + size)}
+    pieces = re.findall(r"\s*\S+|\s+", text, re.ASCII)
+    return "".join(piece for at, piece in enumerate(pieces) if at not in dropped)
+
+
+@settings(deadline=None, max_examples=200)
+@given(st.lists(nested_loops, min_size=1, max_size=3), st.integers())
+def test_keeping_the_layout_cuts_only_dropped_words_and_the_space_before_them(documents, seed):
+    rng, gaps = random.Random(seed), [" ", "\n\n", "\t\v", "\f\r"]
+    spaced = ("".join(f"{rng.choice(gaps)}{word}é\x1c" for word in words) for words in documents)
+    texts = [rng.choice([text, text[1:], f"{text} \n"]) for text in spaced]
+    found = periodic_runs._search_slab(pa.array(["before", *texts])[1:], 12, keep_layout=True)
+    assert found.field("collapsed").to_pylist() == list(map(cut_in_place, texts))
+
+
+def test_with_its_layout_kept_a_text_without_a_loop_is_unchanged(frame):
+    looping = "Title\n\n" + "  buy it now\n" * 9 + "\nThe end\n"
+    texts = [*ODD_TEXTS, looping]
+    cut = collapse_runs(frame(DOCS, list(enumerate(texts))), keep_layout=True).collect()
+    assert [row.collapsed for row in cut] == [cut_in_place(text or "") for text in texts]
+    assert all(row.collapsed == (row.text or "") for row in cut if not row.runs)
+    assert cut[-1].collapsed == "Title\n\n  buy it now\n\nThe end\n"
+
+
 def test_a_long_period_made_of_a_short_one_is_found(monkeypatch):
     monkeypatch.setattr(periodic_runs, "_SEED_ENDS_AT_ONCE", 5)
     texts = [" ".join((unit * 40)[:cut] * 2) for unit in ("ab", "aab", "abcd") for cut in range(80)]

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.llm.batches import keep_batches_small, ranges, runs, slabs
+from tillwise.llm.batches import blobs, flatten, keep_batches_small, ranges, runs, slabs
 from tillwise.llm.columns import text_or_empty
 
 MIN_RUN_WORDS = 12
@@ -30,15 +30,17 @@ _FOUND = "runs array<struct<start: long, length: long, period: long>>, collapsed
 _SLAB_BYTES = 1 << 18
 _SEED_ENDS_AT_ONCE = 1 << 16
 _FIRST_STRIDE = 32
+_WHITE_SPACE = list(b" \t\n\v\f\r")
 
 
-def find_runs(text: Column, min_words: int = MIN_RUN_WORDS) -> Column:
+def find_runs(text: Column, min_words: int = MIN_RUN_WORDS, keep_layout: bool = False) -> Column:
     """A struct of the text's `runs` and of the text `collapsed` to one round of each.
 
     Words are runs of anything but ASCII white space, numbered from 0 and compared exactly. A run
     has a `start`, a `length` and a `period`; they are listed by start, then period, and may overlap
     or lie inside each other. A word is dropped if any run holds it after its first period, and the
-    others are joined by single spaces. A null text is empty.
+    others are joined by single spaces. With `keep_layout`, only the dropped words and the white
+    space before each are cut out, so a text without a run stays as it is. A null text is empty.
     """
     if min_words < 2:
         raise ValueError("A run has at least two words")
@@ -46,15 +48,18 @@ def find_runs(text: Column, min_words: int = MIN_RUN_WORDS) -> Column:
     @F.arrow_udf(_FOUND)
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            found = [_search_slab(batch[rows], min_words) for rows in slabs(batch, _SLAB_BYTES)]
-            yield pa.concat_arrays(found)
+            parts = (batch[rows] for rows in slabs(batch, _SLAB_BYTES))
+            yield pa.concat_arrays([_search_slab(part, min_words, keep_layout) for part in parts])
 
     keep_batches_small(SparkSession.active())
     return search(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
 
 
 def collapse_runs(
-    docs: DataFrame, min_words: int = MIN_RUN_WORDS, text_col: str = "text"
+    docs: DataFrame,
+    min_words: int = MIN_RUN_WORDS,
+    text_col: str = "text",
+    keep_layout: bool = False,
 ) -> DataFrame:
     """Add the `runs` of `find_runs`, the `longest_run` and the `collapsed` text to every row.
 
@@ -62,7 +67,7 @@ def collapse_runs(
     is searched whole and on its own, without a shuffle, so repeated rows and rows without an id
     all come back. Columns with the added names are replaced, and an empty table stays empty.
     """
-    found = find_runs(text_or_empty(text_col), min_words)
+    found = find_runs(text_or_empty(text_col), min_words, keep_layout)
     row = (
         F.col("row")
         .withField("runs", F.col("found.runs"))
@@ -78,7 +83,7 @@ def _longest(found: Column) -> Column:
     return F.get(found, (place - 1).cast("int"))
 
 
-def _search_slab(texts: pa.Array, min_words: int) -> pa.StructArray:
+def _search_slab(texts: pa.Array, min_words: int, keep_layout: bool = False) -> pa.StructArray:
     split = pc.ascii_split_whitespace(texts)
     is_word = pc.not_equal(split.flatten(), "")
     words = split.flatten().filter(is_word)
@@ -91,7 +96,7 @@ def _search_slab(texts: pa.Array, min_words: int) -> pa.StructArray:
     depth = np.zeros(len(words) + 1, np.int32)
     np.add.at(depth, starts + periods, 1)
     np.add.at(depth, ends, -1)
-    kept = np.flatnonzero(np.cumsum(depth[:-1]) == 0)
+    is_kept = np.cumsum(depth[:-1]) == 0
     listed = pa.StructArray.from_arrays(
         [starts - firsts[row[starts]], ends - starts, periods.copy()], _RUN_FIELDS
     )
@@ -99,10 +104,27 @@ def _search_slab(texts: pa.Array, min_words: int) -> pa.StructArray:
     def by_text(values: pa.Array, places: np.ndarray) -> pa.ListArray:
         return pa.ListArray.from_arrays(np.searchsorted(places, firsts).astype(np.int32), values)
 
-    collapsed = pc.binary_join(by_text(words.take(kept), kept), pa.scalar(" ", words.type))
+    if keep_layout:
+        collapsed = _without_words(texts, is_kept)
+    else:
+        kept = np.flatnonzero(is_kept)
+        collapsed = pc.binary_join(by_text(words.take(kept), kept), pa.scalar(" ", words.type))
     return pa.StructArray.from_arrays([by_text(listed, starts), collapsed], ["runs", "collapsed"])
 
 
+def _without_words(texts: pa.Array, is_kept: np.ndarray) -> pa.Array:
+    """The texts without the words that are not kept, and without the white space before those."""
+    data, offsets = flatten(texts)
+    is_space = np.isin(data, _WHITE_SPACE)
+    breaks = np.append(is_space, True)
+    breaks[offsets] = True
+    word_ends = 1 + np.flatnonzero(~is_space & breaks[1:])
+    # The space that ends a text counts towards the first word of the next, which always stays.
+    stays = np.repeat(np.append(is_kept, True), np.diff(word_ends, prepend=0, append=len(data)))
+    places = np.flatnonzero(stays)
+    return blobs(data[places], places.searchsorted(offsets)).cast(texts.type)
+
+
 def _runs_of(symbols: np.ndarray, min_words: int) -> np.ndarray:
     """The start, period and end of every run, sorted."""
     period_of: dict[tuple[int, int], int] = {}
