@@ -98,8 +98,9 @@ def test_rules_in_any_form_decide_like_trying_each(frame, configured, form):
     rng = random.Random(3)
 
     def place(labels: int, characters: int) -> tuple[str, str]:
-        host = ".".join(rng.choices(["a", "A", "ba", "É", "é", "🙂", ""], k=rng.randint(1, labels)))
-        return host, "".join(["/", *rng.choices("/aB🙂\n", k=9)][: rng.randint(0, characters)])
+        host = rng.choices(["a", "A", "ba", "É", "é", "🙂", ""], k=rng.randint(1, labels))
+        path = ["/", *rng.choices("/aB🙂\n", k=9)][: rng.randint(0, characters)]
+        return ".".join(host), "".join(path)
 
     rules = [Rule(*place(3, 4), rng.choice(["allow", "block"])) for _ in range(150)]
     rules += [rule._replace(verdict="block") for rule in rules[:20]]
