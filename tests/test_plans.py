@@ -84,7 +84,7 @@ def test_single_lines_meet_the_products_under_a_salt(plan, name):
     assert not re.search(r"FileScan parquet \[[^]]*\bname\b", text)
 
 
-@pytest.mark.parametrize("name", [*SALTED, "incremental_category_revenue"])
+@pytest.mark.parametrize("name", [*SALTED, "basket_rules", "incremental_category_revenue"])
 def test_a_salted_best_seller_changes_no_figure(spark, configured, sample_dir, name, monkeypatch):
     monkeypatch.setattr("tillwise.operators.skew._PROBED_SHARE", 0.5)
     with configured(NO_BROADCASTS):

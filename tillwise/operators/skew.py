@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.sizing import input_bytes, is_small, shuffle_partitions
-from tillwise.sources.scratch import materialize
+from tillwise.sources.scratch import materialize, release
 
 _PROBED_SHARE = 0.002
 # Fewer sightings of a key than this are chance, or a table too small for skew to matter.
@@ -97,4 +97,6 @@ def _salt_counts(keys: DataFrame) -> DataFrame:
     sampled = materialize(sampled.agg(F.count("*").alias("_seen")), "sampled-keys")
     salts = F.ceil(all_salts * F.col("_seen") / sampled.agg(F.sum("_seen")).scalar()).cast("int")
     hot = sampled.filter(F.col("_seen") >= _MIN_SIGHTINGS).withColumn("_salts", salts)
-    return materialize(hot.filter("_salts > 1").drop("_seen"), "salts")
+    counts = materialize(hot.filter("_salts > 1").drop("_seen"), "salts")
+    release(sampled)
+    return counts

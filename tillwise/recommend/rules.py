@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tillwise.functions.money import is_sale, or_zero
 from tillwise.operators.pairing import large_groups, pairs_within
 from tillwise.operators.ranking import top
-from tillwise.operators.skew import lookup
+from tillwise.operators.sizing import is_small
+from tillwise.operators.skew import lookup, salted_join
 from tillwise.sources.scratch import materialize
 
 _BITS = 64
@@ -34,6 +35,9 @@ def basket_rules(
     # Two pairs are joined at their rarer product, so a best seller extends nothing.
     edges = held.join(pairs, ["a", "b"], "left_semi")
     wedges = edges.join(edges.withColumnRenamed("b", "c"), ["order_id", "a"]).filter("b < c")
+    if is_small(pairs):
+        # The third pair must be frequent too, but that check is not worth a shuffle of its own.
+        wedges = wedges.join(pairs.selectExpr("a AS b", "b AS c"), ["b", "c"], "left_semi")
     from_two = _frequent(wedges, ["a", "b", "c"], min_baskets).selectExpr(
         "stack(3, a, b, c, a, c, b, b, c, a) AS (a, b, suggested)", "basket_count"
     )
@@ -68,7 +72,7 @@ def _pairs_in_baskets(sold: DataFrame, min_baskets: int) -> DataFrame:
     )
     products = entries.groupBy("product_id").agg(product.alias("product"))
     frequent = products.filter(F.col("product.baskets") >= min_baskets)
-    entries = lookup(entries.filter(F.isnull("giant")), frequent, "product_id")
+    entries = salted_join(entries.filter(F.isnull("giant")), frequent, "product_id", like=sold)
     entries = entries.join(sizes, "order_id", "left")
     paired = pairs_within(entries, "order_id", ["product"], F.col("size"))
     return paired.selectExpr("order_id", "a.product AS a", "b.product AS b")
