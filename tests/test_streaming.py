@@ -136,6 +136,46 @@ def test_a_small_late_batch_reads_and_rewrites_only_what_it_touches(spark, tmp_p
     assert rewritten.parent.name == "table" and len([*rewritten.parent.glob("block=*")]) > 3
 
 
+def catch_up_with(spark, folder: Path, name: str, number: int, tables: dict) -> tuple:
+    """Deliver rows to a job, and return its table and the state of each of its steps."""
+    for table, rows in tables.items():
+        place = f"inbox/{table}" if table in STREAMS[name].streamed else f"{table}.parquet"
+        write_rows(folder / place / f"{number}.parquet", table, rows)
+    job = STREAMS[name].attach(CleanedShop(spark, folder), f"{folder}/inbox", f"{folder}/job")
+    finished = job.catch_up(state_partitions=2)
+    return job.read(), [step for query in finished for step in query.lastProgress.stateOperators]
+
+
+def busy_day() -> dict:
+    makers = {"shop_orders": order, "order_items": line, "web_sessions": visit}
+    return {table: [*map(make, range(1, 501))] for table, make in makers.items()}
+
+
+def test_conversion_keeps_only_its_totals_in_state_and_those_off_the_heap(spark, tmp_path):
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    provider = spark.conf.get(setting)
+    spark.conf.unset(setting)
+    try:
+        table, state = catch_up_with(spark, tmp_path, "session_conversion", 0, busy_day())
+        assert spark.conf.get(setting, None) is None
+    finally:
+        spark.conf.set(setting, provider)
+    assert_rows(table, [(date(2020, 1, 1), "mobile", 500, 500, 1.0)])
+    assert [step.numRowsTotal for step in state] == [1]
+    assert "rocksdbPutCount" in state[0].customMetrics
+
+
+def test_orders_on_both_sides_of_midnight_convert_a_visit_once(spark, tmp_path):
+    deliveries = [
+        {"web_sessions": [visit(1400), visit(1401)], "shop_orders": [order(1450)]},
+        {"shop_orders": [order(1400)]},
+        {"shop_orders": [order(1451)]},
+    ]
+    for number, (tables, converted) in enumerate(zip(deliveries, [1, 1, 2])):
+        table, _ = catch_up_with(spark, tmp_path, "session_conversion", number, tables)
+        assert_rows(table, [(date(2020, 1, 1), "mobile", 2, converted, converted / 2)])
+
+
 def test_the_low_stock_list_follows_changed_reorder_points(spark, frame, tmp_path):
     def points():
         return spark.read.parquet(f"{tmp_path}/points")

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.money import total
@@ -30,20 +30,30 @@ def rows_with_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
 def key_filter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """A function from a table to its rows that match a row of `keys`, one column of integers.
 
+    Only the `key_ranges` of the table are read. `keys` is read three times, and has no nulls.
+    """
+    is_near = key_ranges(keys)
+    return lambda table: lookup(table.filter(is_near), keys.distinct(), keys.columns, "semi")
+
+
+def key_ranges(keys: DataFrame) -> Column:
+    """A filter that passes at least the non-null values of `keys`, one column of integers.
+
     The span of those integers is cut into about a thousand blocks, and the touched ones reach the
     scan as ranges. So of a table that is sorted by them only those parts are read, and one stray
-    old key does not bring in all history. `keys` is read three times, and has no nulls.
+    old key does not bring in all history.
     """
     (key,) = keys.columns
     lowest, highest = keys.agg(F.min(key), F.max(key)).first()
     if lowest is None:
-        return lambda table: table.limit(0)
+        return F.lit(False)
+    keys = keys.dropna()
     block = F.shiftright(key, max(0, (highest - lowest).bit_length() - _BLOCK_BITS))
     _, lows, highs = zip(*sorted(keys.groupBy(block).agg(F.min(key), F.max(key)).collect()))
     widest_gaps = sorted(zip(highs, lows[1:]), key=lambda gap: gap[0] - gap[1])[: _MAX_RANGES - 1]
     ends = [lowest, *(end for gap in sorted(widest_gaps) for end in gap), highest]
     ranges = [f"{key} BETWEEN {low} AND {high}" for low, high in zip(ends[::2], ends[1::2])]
-    return lambda table: lookup(table.filter(" OR ".join(ranges)), keys.distinct(), key, "semi")
+    return F.expr(" OR ".join(ranges))
 
 
 def reconcile_keys(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

@@ -4,6 +4,10 @@ from pyspark.sql import DataFrame
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _INPUT_BYTES_PER_TASK = 8 * 1024**2
+# Compressed columns take some forty times their size as the rows of a hash table and a sort.
+_HELD_BYTES_PER_TASK = 4 * 1024**2
+_MOST_TASKS = 20_000
+_UNKNOWN_SIZE = 2**63 - 1
 
 
 def shuffle_partitions(df: DataFrame) -> int:
@@ -26,3 +30,16 @@ def task_count(df: DataFrame) -> int:
     """The session's shuffle partitions, or down to one per core if `df` reads little data."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     return min(shuffle_partitions(df), max(cores, input_bytes(df) // _INPUT_BYTES_PER_TASK))
+
+
+def tasks_to_hold(df: DataFrame) -> int:
+    """Enough tasks for each to hold its share of all that `df` reads in memory."""
+    size = input_bytes(df)
+    if size >= _UNKNOWN_SIZE:
+        return task_count(df)
+    return tasks_for(df, size // _HELD_BYTES_PER_TASK)
+
+
+def tasks_for(df: DataFrame, portions: int) -> int:
+    """A task per portion of work, even beyond the shuffle partitions, and at least `task_count`."""
+    return max(task_count(df), min(portions, _MOST_TASKS))

@@ -2,69 +2,87 @@
 
 Joining the two as they are would pair each of a busy customer's visits with each of their orders.
 But a visit is followed by an order within a day exactly if the customer's last order of that day
-is not before it, or their first order of the next day is at most a day after it. So each batch of
-orders is reduced to those two times per customer and day, and the join is on both. That also
-spreads a busy customer over as many keys as there are days.
+is not before it, or their first order of the next day is at most a day after it. So the orders are
+reduced to those two times per customer and day, and the join is on both. That also spreads a busy
+customer over as many keys as there are days.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillwise.functions.dates import day_of
-from tillwise.functions.money import ratio
+from tillwise.functions.money import ratio, total
+from tillwise.operators.keys import key_ranges
 from tillwise.sources.partitions import month_block
-from tillwise.streaming.runtime import StreamJob, first_sightings
+from tillwise.streaming.runtime import Batch, StreamJob, old_and_new, unseen
 
 _VISIT = ["session_id", "customer_id", "session_date", "device"]
-_MEETING = ["customer_id", "session_day"]
+_MEETING = ["customer_id", "day"]
 _CELL = ["session_day", "device"]
+_GAINS = "session_day date, device string, session_count bigint, converted_sessions bigint"
 
 
 def session_conversion_job(sessions: DataFrame, orders: DataFrame, folder: str) -> StreamJob:
     """Keep, per day and device, the share of visits that an order follows within 24 hours."""
     job = StreamJob(sessions.sparkSession, folder)
-    arrivals = first_sightings(sessions.dropna(subset="session_date"), _VISIT).unionByName(
-        orders.select("customer_id", "order_date").dropna(), allowMissingColumns=True
+    arrivals = (
+        sessions.select(*_VISIT)
+        .dropna(subset=["session_id", "session_date"])
+        .unionByName(orders.select("customer_id", "order_date").dropna(), allowMissingColumns=True)
+        .withColumn("day", F.unix_date(F.coalesce(day_of("session_date"), day_of("order_date"))))
     )
-    events = job.append_updates("events", arrivals, _visits_and_nearest_orders)
-    visits = events.filter(F.isnotnull("session_id")).select(*_VISIT, "session_day")
-    nearest = events.filter(F.isnull("session_id")).select(*_MEETING, "that_day", "next_day")
-
-    start = F.col("session_date")
-    converts = (F.col("that_day") >= start) | (F.col("next_day") - start <= timedelta(days=1))
-    matches = visits.dropna(subset="customer_id").join(nearest, _MEETING).filter(converts)
-    converted = job.append("converted", matches.select("session_id", *_CELL).dropDuplicates())
-
-    is_visit = F.col("is_visit")
     totals = (
-        visits.select(*_CELL, F.lit(True).alias("is_visit"))
-        .union(converted.select(*_CELL, F.lit(False)))
+        job.append_batches("gains", arrivals, _gains, StructType.fromDDL(_GAINS))
         .groupBy(*_CELL)
-        .agg(
-            F.count_if(is_visit).alias("session_count"),
-            F.count_if(~is_visit).alias("converted_sessions"),
-        )
+        .agg(*(total(name).alias(name) for name in ("session_count", "converted_sessions")))
         .withColumn("conversion_rate", ratio("converted_sessions", "session_count"))
     )
     job.upsert(totals, _CELL, month_block("session_day"))
     return job
 
 
-def _visits_and_nearest_orders(arrivals: DataFrame) -> DataFrame:
-    """An order is filed under both days whose visits it can convert."""
-    placed, day = F.col("order_date"), day_of("order_date")
-    is_that_day = F.col("session_day") == day
+def _gains(batch: Batch) -> DataFrame:
+    """Per day and device, a batch's new visits, and the visits that convert only with it."""
+    day, is_new = F.col("day"), F.col("is_new")
+    # A new order can convert a visit of the day before, and a new visit meets the next day's.
+    is_near = key_ranges(batch.rows.select(F.explode(F.array(day - 1, day, day + 1)).alias("day")))
+    visits = batch.rows.dropna(subset="session_id").select(*_VISIT, "day")
+    orders = batch.rows.dropna(subset="order_date").select(*_MEETING, "order_date")
+    old_visits = batch.earlier("visits", visits).filter(is_near)
+    old_orders = batch.earlier("orders", orders).filter(is_near)
+    new_visits = batch.append("visits", unseen(visits, old_visits, visits.columns))
     nearest = (
-        arrivals.filter(placed.isNotNull())
-        .withColumn("session_day", F.explode(F.array(day, F.date_sub(day, 1))))
-        .groupBy(*_MEETING)
+        old_and_new(old_orders, batch.append("orders", orders))
+        .withColumn("days_later", F.explode(F.array(F.lit(0), F.lit(1))))
+        .groupBy("customer_id", (day - F.col("days_later")).alias("day"))
+        .agg(*_nearest_orders("now", F.lit(True)), *_nearest_orders("before", ~is_new))
+    )
+    is_gained = _converts("now") & (is_new | ~_converts("before"))
+    return (
+        old_and_new(old_visits, new_visits)
+        .join(nearest, _MEETING, "left")
+        .groupBy(F.date_from_unix_date(day).alias("session_day"), "device")
         .agg(
-            F.max(F.when(is_that_day, placed)).alias("that_day"),
-            F.min(F.when(~is_that_day, placed)).alias("next_day"),
+            F.count_if(is_new).alias("session_count"),
+            F.count_if(is_gained).alias("converted_sessions"),
         )
+        .filter("session_count > 0 OR converted_sessions > 0")
     )
-    visits = arrivals.filter(placed.isNull()).select(*_VISIT)
-    visits = visits.withColumn("session_day", day_of("session_date"))
-    return visits.unionByName(nearest, allowMissingColumns=True)
+
+
+def _nearest_orders(label: str, counted: Column) -> list[Column]:
+    """Aggregates: the last `counted` order of a day, and the first of the day after."""
+    placed, is_that_day = F.when(counted, F.col("order_date")), F.col("days_later") == 0
+    return [
+        F.max(F.when(is_that_day, placed)).alias(f"that_day_{label}"),
+        F.min(F.when(~is_that_day, placed)).alias(f"next_day_{label}"),
+    ]
+
+
+def _converts(label: str) -> Column:
+    start = F.col("session_date")
+    that_day, next_day = F.col(f"that_day_{label}"), F.col(f"next_day_{label}")
+    return ((that_day >= start) | (next_day - start <= timedelta(days=1))).eqNullSafe(True)

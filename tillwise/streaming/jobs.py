@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from tillwise.cleaning.shop import CleanedShop
 from tillwise.inventory.demand import demand_stats, reorder_point
 from tillwise.operators.arrival import split_by_id
-from tillwise.operators.sizing import task_count
+from tillwise.operators.sizing import tasks_to_hold
 from tillwise.sources.store import OutputFolder, write_table
 from tillwise.streaming import conversion, products, sales
 from tillwise.streaming.runtime import StreamJob, read_inbox
@@ -45,7 +45,7 @@ class Wiring(NamedTuple):
                 if not out.has(delivery):
                     write_table(parts[name][number], out.path(delivery))
             job = job or self.attach(shop, out.path("inbox"), out.root)
-            job.catch_up(state_partitions=max(map(task_count, tables.values())))
+            job.catch_up(state_partitions=max(map(tasks_to_hold, tables.values())))
         return job.read()
 
 

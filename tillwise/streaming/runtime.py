@@ -1,9 +1,10 @@
 """What the streaming jobs share: their source, their sinks and their way to spot new keys.
 
-All that a job remembers is in Spark's state store, in keyed aggregations and stream-to-stream
-joins. No job uses a watermark, because orders, returns and repeats arrive weeks or months late and
-must still count. Without one, Spark allows a query only one such step, so a job is a short chain
-of queries, each of which follows the Parquet files of the one before.
+No job uses a watermark, because orders, returns and repeats arrive weeks or months late and must
+still count. So a job has to remember every line, order or visit. It appends those to plain Parquet
+tables, and each batch meets them in ordinary joins and aggregations, which work in bulk and can
+spill. Only the running totals are in Spark's state store, in a second query that follows the
+files of the first.
 
 Spark replays an unfinished batch under the same number, and every sink then leaves the same files
 or rows, so a restart neither loses nor doubles anything.
@@ -11,13 +12,15 @@ or rows, so a restart neither loses nor doubles anything.
 
 from collections.abc import Callable, Sequence
 from threading import Lock
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tillwise.operators.sizing import SHUFFLE_PARTITIONS
+from tillwise.session import STATE_STORE_SETTINGS
 from tillwise.sources import files, partitions
 from tillwise.sources.schemas import SCHEMAS, ddl
 from tillwise.sources.store import write_table
@@ -27,6 +30,7 @@ RESULT = "table"
 Step = Callable[[DataFrame], DataFrame]
 
 _STARTING = Lock()
+_MERGE_PARTITIONS = "spark.sql.adaptive.coalescePartitions.enabled"
 
 
 def read_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:
@@ -35,6 +39,31 @@ def read_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     return reader.parquet(f"{inbox}/{table}", recursiveFileLookup=True)
 
 
+class Batch(NamedTuple):
+    """The `rows` of one batch, and the tables under `folder` that have a partition per batch."""
+
+    rows: DataFrame
+    number: int
+    folder: str
+
+    def earlier(self, name: str, like: DataFrame) -> DataFrame:
+        """What the batches before this one have added to a table, in the columns of `like`."""
+        spark, path = self.rows.sparkSession, f"{self.folder}/{name}"
+        files.make_folder(spark, path)
+        table = spark.read.schema(StructType([*like.schema]).add("batch", "long")).parquet(path)
+        return table.filter(F.col("batch") < self.number).drop("batch")
+
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add `rows` to a table, once however often the batch runs, and return them as saved."""
+        spark, staged = self.rows.sparkSession, f"{self.folder}/staged/{name}/{self.number}"
+        partition = f"{self.folder}/{name}/batch={self.number}"
+        # The next query must see no file that a replay would write again under another name.
+        if not files.is_complete(spark, staged):
+            write_table(rows, staged)
+        files.hand_over_parts(spark, staged, partition)
+        return spark.read.schema(rows.schema).parquet(partition)
+
+
 class StreamJob:
     """A chain of streaming queries, each of which keeps a Parquet table under `folder` current.
 
@@ -72,6 +101,20 @@ class StreamJob:
         self._add(name, step(rows).schema, _each_batch(rows, "update", store))
         return self._follow(name)
 
+    def append_batches(
+        self, name: str, rows: DataFrame, step: Callable[[Batch], DataFrame], schema: StructType
+    ) -> DataFrame:
+        """Like `append` for what `step` makes of each batch of `rows`, a stream without state."""
+
+        def store(arrived: DataFrame, number: int) -> None:
+            # This session is the query's own. Merged by size, its tasks would hold too many rows.
+            arrived.sparkSession.conf.set(_MERGE_PARTITIONS, "false")
+            batch = Batch(arrived, number, self.folder)
+            batch.append(name, step(batch).select(*(_as_field(field) for field in schema)))
+
+        self._add(name, schema, rows.writeStream.foreachBatch(store))
+        return self._follow(name)
+
     def upsert(self, totals: DataFrame, keys: Sequence[str], block: Column) -> None:
         """Keep an aggregation by `keys` as the result, rewriting the partitions that change."""
 
@@ -111,15 +154,20 @@ class StreamJob:
         return queries
 
     def _start(self, name: str, state_partitions: int | None, trigger: dict) -> StreamingQuery:
-        # A query copies the session's settings as it starts, and has no option for this one.
+        # A query copies the session's settings as it starts, and has no options for these.
         settings = self.spark.conf
         with _STARTING:
             usual = settings.get(SHUFFLE_PARTITIONS)
+            unset = [key for key in STATE_STORE_SETTINGS if settings.get(key, None) is None]
             settings.set(SHUFFLE_PARTITIONS, state_partitions or usual)
             try:
+                for key in unset:
+                    settings.set(key, STATE_STORE_SETTINGS[key])
                 return self._writers[name].trigger(**trigger).start()
             finally:
                 settings.set(SHUFFLE_PARTITIONS, usual)
+                for key in unset:
+                    settings.unset(key)
 
     def _add(self, name: str, schema: StructType, writer: DataStreamWriter) -> None:
         files.make_folder(self.spark, self._path(name))
@@ -134,6 +182,10 @@ class StreamJob:
         return f"{self.folder}/{name}"
 
 
+def _as_field(field: StructField) -> Column:
+    return F.col(field.name).cast(field.dataType)
+
+
 def _each_batch(
     stream: DataFrame, mode: str, store: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
@@ -147,6 +199,29 @@ def _each_batch(
     return stream.writeStream.outputMode(mode).foreachBatch(store_cached)
 
 
+def unseen(
+    rows: DataFrame, seen: DataFrame, keys: Sequence[str], pick: Callable[[str], Column] = F.first
+) -> DataFrame:
+    """One of `rows` per combination of `keys` that is not among those `seen`. Nulls are equal.
+
+    The aggregate `pick` chooses the other columns. Copies are reduced where they are read, and
+    the keys seen join the aggregation as markers, which saves an anti join and its sort.
+    """
+    others = [pick(name).alias(name) for name in rows.columns if name not in keys]
+    return (
+        rows.unionByName(seen.select(*keys, F.lit(True).alias("_seen")), allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(F.max("_seen").alias("_seen"), *others)
+        .filter(F.isnull("_seen"))
+        .select(*rows.columns)
+    )
+
+
+def old_and_new(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows of both, and whether each `is_new`."""
+    return old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+
+
 def first_sightings(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """One row per combination of `keys`, in the batch that first brings it. Nulls are equal.
 
