@@ -176,6 +176,12 @@ def test_orders_on_both_sides_of_midnight_convert_a_visit_once(spark, tmp_path):
         assert_rows(table, [(date(2020, 1, 1), "mobile", 2, converted, converted / 2)])
 
 
+def test_purchase_histories_keep_one_row_of_state_per_buyer(spark, tmp_path):
+    table, state = catch_up_with(spark, tmp_path, "rfm_features", 0, busy_day())
+    assert_rows(table.drop("last_sale"), [(buyer, 10, 100.0) for buyer in range(50)])
+    assert [step.numRowsTotal for step in state] == [50]
+
+
 def test_the_low_stock_list_follows_changed_reorder_points(spark, frame, tmp_path):
     def points():
         return spark.read.parquet(f"{tmp_path}/points")

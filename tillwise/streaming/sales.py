@@ -1,14 +1,18 @@
 """Streams of orders and order lines."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillwise.cleaning.tables import LINE_IDENTITY, enrich_lines
 from tillwise.functions.dates import day_of, week_end
 from tillwise.functions.money import as_double, is_return, is_sale, line_amount, total
+from tillwise.operators.keys import key_ranges
 from tillwise.revenue.sales import dated, with_order_id
 from tillwise.sources.partitions import key_block, month_block
-from tillwise.streaming.runtime import RESULT, StreamJob, first_sightings
+from tillwise.streaming.runtime import RESULT, Batch, StreamJob, first_sightings, old_and_new, unseen
+
+_PURCHASES = "customer_id bigint, last_sale timestamp_ntz, frequency bigint, gross decimal(38,4)"
 
 
 def clean_lines_job(items: DataFrame, folder: str) -> StreamJob:
@@ -60,23 +64,73 @@ def purchase_history_job(orders: DataFrame, items: DataFrame, folder: str) -> St
     """Keep each buyer's last sale, frequency and spend. Either of the two streams may be ahead."""
     job = StreamJob(orders.sparkSession, folder)
     headers = orders.select("order_id", "customer_id", "order_date").dropna(subset="customer_id")
-    sales = _matched_sums(job, items.filter(is_sale()), headers)
-    # An order whose lines came in several batches is on several rows, and counts for one of them.
-    counted = sales.select("order_id", "customer_id").dropDuplicates(["order_id"])
-    totals = (
-        sales.select("customer_id", "order_date", "gross")
-        .unionByName(counted, allowMissingColumns=True)
-        .groupBy("customer_id")
-        .agg(
-            F.max("order_date").alias("last_sale"),
-            F.count("order_id").alias("frequency"),
-            as_double(F.sum("gross")).alias("monetary"),
+
+    def add_up(sales: DataFrame) -> DataFrame:
+        return sales.groupBy("customer_id").agg(
+            F.max("last_sale").alias("last_sale"),
+            *(total(name).alias(name) for name in ("frequency", "gross")),
         )
+
+    def purchases(batch: Batch) -> DataFrame:
+        sales = _order_gains(batch, headers.columns).withColumnRenamed("order_date", "last_sale")
+        return add_up(sales.withColumn("frequency", F.col("is_first").cast("int")))
+
+    arrivals = _lines_and_orders(items.filter(is_sale()), headers)
+    totals = (
+        job.append_batches("gains", arrivals, purchases, StructType.fromDDL(_PURCHASES))
+        .transform(add_up)
+        .select("customer_id", "last_sale", "frequency", as_double("gross").alias("monetary"))
     )
     job.upsert(totals, ["customer_id"], key_block("customer_id"))
     return job
 
 
+def _lines_and_orders(items: DataFrame, orders: DataFrame) -> DataFrame:
+    lines = with_order_id(items).select(*LINE_IDENTITY, F.lit(True).alias("is_line"))
+    return lines.unionByName(orders.withColumn("is_line", F.lit(False)), allowMissingColumns=True)
+
+
+def _order_gains(batch: Batch, header: list[str]) -> DataFrame:
+    """What a batch of `_lines_and_orders` adds to each known order, beside the `header` columns.
+
+    A new order gains all its lines so far, and an older one its new lines. `is_first` marks an
+    order's first gain. The lines are summed before the join, so an order of any size is one row in
+    it. A line or an order that is delivered again adds nothing.
+    """
+    is_near, is_new = key_ranges(batch.rows.select("order_id")), F.col("is_new")
+
+    def with_history(name: str, rows: DataFrame, keys: list[str]) -> DataFrame:
+        old = batch.earlier(name, rows).filter(is_near)
+        # Sorted files let later batches skip the pages of other orders.
+        new = batch.append(name, unseen(rows, old, keys).sortWithinPartitions("order_id"))
+        return old_and_new(old, new)
+
+    posted = batch.rows.filter("is_line").select(*LINE_IDENTITY)
+    lines = with_history("lines", posted, posted.columns)
+    orders = with_history("orders", batch.rows.filter("NOT is_line").select(*header), ["order_id"])
+    of_all, of_new = _line_sums(F.lit(True)), _line_sums(is_new)
+    sums = lines.groupBy("order_id").agg(
+        F.bool_and(is_new).alias("had_no_lines"),
+        *(figure.alias(f"all_{name}") for name, figure in of_all.items()),
+        *(figure.alias(f"new_{name}") for name, figure in of_new.items()),
+    )
+    gains = (F.expr(f"if(is_new, all_{name}, new_{name}) AS {name}") for name in of_all)
+    return (
+        sums.join(orders.hint("merge"), "order_id")
+        .select(*header, (is_new | F.col("had_no_lines")).alias("is_first"), *gains)
+        .filter("line_count > 0")
+    )
+
+
+def _line_sums(counted: Column) -> dict[str, Column]:
+    return {
+        "line_count": F.count_if(counted),
+        "return_lines": F.count_if(counted & is_return()),
+        "gross": total(line_amount(), counted & is_sale()),
+        "net": total(line_amount(), counted),
+    }
+
+
 def _matched_sums(job: StreamJob, items: DataFrame, orders: DataFrame) -> DataFrame:
     """A stream of what each batch of new lines adds to an order, once that order is known.
 
