@@ -182,6 +182,12 @@ def test_purchase_histories_keep_one_row_of_state_per_buyer(spark, tmp_path):
     assert [step.numRowsTotal for step in state] == [50]
 
 
+def test_daily_revenue_keeps_one_row_of_state_per_day(spark, tmp_path):
+    table, state = catch_up_with(spark, tmp_path, "daily_revenue", 0, busy_day())
+    assert_rows(table, [(date(2020, 1, 1), 500, 0, 5000.0, 5000.0)])
+    assert [step.numRowsTotal for step in state] == [1]
+
+
 def test_the_low_stock_list_follows_changed_reorder_points(spark, frame, tmp_path):
     def points():
         return spark.read.parquet(f"{tmp_path}/points")

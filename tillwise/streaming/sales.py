@@ -12,6 +12,9 @@ from tillwise.revenue.sales import dated, with_order_id
 from tillwise.sources.partitions import key_block, month_block
 from tillwise.streaming.runtime import RESULT, Batch, StreamJob, first_sightings, old_and_new, unseen
 
+_TAKINGS = (
+    "order_day date, line_count bigint, return_lines bigint, gross decimal(38,4), net decimal(38,4)"
+)
 _PURCHASES = "customer_id bigint, last_sale timestamp_ntz, frequency bigint, gross decimal(38,4)"
 
 
@@ -27,13 +30,18 @@ def daily_revenue_job(items: DataFrame, orders: DataFrame, folder: str) -> Strea
     """Add each new line to its order's day. Both inputs are streams, and either may be ahead."""
     job = StreamJob(items.sparkSession, folder)
     days = dated(orders).select("order_id", day_of("order_date").alias("order_day"))
+    schema = StructType.fromDDL(_TAKINGS)
+
+    def add_up(gains: DataFrame) -> DataFrame:
+        return gains.groupBy("order_day").agg(*(F.sum(n).alias(n) for n in schema.names[1:]))
+
+    def takings(batch: Batch) -> DataFrame:
+        return add_up(_order_gains(batch, days.columns))
+
     totals = (
-        _matched_sums(job, items, days)
-        .groupBy("order_day")
-        .agg(
-            *(F.sum(name).alias(name) for name in ("line_count", "return_lines")),
-            *(as_double(F.sum(name)).alias(name) for name in ("gross", "net")),
-        )
+        job.append_batches("gains", _lines_and_orders(items, days), takings, schema)
+        .transform(add_up)
+        .withColumns({name: as_double(name) for name in ("gross", "net")})
     )
     job.upsert(totals, ["order_day"], month_block("order_day"))
     return job
@@ -129,23 +137,3 @@ def _line_sums(counted: Column) -> dict[str, Column]:
         "gross": total(line_amount(), counted & is_sale()),
         "net": total(line_amount(), counted),
     }
-
-
-def _matched_sums(job: StreamJob, items: DataFrame, orders: DataFrame) -> DataFrame:
-    """A stream of what each batch of new lines adds to an order, once that order is known.
-
-    The lines are summed before the join, so an order of any size is one row a batch in its state.
-    An order that is delivered again adds nothing.
-    """
-    lines = first_sightings(with_order_id(items), LINE_IDENTITY)
-    sums = job.append_updates("order_sums", lines, _sum_by_order)
-    return job.append("matched", sums.join(orders.dropDuplicates(["order_id"]), "order_id"))
-
-
-def _sum_by_order(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("order_id").agg(
-        F.count("*").alias("line_count"),
-        F.count_if(is_return()).alias("return_lines"),
-        total(line_amount(), is_sale()).alias("gross"),
-        total(line_amount()).alias("net"),
-    )
