@@ -188,6 +188,15 @@ def test_daily_revenue_keeps_one_row_of_state_per_day(spark, tmp_path):
     assert [step.numRowsTotal for step in state] == [1]
 
 
+@pytest.mark.parametrize(
+    ("name", "rows", "held"), [("clean_order_items", 500, []), ("weekly_active_customers", 1, [1])]
+)
+def test_spotting_repeats_takes_no_state(spark, tmp_path, name, rows, held):
+    table, state = catch_up_with(spark, tmp_path, name, 0, busy_day())
+    assert table.count() == rows
+    assert [step.numRowsTotal for step in state] == held
+
+
 def test_the_low_stock_list_follows_changed_reorder_points(spark, frame, tmp_path):
     def points():
         return spark.read.parquet(f"{tmp_path}/points")

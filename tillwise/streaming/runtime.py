@@ -82,25 +82,6 @@ class StreamJob:
         self._add(name, rows.schema, writer)
         return self._follow(name)
 
-    def append_updates(self, name: str, rows: DataFrame, step: Step) -> DataFrame:
-        """Like `append` for the rows that an aggregation updates, which that sink does not take.
-
-        Each batch passes through `step` and becomes a partition of the table.
-        """
-
-        def store(batch: DataFrame, number: int) -> None:
-            # The next query must see no file that a replay would write again under another name.
-            staged = self._path(f"staged/{name}/{number}")
-            if files.is_complete(self.spark, staged):
-                # State advances only when a batch is read in full.
-                batch.count()
-            else:
-                write_table(step(batch), staged)
-            files.hand_over_parts(self.spark, staged, self._path(f"{name}/batch={number}"))
-
-        self._add(name, step(rows).schema, _each_batch(rows, "update", store))
-        return self._follow(name)
-
     def append_batches(
         self, name: str, rows: DataFrame, step: Callable[[Batch], DataFrame], schema: StructType
     ) -> DataFrame:
@@ -220,20 +201,3 @@ def unseen(
 def old_and_new(old: DataFrame, new: DataFrame) -> DataFrame:
     """The rows of both, and whether each `is_new`."""
     return old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
-
-
-def first_sightings(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """One row per combination of `keys`, in the batch that first brings it. Nulls are equal.
-
-    `dropDuplicates` would send every copy of a key to one task. An aggregation reduces the
-    copies where they are read. It emits the keys that a batch touches, and of those, a key is new
-    if all its rows so far carry the same batch timestamp.
-    """
-    is_new = F.min("_batch") == F.max("_batch")
-    return (
-        stream.withColumn("_batch", F.current_timestamp())
-        .groupBy(*keys)
-        .agg(is_new.alias("_is_new"), *aggregates)
-        .filter("_is_new")
-        .drop("_is_new")
-    )

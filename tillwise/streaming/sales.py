@@ -10,7 +10,7 @@ from tillwise.functions.money import as_double, is_return, is_sale, line_amount,
 from tillwise.operators.keys import key_ranges
 from tillwise.revenue.sales import dated, with_order_id
 from tillwise.sources.partitions import key_block, month_block
-from tillwise.streaming.runtime import RESULT, Batch, StreamJob, first_sightings, old_and_new, unseen
+from tillwise.streaming.runtime import RESULT, Batch, StreamJob, old_and_new, unseen
 
 _TAKINGS = (
     "order_day date, line_count bigint, return_lines bigint, gross decimal(38,4), net decimal(38,4)"
@@ -21,8 +21,15 @@ _PURCHASES = "customer_id bigint, last_sale timestamp_ntz, frequency bigint, gro
 def clean_lines_job(items: DataFrame, folder: str) -> StreamJob:
     """Append each line of the stream `items` once, with its return flag and amount."""
     job = StreamJob(items.sparkSession, folder)
-    lines = first_sightings(items, LINE_IDENTITY, F.min("order_item_id").alias("order_item_id"))
-    job.append_updates(RESULT, lines.select("order_item_id", *LINE_IDENTITY), enrich_lines)
+    posted = items.select("order_item_id", *LINE_IDENTITY)
+
+    def new_lines(batch: Batch) -> DataFrame:
+        is_near = key_ranges(batch.rows.select("order_id")) | F.isnull("order_id")
+        seen = batch.earlier(RESULT, batch.rows).filter(is_near)
+        lines = unseen(batch.rows, seen, LINE_IDENTITY, F.min)
+        return enrich_lines(lines.sortWithinPartitions("order_id"))
+
+    job.append_batches(RESULT, posted, new_lines, enrich_lines(posted).schema)
     return job
 
 
@@ -51,11 +58,15 @@ def weekly_activity_job(orders: DataFrame, folder: str) -> StreamJob:
     """Keep the order count and the exact number of distinct customers of each week."""
     job = StreamJob(orders.sparkSession, folder)
     placed = dated(orders).select(week_end("order_date").alias("week_end"), "customer_id")
-    newcomers = job.append_updates(
-        "newcomers",
-        first_sightings(placed.dropna(), placed.columns),
-        lambda batch: batch.groupBy("week_end").agg(F.count("*").alias("customers")),
-    )
+
+    def first_in_week(batch: Batch) -> DataFrame:
+        active = batch.rows.withColumn("day", F.unix_date("week_end"))
+        seen = batch.earlier("active", active).filter(key_ranges(active.select("day")))
+        new = batch.append("active", unseen(active, seen, active.columns))
+        return new.groupBy("week_end").agg(F.count("*").alias("customers"))
+
+    schema = StructType.fromDDL("week_end date, customers bigint")
+    newcomers = job.append_batches("newcomers", placed.dropna(), first_in_week, schema)
     totals = (
         placed.unionByName(newcomers, allowMissingColumns=True)
         .groupBy("week_end")
