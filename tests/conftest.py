@@ -1,5 +1,6 @@
 import os
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -100,3 +101,29 @@ def configured(spark):
                     spark.conf.set(key, value)
 
     return apply
+
+
+@pytest.fixture(scope="session")
+def stages_of(spark):
+    """Runs an action, and returns Spark's metrics for each stage that it took."""
+
+    def run(action: Callable[[], object]) -> list:
+        context, group = spark.sparkContext, uuid.uuid4().hex
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            action()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+        stages = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+        return [store.lastStageAttempt(stage) for stage in stages]
+
+    return run
+
+
+@pytest.fixture(scope="session")
+def shuffled_rows(stages_of):
+    """Runs an action, and counts the rows that it wrote to shuffles."""
+    return lambda action: sum(stage.shuffleWriteRecords() for stage in stages_of(action))

@@ -189,6 +189,26 @@ def test_sketches_find_the_strong_pairs_within_the_error(spark, sample_dir, max_
     assert found == pytest.approx({pair: true[pair] for pair in found}, abs=max_error + 1e-7)
 
 
+class TestShuffles:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def rows():
+        dice = random.Random(7)
+        return [(c, p, dice.randint(1, 9)) for c in range(150) for p in dice.sample(range(600), 60)]
+
+    def test_neighbours_are_found_without_shuffling_every_pair(self, frame, rows, shuffled_rows):
+        owned, expected = frame(INTERACTIONS, rows), nearest(rows, 3)
+        moved = shuffled_rows(
+            lambda: assert_rows(similarity.nearest_neighbours(owned, 3), expected)
+        )
+        assert moved < len(all_cosines(rows)) / 4
+
+    def test_wide_numbers_and_baskets_of_several_blocks_stay_exact(self, frame, rows):
+        wide = [(0, 2**40, 200), (1, 2**40, 3), (1, -(2**40), 2**31), (2, 2**31, 128)]
+        rows = [*rows[:600], *wide, *((-1, product, 1 + product % 4) for product in range(600))]
+        assert_rows(similarity.nearest_neighbours(frame(INTERACTIONS, rows), 3), nearest(rows, 3))
+
+
 class TestLearnedRecommendations:
     def test_they_are_complete_and_beat_best_sellers_on_later_purchases(self, spark, sample_dir):
         statement = """-- uses: dated_sales

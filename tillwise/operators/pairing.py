@@ -1,11 +1,12 @@
 """Pairs of rows within a group, with a large group's pairs spread over many tasks."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.sizing import task_count
+from tillwise.operators.narrowing import repartition_narrowed
+from tillwise.operators.sizing import tasks_to_hold
 
 BLOCK_ROWS = 256
 
@@ -22,19 +23,60 @@ def pairs_within(rows: DataFrame, by: str, fields: Sequence[str], size: Column)
     null for a small one. A group is hashed into blocks of `BLOCK_ROWS`, and a task never gathers
     more than two of them.
     """
+    return (
+        _tiles(rows, by, fields, size, fields[0])
+        .select(by, "_low", "_high", F.explode(F.slice("rows", 1, F.col("before"))).alias("a"), "b")
+        .filter("_low = _high OR a._own <> b._own")
+        .select(by, "a", "b")
+    )
+
+
+def pairs_by_member(
+    rows: DataFrame,
+    by: str,
+    fields: Sequence[str],
+    size: Column,
+    frequency: str,
+    tasks: int,
+    likely_types: Mapping[str, str],
+) -> DataFrame:
+    """The pairs of `pairs_within` in either order, dealt to `tasks` by the first field of `b`.
+
+    So summing them by pair takes no shuffle. What is shuffled instead is one row per member of a
+    group, with arrays of its partners in their `likely_types`. A pair goes to the member with the
+    lower `frequency`, its number of groups, so one that is in most groups gets hardly any.
+    """
+    member, before = fields[0], F.slice("rows", 1, F.col("before"))
+    across = F.filter(before, lambda row: row["_own"] != F.col("b._own"))
+    partners = F.when(F.col("_low") == F.col("_high"), before).otherwise(across)
+    lists = (
+        _tiles(rows.withColumn("_rare", -F.col(frequency)), by, ["_rare", *fields], size, member)
+        .filter("before > 0")
+        .select("b", partners.alias("a"))
+        .selectExpr(*(f"b.{name}" for name in fields), *(f"a.{n} AS _all_{n}" for n in fields))
+    )
+    narrow = {f"_all_{name}": kind for name, kind in likely_types.items() if name in fields}
+    partner = (F.col(f"_all_{name}")[F.col("_at")].alias(name) for name in fields[1:])
+    return (
+        repartition_narrowed(lists, tasks, member, narrow)
+        .select("*", F.posexplode(f"_all_{member}").alias("_at", "_partner"))
+        .select(F.struct(F.col("_partner").alias(member), *partner), F.struct(*fields))
+        .toDF("a", "b")
+    )
+
+
+def _tiles(rows: DataFrame, by: str, fields: Sequence[str], size: Column, member: str) -> DataFrame:
+    """Each row `b` of every two blocks, with their sorted `rows` and how many are `before` it."""
     blocks = F.greatest(F.ceil(size / BLOCK_ROWS).cast("int"), F.lit(1))
-    own, other = F.pmod(F.hash(fields[0]), blocks), F.col("_other")
+    own, other = F.pmod(F.hash(member), blocks), F.col("_other")
     tile, row = [by, "_low", "_high"], F.struct(*fields, own.alias("_own"))
     return (
         rows.withColumn("_other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .select(by, F.least(own, other), F.greatest(own, other), row)
         .toDF(*tile, "row")
         # The work is far larger than the bytes, so adaptive execution must not merge by size.
-        .repartition(task_count(rows), *tile)
+        .repartition(tasks_to_hold(rows), *tile)
         .groupBy(*tile)
         .agg(F.sort_array(F.collect_list("row")).alias("rows"))
         .select(*tile, "rows", F.posexplode("rows").alias("before", "b"))
-        .select(*tile, F.explode(F.slice("rows", 1, F.col("before"))).alias("a"), "b")
-        .filter("_low = _high OR a._own <> b._own")
-        .select(by, "a", "b")
     )

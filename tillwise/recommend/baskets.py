@@ -13,9 +13,9 @@ whole vector. A *term* is what one customer adds to a pair's cosine.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.operators.pairing import BLOCK_ROWS, large_groups, pairs_within
+from tillwise.operators.pairing import BLOCK_ROWS, large_groups, pairs_by_member, pairs_within
 from tillwise.operators.ranking import top_per_group, with_group_rank, with_position
-from tillwise.operators.sizing import task_count
+from tillwise.operators.sizing import task_count, tasks_for, tasks_to_hold
 from tillwise.operators.skew import lookup
 from tillwise.sources.scratch import materialize
 
@@ -24,6 +24,10 @@ PAIR = ["product_id", "other_product_id"]
 
 # Similarities are compared at nine decimals, so a bound must leave at least this much room.
 _SLACK = 2e-9
+_PAIRS_PER_TASK = 1_500_000
+_LIKELY_TYPES = {"product_id": "int", "quantity": "tinyint", "square": "int", "square_then": "int"}
+# A floor travels with every pair, so it is rounded down to one of this many levels, a single byte.
+_LEVELS = 127
 
 
 def vector_figures(interactions: DataFrame) -> DataFrame:
@@ -37,16 +41,35 @@ def vector_figures(interactions: DataFrame) -> DataFrame:
     )
 
 
-def vector_entries(interactions: DataFrame) -> DataFrame:
-    figured = lookup(interactions, vector_figures(interactions), "product_id")
+def vector_entries(interactions: DataFrame, figures: DataFrame | None = None) -> DataFrame:
+    figures = vector_figures(interactions) if figures is None else figures
+    figured = lookup(interactions, figures, "product_id")
     return figured.withColumn("quantity", F.col("quantity").cast("double"))
 
 
+def large_baskets(interactions: DataFrame, limit: int) -> DataFrame:
+    sizes = large_groups(interactions, "customer_id", "basket_size", min(limit, BLOCK_ROWS))
+    return materialize(sizes, "large-baskets")
+
+
 def split_baskets(interactions: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None]:
     """The entries of ordinary baskets, and those of bulk baskets if there are any."""
-    sizes = large_groups(interactions, "customer_id", "basket_size", min(limit, BLOCK_ROWS))
-    sizes = materialize(sizes, "large-baskets")
-    entries = lookup(vector_entries(interactions), sizes, "customer_id", "left")
+    return _split(vector_entries(interactions), large_baskets(interactions, limit), limit)
+
+
+def split_with_levels(
+    interactions: DataFrame, figures: DataFrame, limit: int, k: int, **squares: Column
+) -> tuple[DataFrame, DataFrame | None]:
+    """`split_baskets` with given `figures`. The ordinary entries also get their `floor_levels`."""
+    sizes, figures = large_baskets(interactions, limit), materialize(figures, "vectors")
+    ordinary, bulk = _split(vector_entries(interactions, figures), sizes, limit)
+    levelled = figures.join(floor_levels(ordinary, bulk, k, **squares), "product_id")
+    entries = vector_entries(interactions, materialize(levelled, "levels"))
+    return _split(entries, sizes, limit)[0], bulk
+
+
+def _split(entries: DataFrame, sizes: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None]:
+    entries = lookup(entries, sizes, "customer_id", "left")
     is_bulk = F.coalesce(F.col("basket_size") > limit, F.lit(False))
     bulk = None if sizes.filter(is_bulk).isEmpty() else entries.filter(is_bulk)
     return entries.filter(~is_bulk), bulk
@@ -58,6 +81,62 @@ def pair_up(entries: DataFrame, *carried: str) -> DataFrame:
     return pairs_within(entries, "customer_id", fields, F.col("basket_size"))
 
 
+def pair_by_product(entries: DataFrame, tasks: int, *carried: str) -> DataFrame:
+    """As `pair_up` but in either order, with all terms of a pair in the same one of `tasks`."""
+    fields, size = ["product_id", "quantity", "square", *carried], F.col("basket_size")
+    return pairs_by_member(entries, "customer_id", fields, size, "buyers", tasks, _LIKELY_TYPES)
+
+
+def pairing_tasks(interactions: DataFrame, limit: int) -> int:
+    """Enough tasks for each to sum its share of the ordinary baskets' pairs in memory."""
+    size = F.col("count")
+    ordinary = interactions.groupBy("customer_id").count().filter(size <= limit)
+    (both_ways,) = ordinary.agg(F.sum(size * (size - 1))).first()
+    return tasks_for(interactions, (both_ways or 0) // 2 // _PAIRS_PER_TASK)
+
+
+def sum_by_pair(paired: DataFrame, **aggregates: Column) -> DataFrame:
+    """The `aggregates` over the terms of each pair of `pair_by_product`, lower id first."""
+    sums = paired.groupBy("a.product_id", "b.product_id").agg(*aggregates.values())
+    names = [*PAIR, *aggregates]
+    return sums.toDF(*names).select(F.least(*PAIR), F.greatest(*PAIR), *aggregates).toDF(*names)
+
+
+def floor_levels(
+    ordinary: DataFrame, bulk: DataFrame | None, k: int, **squares: Column
+) -> DataFrame:
+    """Per product, the level of a similarity that one basket alone gives it with `k` others.
+
+    They are the basket's `k` + 1 heaviest entries. There is a level for each of the `squares`,
+    which are null for entries that do not count. Products in `bulk` baskets get level 0, because
+    their pairs have terms still to come.
+    """
+    levels, placed = {}, ordinary.withColumns(squares)
+    placed = placed.select("customer_id", "product_id", "quantity", *squares)
+    for name in squares:
+        weight = F.col("quantity") / F.sqrt(name)
+        basket = Window.partitionBy("customer_id").orderBy(weight.desc())
+        basket = basket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        floor = F.coalesce(weight * F.nth_value(weight, k + 1).over(basket), F.lit(0))
+        levels[name] = F.floor(_LEVELS * F.sqrt(floor)).cast("tinyint")
+    best = (
+        placed.repartition(tasks_to_hold(placed), "customer_id")
+        .withColumns(levels)
+        .groupBy("product_id")
+        .agg(*(F.max(name).alias(name) for name in squares))
+    )
+    if bulk is None:
+        return best
+    held = bulk.select("product_id", *(F.lit(0).cast("tinyint") for _ in squares))
+    return best.union(held).groupBy("product_id").agg(*(F.min(n).alias(n) for n in squares))
+
+
+def reaches_level(terms: str) -> Column:
+    """Whether a struct of summed terms reaches its `level`, the lower of two `floor_levels`."""
+    root = F.col(f"{terms}.level") / _LEVELS
+    return F.col(f"{terms}.dot") / F.sqrt(f"{terms}.squares") >= root * root - _SLACK
+
+
 def ordinary_terms(entries: DataFrame, min_similarity: float | None = None) -> DataFrame:
     """All terms, but for pairs that the figures of their two vectors keep below `min_similarity`.
 

@@ -30,9 +30,31 @@ def at_nine_decimals(score: Column) -> Column:
 def nearest_neighbours(
     interactions: DataFrame, k: int = 10, basket_limit: int = BASKET_LIMIT
 ) -> DataFrame:
-    """For every product, exactly the `k` most similar others that share a customer with it."""
-    ordinary, bulk = baskets.split_baskets(interactions, basket_limit)
-    return _neighbours(baskets.add_terms(baskets.ordinary_terms(ordinary)), bulk, k)
+    """For every product, exactly the `k` most similar others that share a customer with it.
+
+    A pair is summed in the task that forms it, and leaves that task only if it can still be among
+    the `k` best of one of its products.
+    """
+    ordinary, bulk = baskets.split_with_levels(
+        interactions, baskets.vector_figures(interactions), basket_limit, k, level=F.col("square")
+    )
+    tasks = baskets.pairing_tasks(interactions, basket_limit)
+    paired = baskets.pair_by_product(ordinary, tasks, "level")
+    sums = baskets.sum_by_pair(paired, terms=_summed_terms("square", "level"))
+    return _neighbours(_contenders(sums, "terms"), bulk, k)
+
+
+def _summed_terms(square: str, level: str, counted: str = "true") -> Column:
+    return F.struct(
+        F.expr(f"max(a.{square} * b.{square}) AS squares"),
+        F.expr(f"sum(a.quantity * b.quantity) FILTER (WHERE {counted}) AS dot"),
+        F.expr(f"count_if({counted}) AS shared_customers"),
+        F.expr(f"max(least(a.{level}, b.{level})) AS level"),
+    )
+
+
+def _contenders(sums: DataFrame, terms: str) -> DataFrame:
+    return sums.filter(baskets.reaches_level(terms)).select(*PAIR, f"{terms}.*").drop("level")
 
 
 def neighbours_then_and_now(
