@@ -13,6 +13,7 @@ from tillwise.operators.sizing import SHUFFLE_PARTITIONS
 from tillwise.recommend import baskets, queries, shortlist, similarity
 from tillwise.recommend.interactions import interaction_matrix
 from tillwise.recommend.learned import learned_recommendations
+from tillwise.recommend.neighbours import recommend_from_neighbours
 
 INTERACTIONS = "customer_id bigint, product_id bigint, quantity bigint"
 
@@ -208,6 +209,23 @@ class TestShuffles:
         rows = [*rows[:600], *wide, *((-1, product, 1 + product % 4) for product in range(600))]
         assert_rows(similarity.nearest_neighbours(frame(INTERACTIONS, rows), 3), nearest(rows, 3))
 
+    def test_votes_are_counted_without_being_shuffled(self, frame, rows, shuffled_rows):
+        links = [(p, (p + 7 * n) % 600, 1 / n) for p in range(600) for n in range(1, 11)]
+        bought, scores = {row[:2] for row in rows}, defaultdict(Counter)
+        for customer, product, quantity in rows:
+            for _, other, cosine in links[10 * product : 10 * product + 10]:
+                if (customer, other) not in bought:
+                    scores[customer][other] += cosine * quantity
+        expected = [
+            (customer, pick, product, own[product])
+            for customer, own in scores.items()
+            for pick, product in enumerate(sorted(own, key=lambda p: (-round(own[p], 9), p))[:3], 1)
+        ]
+        owned = frame(INTERACTIONS, rows)
+        near = frame("product_id bigint, other_product_id bigint, similarity double", links)
+        moved = shuffled_rows(lambda: assert_rows(recommend_from_neighbours(owned, near), expected))
+        assert moved < 2 * len(rows)
+
 
 class TestLearnedRecommendations:
     def test_they_are_complete_and_beat_best_sellers_on_later_purchases(self, spark, sample_dir):

@@ -1,18 +1,59 @@
 """Recommendations from the whole range, through each product's nearest neighbours."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.lists import is_among
+from tillwise.operators.narrowing import repartition_narrowed
 from tillwise.operators.ranking import top_per_group
-from tillwise.operators.skew import lookup
+from tillwise.operators.sizing import tasks_for
+from tillwise.operators.skew import hot_keys, lookup
 from tillwise.recommend.similarity import at_nine_decimals
+from tillwise.sources.scratch import materialize
+
+_PURCHASES_PER_TASK = 200_000
 
 
-def neighbour_votes(interactions: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """For each owned product and each of its neighbours, a vote for that neighbour."""
-    return lookup(interactions, neighbours, "product_id").select(
-        "customer_id", F.col("other_product_id").alias("product_id"), "similarity", "quantity"
+def neighbour_lists(neighbours: DataFrame, *figures: str) -> DataFrame:
+    """Save per product an array of the neighbours that it `offers`, and one of each figure."""
+    lists = neighbours.groupBy("product_id").agg(
+        F.collect_list(F.struct("other_product_id", *figures)).alias("all")
     )
+    arrays = ["all.other_product_id AS offers", *(f"all.{name} AS {name}" for name in figures)]
+    return materialize(lists.selectExpr("product_id", *arrays), "neighbours")
+
+
+def neighbour_votes(ballots: DataFrame, *figures: str) -> DataFrame:
+    """A vote for each product that a row `offers`, with its element of each array of `figures`.
+
+    The row's own product joins the votes marked as `owned`, which saves an anti join.
+    """
+    listed = F.concat(F.array("product_id"), F.coalesce("offers", F.array()))
+    own = [name for name in ballots.columns if name not in ("product_id", "offers")]
+    return (
+        ballots.select(*own, F.posexplode(listed).alias("place", "product_id"))
+        .filter(F.isnotnull("product_id"))
+        .withColumns({name: F.get(name, F.col("place") - 1) for name in figures})
+        .withColumn("owned", F.col("place") == 0)
+    )
+
+
+def per_customer(
+    ballots: DataFrame, purchases: DataFrame, step: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply a `step` that works customer by customer to about one row of offers per purchase.
+
+    One shuffle, before the rows multiply into votes, serves the whole step. Only the rows of a
+    customer with a large share of all `purchases` bypass it, and are spread by the step itself.
+    """
+    tasks = tasks_for(purchases, purchases.count() // _PURCHASES_PER_TASK)
+    narrow = {name: "int" for name, kind in ballots.dtypes if kind == "array<bigint>"}
+    hot = [customer for customer in hot_keys(purchases, "customer_id") if customer is not None]
+    is_hot = is_among("customer_id", hot).eqNullSafe(True)
+    result = step(repartition_narrowed(ballots.filter(~is_hot), tasks, "customer_id", narrow))
+    return result.unionByName(step(ballots.filter(is_hot))) if hot else result
 
 
 def best_picks(scored: DataFrame, k: int) -> DataFrame:
@@ -26,13 +67,15 @@ def recommend_from_neighbours(
     interactions: DataFrame, neighbours: DataFrame, k: int = 3
 ) -> DataFrame:
     """Each buyer's `k` unowned neighbours with the most similarity times owned quantity."""
-    # Owned products join the votes as markers, which saves an anti join and its shuffle.
-    owned = interactions.select("customer_id", "product_id", F.lit(True).alias("owned"))
-    scored = (
-        neighbour_votes(interactions, neighbours)
-        .unionByName(owned, allowMissingColumns=True)
-        .groupBy("customer_id", "product_id")
-        .agg(F.sum(F.expr("similarity * quantity")).alias("score"), F.max("owned").alias("owned"))
-        .filter(F.col("owned").isNull())
-    )
-    return best_picks(scored, k)
+
+    def picks(ballots: DataFrame) -> DataFrame:
+        score = F.sum(F.expr("similarity * quantity"))
+        scored = (
+            neighbour_votes(ballots, "similarity")
+            .groupBy("customer_id", "product_id")
+            .agg(score.alias("score"), F.max("owned").alias("owned"))
+        )
+        return best_picks(scored.filter("NOT owned"), k)
+
+    lists = neighbour_lists(neighbours, "similarity")
+    return per_customer(lookup(interactions, lists, "product_id", "left"), interactions, picks)
