@@ -226,6 +226,13 @@ class TestShuffles:
         moved = shuffled_rows(lambda: assert_rows(recommend_from_neighbours(owned, near), expected))
         assert moved < 2 * len(rows)
 
+    def test_learning_shuffles_neither_all_pairs_nor_all_votes(self, frame, rows, stages_of):
+        dated = [(c, p, datetime(2024, month, 1)) for c, p, month in rows]
+        sales = frame("customer_id bigint, product_id bigint, order_date timestamp_ntz", dated)
+        known = sales.select("customer_id"), sales.select("product_id")
+        stages = stages_of(lambda: learned_recommendations(sales, *known).collect())
+        assert max(stage.shuffleWriteRecords() for stage in stages) < 6 * len(rows)
+
 
 class TestLearnedRecommendations:
     def test_they_are_complete_and_beat_best_sellers_on_later_purchases(self, spark, sample_dir):

@@ -6,6 +6,7 @@ logistic regression then ranks them. It learns from a replay: the candidates as
 months before the cutoff, labelled by whether they were bought in those months.
 """
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,7 @@ from tillwise.operators.learning import fit_probability
 from tillwise.operators.ranking import with_position
 from tillwise.operators.sizing import task_count
 from tillwise.operators.skew import lookup
-from tillwise.recommend.neighbours import best_picks, neighbour_votes
+from tillwise.recommend.neighbours import best_picks, neighbour_lists, neighbour_votes, per_customer
 from tillwise.recommend.similarity import at_nine_decimals, neighbours_then_and_now
 from tillwise.sources.scratch import materialize
 
@@ -51,12 +52,23 @@ def learned_recommendations(
     recent = purchases.filter(is_recent)
     owned = purchases.select(*_PURCHASE, F.lit(1).alias("quantity"), (~is_recent).alias("earlier"))
     then, now = neighbours_then_and_now(owned, k)
-    replay = _candidates(owned.filter("earlier"), then, k, audience=recent)
-    examples = materialize(replay.join(recent, _PURCHASE, "left"), "ranking-examples")
-    score = fit_probability(examples, _features(), F.col("first_bought").isNotNull())
+    replay = _with_candidates(owned.filter("earlier"), then, k, _as_examples, outcomes=recent)
+    examples = materialize(replay, "ranking-examples", bulky=True)
+    examples = examples.withColumn("closest", F.coalesce("closest", "affinity"))
+    score = fit_probability(examples, _features(), F.col("bought"))
     if score is None:
         score = F.col("affinity") + 1e-3 * F.log1p("buyers")
-    return best_picks(_candidates(owned, now, k).withColumn("score", at_nine_decimals(score)), k)
+
+    def picks(candidates: DataFrame) -> DataFrame:
+        return best_picks(candidates.withColumn("score", at_nine_decimals(score)), k)
+
+    return _with_candidates(owned, now, k, picks)
+
+
+def _as_examples(candidates: DataFrame) -> DataFrame:
+    """Most candidates have a single vote, whose similarity need not be saved twice."""
+    closest = F.nullif(F.col("closest"), F.col("affinity")).alias("closest")
+    return candidates.select("affinity", closest, "votes", "buyers", "bought")
 
 
 def _features() -> list[Column]:
@@ -74,41 +86,65 @@ def _features() -> list[Column]:
     ]
 
 
-def _candidates(
-    owned: DataFrame, neighbours: DataFrame, k: int, audience: DataFrame | None = None
+def _with_candidates(
+    owned: DataFrame,
+    neighbours: DataFrame,
+    k: int,
+    step: Callable[[DataFrame], DataFrame],
+    outcomes: DataFrame | None = None,
 ) -> DataFrame:
-    """At least `k` unowned products per buyer, if there are that many, with their evidence."""
+    """Apply `step` to at least `k` unowned products per buyer, if there are that many.
+
+    They come with their evidence. Given later purchases as `outcomes`, only those customers count,
+    and each candidate says whether it was `bought`.
+    """
     buyers = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
     popularity = with_position(buyers, [F.desc("buyers"), "product_id"], "rank")
-    if audience is not None:
-        owned = lookup(owned, audience.select("customer_id").distinct(), "customer_id")
-    return (
-        neighbour_votes(owned, neighbours)
+    of_others = popularity.selectExpr("product_id AS other_product_id", "buyers")
+    figures = ("similarity", "buyers")
+    lists = neighbour_lists(lookup(neighbours, of_others, "other_product_id"), *figures)
+    owned = owned.select(*_PURCHASE)
+    if outcomes is not None:
+        audience = outcomes.select("customer_id").distinct()
+        owned = materialize(lookup(owned, audience, "customer_id"), "audience")
+    ballots = (
+        lookup(owned, lists, "product_id", "left")
         .unionByName(_popular_products(owned, popularity, k), allowMissingColumns=True)
-        .unionByName(owned.withColumn("owned", F.lit(True)), allowMissingColumns=True)
-        .groupBy(*_PURCHASE)
-        .agg(
-            total("similarity").alias("affinity"),
-            or_zero(F.max("similarity")).alias("closest"),
-            F.count("similarity").alias("votes"),
-            F.max("owned").alias("owned"),
-        )
-        .filter(F.col("owned").isNull())
-        .transform(lookup, buyers, "product_id")
-        .drop("owned")
+        .withColumn("bought", F.lit(False))
     )
+    if outcomes is not None:
+        labels = outcomes.select(*_PURCHASE, F.lit(True).alias("bought"))
+        ballots = ballots.unionByName(labels, allowMissingColumns=True)
+
+    def candidates(rows: DataFrame) -> DataFrame:
+        return (
+            neighbour_votes(rows, *figures)
+            .groupBy(*_PURCHASE)
+            .agg(
+                total("similarity").alias("affinity"),
+                or_zero(F.max("similarity")).alias("closest"),
+                F.count("similarity").alias("votes"),
+                F.expr("max(owned AND NOT bought) AS owned"),
+                *(F.max(name).alias(name) for name in ("buyers", "bought")),
+            )
+            # A label alone does not make a candidate.
+            .filter("NOT owned AND buyers IS NOT NULL")
+        )
+
+    return per_customer(ballots, owned, lambda rows: step(candidates(rows)))
 
 
 def _popular_products(owned: DataFrame, popularity: DataFrame, k: int) -> DataFrame:
     """For a customer who owns n products, the n + `k` most popular: at least `k` are unowned."""
     block, depth = F.col("block"), F.col("count") + k
+    sizes = materialize(owned.groupBy("customer_id").count(), "basket-sizes")
+    in_reach = popularity.filter(F.col("rank") <= sizes.agg(F.max(depth)).scalar())
     return (
-        owned.groupBy("customer_id")
-        .count()
+        sizes
         # Blocks of ranks spread the list of a customer who owns most of the range over all tasks.
         .withColumn("block", F.explode(F.sequence(F.lit(1), depth, F.lit(_BLOCK_SIZE))))
         .repartition(task_count(owned), "customer_id", "block")
         .withColumn("rank", F.explode(F.sequence(block, F.least(block + _BLOCK_SIZE - 1, depth))))
-        .transform(lookup, popularity, "rank")
-        .select(*_PURCHASE)
+        .transform(lookup, materialize(in_reach, "popular"), "rank")
+        .selectExpr("customer_id", "array(product_id) AS offers", "array(buyers) AS buyers")
     )

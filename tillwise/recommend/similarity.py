@@ -61,33 +61,26 @@ def neighbours_then_and_now(
     interactions: DataFrame, k: int = 10, basket_limit: int = BASKET_LIMIT
 ) -> tuple[DataFrame, DataFrame]:
     """`nearest_neighbours` by the interactions marked `earlier`, and by all, from one pairing."""
-    ordinary, bulk = baskets.split_baskets(interactions, basket_limit)
     squares_then = baskets.vector_figures(interactions.filter("earlier")).select(
         "product_id", F.col("square").alias("square_then")
     )
-
-    def figures(square: str, counted: str) -> Column:
-        return F.struct(
-            F.expr(f"max(a.{square} * b.{square}) AS squares"),
-            F.expr(f"sum(a.quantity * b.quantity) FILTER (WHERE {counted}) AS dot"),
-            F.expr(f"count_if({counted}) AS shared_customers"),
-        )
-
-    entries = lookup(ordinary, squares_then, "product_id", "left")
-    sums = materialize(
-        baskets.pair_up(entries, "earlier", "square_then")
-        .groupBy("a.product_id", "b.product_id")
-        .agg(figures("square_then", "a.earlier AND b.earlier"), figures("square", "true"))
-        .toDF(*PAIR, "past", "present"),
-        "pairs",
+    figures = baskets.vector_figures(interactions).join(squares_then, "product_id", "left")
+    squares = {"level": F.col("square"), "level_then": F.expr("if(earlier, square_then, NULL)")}
+    ordinary, bulk = baskets.split_with_levels(interactions, figures, basket_limit, k, **squares)
+    tasks = baskets.pairing_tasks(interactions, basket_limit)
+    sums = baskets.sum_by_pair(
+        baskets.pair_by_product(ordinary, tasks, "earlier", "square_then", *squares),
+        past=_summed_terms("square_then", "level_then", "a.earlier AND b.earlier"),
+        present=_summed_terms("square", "level"),
     )
+    can_matter = baskets.reaches_level("past") | baskets.reaches_level("present")
+    sums = materialize(sums.filter(can_matter), "pairs")
     bulk_then = None
     if bulk is not None:
-        bulk_then = lookup(bulk.filter("earlier"), squares_then, "product_id")
-        bulk_then = bulk_then.withColumn("square", F.col("square_then"))
+        bulk_then = bulk.filter("earlier").withColumn("square", F.col("square_then"))
     return (
-        _neighbours(sums.select(*PAIR, "past.*").filter("shared_customers > 0"), bulk_then, k),
-        _neighbours(sums.select(*PAIR, "present.*"), bulk, k),
+        _neighbours(_contenders(sums, "past"), bulk_then, k),
+        _neighbours(_contenders(sums, "present"), bulk, k),
     )
 
 
