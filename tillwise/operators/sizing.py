@@ -1,11 +1,15 @@
 """Partition counts for the steps that adaptive execution cannot size."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _INPUT_BYTES_PER_TASK = 8 * 1024**2
 # Compressed columns take some forty times their size as the rows of a hash table and a sort.
 _HELD_BYTES_PER_TASK = 4 * 1024**2
+_READ_BYTES_PER_TASK = 16 * 1024**2
 _MOST_TASKS = 20_000
 _UNKNOWN_SIZE = 2**63 - 1
 
@@ -43,3 +47,26 @@ def tasks_to_hold(df: DataFrame) -> int:
 def tasks_for(df: DataFrame, portions: int) -> int:
     """A task per portion of work, even beyond the shuffle partitions, and at least `task_count`."""
     return max(task_count(df), min(portions, _MOST_TASKS))
+
+
+@contextmanager
+def small_tasks(largest: DataFrame) -> Iterator[None]:
+    """Within the block, cut scans and shuffles so that no task on the `largest` table need spill.
+
+    Spark's defaults give a task millions of narrow rows. What the session has set itself stays.
+    """
+    settings, tasks = largest.sparkSession.conf, tasks_to_hold(largest)
+    wanted = {
+        "spark.sql.files.maxPartitionBytes": _READ_BYTES_PER_TASK,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": _READ_BYTES_PER_TASK,
+    }
+    if tasks > shuffle_partitions(largest):
+        wanted["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = tasks
+    unset = [key for key in wanted if settings.get(key, None) is None]
+    try:
+        for key in unset:
+            settings.set(key, wanted[key])
+        yield
+    finally:
+        for key in unset:
+            settings.unset(key)

@@ -9,9 +9,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.lists import is_among
 from tillwise.operators.reshape import stack
+from tillwise.operators.sizing import is_small, small_tasks
 from tillwise.plans.manifest import manifest
 from tillwise.plans.refresh import check_finished
+from tillwise.sources.schemas import quoted
 from tillwise.sources.store import OutputFolder
 
 DIFFERENCES = "differences/"
@@ -54,6 +57,7 @@ KEYS = {
 _ESTIMATES = ("p_stockout",)
 _RESTING_ON_ESTIMATES = ("top_stockout_risks", "findings")
 _ABSOLUTE_TOLERANCE, _RELATIVE_TOLERANCE = 1e-6, 1e-9
+_RANGE_BITS = 12
 
 
 def row_differences(
@@ -66,6 +70,10 @@ def row_differences(
     once, and are reduced before the shuffle.
     """
     types = {"old": dict(earlier.dtypes), "new": dict(later.dtypes)}
+    has_ids = bool(keys) and types["old"] == types["new"] and types["new"].get(keys[0]) == "bigint"
+    is_flat = not any("<" in kind for kind in types["new"].values())
+    if has_ids and is_flat and not is_small(later):
+        earlier, later = _unequal_ranges(earlier, later, keys[0])
 
     def differs(name: str) -> Column:
         old, new = (F.col(side)[name] if name in types[side] else F.lit(None) for side in types)
@@ -94,6 +102,26 @@ def row_differences(
     )
 
 
+def _unequal_ranges(earlier: DataFrame, later: DataFrame, key: str) -> list[DataFrame]:
+    """Both tables without the ranges of the id `key` in which they hold the very same rows.
+
+    Most of a history is the same in two runs, and need not be shuffled. Each of about four thousand
+    ranges is judged by its number of rows and a 128-bit checksum of all their values.
+    """
+    both = stack([earlier.withColumn("_sign", F.lit(-1)), later.withColumn("_sign", F.lit(1))])
+    lowest, highest = (end or 0 for end in both.agg(F.min(key), F.max(key)).first())
+    shift = max(0, (highest - lowest).bit_length() - _RANGE_BITS)
+    place = F.shiftright(F.coalesce(key, F.lit(lowest)), shift).alias("_range")
+    # The hash skips nulls, so it is told where they are. Summed in halves, it cannot overflow.
+    values = [part(quoted(name)) for name in later.columns for part in (F.isnull, F.col)]
+    hashes = [F.xxhash64(F.lit(seed), *values) for seed in (1, 2)]
+    halves = [F.shiftright(each, by).bitwiseAND(2**32 - 1) for each in hashes for by in (0, 32)]
+    balances = [F.sum(F.col("_sign") * part) != 0 for part in (1, *halves)]
+    judged = both.groupBy(place).agg(F.greatest(*balances).alias("differs"))
+    differs = is_among("_range", [row[0] for row in judged.filter("differs").collect()])
+    return [df.select("*", place).filter(differs).drop("_range") for df in (earlier, later)]
+
+
 def compare_saved_runs(earlier: OutputFolder, later: OutputFolder, out: OutputFolder) -> DataFrame:
     """Compare all tables of two finished runs, which stay as they are.
 
@@ -107,7 +135,8 @@ def compare_saved_runs(earlier: OutputFolder, later: OutputFolder, out: OutputFo
     def differences(name: str) -> DataFrame:
         return row_differences(earlier.read(name), later.read(name), KEYS[name], _ESTIMATES)
 
-    out.save_all({DIFFERENCES + name: partial(differences, name) for name in KEYS})
+    with small_tasks(later.read("clean_order_items")):
+        out.save_all({DIFFERENCES + name: partial(differences, name) for name in KEYS})
     unmatched = [
         (name, column, "later" if column in later.read(name).columns else "earlier")
         for name in KEYS

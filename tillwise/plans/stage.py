@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from tillwise.functions.money import is_sale
 from tillwise.inventory.demand import demand_moments
+from tillwise.operators.sizing import is_small, small_tasks
 from tillwise.plans.sums import (
     DEMAND,
     SUMS,
@@ -18,7 +19,9 @@ from tillwise.plans.sums import (
     per_buyer,
     per_product,
     tally,
+    with_order_marks,
 )
+from tillwise.revenue.sales import can_cluster_by_order
 from tillwise.sources.scratch import materialize
 from tillwise.sources.shop import Shop
 from tillwise.sources.store import OutputFolder, Sifted
@@ -60,10 +63,12 @@ class Run:
 
         def join() -> DataFrame:
             kept, orders = (marked(self.saved(n)) for n in ("clean_order_items", "clean_orders"))
-            if with_repeats:
-                repeated = marked(self.saved(REPEATED_LINES))
-                return matched_lines(kept, repeated, orders, self.raw.products)
-            return matched_lines(kept, None, orders, self.saved("clean_products"))
+            repeated = marked(self.saved(REPEATED_LINES)) if with_repeats else None
+            products = self.raw.products if with_repeats else self.saved("clean_products")
+            posted = self.raw.items if with_repeats else kept
+            if is_small(orders) or not can_cluster_by_order(posted):
+                return matched_lines(kept, repeated, orders, products)
+            return with_order_marks(matched_lines(kept, repeated, orders.hint("merge"), products))
 
         return self._once("lines", join)
 
@@ -130,6 +135,8 @@ class Stage:
         """Save all tables and the stage's text in place of earlier ones, or `only` some tables."""
         wanted = [name for name in self.recipes if only is None or name in only]
         run.fresh.update(wanted)
-        run.out.save_all({name: partial(self.recipes[name], run) for name in wanted})
+        lines = run.raw.items if self.raw_inputs else run.saved("clean_order_items")
+        with small_tasks(lines):
+            run.out.save_all({name: partial(self.recipes[name], run) for name in wanted})
         if only is None and self.write_text:
             self.write_text(run.out)

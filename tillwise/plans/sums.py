@@ -7,7 +7,7 @@ append the sums of its own rows, and never joins the history again.
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.customers.loyalty import customer_ratings
@@ -15,6 +15,7 @@ from tillwise.customers.visits import visit_counts
 from tillwise.functions.dates import day_of
 from tillwise.functions.money import is_sale, line_amount, total
 from tillwise.inventory.demand import daily_demand, demand_moments
+from tillwise.operators.sizing import is_small
 from tillwise.operators.skew import salted_join
 from tillwise.recommend.interactions import purchase_counts
 from tillwise.sources.scratch import materialize
@@ -30,18 +31,35 @@ def matched_lines(
     Lines and orders say whether each `is_new`, and a match is new if either side is. The others
     have been summed before, and only keep their orders from being counted a second time.
     """
-    columns = ["order_id", "product_id", "quantity", line_amount().alias("line_amount"), "is_new"]
+    columns = ["order_id", "product_id", "quantity", "unit_price", "discount", "is_new"]
     lines = kept.select(*columns, F.lit(False).alias("is_repeat"))
     if repeated is not None:
         lines = lines.union(repeated.select(*columns, F.lit(True)))
     goods = products.selectExpr("product_id", "category", "cost", "true AS is_known_product")
     headers = orders.selectExpr("order_id", "customer_id", "order_date", "is_new AS is_new_order")
-    return (
-        salted_join(lines, goods, "product_id", "left")
-        .join(headers, "order_id")
-        .withColumn("is_new", F.col("is_new") | F.col("is_new_order"))
-        .drop("is_new_order")
-    )
+    if is_small(goods):
+        # Products that can be broadcast need not travel through the shuffle by order.
+        matched = salted_join(lines.join(headers, "order_id"), goods, "product_id", "left")
+    else:
+        matched = salted_join(lines, goods, "product_id", "left").join(headers, "order_id")
+    derived = {"is_new": F.col("is_new") | F.col("is_new_order"), "line_amount": line_amount()}
+    return matched.withColumns(derived).drop("is_new_order", "unit_price", "discount")
+
+
+def with_order_marks(lines: DataFrame) -> DataFrame:
+    """Replace the order id of `matched_lines` by marks on the one sale that counts a new order.
+
+    The lines are still together from their join, so this spares the sums two shuffles by order.
+    It is only for lines without hot orders.
+    """
+
+    def opens(*group: str) -> Column:
+        oldest_first = Window.partitionBy("order_id", is_sale(), *group).orderBy("is_new")
+        return (F.row_number().over(oldest_first) == 1) & F.col("is_new")
+
+    opens_order = F.when(~F.col("is_repeat"), opens("is_repeat", "customer_id", "order_date"))
+    marks = {"order_count": opens("is_known_product", "category"), "frequency": opens_order}
+    return lines.withColumns({n: mark.cast("int") for n, mark in marks.items()}).drop("order_id")
 
 
 def marked(rows: DataFrame, is_new: bool = True) -> DataFrame:
@@ -74,19 +92,26 @@ def _by_day(lines: DataFrame) -> DataFrame:
 
 
 def _by_category(lines: DataFrame) -> DataFrame:
-    by_order = lines.filter(is_sale() & F.col("is_known_product")).groupBy("order_id", "category")
-    gains = by_order.agg(*_gain(F.lit(True), "order_count", "revenue"))
+    sales = lines.filter(is_sale() & F.col("is_known_product"))
+    if "order_count" in lines.columns:
+        gains = sales.withColumn("revenue", F.when(F.col("is_new"), F.col("line_amount")))
+    else:
+        by_order = sales.groupBy("order_id", "category")
+        gains = by_order.agg(*_gain(F.lit(True), "order_count", "revenue"))
     return gains.groupBy("category").agg(*_sums("order_count", "revenue"))
 
 
 def _by_customer(lines: DataFrame) -> DataFrame:
-    posted_revenue = F.sum(F.when(F.col("is_new"), F.col("line_amount"))).alias("revenue")
-    return (
-        lines.filter(is_sale() & F.isnotnull("customer_id"))
-        .groupBy("order_id", "customer_id", "order_date")
-        .agg(*_gain(~F.col("is_repeat"), "frequency", "monetary"), posted_revenue)
-        .groupBy("customer_id")
-        .agg(F.max("order_date").alias("last_sale"), *_sums("frequency", "monetary", "revenue"))
+    sales, counts = lines.filter(is_sale() & F.isnotnull("customer_id")), ~F.col("is_repeat")
+    posted = F.when(F.col("is_new"), F.col("line_amount"))
+    if "frequency" in lines.columns:
+        gains = sales.withColumns({"monetary": F.when(counts, posted), "revenue": posted})
+    else:
+        gains = sales.groupBy("order_id", "customer_id", "order_date").agg(
+            *_gain(counts, "frequency", "monetary"), F.sum(posted).alias("revenue")
+        )
+    return gains.groupBy("customer_id").agg(
+        F.max("order_date").alias("last_sale"), *_sums("frequency", "monetary", "revenue")
     )
 
 
