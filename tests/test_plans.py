@@ -3,6 +3,7 @@
 import re
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -143,3 +144,14 @@ def test_the_repeats_of_a_hot_order_are_found_outside_the_window(spark, skewed_d
     assert "partial_min(order_item_id)" in plan_of(flagged)
     expected = [(n, n > 0 and n % 3 == 0) for n in range(30_000)]
     assert_rows(flagged.select("order_item_id", "again"), expected)
+
+
+def test_tables_are_saved_compactly_unless_the_session_names_a_codec(spark, configured, tmp_path):
+    def saved_codecs(name: str) -> set[str]:
+        OutputFolder(spark, tmp_path).save(name, spark.range(10, numPartitions=1))
+        parts = map(pq.read_metadata, (tmp_path / name).glob("*.parquet"))
+        return {part.row_group(0).column(0).compression for part in parts}
+
+    assert saved_codecs("usual") == {"ZSTD"}
+    with configured({"spark.sql.parquet.compression.codec": "snappy"}):
+        assert saved_codecs("named") == {"SNAPPY"}

@@ -101,7 +101,7 @@ class Run:
     def _once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         with self._locks[name]:
             if name not in self._shared:
-                self._shared[name] = materialize(build(), name)
+                self._shared[name] = materialize(build(), name, bulky=True)
         return self._shared[name]
 
 

@@ -33,7 +33,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     A path that holds anything other than a table is refused, so a wrong one costs no files.
     """
     _check_replaceable(df.sparkSession, path)
-    options = {}
+    options = _compact(df) if fmt == "parquet" else {}
     if fmt == "csv":
         df, options = csv_files.without_exponents(df), csv_files.WRITE_OPTIONS
     df.write.mode("overwrite").format(fmt).options(**options, **files.MARK_SUCCESS).save(path)
@@ -49,7 +49,7 @@ def write_two_tables(df: DataFrame, flag: str, path: str, flagged_path: str) ->
         _check_replaceable(spark, target)
     staged = f"{path}.{uuid.uuid4().hex}"
     files.make_transient_folder(spark, staged)
-    df.write.partitionBy(flag).parquet(f"{staged}/rows")
+    df.write.partitionBy(flag).parquet(f"{staged}/rows", **_compact(df))
     parts = {target: f"{staged}/rows/{flag}={value}" for value, target in paths.items()}
     for target, part in parts.items():
         if files.exists(spark, target) or not files.exists(spark, part):
@@ -61,6 +61,11 @@ def write_two_tables(df: DataFrame, flag: str, path: str, flagged_path: str) ->
     files.remove_transient_folder(spark, staged)
 
 
+def _compact(df: DataFrame) -> dict[str, str]:
+    """The write option for small Parquet files, unless the session names a codec of its own."""
+    return {"compression": df.sparkSession.conf.get("spark.sql.parquet.compression.codec", "zstd")}
+
+
 def _check_replaceable(spark: SparkSession, path: str) -> None:
     if files.holds_other_files(spark, path):
         raise FileExistsError(f"{path} is not a saved table, so it will not be replaced")
