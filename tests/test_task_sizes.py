@@ -1,13 +1,17 @@
 """A larger input makes more tasks, not larger ones, and no more is moved than has to be."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_rows
+from tests.compare import assert_matches_sql, assert_rows
 from tests.test_plans import plan_of, shuffle_keys
+from tillwise import plain_sql
 from tillwise.operators import sizing
 from tillwise.plans import sums
 from tillwise.plans.comparison import row_differences
+from tillwise.registry import QUERIES
 from tillwise.sources.scratch import materialize
 from tillwise.sources.shop import Shop
 
@@ -58,3 +62,17 @@ def test_marked_lines_give_the_same_sums_without_a_shuffle_by_order(spark, awkwa
     summed = add_up(materialize(sums.with_order_marks(lines), "lines"))
     assert "order_id" not in str(shuffle_keys(plan_of(summed)))
     assert_rows(summed, add_up(lines).collect())
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "revenue_bridge",
+    ],
+)
+def test_more_lines_are_grouped_by_more_tasks(spark, awkward_dir, outgrow, name):
+    outgrow(Shop(spark, awkward_dir).items)
+    result = QUERIES[name](spark, awkward_dir)
+    tasks = re.findall(r"hashpartitioning\(order_id, (\d+)\)", plan_of(result))
+    assert tasks and min(map(int, tasks)) >= 20
+    assert_matches_sql(result, awkward_dir, plain_sql.statement(name))

@@ -70,3 +70,13 @@ def small_tasks(largest: DataFrame) -> Iterator[None]:
     finally:
         for key in unset:
             settings.unset(key)
+
+
+def cluster_by(df: DataFrame, *keys: str) -> DataFrame:
+    """`df.repartition(*keys)` for a step that holds its rows, such as a sort or a fine grouping.
+
+    Adaptive execution goes by compressed bytes, and never beyond the shuffle partitions. So it
+    only gets to size an input that is small anyway.
+    """
+    tasks = tasks_to_hold(df)
+    return df.repartition(tasks, *keys) if tasks > task_count(df) else df.repartition(*keys)

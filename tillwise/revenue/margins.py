@@ -15,6 +15,7 @@ from tillwise.functions.money import (
 )
 from tillwise.operators.dedup import distinct_rows
 from tillwise.operators.keys import with_membership
+from tillwise.operators.sizing import cluster_by
 from tillwise.operators.skew import salted_join
 from tillwise.revenue.sales import (
     can_cluster_by_order,
@@ -80,7 +81,7 @@ def revenue_bridge(raw_items: DataFrame, orders: DataFrame, products: DataFrame)
     """
     named = with_order_id(raw_items)
     if can_cluster_by_order(raw_items):
-        named = named.repartition("order_id")
+        named = cluster_by(named, "order_id")
     lines = named.groupBy(*LINE_IDENTITY).agg(
         F.sum(line_amount()).alias("posted"), line_amount().alias("once")
     )
