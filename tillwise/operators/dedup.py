@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.text import match_key
+from tillwise.operators.sizing import cluster_by
 from tillwise.operators.skew import lookup
 
 
@@ -40,7 +41,7 @@ def flag_repeats(
     """Keep every row, and add whether `dedup_keep_first` would drop it."""
     if clustered:
         follows_another = F.lag(F.lit(True)).over(Window.partitionBy(*keys).orderBy(order_by))
-        return df.repartition(keys[0]).withColumn(into, follows_another.isNotNull())
+        return cluster_by(df, keys[0]).withColumn(into, follows_another.isNotNull())
     firsts = df.groupBy(*keys).agg(F.min(order_by).alias(into))
     return lookup(df, firsts, keys).withColumn(into, F.col(into) != F.col(order_by))
 
