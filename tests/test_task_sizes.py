@@ -14,6 +14,7 @@ from tillwise.plans.comparison import row_differences
 from tillwise.registry import QUERIES
 from tillwise.sources.scratch import materialize
 from tillwise.sources.shop import Shop
+from tillwise.sources.store import OutputFolder
 
 ADVISED_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
@@ -77,3 +78,15 @@ def test_more_lines_are_grouped_by_more_tasks(spark, awkward_dir, outgrow, name)
     tasks = re.findall(r"hashpartitioning\(order_id, (\d+)\)", plan_of(result))
     assert tasks and min(map(int, tasks)) >= 20
     assert_matches_sql(result, awkward_dir, plain_sql.statement(name))
+
+
+def test_a_refresh_and_its_update_build_every_table_in_small_tasks(spark, awkward_dir, monkeypatch):
+    advised, save = set(), OutputFolder.save
+
+    def record(*arguments):
+        advised.add(spark.conf.get(ADVISED_SIZE, None))
+        return save(*arguments)
+
+    monkeypatch.setattr(OutputFolder, "save", record)
+    QUERIES["incremental_refresh"](spark, awkward_dir)
+    assert advised == {str(16 * 1024**2)}

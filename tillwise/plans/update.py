@@ -19,6 +19,7 @@ from tillwise.cleaning import audit, tables
 from tillwise.customers.activity import add_to_weekly_counts
 from tillwise.operators.keys import key_filter, rows_with_keys, with_membership
 from tillwise.operators.reshape import stack
+from tillwise.operators.sizing import small_tasks
 from tillwise.operators.skew import lookup
 from tillwise.plans import cleaning
 from tillwise.plans.cleaning import CLEANING, CUSTOMERS_WITHOUT_CITY, REJECTED_REVIEWS
@@ -85,14 +86,15 @@ def update_run(spark: SparkSession, out: str, arrivals: Mapping[str, DataFrame])
         raise ValueError(f"An erasure in {out} has stopped; run it again before any update")
     if not (is_finished(saved, CLEANING) and all(map(saved.has, _GROWING))):
         raise MissingTableError(f"There is no finished run to update in {out}")
-    new = OutputFolder(spark).save_all(
-        {name: partial(_unseen, saved, name, arrivals.get(name)) for name in ARRIVING_TABLES}
-    )
-    is_whole = all(is_finished(saved, stage) for stage in STAGES)
-    if not (is_whole and all(rows.isEmpty() for rows in new.values())):
-        _stage(new, saved)
-        saved.save_text(PENDING_UPDATE, "pending\n")
-        saved = finish_pending_update(saved)
+    with small_tasks(saved.read("clean_order_items")):
+        new = OutputFolder(spark).save_all(
+            {name: partial(_unseen, saved, name, arrivals.get(name)) for name in ARRIVING_TABLES}
+        )
+        is_whole = all(is_finished(saved, stage) for stage in STAGES)
+        if not (is_whole and all(rows.isEmpty() for rows in new.values())):
+            _stage(new, saved)
+            saved.save_text(PENDING_UPDATE, "pending\n")
+            saved = finish_pending_update(saved)
     return _listing(saved)
 
 
