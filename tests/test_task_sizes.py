@@ -1,16 +1,19 @@
 """A larger input makes more tasks, not larger ones, and no more is moved than has to be."""
 
 import re
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_matches_sql, assert_rows
+from tests.compare import assert_matches_sql, assert_rows, stored_rows
 from tests.test_plans import plan_of, shuffle_keys
 from tillwise import plain_sql
 from tillwise.operators import sizing
 from tillwise.plans import sums
 from tillwise.plans.comparison import row_differences
+from tillwise.plans.refresh import run_pipeline
+from tillwise.plans.stage import Run
 from tillwise.registry import QUERIES
 from tillwise.sources.scratch import materialize
 from tillwise.sources.shop import Shop
@@ -91,3 +94,21 @@ def test_a_refresh_and_its_update_build_every_table_in_small_tasks(spark, awkwar
     monkeypatch.setattr(OutputFolder, "save", record)
     QUERIES["incremental_refresh"](spark, awkward_dir)
     assert advised == {str(16 * 1024**2)}
+
+
+def test_a_restart_builds_on_the_saved_sums(spark, awkward_run, tmp_path, monkeypatch):
+    folder = shutil.copytree(awkward_run, tmp_path / "run")
+    OutputFolder(spark, folder).save_text("_stages/modeling", "unfinished\n")
+    monkeypatch.delattr(Run, "lines")
+    run_pipeline(spark, None, folder, resume=True)
+    for name in ("rfm_segments", "recommend_items", "category_margin", "session_conversion"):
+        assert_rows(stored_rows(folder / name), stored_rows(awkward_run / name))
+
+
+def test_a_run_too_large_for_broadcasts_saves_the_same_tables(
+    spark, configured, awkward_dir, awkward_run, tmp_path
+):
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        QUERIES["resume_after_stop"](spark, awkward_dir, tmp_path)
+    for name in ("category_revenue", "top_customers", "rfm_segments", "category_margin"):
+        assert_rows(stored_rows(tmp_path / name), stored_rows(awkward_run / name))

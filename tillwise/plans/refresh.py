@@ -56,6 +56,7 @@ def run_pipeline(
         tables, action = stage.outputs, "ran"
         if resume and is_finished(run.out, stage):
             action = "kept"
+            run.fresh.update(filter(run.out.has, stage.recipes))
         elif stop_after in tables[:-1]:
             tables = _up_to(stop_after, tables)
             run_stage(run, stage, only=_up_to(stop_after, list(stage.recipes)))

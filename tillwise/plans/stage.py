@@ -50,7 +50,7 @@ class Run:
         self.out = out
         self.raw = raw
         self.rescue_dates = rescue_dates
-        # The tables that this run itself saves or brings up to date.
+        # The tables that this run itself saves, brings up to date or keeps from a finished stage.
         self.fresh: set[str] = set()
         self._shared: dict[str, DataFrame] = {}
         self._locks = {name: Lock() for name in ("lines", *SUMS)}
