@@ -74,6 +74,7 @@ def test_marked_lines_give_the_same_sums_without_a_shuffle_by_order(spark, awkwa
         "revenue_bridge",
         "unmatched_returns",
         "margin_rollup",
+        "category_revenue",
     ],
 )
 def test_more_lines_are_grouped_by_more_tasks(spark, awkward_dir, outgrow, name):

@@ -15,6 +15,7 @@ from tillwise.functions.money import in_cents, is_return, is_sale, line_amount,
 from tillwise.functions.ratings import has_valid_rating
 from tillwise.operators.keys import distinct_keys
 from tillwise.operators.ranking import with_group_rank, with_position
+from tillwise.operators.sizing import cluster_by
 from tillwise.revenue.sales import (
     can_cluster_by_order,
     dated,
@@ -31,7 +32,7 @@ def category_revenue(items: DataFrame, products: DataFrame, orders: DataFrame) -
     """Distinct orders, gross revenue and average order value per category, largest first."""
     sold = lines_with_category(with_order_id(items).filter(is_sale()), products)
     if can_cluster_by_order(items):
-        sold = sold.repartition("order_id")
+        sold = cluster_by(sold, "order_id")
     return category_report(
         sold.groupBy("order_id", "category")
         .agg(F.sum(line_amount()).alias("revenue"))
