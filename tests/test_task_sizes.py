@@ -15,6 +15,7 @@ from tillwise.plans.comparison import row_differences
 from tillwise.plans.refresh import run_pipeline
 from tillwise.plans.stage import Run
 from tillwise.registry import QUERIES
+from tillwise.reviews import complaints
 from tillwise.sources.scratch import materialize
 from tillwise.sources.shop import Shop
 from tillwise.sources.store import OutputFolder
@@ -113,3 +114,17 @@ def test_a_run_too_large_for_broadcasts_saves_the_same_tables(
         QUERIES["resume_after_stop"](spark, awkward_dir, tmp_path)
     for name in ("category_revenue", "top_customers", "rfm_segments", "category_margin"):
         assert_rows(stored_rows(tmp_path / name), stored_rows(awkward_run / name))
+
+
+def test_rare_phrases_are_never_shuffled(frame, shuffled_rows, monkeypatch):
+    def text(number: int) -> str:
+        # Made up for the test: thirty nonsense words that no other review has.
+        letters = str.maketrans("0123456789", "abcdefghij")
+        return " ".join(str(100 * number + n).translate(letters) for n in range(30))
+
+    monkeypatch.setattr(complaints, "_REVIEWS_PER_LANE", 10)
+    rows = [(max(n // 10, 2), 1, f"{text(n)}. Too small") for n in range(500)]
+    reviews = frame("product_id bigint, rating int, review_text string", rows)
+    expected = [(p, 1, "too small", 30 if p == 2 else 10, 0, 1.0) for p in range(2, 50)]
+    moved = shuffled_rows(lambda: assert_rows(complaints.complaint_phrases(reviews), expected))
+    assert moved < 10 * len(rows)

@@ -36,12 +36,12 @@ def task_count(df: DataFrame) -> int:
     return min(shuffle_partitions(df), max(cores, input_bytes(df) // _INPUT_BYTES_PER_TASK))
 
 
-def tasks_to_hold(df: DataFrame) -> int:
+def tasks_to_hold(df: DataFrame, bytes_per_task: int | None = None) -> int:
     """Enough tasks for each to hold its share of all that `df` reads in memory."""
     size = input_bytes(df)
     if size >= _UNKNOWN_SIZE:
         return task_count(df)
-    return tasks_for(df, size // _HELD_BYTES_PER_TASK)
+    return tasks_for(df, size // (bytes_per_task or _HELD_BYTES_PER_TASK))
 
 
 def tasks_for(df: DataFrame, portions: int) -> int:

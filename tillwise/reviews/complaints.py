@@ -4,14 +4,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.money import or_zero, ratio
+from tillwise.operators.pairing import large_groups
 from tillwise.operators.ranking import top_per_group
+from tillwise.operators.sizing import tasks_to_hold
 from tillwise.operators.skew import lookup
+from tillwise.sources.schemas import quoted
 from tillwise.sources.scratch import materialize
 
 _WORD = r"\p{L}++(?:['-]\p{L}++)*+"
 _SPACE = r"\p{IsWhite_Space}++"
 # Words with nothing but white space between them. No phrase reaches beyond one.
 _CLAUSE = f"{_WORD}(?:{_SPACE}{_WORD})*+"
+_REVIEWS_PER_LANE = 10_000
+# A text becomes two phrases a word, and each is a row of a hash table.
+_REVIEW_BYTES_PER_TASK = 2 * 1024**2
 
 
 def phrases(text: Column) -> Column:
@@ -44,13 +50,7 @@ def complaint_phrases(
     totals = written.groupBy("product_id").agg(
         F.count_if(is_bad).alias("all_bad"), F.count_if(~is_bad).alias("all_other")
     )
-    frequent = materialize(
-        written.select("product_id", "rating", F.explode(phrases(F.col("review_text"))))
-        .groupBy("product_id", F.col("col").alias("phrase"))
-        .agg(F.count_if(is_bad).alias("bad_reviews"), F.count_if(~is_bad).alias("other_reviews"))
-        .filter(F.col("bad_reviews") >= min_bad_reviews),
-        "phrases",
-    )
+    frequent = materialize(_frequent_phrases(written, is_bad, min_bad_reviews), "phrases")
     halves = F.array(*(F.substring_index("phrase", " ", words) for words in (2, -2)))
     superseded = frequent.withColumn("phrase", F.explode(F.array_except(halves, F.array("phrase"))))
     gap = ratio("bad_reviews", "all_bad") - or_zero(ratio("other_reviews", "all_other"))
@@ -63,3 +63,29 @@ def complaint_phrases(
     return top_per_group(telling, ["product_id"], k, order, "phrase_rank").select(
         "product_id", "phrase_rank", "phrase", "bad_reviews", "other_reviews", "gap"
     )
+
+
+def _frequent_phrases(written: DataFrame, is_bad: Column, min_bad_reviews: int) -> DataFrame:
+    """Per product, the phrases in `min_bad_reviews`, with their counts of both kinds of review.
+
+    The texts are shuffled rather than their phrases, so a rare phrase is dropped in the task that
+    finds it. A product with many reviews is dealt into lanes, whose counts are then added up.
+    """
+    sizes = materialize(large_groups(written, "product_id", "size", _REVIEWS_PER_LANE), "reviewed")
+    dice = F.hash(*map(quoted, written.columns)).alias("dice")
+    texts = written.select("product_id", "review_text", is_bad.alias("is_bad"), dice)
+    lane = F.pmod("dice", F.ceil(F.col("size") / _REVIEWS_PER_LANE))
+    tasks = tasks_to_hold(written, _REVIEW_BYTES_PER_TASK)
+    is_frequent = F.col("bad_reviews") >= min_bad_reviews
+    return (
+        lookup(texts, sizes, "product_id", "left")
+        .select("product_id", lane.alias("lane"), "is_bad", "review_text")
+        .repartition(tasks, "product_id", "lane")
+        .withColumn("phrase", F.explode(phrases(F.col("review_text"))))
+        .groupBy("product_id", "lane", "phrase")
+        .agg(F.expr("count_if(is_bad) AS bad_reviews"), F.expr("count_if(NOT is_bad) AS others"))
+        .filter(is_frequent | F.isnotnull("lane"))
+        .groupBy("product_id", "phrase")
+        .agg(F.sum("bad_reviews").alias("bad_reviews"), F.sum("others").alias("other_reviews"))
+        .filter(is_frequent)
+    )
