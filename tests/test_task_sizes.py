@@ -7,14 +7,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_rows, stored_rows
-from tests.test_plans import plan_of, shuffle_keys
+from tests.test_plans import NO_BROADCASTS, plan_of, shuffle_keys
 from tillwise import plain_sql
 from tillwise.operators import sizing
+from tillwise.operators.skew import salted_join
 from tillwise.plans import sums
 from tillwise.plans.comparison import row_differences
 from tillwise.plans.refresh import run_pipeline
 from tillwise.plans.stage import Run
 from tillwise.registry import QUERIES
+from tillwise.revenue import margins
 from tillwise.reviews import complaints
 from tillwise.sources.scratch import materialize
 from tillwise.sources.shop import Shop
@@ -86,6 +88,51 @@ def test_more_lines_are_grouped_by_more_tasks(spark, awkward_dir, outgrow, name)
     assert_matches_sql(result, awkward_dir, plain_sql.statement(name))
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("table_rows", [500, 20_000])
+def test_the_larger_side_of_a_salted_join_sets_its_tasks(
+    spark, configured, outgrow, how, table_rows
+):
+    key = F.expr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 1000 END AS key")
+    rows = spark.range(12_000, numPartitions=4).select(key, "id")
+    table = spark.range(table_rows).selectExpr("id div 2 AS key", "id AS value")
+    outgrow(max(rows, table, key=sizing.input_bytes))
+    with configured(NO_BROADCASTS):
+        joined = salted_join(rows, table, "key", how)
+        assert re.findall(r"hashpartitioning\(key, _salt, (\d+)\)", plan_of(joined)) == ["20", "20"]
+        assert_rows(joined, rows.join(table, "key", how).collect())
+
+
+def test_a_larger_shop_makes_more_tasks_in_every_join_of_the_rollup(
+    spark, configured, awkward_dir, outgrow
+):
+    shop = Shop(spark, awkward_dir)
+    outgrow(min(shop.items, shop.orders, key=sizing.input_bytes))
+    with configured(NO_BROADCASTS):
+        result = QUERIES["margin_rollup"](spark, awkward_dir)
+        by_id = r"hashpartitioning\((?:order|product|customer)_id,.*? (\d+)\)"
+        tasks = re.findall(by_id, plan_of(result))
+        assert min(map(int, tasks)) >= 20 and len(tasks) == 6
+        assert_matches_sql(result, awkward_dir, plain_sql.statement("margin_rollup"))
+
+
+def test_the_rollup_sorts_lines_once_and_holds_no_sums_per_order_or_customer(
+    spark, configured, awkward_dir
+):
+    with configured(NO_BROADCASTS):
+        text = plan_of(QUERIES["margin_rollup"](spark, awkward_dir))
+    assert not re.search(r"Aggregate\(keys?=\[[^]]*(order|customer)_id", text)
+    of_lines, of_orders = re.findall(r"Sort \[(order_id.*?)\]", text)
+    assert "discount" in of_lines and of_orders == "order_id ASC NULLS FIRST"
+
+
+def test_the_rollup_sums_a_hot_order_before_it_marks_it(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(margins, "can_cluster_by_order", lambda items: False)
+    result = QUERIES["margin_rollup"](spark, awkward_dir)
+    assert "order_id, category" in shuffle_keys(plan_of(result).partition("Window")[2])
+    assert_matches_sql(result, awkward_dir, plain_sql.statement("margin_rollup"))
+
+
 def test_a_refresh_and_its_update_build_every_table_in_small_tasks(spark, awkward_dir, monkeypatch):
     advised, save = set(), OutputFolder.save
 

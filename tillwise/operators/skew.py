@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.sizing import input_bytes, is_small, shuffle_partitions
+from tillwise.operators.sizing import input_bytes, is_small, shuffle_partitions, tasks_to_hold
 from tillwise.sources.scratch import materialize, release
 
 _PROBED_SHARE = 0.002
@@ -71,13 +71,17 @@ def salted_join(
     to its share of a sample, and its rows of `table` are copied to each. Unlike `lookup`, this does
     not depend on adaptive execution. If `rows` are costly to compute, name a scan with keys `like`
     theirs to be sampled instead. The sample never affects the result.
+
+    A task sorts its share of both sides, so a side that outgrows the session's shuffle partitions
+    gets more tasks instead of larger ones.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A salted join is inner or left, not {how}")
     keys = [on] if isinstance(on, str) else list(on)
     if is_small(table):
         return rows.join(table, keys, how)
-    counts = F.broadcast(_salt_counts((rows if like is None else like).select(*keys)))
+    tasks = max(shuffle_partitions(rows), tasks_to_hold(rows), tasks_to_hold(table))
+    counts = F.broadcast(_salt_counts((rows if like is None else like).select(*keys), tasks))
     # A task that is run again must deal its rows as before, which a random salt would not.
     source, salts = F.spark_partition_id(), F.coalesce("_salts", F.lit(1))
     matches_nothing = F.greatest(F.lit(False), *map(F.isnull, keys))
@@ -87,12 +91,15 @@ def salted_join(
     copied = table.join(counts, keys, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
     )
-    return dealt.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+    dealt, copied = dealt.drop("_salts"), copied.drop("_salts")
+    if tasks > shuffle_partitions(rows):
+        dealt, copied = (side.repartition(tasks, *keys, "_salt") for side in (dealt, copied))
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def _salt_counts(keys: DataFrame) -> DataFrame:
-    """The keys that need several `_salts`. There are at most a few per shuffle partition."""
-    all_salts = _SALTS_PER_PARTITION * shuffle_partitions(keys)
+def _salt_counts(keys: DataFrame, tasks: int) -> DataFrame:
+    """The keys that need several `_salts`. There are at most a few for each of the `tasks`."""
+    all_salts = _SALTS_PER_PARTITION * tasks
     sampled = keys.sample(_PROBED_SHARE, seed=0).groupBy(*keys.columns)
     sampled = materialize(sampled.agg(F.count("*").alias("_seen")), "sampled-keys")
     salts = F.ceil(all_salts * F.col("_seen") / sampled.agg(F.sum("_seen")).scalar()).cast("int")

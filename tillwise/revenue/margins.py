@@ -115,6 +115,31 @@ def revenue_bridge(raw_items: DataFrame, orders: DataFrame, products: DataFrame)
     )
 
 
+def _marked_amounts(raw_items: DataFrame, products: DataFrame) -> DataFrame:
+    """The `revenue` and `goods_cost` of the distinct lines, with their order and category.
+
+    `orders` is 1 on one row of each order, and `parts` on one row of each of its categories.
+    """
+    category = F.coalesce("category", F.lit(UNKNOWN)).alias("category")
+    # With the products joined first, the repeats, marks and orders share one shuffle and one sort.
+    costs = products.select("product_id", category, "cost")
+    costed = salted_join(with_order_id(raw_items), costs, "product_id")
+    part, clustered = ["order_id", "category"], can_cluster_by_order(raw_items)
+    rest = [name for name in LINE_IDENTITY if name not in part]
+    money = {"revenue": line_amount(), "goods_cost": F.col("quantity") * F.col("cost")}
+    amounts = distinct_rows(costed, [*part, *rest, "cost"], clustered).withColumns(money)
+    if not clustered:
+        # A hot order reaches the window as one row per category.
+        amounts = amounts.groupBy(*part).agg(*(F.sum(name).alias(name) for name in money))
+    previous = F.lag("category").over(Window.partitionBy("order_id").orderBy("category"))
+    return amounts.withColumn("previous", previous).select(
+        *part,
+        *money,
+        F.isnull("previous").cast("int").alias("orders"),
+        (~F.equal_null("previous", "category")).cast("int").alias("parts"),
+    )
+
+
 def margin_rollup(
     raw_items: DataFrame, orders: DataFrame, products: DataFrame, customers: DataFrame
 ) -> DataFrame:
@@ -124,29 +149,15 @@ def margin_rollup(
     makes its count add up on the higher levels, so the rollup runs on finished cells instead of
     making four copies of every line for a distinct count.
     """
-    category = F.coalesce("category", F.lit(UNKNOWN)).alias("category")
     country = F.coalesce("country", F.lit(UNKNOWN)).alias("country")
-    is_marked = F.col("category") == F.min("category").over(Window.partitionBy("order_id"))
-    # With the products joined first, all steps from the repeats to the orders share one shuffle.
-    costs = products.select("product_id", category, "cost")
-    costed = salted_join(with_order_id(raw_items), costs, "product_id")
-    order_parts = (
-        distinct_rows(costed, [*LINE_IDENTITY, "category", "cost"], can_cluster_by_order(raw_items))
-        .groupBy("order_id", "category")
-        .agg(
-            F.sum(line_amount()).alias("revenue"),
-            F.sum(F.col("quantity") * F.col("cost")).alias("goods_cost"),
-        )
-        .withColumns({"parts": F.lit(1), "orders": is_marked.cast("int")})
-    )
-    sums = [F.sum(name).alias(name) for name in ("parts", "orders", "revenue", "goods_cost")]
+    # With the countries joined first, a task holds a sum per cell instead of one per customer.
+    headers = dated(orders).select("order_id", "customer_id", "order_date")
+    countries = customers.select("customer_id", "country")
+    located = salted_join(headers, countries, "customer_id", "left")
     cells = (
-        with_order(order_parts, dated(orders))
-        .groupBy("customer_id", F.year("order_date").alias("order_year"), "category")
-        .agg(*sums)
-        .join(customers.select("customer_id", "country"), "customer_id", "left")
-        .groupBy("order_year", country, "category")
-        .agg(*sums)
+        with_order(_marked_amounts(raw_items, products), located, "country")
+        .groupBy(F.year("order_date").alias("order_year"), country, "category")
+        .agg(*(F.sum(name).alias(name) for name in ("parts", "orders", "revenue", "goods_cost")))
     )
     levels = ["order_year", "country", "category"]
     order_count = F.when(F.grouping("category") == 0, F.sum("parts")).otherwise(F.sum("orders"))

@@ -40,9 +40,9 @@ def dated(orders: DataFrame) -> DataFrame:
     return orders.filter(F.col("order_date").isNotNull())
 
 
-def with_order(df: DataFrame, orders: DataFrame) -> DataFrame:
-    """Keep rows of known orders, and add the order's customer and date."""
-    return df.join(orders.select("order_id", "customer_id", "order_date"), "order_id")
+def with_order(df: DataFrame, orders: DataFrame, *more: str) -> DataFrame:
+    """Keep rows of known orders, and add the order's customer, date and any `more` columns."""
+    return df.join(orders.select("order_id", "customer_id", "order_date", *more), "order_id")
 
 
 def with_category(df: DataFrame, products: DataFrame) -> DataFrame:
